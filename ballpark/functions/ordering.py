@@ -1,0 +1,24 @@
+"""A row's sort order as a single text, for code that can only compare one value."""
+
+from ballpark.schemas import Schema
+
+_HEX_DIGITS = {"tinyint": 2, "smallint": 4, "int": 8, "bigint": 16}
+
+
+def sortable_text(columns: Schema) -> str:
+    """SQL for text whose code point order is that of the columns compared in turn, with null lowest."""
+    return "concat(" + ", ".join(f"coalesce({_part(name, kind)}, '0')" for name, kind in columns.items()) + ")"
+
+
+def _part(value: str, kind: str) -> str:
+    if kind == "string":
+        # The terminator sorts below any continuation, so a text comes before those that it begins.
+        return f"concat('1', replace({value}, chr(0), chr(0) || chr(1)), chr(0), chr(0))"
+    if kind == "date":
+        return _part(f"unix_date({value})", "int")
+    if kind == "timestamp":
+        return _part(f"unix_micros({value})", "bigint")
+    if kind == "timestamp_ntz":
+        return _part(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {value})", "bigint")
+    # Two's complement keeps its order among numbers of one sign.
+    return f"concat(IF({value} < 0, '1', '2'), right(lpad(hex(bigint({value})), 16, '0'), {_HEX_DIGITS[kind]}))"
