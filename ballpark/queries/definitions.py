@@ -1,7 +1,7 @@
 """What the ready-made queries return, stated a second time as plain DuckDB SQL in the ``sql`` folder.
 
-The statements read the source tables by name and may read each other in the same way. They say
-exactly what each result means, and the tests hold the Spark code to them.
+A definition reads source tables and other definitions by name, and ``${name}`` stands for a column
+list in ``sql/columns``. They say exactly what each result means; the tests hold the Spark code to them.
 """
 
 import re
@@ -9,22 +9,23 @@ from functools import cache
 from importlib import resources
 
 
-@cache
-def _texts() -> dict[str, str]:
-    folder = resources.files(__package__) / "sql"
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in folder.iterdir() if file.name.endswith(".sql")}
-
-
 def names() -> list[str]:
-    return sorted(_texts())
+    return sorted(_texts("sql"))
 
 
 def statement(name: str) -> str:
     """A statement that stands alone: the definition, after all those that it builds on."""
-    parts = (f"{part} AS (\n{_texts()[part]})" for part in dict.fromkeys(_with_dependencies(name)))
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+    parts = (f"{part} AS (\n{_texts('sql')[part]})" for part in dict.fromkeys(_with_dependencies(name)))
+    text = "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+    return re.sub(r"\$\{(\w+)\}", lambda found: _texts("sql/columns")[found[1]].strip(), text)
 
 
 def _with_dependencies(name: str) -> list[str]:
-    read = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _texts()[name])
-    return [part for table in read if table in _texts() for part in _with_dependencies(table)] + [name]
+    read = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _texts("sql")[name])
+    return [part for table in read if table in _texts("sql") for part in _with_dependencies(table)] + [name]
+
+
+@cache
+def _texts(folder: str) -> dict[str, str]:
+    found = resources.files(__package__).joinpath(folder).iterdir()
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in found if file.name.endswith(".sql")}

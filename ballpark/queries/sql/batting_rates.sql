@@ -1,0 +1 @@
+SELECT playerid, season, stint, team, ${rates} FROM hist_batting_lines

@@ -1,0 +1 @@
+SELECT ${core_fact} FROM normalize_pitches

@@ -1,0 +1 @@
+SELECT * FROM history_lines WHERE season <= 2014

@@ -1,0 +1,13 @@
+WITH seasons AS (
+    SELECT batter, season, if(batter IS NULL, 0, ${turns_at_bat}) AS plate_appearances, ${outcome_counts}, 'statcast' AS source_system
+    FROM refreshed_pitches GROUP BY batter, season
+),
+careers AS (
+    SELECT who, ${career_line}
+    FROM (SELECT *, ${rates} FROM (SELECT batter AS who, ${career_totals}, ${summed_counts} FROM seasons GROUP BY batter))
+)
+SELECT who::VARCHAR AS batter, player_name, careers.* EXCLUDE (who)
+FROM careers JOIN (
+    SELECT batter AS named, player_name FROM refreshed_pitches
+    QUALIFY row_number() OVER (PARTITION BY batter ORDER BY ${last_played_first}) = 1
+) ON named IS NOT DISTINCT FROM who

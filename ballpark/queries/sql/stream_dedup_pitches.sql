@@ -1,0 +1 @@
+SELECT DISTINCT * FROM normalize_pitches

@@ -1,0 +1 @@
+SELECT * FROM normalize_pitches
