@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ballpark.models.holdout import mark_latest_season
 from ballpark.models.scaling import standardize
 from ballpark.schemas import PITCH_KEY
-from ballpark.sources.scratch import checkpoint
+from ballpark.sources.scratch import checkpoint_measuring
 
 FLIGHT = ("release_speed", "release_spin_rate", "release_pos_x", "pfx_x", "pfx_z")
 
@@ -71,8 +71,9 @@ def pitch_families(current: DataFrame, families: int = 7) -> DataFrame:
     cells = shapes.groupBy(*(F.expr(f"floor({name} * {_CELLS_PER_DEVIATION}) AS {name}_cell") for name in SHAPE)).agg(
         F.expr("count(*) AS pitches"), *(F.expr(f"avg({name}) AS {name}") for name in SHAPE)
     )
-    cells = checkpoint(VectorAssembler(inputCols=list(SHAPE), outputCol="features").transform(cells))
-    if cells.isEmpty():
+    cells = VectorAssembler(inputCols=list(SHAPE), outputCol="features").transform(cells)
+    cells, found = checkpoint_measuring(cells, cells="count(*)")
+    if found["cells"] < 2:
         return shapes.selectExpr(*PITCH_KEY, "1 AS cluster")
 
     fits = (KMeans(k=families, weightCol="pitches", seed=seed).fit(cells) for seed in range(_STARTS))

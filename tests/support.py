@@ -140,3 +140,12 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def edit_distance(one: str, other: str) -> int:
+    costs = list(range(len(other) + 1))
+    for row, letter in enumerate(one, start=1):
+        above, costs = costs, [row]
+        for column, wanted in enumerate(other):
+            costs.append(min(above[column] + (letter != wanted), above[column + 1] + 1, costs[-1] + 1))
+    return costs[-1]
