@@ -42,12 +42,12 @@ def whole_number(value: str, found: str, wanted: str) -> str:
 
 def finite_float(value: str, found: str) -> str:
     """The nearest 32-bit float, or null for NaN, infinities and text that is no decimal number."""
-    readable = "true"
+    number = f"float({value})"
     if not _is_number(found):
-        value = f"CAST({value} AS string)"
-        readable = f"{value} RLIKE {_DECIMAL}"
-    number = f"CAST({value} AS float)"
-    return f"IF({readable} AND abs({number}) < float('inf'), {number}, NULL)"
+        number = f"IF(string({value}) RLIKE {_DECIMAL}, float(string({value})), NULL)"
+    # Infinity times zero is NaN. Spark generates less code for this than for a comparison, which
+    # keeps a projection of all measures within the method size that the JVM will compile.
+    return f"nanvl({number} + 0F * {number}, NULL)"
 
 
 def _is_number(sql_type: str) -> bool:

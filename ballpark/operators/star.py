@@ -77,7 +77,10 @@ class CodeBook:
 
 def tracking_fact(pitches: DataFrame) -> DataFrame:
     """The key and measures of every pitch that has at least one measure."""
-    return pitches.selectExpr(*FACTS["detail_tracking"]).where(f"coalesce({', '.join(MEASURES)}) IS NOT NULL")
+    # A plain filter would be pushed below the 22 casts and repeat them all, in a generated method
+    # too large for the JVM to compile. Emitting each row once or not at all is three times as fast.
+    once_if_measured = f"explode(IF(coalesce({', '.join(MEASURES)}) IS NULL, NULL, array(1))) AS once"
+    return pitches.selectExpr(*FACTS["detail_tracking"], once_if_measured).drop("once")
 
 
 def last_pitch_per_batter(pitches: DataFrame, order: tuple[str, ...]) -> DataFrame:

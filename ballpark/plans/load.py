@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ballpark.operators import star
 from ballpark.operators.joins import null_safe_join
@@ -75,11 +75,15 @@ class Load:
         return decoded.withColumnsRenamed({d.value: d.source for d in CODE_DIMENSIONS})
 
 
+def plan_windows(spark: SparkSession, options: BuildOptions, previous: Snapshot | None) -> DataFrame:
+    """The month windows that a run after the ``previous`` snapshot takes from the feed."""
+    mark = previous.high_water_mark if previous else None
+    return plan_months(spark, options, mark, previous.read("detail") if holds_whole_months(previous) else None)
+
+
 def plan_load(sources: Sources, options: BuildOptions, previous: Snapshot | None) -> Load:
     """Decide which months come from the feed and which from the ``previous`` snapshot."""
-    earlier = read_star(previous) if holds_whole_months(previous) and not options.days else None
-    mark = previous.high_water_mark if previous else None
-    windows = sorted(plan_months(sources.spark, options, mark, earlier.core if earlier else None).collect())
+    windows = sorted(plan_windows(sources.spark, options, previous).collect())
     months = [(window.season, window.month) for window in windows]
     if windows:
         days = DateRange(windows[0].start_date, windows[-1].end_date)
@@ -89,10 +93,11 @@ def plan_load(sources: Sources, options: BuildOptions, previous: Snapshot | None
     outputs = options.outputs
     if not outputs.detail and outputs.metric_entities == ("manager",):
         return Load(months, days, empty_table(sources.spark, PITCHES), None)
-    if earlier is not None:
-        kept = f"NOT {in_months(months)}"
-        earlier = replace(earlier, core=earlier.core.where(kept), tracking=earlier.tracking.where(kept))
-    return Load(months, days, _read_fresh(sources, options, months, whole=options.whole_feed and not earlier), earlier)
+    if options.days or not holds_whole_months(previous):
+        return Load(months, days, _read_fresh(sources, options, months, options.whole_feed), None)
+    earlier, kept = read_star(previous), f"NOT {in_months(months)}"
+    carried = replace(earlier, core=earlier.core.where(kept), tracking=earlier.tracking.where(kept))
+    return Load(months, days, _read_fresh(sources, options, months, whole=False), carried)
 
 
 def holds_whole_months(snapshot: Snapshot | None) -> bool:

@@ -7,6 +7,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM only interprets larger methods; with this limit Spark generates smaller ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets Spark remove a checkpoint once no DataFrame uses it, which keeps iterative jobs from filling the folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ballpark.functions.batting import batting_side
 from ballpark.schemas import MONTH_KEY, PITCHES
 
+_ORIGIN = ("download_id", "window_start")
 _SIDES = ("inning_topbot", "away_team", "home_team")
 _COLUMNS = (*(column for column in PITCHES if column not in MONTH_KEY), *_SIDES)
 
@@ -28,29 +29,21 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
 def split_lines(downloads: DataFrame) -> DataFrame:
     """One row per non-empty line after a header, with its ``fields`` and its ``fault``, if any."""
     names = ", ".join(f"'{column}'" for column in _COLUMNS)
+    text = r"replace(IF(startswith(body, '\uFEFF'), substring(body, 2), body) || '\n', '\r\n', '\n')"
+    parsed = f"transform(slice(lines, 2, size(lines)), line -> struct(line, {_fields('line')}))"
     return (
-        downloads.selectExpr(
-            "download_id",
-            "window_start",
-            r"array_remove(split(body, r'^\x{FEFF}|\r?\n|\r\z'), '') AS lines",
-        )
-        .selectExpr("*", f"transform({_fields('get(lines, 0)')}, name -> {_unquoted('name')}) AS header")
+        downloads.selectExpr(*_ORIGIN, rf"array_remove(split({text}, '\n'), '') AS lines")
+        .selectExpr("*", f"{_fields('get(lines, 0)')} AS header")
         .selectExpr(
             "*",
             "size(header) AS width",
             f"transform(array({names}), name -> int(array_position(header, name)) - 1) AS positions",
         )
-        .selectExpr(
-            "download_id",
-            "window_start",
-            "width",
-            "positions",
-            f"inline(transform(slice(lines, 2, size(lines)), line -> struct(line, {_fields('line')})))"
-            " AS (line, fields)",
-        )
+        .selectExpr(*_ORIGIN, "width", "positions", f"inline({parsed}) AS (line, fields)")
         .selectExpr(
             "*",
-            """CASE WHEN (octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1 THEN 'unclosed_quote'
+            """CASE WHEN fields IS NULL THEN 'unclosed_quote'
+                    WHEN width IS NULL THEN 'broken_header'
                     WHEN size(fields) < width THEN 'too_few_fields'
                     WHEN size(fields) > width THEN 'too_many_fields' END AS fault""",
         )
@@ -60,28 +53,29 @@ def split_lines(downloads: DataFrame) -> DataFrame:
 def raw_pitches(lines: DataFrame) -> DataFrame:
     """Arrange the fields of well-formed lines under their column names."""
     arranged = lines.where("fault IS NULL").selectExpr(
-        "download_id",
-        "window_start",
+        *_ORIGIN,
         f"positions[{_COLUMNS.index('batting_team')}] >= 0 AS has_batting_team",
-        f"transform(transform(positions, at -> get(fields, at)), field -> {_unquoted('field')}) AS cells",
+        "transform(positions, at -> IF(get(fields, at) = '', NULL, get(fields, at))) AS cells",
     )
     cells = {column: f"cells[{index}]" for index, column in enumerate(_COLUMNS)}
     derived = batting_side(*(cells[column] for column in _SIDES))
     cells["batting_team"] = f"IF(has_batting_team, {cells['batting_team']}, {derived})"
-    return arranged.selectExpr("download_id", "window_start", *(f"{sql} AS {name}" for name, sql in cells.items()))
+    return arranged.selectExpr(*_ORIGIN, *(f"{sql} AS {name}" for name, sql in cells.items()))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that do not fit their header, with the reason."""
-    return lines.where("fault IS NOT NULL").select("download_id", "window_start", "fault", "line")
+    return lines.where("fault IS NOT NULL").select(*_ORIGIN, "fault", "line")
 
 
 def _fields(line: str) -> str:
-    return rf"""regexp_extract_all(concat({line}, ','), r'\G((?:[^,"]++|"[^"]*+")*+),', 1)"""
-
-
-def _unquoted(field: str) -> str:
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
-                    WHEN startswith({field}, '"') AND endswith({field}, '"')
-                        THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
-                    ELSE {field} END"""
+    """SQL for a line's unquoted fields, or null if a quote is left open.
+
+    Cut at its quotes, a line alternates between plain and quoted parts. Only the commas of plain parts
+    separate fields, and an empty plain part between two quoted ones is a doubled quote.
+    """
+    unquoted = r"""CASE WHEN place % 2 = 1 THEN part
+                        WHEN part = '' AND place BETWEEN 1 AND size(parts) - 2 THEN '"'
+                        ELSE replace(part, ',', '\n') END"""
+    fields = rf"split(concat_ws('', transform(parts, (part, place) -> {unquoted})), '\n')"
+    return f"""transform(array(split({line}, '"')), parts -> IF(size(parts) % 2 = 1, {fields}, NULL))[0]"""

@@ -136,7 +136,7 @@ def conform_crosswalk(table: DataFrame) -> DataFrame:
         raise MissingColumns(f"id_mapping needs one of the target columns: {', '.join(CROSSWALK_TARGETS)}")
     target = f"string({column})"
     if found[column] in ("float", "double"):
-        target = f"coalesce(string({coerce(column, found[column], 'bigint')}), {target})"
+        target = f"coalesce(string({coerce(column, found[column], 'bigint')}), string(nanvl({column}, NULL)))"
     # A split holds fewer lines than bytes, so its offset plus the line's place in it rises through the file.
     file_order = "_metadata.file_block_start + monotonically_increasing_id() % shiftleft(1L, 33) + 1"
     line_no = coerce("line_no", found["line_no"], "bigint") if "line_no" in found else file_order

@@ -143,10 +143,12 @@ class SnapshotStore:
             raise SnapshotNotFound(f"No latest pointer at {self.resolve(self._pointer_path)}; run a build first")
         return snapshot
 
-    def find(self, snapshot_id: str) -> Snapshot | None:
-        """An earlier snapshot by id, or None unless its run got as far as the manifest."""
+    def open(self, snapshot_id: str) -> Snapshot:
+        """Any snapshot by id, provided that its run got as far as the manifest."""
         manifest = self._read_json(self._manifest_path(snapshot_id))
-        return None if manifest is None else Snapshot(self, manifest)
+        if manifest is None:
+            raise SnapshotNotFound(f"There is no finished snapshot at {self.resolve(self.folder(snapshot_id))}")
+        return Snapshot(self, manifest)
 
     def run_log(self) -> DataFrame:
         """This dataset's manifests as a table, in the form that ``operators.run_log`` audits."""
