@@ -6,7 +6,7 @@ most 256 rows, however often its pitches were delivered.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ballpark.functions.batting import SLASH_LINE, bases, count_outcomes, counts_toward, rates
@@ -20,7 +20,7 @@ def fold_pitches(current: DataFrame, from_last_pitch: Sequence[str]) -> DataFram
     """Per turn: columns of its last pitch, ``pitches``, ``outcome``, ``pitch_sequence`` and ``is_complete``."""
     pitch = f"struct(pitch_number, pitch_type, events, {', '.join(from_last_pitch)})"
     return (
-        current.groupBy(*APPEARANCE_KEY)
+        _by_turn(current)
         .agg(F.expr(f"sort_array(collect_list({pitch})) AS thrown"))
         .selectExpr(
             *APPEARANCE_KEY,
@@ -51,7 +51,7 @@ def plate_appearances(current: DataFrame) -> DataFrame:
 def outcomes_by_count(current: DataFrame) -> DataFrame:
     """Per season, how the turns that passed through each ball-strike count ended."""
     legal = "balls BETWEEN 0 AND 3 AND strikes BETWEEN 0 AND 2"
-    turns = current.groupBy(*APPEARANCE_KEY).agg(
+    turns = _by_turn(current).agg(
         F.expr("max_by(season, pitch_number) AS season"),
         F.expr(_OUTCOME),
         F.expr(f"bit_or(IF({legal}, shiftleft(1, 3 * balls + strikes), 0)) AS counts_seen"),
@@ -63,3 +63,8 @@ def outcomes_by_count(current: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS plate_appearances"), *count_outcomes("outcome"))
         .selectExpr("season", "balls", "strikes", "plate_appearances", *_FLAGS.values(), *rates(SLASH_LINE))
     )
+
+
+def _by_turn(current: DataFrame) -> GroupedData:
+    """Choosing versions scatters a turn's pitches over the tasks, which leaves nothing to combine before the shuffle."""
+    return current.repartition(*APPEARANCE_KEY).groupBy(*APPEARANCE_KEY)

@@ -1,5 +1,7 @@
 """Telling pitches apart by their flight, with the feed's labels and without them."""
 
+from functools import partial
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
@@ -7,6 +9,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballpark.concurrency import run_together
 from ballpark.models.holdout import mark_latest_season
 from ballpark.models.scaling import standardize
 from ballpark.schemas import PITCH_KEY
@@ -76,7 +79,8 @@ def pitch_families(current: DataFrame, families: int = 7) -> DataFrame:
     if found["cells"] < 2:
         return shapes.selectExpr(*PITCH_KEY, "1 AS cluster")
 
-    fits = (KMeans(k=families, weightCol="pitches", seed=seed).fit(cells) for seed in range(_STARTS))
+    starts = {seed: partial(KMeans(k=families, weightCol="pitches", seed=seed).fit, cells) for seed in range(_STARTS)}
+    fits = run_together(current.sparkSession, starts).values()
     centers = min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
     gaps = ", ".join(
         f"struct({' + '.join(f'pow({name} - {float(at)!r}D, 2)' for name, at in zip(SHAPE, center))}, {number})"

@@ -19,25 +19,30 @@ def count_appearances(entity: str) -> Column:
     return F.expr(f"count(DISTINCT game_pk, at_bat_number, {entity}) AS plate_appearances")
 
 
-def season_lines(counts: DataFrame, labels: Sequence[str], source: str) -> DataFrame:
-    """Season counts in their published form: labels, season, counts, rates and lineage."""
-    return counts.selectExpr(*labels, "season", *COUNTS, *rates(), f"'{source}' AS source_system")
+def season_counts(counts: DataFrame, labels: Sequence[str], source: str) -> DataFrame:
+    """The form in which both sources hand over their seasons: labels, season, ten counts and lineage."""
+    return counts.selectExpr(*labels, "season", *COUNTS, f"'{source}' AS source_system")
 
 
-def feed_season_counts(pitches: DataFrame, entity: str) -> DataFrame:
+def with_rates(seasons: DataFrame) -> DataFrame:
+    """Season counts in their published form. The rates come last, so that no shuffle has to carry them."""
+    return seasons.selectExpr("* EXCEPT (source_system)", *rates(), "source_system")
+
+
+def count_by_season(pitches: DataFrame, entity: str) -> DataFrame:
     """The ten counts per ``entity`` and season. A repeated outcome pitch counts again; its turn does not."""
     return pitches.groupBy(entity, "season").agg(count_appearances(entity), *count_outcomes())
 
 
 def feed_player_seasons(pitches: DataFrame, players: DataFrame) -> DataFrame:
-    """Player seasons from pitches. Ids become text to match the history; names are the latest ones."""
-    named = null_safe_join(feed_season_counts(pitches, "batter"), players, ["batter"], "left")
-    return season_lines(named, ["string(batter) AS batter", "player_name"], FEED_SOURCE)
+    """Player season counts from pitches. Ids become text to match the history; names are the latest ones."""
+    named = null_safe_join(count_by_season(pitches, "batter"), players, ["batter"], "left")
+    return season_counts(named, ["string(batter) AS batter", "player_name"], FEED_SOURCE)
 
 
 def feed_team_seasons(pitches: DataFrame) -> DataFrame:
-    """Team seasons from pitches. The null team has no plate appearances but keeps its other counts."""
-    return season_lines(feed_season_counts(pitches, "batting_team"), ["batting_team AS team"], FEED_SOURCE)
+    """Team season counts from pitches. The null team has no plate appearances but keeps its other counts."""
+    return season_counts(count_by_season(pitches, "batting_team"), ["batting_team AS team"], FEED_SOURCE)
 
 
 def careers(seasons: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,25 +13,26 @@ _SEGMENTS = 7
 def near_matches(left: DataFrame, right: DataFrame, text: str) -> DataFrame:
     """Every pair of rows whose ``text`` differs by at most two insertions, deletions or replacements.
 
-    Returns the other columns of both sides and the ``distance``. Each left text is cut into seven
-    segments. Two edits touch at most two of them, so a match agrees with it everywhere else; hashes
-    of those remainders are the join keys. Their number is fixed however long the text is, and equal
-    texts are compared once. Pass the side with fewer texts as ``right``, which makes more keys.
+    Returns the other columns of both sides and the ``distance``. The texts of the larger side are cut
+    into seven segments. Two edits touch at most two of them, so a match agrees everywhere else; hashes
+    of those remainders are the join keys, and the smaller side tries every way that the two segments
+    could have grown or shrunk. A text has equally many keys however long it is, and equal texts are
+    compared once.
     """
-    left_rows = Lookup.of(left.withColumnRenamed(text, "left_text"))
-    right_rows = Lookup.of(right.withColumnRenamed(text, "right_text"))
-    index = _remainders(left_rows.table, "left_text", growth=[0])
-    probes = _remainders(right_rows.table, "right_text", growth=[-1, 0, 1])
+    sides = {name: Lookup.of(side.withColumnRenamed(text, name)) for name, side in (("one_text", left), ("other_text", right))}
+    smaller, larger = sorted(sides, key=lambda name: sides[name].measures["rows"])
+    index = _remainders(sides[larger].table, larger, growth=[0])
+    probes = _remainders(sides[smaller].table, smaller, growth=[-1, 0, 1])
     matches = (
-        Lookup.of(probes)
-        .join_to(index, ["remainder"])
-        .selectExpr("left_text", "right_text", f"levenshtein(left_text, right_text, {_MAX_EDITS}) AS distance")
+        Lookup.of(index)
+        .join_to(probes, ["remainder"])
+        .selectExpr(*sides, f"levenshtein({smaller}, {larger}, {_MAX_EDITS}) AS distance")
         .where("distance >= 0")
         .distinct()
     )
-    partners = Lookup.of(matches).join_to(right_rows.table, ["right_text"])
-    others = [column for column in (*left.columns, *right.columns) if column != text]
-    return Lookup.of(partners).join_to(left_rows.table, ["left_text"]).select(*others, "distance")
+    for name in (smaller, larger):
+        matches = Lookup.of(matches).join_to(sides[name].table, [name])
+    return matches.select(*(column for column in (*left.columns, *right.columns) if column != text), "distance")
 
 
 def _remainders(rows: DataFrame, text: str, growth: list[int]) -> DataFrame:

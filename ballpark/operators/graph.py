@@ -1,8 +1,5 @@
 """Chains of members that share groups, followed without ever pairing up the members of a group."""
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,23 +51,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def steps_from(links: DataFrame, member: str, group: list[str], start: str) -> DataFrame:
     """Each reachable member's ``distance`` from ``start``, where sharing a group is one step.
 
-    A breadth-first search over the groups. A group's neighbors lie on its own level or the next or
-    the one before, so only two levels are needed to tell which are new.
+    A breadth-first search over the groups, one pass over the distinct links per level. The links stay
+    sorted by member, so stepping from a member's reached groups to their others needs no shuffle.
     """
     links = checkpoint(links.select(member, *group).distinct())
     is_start = F.col(member) == F.lit(start)
-    levels = [Lookup.of(links.where(is_start).select(*group))]
-    while not levels[-1].is_empty:
-        members = Lookup.of(levels[-1].join_to(links, group, "semi").select(member).distinct())
-        reached = members.join_to(links, [member], "semi").select(*group)
-        for level in levels[-2:]:
-            reached = level.join_to(reached, group, "anti")
-        levels.append(Lookup.of(reached.distinct()))
-
-    depths = reduce(DataFrame.union, (level.table.selectExpr("*", f"{n} AS steps") for n, level in zip(count(1), levels)))
-    return (
-        Lookup.of(depths)
-        .join_to(links, group)
-        .groupBy(member)
-        .agg(F.when(is_start, 0).otherwise(F.min("steps")).alias("distance"))
-    )
+    reached = Lookup.of(links.where(is_start).selectExpr(*group, "1 AS steps"))
+    by_member = links.repartition(member).sortWithinPartitions(member).persist()
+    try:
+        known = 0
+        while reached.measures["rows"] > known:
+            known = reached.measures["rows"]
+            reached = Lookup.of(
+                reached.join_to(by_member, group, "left")
+                .selectExpr(*group, f"least(steps, min(steps) OVER (PARTITION BY {member}) + 1) AS steps")
+                .where("steps IS NOT NULL")
+                .groupBy(*group)
+                .agg(F.expr("min(steps) AS steps"))
+            )
+    finally:
+        by_member.unpersist()
+    distance = F.when(is_start, 0).otherwise(F.min("steps"))
+    return reached.join_to(links, group).groupBy(member).agg(distance.alias("distance"))

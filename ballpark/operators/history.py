@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ballpark.functions.batting import ratio, sums
 from ballpark.functions.text import display_name
-from ballpark.operators.batting import season_lines
+from ballpark.operators.batting import season_counts
 from ballpark.operators.identity import with_batter_ids
 from ballpark.operators.ranking import with_dense_rank
 from ballpark.schemas import COUNTS, HISTORY_SOURCE
@@ -62,14 +62,14 @@ def player_season_counts(lines: DataFrame) -> DataFrame:
 
 
 def player_seasons(lines: DataFrame, people: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Player seasons under the feed's batter ids. Two history ids mapped to one batter stay two rows."""
+    """Player season counts under the feed's batter ids. Two history ids mapped to one batter stay two rows."""
     seasons = with_batter_ids(_named(player_season_counts(lines), people), crosswalk)
-    return season_lines(seasons, ["playerid", "batter", "player_name"], HISTORY_SOURCE)
+    return season_counts(seasons, ["playerid", "batter", "player_name"], HISTORY_SOURCE)
 
 
 def team_seasons(lines: DataFrame) -> DataFrame:
-    """Team seasons, summed from the lines of their players."""
-    return season_lines(lines.groupBy("team", "season").agg(*sums(COUNTS)), ["team"], HISTORY_SOURCE)
+    """Team season counts, summed from the lines of their players."""
+    return season_counts(lines.groupBy("team", "season").agg(*sums(COUNTS)), ["team"], HISTORY_SOURCE)
 
 
 def manager_seasons(managers: DataFrame, people: DataFrame, seasons: Seasons = Seasons()) -> DataFrame:

@@ -13,8 +13,8 @@ from ballpark.sources.scratch import checkpoint_measuring
 BROADCAST_BYTES_SETTING = "spark.ballpark.broadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.ballpark.hotKeyRowsPerTask"
 
-_DEFAULT_BROADCAST_BYTES = 64 * 2**20
-_DEFAULT_ROWS_PER_TASK = 500_000
+_DEFAULT_BROADCAST_BYTES = str(64 * 2**20)
+_DEFAULT_ROWS_PER_TASK = str(500_000)
 _SAMPLED_ROWS_PER_TASK = 20
 _MAX_HOT_KEYS = 50_000
 
@@ -27,18 +27,37 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def salted_join(
-    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_task: int | None = None
+    facts: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_task: int | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """A null-safe inner, left, semi or anti join that spreads each hot key of ``facts`` over many tasks.
 
     A sample shows which keys are hot, and only their rows in ``other`` are copied. The sample
-    steers the layout alone: every row is joined, whether or not its key was noticed.
+    steers the layout alone: every row is joined, whether or not its key was noticed. If ``facts``
+    is costly to compute, ``keys_from`` names a cheaper table with the same keys to sample.
     """
-    conf = facts.sparkSession.conf
-    rows_per_task = rows_per_task or int(conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+    hot = _hot_keys(facts if keys_from is None else keys_from, keys, rows_per_task)
+    if hot is None:
+        return null_safe_join(facts, other.hint("merge"), keys, how)
+
+    # The partition id parts exact copies of a row and, unlike a random number, is the same on a retry.
+    salt = f"IF(_salts IS NULL, 0, pmod(hash(spark_partition_id(), {', '.join(facts.columns)}), _salts)) AS _salt"
+    every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
+    spread = null_safe_join(facts, F.broadcast(hot), keys, "left").selectExpr(*facts.columns, salt)
+    copied = null_safe_join(other, F.broadcast(hot), keys, "left").selectExpr(*other.columns, every_salt)
+    return null_safe_join(spread, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int | None) -> DataFrame | None:
+    """The hottest keys, each with the number of tasks it deserves; None if one task suffices for any key."""
+    rows_per_task = rows_per_task or int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, _DEFAULT_ROWS_PER_TASK))
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
     hot, found = checkpoint_measuring(
-        facts.selectExpr(*keys)
+        rows.selectExpr(*keys)
         .sample(fraction, seed=0)
         .groupBy(*keys)
         .agg(F.expr(f"int(ceil(count(*) / {fraction * rows_per_task})) AS _salts"))
@@ -47,15 +66,7 @@ def salted_join(
         .limit(_MAX_HOT_KEYS),
         keys="count(*)",
     )
-    if not found["keys"]:
-        return null_safe_join(facts, other, keys, how)
-
-    # The partition id parts exact copies of a row and, unlike a random number, is the same on a retry.
-    salt = f"IF(_salts IS NULL, 0, pmod(hash(spark_partition_id(), {', '.join(facts.columns)}), _salts))"
-    every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
-    spread = null_safe_join(facts, F.broadcast(hot), keys, "left").selectExpr(*facts.columns, f"{salt} AS _salt")
-    copied = null_safe_join(other, F.broadcast(hot), keys, "left").selectExpr(*other.columns, f"{every_salt} AS _salt")
-    return null_safe_join(spread, copied, [*keys, "_salt"], how).drop("_salt")
+    return hot if found["keys"] else None
 
 
 @dataclass(frozen=True)
@@ -72,17 +83,15 @@ class Lookup:
         row_bytes = " + ".join([f"{8 * len(table.columns) + 16}L", *texts])
         return cls(*checkpoint_measuring(table, rows="count(*)", bytes=f"sum({row_bytes})", **aggregates))
 
-    @property
-    def is_empty(self) -> bool:
-        return not self.measures["rows"]
-
     def narrowed(self, *expressions: str) -> Lookup:
         """The same rows with fewer columns, for which the measured size is still an upper bound."""
         return replace(self, table=self.table.selectExpr(*expressions))
 
-    def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def join_to(
+        self, facts: DataFrame, keys: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+    ) -> DataFrame:
         """Join ``facts`` to this table, null-safely: by broadcast if it is small enough, else salted."""
-        limit = int(facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+        limit = int(facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, _DEFAULT_BROADCAST_BYTES))
         if (self.measures["bytes"] or 0) <= limit:
             return null_safe_join(facts, F.broadcast(self.table), keys, how)
-        return salted_join(facts, self.table.hint("merge"), keys, how)
+        return salted_join(facts, self.table, keys, how, keys_from=keys_from)

@@ -23,28 +23,16 @@ def nearest_neighbors(points: DataFrame, ids: Sequence[str], axes: Sequence[str]
     neighbors. The point then looks only in the cells, on a grid sized to that radius, that the radius
     touches. Dense regions thus use fine grids and sparse ones coarse grids, and nothing is missed.
     """
-    own = [*ids, *axes]
-    bounded, found = checkpoint_measuring(_curve_neighbors(points, ids, axes, k), reach=f"max({_length(axes)})")
-    radius = f"coalesce(get(nearby, {k - 1}).distance, {2 * (found['reach'] or 0.0) + 1}D) * (1 + 1e-9)"
-    bounded = bounded.selectExpr("*", f"{radius} AS radius")
+    others = [f"other_{name}" for name in ids]
+    points, found = checkpoint_measuring(_curve_neighbors(points, ids, axes, k), reach=f"max({_length(axes)})")
+    everywhere = 2 * (found["reach"] or 0.0) + 1
+    points = points.selectExpr("*", f"coalesce(get(nearby, {k - 1}).distance, {everywhere}D) * (1 + 1e-9) AS radius")
 
     # Where many points coincide, the curve has already found neighbors that cannot be bettered.
-    coinciding = bounded.where("radius = 0").selectExpr(*ids, "inline(nearby)")
-
-    probes = bounded.where("radius > 0").selectExpr(*own, "radius", f"greatest(ceil(log2(2 * radius)), {_FINEST_LEVEL}) AS level")
-    for axis in axes:
-        probes = probes.selectExpr("*", f"explode(sequence({_cell(f'{axis} - radius')}, {_cell(f'{axis} + radius')})) AS {axis}_cell")
-    probes = Lookup.of(
-        probes.selectExpr(*own, "radius", "level", f"xxhash64(level, {', '.join(f'{axis}_cell' for axis in axes)}) AS cell"),
-        levels="collect_set(level)",
-    )
-    levels = ", ".join(f"{level}L" for level in probes.measures["levels"] or [0])
-    residents = (
-        _enough_per_place(bounded.select(*own), ids, axes, k)
-        .selectExpr("*", f"explode(array({levels})) AS level")
-        .selectExpr(*(f"{name} AS other_{name}" for name in own), f"xxhash64(level, {', '.join(map(_cell, axes))}) AS cell")
-    )
-    others = [f"other_{name}" for name in ids]
+    coinciding = points.where("radius = 0").selectExpr(*ids, "inline(nearby)")
+
+    probes = Lookup.of(_cells_in_reach(points.where("radius > 0"), ids, axes), levels="collect_set(level)")
+    residents = _home_cells(_enough_per_place(points, ids, axes, k), ids, axes, probes.measures["levels"] or [0])
     within_radius = (
         probes.join_to(residents, ["cell"])
         .selectExpr("*", f"{_length([f'{axis} - other_{axis}' for axis in axes])} AS distance")
@@ -76,6 +64,23 @@ def _curve_neighbors(points: DataFrame, ids: Sequence[str], axes: Sequence[str],
     )
 
 
+def _cells_in_reach(points: DataFrame, ids: Sequence[str], axes: Sequence[str]) -> DataFrame:
+    """Each point once per cell that its radius touches, on the grid whose cells are about two radii wide."""
+    cells = points.selectExpr(*ids, *axes, "radius", f"greatest(ceil(log2(radius) + 0.5), {_FINEST_LEVEL}) AS level")
+    kept, places = cells.columns, [f"{axis}_cell" for axis in axes]
+    for axis, place in zip(axes, places):
+        touched = f"sequence({_cell(f'{axis} - radius')}, {_cell(f'{axis} + radius')})"
+        cells = cells.selectExpr("*", f"explode({touched}) AS {place}")
+    return cells.selectExpr(*kept, f"xxhash64(level, {', '.join(places)}) AS cell")
+
+
+def _home_cells(points: DataFrame, ids: Sequence[str], axes: Sequence[str], levels: Sequence[int]) -> DataFrame:
+    """Each point once per grid in use, with the cell that it lies in."""
+    on_grids = points.selectExpr("*", f"explode(array({', '.join(f'{level}L' for level in levels)})) AS level")
+    cell = f"xxhash64(level, {', '.join(map(_cell, axes))}) AS cell"
+    return on_grids.selectExpr(*(f"{name} AS other_{name}" for name in (*ids, *axes)), cell)
+
+
 def _enough_per_place(points: DataFrame, ids: Sequence[str], axes: Sequence[str], k: int) -> DataFrame:
     """Of coinciding points, which all tie as neighbors, as many as leave ``k`` whichever owner is excluded."""
     per_owner = top_per_key(points, [*axes, ids[0]], ids, k).drop("position")

@@ -111,8 +111,10 @@ class Star:
 
     def readable(self, measures: Sequence[str] = MEASURES) -> DataFrame:
         """Core rows with text, name and measures: one row per matching tracking row, or one without any."""
-        measured = salted_join(self.core, self.tracking.select(*_FACT_KEY, *measures), _FACT_KEY, "left", _REPEATS_PER_TASK)
-        return self.codes.decode(Lookup.of(self.players.drop("stand")).join_to(measured, ["batter"], "left"))
+        tracking = self.tracking.select(*_FACT_KEY, *measures)
+        measured = salted_join(self.core, tracking, _FACT_KEY, "left", _REPEATS_PER_TASK)
+        names = Lookup.of(self.players.drop("stand"))
+        return self.codes.decode(names.join_to(measured, ["batter"], "left", keys_from=self.core))
 
     def preview(self, measures: Sequence[str] = MEASURES, rows: int = 10) -> DataFrame:
         """The first core rows in key order, made readable. The facts are scanned but never shuffled."""

@@ -6,9 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from ballpark.concurrency import run_together
 from ballpark.operators.history import in_seasons
 from ballpark.operators.star import CodeBook, code_values
-from ballpark.plans.concurrency import run_together
 from ballpark.plans.load import Load, plan_load
 from ballpark.plans.metrics import MetricTables, career_table
 from ballpark.plans.options import BuildOptions

@@ -26,20 +26,18 @@ class MetricTables:
     def player_seasons(self, players: DataFrame | None = None) -> DataFrame:
         """``players`` gives the latest names; by default they are taken from the pitches."""
         players = player_dimension(self._pitches) if players is None else players
-        feed = batting.feed_player_seasons(self._pitches, players)
-        if self._history_seasons is None:
-            return feed
-        past = history.player_seasons(self._lines, self._sources.people, self._sources.crosswalk)
-        # With nothing to merge them into, history ids that share a batter all keep their rows.
-        if self._pitches.isEmpty():
-            return past.drop("playerid")
-        return merge_seasons(feed, past, "batter", self._options.history.policy)
+        seasons = batting.feed_player_seasons(self._pitches, players)
+        if self._history_seasons:
+            past = history.player_seasons(self._lines, self._sources.people, self._sources.crosswalk)
+            # With nothing to merge them into, history ids that share a batter all keep their rows.
+            seasons = past.drop("playerid") if self._pitches.isEmpty() else self._merged(seasons, past, "batter")
+        return batting.with_rates(seasons)
 
     def team_seasons(self) -> DataFrame:
-        feed = batting.feed_team_seasons(self._pitches)
-        if self._history_seasons is None:
-            return feed
-        return merge_seasons(feed, history.team_seasons(self._lines), "team", self._options.history.policy)
+        seasons = batting.feed_team_seasons(self._pitches)
+        if self._history_seasons:
+            seasons = self._merged(seasons, history.team_seasons(self._lines), "team")
+        return batting.with_rates(seasons)
 
     def manager_seasons(self) -> DataFrame:
         """Only the history knows managers, so the table is empty without it."""
@@ -53,6 +51,9 @@ class MetricTables:
             return None
         return crosswalk_coverage(self._sources.crosswalk, self._lines).first().asDict()
 
+    def _merged(self, feed: DataFrame, past: DataFrame, entity: str) -> DataFrame:
+        return merge_seasons(feed, past, entity, self._options.history.policy)
+
     @cached_property
     def _lines(self) -> DataFrame:
         return history.batting_lines(self._sources.batting, self._history_seasons)

@@ -6,8 +6,8 @@ from itertools import count
 
 from py4j.protocol import Py4JJavaError
 
+from ballpark.concurrency import run_together
 from ballpark.errors import PublishFailed
-from ballpark.plans.concurrency import run_together
 from ballpark.schemas import FACTS, PUBLISHED
 from ballpark.sources import files
 from ballpark.sources.parquet import read_table, write_table

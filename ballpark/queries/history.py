@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ballpark.analytics.teammates import distance_to_hits_leader
 from ballpark.functions.batting import rates
 from ballpark.operators import history, identity
-from ballpark.operators.batting import feed_season_counts
+from ballpark.operators.batting import count_by_season, with_rates
 from ballpark.operators.history import Seasons
 from ballpark.operators.reconcile import compare_sources
 from ballpark.operators.star import player_dimension
@@ -36,12 +36,12 @@ def resolve_id_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 def hist_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """History stints summed into player seasons, with names and the feed's batter ids."""
     sources = Sources.in_folder(spark, data_dir)
-    return history.player_seasons(history.batting_lines(sources.batting), sources.people, sources.crosswalk)
+    return with_rates(history.player_seasons(history.batting_lines(sources.batting), sources.people, sources.crosswalk))
 
 
 def hist_team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """History lines summed into team seasons."""
-    return history.team_seasons(hist_batting_lines(spark, data_dir))
+    return with_rates(history.team_seasons(hist_batting_lines(spark, data_dir)))
 
 
 def mapping_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def source_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources.in_folder(spark, data_dir)
     lines = history.batting_lines(sources.batting, Seasons(last=FULL_BUILD.end_season))
     past = identity.with_batter_ids(history.player_season_counts(lines), sources.crosswalk)
-    return compare_sources(feed_season_counts(pitches(spark, data_dir), "batter"), past)
+    return compare_sources(count_by_season(pitches(spark, data_dir), "batter"), past)
 
 
 def mapping_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

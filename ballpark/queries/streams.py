@@ -1,4 +1,4 @@
-"""The stream jobs, each run over the feed in its order of arrival. They return the table that the job keeps."""
+"""The stream jobs, each run over the landed feed in several batches. They return the table that the job keeps."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,44 +10,46 @@ from ballpark.streaming.replay import replay
 
 def stream_ingest_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized pitches, appended to a table by month as they land."""
-    return _over_feed(jobs.DETAIL, spark, data_dir)
+    return _replayed(jobs.DETAIL, spark, data_dir)
 
 
 def stream_dedup_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct pitch once: unchanged redeliveries are dropped and corrections kept."""
-    return _over_feed(jobs.DISTINCT_PITCHES, spark, data_dir)
+    return _replayed(jobs.DISTINCT_PITCHES, spark, data_dir)
 
 
 def stream_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live batting lines per batter and season."""
-    return _over_feed(jobs.PLAYER_SEASONS, spark, data_dir)
+    return _replayed(jobs.PLAYER_SEASONS, spark, data_dir)
 
 
 def stream_player_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live names and stances. The latest game decides, not the latest arrival."""
-    return _over_feed(jobs.PLAYERS, spark, data_dir)
+    return _replayed(jobs.PLAYERS, spark, data_dir)
 
 
 def stream_team_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live team batting lines per week of play, Monday to Sunday."""
-    return _over_feed(jobs.TEAM_WEEKS, spark, data_dir)
+    return _replayed(jobs.TEAM_WEEKS, spark, data_dir)
 
 
 def stream_corrected_team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live team seasons over the feed and a later download, in which only a pitch's newest version counts."""
-    sources = Sources.in_folder(spark, data_dir)
-    return replay(jobs.TEAM_SEASONS, sources.feed.union(sources.refetched().feed), new_folder(spark, "stream"))
+    return _replayed(jobs.TEAM_SEASONS, spark, data_dir, tables=("pitch_feed", "pitch_refetch"))
 
 
 def stream_pa_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live plate appearances, revised by late and corrected pitches, and flagged once they are complete."""
-    return _over_feed(jobs.PLATE_APPEARANCES, spark, data_dir)
+    return _replayed(jobs.PLATE_APPEARANCES, spark, data_dir)
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of arrival, how late the pitches were and how many the weekly refresh would not pick up."""
-    return _over_feed(jobs.ARRIVALS, spark, data_dir)
+    return _replayed(jobs.ARRIVALS, spark, data_dir)
 
 
-def _over_feed(job: jobs.StreamJob, spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(job, Sources.in_folder(spark, data_dir).feed, new_folder(spark, "stream"))
+def _replayed(
+    job: jobs.StreamJob, spark: SparkSession, data_dir: str, tables: tuple[str, ...] = ("pitch_feed",)
+) -> DataFrame:
+    sources = Sources.in_folder(spark, data_dir)
+    return replay(spark, job, [sources.path(table) for table in tables], new_folder(spark, "stream"))

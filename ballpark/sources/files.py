@@ -23,6 +23,11 @@ def locate(spark: SparkSession, path: str):
     return system, location
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the path is an ordinary folder of the operating system, as opposed to HDFS or a bucket."""
+    return locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)
@@ -47,14 +52,6 @@ def claim(spark: SparkSession, path: str) -> bool:
     return system.createNewFile(location)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    system, location = locate(spark, source)
-    destination = _hadoop(spark, "Path")(target)
-    system.mkdirs(destination.getParent())
-    if not system.rename(location, destination):
-        raise OSError(f"Could not move {source} to {target}")
-
-
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None if there is no such file."""
     system, location = locate(spark, path)

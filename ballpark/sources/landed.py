@@ -53,12 +53,12 @@ class Sources:
 
     def refetched(self) -> Sources:
         """The same sources, with the later download in place of the feed."""
-        return replace(self, paths={**self.paths, "pitch_feed": self._path("pitch_refetch")})
+        return replace(self, paths={**self.paths, "pitch_feed": self.path("pitch_refetch")})
 
     @cached_property
     def feed(self) -> DataFrame:
         """Raw pitches, each with the ``window_start`` of the monthly download that brought it."""
-        path = self._path("pitch_feed")
+        path = self.path("pitch_feed")
         if self.feed_format == "csv":
             return parse_downloads(read_download_files(self.spark, path))
         if self.feed_format == "parquet":
@@ -92,16 +92,16 @@ class Sources:
             return self.spark.sql("SELECT 0L AS line_no, '' AS playerid, '' AS target WHERE false")
         return conform_crosswalk(self._read_found("id_mapping"))
 
-    def _path(self, table: str) -> str:
+    def path(self, table: str) -> str:
         if table not in self.paths:
             raise InvalidOptions(f"This job needs a path for {table}")
         return self.paths[table]
 
     def _read_declared(self, table: str, schema: schemas.Schema) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(schema)).parquet(self._path(table))
+        return self.spark.read.schema(schemas.ddl(schema)).parquet(self.path(table))
 
     def _read_found(self, table: str) -> DataFrame:
-        path = self._path(table)
+        path = self.path(table)
         if path.lower().removesuffix(".gz").endswith(".csv"):
             return self.spark.read.csv(path, header=True, escape='"')
         return self.spark.read.parquet(path)

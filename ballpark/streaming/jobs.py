@@ -37,19 +37,27 @@ from ballpark.streaming.tables import UpsertTable
 LATE_AFTER_DAYS = 7
 TRAILER_MONTHS = 1
 
+_SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 # State on local disk with only its changes uploaded per batch, unless the session says otherwise.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A mounted folder renames atomically by itself; the default manager would fork a shell for each rename.
+MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 _NEVER_READ = ("game_year", "pitch_name", "des")
 _TEAM_TALLY: Schema = {**dict.fromkeys(("pitches", *OUTCOME_COUNTS), "bigint"), "ops": "double"}
 
 
 def read_landing(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land anywhere under a folder, as a stream of raw pitches."""
-    reader = spark.readStream.schema(ddl(LANDED_PITCHES)).option("recursiveFileLookup", True)
+    """The Parquet files that land in a folder, as a stream of raw pitches."""
+    reader = spark.readStream.schema(ddl(LANDED_PITCHES))
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(folder)
@@ -107,7 +115,7 @@ class UpsertJob:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(spark, STATE_SETTINGS):
+    with _defaults(spark, STATE_SETTINGS | (MOUNTED_FOLDER_SETTINGS if files.is_mounted(spark, folder) else {})):
         return writer.option("checkpointLocation", files.join(folder, "checkpoint")).start()
 
 

@@ -1,30 +1,44 @@
 """Running a stream job over pitches that have already landed, to rehearse it or to check its results."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from math import ceil
 
+from pyspark.sql import DataFrame, SparkSession
+
+from ballpark.schemas import LANDED_PITCHES
 from ballpark.sources import files
+from ballpark.sources.parquet import read_table
 from ballpark.sources.scratch import temporary_folder
 from ballpark.streaming.jobs import StreamJob, read_landing
 
-_ARRIVAL = "unix_seconds(timestamp(fetched_at))"
+_PIECES_PER_BATCH = 4
 
 
-def replay(job: StreamJob, landed: DataFrame, folder: str, deliveries: int = 3) -> DataFrame:
-    """Deliver the rows to the job in the order of their arrival, and return the table that it keeps.
+def replay(spark: SparkSession, job: StreamJob, tables: Sequence[str], folder: str, batches: int = 3) -> DataFrame:
+    """Stream the landed ``tables`` through the job in about so many batches, and return the table it keeps.
 
-    As under a scheduler, the job stops after each delivery and continues from its checkpoint with the next.
+    The job is stopped after its first batch and started again, so the rehearsal includes a recovery.
     """
-    spark = landed.sparkSession
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = landed.selectExpr(f"{_ARRIVAL} AS arrival").approxQuantile("arrival", shares, 0.01)
-    delivery = " + ".join(["0", *(f"int({_ARRIVAL} > {int(cut)})" for cut in cuts)])
-
     with temporary_folder(spark, "replay") as scratch:
-        waiting, landing = files.join(scratch, "waiting"), files.join(scratch, "landing")
-        landed.drop(*job.unread).selectExpr("*", f"{delivery} AS delivery").write.parquet(waiting, partitionBy="delivery")
-        files.claim(spark, files.join(landing, "_OPEN"))
-        for name in [name for name in files.list_names(spark, waiting) if name.startswith("delivery=")] or [None]:
-            if name:
-                files.move(spark, files.join(waiting, name), files.join(landing, name))
-            job.start(read_landing(spark, landing), folder).awaitTermination()
+        streams = (_in_batches(spark, job, path, files.join(scratch, n), batches) for n, path in enumerate(tables))
+        landed = reduce(DataFrame.union, streams)
+
+        first = job.start(landed, folder, every="365 days")
+        try:
+            while first.lastProgress is None and not first.awaitTermination(0.02):
+                continue
+        finally:
+            first.stop()
+        job.start(landed, folder).awaitTermination()
     return job.read(spark, folder)
+
+
+def _in_batches(spark: SparkSession, job: StreamJob, path: str, spare_folder: str, batches: int) -> DataFrame:
+    """Stream a table's files where they lie. A batch takes whole files, so too few are first cut into more."""
+    table = read_table(spark, path, LANDED_PITCHES)
+    pieces = len(table.inputFiles())
+    if pieces < batches:
+        path, pieces = spare_folder, batches * _PIECES_PER_BATCH
+        table.drop(*job.unread).write.option("maxRecordsPerFile", ceil(table.count() / pieces)).parquet(path)
+    return read_landing(spark, path, max_files_per_batch=ceil(pieces / batches))

@@ -1,19 +1,19 @@
 """Stateful steps that recognize a pitch when it lands again.
 
 A repeat or a correction may come at any time, so none of these steps has a watermark. Their state
-lies in RocksDB, and a batch touches only the entries of the keys that it brings.
+lies in RocksDB, and a batch touches only the entries of the keys that it brings. Spark shuffles the
+input of such steps as it is, so each first thins out copies within the task that reads them.
 """
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from itertools import islice
+from itertools import batched
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ballpark.functions.hashing import row_hash
@@ -34,7 +34,8 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     """Let each distinct row through once. The state holds a 128-bit hash per row, not the row."""
     halves = {f"hash_{seed}": row_hash(rows.columns, seed) for seed in (1, 2)}
     hashed = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in halves.items()))
-    return _thin_out(hashed, list(halves)).dropDuplicates(list(halves)).drop(*halves)
+    is_new_here = F.pandas_udf(_first_in_batch, "boolean").asNondeterministic()
+    return hashed.where(is_new_here(*halves)).dropDuplicates(list(halves)).drop(*halves)
 
 
 def revisions(pitches: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -53,7 +54,7 @@ def revisions(pitches: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     payload = f"from_json(substring_index(version, '\\n', -1), '{ddl(pick(PITCHES, columns))}')"
     return (
-        _thin_out(versions, list(PITCH_KEY), greatest="version")
+        versions.mapInArrow(_newest_in_task, versions.schema)
         .selectExpr("*", "at_bat_number DIV 128 AS stretch")
         .groupBy("game_pk", "stretch")
         .applyInPandasWithState(
@@ -84,20 +85,11 @@ def _revise(key: tuple, landed: Iterable[pd.DataFrame], state: GroupState) -> It
         yield pd.DataFrame(rows, columns=list(_REVISION))
 
 
-def _thin_out(rows: DataFrame, keys: list[str], greatest: str | None = None) -> DataFrame:
-    """Keep one row per key within each task, by ``greatest`` if given.
+def _first_in_batch(first_half: pd.Series, second_half: pd.Series) -> pd.Series:
+    return ~pd.DataFrame({"first": first_half, "second": second_half}).duplicated()
 
-    Stateful steps shuffle their input as it is; this keeps a flood of copies from reaching one task.
-    """
-    return rows.mapInArrow(partial(_one_per_key, keys, greatest), rows.schema)
-
-
-def _one_per_key(keys: list[str], greatest: str | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = iter(batches)
-    while chunk := list(islice(batches, _ARROW_BATCHES_AT_ONCE)):
-        table = pa.Table.from_batches(chunk)
-        if greatest:
-            table = table.sort_by(greatest)
-        numbered = table.select(keys).append_column("row", pa.array(np.arange(table.num_rows)))
-        last_rows = numbered.group_by(keys, use_threads=False).aggregate([("row", "max")])["row_max"]
-        yield from table.take(last_rows).to_batches()
+
+def _newest_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in batched(batches, _ARROW_BATCHES_AT_ONCE):
+        keys = pa.Table.from_batches(chunk).group_by(list(PITCH_KEY), use_threads=False)
+        yield from keys.aggregate([("version", "max")]).rename_columns([*PITCH_KEY, "version"]).to_batches()

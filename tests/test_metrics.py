@@ -28,7 +28,7 @@ def csv_sources(spark, folder, **texts) -> Sources:
 
 def test_all_fourteen_rates(spark):
     rows = [pitch(turn=turn, events=event) for turn, event in enumerate(["single", "double", "walk", "home_run"])]
-    line = batting.feed_team_seasons(normalize(landed(spark, rows))).first()
+    line = batting.with_rates(batting.feed_team_seasons(normalize(landed(spark, rows)))).first()
     assert [line[count] for count in COUNTS] == [4, 3, 3, 1, 1, 0, 1, 1, 0, 0]
     expected = [1, 1, 7 / 3, 10 / 3, 1 / 4, 0, 0, 4 / 3, 2 / 3, 1 / 4, 1 / 4, 1, 1, 7]
     assert [line[rate] for rate in RATES] == pytest.approx(expected)
@@ -47,7 +47,7 @@ def test_rates_survive_empty_impossible_and_huge_lines(spark):
 
 def test_what_counts_as_a_turn_and_an_at_bat(spark):
     rows = [pitch(turn=1), *[pitch(turn=2, events="single")] * 2, pitch(turn=3, events="new"), pitch(batter=None, events="single")]
-    counts = batting.feed_season_counts(normalize(landed(spark, rows)), "batter")
+    counts = batting.count_by_season(normalize(landed(spark, rows)), "batter")
     assert rows_of(counts, "batter", "plate_appearances", "at_bats", "hits") == [(100, 3, 3, 2), (None, 0, 1, 1)]
 
 
