@@ -66,5 +66,5 @@ def outcomes_by_count(current: DataFrame) -> DataFrame:
 
 
 def _by_turn(current: DataFrame) -> GroupedData:
-    """Choosing versions scatters a turn's pitches over the tasks, which leaves nothing to combine before the shuffle."""
+    """Choosing versions scatters a turn's pitches over the tasks, leaving nothing to combine before the shuffle."""
     return current.repartition(*APPEARANCE_KEY).groupBy(*APPEARANCE_KEY)

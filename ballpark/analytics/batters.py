@@ -79,7 +79,8 @@ def rolling_form(pitches: DataFrame, days: int = 30) -> DataFrame:
 def longest_hitting_streaks(pitches: DataFrame) -> DataFrame:
     """Each batter's longest run of games with a hit, the earliest on a tie. Games without an at-bat are skipped."""
     games = (
-        pitches.where(f"{counts_toward('at_bats')} AND batter IS NOT NULL AND game_pk IS NOT NULL AND game_date IS NOT NULL")
+        pitches.where(counts_toward("at_bats"))
+        .where("batter IS NOT NULL AND game_pk IS NOT NULL AND game_date IS NOT NULL")
         .groupBy("batter", "game_pk")
         .agg(F.expr("min(game_date) AS game_date"), F.expr(f"bool_or({counts_toward('hits')}) AS has_hit"))
     )
@@ -119,10 +120,11 @@ def contact_quality(pitches: DataFrame) -> DataFrame:
             "sum(balls) OVER (PARTITION BY batter, season) AS total",
         )
     )
+    in_the_middle = "total BETWEEN 2 * (up_to - balls) AND 2 * up_to"
     return speeds.groupBy("batter", "season").agg(
         F.expr("sum(balls) AS batted_balls"),
         F.expr("sum(balls * double(launch_speed)) / sum(balls) AS avg_launch_speed"),
-        F.expr("avg(launch_speed) FILTER (WHERE total BETWEEN 2 * (up_to - balls) AND 2 * up_to) AS median_launch_speed"),
+        F.expr(f"avg(launch_speed) FILTER (WHERE {in_the_middle}) AS median_launch_speed"),
         F.expr("max(launch_speed) AS max_launch_speed"),
         F.expr("try_divide(sum(angle_sum), sum(angles)) AS avg_launch_angle"),
         F.expr(f"sum(IF(launch_speed >= {HARD_HIT_MPH}, balls, 0)) / sum(balls) AS hard_hit_rate"),

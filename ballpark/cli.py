@@ -8,10 +8,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from ballpark.errors import DimensionOverflow, InvalidOptions, MissingColumns, PublishFailed, SnapshotNotFound
+from ballpark.errors import BallparkError, SnapshotDamaged
 from ballpark.operators.history import Seasons
 from ballpark.operators.reconcile import OVERLAP_POLICIES
 from ballpark.operators.run_log import row_drift
+from ballpark.plans.audit import verify
 from ballpark.plans.build import build_snapshot
 from ballpark.plans.load import plan_windows
 from ballpark.plans.options import ENTITIES, GRAINS, BuildOptions, History, Outputs, Sample
@@ -34,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ballpark").setLevel(logging.INFO)
     try:
         arguments.run(arguments)
-    except (DimensionOverflow, InvalidOptions, MissingColumns, PublishFailed, SnapshotNotFound) as error:
+    except BallparkError as error:
         print(f"ballpark: {error}", file=sys.stderr)
         return 2
     return 0
@@ -77,6 +78,15 @@ def _runs(arguments: Arguments) -> None:
     _deliver(row_drift(_store(arguments).run_log()).orderBy("snapshot_id"), arguments)
 
 
+def _verify(arguments: Arguments) -> None:
+    """Check a snapshot's stored tables against its manifest and against each other."""
+    snapshot = _snapshot(arguments)
+    broken = [f"{row.table_name} {row.rule}" for row in verify(snapshot).where("violations > 0").collect()]
+    if broken:
+        raise SnapshotDamaged(f"Snapshot {snapshot.id} fails: {', '.join(broken)}")
+    print(f"Snapshot {snapshot.id} is sound")
+
+
 def _report(arguments: Arguments) -> None:
     """Print the standard report of a snapshot."""
     _deliver(standard_report(_snapshot(arguments), arguments.team).orderBy("section", "position"), arguments)
@@ -166,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_publish, _add_store, _add_snapshot).add_argument("--to", required=True, metavar="URI")
     command(_restore, _add_store).add_argument("snapshot", help="the id of a finished snapshot")
     command(_runs, _add_store, _add_output)
+    command(_verify, _add_store, _add_snapshot)
     command(_report, _add_store, _add_snapshot, _add_output).add_argument("--team", required=True, help="a team code")
     command(_sql, _add_store, _add_snapshot, _add_output).add_argument("statement")
     command(_queries)

@@ -1,21 +1,29 @@
 """Failures that callers are expected to handle or report."""
 
 
-class InvalidOptions(ValueError):
+class BallparkError(Exception):
+    """A failure whose message says all that the person running the job needs to know."""
+
+
+class InvalidOptions(BallparkError, ValueError):
     """The run options contradict each other or lie outside their range."""
 
 
-class MissingColumns(ValueError):
+class MissingColumns(BallparkError, ValueError):
     """A source table lacks columns that the job cannot do without."""
 
 
-class DimensionOverflow(ValueError):
+class DimensionOverflow(BallparkError, ValueError):
     """A code dimension has more values than its one-byte code can number."""
 
 
-class SnapshotNotFound(FileNotFoundError):
+class SnapshotNotFound(BallparkError, LookupError):
     """There is no complete snapshot, or no such table in it."""
 
 
-class PublishFailed(OSError):
+class SnapshotDamaged(BallparkError):
+    """A snapshot's files do not agree with its manifest or with each other."""
+
+
+class PublishFailed(BallparkError):
     """The destination cannot be written to, or does not hold what was sent."""

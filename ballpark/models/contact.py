@@ -27,7 +27,8 @@ class _Axis(NamedTuple):
 
     @property
     def cell_of_ball(self) -> str:
-        return f"int(least(greatest(({self.measure} - {self.least}D) / {self.width}D, 0), {self.cells - 1})) AS {self.cell}"
+        place = f"({self.measure} - {self.least}D) / {self.width}D"
+        return f"int(least(greatest({place}, 0), {self.cells - 1})) AS {self.cell}"
 
 
 _AXES = (

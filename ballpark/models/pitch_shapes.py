@@ -89,7 +89,8 @@ def pitch_families(current: DataFrame, families: int = 7) -> DataFrame:
     assigned = shapes.selectExpr("*", f"array_min(array({gaps})).col2 AS center")
     speeds = assigned.groupBy("center").agg(F.expr("avg(speed) AS speed")).collect()
     fastest_first = [row.center for row in sorted(speeds, key=lambda row: (-row.speed, row.center))]
-    return assigned.select(*PITCH_KEY, F.array_position(F.lit(fastest_first), F.col("center")).cast("int").alias("cluster"))
+    cluster = F.array_position(F.lit(fastest_first), F.col("center")).cast("int")
+    return assigned.select(*PITCH_KEY, cluster.alias("cluster"))
 
 
 def _with_shape(pitches: DataFrame) -> DataFrame:

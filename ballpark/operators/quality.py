@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ballpark.operators.joins import Lookup
 from ballpark.operators.normalize import normalize, working_columns
 from ballpark.operators.versions import COMPLETE_KEY
-from ballpark.schemas import MEASURES, MONTH_KEY, PITCH_KEY
+from ballpark.schemas import APPEARANCE_KEY, MEASURES, MONTH_KEY, PITCH_KEY
 
 _TEXT_NUMBERS = ("zone", "release_speed", "launch_speed")
 _CHECKED = (*PITCH_KEY, *MONTH_KEY, "game_date", "balls", "strikes", "outs_when_up", "batter", "batting_team")
@@ -62,3 +62,30 @@ def profile_measures(pitches: DataFrame) -> DataFrame:
     return months.selectExpr(*MONTH_KEY, "pitches", unstacked).selectExpr(
         *MONTH_KEY, "measure", "pitches", "filled", "filled / pitches AS filled_share", "min_value", "max_value"
     )
+
+
+def find_gaps(pitches: DataFrame) -> DataFrame:
+    """Games whose numbering shows that turns or pitches never arrived, or that have turns without an outcome.
+
+    ``window_label`` is the last month that delivered any of the game, and so the one to download again.
+    """
+    turns = (
+        pitches.where("game_pk IS NOT NULL AND at_bat_number > 0 AND pitch_number > 0")
+        .groupBy(*APPEARANCE_KEY)
+        .agg(
+            F.expr("max(pitch_number) - count(DISTINCT pitch_number) AS lost"),
+            F.expr("count(events) = 0 AS is_open"),
+            F.expr("max(make_date(season, month, 1)) AS delivered"),
+        )
+    )
+    return (
+        turns.groupBy("game_pk")
+        .agg(
+            F.expr("date_format(max(delivered), 'yyyy-MM') AS window_label"),
+            F.expr("count(*) AS turns"),
+            F.expr("max(at_bat_number) - count(*) AS lost_turns"),
+            F.expr("sum(lost) AS lost_pitches"),
+            F.expr("count_if(is_open) AS turns_without_outcome"),
+        )
+        .where("lost_turns + lost_pitches + turns_without_outcome > 0")
+    )

@@ -50,6 +50,7 @@ def compare_sources(feed: DataFrame, history: DataFrame) -> DataFrame:
         .agg(*(F.expr(f"sum({count}) AS {count}") for count in counts))
     )
     shared = paired.groupBy("season").agg(F.expr("count(feed_hits) > 0 AND count(hist_hits) > 0 AS shared"))
+    # One row per season, however many batters there are.
     return paired.join(F.broadcast(shared.where("shared")), "season", "semi").selectExpr(
         "batter",
         "season",
@@ -59,3 +60,31 @@ def compare_sources(feed: DataFrame, history: DataFrame) -> DataFrame:
                 WHEN feed_at_bats = hist_at_bats AND feed_hits = hist_hits THEN 'equal'
                 ELSE 'different' END AS status""",
     )
+
+
+def compare_team_codes(pitches: DataFrame, lines: DataFrame, feed_start: int) -> DataFrame:
+    """Each team code with its first and last season in either source, and a ``status``.
+
+    Codes are never translated. One that is 'history_only' is still in use after ``feed_start`` yet
+    unknown to the feed, so its club's record probably goes on under a code that is 'feed_only'.
+    The others are 'shared', or had 'ended' before the feed began.
+    """
+    spans = (
+        F.expr(f"{how}({source}) AS {source}_{end}")
+        for source in ("history", "feed")
+        for how, end in (("min", "first"), ("max", "last"))
+    )
+    return (
+        lines.selectExpr("team", "season AS history")
+        .unionByName(pitches.selectExpr("batting_team AS team", "season AS feed"), allowMissingColumns=True)
+        .where("team IS NOT NULL")
+        .groupBy("team")
+        .agg(*spans)
+        .selectExpr(
+            "*",
+            f"""CASE WHEN history_last IS NULL THEN 'feed_only'
+                     WHEN feed_first IS NOT NULL THEN 'shared'
+                     WHEN history_last >= {feed_start} THEN 'history_only'
+                     ELSE 'ended' END AS status""",
+        )
+    )

@@ -16,6 +16,7 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
 
     mark = f"coalesce(nullif({field('source.window_end_date')}, ''), left({field('generated_at_utc')}, 10))"
     rows = "outputs.detail.rows"
+    is_object = "startswith(schema_of_variant(variant_get(document, '$[0]')), 'OBJECT')"
     # Spark ignores text after a JSON value. A closing marker that must come second exposes any such text.
     return manifests.selectExpr(
         "*", """try_parse_json(concat('[', body, ',"', md5(body), '"]')) AS document"""
@@ -23,8 +24,7 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
         "dataset_prefix",
         "snapshot_id",
         "manifest_path",
-        """coalesce(try_variant_get(document, '$[1]', 'string') = md5(body)
-                    AND startswith(schema_of_variant(variant_get(document, '$[0]')), 'OBJECT'), false) AS is_complete""",
+        f"coalesce(try_variant_get(document, '$[1]', 'string') = md5(body) AND {is_object}, false) AS is_complete",
         f"{field('outputs.detail.path')} AS detail_path",
         f"IF(schema_of_variant({field(rows, 'variant')}) = 'BIGINT', {field(rows, 'bigint')}, NULL) AS detail_rows",
         f"{iso_date(mark)} AS high_water_mark",

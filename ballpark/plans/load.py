@@ -113,7 +113,7 @@ def _read_fresh(sources: Sources, options: BuildOptions, months: list[Month], wh
     if options.days:
         pitches = scan_range(sources.feed, options.days).selectExpr(*PITCHES)
     else:
-        pitches = normalize(sources.feed) if whole else scan_months(sources.feed, months)
+        pitches = normalize(sources.feed) if whole and not options.sample else scan_months(sources.feed, months)
     if options.sample:
         drawn = sample_per_month(pitches, options.sample.max_rows, options.sample.seed)
         return stage(drawn.drop("window_rows"), "sample")

@@ -9,7 +9,7 @@ from ballpark.operators.identity import crosswalk_coverage
 from ballpark.operators.reconcile import merge_seasons
 from ballpark.operators.star import player_dimension
 from ballpark.plans.options import BuildOptions
-from ballpark.schemas import METRICS
+from ballpark.schemas import KEYS, METRICS
 from ballpark.sources.landed import Sources
 from ballpark.sources.parquet import empty_table
 
@@ -66,4 +66,4 @@ def career_table(entity: str, seasons: DataFrame) -> DataFrame:
     """
     if entity == "manager":
         return history.manager_careers(seasons)
-    return batting.careers(seasons, ["batter", "player_name"] if entity == "player" else ["team"])
+    return batting.careers(seasons, KEYS[f"{entity}_career_metrics"])

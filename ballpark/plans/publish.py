@@ -33,7 +33,8 @@ def publish(snapshot: Snapshot, destination: SnapshotStore) -> Snapshot:
     a failure keeps the tables that arrived whole and sends only the others.
     """
     check_access(destination)
-    sent = run_together(destination.spark, {name: partial(_send, snapshot, name, destination) for name in snapshot.tables})
+    transfers = {name: partial(_send, snapshot, name, destination) for name in snapshot.tables}
+    sent = run_together(destination.spark, transfers)
     return destination.commit(snapshot.id, sent, snapshot.run, snapshot.manifest.get("generated_at_utc"))
 
 

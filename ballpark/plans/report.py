@@ -47,28 +47,3 @@ def describe_views(snapshot: Snapshot) -> DataFrame:
         for view in snapshot.register_views()
     )
     return snapshot.store.spark.sql(" UNION ALL ".join(entries))
-
-
-def audit_rows(snapshot: Snapshot) -> DataFrame:
-    """Each table's rows as counted in storage, beside the count that the manifest records."""
-    counts = (
-        snapshot.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS stored_rows", f"{table.rows}L AS manifest_rows")
-        for name, table in snapshot.tables.items()
-    )
-    return reduce(DataFrame.union, counts)
-
-
-def storage_use(snapshot: Snapshot) -> DataFrame:
-    """Each table's rows, files and bytes. Only the listing is read, never a file's content."""
-
-    def measured(name: str, rows: int) -> DataFrame:
-        listing = snapshot.store.spark.read.load(snapshot.path(name), "binaryFile", recursiveFileLookup=True)
-        return listing.selectExpr(
-            f"'{name}' AS table_name",
-            f"{rows}L AS rows",
-            "count(*) AS files",
-            "coalesce(sum(length), 0) AS bytes",
-            f"try_divide(sum(length), {rows}L) AS bytes_per_row",
-        )
-
-    return reduce(DataFrame.union, (measured(name, table.rows) for name, table in snapshot.tables.items()))

@@ -1,7 +1,8 @@
-"""What the ready-made queries return, stated a second time as plain DuckDB SQL in the ``sql`` folder.
+"""What the ready-made queries return, stated a second time as plain DuckDB SQL.
 
-A definition reads source tables and other definitions by name, and ``${name}`` stands for a column
-list in ``sql/columns``. They say exactly what each result means; the tests hold the Spark code to them.
+``sql/<module>/<query>.sql`` defines a query of that module. A definition reads source tables and other
+definitions by name, and ``${name}`` stands for a column list in ``sql/columns``. They say exactly what
+each result means, and the tests hold the Spark code to them.
 """
 
 import re
@@ -10,22 +11,27 @@ from importlib import resources
 
 
 def names() -> list[str]:
-    return sorted(_texts("sql"))
+    return sorted(_texts(column_lists=False))
 
 
 def statement(name: str) -> str:
     """A statement that stands alone: the definition, after all those that it builds on."""
-    parts = (f"{part} AS (\n{_texts('sql')[part]})" for part in dict.fromkeys(_with_dependencies(name)))
+    tables, columns = _texts(column_lists=False), _texts(column_lists=True)
+    parts = (f"{part} AS (\n{tables[part]})" for part in dict.fromkeys(_with_dependencies(name, tables)))
     text = "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
-    return re.sub(r"\$\{(\w+)\}", lambda found: _texts("sql/columns")[found[1]].strip(), text)
+    return re.sub(r"\$\{(\w+)\}", lambda found: columns[found[1]].strip(), text)
 
 
-def _with_dependencies(name: str) -> list[str]:
-    read = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _texts("sql")[name])
-    return [part for table in read if table in _texts("sql") for part in _with_dependencies(table)] + [name]
+def _with_dependencies(name: str, tables: dict[str, str]) -> list[str]:
+    read = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", tables[name])
+    return [part for table in read if table in tables for part in _with_dependencies(table, tables)] + [name]
 
 
 @cache
-def _texts(folder: str) -> dict[str, str]:
-    found = resources.files(__package__).joinpath(folder).iterdir()
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in found if file.name.endswith(".sql")}
+def _texts(column_lists: bool) -> dict[str, str]:
+    return {
+        file.name.removesuffix(".sql"): file.read_text("utf-8")
+        for folder in resources.files(__package__).joinpath("sql").iterdir()
+        if (folder.name == "columns") == column_lists
+        for file in folder.iterdir()
+    }

@@ -7,7 +7,7 @@ from ballpark.functions.batting import rates
 from ballpark.operators import history, identity
 from ballpark.operators.batting import count_by_season, with_rates
 from ballpark.operators.history import Seasons
-from ballpark.operators.reconcile import compare_sources
+from ballpark.operators.reconcile import compare_sources, compare_team_codes
 from ballpark.operators.star import player_dimension
 from ballpark.queries.presets import FULL_BUILD, pitches
 from ballpark.sources.landed import Sources
@@ -64,6 +64,12 @@ def mapping_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.suggest_mappings(sources.people, sources.batting, sources.crosswalk, players)
 
 
+def team_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which team codes the sources share, to find the clubs whose all-time record is split over two codes."""
+    lines = history.batting_lines(Sources.in_folder(spark, data_dir).batting, Seasons(last=FULL_BUILD.end_season))
+    return compare_team_codes(pitches(spark, data_dir), lines, FULL_BUILD.feed_start_season)
+
+
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """History ids grouped by the feed ids they share, to find the crosswalk lines that need untangling."""
     return identity.crosswalk_clusters(Sources.in_folder(spark, data_dir).crosswalk)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballpark.operators.months import DateRange, count_loaded, scan_range
 from ballpark.operators.normalize import normalize
-from ballpark.operators.quality import profile_measures
+from ballpark.operators.quality import find_gaps, profile_measures
 from ballpark.operators.sampling import sample_per_month
 from ballpark.plans.quarantine import ingest_downloads, quarantine
 from ballpark.plans.refresh import plan_months
@@ -61,3 +61,8 @@ def validate_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracking_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill rate and extremes of each tracking measure by month, which expose outages and wild readings."""
     return profile_measures(pitches(spark, data_dir))
+
+
+def incomplete_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games with holes in their turns or pitches, and the month whose download should fill them."""
+    return find_gaps(pitches(spark, data_dir))

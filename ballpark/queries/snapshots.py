@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from ballpark.functions.batting import counts_toward
 from ballpark.operators.months import month_windows, scan_range
+from ballpark.plans.audit import audit_rows, season_changes, storage_use, verify
 from ballpark.plans.build import build_snapshot
 from ballpark.plans.load import read_star
-from ballpark.plans.options import Outputs, Sample
+from ballpark.plans.options import BuildOptions, Outputs, Sample
 from ballpark.plans.publish import publish
-from ballpark.plans.report import audit_rows, describe_views, standard_report, storage_use
+from ballpark.plans.report import describe_views, standard_report
 from ballpark.queries.presets import DETAIL_BUILD, FEATURED_TEAM, FEED_BUILD, FULL_BUILD, WEEKLY_REFRESH, build
 from ballpark.schemas import FACTS, MONTH_KEY
 from ballpark.sources.landed import Sources
@@ -37,13 +38,13 @@ def bootstrap_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload missing and recent months from a later download, carry the rest over, and show the new core fact."""
-    star = read_star(_refreshed(spark, data_dir))
+    star = read_star(_refresh(build(spark, data_dir, DETAIL_BUILD), data_dir))
     return star.codes.decode(star.core).select(*FACTS["detail"], "team", "event")
 
 
 def refresh_player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player careers after a refresh. They cover all months, though only a few were reloaded."""
-    return _refreshed(spark, data_dir).read("player_career_metrics")
+    return _refresh(build(spark, data_dir, DETAIL_BUILD), data_dir).read("player_career_metrics")
 
 
 def resume_stopped_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +130,22 @@ def snapshot_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage_use(build(spark, data_dir, FULL_BUILD))
 
 
-def _refreshed(spark: SparkSession, data_dir: str) -> Snapshot:
-    store = build(spark, data_dir, DETAIL_BUILD).store
-    build_snapshot(Sources.in_folder(spark, data_dir).refetched(), store, WEEKLY_REFRESH)
+def verify_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test a stored full build for lost files, repeated keys, unknown codes and careers that do not add up."""
+    return verify(build(spark, data_dir, FULL_BUILD))
+
+
+def refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which published player seasons a refresh changes and by how much, to tell analysts what moved."""
+    outputs = Outputs(entities=("player",), grains=("season",))
+    before = build(spark, data_dir, replace(FEED_BUILD, outputs=outputs))
+    after = _refresh(before, data_dir, replace(WEEKLY_REFRESH, outputs=outputs))
+    return season_changes(before.read("player_season_metrics"), after.read("player_season_metrics"), "batter")
+
+
+def _refresh(earlier: Snapshot, data_dir: str, options: BuildOptions = WEEKLY_REFRESH) -> Snapshot:
+    store = earlier.store
+    build_snapshot(Sources.in_folder(store.spark, data_dir).refetched(), store, options)
     return store.latest()
 
 

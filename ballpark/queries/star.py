@@ -31,10 +31,10 @@ def detail_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star schema, then put it together again with names, text and measures."""
-    return read_star(build(spark, data_dir, DETAIL_BUILD)).readable(["release_speed", "launch_speed", "launch_angle"]).select(
-        "game_date", *PITCH_KEY, *MONTH_KEY, "batter", "player_name", "team", "event", "pitch_type", "bb_type",
-        "release_speed", "launch_speed", "launch_angle",
-    )
+    measures = ("release_speed", "launch_speed", "launch_angle")
+    texts = ("player_name", "team", "event", "pitch_type", "bb_type")
+    readable = read_star(build(spark, data_dir, DETAIL_BUILD)).readable(measures)
+    return readable.select("game_date", *PITCH_KEY, *MONTH_KEY, "batter", *texts, *measures)
 
 
 def detail_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,3 +170,15 @@ METRICS: dict[str, Schema] = {
 }
 
 PUBLISHED: dict[str, Schema] = {**FACTS, **DIMENSIONS, **METRICS}
+
+# The columns that identify a row. The facts have none, as they keep repeated pitches.
+KEYS: dict[str, tuple[str, ...]] = {
+    "players": ("batter",),
+    **{d.table: (d.code,) for d in CODE_DIMENSIONS},
+    "player_season_metrics": ("batter", "season"),
+    "player_career_metrics": ("batter", "player_name"),
+    "team_season_metrics": ("team", "season"),
+    "team_career_metrics": ("team",),
+    "manager_season_metrics": ("manager_id", "season"),
+    "manager_career_metrics": ("manager_id",),
+}

@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballpark.errors import InvalidOptions, SnapshotNotFound
+from ballpark.errors import InvalidOptions, SnapshotDamaged, SnapshotNotFound
 from ballpark.schemas import DIMENSIONS, FACTS, METRICS, PUBLISHED, RUN_MANIFESTS
 from ballpark.sources import files
 from ballpark.sources.parquet import Layout, empty_table, read_table
@@ -209,7 +209,10 @@ class SnapshotStore:
 
     def _read_json(self, path: str) -> dict | None:
         text = files.read_text(self.spark, self.resolve(path))
-        return None if text is None else json.loads(text)
+        try:
+            return None if text is None else json.loads(text)
+        except json.JSONDecodeError as error:
+            raise SnapshotDamaged(f"{self.resolve(path)} is not valid JSON: {error}") from None
 
     def _write_json(self, path: str, content: dict) -> None:
         files.write_text(self.spark, self.resolve(path), json.dumps(content, indent=2))

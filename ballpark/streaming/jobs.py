@@ -72,8 +72,8 @@ class AppendJob:
 
     def start(self, landed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
         """Process what has landed and stop, or keep running with a batch ``every`` interval."""
-        writer = self.pitches(landed).writeStream.format("parquet").partitionBy(*MONTH_KEY)
-        return _start(landed.sparkSession, writer.options(path=files.join(folder, "table"), **file_options()), folder, every)
+        writer = self.pitches(landed).writeStream.format("parquet").partitionBy(*MONTH_KEY).options(**file_options())
+        return _start(landed.sparkSession, writer.option("path", files.join(folder, "table")), folder, every)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         return read_table(spark, files.join(folder, "table"), PITCHES)

@@ -39,7 +39,7 @@ class UpsertTable:
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Store a batch's changed rows, one per key, and then show them to readers."""
         if not 0 <= batch_id - self._last_batch() <= 1:
-            raise RuntimeError(f"Batch {batch_id} does not continue {self.path}; its checkpoint belongs to another table")
+            raise RuntimeError(f"Batch {batch_id} does not continue {self.path}; is this the right checkpoint?")
         rows = changed.selectExpr(*self.schema, f"{batch_id}L AS batch_id")
         if batch_id and batch_id % self.batches_per_folder == 0:
             rows = rows.union(self.after(batch_id - 1).selectExpr("*", f"{batch_id - 1}L AS batch_id"))

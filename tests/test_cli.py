@@ -20,6 +20,7 @@ def test_build_refresh_query_publish_and_restore(spark, tmp_path, capsys):
 
     first = json.loads(run("build", "--data", data, "--as-of", "2019-06-30", "--publish-to", remote))
     assert "Made, Up" in run("report", "--team", "AWY")
+    assert "is sound" in run("verify")
     planned = run("plan", "--start-season", "2019", "--as-of", "2019-07-07")
     assert "2019-07-07" in planned and "2019-04-01" not in planned
 

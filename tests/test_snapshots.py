@@ -12,10 +12,11 @@ from ballpark import BuildOptions, History, Layout, Outputs, Sample, Seasons, Sn
 from ballpark.errors import InvalidOptions, MissingColumns, PublishFailed, SnapshotNotFound
 from ballpark.operators import run_log
 from ballpark.operators.normalize import normalize
+from ballpark.plans.audit import audit_rows, storage_use, verify
 from ballpark.plans.refresh import plan_months
-from ballpark.plans.report import audit_rows, describe_views, storage_use
+from ballpark.plans.report import describe_views
 from ballpark.plans.upsert import PitchTable
-from ballpark.schemas import DIMENSIONS, FACTS, PITCHES, PUBLISHED, RUN_MANIFESTS
+from ballpark.schemas import FACTS, PITCHES, PUBLISHED, RUN_MANIFESTS
 from ballpark.sources.parquet import read_table, replace_months, write_table
 from tests.support import assert_same_rows, frame, landed, pitch, rows_of, write_sources
 
@@ -150,6 +151,30 @@ def test_storage_use_matches_the_files(full):
     assert full.manifest["bytes_written"] >= sum(size for *_, size in expected)
 
 
+def test_verification_finds_damaged_tables(full, store):
+    # Made up for the test: a copy of the snapshot with some of its tables damaged on purpose.
+    damaged = {
+        "detail": full.read("detail").where("game_pk <> 5"),
+        "players": full.read("players").where("batter <> 200"),
+        "teams": full.read("teams").limit(0),
+        "team_season_metrics": full.read("team_season_metrics").union(full.read("team_season_metrics")),
+    }
+    for name, table in full.tables.items():
+        write_table(damaged.get(name, full.read(name)), store.resolve(table.path), partitioned=name in FACTS)
+    assert verify(full).where("violations > 0").isEmpty()
+    assert rows_of(verify(replace(full, store=store)).where("violations > 0")) == [
+        ("detail", "batters_are_known", 1),
+        ("detail", "codes_are_known", 4),
+        ("detail", "rows_match_manifest", 1),
+        ("detail_tracking", "games_are_in_core", 1),
+        ("players", "rows_match_manifest", 1),
+        ("team_career_metrics", "totals_match_seasons", 1),
+        ("team_season_metrics", "key_is_unique", 2),
+        ("team_season_metrics", "rows_match_manifest", 2),
+        ("teams", "rows_match_manifest", 1),
+    ]
+
+
 def test_only_the_selected_tables_are_written(sources, store):
     snapshot = build_snapshot(sources, store, replace(FIRST, outputs=Outputs(False, True, ("team",), ("career",))))
     written = Path(store.resolve(store.folder(snapshot.id)))
