@@ -70,7 +70,9 @@ def source_coverage(tail: int = 10, **season_tables: DataFrame) -> DataFrame:
 def qualified_leaders(player_seasons: DataFrame, count: int = 10, minimum: int = QUALIFYING_APPEARANCES) -> DataFrame:
     """Every season's best regulars by OPS, with ``ops_plus``: 100 is that season's league, in any era."""
     shown = ("batter", "player_name", "plate_appearances", "ops")
-    seasons = checkpoint(player_seasons.select("season", "batter", "player_name", *COUNTS, *SLASH_LINE, "source_system"))
+    seasons = checkpoint(
+        player_seasons.select("season", "batter", "player_name", *COUNTS, *SLASH_LINE, "source_system")
+    )
     # One row per season, however many players there are.
     league = seasons.groupBy("season").agg(*sums(COUNTS)).selectExpr("season", *rates(["obp", "slg"], "league_"))
     regulars = seasons.where(f"plate_appearances >= {minimum}")

@@ -50,7 +50,10 @@ def measure_quantiles(
     """The 5th, 50th and 95th percentile of each measure per season and pitch type, to 0.1% in rank."""
     summaries = pitches.groupBy("season", "pitch_type").agg(
         *(F.expr(f"count({name}) AS n_{name}") for name in measures),
-        *(F.expr(f"percentile_approx({name}, array(0.05, 0.5, 0.95), {_QUANTILE_ACCURACY}) AS q_{name}") for name in measures),
+        *(
+            F.expr(f"percentile_approx({name}, array(0.05, 0.5, 0.95), {_QUANTILE_ACCURACY}) AS q_{name}")
+            for name in measures
+        ),
     )
     rows = ", ".join(f"'{name}', n_{name}, q_{name}[0], q_{name}[1], q_{name}[2]" for name in measures)
     unstacked = f"stack({len(measures)}, {rows}) AS (measure, n, p05, p50, p95)"

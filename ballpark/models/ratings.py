@@ -30,12 +30,16 @@ def matchup_ratings(pitches: DataFrame, penalty: float = 200.0, tolerance: float
     mean = f"{totals['mean']!r}D"
     weight = f"(outcomes + {float(penalty)!r}D)"
     meetings = pairs.selectExpr(
-        "stack(2, true, batter, pitcher, false, pitcher, batter) AS (is_batter, person_id, opponent)", "outcomes", "reached"
+        "stack(2, true, batter, pitcher, false, pitcher, batter) AS (is_batter, person_id, opponent)",
+        "outcomes",
+        "reached",
     )
     persons = Lookup.of(
         meetings.groupBy(*_PERSON)
         .agg(F.expr("sum(outcomes) AS outcomes"), F.expr("sum(reached) AS reached"))
-        .selectExpr("*", "0D AS effect", f"reached - {mean} * outcomes AS residual", f"residual / {weight} AS direction")
+        .selectExpr(
+            "*", "0D AS effect", f"reached - {mean} * outcomes AS residual", f"residual / {weight} AS direction"
+        )
     )
 
     while True:

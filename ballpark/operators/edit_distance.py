@@ -19,7 +19,10 @@ def near_matches(left: DataFrame, right: DataFrame, text: str) -> DataFrame:
     could have grown or shrunk. A text has equally many keys however long it is, and equal texts are
     compared once.
     """
-    sides = {name: Lookup.of(side.withColumnRenamed(text, name)) for name, side in (("one_text", left), ("other_text", right))}
+    sides = {
+        name: Lookup.of(side.withColumnRenamed(text, name))
+        for name, side in (("one_text", left), ("other_text", right))
+    }
     smaller, larger = sorted(sides, key=lambda name: sides[name].measures["rows"])
     index = _remainders(sides[larger].table, larger, growth=[0])
     probes = _remainders(sides[smaller].table, smaller, growth=[-1, 0, 1])

@@ -28,7 +28,9 @@ RULES = {
 def with_reasons(landed: DataFrame) -> DataFrame:
     """The landed rows unchanged, plus ``reasons``: the rules that each breaks, or null if it passes."""
     clean = working_columns(landed)
-    lost = [f"({column} IS NOT NULL AND {clean[column]} IS NULL)" for column in _TEXT_NUMBERS if column in landed.columns]
+    lost = [
+        f"({column} IS NOT NULL AND {clean[column]} IS NULL)" for column in _TEXT_NUMBERS if column in landed.columns
+    ]
     checked = landed.selectExpr(
         "*",
         *(f"{clean[column]} AS clean_{column}" for column in _CHECKED),

@@ -32,7 +32,9 @@ def code_values(pitches: DataFrame) -> DataFrame:
     values = pitches.selectExpr(f"stack({len(CODE_DIMENSIONS)}, {columns}) AS (dimension, value)")
     numbered = top_per_key(values.where("value IS NOT NULL").distinct(), ["dimension"], ["value"], MAX_CODE + 1)
     overflow = f"raise_error('Dimension ' || dimension || ' has more than {MAX_CODE} values to give a code')"
-    return numbered.selectExpr("dimension", f"IF(position > {MAX_CODE}, {overflow}, tinyint(position)) AS code", "value")
+    return numbered.selectExpr(
+        "dimension", f"IF(position > {MAX_CODE}, {overflow}, tinyint(position)) AS code", "value"
+    )
 
 
 @dataclass(frozen=True)

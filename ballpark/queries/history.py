@@ -46,7 +46,9 @@ def hist_team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mapping_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six counters on the crosswalk's size, its conflicts and the players it leaves unmapped."""
-    return identity.crosswalk_coverage(Sources.in_folder(spark, data_dir).crosswalk, hist_batting_lines(spark, data_dir))
+    return identity.crosswalk_coverage(
+        Sources.in_folder(spark, data_dir).crosswalk, hist_batting_lines(spark, data_dir)
+    )
 
 
 def source_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:

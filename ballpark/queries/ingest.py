@@ -30,7 +30,9 @@ def rejected_download_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_lines(split_lines(Sources.in_folder(spark, data_dir).downloads))
 
 
-def scan_pitch_windows(spark: SparkSession, data_dir: str, start: str = "2016-04-15", end: str = "2018-06-03") -> DataFrame:
+def scan_pitch_windows(
+    spark: SparkSession, data_dir: str, start: str = "2016-04-15", end: str = "2018-06-03"
+) -> DataFrame:
     """The pitches of a date range, each labelled with the month window that delivered it."""
     days = DateRange(start, end)
     return scan_range(Sources.in_folder(spark, data_dir).feed, days).select(

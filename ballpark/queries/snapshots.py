@@ -82,7 +82,9 @@ def aggregates_only_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     def summary(name: str) -> DataFrame:
         table = snapshot.read(name)
         total = next(column for column in _HEADLINE_TOTALS if column in table.columns)
-        return table.selectExpr(f"'{name}' AS table_name", "count(*) AS stored_rows", f"coalesce(sum({total}), 0) AS total")
+        return table.selectExpr(
+            f"'{name}' AS table_name", "count(*) AS stored_rows", f"coalesce(sum({total}), 0) AS total"
+        )
 
     detail_path = F.lit(snapshot.store.pointer()["detail_path"]).cast("string")
     return reduce(DataFrame.union, map(summary, snapshot.tables)).withColumn("detail_path", detail_path)
@@ -102,7 +104,9 @@ def compact_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trial build of seven weeks with at most 5,000 rows a month: rows available and rows stored per window."""
-    options = replace(FEED_BUILD, start_date="2018-04-15", end_date="2018-06-03", sample=Sample(max_rows=5_000, seed=42))
+    options = replace(
+        FEED_BUILD, start_date="2018-04-15", end_date="2018-06-03", sample=Sample(max_rows=5_000, seed=42)
+    )
     stored = build(spark, data_dir, options).read("detail")
     available = scan_range(Sources.in_folder(spark, data_dir).feed, options.days)
     return _with_rows(_with_rows(month_windows(spark, options.days), available, "source_rows"), stored, "stored_rows")

@@ -1,4 +1,5 @@
-SELECT batter, season, split, split_value, plate_appearances AS outcomes, at_bats, hits, home_runs, walks, strikeouts, avg, obp, slg, ops
+SELECT batter, season, split, split_value, plate_appearances AS outcomes, at_bats, hits, home_runs, walks, strikeouts,
+    avg, obp, slg, ops
 FROM (
     SELECT *, ${rates}
     FROM (

@@ -1,5 +1,6 @@
 SELECT game_pk, at_bat_number, season, game_date, batter, pitcher, batting_team, pitches, outcome,
-    if(outcome NOT IN ('walk', 'intent_walk', 'hit_by_pitch', 'sac_bunt', 'sac_fly', 'catcher_interf'), 1, 0) AS is_at_bat,
+    if(outcome NOT IN ('walk', 'intent_walk', 'hit_by_pitch', 'sac_bunt', 'sac_fly', 'catcher_interf'), 1, 0)
+        AS is_at_bat,
     if(outcome IN ('single', 'double', 'triple', 'home_run'), 1, 0) AS is_hit,
     if(outcome IN ('walk', 'intent_walk'), 1, 0) AS is_walk,
     if(outcome IN ('strikeout', 'strikeout_double_play'), 1, 0) AS is_strikeout,

@@ -1,4 +1,5 @@
-count(*) FILTER (events NOT IN ('walk', 'intent_walk', 'hit_by_pitch', 'sac_bunt', 'sac_fly', 'catcher_interf')) AS at_bats,
+count(*) FILTER (events NOT IN ('walk', 'intent_walk', 'hit_by_pitch', 'sac_bunt', 'sac_fly', 'catcher_interf'))
+    AS at_bats,
 count(*) FILTER (events IN ('single', 'double', 'triple', 'home_run')) AS hits,
 count(*) FILTER (events = 'single') AS singles,
 count(*) FILTER (events = 'double') AS doubles,

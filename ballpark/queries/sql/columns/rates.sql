@@ -13,4 +13,5 @@ if(at_bats - strikeouts - home_runs + sac_flies > 0,
    (hits - home_runs) / (at_bats - strikeouts - home_runs + sac_flies), 0) AS babip,
 least(greatest(1 - k_rate, 0), 1) AS contact_rate,
 if(at_bats + walks > 0,
-   (hits + walks)::DOUBLE * (singles + 2 * doubles + 3 * triples + 4 * home_runs) / (at_bats + walks), 0) AS runs_created
+   (hits + walks)::DOUBLE * (singles + 2 * doubles + 3 * triples + 4 * home_runs) / (at_bats + walks),
+   0) AS runs_created

@@ -1,4 +1,7 @@
-WITH later AS (SELECT * EXCLUDE (download, in_download, overall) FROM ranked_versions WHERE download = 'refetch' AND in_download = 1),
+WITH later AS (
+    SELECT * EXCLUDE (download, in_download, overall)
+    FROM ranked_versions WHERE download = 'refetch' AND in_download = 1
+),
 sides AS (
     SELECT 'new' AS side, * FROM later
     UNION ALL SELECT 'old', * FROM current_pitches SEMI JOIN later USING (season, month)
@@ -12,7 +15,10 @@ cells AS (
 ),
 differing AS (
     SELECT game_pk, at_bat_number, pitch_number, string_agg(name, ',' ORDER BY name) AS changed_columns
-    FROM (SELECT game_pk, at_bat_number, pitch_number, name FROM cells GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT value) > 1)
+    FROM (
+        SELECT game_pk, at_bat_number, pitch_number, name
+        FROM cells GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT value) > 1
+    )
     GROUP BY ALL
 )
 SELECT game_pk, at_bat_number, pitch_number,

@@ -6,7 +6,8 @@ SELECT * FROM (
         if(batter IS NULL, 'no_batter', NULL),
         if(batting_team IS NULL, 'no_team', NULL),
         if(strftime(game_date, '%Y%m') <> season || month, 'outside_window', NULL),
-        if(count(game_pk || '' || at_bat_number || pitch_number) OVER (PARTITION BY game_pk, at_bat_number, pitch_number) > 1,
+        if(count(game_pk || '' || at_bat_number || pitch_number)
+            OVER (PARTITION BY game_pk, at_bat_number, pitch_number) > 1,
            'repeated_key', NULL),
         if(list_count(raw) > list_count([zone, release_speed, launch_speed]), 'unreadable_number', NULL)
     ) AS reasons

@@ -1,4 +1,5 @@
-SELECT s.batter, s.season, t.career_year, t.hits AS hits_to_date, t.home_runs AS home_runs_to_date, t.ops AS ops_to_date,
+SELECT s.batter, s.season, t.career_year, t.hits AS hits_to_date, t.home_runs AS home_runs_to_date,
+    t.ops AS ops_to_date,
     s.ops, earlier.ops AS previous_ops
 FROM player_season_metrics s
 JOIN (

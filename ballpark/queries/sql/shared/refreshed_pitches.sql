@@ -6,4 +6,5 @@ WITH reloaded AS (
 SELECT * FROM refetched_pitches SEMI JOIN reloaded USING (season, month)
 UNION ALL
 SELECT p.* REPLACE (d.player_name AS player_name, d.stand AS stand)
-FROM normalize_pitches p JOIN player_dimension d ON d.batter IS NOT DISTINCT FROM p.batter ANTI JOIN reloaded USING (season, month)
+FROM normalize_pitches p JOIN player_dimension d ON d.batter IS NOT DISTINCT FROM p.batter
+ANTI JOIN reloaded USING (season, month)

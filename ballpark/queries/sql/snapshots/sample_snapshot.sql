@@ -1,4 +1,5 @@
-SELECT season, month, greatest(first_day, DATE '2018-04-15') AS start_date, least(final_day, DATE '2018-06-03') AS end_date,
+SELECT season, month, greatest(first_day, DATE '2018-04-15') AS start_date,
+    least(final_day, DATE '2018-06-03') AS end_date,
     coalesce(found, 0) AS source_rows, least(source_rows, 5000) AS stored_rows
 FROM calendar_months
 LEFT JOIN (

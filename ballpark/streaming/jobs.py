@@ -222,12 +222,22 @@ PLAYER_SEASONS = UpsertJob(
 )
 TEAM_WEEKS = UpsertJob(_team_weeks, {"team": "string", "week_start": "date"}, _TEAM_TALLY, present=_team_lines)
 TEAM_SEASONS = UpsertJob(
-    _scoring_revisions, {"team": "string", "season": "smallint"}, _TEAM_TALLY, settle=_apply_to_totals, present=_team_lines
+    _scoring_revisions,
+    {"team": "string", "season": "smallint"},
+    _TEAM_TALLY,
+    settle=_apply_to_totals,
+    present=_team_lines,
 )
 PLATE_APPEARANCES = UpsertJob(
     _appearance_revisions,
     key=pick(PITCHES, APPEARANCE_KEY),
-    values={"batter": "bigint", "pitches": "bigint", "outcome": "string", "pitch_sequence": "string", "is_complete": "boolean"},
+    values={
+        "batter": "bigint",
+        "pitches": "bigint",
+        "outcome": "string",
+        "pitch_sequence": "string",
+        "is_complete": "boolean",
+    },
     settle=_refold,
 )
 ARRIVALS = UpsertJob(

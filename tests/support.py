@@ -110,7 +110,8 @@ def rows_of(result, *columns) -> list[tuple]:
 def assert_same_rows(actual, expected) -> None:
     """Equal columns and equal rows in any order. Doubles may differ in their last digits."""
     actual, expected = (side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.column_names, key=lambda name: actual[name].type == pa.float64())
     for found, wanted in zip(rows_of(actual, *exact_first), rows_of(expected, *exact_first)):

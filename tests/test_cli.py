@@ -11,7 +11,9 @@ from tests.support import pitch, rows_of, write_sources
 
 
 def test_build_refresh_query_publish_and_restore(spark, tmp_path, capsys):
-    data = write_sources(tmp_path / "data", pitch_feed=[pitch(events="single")], pitch_refetch=[pitch(2, day="2019-07-01")])
+    data = write_sources(
+        tmp_path / "data", pitch_feed=[pitch(events="single")], pitch_refetch=[pitch(2, day="2019-07-01")]
+    )
     store, remote = ["--store", str(tmp_path / "store")], str(tmp_path / "remote")
 
     def run(*arguments: str) -> str:

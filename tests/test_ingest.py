@@ -66,7 +66,7 @@ def test_a_given_batting_team_stays_even_if_null(spark):
 def parsed_by_python(downloads: list[dict]) -> tuple[list[dict], list[tuple]]:
     accepted, rejected = [], []
     for download in downloads:
-        lines = list(filter(None, (download["body"] or "").removeprefix("﻿").replace("\r\n", "\n").split("\n")))
+        lines = list(filter(None, (download["body"] or "").removeprefix("\ufeff").replace("\r\n", "\n").split("\n")))
         for line in lines[1:]:
             header, fields = (next(csv.reader([text])) for text in (lines[0], line))
             if len(fields) != len(header) or line.count('"') % 2:
@@ -80,7 +80,9 @@ def parsed_by_python(downloads: list[dict]) -> tuple[list[dict], list[tuple]]:
 
 def assert_parsed_like_python(spark, downloads: list[dict], folder) -> None:
     accepted, rejected = parsed_by_python(downloads)
-    as_text = {**dict.fromkeys([*LANDED_PITCHES, "batting_team"], "string"), "download_id": "bigint", "window_start": "date"}
+    as_text = {
+        **dict.fromkeys([*LANDED_PITCHES, "batting_team"], "string"), "download_id": "bigint", "window_start": "date"
+    }
     found = ingest_downloads(frame(spark, downloads, **DOWNLOADS), str(folder / "rejected"))
     assert_same_rows(found, normalize(frame(spark, accepted, **as_text), keep=["download_id"]))
     assert rows_of(spark.read.parquet(str(folder / "rejected")), "download_id", "line") == rejected
@@ -92,14 +94,16 @@ def test_downloads_parse_like_a_csv_reader(spark, data_dir, tmp_path):
 
 def test_awkward_downloads_parse_like_a_csv_reader(spark, tmp_path):
     # Made up for the test: files full of quotes and commas, some of them cut off on purpose.
-    dice, bodies = random.Random(1), [None, "", "﻿", "\n\r\n", "batter", "batter\n\n7\n", "events\n" + '"x,' * 9_000]
+    dice, bodies = random.Random(1), [
+        None, "", "\ufeff", "\n\r\n", "batter", "batter\n\n7\n", "events\n" + '"x,' * 9_000
+    ]
     columns = ["player_name", "events", "Events", "batting_team", "home_team", "stand", "des", "a,b"]
     for _ in range(200):
         header, text = dice.sample(columns, dice.randint(1, 6)), io.StringIO()
         lines = [["".join(dice.choices('a", \\é', k=dice.randrange(5))) for _ in header] for _ in range(4)]
         quoting = dice.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         csv.writer(text, quoting=quoting, lineterminator=dice.choice(["\n", "\r\n"])).writerows([header, *lines])
-        bodies.append(dice.choice(["", "﻿", "\n"]) + text.getvalue()[: -dice.randint(1, 6)].rstrip("\r"))
+        bodies.append(dice.choice(["", "\ufeff", "\n"]) + text.getvalue()[: -dice.randint(1, 6)].rstrip("\r"))
     downloads = [{"download_id": number, "window_start": APRIL, "body": body} for number, body in enumerate(bodies)]
     assert_parsed_like_python(spark, downloads, tmp_path)
 
@@ -109,7 +113,13 @@ def test_a_feed_may_be_csv_files_or_parquet_of_another_layout(spark, tmp_path):
     month.mkdir(parents=True)
     (month / "a.csv").write_text("batter,events\n1,single\n")
     (month / "b.csv").write_text("events,zone,batter\r\nwalk,4,2.0\r\n")
-    other = frame(spark, [("1", "single", "2019-04-02"), ("2", "walk", "2019-04-30")], batter="string", events="string", game_date="string")
+    other = frame(
+        spark,
+        [("1", "single", "2019-04-02"), ("2", "walk", "2019-04-30")],
+        batter="string",
+        events="string",
+        game_date="string",
+    )
     other.write.parquet(str(tmp_path / "parquet"))
     for feed_format in ("csv", "parquet"):
         feed = Sources(spark, {"pitch_feed": str(tmp_path / feed_format)}, feed_format).feed
@@ -150,7 +160,9 @@ def test_samples_have_exact_sizes_and_draw_no_row_twice(spark, data_dir):
     available = rows_of(presets.pitches(spark, data_dir), *columns)
     sizes = Counter(row[:2] for row in available)
     assert Counter(rows_of(drawn, *columns)) <= Counter(available)
-    assert Counter(rows_of(drawn, "season", "month", "window_rows")) == {(*month, n): min(n, 500) for month, n in sizes.items()}
+    assert Counter(rows_of(drawn, "season", "month", "window_rows")) == {
+        (*month, n): min(n, 500) for month, n in sizes.items()
+    }
 
 
 def test_samples_depend_on_the_seed_alone(spark, tiny_dir):
@@ -163,13 +175,17 @@ def test_samples_depend_on_the_seed_alone(spark, tiny_dir):
 def test_every_copy_of_a_row_is_equally_likely(spark):
     copies, months = {"flood": 12, "pair": 2, None: 1, **{f"single{n}": 1 for n in range(5)}}, 3_000
     rows = [(season, "04", label) for season in range(months) for label, count in copies.items() for _ in range(count)]
-    drawn = Counter(rows_of(sample_per_month(frame(spark, rows, season="smallint", month="string", events="string"), 3), "events"))
+    drawn = Counter(
+        rows_of(sample_per_month(frame(spark, rows, season="smallint", month="string", events="string"), 3), "events")
+    )
     for label, count in copies.items():
         assert drawn[label,] / (months * count) == pytest.approx(3 / 20, abs=0.02)
 
 
 def test_quarantine_keeps_raw_values_and_adds_up(spark, tmp_path):
-    rows = [pitch(1), pitch(2, zone="n/a", balls=5), pitch(3), pitch(3), pitch(None), pitch(None, game_date="2019-05-01")]
+    rows = [
+        pitch(1), pitch(2, zone="n/a", balls=5), pitch(3), pitch(3), pitch(None), pitch(None, game_date="2019-05-01")
+    ]
     verdicts = quarantine(landed(spark, rows), str(tmp_path / "checked"))
     assert rows_of(verdicts.quarantined, "game_pk", "zone", "reasons") == [
         (2, "n/a", "bad_count,unreadable_number"),

@@ -46,7 +46,12 @@ def test_rates_survive_empty_impossible_and_huge_lines(spark):
 
 
 def test_what_counts_as_a_turn_and_an_at_bat(spark):
-    rows = [pitch(turn=1), *[pitch(turn=2, events="single")] * 2, pitch(turn=3, events="new"), pitch(batter=None, events="single")]
+    rows = [
+        pitch(turn=1),
+        *[pitch(turn=2, events="single")] * 2,
+        pitch(turn=3, events="new"),
+        pitch(batter=None, events="single"),
+    ]
     counts = batting.count_by_season(normalize(landed(spark, rows)), "batter")
     assert rows_of(counts, "batter", "plate_appearances", "at_bats", "hits") == [(100, 3, 3, 2), (None, 0, 1, 1)]
 
@@ -63,7 +68,8 @@ def test_the_last_pitch_names_the_batter_and_an_undated_one_is_last(spark):
 
 def test_a_dimension_holds_127_values_and_no_more(spark):
     pitches = normalize(landed(spark, [pitch(turn=number, pitch_type=f"T{number:03}") for number in range(128)]))
-    assert rows_of(Star.of(pitches.where("at_bat_number > 0")).core, "at_bat_number", "pitch_type_code")[-1] == (127, 127)
+    core = Star.of(pitches.where("at_bat_number > 0")).core
+    assert rows_of(core, "at_bat_number", "pitch_type_code")[-1] == (127, 127)
     with pytest.raises(DimensionOverflow, match="pitch_types"):
         Star.of(pitches)
 
@@ -78,7 +84,9 @@ def test_history_files_with_their_usual_headings(spark, tmp_path):
     )
     lines = history.batting_lines(sources.batting)
     seasons = history.player_seasons(lines, sources.people, sources.crosswalk)
-    assert rows_of(seasons, "batter", "player_name", "plate_appearances", "singles") == [("111", "Made Up", 12, 3), ("lahman:b", "b", 4, 0)]
+    assert rows_of(seasons, "batter", "player_name", "plate_appearances", "singles") == [
+        ("111", "Made Up", 12, 3), ("lahman:b", "b", 4, 0)
+    ]
     assert rows_of(identity.crosswalk_coverage(sources.crosswalk, lines)) == [(4, 2, 1, 2, 1, 1)]
     assert rows_of(identity.crosswalk_coverage(sources.crosswalk, lines.where("season < 2000"))) == [(0,) * 6]
     unmapped = history.player_seasons(lines, sources.people, Sources(spark, {}).crosswalk)
@@ -108,7 +116,9 @@ def test_a_crosswalk_file_keeps_its_line_order_across_splits(spark, tmp_path):
 
 
 def test_crosswalk_targets_stored_as_doubles_read_as_ids(spark):
-    table = frame(spark, [(1, "a", 7000000061.0), (2, "b", float("nan"))], line_no="int", playerid="string", batter="double")
+    table = frame(
+        spark, [(1, "a", 7000000061.0), (2, "b", float("nan"))], line_no="int", playerid="string", batter="double"
+    )
     assert rows_of(conform_crosswalk(table), "target") == [("7000000061",), (None,)]
 
 
@@ -130,8 +140,15 @@ def test_ids_that_share_a_batter_are_only_reduced_if_there_is_a_feed(spark, tmp_
 
 
 def test_careers_are_ordered_and_carry_their_lineage(spark):
-    seasons = [("mixed", 2014, 5, 1, "lahman"), ("mixed", 2015, 5, 0, "statcast"), ("old", 1990, 10, 2, "lahman"), ("blank", 1990, 11, 0, None)]
-    schema = {"batter": "string", "season": "smallint", "hits": "bigint", "home_runs": "bigint", "source_system": "string"}
+    seasons = [
+        ("mixed", 2014, 5, 1, "lahman"),
+        ("mixed", 2015, 5, 0, "statcast"),
+        ("old", 1990, 10, 2, "lahman"),
+        ("blank", 1990, 11, 0, None),
+    ]
+    schema = {
+        "batter": "string", "season": "smallint", "hits": "bigint", "home_runs": "bigint", "source_system": "string"
+    }
     table = frame(spark, seasons, **{**schema, **dict.fromkeys(COUNTS, "bigint")})
     careers = batting.careers(table, ["batter"]).select("batter", "career_hits_rank", "source_system").collect()
     assert list(map(tuple, careers)) == [("blank", 1, "unknown"), ("old", 2, "lahman"), ("mixed", 2, "mixed")]
@@ -139,7 +156,12 @@ def test_careers_are_ordered_and_carry_their_lineage(spark):
 
 
 def test_manager_records(spark, tmp_path):
-    stints = [("a", 2014, "X", 100, 60, 40), ("a", 2014, "Y", 63, 30, 32), ("a", 2013, "X", 1, 1, 0), ("b", 2014, None, None, None, None)]
+    stints = [
+        ("a", 2014, "X", 100, 60, 40),
+        ("a", 2014, "Y", 63, 30, 32),
+        ("a", 2013, "X", 1, 1, 0),
+        ("b", 2014, None, None, None, None),
+    ]
     sources = Sources.in_folder(spark, write_sources(tmp_path, hist_managers=stints))
     seasons = history.manager_seasons(sources.managers, sources.people)
     assert rows_of(seasons.where("season = 2014"), "manager_name", "teams_managed", "games_above_500", "win_pct") == [
@@ -150,7 +172,13 @@ def test_manager_records(spark, tmp_path):
 
 
 def test_reports_accept_other_column_names_and_show_what_exists(spark):
-    table = frame(spark, [("A", 2019, 0.7), ("B", 2019, 0.8), ("A", 2010, 0.9)], team_abbrev="string", game_year="int", ops="double")
+    table = frame(
+        spark,
+        [("A", 2019, 0.7), ("B", 2019, 0.8), ("A", 2010, 0.9)],
+        team_abbrev="string",
+        game_year="int",
+        ops="double",
+    )
     assert rows_of(reports.team_leaders(table)) == [(1, "B", 2019, 0.8), (2, "A", 2019, 0.7)]
     assert rows_of(reports.team_history(table, "A")) == [(1, "A", 2010, 0.9), (2, "A", 2019, 0.7)]
     assert reports.team_history(table, "a").isEmpty()
@@ -164,7 +192,8 @@ def folded(name: str) -> str:
 
 def test_folding_agrees_with_unicode_for_every_character(spark):
     everything = "".join(chr(point) for point in range(0x30000) if not 0xD800 <= point <= 0xDFFF)
-    assert rows_of(frame(spark, [(everything,)], name="string").selectExpr(fold_name("name"))) == [(folded(everything),)]
+    found = frame(spark, [(everything,)], name="string").selectExpr(fold_name("name"))
+    assert rows_of(found) == [(folded(everything),)]
 
 
 def test_suggestions_are_all_pairs_of_near_names(spark, data_dir):
@@ -180,14 +209,20 @@ def test_suggestions_are_all_pairs_of_near_names(spark, data_dir):
         for batter, name, _ in rows_of(defined(data_dir, "player_dimension"))
         if name and batter is not None and str(batter) not in mapped.values()
     }
-    pairs = ((person, batter, edit_distance(one, other)) for person, one in persons.items() for batter, other in batters.items() if one and other)
+    pairs = (
+        (person, batter, edit_distance(one, other))
+        for person, one in persons.items()
+        for batter, other in batters.items()
+        if one and other
+    )
     expected = sorted(pair for pair in pairs if pair[2] <= 2)
     assert expected and rows_of(QUERIES["mapping_suggestions"](spark, data_dir)) == expected
 
 
 def test_teammate_distances_are_those_of_a_plain_search(spark, data_dir):
     hits, rosters = Counter(), defaultdict(set)
-    for player, season, team, count in rows_of(defined(data_dir, "hist_batting_lines"), "playerid", "season", "team", "hits"):
+    lines = defined(data_dir, "hist_batting_lines")
+    for player, season, team, count in rows_of(lines, "playerid", "season", "team", "hits"):
         hits[player] += count
         if team is not None:
             rosters[team, season].add(player)
@@ -197,4 +232,6 @@ def test_teammate_distances_are_those_of_a_plain_search(spark, data_dir):
         distances |= dict.fromkeys(frontier, steps)
         frontier = {player for roster in rosters.values() if roster & frontier for player in roster} - distances.keys()
         steps += 1
-    assert rows_of(QUERIES["teammate_distance"](spark, data_dir)) == [(player, root, distances.get(player)) for player in sorted(hits)]
+    assert rows_of(QUERIES["teammate_distance"](spark, data_dir)) == [
+        (player, root, distances.get(player)) for player in sorted(hits)
+    ]

@@ -56,7 +56,10 @@ def solved_ratings(pitches: pd.DataFrame) -> dict:
 
 
 def test_ratings_solve_the_ridge_problem(spark, data_dir, pitches):
-    found = {(role, person): rate for role, person, rate in rows_of(models.matchup_ratings(spark, data_dir), "role", "person_id", "adjusted_rate")}
+    found = {
+        (role, person): rate
+        for role, person, rate in rows_of(models.matchup_ratings(spark, data_dir), "role", "person_id", "adjusted_rate")
+    }
     assert found == pytest.approx(solved_ratings(pitches), abs=1e-8)
 
 
@@ -64,7 +67,10 @@ def test_ratings_converge_for_separate_leagues_and_a_dominant_batter(spark, as_i
     rows = [(1, 1, "single")] * 3_000 + [(1, 2, "field_out")] * 2_000 + [(2, 2, "walk")] * 5 + [(3, 3, "")] * 4_000
     rows += [(None, 1, "single"), (1, None, "single"), (4, 4, None)]
     pitches = frame(spark, rows, batter="bigint", pitcher="bigint", events="string")
-    found = {(role, person): rate for role, person, rate in rows_of(ratings.matchup_ratings(pitches), "role", "person_id", "adjusted_rate")}
+    found = {
+        (role, person): rate
+        for role, person, rate in rows_of(ratings.matchup_ratings(pitches), "role", "person_id", "adjusted_rate")
+    }
     assert found == pytest.approx(solved_ratings(table(pitches)), abs=1e-8)
 
 
@@ -76,9 +82,13 @@ def test_ops_intervals_agree_with_resampling(spark, data_dir, pitches):
             continue
         kinds = events.value_counts()
         draws = dice.multinomial(len(events), kinds / len(events), size=10_000)
-        at_bats, walks, hits = (draws @ flags for flags in (~kinds.index.isin(NOT_AT_BATS), kinds.index.isin(WALKS), kinds.index.isin(HITS)))
+        at_bats, walks, hits = (
+            draws @ flags for flags in (~kinds.index.isin(NOT_AT_BATS), kinds.index.isin(WALKS), kinds.index.isin(HITS))
+        )
         bases = draws @ [HITS.index(kind) + 1 if kind in HITS else 0 for kind in kinds.index]
-        low, high = np.quantile((hits + walks) / np.maximum(at_bats + walks, 1) + bases / np.maximum(at_bats, 1), [0.05, 0.95])
+        low, high = np.quantile(
+            (hits + walks) / np.maximum(at_bats + walks, 1) + bases / np.maximum(at_bats, 1), [0.05, 0.95]
+        )
         row = found.loc[key]
         close.append(max(abs(row.ops_low - low), abs(row.ops_high - high)) <= (high - low) / 5)
     assert len(close) == len(found)
@@ -91,7 +101,9 @@ def test_similar_seasons_are_the_true_neighbors(spark, data_dir):
     seasons = seasons.sort_values(["batter", "season"])
     points = seasons[["avg", "iso", "bb_rate", "k_rate"]].to_numpy()
     points, batters = points / points.std(axis=0), seasons.batter.to_numpy()
-    nearest = [np.sort(np.linalg.norm(points[batters != batter] - point, axis=1))[:5] for batter, point in zip(batters, points)]
+    nearest = [
+        np.sort(np.linalg.norm(points[batters != batter] - point, axis=1))[:5] for batter, point in zip(batters, points)
+    ]
     found = table(models.similar_player_seasons(spark, data_dir)).sort_values(["batter", "season", "neighbor_rank"])
     np.testing.assert_allclose(found.distance, np.concatenate(nearest), atol=1e-9)
     assert (found.batter != found.similar_batter).all()
@@ -109,7 +121,9 @@ def test_stored_pitch_type_model_scores_alike_and_ignores_the_latest_labels(spar
     pitches = presets.current(spark, tiny_dir)
     relabelled = pitches.selectExpr("* EXCEPT (pitch_type)", "IF(season = 2019, 'new', pitch_type) AS pitch_type")
     first = pitch_shapes.label_latest_season(relabelled, str(tmp_path / "model")).drop("pitch_type")
-    again = pitch_shapes.predict_pitch_types(PipelineModel.load(str(tmp_path / "model")), pitches.where("season = 2019"))
+    again = pitch_shapes.predict_pitch_types(
+        PipelineModel.load(str(tmp_path / "model")), pitches.where("season = 2019")
+    )
     assert_same_rows(again.select(*first.columns), first)
     assert first.where("predicted_type = 'new'").isEmpty()
 
@@ -119,7 +133,9 @@ def test_pitch_families_are_tight_and_ordered_by_speed(spark, data_dir, current)
     found = table(models.pitch_shape_clusters(spark, data_dir))
     assert keys_of(found) == keys_of(eligible)
     rows = eligible.merge(found, on=KEY)
-    shapes = rows[["release_speed", "release_spin_rate", "pfx_z"]].assign(run=rows.pfx_x.where(rows.release_pos_x >= 0, -rows.pfx_x))
+    shapes = rows[["release_speed", "release_spin_rate", "pfx_z"]].assign(
+        run=rows.pfx_x.where(rows.release_pos_x >= 0, -rows.pfx_x)
+    )
     shapes = (shapes.astype(float) - shapes.mean()) / shapes.std()
     means = shapes.groupby(rows.cluster).mean()
     gaps = np.square(shapes.to_numpy()[:, None] - means.to_numpy()).sum(axis=2)
@@ -151,7 +167,8 @@ def test_imputed_distances_are_close_on_an_unseen_season(spark, data_dir, curren
 
 def test_stored_contact_surface_scores_wild_readings(spark, tmp_path):
     schema = {"launch_speed": "float", "launch_angle": "float", "is_hit": "int"}
-    contact.ContactSurface.fit(frame(spark, [(100, 20, 1), (60, -30, 0)] * 50, **schema), "is_hit").save(str(tmp_path / "m"))
+    balls = frame(spark, [(100, 20, 1), (60, -30, 0)] * 50, **schema)
+    contact.ContactSurface.fit(balls, "is_hit").save(str(tmp_path / "m"))
     model = contact.ContactSurface.load(spark, str(tmp_path / "m"))
     scored = model.score(frame(spark, [(60, -30), (100, 20), (3e38, -3e38)], **schema))
     assert [row[1] for row in rows_of(scored, "launch_speed", "expected")] == pytest.approx([0, 1, 0.5], abs=0.01)
@@ -170,15 +187,20 @@ def test_models_without_an_earlier_season_predict_null(spark, tiny_dir, tmp_path
 
 def test_identical_pitches_form_one_family_and_one_type(spark, tmp_path):
     flight = dict.fromkeys(pitch_shapes.FLIGHT, 1.5)
-    pitches = frame(spark, [{"game_pk": n, "season": 2018 + n % 2, "pitch_type": "", **flight} for n in range(6)], **PITCHES)
+    pitches = frame(
+        spark, [{"game_pk": n, "season": 2018 + n % 2, "pitch_type": "", **flight} for n in range(6)], **PITCHES
+    )
     assert set(rows_of(pitch_shapes.pitch_families(pitches), "cluster")) == {(1,)}
     assert rows_of(pitch_shapes.label_latest_season(pitches, str(tmp_path / "m")), "predicted_type") == [("",)] * 3
 
 
 def test_projection_beats_repeating_the_last_season(spark, data_dir):
-    regular = defined(data_dir, "hist_player_seasons").to_pandas().query("plate_appearances >= 200")[["playerid", "season", "ops"]]
+    seasons = defined(data_dir, "hist_player_seasons").to_pandas()
+    regular = seasons.query("plate_appearances >= 200")[["playerid", "season", "ops"]]
     following = regular.assign(season=regular.season - 1).rename(columns={"ops": "next_ops"})
-    expected = regular.merge(following, how="left").query("season >= 2000").sort_values(["playerid", "season"], ignore_index=True)
+    expected = regular.merge(following, how="left").query("season >= 2000").sort_values(
+        ["playerid", "season"], ignore_index=True
+    )
     found = table(models.next_season_projection(spark, data_dir)).sort_values(["playerid", "season"], ignore_index=True)
     pd.testing.assert_frame_equal(found.drop(columns="projected_ops"), expected)
     known = found.dropna()
@@ -231,18 +253,25 @@ def test_distinct_estimates_are_within_three_percent(spark, data_dir, pitches):
         rows = rows[rows.month == row.month] if row.level == "month" else rows
         assert row.pitches == len(rows)
         for name, columns in sketches.DISTINCT_COUNTS.items():
-            assert getattr(row, name) == pytest.approx(len(rows[list(columns)].dropna().drop_duplicates()), rel=0.03, abs=1)
+            assert getattr(row, name) == pytest.approx(
+                len(rows[list(columns)].dropna().drop_duplicates()), rel=0.03, abs=1
+            )
 
 
 def test_repeats_and_order_change_no_estimate(spark, data_dir):
-    pitches = presets.pitches(spark, data_dir).selectExpr("* EXCEPT (season, month)", "2019S AS season", "'04' AS month")
-    once, twice = (sketches.roll_up(sketches.monthly_sketches(rows)) for rows in (pitches, pitches.union(pitches).repartition(5)))
+    pitches = presets.pitches(spark, data_dir).selectExpr(
+        "* EXCEPT (season, month)", "2019S AS season", "'04' AS month"
+    )
+    once, twice = (
+        sketches.roll_up(sketches.monthly_sketches(rows)) for rows in (pitches, pitches.union(pitches).repartition(5))
+    )
     assert_same_rows(twice.drop("pitches"), once.drop("pitches"))
 
 
 def test_quantiles_are_values_of_the_right_rank(spark, data_dir, pitches):
     found = table(analysis.approx_measure_quantiles(spark, data_dir)).fillna({"pitch_type": "none"})
-    values = pitches.fillna({"pitch_type": "none"}).melt(["season", "pitch_type"], list(found.measure.unique()), "measure").dropna()
+    typed = pitches.fillna({"pitch_type": "none"})
+    values = typed.melt(["season", "pitch_type"], list(found.measure.unique()), "measure").dropna()
     groups = values.groupby(["season", "pitch_type", "measure"]).value
     assert len(found) == groups.ngroups
     for row in found.itertuples():

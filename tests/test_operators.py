@@ -77,15 +77,21 @@ def test_near_matches_finds_every_pair(spark, any_size):
 
     left = ["".join(dice.choices("abc", k=length)) for length in [*range(16), 40, 90] for _ in range(6)] + ["abab"] * 30
     right = [mistyped(text) for text in left for _ in range(3)]
-    distances = {(one, other): edit_distance(one, other) for one in set(left) for other in set(right) if abs(len(one) - len(other)) < 3}
+    distances = {
+        (one, other): edit_distance(one, other)
+        for one in set(left)
+        for other in set(right)
+        if abs(len(one) - len(other)) < 3
+    }
     expected = [
         (first, second, distances[one, other])
         for first, one in enumerate(left)
         for second, other in enumerate(right)
         if distances.get((one, other), 3) <= 2
     ]
-    sides = frame(spark, enumerate(left), first="int", name="string"), frame(spark, enumerate(right), second="int", name="string")
-    assert rows_of(near_matches(*sides, text="name")) == expected
+    firsts = frame(spark, enumerate(left), first="int", name="string")
+    seconds = frame(spark, enumerate(right), second="int", name="string")
+    assert rows_of(near_matches(firsts, seconds, text="name")) == expected
 
 
 def test_components_follow_long_chains_and_large_groups(spark, any_size):
@@ -105,12 +111,15 @@ def test_steps_are_the_shortest(spark, any_size):
     links += [("shortcut", 1), ("shortcut", 6), ("apart", 50), *((f"crowd{number}", 4) for number in range(40))]
     expected = {"m0": 0, "m1": 1, "shortcut": 1, "m2": 2, "m5": 2, "m6": 2, "m3": 3, "m4": 3, "m7": 3}
     expected |= {f"crowd{number}": 4 for number in range(40)}
-    assert dict(rows_of(steps_from(frame(spark, links, member="string", club="int"), "member", ["club"], "m0"))) == expected
+    table = frame(spark, links, member="string", club="int")
+    assert dict(rows_of(steps_from(table, "member", ["club"], "m0"))) == expected
 
 
 def test_nearest_neighbors_are_exact_at_any_density(spark, any_size):
     dice = random.Random(4)
-    places = [[dice.gauss(0, spread) + shift for _ in range(3)] for spread, shift in [(1, 0), (1e-5, 2)] for _ in range(150)]
+    places = [
+        [dice.gauss(0, spread) + shift for _ in range(3)] for spread, shift in [(1, 0), (1e-5, 2)] for _ in range(150)
+    ]
     places += [[0.5, 0.5, 0.5]] * 150 + [[40.0, -40.0, 0.0], [0.5, 0.5, 0.500001]]
     points = [(dice.randrange(60), number, *place) for number, place in enumerate(places)]
     points += [(99, number, -3.0, -3.0, -3.0) for number in range(40)] + [(98, 0, -3.0, -3.0, -3.0)]
@@ -136,7 +145,7 @@ def test_sortable_text_sorts_like_its_columns(spark):
     dice = random.Random(5)
     choices = {
         "tinyint": [None, -128, -1, 0, 1, 15, 16, 127],
-        "string": [None, "", "\x00", "a", "a\x00", "a\x00\x00b", "a\x01", "a0", "ab", "￿", "\U0001f600"],
+        "string": [None, "", "\x00", "a", "a\x00", "a\x00\x00b", "a\x01", "a0", "ab", "\uffff", "\U0001f600"],
         "bigint": [None, -(2**63), -16, -1, 0, 2**53 + 1, 2**63 - 1],
     }
     schema = {"a": "tinyint", "b": "string", "c": "bigint", "d": "string"}

@@ -8,11 +8,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from ballpark import BuildOptions, History, Layout, Outputs, Sample, Seasons, SnapshotStore, Sources, build_snapshot, publish
+from ballpark import BuildOptions, History, Layout, Outputs, Sample, Seasons, SnapshotStore, Sources, build_snapshot
 from ballpark.errors import InvalidOptions, MissingColumns, PublishFailed, SnapshotNotFound
 from ballpark.operators import run_log
 from ballpark.operators.normalize import normalize
 from ballpark.plans.audit import audit_rows, storage_use, verify
+from ballpark.plans.publish import publish
 from ballpark.plans.refresh import plan_months
 from ballpark.plans.report import describe_views
 from ballpark.plans.upsert import PitchTable
@@ -104,7 +105,9 @@ def test_history_stops_before_the_feed_unless_overlap_is_on():
 
 def test_months_are_planned_by_the_kind_of_run(spark):
     def months(options, *state) -> list[str]:
-        return [f"{season}-{month}" for season, month in rows_of(plan_months(spark, options, *state), "season", "month")]
+        return [
+            f"{season}-{month}" for season, month in rows_of(plan_months(spark, options, *state), "season", "month")
+        ]
 
     options = BuildOptions(start_season=2024, as_of="2024-06-15")
     stored = frame(spark, [(2024, month) for month in ("01", "03", "04", "05")], season="smallint", month="string")
@@ -130,7 +133,9 @@ def test_a_full_build_describes_itself(spark, full):
     for name, schema in PUBLISHED.items():
         first_file = next(Path(full.path(name)).rglob("*.parquet"))
         partitions = ("season", "month") if name in FACTS else ()
-        assert spark.read.parquet(str(first_file)).dtypes == [item for item in schema.items() if item[0] not in partitions]
+        assert spark.read.parquet(str(first_file)).dtypes == [
+            item for item in schema.items() if item[0] not in partitions
+        ]
 
 
 def test_own_manifests_can_be_audited(full):
@@ -139,8 +144,14 @@ def test_own_manifests_can_be_audited(full):
 
 
 def test_tables_become_sql_views(spark, full):
-    assert dict(rows_of(describe_views(full), "view_name", "rows")) == {name: table.rows for name, table in full.tables.items()}
-    walkers = spark.sql("SELECT batter, team FROM detail JOIN event_types USING (event_code) JOIN teams ON team_id = batting_team_id WHERE event = 'walk'")
+    assert dict(rows_of(describe_views(full), "view_name", "rows")) == {
+        name: table.rows for name, table in full.tables.items()
+    }
+    walkers = spark.sql(
+        """SELECT batter, team
+           FROM detail JOIN event_types USING (event_code) JOIN teams ON team_id = batting_team_id
+           WHERE event = 'walk'"""
+    )
     assert rows_of(walkers) == [(200, "AWY")]
 
 
@@ -178,7 +189,9 @@ def test_verification_finds_damaged_tables(full, store):
 def test_only_the_selected_tables_are_written(sources, store):
     snapshot = build_snapshot(sources, store, replace(FIRST, outputs=Outputs(False, True, ("team",), ("career",))))
     written = Path(store.resolve(store.folder(snapshot.id)))
-    assert [str(marker.parent.relative_to(written)) for marker in written.rglob("_SUCCESS")] == ["aggregates/team_career_metrics.parquet"]
+    assert [str(marker.parent.relative_to(written)) for marker in written.rglob("_SUCCESS")] == [
+        "aggregates/team_career_metrics.parquet"
+    ]
     assert list(snapshot.manifest["outputs"]) == ["aggregates"]
     assert store.pointer()["detail_path"] is None
     with pytest.raises(SnapshotNotFound):
@@ -189,7 +202,8 @@ def test_files_and_row_groups_keep_to_their_limits(spark, tmp_path):
     fact = spark.range(600_000, numPartitions=1).selectExpr("id", "2019 AS season", "'04' AS month")
     assert write_table(fact, str(tmp_path / "fact"), Layout(" ZSTD", "season"), partitioned=True) == 600_000
     footers = [pq.read_metadata(file) for file in sorted((tmp_path / "fact" / "season=2019").glob("*.parquet"))]
-    assert [[footer.row_group(n).num_rows for n in range(footer.num_row_groups)] for footer in footers] == [[250_000] * 2, [100_000]]
+    row_groups = [[footer.row_group(n).num_rows for n in range(footer.num_row_groups)] for footer in footers]
+    assert row_groups == [[250_000, 250_000], [100_000]]
     assert footers[0].row_group(0).column(0).compression == "ZSTD"
 
 
@@ -214,7 +228,13 @@ def test_nothing_is_carried_from_a_snapshot_without_whole_months(sources, store,
 
 
 def test_all_tables_of_a_sample_come_from_one_draw(sources, store):
-    options = replace(FIRST, start_date="2019-04-01", end_date="2019-06-30", sample=Sample(max_rows=1), outputs=Outputs(grains=("season",)))
+    options = replace(
+        FIRST,
+        start_date="2019-04-01",
+        end_date="2019-06-30",
+        sample=Sample(max_rows=1),
+        outputs=Outputs(grains=("season",)),
+    )
     snapshot = build_snapshot(sources, store, options)
     drawn = snapshot.read("detail").groupBy("batter").count().selectExpr("string(batter)", "count")
     assert snapshot.tables["detail"].rows == 3
@@ -247,7 +267,9 @@ def test_bad_history_fails_before_anything_is_written(sources, store, tmp_path):
 
 
 def test_history_alone_makes_a_snapshot(sources, store):
-    without_feed = replace(sources, paths={name: path for name, path in sources.paths.items() if name.startswith("hist_")})
+    without_feed = replace(
+        sources, paths={name: path for name, path in sources.paths.items() if name.startswith("hist_")}
+    )
     snapshot = build_snapshot(without_feed, store, BuildOptions(1990, 2010, history=History()))
     assert (snapshot.run["datasets"], snapshot.run["window_end_date"]) == (["lahman"], "2010-12-31")
     assert snapshot.read("detail").isEmpty() and snapshot.read("teams").isEmpty()
@@ -291,13 +313,19 @@ def test_only_whole_json_objects_are_complete_manifests(spark):
     broken = [None, "", "[{}]", "7", '{"a": 1', '{"a": 1} x', "{}]", "{}, {}", "{'a': 1}", '{"a": 1,}']
     whole = {
         " {}\n": (None, None),
-        '{"source": "x", "generated_at_utc": "2019-01-02T03:04:05Z", "outputs": {"detail": {"rows": "5"}}}': (date(2019, 1, 2), None),
+        '{"source": "x", "generated_at_utc": "2019-01-02T03:04:05Z", "outputs": {"detail": {"rows": "5"}}}': (
+            date(2019, 1, 2), None
+        ),
         '{"source": {"window_end_date": "2019-02-30"}, "generated_at_utc": "2019-01-02"}': (None, None),
         '{"source": {"window_end_date": "2019-02-03 "}, "outputs": {"detail": {"rows": 5.5}}}': (None, None),
-        '{"source": {"window_end_date": null}, "generated_at_utc": "2019-01-02", "outputs": {"detail": {"rows": 0}}}': (date(2019, 1, 2), 0),
+        '{"source": {"window_end_date": null}, "generated_at_utc": "2019-01-02", "outputs": {"detail": {"rows": 0}}}': (
+            date(2019, 1, 2), 0
+        ),
     }
     manifests = frame(spark, [(body, "set", "id", body) for body in [*broken, *whole]], **RUN_MANIFESTS)
-    found = rows_of(run_log.parse_manifests(manifests).where("is_complete"), "manifest_path", "high_water_mark", "detail_rows")
+    found = rows_of(
+        run_log.parse_manifests(manifests).where("is_complete"), "manifest_path", "high_water_mark", "detail_rows"
+    )
     assert {body: (mark, rows) for body, mark, rows in found} == whole
 
 

@@ -37,22 +37,28 @@ def test_repeats_are_dropped_years_later_and_corrections_kept(deliver):
 
 
 def test_a_turn_split_over_batches_counts_once(deliver):
-    assert rows_of(deliver(jobs.PLAYER_SEASONS, pitch(number=2, events="single")), "plate_appearances", "hits") == [(1, 1)]
+    table = deliver(jobs.PLAYER_SEASONS, pitch(number=2, events="single"))
+    assert rows_of(table, "plate_appearances", "hits") == [(1, 1)]
     table = deliver(jobs.PLAYER_SEASONS, pitch(number=1), pitch(number=2, events="single"))
     assert rows_of(table, "plate_appearances", "hits") == [(1, 2)]
 
 
 def test_a_late_pitch_of_an_older_game_keeps_the_newer_name(deliver):
     deliver(jobs.PLAYERS, pitch(day="2019-05-01", player_name="New"))
-    assert rows_of(deliver(jobs.PLAYERS, pitch(day="2019-04-01", player_name="Old", fetched_at=LATER)), "player_name") == [("New",)]
+    table = deliver(jobs.PLAYERS, pitch(day="2019-04-01", player_name="Old", fetched_at=LATER))
+    assert rows_of(table, "player_name") == [("New",)]
 
 
 def test_a_turn_is_completed_and_then_corrected(deliver):
     shown = ("pitches", "outcome", "pitch_sequence", "is_complete")
     job = jobs.PLATE_APPEARANCES
-    assert rows_of(deliver(job, pitch(number=3, events="walk"), pitch(number=1)), *shown) == [(2, "walk", "FF-FF", False)]
+    assert rows_of(deliver(job, pitch(number=3, events="walk"), pitch(number=1)), *shown) == [
+        (2, "walk", "FF-FF", False)
+    ]
     assert rows_of(deliver(job, pitch(number=2, pitch_type=None)), *shown) == [(3, "walk", "FF-?-FF", True)]
-    assert rows_of(deliver(job, pitch(number=3, pitch_type="SL", fetched_at=LATER)), *shown) == [(3, None, "FF-?-SL", False)]
+    assert rows_of(deliver(job, pitch(number=3, pitch_type="SL", fetched_at=LATER)), *shown) == [
+        (3, None, "FF-?-SL", False)
+    ]
 
 
 @pytest.mark.parametrize("stored_first", [False, True])
@@ -76,7 +82,9 @@ def test_a_repeated_append_batch_adds_no_rows(deliver, tmp_path):
     deliver(jobs.DETAIL, pitch(), pitch())
     for record in (tmp_path / "job" / "checkpoint" / "commits").iterdir():
         record.unlink()
-    assert rows_of(deliver(jobs.DETAIL, pitch(day="2015-05-01", fetched_at=LATER)), "season") == [(2015,), (2019,), (2019,)]
+    assert rows_of(deliver(jobs.DETAIL, pitch(day="2015-05-01", fetched_at=LATER)), "season") == [
+        (2015,), (2019,), (2019,)
+    ]
 
 
 def test_starting_a_job_leaves_the_session_as_it_was(spark, deliver):
