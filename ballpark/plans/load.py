@@ -18,7 +18,7 @@ from ballpark.plans.options import BuildOptions
 from ballpark.plans.refresh import plan_months
 from ballpark.schemas import CODE_DIMENSIONS, PITCHES
 from ballpark.sources.landed import Sources
-from ballpark.sources.parquet import Layout, cluster, empty_table
+from ballpark.sources.parquet import Layout, empty_table, gather
 from ballpark.sources.scratch import stage
 from ballpark.sources.snapshots import Snapshot
 
@@ -54,11 +54,11 @@ class Load:
 
     def core(self, codes: CodeBook, layout: Layout) -> DataFrame:
         """The core fact, ready to write. Carried rows lie by month already and skip the shuffle."""
-        fresh = cluster(codes.encode(self.fresh), layout)
+        fresh = gather(codes.encode(self.fresh), layout)
         return fresh if self.carried is None else fresh.union(codes.encode(self._carried_pitches))
 
     def tracking(self, layout: Layout) -> DataFrame:
-        fresh = cluster(star.tracking_fact(self.fresh), layout)
+        fresh = gather(star.tracking_fact(self.fresh), layout)
         return fresh if self.carried is None else fresh.union(self.carried.tracking)
 
     def players(self) -> DataFrame:

@@ -128,7 +128,12 @@ def conform(table: DataFrame, schema: schemas.Schema, name: str, optional: Colle
 
 def conform_crosswalk(table: DataFrame) -> DataFrame:
     """Pick the crosswalk's target column. Without ``line_no``, lines are numbered in file order."""
-    found = {column.lower(): kind for column, kind in table.dtypes}
+    if "line_no" not in map(str.lower, table.columns):
+        # A split holds fewer lines than bytes, so its offset plus a line's place in it rises through the file.
+        file_order = "_metadata.file_block_start + monotonically_increasing_id() % shiftleft(1L, 33) + 1"
+        table = table.selectExpr("*", f"{file_order} AS line_no")
+    table = table.toDF(*map(str.lower, table.columns))
+    found = dict(table.dtypes)
     if "playerid" not in found:
         raise MissingColumns("id_mapping lacks the required column playerid")
     column = next((name for name in CROSSWALK_TARGETS if name in found), None)
@@ -137,9 +142,7 @@ def conform_crosswalk(table: DataFrame) -> DataFrame:
     target = f"string({column})"
     if found[column] in ("float", "double"):
         target = f"coalesce(string({coerce(column, found[column], 'bigint')}), string(nanvl({column}, NULL)))"
-    # A split holds fewer lines than bytes, so its offset plus the line's place in it rises through the file.
-    file_order = "_metadata.file_block_start + monotonically_increasing_id() % shiftleft(1L, 33) + 1"
-    line_no = coerce("line_no", found["line_no"], "bigint") if "line_no" in found else file_order
+    line_no = coerce("line_no", found["line_no"], "bigint")
     return table.selectExpr(f"{line_no} AS line_no", "string(playerid) AS playerid", f"{target} AS target")
 
 

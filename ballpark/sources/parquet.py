@@ -47,8 +47,15 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items()))
 
 
-def cluster(fact: DataFrame, layout: Layout) -> DataFrame:
-    """Gather each partition's rows for writing. Spark splits large months and merges small ones."""
+def gather(fact: DataFrame, layout: Layout) -> DataFrame:
+    """Prepare a scanned fact for a partitioned write, so that its files are neither many nor small.
+
+    A scan has more tasks than there are cores only if its splits are of full size. Each task then
+    fills files by itself, and the fact is written with no shuffle. Smaller inputs are brought
+    together by partition first, with Spark splitting large months and merging small ones.
+    """
+    if fact.select().rdd.getNumPartitions() > 2 * fact.sparkSession.sparkContext.defaultParallelism:
+        return fact
     return fact.hint("rebalance", *layout.partition_columns)
 
 
@@ -63,7 +70,7 @@ def write_table(table: DataFrame, path: str, layout: Layout = Layout(), partitio
 def replace_months(pitches: DataFrame, path: str, compression: str = "snappy") -> None:
     """Write pitches by season and month, replacing the months that they fall in and no others."""
     layout = Layout(compression)
-    writer = cluster(pitches, layout).write.options(partitionOverwriteMode="dynamic", **file_options(layout))
+    writer = gather(pitches, layout).write.options(partitionOverwriteMode="dynamic", **file_options(layout))
     writer.parquet(path, mode="overwrite", partitionBy=list(MONTH_KEY))
 
 

@@ -52,7 +52,8 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a result once, for several readers or the next step of a loop."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Columns of its own let the result be joined again to the tables that it came from.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def checkpoint_measuring(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:

@@ -10,7 +10,7 @@ from ballpark.operators.months import in_months, scan_months
 from ballpark.queries.catalog import QUERIES
 from ballpark.schemas import PITCHES
 from ballpark.sources import scratch
-from ballpark.sources.parquet import read_table, replace_months
+from ballpark.sources.parquet import Layout, gather, read_table, replace_months
 from tests.support import plan_of, settings
 
 LAZY_QUERIES = (
@@ -67,6 +67,14 @@ def test_generated_methods_are_small_enough_to_compile(spark, tiny_dir, capsys,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
 
 
+def test_only_small_inputs_are_shuffled_for_writing(spark):
+    def is_shuffled(splits: int) -> bool:
+        fact = spark.range(100_000, numPartitions=splits).selectExpr("id % 5 AS season", "id % 12 AS month")
+        return "Exchange" in plan_of(gather(fact, Layout()))
+
+    assert is_shuffled(2) and not is_shuffled(10 * spark.sparkContext.defaultParallelism)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
     assert scratch.new_folder(spark, "any").startswith(shared)
