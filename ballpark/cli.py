@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from ballpark.errors import BallparkError, SnapshotDamaged
@@ -35,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ballpark").setLevel(logging.INFO)
     try:
         arguments.run(arguments)
-    except BallparkError as error:
+    except (BallparkError, AnalysisException) as error:
         print(f"ballpark: {error}", file=sys.stderr)
         return 2
     return 0

@@ -1,7 +1,8 @@
 """Submitting independent Spark jobs side by side."""
 
+import uuid
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,8 +11,22 @@ from pyspark.sql import SparkSession
 def run_together[Name, Result](spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Run the jobs at once, so that small ones fill the cores that large ones leave idle.
 
-    Returns each result under its job's name. If a job fails, its error is raised once all have ended.
+    Returns each result under its job's name. The first failure cancels the other jobs and is raised
+    once they have ended.
     """
+    tag = f"ballpark-{uuid.uuid4().hex}"
+
+    def tagged(job: Callable[[], Result]) -> Result:
+        spark.sparkContext.addJobTag(tag)
+        return job()
+
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        futures = {name: pool.submit(inheritable_thread_target(spark)(tagged), job) for name, job in jobs.items()}
+        try:
+            for future in as_completed(futures.values()):
+                future.result()
+        finally:
+            # A job that is between two Spark actions misses a cancellation, so it is sent until all have ended.
+            while wait(futures.values(), timeout=0.1).not_done:
+                spark.sparkContext.cancelJobsWithTag(tag)
     return {name: future.result() for name, future in futures.items()}

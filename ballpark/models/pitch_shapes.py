@@ -1,5 +1,6 @@
 """Telling pitches apart by their flight, with the feed's labels and without them."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -26,6 +27,8 @@ SHAPE = {
 }
 
 _CELLS_PER_DEVIATION = 4
+_REMOTE_DEVIATIONS = 6
+_REAL_SHARE = 0.01
 _STARTS = 3
 
 
@@ -65,32 +68,41 @@ def label_latest_season(current: DataFrame, model_path: str) -> DataFrame:
 
 
 def pitch_families(current: DataFrame, families: int = 7) -> DataFrame:
-    """Give each pitch a ``cluster`` by k-means on its standardized shape, numbered from the fastest family.
+    """Give each pitch a ``cluster`` by k-means on its standardized shape, numbered from the fastest family."""
+    shapes = standardize(tracked(current), SHAPE, keep=list(PITCH_KEY))
+    gaps = (f"struct({_squared_gap(center)}, {number})" for number, center in enumerate(_fit_centers(shapes, families)))
+    assigned = shapes.selectExpr("*", f"array_min(array({', '.join(gaps)})).col2 AS center")
+    speeds = assigned.groupBy("center").agg(F.expr("avg(speed) AS speed")).collect()
+    fastest_first = F.lit([row.center for row in sorted(speeds, key=lambda row: (-row.speed, row.center))])
+    cluster = F.array_position(fastest_first.cast("array<int>"), F.col("center")).cast("int")
+    return assigned.select(*PITCH_KEY, cluster.alias("cluster"))
 
-    The centers are fitted on cells a quarter deviation wide, weighted by their pitches. Every pitch
-    counts, yet the iterations never touch the pitches themselves.
+
+def _fit_centers(shapes: DataFrame, families: int) -> list[Sequence[float]]:
+    """The best centers of a few k-means starts.
+
+    They are fitted on cells a quarter deviation wide, weighted by their pitches, so the iterations
+    never touch the pitches themselves. Wild readings fill many remote cells and would draw the
+    starting centers to them; such a cell takes part only if it holds a real share of the spread.
     """
-    shapes = standardize(tracked(current), SHAPE, keep=list(PITCH_KEY))
-    cells = shapes.groupBy(*(F.expr(f"floor({name} * {_CELLS_PER_DEVIATION}) AS {name}_cell") for name in SHAPE)).agg(
-        F.expr("count(*) AS pitches"), *(F.expr(f"avg({name}) AS {name}") for name in SHAPE)
+    middle = [0.0] * len(SHAPE)
+    places = (F.expr(f"floor({name} * {_CELLS_PER_DEVIATION}) AS {name}_cell") for name in SHAPE)
+    cells, found = checkpoint_measuring(
+        shapes.groupBy(*places).agg(F.expr("count(*) AS pitches"), *(F.avg(name).alias(name) for name in SHAPE)),
+        spread=f"coalesce(sum(pitches * {_squared_gap(middle)}), 0)",
     )
+    is_near = f"{_squared_gap(middle)} <= {_REMOTE_DEVIATIONS**2}"
+    cells = cells.where(f"{is_near} OR pitches * {_squared_gap(middle)} >= {_REAL_SHARE * found['spread']}D")
+    if cells.count() < 2:
+        return [middle]
     cells = VectorAssembler(inputCols=list(SHAPE), outputCol="features").transform(cells)
-    cells, found = checkpoint_measuring(cells, cells="count(*)")
-    if found["cells"] < 2:
-        return shapes.selectExpr(*PITCH_KEY, "1 AS cluster")
-
     starts = {seed: partial(KMeans(k=families, weightCol="pitches", seed=seed).fit, cells) for seed in range(_STARTS)}
-    fits = run_together(current.sparkSession, starts).values()
-    centers = min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
-    gaps = ", ".join(
-        f"struct({' + '.join(f'pow({name} - {float(at)!r}D, 2)' for name, at in zip(SHAPE, center))}, {number})"
-        for number, center in enumerate(centers)
-    )
-    assigned = shapes.selectExpr("*", f"array_min(array({gaps})).col2 AS center")
-    speeds = assigned.groupBy("center").agg(F.expr("avg(speed) AS speed")).collect()
-    fastest_first = [row.center for row in sorted(speeds, key=lambda row: (-row.speed, row.center))]
-    cluster = F.array_position(F.lit(fastest_first), F.col("center")).cast("int")
-    return assigned.select(*PITCH_KEY, cluster.alias("cluster"))
+    fits = run_together(shapes.sparkSession, starts).values()
+    return min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
+
+
+def _squared_gap(center: Sequence[float]) -> str:
+    return "(" + " + ".join(f"pow({name} - {float(at)!r}D, 2)" for name, at in zip(SHAPE, center)) + ")"
 
 
 def _with_shape(pitches: DataFrame) -> DataFrame:

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballpark.sources.scratch import checkpoint_measuring
 
-BROADCAST_BYTES_SETTING = "spark.ballpark.broadcastBytes"
-ROWS_PER_TASK_SETTING = "spark.ballpark.hotKeyRowsPerTask"
+HOT_KEY_SAMPLE_SETTING = "spark.ballpark.hotKeySample"
 
-_DEFAULT_BROADCAST_BYTES = str(64 * 2**20)
-_DEFAULT_ROWS_PER_TASK = str(500_000)
-_SAMPLED_ROWS_PER_TASK = 20
-_MAX_HOT_KEYS = 50_000
+_DEFAULT_SAMPLE = "0.01"
+_LEAST_SAMPLED_ROWS = 10
+_SLICES_PER_TASK = 4
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,20 +26,13 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def salted_join(
-    facts: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_task: int | None = None,
-    keys_from: DataFrame | None = None,
+    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None
 ) -> DataFrame:
-    """A null-safe inner, left, semi or anti join that spreads each hot key of ``facts`` over many tasks.
+    """A null-safe inner, left, semi or anti join that spreads the ``hot`` keys of ``facts`` over many tasks.
 
-    A sample shows which keys are hot, and only their rows in ``other`` are copied. The sample
-    steers the layout alone: every row is joined, whether or not its key was noticed. If ``facts``
-    is costly to compute, ``keys_from`` names a cheaper table with the same keys to sample.
+    Only the rows that ``other`` has for those keys are copied. They steer the layout alone: every row is
+    joined, whether or not ``hot_keys`` noticed its key.
     """
-    hot = _hot_keys(facts if keys_from is None else keys_from, keys, rows_per_task)
     if hot is None:
         return null_safe_join(facts, other.hint("merge"), keys, how)
 
@@ -52,21 +44,25 @@ def salted_join(
     return null_safe_join(spread, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int | None) -> DataFrame | None:
-    """The hottest keys, each with the number of tasks it deserves; None if one task suffices for any key."""
-    rows_per_task = rows_per_task or int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, _DEFAULT_ROWS_PER_TASK))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
-    hot, found = checkpoint_measuring(
-        rows.selectExpr(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.expr(f"int(ceil(count(*) / {fraction * rows_per_task})) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(_MAX_HOT_KEYS),
-        keys="count(*)",
+def hot_keys(rows: DataFrame, keys: Sequence[str], on_both_sides: bool = False) -> DataFrame | None:
+    """The keys that a sample shows to hold more than a slice of a join's work, or None if there are none.
+
+    The work is cut into four slices per shuffle task, which bounds the number of hot keys, and ``_salts``
+    is the number of slices that a key fills. A key repeated ``on_both_sides`` costs the square of its rows.
+    """
+    conf = rows.sparkSession.conf
+    fraction = float(conf.get(HOT_KEY_SAMPLE_SETTING, _DEFAULT_SAMPLE))
+    work = f"count * (1 + (count - 1) / {fraction}D)" if on_both_sides else "count"
+    counts, found = checkpoint_measuring(
+        rows.selectExpr(*keys).sample(fraction, seed=0).groupBy(*keys).count(),
+        total=f"coalesce(sum({work}), 0)",
+        most=f"coalesce(max(IF(count >= {_LEAST_SAMPLED_ROWS}, {work}, 0)), 0)",
     )
-    return hot if found["keys"] else None
+    one_slice = found["total"] / (_SLICES_PER_TASK * int(conf.get("spark.sql.shuffle.partitions")))
+    if found["most"] <= one_slice:
+        return None
+    salts = f"int(ceil({work} / {one_slice}D)) AS _salts"
+    return counts.where(f"count >= {_LEAST_SAMPLED_ROWS}").selectExpr(*keys, salts).where("_salts > 1")
 
 
 @dataclass(frozen=True)
@@ -80,8 +76,8 @@ class Lookup:
     def of(cls, table: DataFrame, **aggregates: str) -> Lookup:
         """Checkpoint a table of flat columns, measuring its size and any further SQL ``aggregates``."""
         texts = (f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind in ("string", "binary"))
-        row_bytes = " + ".join([f"{8 * len(table.columns) + 16}L", *texts])
-        return cls(*checkpoint_measuring(table, rows="count(*)", bytes=f"sum({row_bytes})", **aggregates))
+        row_bytes = " + ".join([f"{8 * len(table.columns) + 8}L", *texts])
+        return cls(*checkpoint_measuring(table, rows="count(*)", bytes=f"coalesce(sum({row_bytes}), 0)", **aggregates))
 
     def narrowed(self, *expressions: str) -> Lookup:
         """The same rows with fewer columns, for which the measured size is still an upper bound."""
@@ -90,8 +86,17 @@ class Lookup:
     def join_to(
         self, facts: DataFrame, keys: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
     ) -> DataFrame:
-        """Join ``facts`` to this table, null-safely: by broadcast if it is small enough, else salted."""
-        limit = int(facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, _DEFAULT_BROADCAST_BYTES))
-        if (self.measures["bytes"] or 0) <= limit:
+        """Join ``facts`` to this table, null-safely: by broadcast if it is small enough, else salted.
+
+        If ``facts`` is costly to compute, ``keys_from`` names a cheaper table in which to look for its hot keys.
+        """
+        if self.measures["bytes"] <= broadcast_limit(facts.sparkSession):
             return null_safe_join(facts, F.broadcast(self.table), keys, how)
-        return salted_join(facts, self.table, keys, how, keys_from=keys_from)
+        return salted_join(facts, self.table, keys, how, hot_keys(facts if keys_from is None else keys_from, keys))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative if it forbids broadcasts."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

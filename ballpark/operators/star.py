@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballpark.errors import DimensionOverflow
-from ballpark.operators.joins import Lookup, null_safe_join, salted_join
+from ballpark.operators.joins import Lookup, hot_keys, null_safe_join, salted_join
 from ballpark.operators.ranking import top_per_key
 from ballpark.schemas import CODE_DIMENSIONS, DIMENSIONS, FACTS, MEASURES, MONTH_KEY, PITCH_KEY, CodeDimension
-from ballpark.sources.scratch import checkpoint
+from ballpark.sources.scratch import checkpoint, checkpoint_measuring
 
 MAX_CODE = 127
 
@@ -22,9 +22,6 @@ PLAYING_ORDER = ("game_date", "season", "month", "game_pk", "at_bat_number", "pi
 
 _FACT_KEY = (*PITCH_KEY, *MONTH_KEY)
 
-# A key that is repeated k times in both facts gives k * k rows, so keys count as hot much sooner.
-_REPEATS_PER_TASK = 1_000
-
 
 def code_values(pitches: DataFrame) -> DataFrame:
     """``dimension``, ``code`` and ``value``: each dimension's distinct values, numbered in code point order."""
@@ -114,17 +111,23 @@ class Star:
     def readable(self, measures: Sequence[str] = MEASURES) -> DataFrame:
         """Core rows with text, name and measures: one row per matching tracking row, or one without any."""
         tracking = self.tracking.select(*_FACT_KEY, *measures)
-        measured = salted_join(self.core, tracking, _FACT_KEY, "left", _REPEATS_PER_TASK)
+        repeated = hot_keys(self.core, _FACT_KEY, on_both_sides=True)
+        measured = salted_join(self.core, tracking, _FACT_KEY, "left", repeated)
         names = Lookup.of(self.players.drop("stand"))
         return self.codes.decode(names.join_to(measured, ["batter"], "left", keys_from=self.core))
 
     def preview(self, measures: Sequence[str] = MEASURES, rows: int = 10) -> DataFrame:
         """The first core rows in key order, made readable. The facts are scanned but never shuffled."""
         order = (*_FACT_KEY, "game_date", "batter", "event_code")
-        first = F.broadcast(checkpoint(self.core.orderBy(*map(F.asc_nulls_last, order)).limit(rows)))
+        first, found = checkpoint_measuring(
+            self.core.orderBy(*map(F.asc_nulls_last, order)).limit(rows), last_game="coalesce(max(game_pk), 0)"
+        )
+        first = F.broadcast(first)
         players = null_safe_join(self.players.drop("stand"), first.select("batter"), ["batter"], "semi")
-        tracking = self.tracking.select(*_FACT_KEY, *measures)
-        tracking = checkpoint(null_safe_join(tracking, first.select(*_FACT_KEY), _FACT_KEY, "semi"))
+        # The join alone would do, but a bound on the game lets the scan skip nearly every row group.
+        tracking = self.tracking.where(f"game_pk <= {found['last_game']} OR game_pk IS NULL")
+        tracking = null_safe_join(tracking, first.select(*_FACT_KEY), _FACT_KEY, "semi")
+        tracking = checkpoint(tracking.select(*_FACT_KEY, *measures))
         unmeasured = null_safe_join(first, tracking.select(*_FACT_KEY).distinct(), _FACT_KEY, "anti")
         measured = null_safe_join(first, tracking, _FACT_KEY).unionByName(unmeasured, allowMissingColumns=True)
         return self.codes.decode(null_safe_join(measured, F.broadcast(players), ["batter"], "left"))

@@ -2,7 +2,8 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ballpark.operators import batting, history
 from ballpark.operators.identity import crosswalk_coverage
@@ -45,6 +46,13 @@ class MetricTables:
             return empty_table(self._sources.spark, METRICS["manager_season_metrics"])
         return history.manager_seasons(self._sources.managers, self._sources.people, self._history_seasons)
 
+    def in_latest_seasons(self, count: int) -> Column:
+        """A filter for the player or team season table. Spark applies it to the sources, before any shuffle."""
+        seasons = self._pitches.select("season")
+        if self._history_seasons:
+            seasons = seasons.union(self._lines.select("season"))
+        return F.col("season").isin([row.season for row in seasons.distinct().orderBy(F.desc("season")).take(count)])
+
     def crosswalk_counters(self) -> dict[str, int] | None:
         """How well the crosswalk covers the history's players; None without history."""
         if self._history_seasons is None:

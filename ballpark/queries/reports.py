@@ -8,12 +8,14 @@ from ballpark.queries.presets import FEATURED_TEAM, metric_tables
 
 def ops_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who leads the latest season in OPS: the top twenty, with no minimum of plate appearances."""
-    return reports.player_leaders(metric_tables(spark, data_dir).player_seasons())
+    tables = metric_tables(spark, data_dir)
+    return reports.player_leaders(tables.player_seasons().where(tables.in_latest_seasons(1)))
 
 
 def team_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top fifteen teams of the latest season by OPS."""
-    return reports.team_leaders(metric_tables(spark, data_dir).team_seasons())
+    tables = metric_tables(spark, data_dir)
+    return reports.team_leaders(tables.team_seasons().where(tables.in_latest_seasons(1)))
 
 
 def team_history(spark: SparkSession, data_dir: str, team: str = FEATURED_TEAM) -> DataFrame:
@@ -23,7 +25,8 @@ def team_history(spark: SparkSession, data_dir: str, team: str = FEATURED_TEAM)
 
 def league_ops_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean team OPS in each of the three latest seasons."""
-    return reports.league_trend(metric_tables(spark, data_dir).team_seasons())
+    tables = metric_tables(spark, data_dir)
+    return reports.league_trend(tables.team_seasons().where(tables.in_latest_seasons(3)))
 
 
 def source_share(spark: SparkSession, data_dir: str) -> DataFrame:

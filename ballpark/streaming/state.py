@@ -55,7 +55,7 @@ def revisions(pitches: DataFrame, columns: Sequence[str]) -> DataFrame:
     payload = f"from_json(substring_index(version, '\\n', -1), '{ddl(pick(PITCHES, columns))}')"
     return (
         versions.mapInArrow(_newest_in_task, versions.schema)
-        .selectExpr("*", "at_bat_number DIV 128 AS stretch")
+        .selectExpr("*", "shiftright(at_bat_number, 7) AS stretch")
         .groupBy("game_pk", "stretch")
         .applyInPandasWithState(
             _revise,

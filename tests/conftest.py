@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from ballpark import create_session
-from ballpark.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
+from ballpark.operators.joins import HOT_KEY_SAMPLE_SETTING
 from tests.support import settings
 
 
@@ -43,8 +43,7 @@ def data_dir(request) -> str:
 def as_if_large(spark):
     """Make small tables take the paths of large ones: no broadcasts, salted hot keys and many partitions."""
     large = {
-        BROADCAST_BYTES_SETTING: "-1",
-        ROWS_PER_TASK_SETTING: "10",
+        HOT_KEY_SAMPLE_SETTING: "1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -8,14 +8,15 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from ballpark.concurrency import run_together
 from ballpark.functions.ordering import sortable_text
 from ballpark.operators.edit_distance import near_matches
 from ballpark.operators.graph import connected_members, steps_from
-from ballpark.operators.joins import Lookup, null_safe_join, salted_join
+from ballpark.operators.joins import Lookup, broadcast_limit, hot_keys, null_safe_join, salted_join
 from ballpark.operators.neighbors import nearest_neighbors
 from ballpark.operators.ranking import with_dense_rank
 from ballpark.operators.runs import consecutive_runs
-from tests.support import assert_same_rows, edit_distance, frame, plan_of, rows_of
+from tests.support import assert_same_rows, edit_distance, frame, plan_of, rows_of, settings
 
 
 @pytest.fixture(params=["small", "large"])
@@ -29,7 +30,9 @@ def test_salted_join_equals_a_plain_one(spark, as_if_large, how):
     rows = [(1, n % 3) for n in range(200)] + [(None, 0)] * 90 + [(7, 0)] * 50 + [(2, 0), (3, None)]
     facts = frame(spark, rows, key="int", value="int").repartition(4)
     other = frame(spark, [(1, "a"), (1, "b"), (None, "c"), (2, "d"), (9, "e")], key="int", label="string")
-    assert_same_rows(salted_join(facts, other, ["key"], how), null_safe_join(facts, other, ["key"], how))
+    hot = hot_keys(facts, ["key"])
+    assert rows_of(hot, "key") == [(1,), (7,), (None,)]
+    assert_same_rows(salted_join(facts, other, ["key"], how, hot), null_safe_join(facts, other, ["key"], how))
 
 
 def test_salted_join_spreads_a_hot_key(spark, as_if_large):
@@ -47,6 +50,26 @@ def test_lookup_is_broadcast_only_below_its_limit(spark):
     assert "BroadcastHashJoin" not in plan_of(Lookup.of(few_long_texts).join_to(facts, ["key"]))
 
 
+@pytest.mark.parametrize(
+    ("setting", "size"), [("-1", -1), ("100", 100), ("2048b", 2048), ("64MB", 2**26), ("1g", 2**30)]
+)
+def test_the_broadcast_limit_is_the_sessions(spark, setting, size):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
+        assert broadcast_limit(spark) == size
+
+
+def test_a_key_repeated_on_both_sides_is_hot_sooner(spark, as_if_large):
+    rows = spark.range(10_000).selectExpr("greatest(id, 99) AS key")
+    assert hot_keys(rows, ["key"]) is None
+    assert rows_of(hot_keys(rows, ["key"], on_both_sides=True)) == [(99, 17)]
+
+
+def test_a_failure_cancels_the_jobs_beside_it(spark):
+    endless = spark.range(10**15, numPartitions=2).selectExpr("max(hash(id))")
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, {"endless": endless.collect, "failing": lambda: 1 / 0})
+
+
 def test_dense_rank_shares_ranks_and_leaves_no_gap(spark, any_size):
     totals = frame(spark, [(9,), (9,), (4,), (0,), (0,), (-1,)], hits="bigint")
     assert rows_of(with_dense_rank(totals, "hits", "rank")) == [(-1, 4), (0, 3), (0, 3), (4, 2), (9, 1), (9, 1)]
