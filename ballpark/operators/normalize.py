@@ -8,6 +8,8 @@ from ballpark.functions.batting import batting_side
 from ballpark.functions.coercion import coerce
 from ballpark.schemas import PITCHES
 
+_TWO_DIGIT_MONTHS = ", ".join(f"'{month:02d}'" for month in range(1, 13))
+
 
 def normalize(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed pitch per raw row, batch or stream, after the raw columns named in ``keep``.
@@ -34,5 +36,5 @@ def working_columns(raw: DataFrame) -> dict[str, str]:
     if "window_start" in found:
         window = typed("window_start", "date")
         columns["season"], month = f"try_cast(year({window}) AS smallint)", f"month({window})"
-    columns["month"] = f"lpad({month}, 2, '0')"
+    columns["month"] = f"get(array({_TWO_DIGIT_MONTHS}), {month} - 1)"
     return columns

@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 
 from ballpark.errors import DimensionOverflow
 from ballpark.operators.joins import Lookup, hot_keys, null_safe_join, salted_join
+from ballpark.operators.players import player_dimension
 from ballpark.operators.ranking import top_per_key
-from ballpark.schemas import CODE_DIMENSIONS, DIMENSIONS, FACTS, MEASURES, MONTH_KEY, PITCH_KEY, CodeDimension
+from ballpark.schemas import CODE_DIMENSIONS, FACTS, MEASURES, MONTH_KEY, PITCH_KEY, CodeDimension
 from ballpark.sources.scratch import checkpoint, checkpoint_measuring
 
 MAX_CODE = 127
 
-# The order in which a batter's pitches were played. In each column a null comes after every value.
-PLAYING_ORDER = ("game_date", "season", "month", "game_pk", "at_bat_number", "pitch_number")
-
 _FACT_KEY = (*PITCH_KEY, *MONTH_KEY)
 
 
@@ -82,18 +80,6 @@ def tracking_fact(pitches: DataFrame) -> DataFrame:
     return pitches.selectExpr(*FACTS["detail_tracking"], once_if_measured).drop("once")
 
 
-def last_pitch_per_batter(pitches: DataFrame, order: tuple[str, ...]) -> DataFrame:
-    """Per batter, the ``order`` columns of the pitch that comes last in them. Works on streams too."""
-    ranking = ", ".join(f"{column} IS NULL, {column}" for column in order)
-    last = pitches.groupBy("batter").agg(F.expr(f"max(struct({ranking})) AS pitch"))
-    return last.selectExpr("batter", *(f"pitch.{column} AS {column}" for column in order))
-
-
-def player_dimension(pitches: DataFrame) -> DataFrame:
-    """Each batter's name and stance on their last pitch, even if those are null."""
-    return last_pitch_per_batter(pitches, (*PLAYING_ORDER, "player_name", "stand")).select(*DIMENSIONS["players"])
-
-
 @dataclass(frozen=True)
 class Star:
     """The tables of the star schema, stored or computed, and the ways to read them together."""

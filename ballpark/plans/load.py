@@ -8,12 +8,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballpark.operators import star
-from ballpark.operators.joins import null_safe_join
 from ballpark.operators.months import DateRange, Month, in_months, scan_months, scan_range
 from ballpark.operators.normalize import normalize
+from ballpark.operators.players import player_dimension, updated_players
 from ballpark.operators.sampling import sample_per_month
-from ballpark.operators.star import PLAYING_ORDER, CodeBook, Star
+from ballpark.operators.star import CodeBook, Star, tracking_fact
 from ballpark.plans.options import BuildOptions
 from ballpark.plans.refresh import plan_months
 from ballpark.schemas import CODE_DIMENSIONS, PITCHES
@@ -58,16 +57,13 @@ class Load:
         return fresh if self.carried is None else fresh.union(codes.encode(self._carried_pitches))
 
     def tracking(self, layout: Layout) -> DataFrame:
-        fresh = gather(star.tracking_fact(self.fresh), layout)
+        fresh = gather(tracking_fact(self.fresh), layout)
         return fresh if self.carried is None else fresh.union(self.carried.tracking)
 
     def players(self) -> DataFrame:
-        """The latest names. A carried pitch bears the name that the earlier snapshot gave its batter."""
         if self.carried is None:
-            return star.player_dimension(self.fresh)
-        last_carried = star.last_pitch_per_batter(self.carried.core, PLAYING_ORDER)
-        named = null_safe_join(last_carried, self.carried.players, ["batter"], "left")
-        return star.player_dimension(self.fresh.select(*named.columns).union(named))
+            return player_dimension(self.fresh)
+        return updated_players(self.fresh, self.carried.core, self.carried.players)
 
     @property
     def _carried_pitches(self) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ballpark.operators import batting, history
 from ballpark.operators.identity import crosswalk_coverage
+from ballpark.operators.players import player_dimension
 from ballpark.operators.reconcile import merge_seasons
-from ballpark.operators.star import player_dimension
 from ballpark.plans.options import BuildOptions
 from ballpark.schemas import KEYS, METRICS
 from ballpark.sources.landed import Sources

@@ -7,8 +7,8 @@ from ballpark.functions.batting import rates
 from ballpark.operators import history, identity
 from ballpark.operators.batting import count_by_season, with_rates
 from ballpark.operators.history import Seasons
+from ballpark.operators.players import player_dimension
 from ballpark.operators.reconcile import compare_sources, compare_team_codes
-from ballpark.operators.star import player_dimension
 from ballpark.queries.presets import FULL_BUILD, pitches
 from ballpark.sources.landed import Sources
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballpark.operators import star
+from ballpark.operators import players, star
 from ballpark.operators.star import Star
 from ballpark.plans.load import read_star
 from ballpark.queries.presets import DETAIL_BUILD, build, pitches
@@ -16,7 +16,7 @@ def code_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and stance with which each batter last came to the plate."""
-    return star.player_dimension(pitches(spark, data_dir))
+    return players.player_dimension(pitches(spark, data_dir))
 
 
 def detail_core(spark: SparkSession, data_dir: str) -> DataFrame:

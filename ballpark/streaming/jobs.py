@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ballpark.analytics.appearances import fold_pitches
 from ballpark.functions.batting import BOX_SCORE, OUTCOME_COUNTS, count_outcomes, counts_toward, rates, sums
 from ballpark.operators.normalize import normalize
-from ballpark.operators.star import player_dimension
+from ballpark.operators.players import player_dimension
 from ballpark.schemas import (
     APPEARANCE_KEY,
     COUNTS,

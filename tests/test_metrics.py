@@ -12,8 +12,9 @@ from ballpark.functions.batting import rates
 from ballpark.functions.text import fold_name
 from ballpark.operators import batting, history, identity
 from ballpark.operators.normalize import normalize
+from ballpark.operators.players import player_dimension
 from ballpark.operators.reconcile import PREFER_FEED, PREFER_HISTORY, merge_seasons
-from ballpark.operators.star import Star, player_dimension
+from ballpark.operators.star import Star
 from ballpark.queries.catalog import QUERIES
 from ballpark.schemas import COUNTS, RATES
 from ballpark.sources.landed import conform_crosswalk
