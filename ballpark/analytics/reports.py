@@ -49,6 +49,7 @@ def league_trend(team_seasons: DataFrame, count: int = 3) -> DataFrame:
 def source_share(seasons: DataFrame) -> DataFrame:
     """How many of a season table's rows each source gave, and what percentage of all that is."""
     counts = seasons.groupBy("source_system").agg(F.expr("count(*) AS rows"))
+    # The window sees one row per source.
     return counts.selectExpr("*", "sum(rows) OVER () AS total").selectExpr("*", "100D * rows / total AS percent")
 
 
@@ -113,7 +114,7 @@ def career_progression(player_seasons: DataFrame) -> DataFrame:
 
 
 def _latest_leaders(seasons: DataFrame, labels: Sequence[str], count: int) -> DataFrame:
-    # Sorting by season first finds the latest season and its leaders in the same pass.
+    # Sorting by season first finds the latest season and its leaders in one pass; the windows see only those.
     labels = _present(seasons, labels)
     best = seasons.orderBy(F.desc("season"), F.desc("ops"), *map(F.asc_nulls_last, labels)).limit(count)
     order = ", ".join(["season DESC", "ops DESC", *(f"{label} NULLS LAST" for label in labels)])

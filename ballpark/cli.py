@@ -18,14 +18,18 @@ from ballpark.plans.build import build_snapshot
 from ballpark.plans.load import plan_windows
 from ballpark.plans.options import ENTITIES, GRAINS, BuildOptions, History, Outputs, Sample
 from ballpark.plans.publish import check_access, publish
+from ballpark.plans.quarantine import quarantine
 from ballpark.plans.report import standard_report
 from ballpark.queries.catalog import QUERIES
 from ballpark.schemas import MONTH_KEY
 from ballpark.session import create_session
+from ballpark.sources import files
+from ballpark.sources.downloads import parse_downloads, read_download_files, rejected_lines
 from ballpark.sources.landed import FEED_FORMATS, Sources
 from ballpark.sources.parquet import CODECS, PARTITION_MODES, Layout
 from ballpark.sources.snapshots import Snapshot, SnapshotStore
-from ballpark.streaming.jobs import JOBS, read_landing
+from ballpark.streaming.jobs import JOBS
+from ballpark.streaming.runner import read_landing
 
 Arguments = argparse.Namespace
 
@@ -62,6 +66,16 @@ def _plan(arguments: Arguments) -> None:
     _deliver(plan_windows(store.spark, options, store.find_latest()).orderBy(*MONTH_KEY), arguments)
 
 
+def _validate(arguments: Arguments) -> None:
+    """Split the feed into passing and quarantined rows, and count the quarantined ones by reason."""
+    sources = _sources(arguments)
+    verdicts = quarantine(sources.feed, files.join(arguments.to, "pitches"))
+    if sources.feed_format == "csv":
+        lines = parse_downloads(read_download_files(sources.spark, sources.path("pitch_feed")))
+        rejected_lines(lines).write.parquet(files.join(arguments.to, "rejected_lines"))
+    _deliver(verdicts.quarantined.groupBy("reasons").count().orderBy("reasons"), arguments)
+
+
 def _publish(arguments: Arguments) -> None:
     """Send a snapshot to another store."""
     snapshot = _snapshot(arguments)
@@ -174,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     build = command(_build, _add_store, _add_sources, _add_months, _add_contents)
     build.add_argument("--publish-to", metavar="URI", help="a second store to send the finished snapshot to")
     command(_plan, _add_store, _add_months, _add_contents, _add_output)
+    command(_validate, _add_sources, _add_output).add_argument("--to", required=True, metavar="URI")
     command(_publish, _add_store, _add_snapshot).add_argument("--to", required=True, metavar="URI")
     command(_restore, _add_store).add_argument("snapshot", help="the id of a finished snapshot")
     command(_runs, _add_store, _add_output)

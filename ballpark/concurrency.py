@@ -3,12 +3,16 @@
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed, wait
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Name = TypeVar("Name")
+Result = TypeVar("Result")
 
-def run_together[Name, Result](spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
+
+def run_together(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Run the jobs at once, so that small ones fill the cores that large ones leave idle.
 
     Returns each result under its job's name. The first failure cancels the other jobs and is raised

@@ -45,12 +45,15 @@ class CodeBook:
     def of(cls, codes: DataFrame) -> CodeBook:
         """Gather a table of the form that ``code_values`` returns."""
         try:
-            rows = sorted(codes.collect(), key=lambda row: row.code)
+            rows = codes.collect()
         except SparkRuntimeException as error:
             if error.getCondition() != "USER_RAISED_EXCEPTION":
                 raise
             raise DimensionOverflow(error.getMessageParameters()["errorMessage"]) from None
-        return cls({d.table: [row.value for row in rows if row.dimension == d.table] for d in CODE_DIMENSIONS})
+        numbered = {d.table: {r.code: r.value for r in rows if r.dimension == d.table} for d in CODE_DIMENSIONS}
+        return cls(
+            {table: [found.get(n + 1) for n in range(max(found, default=0))] for table, found in numbered.items()}
+        )
 
     def table(self, spark: SparkSession, dimension: CodeDimension) -> DataFrame:
         """One dimension in its stored form."""

@@ -1,4 +1,8 @@
-"""Setting aside the input that cannot be trusted, so that it can be looked at and landed again."""
+"""Setting aside the input that cannot be trusted, so that it can be looked at and landed again.
+
+Both jobs write ``verdict=passed`` and ``verdict=quarantined`` under a new path. A single write makes
+the two tables, so they always add up to the input.
+"""
 
 from typing import NamedTuple
 
@@ -6,34 +10,35 @@ from pyspark.sql import DataFrame
 
 from ballpark.operators.normalize import normalize
 from ballpark.operators.quality import with_reasons
-from ballpark.sources.downloads import raw_pitches, rejected_lines, split_lines
+from ballpark.sources.downloads import parse_downloads, rejected_lines
 from ballpark.sources.parquet import file_options
 
 
 class Verdicts(NamedTuple):
-    """Landed rows with their raw values; the quarantined ones also carry their ``reasons``."""
+    """The two stored tables, read back."""
 
     passed: DataFrame
     quarantined: DataFrame
 
 
 def quarantine(landed: DataFrame, path: str) -> Verdicts:
-    """Write passing and failing rows to ``verdict=passed`` and ``verdict=quarantined`` under a new ``path``.
+    """Part the pitches that break a rule, with their ``reasons``, from those that pass.
 
-    One write makes both tables, so they always add up to the input. They keep the landing layout:
-    the passing rows can feed a build, and repaired rows can be landed again.
+    Both keep their raw values and the landing layout, so passing or repaired rows can feed a build.
     """
-    judged = with_reasons(landed).selectExpr("*", "IF(reasons IS NULL, 'passed', 'quarantined') AS verdict")
+    return _store(with_reasons(landed), "reasons", path)
+
+
+def ingest_downloads(downloads: DataFrame, path: str) -> Verdicts:
+    """Store downloaded CSV files as typed pitches, and the lines that do not fit their header as text."""
+    typed = normalize(parse_downloads(downloads), keep=["download_id", "window_start", "fault", "line"])
+    passed, quarantined = _store(typed, "fault", path)
+    return Verdicts(passed.drop("window_start", "line"), rejected_lines(quarantined))
+
+
+def _store(rows: DataFrame, complaint: str, path: str) -> Verdicts:
+    judged = rows.selectExpr("*", f"IF({complaint} IS NULL, 'passed', 'quarantined') AS verdict")
     judged.write.options(**file_options()).parquet(path, partitionBy="verdict")
-    stored = landed.sparkSession.read.schema(judged.schema).parquet(path)
-    return Verdicts(
-        passed=stored.where("verdict = 'passed'").drop("verdict", "reasons"),
-        quarantined=stored.where("verdict = 'quarantined'").drop("verdict"),
-    )
-
-
-def ingest_downloads(downloads: DataFrame, rejected_path: str) -> DataFrame:
-    """Typed pitches from downloaded CSV files. The lines that are refused go to a new table at ``rejected_path``."""
-    lines = split_lines(downloads)
-    rejected_lines(lines).write.parquet(rejected_path)
-    return normalize(raw_pitches(lines), keep=["download_id"])
+    stored = rows.sparkSession.read.schema(judged.schema).parquet(path)
+    passed, quarantined = (stored.where(f"verdict = '{verdict}'").drop("verdict") for verdict in Verdicts._fields)
+    return Verdicts(passed.drop(complaint), quarantined)

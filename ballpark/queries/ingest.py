@@ -10,7 +10,7 @@ from ballpark.plans.quarantine import ingest_downloads, quarantine
 from ballpark.plans.refresh import plan_months
 from ballpark.queries.presets import FULL_BUILD, pitches
 from ballpark.schemas import MONTH_KEY, PITCH_KEY
-from ballpark.sources.downloads import rejected_lines, split_lines
+from ballpark.sources.downloads import parse_downloads, rejected_lines
 from ballpark.sources.landed import Sources
 from ballpark.sources.scratch import new_folder
 
@@ -22,12 +22,12 @@ def normalize_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_csv_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed pitches from CSV files of any layout. Lines that do not fit their header are stored aside."""
-    return ingest_downloads(Sources.in_folder(spark, data_dir).downloads, new_folder(spark, "rejected-lines"))
+    return ingest_downloads(Sources.in_folder(spark, data_dir).downloads, new_folder(spark, "downloads")).passed
 
 
 def rejected_download_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV lines that ingestion refuses, and why, to tell which downloads to repeat."""
-    return rejected_lines(split_lines(Sources.in_folder(spark, data_dir).downloads))
+    return rejected_lines(parse_downloads(Sources.in_folder(spark, data_dir).downloads))
 
 
 def scan_pitch_windows(

@@ -6,6 +6,7 @@ from ballpark.sources.landed import Sources
 from ballpark.sources.scratch import new_folder
 from ballpark.streaming import jobs
 from ballpark.streaming.replay import replay
+from ballpark.streaming.runner import StreamJob
 
 
 def stream_ingest_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(
-    job: jobs.StreamJob, spark: SparkSession, data_dir: str, tables: tuple[str, ...] = ("pitch_feed",)
+    job: StreamJob, spark: SparkSession, data_dir: str, tables: tuple[str, ...] = ("pitch_feed",)
 ) -> DataFrame:
     sources = Sources.in_folder(spark, data_dir)
     return replay(spark, job, [sources.path(table) for table in tables], new_folder(spark, "stream"))

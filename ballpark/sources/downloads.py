@@ -22,15 +22,36 @@ def read_download_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_downloads(downloads: DataFrame) -> DataFrame:
-    """The well-formed lines as raw pitches: all text, with empty fields and absent columns null."""
-    return raw_pitches(split_lines(downloads))
+    """One raw pitch per non-empty line after a header: all text, with empty fields and absent columns null.
 
+    A line that does not fit its header has no values, but a ``fault`` and its text in ``line``.
+    """
+    cell = "IF(fault IS NULL AND get(fields, at) <> '', get(fields, at), NULL)"
+    arranged = _split_lines(downloads).selectExpr(
+        *_ORIGIN,
+        "fault",
+        "IF(fault IS NULL, NULL, line) AS line",
+        f"positions[{_COLUMNS.index('batting_team')}] >= 0 AS has_batting_team",
+        f"transform(positions, at -> {cell}) AS cells",
+    )
+    cells = {column: f"cells[{index}]" for index, column in enumerate(_COLUMNS)}
+    derived = batting_side(*(cells[column] for column in _SIDES))
+    cells["batting_team"] = f"IF(has_batting_team, {cells['batting_team']}, {derived})"
+    return arranged.selectExpr(*_ORIGIN, "fault", "line", *(f"{sql} AS {name}" for name, sql in cells.items()))
+
+
+def accepted_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where("fault IS NULL").drop("fault", "line")
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where("fault IS NOT NULL").select(*_ORIGIN, "fault", "line")
 
-def split_lines(downloads: DataFrame) -> DataFrame:
-    """One row per non-empty line after a header, with its ``fields`` and its ``fault``, if any."""
+
+def _split_lines(downloads: DataFrame) -> DataFrame:
+    """Each line with its ``fields``, its ``fault`` if any, and the ``positions`` of the known columns."""
     names = ", ".join(f"'{column}'" for column in _COLUMNS)
     text = r"replace(IF(startswith(body, '\uFEFF'), substring(body, 2), body) || '\n', '\r\n', '\n')"
-    parsed = f"transform(slice(lines, 2, size(lines)), line -> struct(line, {_fields('line')}))"
     return (
         downloads.selectExpr(*_ORIGIN, rf"array_remove(split({text}, '\n'), '') AS lines")
         .selectExpr("*", f"{_fields('get(lines, 0)')} AS header")
@@ -39,7 +60,9 @@ def split_lines(downloads: DataFrame) -> DataFrame:
             "size(header) AS width",
             f"transform(array({names}), name -> int(array_position(header, name)) - 1) AS positions",
         )
-        .selectExpr(*_ORIGIN, "width", "positions", f"inline({parsed}) AS (line, fields)")
+        .selectExpr(*_ORIGIN, "width", "positions", "explode(slice(lines, 2, size(lines))) AS line")
+        # Coming out of a generator, the fields are split once, however many filters then look at them.
+        .selectExpr("*", f"explode(array({_fields('line')})) AS fields")
         .selectExpr(
             "*",
             """CASE WHEN fields IS NULL THEN 'unclosed_quote'
@@ -50,24 +73,6 @@ def split_lines(downloads: DataFrame) -> DataFrame:
     )
 
 
-def raw_pitches(lines: DataFrame) -> DataFrame:
-    """Arrange the fields of well-formed lines under their column names."""
-    arranged = lines.where("fault IS NULL").selectExpr(
-        *_ORIGIN,
-        f"positions[{_COLUMNS.index('batting_team')}] >= 0 AS has_batting_team",
-        "transform(positions, at -> IF(get(fields, at) = '', NULL, get(fields, at))) AS cells",
-    )
-    cells = {column: f"cells[{index}]" for index, column in enumerate(_COLUMNS)}
-    derived = batting_side(*(cells[column] for column in _SIDES))
-    cells["batting_team"] = f"IF(has_batting_team, {cells['batting_team']}, {derived})"
-    return arranged.selectExpr(*_ORIGIN, *(f"{sql} AS {name}" for name, sql in cells.items()))
-
-
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that do not fit their header, with the reason."""
-    return lines.where("fault IS NOT NULL").select(*_ORIGIN, "fault", "line")
-
-
 def _fields(line: str) -> str:
     """SQL for a line's unquoted fields, or null if a quote is left open.
 

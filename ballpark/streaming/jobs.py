@@ -1,137 +1,22 @@
-"""The stream jobs. Each keeps a table under ``<folder>/table`` and its progress under ``<folder>/checkpoint``.
+"""The stream jobs. No result depends on how rows fall into batches or on the order in which they land."""
 
-Starting a job again with the same folder continues where it stopped, losing and doubling nothing.
-No result depends on how rows fall into batches or on the order in which they land.
-"""
-
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ballpark.analytics.appearances import fold_pitches
 from ballpark.functions.batting import BOX_SCORE, OUTCOME_COUNTS, count_outcomes, counts_toward, rates, sums
 from ballpark.operators.normalize import normalize
 from ballpark.operators.players import player_dimension
-from ballpark.schemas import (
-    APPEARANCE_KEY,
-    COUNTS,
-    DIMENSIONS,
-    LANDED_PITCHES,
-    MEASURES,
-    MONTH_KEY,
-    PITCHES,
-    RATES,
-    Schema,
-    ddl,
-    pick,
-)
-from ballpark.sources import files
-from ballpark.sources.parquet import file_options, read_table
+from ballpark.schemas import APPEARANCE_KEY, COUNTS, DIMENSIONS, PITCHES, RATES, Schema, pick
+from ballpark.streaming.runner import AppendJob, StreamJob, UpsertJob
 from ballpark.streaming.state import KEPT, WITHDRAWN, first_arrivals, revisions
-from ballpark.streaming.tables import UpsertTable
 
 LATE_AFTER_DAYS = 7
 TRAILER_MONTHS = 1
 
-_SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
-
-# State on local disk with only its changes uploaded per batch, unless the session says otherwise.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-# A mounted folder renames atomically by itself; the default manager would fork a shell for each rename.
-MOUNTED_FOLDER_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
-_NEVER_READ = ("game_year", "pitch_name", "des")
 _TEAM_TALLY: Schema = {**dict.fromkeys(("pitches", *OUTCOME_COUNTS), "bigint"), "ops": "double"}
 
 
-def read_landing(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream of raw pitches."""
-    reader = spark.readStream.schema(ddl(LANDED_PITCHES))
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
-
-
-@dataclass(frozen=True)
-class AppendJob:
-    """Appends pitches exactly once to a table partitioned by season and month."""
-
-    pitches: Callable[[DataFrame], DataFrame]
-    unread: tuple[str, ...] = _NEVER_READ
-
-    def start(self, landed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-        """Process what has landed and stop, or keep running with a batch ``every`` interval."""
-        writer = self.pitches(landed).writeStream.format("parquet").partitionBy(*MONTH_KEY).options(**file_options())
-        return _start(landed.sparkSession, writer.option("path", files.join(folder, "table")), folder, every)
-
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        return read_table(spark, files.join(folder, "table"), PITCHES)
-
-
-@dataclass(frozen=True)
-class UpsertJob:
-    """Keeps one row per ``key`` current.
-
-    ``changes`` turns landed rows into a stream of updates. If those are not yet rows of the table,
-    ``settle`` makes them so, given a batch of them and the table as it was before. ``present``
-    hides bookkeeping from readers.
-    """
-
-    changes: Callable[[DataFrame], DataFrame]
-    key: Schema
-    values: Schema
-    settle: Callable[[DataFrame, DataFrame], DataFrame] | None = None
-    present: Callable[[DataFrame], DataFrame] | None = None
-    unread: tuple[str, ...] = (*_NEVER_READ, "bb_type", "zone", *MEASURES)
-
-    def start(self, landed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-        """Process what has landed and stop, or keep running with a batch ``every`` interval."""
-
-        def store(batch: DataFrame, batch_id: int) -> None:
-            table = self._table(batch.sparkSession, folder)
-            table.upsert(self.settle(batch, table.after(batch_id - 1)) if self.settle else batch, batch_id)
-
-        writer = self.changes(landed).writeStream.outputMode("update").foreachBatch(store)
-        return _start(landed.sparkSession, writer, folder, every)
-
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        rows = self._table(spark, folder).read()
-        return self.present(rows) if self.present else rows
-
-    def _table(self, spark: SparkSession, folder: str) -> UpsertTable:
-        return UpsertTable(spark, files.join(folder, "table"), {**self.key, **self.values}, tuple(self.key))
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(spark, STATE_SETTINGS | (MOUNTED_FOLDER_SETTINGS if files.is_mounted(spark, folder) else {})):
-        return writer.option("checkpointLocation", files.join(folder, "checkpoint")).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A stream copies the session's settings as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def _distinct_pitches(landed: DataFrame) -> DataFrame:
     return first_arrivals(normalize(landed))
 
@@ -249,8 +134,6 @@ ARRIVALS = UpsertJob(
     },
 )
 
-StreamJob = AppendJob | UpsertJob
-
 JOBS: dict[str, StreamJob] = {
     "detail": DETAIL,
     "distinct-pitches": DISTINCT_PITCHES,

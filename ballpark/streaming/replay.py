@@ -10,7 +10,7 @@ from ballpark.schemas import LANDED_PITCHES
 from ballpark.sources import files
 from ballpark.sources.parquet import read_table
 from ballpark.sources.scratch import temporary_folder
-from ballpark.streaming.jobs import StreamJob, read_landing
+from ballpark.streaming.runner import StreamJob, read_landing
 
 _PIECES_PER_BATCH = 4
 

@@ -7,7 +7,7 @@ input of such steps as it is, so each first thins out copies within the task tha
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched
+from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
@@ -89,7 +89,7 @@ def _first_in_batch(first_half: pd.Series, second_half: pd.Series) -> pd.Series:
     return ~pd.DataFrame({"first": first_half, "second": second_half}).duplicated()
 
 
-def _newest_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in batched(batches, _ARROW_BATCHES_AT_ONCE):
+def _newest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(batches, _ARROW_BATCHES_AT_ONCE)):
         keys = pa.Table.from_batches(chunk).group_by(list(PITCH_KEY), use_threads=False)
         yield from keys.aggregate([("version", "max")]).rename_columns([*PITCH_KEY, "version"]).to_batches()

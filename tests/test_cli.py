@@ -46,6 +46,23 @@ def test_queries_and_streams_write_their_results(spark, tmp_path):
     assert [rows_of(result) for result in results] == [[(100, "Made, Up", "R")]] * 2
 
 
+def test_a_validated_csv_feed_can_be_built(spark, tmp_path, capsys):
+    # Made up for the test: a download with one good pitch, one impossible count and one stray message.
+    month = tmp_path / "downloads" / "window_start=2019-04-01"
+    month.mkdir(parents=True)
+    header = "game_date,game_pk,at_bat_number,pitch_number,batter,batting_team,outs_when_up,strikes,balls"
+    (month / "a.csv").write_text(f"{header}\n2019-04-02,1,1,1,7,X,0,0,0\n2019-04-02,1,1,2,7,X,0,0,5\ntry again\n")
+    downloads = ["--source", "pitch_feed", str(month.parent), "--feed-format", "csv"]
+    assert main(["validate", *downloads, "--to", str(tmp_path)]) == 0
+    assert "bad_count" in capsys.readouterr().out
+    assert rows_of(spark.read.parquet(str(tmp_path / "rejected_lines")), "line") == [("try again",)]
+
+    passed = ["--source", "pitch_feed", str(tmp_path / "pitches" / "verdict=passed"), "--feed-format", "parquet"]
+    for feed, rows in ((downloads, 2), (passed, 1)):
+        assert main(["build", *feed, "--full", "--no-aggregates", "--store", str(tmp_path / "store")]) == 0
+        assert json.loads(capsys.readouterr().out)["outputs"]["detail"]["rows"] == rows
+
+
 def test_errors_are_reported_in_one_line(spark, tmp_path, capsys):
     assert main(["build", "--store", str(tmp_path), "--trailer-months", "-1"]) == 2
     assert main(["report", "--store", str(tmp_path), "--team", "AWY"]) == 2

@@ -83,9 +83,9 @@ def assert_parsed_like_python(spark, downloads: list[dict], folder) -> None:
     as_text = {
         **dict.fromkeys([*LANDED_PITCHES, "batting_team"], "string"), "download_id": "bigint", "window_start": "date"
     }
-    found = ingest_downloads(frame(spark, downloads, **DOWNLOADS), str(folder / "rejected"))
-    assert_same_rows(found, normalize(frame(spark, accepted, **as_text), keep=["download_id"]))
-    assert rows_of(spark.read.parquet(str(folder / "rejected")), "download_id", "line") == rejected
+    found = ingest_downloads(frame(spark, downloads, **DOWNLOADS), str(folder / "ingested"))
+    assert_same_rows(found.passed, normalize(frame(spark, accepted, **as_text), keep=["download_id"]))
+    assert rows_of(found.quarantined, "download_id", "line") == rejected
 
 
 def test_downloads_parse_like_a_csv_reader(spark, data_dir, tmp_path):

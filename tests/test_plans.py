@@ -32,7 +32,7 @@ def test_no_python_and_no_nested_loops(spark, tiny_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["normalize_pitches", "ingest_csv_downloads", "scan_pitch_windows", "detail_core", "detail_tracking"]
+    "name", ["normalize_pitches", "rejected_download_lines", "scan_pitch_windows", "detail_core", "detail_tracking"]
 )
 def test_row_by_row_jobs_do_not_shuffle(spark, tiny_dir, name):
     assert "Exchange" not in plan_of(QUERIES[name](spark, tiny_dir))

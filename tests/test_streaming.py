@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ballpark.schemas import LANDED_PITCHES
-from ballpark.streaming import jobs
+from ballpark.streaming import jobs, runner
 from ballpark.streaming.tables import UpsertTable
 from tests.support import arrow_table, frame, pitch, rows_of
 
@@ -20,10 +20,10 @@ def deliver(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
 
-    def run(job: jobs.StreamJob, *rows: dict):
+    def run(job: runner.StreamJob, *rows: dict):
         if rows:
             pq.write_table(arrow_table(LANDED_PITCHES, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
-        job.start(jobs.read_landing(spark, str(landing)), str(tmp_path / "job")).awaitTermination()
+        job.start(runner.read_landing(spark, str(landing)), str(tmp_path / "job")).awaitTermination()
         return job.read(spark, str(tmp_path / "job"))
 
     return run
@@ -89,7 +89,7 @@ def test_a_repeated_append_batch_adds_no_rows(deliver, tmp_path):
 
 def test_starting_a_job_leaves_the_session_as_it_was(spark, deliver):
     assert deliver(jobs.ARRIVALS).isEmpty()
-    assert all(spark.conf.get(name, None) is None for name in jobs.STATE_SETTINGS)
+    assert all(spark.conf.get(name, None) is None for name in runner.STATE_SETTINGS)
 
 
 def test_an_upsert_table_carries_its_rows_into_new_folders(spark, tmp_path):
