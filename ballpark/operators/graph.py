@@ -57,7 +57,7 @@ def steps_from(links: DataFrame, member: str, group: list[str], start: str) -> D
     links = checkpoint(links.select(member, *group).distinct())
     is_start = F.col(member) == F.lit(start)
     reached = Lookup.of(links.where(is_start).selectExpr(*group, "1 AS steps"))
-    by_member = links.repartition(member).sortWithinPartitions(member).persist()
+    by_member = links.repartition(max(links.rdd.getNumPartitions(), 1), member).sortWithinPartitions(member).persist()
     try:
         known = 0
         while reached.measures["rows"] > known:

@@ -1,6 +1,7 @@
 """Best rows per key and ranks over whole tables, without sorting a large table in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -28,9 +29,23 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def with_dense_rank(rows: DataFrame, total: str, rank: str) -> DataFrame:
     """Add a rank by the count ``total``, highest first; ties share a rank and leave no gap.
 
-    Only the distinct totals are sorted together. Counts that add up to n take at most sqrt(2n) + 1
-    distinct values, so a trillion hits leave under 1.5 million numbers to rank.
+    Only the distinct totals are ranked, in bands of similar magnitude that are sorted apart from each
+    other. There are about a thousand possible bands, and their sizes say where each band's ranks begin.
     """
     rows = checkpoint(rows)
-    ranks = rows.select(total).distinct().selectExpr(total, f"bigint(rank() OVER (ORDER BY {total} DESC)) AS {rank}")
-    return Lookup.of(ranks).join_to(rows, [total])
+    totals = Lookup.of(
+        rows.select(total)
+        .distinct()
+        .selectExpr(total, f"int(sign({total}) * 8 * log2(abs(double({total})) + 1)) AS band")
+        .selectExpr(
+            "*",
+            f"row_number() OVER (PARTITION BY band ORDER BY {total} DESC) AS place",
+            "count(*) OVER (PARTITION BY band) AS size",
+        ),
+        bands="collect_list(IF(place = 1, struct(band, size), NULL))",
+    )
+    bands = sorted(totals.measures["bands"], reverse=True)
+    higher = accumulate((size for _, size in bands), initial=0)
+    offsets = ", ".join(f"{band}, {count}L" for (band, _), count in zip(bands, higher))
+    ranks = totals.narrowed(total, f"place + CAST(map({offsets}) AS map<int, bigint>)[band] AS {rank}")
+    return ranks.join_to(rows, [total])

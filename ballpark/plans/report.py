@@ -13,7 +13,7 @@ _REPORTED_TABLES = ("player_season_metrics", "player_career_metrics", "team_seas
 
 def standard_report(snapshot: Snapshot, team: str) -> DataFrame:
     """Table sizes, the latest leaders, one team's history and the league trend, as one long table."""
-    tables = {name: snapshot.read(name) for name in _REPORTED_TABLES}
+    tables = {name: _metric_table(snapshot, name) for name in _REPORTED_TABLES}
     players, teams = tables["player_season_metrics"], tables["team_season_metrics"]
 
     def section(name: str, rows: DataFrame, label: str, value: str = "ops", position: str = "position") -> DataFrame:
@@ -29,10 +29,11 @@ def standard_report(snapshot: Snapshot, team: str) -> DataFrame:
         section("table_rows", table.selectExpr("NULL AS season", "count(*) AS rows"), f"'{name}'", "rows", str(place))
         for place, (name, table) in enumerate(tables.items(), start=1)
     )
+    player_label = "player_name" if "player_name" in players.columns else "NULL"
     trend_position = "row_number() OVER (ORDER BY season)"
     sections = [
         *sizes,
-        section("ops_leaders", reports.player_leaders(players), "player_name"),
+        section("ops_leaders", reports.player_leaders(players), player_label),
         section("team_leaders", reports.team_leaders(teams), "team"),
         section("team_history", reports.team_history(teams, team), "team"),
         section("league_ops_trend", reports.league_trend(teams), "NULL", "league_avg_team_ops", trend_position),
@@ -47,3 +48,9 @@ def describe_views(snapshot: Snapshot) -> DataFrame:
         for view in snapshot.register_views()
     )
     return snapshot.store.spark.sql(" UNION ALL ".join(entries))
+
+
+def _metric_table(snapshot: Snapshot, name: str) -> DataFrame:
+    """The table with its published schema, or as it was stored if it has other or fewer columns."""
+    stored = snapshot.store.spark.read.parquet(snapshot.path(name))
+    return snapshot.read(name) if set(stored.columns) >= set(PUBLISHED[name]) else stored

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ballpark.operators.history import Seasons
 from ballpark.operators.reconcile import PREFER_FEED, PREFER_HISTORY
@@ -53,7 +54,9 @@ def manager_season_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manager_career_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish managers' lifetime records, ranked by wins, as a snapshot's only table."""
-    return build(spark, data_dir, only(FULL_BUILD, "manager", "career")).read("manager_career_metrics")
+    careers = build(spark, data_dir, only(FULL_BUILD, "manager", "career")).read("manager_career_metrics")
+    # The rows are stored in this order, but Spark does not read a table's files in theirs.
+    return careers.orderBy(F.desc("career_wins"), F.desc("career_games"), "manager_id")
 
 
 def overlap_player_seasons(spark: SparkSession, data_dir: str, policy: str = PREFER_FEED) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 # On these stores an upload appears all at once, while a rename is a copy and a delete.
@@ -18,7 +19,7 @@ def locate(spark: SparkSession, path: str):
     location = _hadoop(spark, "Path")(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     # The local system keeps checksums in a second file, which no rename could swap in the same step.
-    if system.getUri().getScheme() == "file":
+    if is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
         system = system.getRawFileSystem()
     return system, location
 

@@ -63,11 +63,7 @@ class Snapshot:
 
     @property
     def layout(self) -> Layout:
-        default = Layout()
-        return Layout(
-            self.run.get("parquet_compression", default.compression),
-            self.run.get("partition_mode", default.partition_mode),
-        )
+        return _layout(self.run)
 
     @property
     def high_water_mark(self) -> date | None:
@@ -180,10 +176,10 @@ class SnapshotStore:
             "generated_at_utc": generated_at or _now().strftime(_TIME_FORMAT),
             "bytes_written": files.size_in_bytes(self.spark, self.resolve(self.folder(snapshot_id))),
             "source": run,
+            "outputs": _describe_outputs(tables, _layout(run)),
         }
-        snapshot = Snapshot(self, manifest)
-        manifest["outputs"] = _describe_outputs(tables, snapshot.layout)
         self._write_json(self._manifest_path(snapshot_id), manifest)
+        snapshot = Snapshot(self, manifest)
         self.point_at(snapshot)
         return snapshot
 
@@ -218,6 +214,10 @@ class SnapshotStore:
         files.write_text(self.spark, self.resolve(path), json.dumps(content, indent=2))
 
 
+def _layout(run: dict) -> Layout:
+    return Layout(run.get("parquet_compression", Layout.compression), run.get("partition_mode", Layout.partition_mode))
+
+
 def _section(name: str) -> str:
     if name in FACTS:
         return name

@@ -96,7 +96,11 @@ StreamJob = AppendJob | UpsertJob
 
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(spark, STATE_SETTINGS | (MOUNTED_FOLDER_SETTINGS if files.is_mounted(spark, folder) else {})):
+    settings = STATE_SETTINGS | (MOUNTED_FOLDER_SETTINGS if files.is_mounted(spark, folder) else {})
+    if spark.sparkContext.master.startswith("local"):
+        # Spark never merges state partitions, and its default of 200 is far too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         return writer.option("checkpointLocation", files.join(folder, "checkpoint")).start()
 
 

@@ -71,8 +71,10 @@ def test_a_failure_cancels_the_jobs_beside_it(spark):
 
 
 def test_dense_rank_shares_ranks_and_leaves_no_gap(spark, any_size):
-    totals = frame(spark, [(9,), (9,), (4,), (0,), (0,), (-1,)], hits="bigint")
-    assert rows_of(with_dense_rank(totals, "hits", "rank")) == [(-1, 4), (0, 3), (0, 3), (4, 2), (9, 1), (9, 1)]
+    totals = [0] * 500 + random.Random(6).choices(range(-50, 3_000), k=1_000) + [2**63 - 1, 2**63 - 2, -(2**63)]
+    ranks = {total: rank for rank, total in enumerate(sorted(set(totals), reverse=True), start=1)}
+    ranked = with_dense_rank(frame(spark, zip(totals), hits="bigint"), "hits", "rank")
+    assert rows_of(ranked) == [(total, ranks[total]) for total in sorted(totals)]
 
 
 def test_runs_are_joined_across_blocks(spark, any_size):

@@ -15,7 +15,7 @@ from ballpark.operators.normalize import normalize
 from ballpark.plans.audit import audit_rows, storage_use, verify
 from ballpark.plans.publish import publish
 from ballpark.plans.refresh import plan_months
-from ballpark.plans.report import describe_views
+from ballpark.plans.report import describe_views, standard_report
 from ballpark.plans.upsert import PitchTable
 from ballpark.schemas import FACTS, PITCHES, PUBLISHED, RUN_MANIFESTS
 from ballpark.sources.parquet import read_table, replace_months, write_table
@@ -155,6 +155,22 @@ def test_tables_become_sql_views(spark, full):
     assert rows_of(walkers) == [(200, "AWY")]
 
 
+def test_the_report_reads_tables_with_other_column_names(full, store):
+    for name, table in full.tables.items():
+        if name.endswith("_metrics"):
+            renamed = full.read(name).withColumnsRenamed({"season": "game_year", "team": "team_abbrev"})
+            write_table(renamed.drop("plate_appearances"), store.resolve(table.path))
+    assert_same_rows(standard_report(replace(full, store=store), "AWY"), standard_report(full, "AWY"))
+
+
+def test_a_store_may_lie_on_another_file_system(spark, full, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.bucket.link./data", tmp_path.as_uri())
+    remote = SnapshotStore(spark, "viewfs://bucket/data/store")
+    for _ in range(2):
+        publish(full, remote)
+    assert_same_rows(remote.latest().read("detail"), full.read("detail"))
+
+
 def test_storage_use_matches_the_files(full):
     sizes = {name: [file.stat().st_size for file in Path(full.path(name)).rglob("*.parquet")] for name in full.tables}
     expected = sorted((name, len(found), sum(found)) for name, found in sizes.items())
