@@ -40,6 +40,9 @@ _CELL = [axis.cell for axis in _AXES]
 # The overall mean counts as this many balls in every cell, and so fills cells with no ball near.
 _PRIOR_BALLS = 0.02
 
+# No ball flies farther; a longer reading is a fault of the tracking.
+_FARTHEST_FEET = 600
+
 
 @dataclass(frozen=True)
 class ContactSurface:
@@ -106,6 +109,5 @@ def impute_distances(current: DataFrame) -> DataFrame:
     shown = (*PITCH_KEY, "season", "hit_distance_sc")
     balls = mark_latest_season(batted_balls(current).select(*shown, "launch_speed", "launch_angle"))
     teaches = "NOT is_latest AND hit_distance_sc IS NOT NULL"
-    model = ContactSurface.fit(balls.where(teaches), "hit_distance_sc")
-    scored = model.score(balls.where(f"NOT ({teaches})"))
-    return scored.selectExpr(*shown, "IF(expected < 0, 0D, expected) AS predicted_distance")
+    model = ContactSurface.fit(balls.where(teaches), f"least(greatest(hit_distance_sc, 0), {_FARTHEST_FEET})")
+    return model.score(balls.where(f"NOT ({teaches})")).selectExpr(*shown, "expected AS predicted_distance")

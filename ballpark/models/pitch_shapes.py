@@ -26,6 +26,9 @@ SHAPE = {
     "run": "IF(release_pos_x < 0, -pfx_x, pfx_x)",
 }
 
+# The classifier holds each feature within these bounds, so that a wild reading cannot blur a pitch type.
+_BELIEVABLE = {"speed": (40, 110), "spin": (0, 4_000), "rise": (-4, 4), "run": (-4, 4)}
+
 _CELLS_PER_DEVIATION = 4
 _REMOTE_DEVIATIONS = 6
 _REAL_SHARE = 0.01
@@ -106,4 +109,5 @@ def _squared_gap(center: Sequence[float]) -> str:
 
 
 def _with_shape(pitches: DataFrame) -> DataFrame:
-    return tracked(pitches).selectExpr("*", *(f"{sql} AS {name}" for name, sql in SHAPE.items()))
+    held = (f"least(greatest({SHAPE[name]}, {low}), {high}) AS {name}" for name, (low, high) in _BELIEVABLE.items())
+    return tracked(pitches).selectExpr("*", *held)

@@ -50,10 +50,12 @@ class CodeBook:
             if error.getCondition() != "USER_RAISED_EXCEPTION":
                 raise
             raise DimensionOverflow(error.getMessageParameters()["errorMessage"]) from None
-        numbered = {d.table: {r.code: r.value for r in rows if r.dimension == d.table} for d in CODE_DIMENSIONS}
-        return cls(
-            {table: [found.get(n + 1) for n in range(max(found, default=0))] for table, found in numbered.items()}
-        )
+
+        def in_code_order(table: str) -> list[str]:
+            found = {row.code: row.value for row in rows if row.dimension == table}
+            return [found.get(code) for code in range(1, max(found, default=0) + 1)]
+
+        return cls({dimension.table: in_code_order(dimension.table) for dimension in CODE_DIMENSIONS})
 
     def table(self, spark: SparkSession, dimension: CodeDimension) -> DataFrame:
         """One dimension in its stored form."""
@@ -111,6 +113,7 @@ class Star:
         first, found = checkpoint_measuring(
             self.core.orderBy(*map(F.asc_nulls_last, order)).limit(rows), last_game="coalesce(max(game_pk), 0)"
         )
+        # These rows, and the players among them, are at most ``rows`` many.
         first = F.broadcast(first)
         players = null_safe_join(self.players.drop("stand"), first.select("batter"), ["batter"], "semi")
         # The join alone would do, but a bound on the game lets the scan skip nearly every row group.

@@ -4,8 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from ballpark.operators.joins import Lookup
-from ballpark.operators.months import in_months, list_months
+from ballpark.operators.months import Month, in_months, list_months
 from ballpark.operators.ranking import first_per_key
 from ballpark.schemas import MONTH_KEY, PITCH_KEY, PITCHES
 
@@ -34,12 +33,21 @@ def current_versions(pitches: DataFrame, needed: Iterable[str] = PITCHES) -> Dat
     return first_per_key(pitches.where(COMPLETE_KEY).selectExpr(*kept), PITCH_KEY, newest_first)
 
 
+def months_of_games(pitches: DataFrame, others: DataFrame) -> list[Month]:
+    """The months in which ``pitches`` has a game that ``others`` has too.
+
+    Versions of one pitch may lie in different months. This narrow pass tells which months can hold a
+    rival of the ``others``, so that the rest need not be read whole.
+    """
+    stays = pitches.select("game_pk", *MONTH_KEY).distinct()
+    return list_months(stays.join(others.select("game_pk").distinct(), "game_pk"))
+
+
 def compare_downloads(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The pitches that a later download added, removed or changed, within the months that it covers."""
     covered = in_months(list_months(current_versions(later, MONTH_KEY)))
-    # A pitch's newest version may lie in another month, so whole games are read, but only these games.
-    games = Lookup.of(earlier.where(covered).select("game_pk").distinct())
-    old = current_versions(games.join_to(earlier, ["game_pk"], "semi")).where(covered)
+    relevant = earlier.where(in_months(months_of_games(earlier, earlier.where(covered))))
+    old = current_versions(relevant).where(covered)
 
     compared = sorted(column for column in PITCHES if column not in PITCH_KEY)
     values = f"struct({', '.join(compared)})"

@@ -7,14 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballpark.operators.joins import Lookup
-from ballpark.operators.versions import COMPLETE_KEY, current_versions
+from ballpark.operators.months import list_months
+from ballpark.operators.versions import COMPLETE_KEY, current_versions, months_of_games
 from ballpark.schemas import PITCHES, ddl
 from ballpark.sources import files
 from ballpark.sources.parquet import empty_table, file_options
 
 _SCHEMA = {**PITCHES, "fetched_at": "timestamp_ntz"}
-_WINDOW = "coalesce(concat(season, '-', month), 'none')"
+_NO_MONTH = "none"
+_WINDOW = f"coalesce(concat(season, '-', month), '{_NO_MONTH}')"
 
 
 @dataclass(frozen=True)
@@ -49,11 +50,8 @@ class PitchTable:
         files.write_text(self.spark, self._listing, json.dumps(folders, indent=2, sort_keys=True))
 
     def _touched_months(self, incoming: DataFrame) -> set[str]:
-        """The incoming months, and all that hold an incoming game: a new version may change month."""
-        games = Lookup.of(incoming.select("game_pk").distinct())
-        known = games.join_to(self.read().select("game_pk", "season", "month"), ["game_pk"], "semi")
-        months = known.selectExpr(_WINDOW).union(incoming.selectExpr(_WINDOW)).distinct()
-        return {month for (month,) in months.collect()}
+        months = [*list_months(incoming), *months_of_games(self.read(), incoming)]
+        return {_NO_MONTH, *(f"{season}-{month}" for season, month in months)}
 
     @property
     def _listing(self) -> str:

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from ballpark.analytics import sketches
 from ballpark.functions.batting import HITS, NOT_AT_BATS, WALKS
@@ -174,6 +175,16 @@ def test_stored_contact_surface_scores_wild_readings(spark, tmp_path):
     assert [row[1] for row in rows_of(scored, "launch_speed", "expected")] == pytest.approx([0, 1, 0.5], abs=0.01)
 
 
+def test_wild_readings_do_not_spoil_what_is_learned(spark, data_dir, tmp_path):
+    is_wild = "season < 2019 AND at_bat_number = 7 AND pitch_number = 1"
+    wild = {name: F.expr(f"IF({is_wild}, 1e30F, {name})") for name in ("release_speed", "pfx_z", "hit_distance_sc")}
+    pitches = presets.current(spark, data_dir).withColumns(wild)
+    types = table(pitch_shapes.label_latest_season(pitches, str(tmp_path / "model"))).dropna()
+    assert (types.pitch_type == types.predicted_type).mean() > 0.95
+    balls = table(contact.impute_distances(pitches)).dropna()
+    assert root_mean_square(balls.predicted_distance - balls.hit_distance_sc) < 0.2 * balls.hit_distance_sc.std()
+
+
 def test_models_without_an_earlier_season_predict_null(spark, tiny_dir, tmp_path):
     one_season = presets.current(spark, tiny_dir).where("season = 2019")
     results = {
