@@ -6,6 +6,7 @@ Starting a job again with the same folder continues where it stopped, losing and
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,6 +30,9 @@ MOUNTED_FOLDER_SETTINGS = {
     ),
 }
 
+# Starting a job touches session settings and PySpark's callback channel, which all threads share.
+_STARTING = Lock()
+
 # A job names the landed columns that it leaves ``unread``, so that a replay need not copy them.
 _NEVER_READ = ("game_year", "pitch_name", "des")
 
@@ -80,7 +84,8 @@ class UpsertJob:
             table = self._table(batch.sparkSession, folder)
             table.upsert(self.settle(batch, table.after(batch_id - 1)) if self.settle else batch, batch_id)
 
-        writer = self.changes(landed).writeStream.outputMode("update").foreachBatch(store)
+        with _STARTING:
+            writer = self.changes(landed).writeStream.outputMode("update").foreachBatch(store)
         return _start(landed.sparkSession, writer, folder, every)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +105,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: st
     if spark.sparkContext.master.startswith("local"):
         # Spark never merges state partitions, and its default of 200 is far too many for one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _defaults(spark, settings):
+    with _STARTING, _defaults(spark, settings):
         return writer.option("checkpointLocation", files.join(folder, "checkpoint")).start()
 
 

@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from ballpark import create_session
-from ballpark.operators.joins import HOT_KEY_SAMPLE_SETTING
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 def pytest_addoption(parser):
@@ -41,11 +40,5 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: no broadcasts, salted hot keys and many partitions."""
-    large = {
-        HOT_KEY_SAMPLE_SETTING: "1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

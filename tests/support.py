@@ -10,9 +10,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ballpark import schemas
+from ballpark.operators.joins import HOT_KEY_SAMPLE_SETTING
 from ballpark.queries import definitions
 from ballpark.sources.landed import TABLES
 
+# Makes small tables take the paths of large ones: no broadcasts, salted hot keys and many partitions.
+AS_IF_LARGE = {
+    HOT_KEY_SAMPLE_SETTING: "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 SOURCE_SCHEMAS = {
     "pitch_feed": schemas.LANDED_PITCHES,
     "pitch_refetch": schemas.LANDED_PITCHES,
