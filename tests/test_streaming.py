@@ -8,8 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from ballpark.schemas import LANDED_PITCHES
 from ballpark.streaming import jobs, runner
+from ballpark.streaming.replay import replay
 from ballpark.streaming.tables import UpsertTable
-from tests.support import arrow_table, frame, pitch, rows_of
+from tests.support import arrow_table, frame, landed, pitch, rows_of
 
 LATER = datetime(2021, 1, 1)
 
@@ -87,6 +88,15 @@ def test_a_repeated_append_batch_adds_no_rows(deliver, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_takes_several_batches_however_the_table_is_filed(spark, tmp_path, files):
+    rows = [pitch(turn=number // 3, number=number % 3, events="single") for number in range(36)]
+    landed(spark, rows).repartition(files).write.parquet(str(tmp_path / "feed"))
+    table = replay(spark, jobs.PLAYER_SEASONS, [str(tmp_path / "feed")], str(tmp_path / "job"))
+    assert rows_of(table, "plate_appearances", "hits") == [(12, 36)]
+    assert sorted(path.name for path in (tmp_path / "job" / "checkpoint" / "commits").glob("[0-9]")) == ["0", "1", "2"]
+
+
 def test_starting_a_job_leaves_the_session_as_it_was(spark, deliver):
     assert deliver(jobs.ARRIVALS).isEmpty()
     assert all(spark.conf.get(name, None) is None for name in runner.STATE_SETTINGS)
