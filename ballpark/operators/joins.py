@@ -16,6 +16,8 @@ HOT_KEY_SAMPLE_SETTING = "spark.ballpark.hotKeySample"
 _DEFAULT_SAMPLE = "0.01"
 _LEAST_SAMPLED_ROWS = 10
 _SLICES_PER_TASK = 4
+_KEYS_PER_FILTER_WORD = 5
+_MOST_FILTER_WORDS = 1 << 22
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -90,10 +92,37 @@ class Lookup:
 
         If ``facts`` is costly to compute, ``keys_from`` names a cheaper table in which to look for its hot keys.
         """
-        if self.measures["bytes"] <= broadcast_limit(facts.sparkSession):
+        if self.fits_broadcast():
             return null_safe_join(facts, F.broadcast(self.table), keys, how)
         return salted_join(facts, self.table, keys, how, hot_keys(facts if keys_from is None else keys_from, keys))
 
+    def screen(self, facts: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+        """``facts``, not shuffled, with ``flag``: false for most rows whose key is not in this table, else true.
+
+        This is a Bloom filter with all bits of a key in one word. It is broadcast, and so has a fixed greatest size;
+        beyond some tens of millions of keys it just lets more rows pass. Both sides' keys must have the same types.
+        """
+        words = min(self.measures["rows"] // _KEYS_PER_FILTER_WORD + 1, _MOST_FILTER_WORDS)
+        digest = f"xxhash64({', '.join(keys)})"
+        word = f"pmod(shiftright({digest}, 24), {words}) AS _word"
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12, 18))
+        bloom = self.table.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+        return (
+            facts.selectExpr("*", word)
+            .join(F.broadcast(bloom), "_word", "left")
+            .withColumn(flag, F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0"))
+            .drop("_word", "_bits")
+        )
+
+    def join_to_few(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """An inner ``join_to`` for ``facts`` of which few have a partner: most of the others are never shuffled."""
+        if not self.fits_broadcast():
+            facts = self.screen(facts, keys, "_possible").where("_possible").drop("_possible")
+        return self.join_to(facts, keys)
+
+    def fits_broadcast(self) -> bool:
+        return self.measures["bytes"] <= broadcast_limit(self.table.sparkSession)
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if it forbids broadcasts."""
