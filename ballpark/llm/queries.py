@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ballpark.llm.decontamination import find_benchmark_items
 from ballpark.llm.embeddings import embedding_groups
+from ballpark.llm.extraction import extract_main_text, starter_pages, train_extractor
 from ballpark.llm.language import train_language_model
 from ballpark.llm.minhash import Similarity, near_duplicate_groups
 from ballpark.llm.packing import pack_documents
@@ -21,6 +22,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(folder, f"{name}.parquet"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without its menus, adverts and other boilerplate."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, train_extractor(starter_pages(pages)))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language and score, from a model that has not seen those marked ``held_out``."""
     documents = read_table(spark, folder, "documents")
