@@ -114,11 +114,18 @@ class Lookup:
             .drop("_word", "_bits")
         )
 
-    def join_to_few(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """An inner ``join_to`` for ``facts`` of which few have a partner: most of the others are never shuffled."""
-        if not self.fits_broadcast():
-            facts = self.screen(facts, keys, "_possible").where("_possible").drop("_possible")
-        return self.join_to(facts, keys)
+    def join_to_few(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """``join_to`` for ``facts`` of which few have a partner: most of the others are never shuffled.
+
+        A ``left`` or ``anti`` join keeps those others, for which it reads the facts a second time.
+        """
+        if self.fits_broadcast():
+            return self.join_to(facts, keys, how)
+        screened = self.screen(facts, keys, "_possible")
+        joined = self.join_to(screened.where("_possible").drop("_possible"), keys, how)
+        if how in ("left", "anti"):
+            return joined.unionByName(screened.where("NOT _possible").drop("_possible"), allowMissingColumns=True)
+        return joined
 
     def fits_broadcast(self) -> bool:
         return self.measures["bytes"] <= broadcast_limit(self.table.sparkSession)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
@@ -14,6 +14,8 @@ from ballpark.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 _SETUP = Lock()
 
 
@@ -65,7 +67,16 @@ def checkpoint_measuring(frame: DataFrame, **aggregates: str) -> tuple[DataFrame
 
 def stage(frame: DataFrame, label: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: smaller, and later readers fetch only the columns they use."""
-    spark = frame.sparkSession
-    path = new_folder(spark, label)
+    return _stored(frame, new_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def staging(spark: SparkSession, label: str) -> Iterator[Stage]:
+    """Give a function like ``stage`` whose tables are removed at the end of the ``with`` block."""
+    with temporary_folder(spark, label) as folder:
+        yield lambda frame: _stored(frame, files.join(folder, uuid.uuid4().hex))
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
