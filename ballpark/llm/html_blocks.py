@@ -23,6 +23,7 @@ _CLOSES = {
     "tr": ({"tr"}, {"table"}),
     "a": ({"a"}, _BLOCKS),
 }
+_OPEN_MARKUP = re.compile("<[A-Za-z!/?]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -44,10 +45,14 @@ class _Element(NamedTuple):
 
 
 def leaf_blocks(html: str | None) -> list[Block]:
-    """All visible text of a page, however broken, with references decoded and white space reduced to single spaces."""
+    """All visible text of a page, however broken, with references decoded and white space reduced to single spaces.
+
+    A tag or comment that the end of the page cuts off is not text.
+    """
     reader = _BlockReader()
     reader.feed(html or "")
-    reader.close()
+    if not _OPEN_MARKUP.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.blocks
 
