@@ -9,7 +9,8 @@ from ballpark.operators.normalize import normalize
 from ballpark.operators.players import player_dimension
 from ballpark.schemas import APPEARANCE_KEY, COUNTS, DIMENSIONS, PITCHES, RATES, Schema, pick
 from ballpark.streaming.runner import AppendJob, StreamJob, UpsertJob
-from ballpark.streaming.state import KEPT, WITHDRAWN, first_arrivals, revisions
+from ballpark.streaming.state import first_arrivals
+from ballpark.streaming.versions import KEPT, WITHDRAWN
 
 LATE_AFTER_DAYS = 7
 TRAILER_MONTHS = 1
@@ -67,8 +68,8 @@ def _arrivals(landed: DataFrame) -> DataFrame:
     )
 
 
-def _scoring_revisions(landed: DataFrame) -> DataFrame:
-    return revisions(normalize(landed, keep=["fetched_at"]), ["batting_team", "season", "events"])
+def _deliveries(landed: DataFrame) -> DataFrame:
+    return normalize(landed, keep=["fetched_at"])
 
 
 def _apply_to_totals(revised: DataFrame, totals: DataFrame) -> DataFrame:
@@ -89,10 +90,6 @@ def _team_lines(tallies: DataFrame) -> DataFrame:
     return tallies.where("pitches > 0").drop(*(count for count in OUTCOME_COUNTS if count not in BOX_SCORE))
 
 
-def _appearance_revisions(landed: DataFrame) -> DataFrame:
-    return revisions(normalize(landed, keep=["fetched_at"]), ["batter", "pitch_type", "events"])
-
-
 def _refold(revised: DataFrame, _: DataFrame) -> DataFrame:
     return fold_pitches(revised.where(f"effect <> {WITHDRAWN}"), ["batter"])
 
@@ -107,14 +104,15 @@ PLAYER_SEASONS = UpsertJob(
 )
 TEAM_WEEKS = UpsertJob(_team_weeks, {"team": "string", "week_start": "date"}, _TEAM_TALLY, present=_team_lines)
 TEAM_SEASONS = UpsertJob(
-    _scoring_revisions,
+    _deliveries,
     {"team": "string", "season": "smallint"},
     _TEAM_TALLY,
+    revises=("batting_team", "season", "events"),
     settle=_apply_to_totals,
     present=_team_lines,
 )
 PLATE_APPEARANCES = UpsertJob(
-    _appearance_revisions,
+    _deliveries,
     key=pick(PITCHES, APPEARANCE_KEY),
     values={
         "batter": "bigint",
@@ -123,6 +121,7 @@ PLATE_APPEARANCES = UpsertJob(
         "pitch_sequence": "string",
         "is_complete": "boolean",
     },
+    revises=("batter", "pitch_type", "events"),
     settle=_refold,
 )
 ARRIVALS = UpsertJob(

@@ -10,7 +10,7 @@ from ballpark.schemas import LANDED_PITCHES
 from ballpark.sources import files
 from ballpark.sources.parquet import read_table
 from ballpark.sources.scratch import temporary_folder
-from ballpark.streaming.runner import StreamJob, read_landing
+from ballpark.streaming.runner import BATCH_BYTES, StreamJob, read_landing
 
 _PIECES_PER_BATCH = 4
 
@@ -18,7 +18,8 @@ _PIECES_PER_BATCH = 4
 def replay(spark: SparkSession, job: StreamJob, tables: Sequence[str], folder: str, batches: int = 3) -> DataFrame:
     """Stream the landed ``tables`` through the job in about so many batches, and return the table it keeps.
 
-    The job is stopped after its first batch and started again, so the rehearsal includes a recovery.
+    A batch has a bounded size, so large tables take more. The job is stopped after its first batch and started again,
+    so the rehearsal includes a recovery.
     """
     with temporary_folder(spark, "replay") as scratch:
         streams = (_in_batches(spark, job, path, files.join(scratch, n), batches) for n, path in enumerate(tables))
@@ -36,9 +37,16 @@ def replay(spark: SparkSession, job: StreamJob, tables: Sequence[str], folder: s
 
 def _in_batches(spark: SparkSession, job: StreamJob, path: str, spare_folder: str, batches: int) -> DataFrame:
     """Stream a table's files where they lie. A batch takes whole files, so too few are first cut into more."""
-    table = read_table(spark, path, LANDED_PITCHES)
-    pieces = len(table.inputFiles())
+    pieces, total, largest = _file_sizes(spark, path)
     if pieces < batches:
-        path, pieces = spare_folder, batches * _PIECES_PER_BATCH
-        table.drop(*job.unread).write.option("maxRecordsPerFile", ceil(table.count() / pieces)).parquet(path)
-    return read_landing(spark, path, max_files_per_batch=ceil(pieces / batches))
+        table = read_table(spark, path, LANDED_PITCHES).drop(*job.unread)
+        rows_per_piece = ceil(table.count() / (batches * _PIECES_PER_BATCH))
+        table.write.option("maxRecordsPerFile", rows_per_piece).parquet(spare_folder)
+        path, (pieces, total, largest) = spare_folder, _file_sizes(spark, spare_folder)
+    return read_landing(spark, path, min(total // batches + largest // 2 + 1, BATCH_BYTES))
+
+
+def _file_sizes(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """How many files a table has, their bytes, and those of the largest."""
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("count(*)", "coalesce(sum(length), 0)", "coalesce(max(length), 0)").first()

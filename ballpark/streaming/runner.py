@@ -11,10 +11,17 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ballpark.schemas import LANDED_PITCHES, MEASURES, MONTH_KEY, PITCHES, Schema, ddl
+from ballpark.operators.versions import version_order
+from ballpark.schemas import LANDED_PITCHES, MEASURES, MONTH_KEY, PITCH_KEY, PITCHES, Schema, ddl
 from ballpark.sources import files
 from ballpark.sources.parquet import file_options, read_table
 from ballpark.streaming.tables import UpsertTable
+from ballpark.streaming.versions import VersionLog
+
+BATCH_BYTES = 64 << 30
+
+# What sixteen tasks hold of a month goes to one writer, and a month has at most 64 of these in a batch.
+_WRITER = "pmod(spark_partition_id() div 16, 64) AS writer"
 
 _SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -37,12 +44,9 @@ _STARTING = Lock()
 _NEVER_READ = ("game_year", "pitch_name", "des")
 
 
-def read_landing(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream of raw pitches."""
-    reader = spark.readStream.schema(ddl(LANDED_PITCHES))
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
+def read_landing(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream of raw pitches. A backlog is taken in bounded batches."""
+    return spark.readStream.schema(ddl(LANDED_PITCHES)).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,8 @@ class AppendJob:
 
     def start(self, landed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
         """Process what has landed and stop, or keep running with a batch ``every`` interval."""
-        writer = self.pitches(landed).writeStream.format("parquet").partitionBy(*MONTH_KEY).options(**file_options())
+        by_month = self.pitches(landed).selectExpr("*", _WRITER).repartition(*MONTH_KEY, "writer").drop("writer")
+        writer = by_month.writeStream.format("parquet").partitionBy(*MONTH_KEY).options(**file_options())
         return _start(landed.sparkSession, writer.option("path", files.join(folder, "table")), folder, every)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
@@ -67,12 +72,14 @@ class UpsertJob:
 
     ``changes`` turns landed rows into a stream of updates. If those are not yet rows of the table,
     ``settle`` makes them so, given a batch of them and the table as it was before. ``present``
-    hides bookkeeping from readers.
+    hides bookkeeping from readers. If the job ``revises`` some columns of pitches, its updates are
+    deliveries, and ``settle`` is told which versions these add and withdraw.
     """
 
     changes: Callable[[DataFrame], DataFrame]
     key: Schema
     values: Schema
+    revises: tuple[str, ...] = ()
     settle: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     present: Callable[[DataFrame], DataFrame] | None = None
     unread: tuple[str, ...] = (*_NEVER_READ, "bb_type", "zone", *MEASURES)
@@ -82,10 +89,16 @@ class UpsertJob:
 
         def store(batch: DataFrame, batch_id: int) -> None:
             table = self._table(batch.sparkSession, folder)
+            if self.revises:
+                batch = VersionLog(files.join(folder, "versions"), self.revises).revise(batch, batch_id)
             table.upsert(self.settle(batch, table.after(batch_id - 1)) if self.settle else batch, batch_id)
 
+        changes = self.changes(landed)
+        if self.revises:
+            # Spark cannot see what a batch function reads, so the other columns are dropped here.
+            changes = changes.select(*PITCH_KEY, *version_order(self.revises))
         with _STARTING:
-            writer = self.changes(landed).writeStream.outputMode("update").foreachBatch(store)
+            writer = changes.writeStream.outputMode("update").foreachBatch(store)
         return _start(landed.sparkSession, writer, folder, every)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:

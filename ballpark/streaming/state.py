@@ -1,95 +1,26 @@
-"""Stateful steps that recognize a pitch when it lands again.
+"""Recognizing a row when it lands again.
 
-A repeat or a correction may come at any time, so none of these steps has a watermark. Their state
-lies in RocksDB, and a batch touches only the entries of the keys that it brings. Spark shuffles the
-input of such steps as it is, so each first thins out copies within the task that reads them.
+A repeat may come at any time, so there is no watermark. The state lies in RocksDB, and a batch touches only the
+entries of the rows that it brings.
 """
 
-import sys
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
-
 import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ballpark.functions.hashing import row_hash
-from ballpark.functions.ordering import sortable_text
-from ballpark.operators.versions import COMPLETE_KEY, version_order
-from ballpark.schemas import PITCH_KEY, PITCHES, ddl, pick
 
-# The few functions that run in tasks travel with the job, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ADDED, KEPT, WITHDRAWN = 1, 0, -1
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Let each distinct row through once. The state holds a 128-bit hash per row, not the row.
 
-_ARROW_BATCHES_AT_ONCE = 16
-_REVISION = {**pick(PITCHES, PITCH_KEY), "effect": "int", "version": "string"}
+    Spark shuffles the input of a stateful step as it is, so copies are first thinned out in the task that reads them.
+    """
 
+    def first_in_batch(first_half: pd.Series, second_half: pd.Series) -> pd.Series:
+        return ~pd.DataFrame({"first": first_half, "second": second_half}).duplicated()
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Let each distinct row through once. The state holds a 128-bit hash per row, not the row."""
     halves = {f"hash_{seed}": row_hash(rows.columns, seed) for seed in (1, 2)}
     hashed = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in halves.items()))
-    is_new_here = F.pandas_udf(_first_in_batch, "boolean").asNondeterministic()
+    is_new_here = F.pandas_udf(first_in_batch, "boolean").asNondeterministic()
     return hashed.where(is_new_here(*halves)).dropDuplicates(list(halves)).drop(*halves)
-
-
-def revisions(pitches: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How each batch changes the current pitches: key, ``effect`` and the named ``columns``.
-
-    For every plate appearance that changed, each of its current pitches comes as ``ADDED`` or ``KEPT``,
-    and each version that lost its place as ``WITHDRAWN``. Older versions and repeats cause nothing.
-
-    A version is text that sorts like ``version_order`` and ends in the columns as JSON. A state
-    entry covers up to 128 turns of one game, so its size is bounded whatever a game id holds.
-    """
-    types = dict(pitches.dtypes)
-    rank = sortable_text({column: types[column] for column in version_order(columns)})
-    versions = pitches.where(COMPLETE_KEY).selectExpr(
-        *PITCH_KEY, f"concat({rank}, '\\n', to_json(struct({', '.join(columns)}))) AS version"
-    )
-    payload = f"from_json(substring_index(version, '\\n', -1), '{ddl(pick(PITCHES, columns))}')"
-    return (
-        versions.mapInArrow(_newest_in_task, versions.schema)
-        .selectExpr("*", "shiftright(at_bat_number, 7) AS stretch")
-        .groupBy("game_pk", "stretch")
-        .applyInPandasWithState(
-            _revise,
-            outputStructType=ddl(_REVISION),
-            stateStructType="turns array<int>, numbers array<int>, versions array<string>",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-        .selectExpr(*PITCH_KEY, "effect", f"inline(array({payload}))")
-    )
-
-
-def _revise(key: tuple, landed: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    turns, numbers, versions = state.getOption or ((), (), ())
-    before = dict(zip(zip(turns, numbers), versions))
-    after = dict(before)
-    for frame in landed:
-        for place, version in zip(zip(frame["at_bat_number"], frame["pitch_number"]), frame["version"]):
-            after[place] = max(version, after.get(place, version))
-
-    changed = {place for place, version in after.items() if before.get(place) != version}
-    if changed:
-        state.update((*map(list, zip(*after)), list(after.values())))
-        revised = {turn for turn, _ in changed}
-        rows = [(key[0], *at, ADDED if at in changed else KEPT, after[at]) for at in after if at[0] in revised]
-        rows += [(key[0], *at, WITHDRAWN, before[at]) for at in changed if at in before]
-        yield pd.DataFrame(rows, columns=list(_REVISION))
-
-
-def _first_in_batch(first_half: pd.Series, second_half: pd.Series) -> pd.Series:
-    return ~pd.DataFrame({"first": first_half, "second": second_half}).duplicated()
-
-
-def _newest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(batches, _ARROW_BATCHES_AT_ONCE)):
-        keys = pa.Table.from_batches(chunk).group_by(list(PITCH_KEY), use_threads=False)
-        yield from keys.aggregate([("version", "max")]).rename_columns([*PITCH_KEY, "version"]).to_batches()

@@ -1,16 +1,20 @@
 """Stream jobs under late rows, corrections and failures."""
 
+import re
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ballpark.operators.normalize import normalize
 from ballpark.schemas import LANDED_PITCHES
-from ballpark.streaming import jobs, runner
+from ballpark.sources.scratch import checkpoint
+from ballpark.streaming import jobs, runner, versions
 from ballpark.streaming.replay import replay
 from ballpark.streaming.tables import UpsertTable
-from tests.support import arrow_table, frame, landed, pitch, rows_of
+from ballpark.streaming.versions import ADDED, WITHDRAWN, VersionLog
+from tests.support import arrow_table, frame, landed, pitch, plan_of, rows_of
 
 LATER = datetime(2021, 1, 1)
 
@@ -79,6 +83,31 @@ def test_corrections_apply_once_across_a_crash(deliver, monkeypatch, stored_firs
     assert rows_of(table, "team", "pitches", "hits", "home_runs", "ops") == [("HOM", 1, 1, 0, 2.0)]
 
 
+def test_a_correction_reads_only_the_versions_of_its_own_games_and_runs_no_python(spark, tmp_path, monkeypatch):
+    log, plans = VersionLog(str(tmp_path), ["events"]), []
+    log.revise(normalize(landed(spark, [pitch(1, events="walk"), pitch(9_000)]), keep=["fetched_at"]), 0)
+    # Made up for the test: the other game's versions are damaged, so reading them would fail.
+    (other_game,) = tmp_path.glob("bucket=35/*.parquet")
+    other_game.write_text("damaged")
+    monkeypatch.setattr(versions, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    correction = normalize(landed(spark, [pitch(1, events="single", fetched_at=LATER)]), keep=["fetched_at"])
+    for _ in range(2):
+        assert rows_of(log.revise(correction, 1), "events", "effect") == [("single", ADDED), ("walk", WITHDRAWN)]
+    assert "FileScan" in plans[0] and not re.search("Python|Pandas|Arrow", plans[0])
+
+
+def test_a_batch_writes_one_file_per_small_month(deliver):
+    rows = [pitch(game, day=day) for game in range(40) for day in ("2019-04-02", "2019-05-02")]
+    assert len(deliver(jobs.DISTINCT_PITCHES, *rows).inputFiles()) == 2
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path, monkeypatch):
+    landed(spark, [pitch(game) for game in range(50)]).repartition(5).write.parquet(str(tmp_path / "feed"))
+    monkeypatch.setattr("ballpark.streaming.replay.BATCH_BYTES", 1)
+    assert replay(spark, jobs.DETAIL, [str(tmp_path / "feed")], str(tmp_path / "job")).count() == 50
+    assert len(list((tmp_path / "job" / "checkpoint" / "commits").glob("[0-9]"))) == 5
+
+
 def test_a_repeated_append_batch_adds_no_rows(deliver, tmp_path):
     deliver(jobs.DETAIL, pitch(), pitch())
     for record in (tmp_path / "job" / "checkpoint" / "commits").iterdir():
