@@ -1,60 +1,48 @@
 """Lasting shifts in how a pitcher throws, as a sign of injury or new mechanics."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballpark.models.scaling import trust
 from ballpark.operators.ranking import first_per_key
 
+# The smallest shift that matters in each measure: mph, rpm and feet.
+SIGNALS = {"release_speed": 1.0, "release_spin_rate": 75.0, "release_pos_x": 0.15, "release_pos_z": 0.15}
 
-class Signal(NamedTuple):
-    """The range in which a measure's readings are believable, and the smallest shift that matters."""
-
-    least: float
-    greatest: float
-    notable: float
-
-
-SIGNALS = {
-    "release_speed": Signal(40, 110, notable=1.0),
-    "release_spin_rate": Signal(500, 3_700, notable=75),
-    "release_pos_x": Signal(-6, 6, notable=0.15),
-    "release_pos_z": Signal(0.5, 8, notable=0.15),
-}
+_SERIES = "PARTITION BY pitcher, measure"
 
 
 def find_shifts(current: DataFrame, min_outings: int = 4, threshold: float = 5.0) -> DataFrame:
-    """Per pitcher and measure, the date that best divides their outings into a before and an after.
+    """For every pitcher and measure, the date that best divides their ``outings`` into a before and an after.
 
-    An outing's level is its mean gap to the pitcher's usual value for each pitch type, so a change of
-    mix is no shift. ``shift`` is the mean level from ``change_date`` on less that before it, and
-    ``score`` its two-sample t statistic. ``is_change`` marks shifts that pass the ``threshold``, are
-    large enough to matter, and still show in the latest outings. Pitchers with fewer than twice
-    ``min_outings`` outings get no row.
+    An outing's level is its median gap to the pitcher's usual value for each pitch type, so a change of
+    mix is no shift; untyped pitches are a type of their own. ``shift`` is the mean level from ``change_date``
+    on less that before it, and ``score`` its two-sample t statistic. ``is_change`` marks shifts that pass the
+    ``threshold``, are large enough to matter, and still show in the latest outings. With fewer than twice
+    ``min_outings`` dated and measured outings, the split is null and ``is_change`` false.
 
-    Pitches are first averaged per day, so the calendar bounds the rows that any window sees.
+    Pitches are first reduced per day, so the calendar bounds the rows that any window sees.
     """
-    pitcher = "PARTITION BY pitcher, measure"
     splits = (
-        _outing_levels(current)
+        _steadied(_outing_levels(current))
         .selectExpr(
             "*",
-            f"row_number() OVER ({pitcher} ORDER BY game_date) - 1 AS outings_before",
-            f"sum(level) OVER ({pitcher} ORDER BY game_date) - level AS sum_before",
-            f"int(count(*) OVER ({pitcher})) AS outings",
-            f"sum(level) OVER ({pitcher}) AS sum_all",
-            f"var_pop(level) OVER ({pitcher}) AS variance",
+            f"int(count(level) OVER ({_SERIES} ORDER BY game_date)) - 1 AS earlier",
+            f"sum(level) OVER ({_SERIES} ORDER BY game_date) - level AS sum_before",
+            f"int(count(level) OVER ({_SERIES})) AS outings",
+            f"sum(level) OVER ({_SERIES}) AS sum_all",
+            f"var_pop(level) OVER ({_SERIES}) AS variance",
         )
-        .selectExpr("*", "outings - outings_before AS outings_after")
-        .selectExpr("*", f"avg(IF(outings_after <= {min_outings}, level, NULL)) OVER ({pitcher}) AS latest")
-        .where(f"least(outings_before, outings_after) >= {max(min_outings, 2)}")
+        .selectExpr("*", f"avg(IF(outings - earlier <= {min_outings}, level, NULL)) OVER ({_SERIES}) AS latest")
         .selectExpr(
             "*",
+            f"level IS NOT NULL AND least(earlier, outings - earlier) >= {max(min_outings, 2)} AS can_split",
+            "IF(can_split, earlier, NULL) AS outings_before",
+            "outings - outings_before AS outings_after",
             "sum_before / outings_before AS before",
             "(sum_all - sum_before) / outings_after - before AS shift",
-            "shift * shift * outings_before * outings_after / outings AS explained",
-            "greatest((outings * variance - explained) / (outings - 2), pow(notable / 100, 2)) AS noise",
+            "shift * shift * outings_before * outings_after / (outings_before + outings_after) AS explained",
+            "greatest(try_divide(outings * variance - explained, outings - 2), pow(notable / 100, 2)) AS noise",
             "sqrt(explained / noise) AS score",
         )
     )
@@ -62,28 +50,44 @@ def find_shifts(current: DataFrame, min_outings: int = 4, threshold: float = 5.0
     return first_per_key(splits, ["pitcher", "measure"], ["score DESC", "game_date"]).selectExpr(
         "pitcher",
         "measure",
-        "game_date AS change_date",
+        "outings",
+        "IF(can_split, game_date, NULL) AS change_date",
         "outings_before",
         "outings_after",
         "shift",
         "score",
-        f"score >= {threshold} AND abs(shift) >= notable AND {lasting} AS is_change",
+        f"can_split AND score >= {threshold} AND abs(shift) >= notable AND {lasting} AS is_change",
     )
 
 
 def _outing_levels(current: DataFrame) -> DataFrame:
-    believable = {name: f"IF({name} BETWEEN {s.least} AND {s.greatest}, {name}, NULL)" for name, s in SIGNALS.items()}
-    rows = ", ".join(f"'{name}', double({s.notable}), count_{name}, sum_{name}" for name, s in SIGNALS.items())
-    same_type = "OVER (PARTITION BY pitcher, measure, pitch_type)"
+    """A ``level`` per pitcher, measure and date; null without a date or a reading."""
+    rows = ", ".join(f"'{name}', {notable}D, count_{name}, median_{name}" for name, notable in SIGNALS.items())
     keys = ("pitcher", "game_date", "pitch_type")
     return (
-        current.dropna(subset=list(keys))
+        current.where("pitcher IS NOT NULL")
         .groupBy(*keys)
-        .agg(*(F.expr(f"{how}({sql}) AS {how}_{name}") for name, sql in believable.items() for how in ("count", "sum")))
-        .selectExpr(*keys, f"stack({len(SIGNALS)}, {rows}) AS (measure, notable, readings, total)")
-        .where("readings > 0")
+        .agg(
+            *(F.expr(f"count({name}) AS count_{name}") for name in SIGNALS),
+            *(F.expr(f"percentile_approx(double({name}), 0.5, 1000) AS median_{name}") for name in SIGNALS),
+        )
+        .selectExpr(*keys, f"stack({len(SIGNALS)}, {rows}) AS (measure, notable, readings, middle)")
         .repartition("pitcher", "measure")
-        .selectExpr("*", f"sum(total) {same_type} / sum(readings) {same_type} AS usual")
+        .selectExpr("*", f"middle - median(middle) OVER ({_SERIES}, pitch_type) AS gap")
         .groupBy("pitcher", "measure", "notable", "game_date")
-        .agg(F.expr("sum(total - readings * usual) / sum(readings) AS level"))
+        .agg(F.expr("IF(game_date IS NULL, NULL, percentile(gap, 0.5, readings)) AS level"))
+    )
+
+
+def _steadied(outings: DataFrame) -> DataFrame:
+    """Draw each level toward the median of its neighbors, the more the wilder it is. That leaves a real step sharp."""
+    measured = f"{_SERIES}, level IS NULL ORDER BY game_date"
+    return (
+        outings.selectExpr(
+            "*",
+            f"percentile_approx(level, 0.5) OVER ({measured} ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS around",
+            f"abs(level - lag(level) OVER ({measured})) AS step",
+        )
+        .selectExpr("*", f"greatest(median(step) OVER ({_SERIES}), notable / 10) AS usual_step")
+        .withColumn("level", F.expr(f"around + (level - around) * {trust('(level - around) / usual_step')}"))
     )

@@ -2,91 +2,86 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballpark.functions.batting import counts_toward
 from ballpark.models.holdout import mark_latest_season
+from ballpark.models.scaling import Scale, robust_scales, trust
 from ballpark.schemas import PITCH_KEY
+from ballpark.sources import files
 from ballpark.sources.parquet import read_table
 from ballpark.sources.scratch import checkpoint_measuring
 
-
-class _Axis(NamedTuple):
-    """A launch measure, cut into cells. Readings outside its range count in the nearest cell."""
-
-    measure: str
-    cell: str
-    cells: int
-    least: float
-    width: float
-    bandwidth: float
-
-    @property
-    def cell_of_ball(self) -> str:
-        place = f"({self.measure} - {self.least}D) / {self.width}D"
-        return f"int(least(greatest({place}, 0), {self.cells - 1})) AS {self.cell}"
-
-
-_AXES = (
-    _Axis("launch_speed", "speed_cell", cells=62, least=0.0, width=2.0, bandwidth=4.0),
-    _Axis("launch_angle", "angle_cell", cells=90, least=-90.0, width=2.0, bandwidth=4.0),
-)
-_CELL = [axis.cell for axis in _AXES]
+_AXES = {"speed_cell": "launch_speed", "angle_cell": "launch_angle"}
+_CELLS_PER_AXIS = 96
+_BANDWIDTH_IN_CELLS = 2
 
 # The overall mean counts as this many balls in every cell, and so fills cells with no ball near.
 _PRIOR_BALLS = 0.02
 
-# No ball flies farther; a longer reading is a fault of the tracking.
-_FARTHEST_FEET = 600
-
 
 @dataclass(frozen=True)
 class ContactSurface:
-    """A kernel-smoothed mean for every cell of a fixed grid over exit speed and launch angle.
+    """A kernel-smoothed mean for every cell of a grid over exit speed and launch angle.
 
-    The grid has 5,580 cells whatever the data, so fitting is one aggregation and scoring a broadcast join.
+    The grid has 9,216 cells whatever the data, so fitting is one aggregation and scoring a broadcast join. Its cells
+    are narrow around the ``scales`` of the training balls and widen outward, so that they cover any reading.
     """
 
+    scales: dict[str, Scale]
     cells: DataFrame
 
     @classmethod
     def fit(cls, balls: DataFrame, target: str) -> ContactSurface:
+        """A ball weighs less the wilder its ``target``."""
+        scales = robust_scales(balls, {**_AXES, target: target})
+        weight = trust(scales.pop(target).deviation(target))
         sums, overall = checkpoint_measuring(
-            balls.groupBy(*(F.expr(axis.cell_of_ball) for axis in _AXES)).agg(
-                F.expr(f"double(sum({target})) AS total"), F.expr(f"double(count({target})) AS weight")
+            balls.groupBy(*map(F.expr, _cells_of_ball(scales))).agg(
+                F.expr(f"sum({target} * {weight}) AS total"), F.expr(f"sum({weight}) AS weight")
             ),
             mean="try_divide(sum(total), sum(weight))",
         )
         for axis in _AXES:
             sums = _blur(sums, axis)
         expected = f"(total + {_PRIOR_BALLS * (overall['mean'] or 0.0)!r}D) / (weight + {_PRIOR_BALLS}D)"
-        return cls(sums.selectExpr(*_CELL, f"{expected} AS expected"))
+        return cls(scales, sums.selectExpr(*_AXES, f"{expected} AS expected"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ContactSurface:
-        return cls(read_table(spark, path, {**dict.fromkeys(_CELL, "int"), "expected": "double"}))
+        scales = json.loads(files.read_text(spark, files.join(path, "scales.json")))
+        cells = read_table(spark, files.join(path, "cells"), {**dict.fromkeys(_AXES, "int"), "expected": "double"})
+        return cls({axis: Scale(*scale) for axis, scale in scales.items()}, cells)
 
     def save(self, path: str) -> ContactSurface:
         """Store the surface at a new path and return the stored copy."""
-        self.cells.write.parquet(path)
+        self.cells.write.parquet(files.join(path, "cells"))
+        files.write_text(self.cells.sparkSession, files.join(path, "scales.json"), json.dumps(self.scales))
         return self.load(self.cells.sparkSession, path)
 
     def score(self, balls: DataFrame) -> DataFrame:
         """Add ``expected`` to each ball; it is null only if the surface was fitted on nothing."""
-        placed = balls.selectExpr("*", *(axis.cell_of_ball for axis in _AXES))
-        return placed.join(F.broadcast(self.cells), _CELL, "left").drop(*_CELL)
+        placed = balls.selectExpr("*", *_cells_of_ball(self.scales))
+        return placed.join(F.broadcast(self.cells), list(_AXES), "left").drop(*_AXES)
+
+
+def _cells_of_ball(scales: dict[str, Scale]) -> list[str]:
+    return [
+        f"int(rint((atan({scales[axis].deviation(measure)} / 2) / pi() + 0.5) * {_CELLS_PER_AXIS - 1})) AS {axis}"
+        for axis, measure in _AXES.items()
+    ]
 
 
-def _blur(sums: DataFrame, axis: _Axis) -> DataFrame:
+def _blur(sums: DataFrame, axis: str) -> DataFrame:
     """Share each cell's sums along one axis with Gaussian weights."""
-    closeness = f"exp(-0.5 * pow((near - {axis.cell}) * {axis.width / axis.bandwidth}D, 2))"
+    closeness = f"exp(-0.5 * pow((near - {axis}) / {_BANDWIDTH_IN_CELLS}, 2))"
     return (
-        sums.selectExpr("*", f"explode(sequence(0, {axis.cells - 1})) AS near")
-        .groupBy(*(F.expr(f"near AS {cell}" if cell == axis.cell else cell) for cell in _CELL))
+        sums.selectExpr("*", f"explode(sequence(0, {_CELLS_PER_AXIS - 1})) AS near")
+        .groupBy(*(F.expr(f"near AS {cell}" if cell == axis else cell) for cell in _AXES))
         .agg(F.expr(f"sum(total * {closeness}) AS total"), F.expr(f"sum(weight * {closeness}) AS weight"))
     )
 
@@ -109,5 +104,6 @@ def impute_distances(current: DataFrame) -> DataFrame:
     shown = (*PITCH_KEY, "season", "hit_distance_sc")
     balls = mark_latest_season(batted_balls(current).select(*shown, "launch_speed", "launch_angle"))
     teaches = "NOT is_latest AND hit_distance_sc IS NOT NULL"
-    model = ContactSurface.fit(balls.where(teaches), f"least(greatest(hit_distance_sc, 0), {_FARTHEST_FEET})")
-    return model.score(balls.where(f"NOT ({teaches})")).selectExpr(*shown, "expected AS predicted_distance")
+    model = ContactSurface.fit(balls.where(teaches), "hit_distance_sc")
+    scored = model.score(balls.where(f"NOT ({teaches})"))
+    return scored.selectExpr(*shown, "IF(expected < 0, 0D, expected) AS predicted_distance")

@@ -1,18 +1,16 @@
 """Telling pitches apart by their flight, with the feed's labels and without them."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballpark.concurrency import run_together
 from ballpark.models.holdout import mark_latest_season
-from ballpark.models.scaling import standardize
+from ballpark.models.kmeans import fit_centers
+from ballpark.models.scaling import robust_scales, trust
 from ballpark.schemas import PITCH_KEY
 from ballpark.sources.scratch import checkpoint_measuring
 
@@ -26,14 +24,6 @@ SHAPE = {
     "run": "IF(release_pos_x < 0, -pfx_x, pfx_x)",
 }
 
-# The classifier holds each feature within these bounds, so that a wild reading cannot blur a pitch type.
-_BELIEVABLE = {"speed": (40, 110), "spin": (0, 4_000), "rise": (-4, 4), "run": (-4, 4)}
-
-_CELLS_PER_DEVIATION = 4
-_REMOTE_DEVIATIONS = 6
-_REAL_SHARE = 0.01
-_STARTS = 3
-
 
 def tracked(pitches: DataFrame) -> DataFrame:
     """The pitches whose flight is fully measured."""
@@ -41,17 +31,21 @@ def tracked(pitches: DataFrame) -> DataFrame:
 
 
 def fit_pitch_types(pitches: DataFrame) -> PipelineModel | None:
-    """A Gaussian naive Bayes model of ``pitch_type`` from shape, or None if no pitch is labelled."""
+    """A Gaussian naive Bayes model of ``pitch_type`` from shape, or None if no pitch is labelled.
+
+    A pitch weighs less the wilder its readings, so that it cannot blur its type.
+    """
     labelled = _with_shape(pitches.where("pitch_type IS NOT NULL"))
     labels = StringIndexer(inputCol="pitch_type", outputCol="label", stringOrderType="alphabetAsc").fit(labelled)
     if not labels.labels:
         return None
     stages = [
         VectorAssembler(inputCols=list(SHAPE), outputCol="features"),
-        NaiveBayes(modelType="gaussian", rawPredictionCol="", probabilityCol=""),
+        NaiveBayes(modelType="gaussian", weightCol="trust", rawPredictionCol="", probabilityCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels),
     ]
-    return Pipeline(stages=stages).fit(labels.transform(labelled))
+    weight = trust(*(scale.deviation(name) for name, scale in robust_scales(labelled, SHAPE).items()))
+    return Pipeline(stages=stages).fit(labels.transform(labelled).withColumn("trust", F.expr(weight)))
 
 
 def predict_pitch_types(model: PipelineModel, pitches: DataFrame) -> DataFrame:
@@ -72,8 +66,17 @@ def label_latest_season(current: DataFrame, model_path: str) -> DataFrame:
 
 def pitch_families(current: DataFrame, families: int = 7) -> DataFrame:
     """Give each pitch a ``cluster`` by k-means on its standardized shape, numbered from the fastest family."""
-    shapes = standardize(tracked(current), SHAPE, keep=list(PITCH_KEY))
-    gaps = (f"struct({_squared_gap(center)}, {number})" for number, center in enumerate(_fit_centers(shapes, families)))
+    measured, deviations = checkpoint_measuring(
+        _with_shape(current).select(*PITCH_KEY, *SHAPE), **{name: f"stddev_pop({name})" for name in SHAPE}
+    )
+    usual = robust_scales(measured, {name: name for name in SHAPE})
+    # Distances are the same around the median as around the mean, but a wild reading cannot drown them in rounding.
+    standard = {name: scale._replace(spread=deviations[name] or 1.0) for name, scale in usual.items()}
+    shapes = measured.selectExpr(*PITCH_KEY, *(f"{standard[name].deviation(name)} AS {name}" for name in SHAPE))
+    in_spreads = {name: f"{name} * {standard[name].spread / usual[name].spread!r}D" for name in SHAPE}
+    centers = fit_centers(shapes, in_spreads, families)
+
+    gaps = (f"struct({_squared_gap(center)}, {number})" for number, center in enumerate(centers))
     assigned = shapes.selectExpr("*", f"array_min(array({', '.join(gaps)})).col2 AS center")
     speeds = assigned.groupBy("center").agg(F.expr("avg(speed) AS speed")).collect()
     fastest_first = F.lit([row.center for row in sorted(speeds, key=lambda row: (-row.speed, row.center))])
@@ -81,33 +84,9 @@ def pitch_families(current: DataFrame, families: int = 7) -> DataFrame:
     return assigned.select(*PITCH_KEY, cluster.alias("cluster"))
 
 
-def _fit_centers(shapes: DataFrame, families: int) -> list[Sequence[float]]:
-    """The best centers of a few k-means starts.
-
-    They are fitted on cells a quarter deviation wide, weighted by their pitches, so the iterations
-    never touch the pitches themselves. Wild readings fill many remote cells and would draw the
-    starting centers to them; such a cell takes part only if it holds a real share of the spread.
-    """
-    middle = [0.0] * len(SHAPE)
-    places = (F.expr(f"floor({name} * {_CELLS_PER_DEVIATION}) AS {name}_cell") for name in SHAPE)
-    cells, found = checkpoint_measuring(
-        shapes.groupBy(*places).agg(F.expr("count(*) AS pitches"), *(F.avg(name).alias(name) for name in SHAPE)),
-        spread=f"coalesce(sum(pitches * {_squared_gap(middle)}), 0)",
-    )
-    is_near = f"{_squared_gap(middle)} <= {_REMOTE_DEVIATIONS**2}"
-    cells = cells.where(f"{is_near} OR pitches * {_squared_gap(middle)} >= {_REAL_SHARE * found['spread']}D")
-    if cells.count() < 2:
-        return [middle]
-    cells = VectorAssembler(inputCols=list(SHAPE), outputCol="features").transform(cells)
-    starts = {seed: partial(KMeans(k=families, weightCol="pitches", seed=seed).fit, cells) for seed in range(_STARTS)}
-    fits = run_together(shapes.sparkSession, starts).values()
-    return min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
-
-
 def _squared_gap(center: Sequence[float]) -> str:
     return "(" + " + ".join(f"pow({name} - {float(at)!r}D, 2)" for name, at in zip(SHAPE, center)) + ")"
 
 
 def _with_shape(pitches: DataFrame) -> DataFrame:
-    held = (f"least(greatest({SHAPE[name]}, {low}), {high}) AS {name}" for name, (low, high) in _BELIEVABLE.items())
-    return tracked(pitches).selectExpr("*", *held)
+    return tracked(pitches).selectExpr("*", *(f"double({sql}) AS {name}" for name, sql in SHAPE.items()))

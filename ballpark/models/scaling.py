@@ -1,6 +1,7 @@
 """Putting features of different units on one scale."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -22,3 +23,34 @@ def standardize(rows: DataFrame, features: Mapping[str, str], keep: list[str]) -
         return f"({name} - {found[f'avg_{name}']!r}D) / {found[f'stddev_pop_{name}']!r}D"
 
     return values.selectExpr(*keep, *(f"{score(name)} AS {name}" for name in features))
+
+
+class Scale(NamedTuple):
+    """The middle of a feature and the width of its usual values, both unmoved by wild readings."""
+
+    median: float
+    spread: float
+
+    def deviation(self, value: str) -> str:
+        """SQL for how many spreads the value lies from the median."""
+        return f"(({value}) - {self.median!r}D) / {self.spread!r}D"
+
+
+def robust_scales(rows: DataFrame, features: Mapping[str, str]) -> dict[str, Scale]:
+    """Each SQL feature's scale. The spread is the range of the middle half, or of more values if those are equal."""
+    shares = "array(0, 0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 1)"
+    found = rows.selectExpr(*(f"percentile_approx(double({sql}), {shares})" for sql in features.values())).first()
+
+    def scale(quantiles: list[float]) -> Scale:
+        ranges = (high - low for low, high in zip(quantiles[3::-1], quantiles[5:]))
+        return Scale(quantiles[4], next(filter(None, ranges), 1.0))
+
+    return {name: scale(quantiles) if quantiles else Scale(0.0, 1.0) for name, quantiles in zip(features, found)}
+
+
+def trust(*deviations: str) -> str:
+    """SQL for a reading's weight in a fit: nearly 1 within two spreads, and falling faster than its error grows.
+
+    So no reading is dropped or altered, and yet none, however wild, can pull a mean or a variance far.
+    """
+    return f"1 / (1 + {' + '.join(f'pow({deviation} / 5, 4)' for deviation in deviations)})"

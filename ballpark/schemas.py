@@ -82,7 +82,7 @@ HISTORY_MANAGERS: Schema = {
     "teamid": "string",
     **dict.fromkeys(("g", "w", "l"), "bigint"),
 }
-HISTORY_PEOPLE: Schema = dict.fromkeys(("playerid", "namefirst", "namelast"), "string")
+HISTORY_PEOPLE: Schema = {**dict.fromkeys(("playerid", "namefirst", "namelast"), "string"), "birthyear": "int"}
 RUN_MANIFESTS: Schema = dict.fromkeys(("manifest_path", "dataset_prefix", "snapshot_id", "body"), "string")
 
 GAME_CONTEXT: Schema = {

@@ -13,10 +13,11 @@ from ballpark.errors import InvalidOptions, MissingColumns
 from ballpark.functions.coercion import coerce
 from ballpark.sources import files
 from ballpark.sources.downloads import accepted_lines, parse_downloads, read_download_files
+from ballpark.sources.parquet import empty_table
 
 TABLES = (
     "pitch_feed", "pitch_refetch", "pitch_downloads", "hist_batting", "hist_managers", "hist_people",
-    "id_mapping", "run_manifests",
+    "id_mapping", "run_manifests", "pitch_releases",
 )
 FEED_FORMATS = ("landed", "parquet", "csv")
 
@@ -65,6 +66,13 @@ class Sources:
             return _with_window(self.spark.read.parquet(path, mergeSchema=True))
         return self._read_declared("pitch_feed", schemas.LANDED_PITCHES)
 
+    @cached_property
+    def releases(self) -> DataFrame:
+        """Release readings of pitchers outside the feed, as landed pitches. The table is optional."""
+        if "pitch_releases" not in self.paths or not files.exists(self.spark, self.path("pitch_releases")):
+            return empty_table(self.spark, schemas.LANDED_PITCHES)
+        return self._read_declared("pitch_releases", schemas.LANDED_PITCHES)
+
     @cached_property
     def downloads(self) -> DataFrame:
         return self._read_declared("pitch_downloads", schemas.DOWNLOADS)
@@ -83,7 +91,7 @@ class Sources:
 
     @cached_property
     def people(self) -> DataFrame:
-        return self._read_checked("hist_people", schemas.HISTORY_PEOPLE)
+        return self._read_checked("hist_people", schemas.HISTORY_PEOPLE, optional=("birthyear",))
 
     @cached_property
     def crosswalk(self) -> DataFrame:

@@ -12,7 +12,6 @@ import pyarrow.parquet as pq
 from ballpark import schemas
 from ballpark.operators.joins import HOT_KEY_SAMPLE_SETTING
 from ballpark.queries import definitions
-from ballpark.sources.landed import TABLES
 
 # Makes small tables take the paths of large ones: no broadcasts, salted hot keys and many partitions.
 AS_IF_LARGE = {
@@ -102,7 +101,7 @@ def read_source(folder: str, table: str) -> list[dict]:
 def defined(folder: str, name: str) -> pa.Table:
     """The result of a SQL definition over the folder's tables."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in SOURCE_SCHEMAS:
             path = Path(folder) / f"{table}.parquet"
             connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(definitions.statement(name)))

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from ballpark.operators.history import batting_lines, player_season_counts
 from ballpark.queries import analysis, models, presets
 from ballpark.schemas import PITCH_KEY, PITCHES
 from ballpark.sources.landed import Sources
-from tests.support import assert_same_rows, defined, frame, rows_of
+from tests.support import assert_same_rows, defined, frame, pitch, rows_of, write_sources
 
 KEY = list(PITCH_KEY)
 
@@ -129,15 +130,15 @@ def test_stored_pitch_type_model_scores_alike_and_ignores_the_latest_labels(spar
     assert first.where("predicted_type = 'new'").isEmpty()
 
 
-def test_pitch_families_are_tight_and_ordered_by_speed(spark, data_dir, current):
+def assert_tight_families(current: pd.DataFrame, found: pd.DataFrame) -> None:
     eligible = current.dropna(subset=list(pitch_shapes.FLIGHT))
-    found = table(models.pitch_shape_clusters(spark, data_dir))
     assert keys_of(found) == keys_of(eligible)
     rows = eligible.merge(found, on=KEY)
     shapes = rows[["release_speed", "release_spin_rate", "pfx_z"]].assign(
         run=rows.pfx_x.where(rows.release_pos_x >= 0, -rows.pfx_x)
     )
-    shapes = (shapes.astype(float) - shapes.mean()) / shapes.std()
+    shapes = shapes.astype(float)
+    shapes = (shapes - shapes.mean()) / shapes.std()
     means = shapes.groupby(rows.cluster).mean()
     gaps = np.square(shapes.to_numpy()[:, None] - means.to_numpy()).sum(axis=2)
     assert list(means.index) == [1, 2, 3, 4, 5, 6, 7]
@@ -146,6 +147,23 @@ def test_pitch_families_are_tight_and_ordered_by_speed(spark, data_dir, current)
     assert gaps[np.arange(len(rows)), rows.cluster - 1].sum() < 0.2 * np.square(shapes.to_numpy()).sum()
 
 
+def test_pitch_families_are_tight_and_ordered_by_speed(spark, data_dir, current):
+    assert_tight_families(current, table(models.pitch_shape_clusters(spark, data_dir)))
+
+
+@pytest.mark.parametrize("damage", ["many wild readings", "one absurd pitch"])
+def test_pitch_families_stay_tight_among_wild_readings(spark, current, damage):
+    dice = np.random.default_rng(0)
+    pitches = current.dropna(subset=list(pitch_shapes.FLIGHT))[[*KEY, *pitch_shapes.FLIGHT]].reset_index(drop=True)
+    # Made up for the test: readings that the tracking got badly wrong.
+    if damage == "one absurd pitch":
+        pitches.loc[0, ["release_speed", "release_spin_rate", "pfx_x", "pfx_z"]] = 1e9
+    else:
+        pitches.loc[:99, "release_speed"] = dice.uniform(400, 900, 100).astype(np.float32)
+        pitches.loc[100:199, "release_spin_rate"] = dice.uniform(20_000, 40_000, 100).astype(np.float32)
+    assert_tight_families(pitches, table(pitch_shapes.pitch_families(spark.createDataFrame(pa.table(pitches)))))
+
+
 def test_hit_probabilities_beat_the_base_rate_on_an_unseen_season(spark, data_dir, current):
     balls = current.dropna(subset=["events", "bb_type", "launch_speed", "launch_angle"])
     is_latest = balls.season == balls.season.max()
@@ -246,12 +264,26 @@ def test_only_lasting_shifts_count_as_changes(spark):
                     "pitch_type": "CU" if number < curves else "FF",
                     "release_speed": 0.0 if wild else speed,
                 })
-    found = table(change_points.find_shifts(frame(spark, rows, **PITCHES))).set_index("pitcher")
+    shifts = change_points.find_shifts(frame(spark, rows, **PITCHES))
+    found = table(shifts.where("measure = 'release_speed'")).set_index("pitcher")
     assert found.is_change.to_dict() == {1: True, 2: False, 3: False, 4: False}
     assert found.change_date[1] == opening + timedelta(days=60)
     assert found["shift"][1] == pytest.approx(-3, abs=0.2)
 
 
+def test_every_pitcher_is_reported_and_untyped_pitches_and_wild_outings_count(spark, tmp_path):
+    speeds = [90, 90.2, 89.8, 1080, 90.1, 89.9, 90, 90.1, 85, 85.1, 84.9, 85.2, 84.8, 85]
+    rows = [pitch(n, day=f"2019-04-{n:02d}", pitch_type=None, release_speed=str(v)) for n, v in enumerate(speeds, 1)]
+    rows += [pitch(50, pitcher=901), pitch(51, pitcher=902, game_date=None), pitch(52, pitcher=None)]
+    found = models.pitcher_change_points(spark, write_sources(tmp_path, pitch_feed=rows)).toArrow()
+    assert found.num_rows == 3 * len(change_points.SIGNALS)
+    assert rows_of(found, "measure", "pitcher", "outings", "change_date", "shift", "is_change")[6:9] == [
+        ("release_speed", 900, 14, date(2019, 4, 9), pytest.approx(-5, abs=0.1), True),
+        ("release_speed", 901, 1, None, None, False),
+        ("release_speed", 902, 0, None, None, False),
+    ]
+
+
 def test_distinct_estimates_are_within_three_percent(spark, data_dir, pitches):
     found = table(analysis.approx_distinct_rollup(spark, data_dir))
     assert found.level.value_counts().to_dict() == {
