@@ -5,6 +5,7 @@ INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 # Spark's own casts also accept hexadecimal, type suffixes and words such as "Infinity".
 _DECIMAL = r"r'^ *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z'"
 _WHOLE = r"r'^ *+[+-]?[0-9]++(\.0*+)? *+\z'"
+_ZERO = r"r'^ *+[+-]?(0++\.?0*+|\.0++)([eE][+-]?[0-9]++)? *+\z'"
 _ISO_DATE = r"r'^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z'"
 
 
@@ -33,10 +34,17 @@ def whole_number(value: str, found: str, wanted: str) -> str:
     if _is_number(found):
         return f"CASE WHEN {value} % 1 = 0 THEN try_cast({value} AS {wanted}) END"
     text = f"CAST({value} AS string)"
-    # Plain digits bypass the double, which cannot hold every 64-bit id.
+    # A double cannot hold every 64-bit id, so the digits decide: the exponent must move the point past the last
+    # one that is not zero.
+    mantissa = f"substring_index(lower({text}), 'e', 1)"
+    last_digit = f"length(trim(TRAILING '0 ' FROM replace({mantissa}, '.', '')))"
+    point = f"length(substring_index({mantissa}, '.', 1))"
+    exponent = f"coalesce(try_cast(substring({text}, length({mantissa}) + 2) AS double), 0)"
     return (
         f"CASE WHEN {text} RLIKE {_WHOLE} THEN try_cast(substring_index({text}, '.', 1) AS {wanted}) "
-        f"WHEN {text} RLIKE {_DECIMAL} THEN {whole_number(f'try_cast({text} AS double)', 'double', wanted)} END"
+        f"WHEN {text} RLIKE {_ZERO} THEN {wanted}(0) "
+        f"WHEN {text} RLIKE {_DECIMAL} AND {last_digit} - {point} <= {exponent} "
+        f"THEN try_cast(try_cast({text} AS decimal(19, 0)) AS {wanted}) END"
     )
 
 

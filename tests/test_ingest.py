@@ -22,18 +22,18 @@ APRIL = date(2019, 4, 1)
 
 
 def test_text_columns_are_typed_and_unknown_ones_dropped(spark):
-    raw = {"game_date": "2024-03-28", "game_pk": "746321", "zone": "5.0", "release_speed": "95.5", "month": "3"}
+    raw = {"game_date": "2017-03-09", "game_pk": "5150", "zone": "5.0", "release_speed": "87.25", "month": "3"}
     raw |= {"inning_topbot": "Top", "home_team": "HOM", "away_team": "AWY", "pitch_name": "Four-seamer"}
     result = normalize(frame(spark, [raw], **dict.fromkeys(raw, "string")))
     assert result.dtypes == list(PITCHES.items())
     filled = {name: value for name, value in result.first().asDict().items() if value is not None}
     assert filled == {
-        "game_date": date(2024, 3, 28),
-        "game_pk": 746321,
+        "game_date": date(2017, 3, 9),
+        "game_pk": 5150,
         "month": "03",
         "batting_team": "AWY",
         "zone": 5,
-        "release_speed": 95.5,
+        "release_speed": 87.25,
     }
 
 
@@ -44,6 +44,16 @@ def test_ids_given_as_text_keep_all_64_bits(spark):
         "9223372036854775808": None,
         "5.002e9": 5_002_000_000,
         "1e999999999": None,
+        "9223372036854775808e0": None,
+        "-92233720368547758.08E+2": -(2**63),
+        "9007199254740993e0": 2**53 + 1,
+        "5.00000000000000000001": None,
+        "1e-400": None,
+        "1e-999999999": None,
+        "1200e-2": 12,
+        "1250e-2": None,
+        " .5e1 ": 5,
+        "-0.0e99999999999": 0,
         "12.5": None,
         "1,000": None,
     }
