@@ -1,10 +1,12 @@
 """Chains of members that share groups, followed without ever pairing up the members of a group."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.operators.joins import Lookup
-from ballpark.sources.scratch import checkpoint, stage
+from ballpark.sources.scratch import checkpoint, staging
 
 
 def connected_members(links: DataFrame, member: str, group: str) -> DataFrame:
@@ -19,17 +21,16 @@ def connected_members(links: DataFrame, member: str, group: str) -> DataFrame:
         .join_to(links, [group])
         .selectExpr(f"{member} AS high", "low")
     )
-    while True:
-        # Written tables, unlike checkpoints, also reset the size estimates that self-joins keep squaring.
-        edges = stage(edges.where("high <> low").distinct(), "edges")
-        ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
-        nodes = Lookup.of(
-            ends.groupBy("node").agg(F.expr("min(other) AS least"), F.expr("count(*) AS degree")).where("least < node"),
-            unsettled="count_if(degree > 1)",
-        )
-        if not nodes.measures["unsettled"]:
-            return edges.selectExpr(f"high AS {member}", "low AS component")
-        edges = _small_star(_large_star(edges, nodes))
+    with staging(links.sparkSession, "edges") as stage:
+        while True:
+            # Written tables, unlike checkpoints, also reset the size estimates that self-joins keep squaring.
+            edges = stage(edges.where("high <> low").distinct())
+            ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
+            nodes = ends.groupBy("node").agg(F.expr("min(other) AS least"), F.expr("count(*) AS degree"))
+            nodes = Lookup.of(nodes.where("least < node"), unsettled="count_if(degree > 1)")
+            if not nodes.measures["unsettled"]:
+                return nodes.table.selectExpr(f"node AS {member}", "least AS component")
+            edges = _small_star(_large_star(edges, nodes))
 
 
 def _large_star(edges: DataFrame, nodes: Lookup) -> DataFrame:
@@ -51,25 +52,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def steps_from(links: DataFrame, member: str, group: list[str], start: str) -> DataFrame:
     """Each reachable member's ``distance`` from ``start``, where sharing a group is one step.
 
-    A breadth-first search over the groups, one pass over the distinct links per level. The links stay
-    sorted by member, so stepping from a member's reached groups to their others needs no shuffle.
+    A breadth-first search over the groups that expands only its frontier. The links stay sorted by member, so
+    a level shuffles nothing but the members and groups that the frontier touches.
     """
     links = checkpoint(links.select(member, *group).distinct())
     is_start = F.col(member) == F.lit(start)
-    reached = Lookup.of(links.where(is_start).selectExpr(*group, "1 AS steps"))
+    levels = [Lookup.of(links.where(is_start).select(*group))]
     by_member = links.repartition(max(links.rdd.getNumPartitions(), 1), member).sortWithinPartitions(member).persist()
     try:
-        known = 0
-        while reached.measures["rows"] > known:
-            known = reached.measures["rows"]
-            reached = Lookup.of(
-                reached.join_to(by_member, group, "left")
-                .selectExpr(*group, f"least(steps, min(steps) OVER (PARTITION BY {member}) + 1) AS steps")
-                .where("steps IS NOT NULL")
-                .groupBy(*group)
-                .agg(F.expr("min(steps) AS steps"))
-            )
+        while levels[-1].measures["rows"]:
+            members = levels[-1].join_to_few(by_member, group).select(member)
+            touched = by_member.join(members.hint("merge"), member, "semi").selectExpr(*group, "true AS is_new")
+            # A group next to the frontier is new, or else lies on the frontier or one level before it.
+            known = (level.table.selectExpr("*", "false") for level in levels[-2:])
+            groups = reduce(DataFrame.union, known, touched).groupBy(*group).agg(F.expr("min(is_new) AS is_new"))
+            levels.append(Lookup.of(groups.where("is_new").drop("is_new")))
     finally:
         by_member.unpersist()
+    numbered = (level.table.withColumn("steps", F.lit(steps)) for steps, level in enumerate(levels, start=1))
     distance = F.when(is_start, 0).otherwise(F.min("steps"))
+    reached = Lookup.of(reduce(DataFrame.union, numbered))
     return reached.join_to(links, group).groupBy(member).agg(distance.alias("distance"))

@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ballpark.operators.joins import Lookup
+from ballpark.operators.joins import Lookup, null_safe_join
 from ballpark.operators.ranking import top_per_key
-from ballpark.sources.scratch import checkpoint_measuring
+from ballpark.sources.scratch import checkpoint, checkpoint_measuring
 
 _CURVE_BITS = 60
 _CURVE_REACH = 8.0
 _FINEST_LEVEL = -24
+_WIDENING = 4
 
 
 def nearest_neighbors(points: DataFrame, ids: Sequence[str], axes: Sequence[str], k: int) -> DataFrame:
@@ -21,25 +23,43 @@ def nearest_neighbors(points: DataFrame, ids: Sequence[str], axes: Sequence[str]
 
     Points that are close on a space-filling curve give each point a radius that surely holds ``k``
     neighbors. The point then looks only in the cells, on a grid sized to that radius, that the radius
-    touches. Dense regions thus use fine grids and sparse ones coarse grids, and nothing is missed.
+    touches. Dense regions thus use fine grids and sparse ones coarse grids, and nothing is missed. A point
+    with too few others beside it on the curve starts from a typical radius, and widens it until it has enough.
     """
-    others = [f"other_{name}" for name in ids]
-    points, found = checkpoint_measuring(_curve_neighbors(points, ids, axes, k), reach=f"max({_length(axes)})")
-    everywhere = 2 * (found["reach"] or 0.0) + 1
-    points = points.selectExpr("*", f"coalesce(get(nearby, {k - 1}).distance, {everywhere}D) * (1 + 1e-9) AS radius")
-
+    points, found = checkpoint_measuring(
+        _curve_neighbors(points, ids, axes, k).selectExpr("*", f"get(nearby, {k - 1}).distance * (1 + 1e-9) AS radius"),
+        reach=f"max({_length(axes)})",
+        typical="exp(avg(ln(radius)))",
+        unsure="count_if(radius IS NULL)",
+    )
+    residents = _enough_per_place(points, ids, axes, k)
     # Where many points coincide, the curve has already found neighbors that cannot be bettered.
-    coinciding = points.where("radius = 0").selectExpr(*ids, "inline(nearby)")
+    candidates = points.where("radius = 0").selectExpr(*ids, "inline(nearby)")
+    candidates = candidates.union(_within_radius(points.where("radius > 0"), residents, ids, axes))
 
-    probes = Lookup.of(_cells_in_reach(points.where("radius > 0"), ids, axes), levels="collect_set(level)")
-    residents = _home_cells(_enough_per_place(points, ids, axes, k), ids, axes, probes.measures["levels"] or [0])
-    within_radius = (
-        probes.join_to(residents, ["cell"])
+    order = candidates.columns[len(ids) :]
+    everywhere = 2 * (found["reach"] or 0.0) + 1
+    waiting, count, radius = points.where("radius IS NULL"), found["unsure"], found["typical"] or everywhere / _WIDENING
+    while count and radius < _WIDENING * everywhere:
+        near = _within_radius(waiting.withColumn("radius", F.lit(radius)), residents, ids, axes)
+        near = checkpoint(top_per_key(near, ids, order, k))
+        served = near.where(f"position = {k if radius < everywhere else 1}").select(*ids)
+        candidates = candidates.union(null_safe_join(near, served, ids, "semi").drop("position"))
+        waiting, left = checkpoint_measuring(null_safe_join(waiting, served, ids, "anti"), rows="count(*)")
+        count, radius = left["rows"], radius * _WIDENING
+    return top_per_key(candidates, ids, order, k, "neighbor_rank")
+
+
+def _within_radius(points: DataFrame, residents: DataFrame, ids: Sequence[str], axes: Sequence[str]) -> DataFrame:
+    """Each point with the ``residents`` of other owners that lie within its ``radius``."""
+    others = [f"other_{name}" for name in ids]
+    probes = Lookup.of(_cells_in_reach(points, ids, axes), levels="collect_set(level)")
+    return (
+        probes.join_to_few(_home_cells(residents, ids, axes, probes.measures["levels"] or [0]), ["cell"])
         .selectExpr("*", f"{_length([f'{axis} - other_{axis}' for axis in axes])} AS distance")
         .where(f"distance <= radius AND NOT {ids[0]} <=> {others[0]}")
         .select(*ids, "distance", *others)
     )
-    return top_per_key(within_radius.union(coinciding), ids, ["distance", *others], k, "neighbor_rank")
 
 
 def _curve_neighbors(points: DataFrame, ids: Sequence[str], axes: Sequence[str], k: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ballpark.operators.joins import Lookup
 from ballpark.operators.normalize import normalize, working_columns
 from ballpark.operators.versions import COMPLETE_KEY
-from ballpark.schemas import APPEARANCE_KEY, MEASURES, MONTH_KEY, PITCH_KEY
+from ballpark.schemas import MEASURES, MONTH_KEY, PITCH_KEY
 
 _TEXT_NUMBERS = ("zone", "release_speed", "launch_speed")
 _CHECKED = (*PITCH_KEY, *MONTH_KEY, "game_date", "balls", "strikes", "outs_when_up", "batter", "batting_team")
@@ -48,7 +48,7 @@ def with_reasons(landed: DataFrame) -> DataFrame:
     broken = ", ".join(f"IF({condition}, '{rule}', NULL)" for rule, condition in RULES.items())
     return (
         Lookup.of(repeated)
-        .join_to(checked, list(clean_key.values()), "left")
+        .join_to_few(checked, list(clean_key.values()), "left")
         .selectExpr(*landed.columns, f"nullif(concat_ws(',', {broken}), '') AS reasons")
     )
 
@@ -67,27 +67,30 @@ def profile_measures(pitches: DataFrame) -> DataFrame:
 
 
 def find_gaps(pitches: DataFrame) -> DataFrame:
-    """Games whose numbering shows that turns or pitches never arrived, or that have turns without an outcome.
+    """Per game and month, the turns and pitches that the numbering shows never to have arrived.
 
-    ``window_label`` is the last month that delivered any of the game, and so the one to download again.
+    ``window_label`` is the month to download again: the one that delivered the pitches around the gap. If a game was
+    suspended right there, these came in two months, and ``until_label`` names the later. A turn that merely has no
+    outcome is no gap, since an inning can end that way.
     """
-    turns = (
+    playing_order = "OVER (PARTITION BY game_pk ORDER BY at_bat_number, pitch_number)"
+    return (
         pitches.where("game_pk IS NOT NULL AND at_bat_number > 0 AND pitch_number > 0")
-        .groupBy(*APPEARANCE_KEY)
-        .agg(
-            F.expr("max(pitch_number) - count(DISTINCT pitch_number) AS lost"),
-            F.expr("count(events) = 0 AS is_open"),
-            F.expr("max(make_date(season, month, 1)) AS delivered"),
+        .groupBy(*PITCH_KEY)
+        .agg(F.expr("min(make_date(season, month, 1)) AS delivered"))
+        .selectExpr("*", f"lag(struct(at_bat_number, pitch_number, delivered)) {playing_order} AS before")
+        .selectExpr(
+            "game_pk",
+            "least(before.delivered, delivered) AS earliest",
+            "greatest(before.delivered, delivered) AS latest",
+            "at_bat_number - coalesce(before.at_bat_number, 0) AS turns_on",
+            "pitch_number - IF(turns_on = 0, before.pitch_number, 0) AS pitches_on",
         )
-    )
-    return (
-        turns.groupBy("game_pk")
+        .where("turns_on > 1 OR pitches_on > 1")
+        .groupBy("game_pk", F.expr("date_format(earliest, 'yyyy-MM') AS window_label"))
         .agg(
-            F.expr("date_format(max(delivered), 'yyyy-MM') AS window_label"),
-            F.expr("count(*) AS turns"),
-            F.expr("max(at_bat_number) - count(*) AS lost_turns"),
-            F.expr("sum(lost) AS lost_pitches"),
-            F.expr("count_if(is_open) AS turns_without_outcome"),
+            F.expr("date_format(max(latest), 'yyyy-MM') AS until_label"),
+            F.expr("sum(greatest(turns_on - 1, 0)) AS lost_turns"),
+            F.expr("sum(pitches_on - 1) AS lost_pitches"),
         )
-        .where("lost_turns + lost_pitches + turns_without_outcome > 0")
     )

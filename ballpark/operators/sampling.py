@@ -5,21 +5,26 @@ from pyspark.sql import functions as F
 
 from ballpark.errors import InvalidOptions
 from ballpark.functions.hashing import row_hash, uniform
-from ballpark.operators.joins import null_safe_join
+from ballpark.operators.joins import Lookup, null_safe_join
 from ballpark.operators.ranking import top_per_key
 from ballpark.schemas import MONTH_KEY
 
+_ROW = ("identity", "second_hash")
+
 
 def sample_per_month(pitches: DataFrame, cap: int = 20_000, seed: int = 42) -> DataFrame:
     """Draw ``min(rows, cap)`` rows from each month without replacement, adding the month's ``window_rows``.
 
     Every row gets a lottery ticket from the seed and its own values, and the lowest tickets win, so
     the order and splitting of the input play no role. Tickets are first counted in bands, which shows
-    exactly where each month's cut falls; only the rows up to that band are sorted together.
+    exactly where each month's cut falls; only the tickets up to that band are sorted together. A 128-bit
+    hash stands for each row meanwhile, and a second scan fetches the winners.
     """
     if cap < 1:
         raise InvalidOptions("The sample cap must be at least 1")
-    tickets = _deal_tickets(pitches, cap, seed).selectExpr("*", "floor(4 * log2(ticket)) AS band")
+    hashes = (f"{row_hash(pitches.columns, salt)} AS {name}" for name, salt in zip(_ROW, (seed, ~seed)))
+    hashed = pitches.selectExpr("*", *hashes)
+    tickets = _deal_tickets(hashed, cap).selectExpr("*", "floor(4 * log2(ticket)) AS band")
     month = "PARTITION BY season, month"
     winning_bands = (
         tickets.groupBy(*MONTH_KEY, "band")
@@ -34,11 +39,20 @@ def sample_per_month(pitches: DataFrame, cap: int = 20_000, seed: int = 42) -> D
     )
     # A month has at most a few hundred bands, whatever its size.
     finalists = null_safe_join(tickets, F.broadcast(winning_bands), [*MONTH_KEY, "band"])
-    drawn = top_per_key(finalists, MONTH_KEY, ["ticket", "identity", "copy"], cap)
-    return drawn.selectExpr(*pitches.columns, "window_rows")
+    winners = (
+        top_per_key(finalists, MONTH_KEY, ["ticket", *_ROW, "copy"], cap)
+        .groupBy(*_ROW, "window_rows")
+        .agg(F.expr("int(count(*)) AS drawn"))
+    )
+    return (
+        Lookup.of(winners)
+        .join_to_few(hashed, _ROW)
+        .distinct()
+        .selectExpr(*pitches.columns, "explode(array_repeat(window_rows, drawn)) AS window_rows")
+    )
 
 
-def _deal_tickets(pitches: DataFrame, cap: int, seed: int) -> DataFrame:
+def _deal_tickets(hashed: DataFrame, cap: int) -> DataFrame:
     """Independent uniform tickets, one for each copy of a row.
 
     Of a row with more than ``cap`` copies only the lowest ``cap`` tickets can win. Those are uniform
@@ -48,9 +62,8 @@ def _deal_tickets(pitches: DataFrame, cap: int, seed: int) -> DataFrame:
     spacing = f"ln({uniform('identity', '-step')}) / (copies - step)"
     next_lowest = f"-expm1(aggregate(sequence(0, {cap}), 0D, (total, step) -> total + {spacing}))"
     return (
-        pitches.groupBy(*pitches.columns)
+        hashed.groupBy(*MONTH_KEY, *_ROW)
         .agg(F.expr("count(*) AS copies"))
-        .selectExpr("*", f"{row_hash(pitches.columns, seed)} AS identity")
         .selectExpr("*", f"IF(copies > {cap}, {next_lowest}, 1D) AS ceiling")
         .selectExpr("*", f"explode(sequence(1, int(least(copies, {cap})))) AS copy")
         .selectExpr("*", f"ceiling * {uniform('identity', 'copy')} AS ticket")

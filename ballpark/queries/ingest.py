@@ -66,5 +66,5 @@ def tracking_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incomplete_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Games with holes in their turns or pitches, and the month whose download should fill them."""
+    """Games with holes in their turns or pitches, and the months whose download should fill them."""
     return find_gaps(pitches(spark, data_dir))

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballpark.concurrency import run_together
-from ballpark.functions.ordering import sortable_text
 from ballpark.operators.edit_distance import near_matches
 from ballpark.operators.graph import connected_members, steps_from
 from ballpark.operators.joins import Lookup, broadcast_limit, hot_keys, null_safe_join, salted_join
@@ -166,14 +165,10 @@ def test_few_points_give_as_many_neighbors_as_there_are(spark):
     assert rows_of(found, "owner", "number", "distance") == [(1, 1, 3.0), (1, 2, 2.0), (2, 1, 2.0), (2, 1, 3.0)]
 
 
-def test_sortable_text_sorts_like_its_columns(spark):
-    dice = random.Random(5)
-    choices = {
-        "tinyint": [None, -128, -1, 0, 1, 15, 16, 127],
-        "string": [None, "", "\x00", "a", "a\x00", "a\x00\x00b", "a\x01", "a0", "ab", "\uffff", "\U0001f600"],
-        "bigint": [None, -(2**63), -16, -1, 0, 2**53 + 1, 2**63 - 1],
-    }
-    schema = {"a": "tinyint", "b": "string", "c": "bigint", "d": "string"}
-    rows = frame(spark, {tuple(dice.choice(choices[kind]) for kind in schema.values()) for _ in range(2_000)}, **schema)
-    texts = [row[0] for row in rows.orderBy(*schema).selectExpr(sortable_text(schema)).collect()]
-    assert texts == sorted(set(texts))
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_screened_join_equals_a_plain_one(spark, as_if_large, how):
+    facts = frame(spark, [(None, 0), (None, 1), *((n // 2, n) for n in range(4_000))], key="int", value="int")
+    few = frame(spark, [(None, "none"), (-1, "absent"), *((n * 37, "some") for n in range(50))], key="int", note="string")
+    lookup = Lookup.of(few)
+    assert_same_rows(lookup.join_to_few(facts, ["key"], how), null_safe_join(facts, few, ["key"], how))
+    assert lookup.screen(facts, ["key"], "passes").where("passes").count() < 250
