@@ -3,7 +3,7 @@
 from ballpark.operators.history import Seasons
 from ballpark.plans.build import build_snapshot
 from ballpark.plans.options import BuildOptions, History, Outputs, Sample
-from ballpark.plans.publish import publish
+from ballpark.plans.publish import build_and_publish, publish
 from ballpark.session import create_session
 from ballpark.sources.landed import Sources
 from ballpark.sources.parquet import Layout
@@ -19,6 +19,7 @@ __all__ = [
     "Snapshot",
     "SnapshotStore",
     "Sources",
+    "build_and_publish",
     "build_snapshot",
     "create_session",
     "publish",

@@ -15,9 +15,10 @@ from ballpark.operators.reconcile import OVERLAP_POLICIES
 from ballpark.operators.run_log import row_drift
 from ballpark.plans.audit import verify
 from ballpark.plans.build import build_snapshot
+from ballpark.plans.compaction import merge_months
 from ballpark.plans.load import plan_windows
 from ballpark.plans.options import ENTITIES, GRAINS, BuildOptions, History, Outputs, Sample
-from ballpark.plans.publish import check_access, publish
+from ballpark.plans.publish import build_and_publish, publish
 from ballpark.plans.quarantine import quarantine
 from ballpark.plans.report import standard_report
 from ballpark.queries.catalog import QUERIES
@@ -29,7 +30,7 @@ from ballpark.sources.landed import FEED_FORMATS, Sources
 from ballpark.sources.parquet import CODECS, PARTITION_MODES, Layout
 from ballpark.sources.snapshots import Snapshot, SnapshotStore
 from ballpark.streaming.jobs import JOBS
-from ballpark.streaming.runner import read_landing
+from ballpark.streaming.runner import BATCH_BYTES, read_landing
 
 Arguments = argparse.Namespace
 
@@ -50,20 +51,18 @@ def _build(arguments: Arguments) -> None:
     """Build or refresh a snapshot, and print its manifest."""
     options = _options(arguments)
     store = _store(arguments)
-    remote = SnapshotStore(store.spark, arguments.publish_to, store.prefix) if arguments.publish_to else None
-    if remote:
-        check_access(remote)
-    snapshot = build_snapshot(_sources(arguments), store, options)
-    if remote:
-        publish(snapshot, remote)
+    if arguments.publish_to:
+        snapshot = build_and_publish(_sources(arguments), store, _bucket(arguments), options, arguments.upload)
+    else:
+        snapshot = build_snapshot(_sources(arguments), store, options)
     print(json.dumps(snapshot.manifest, indent=2))
 
 
 def _plan(arguments: Arguments) -> None:
     """Show the months that the same build would load."""
     options = _options(arguments)
-    store = _store(arguments)
-    _deliver(plan_windows(store.spark, options, store.find_latest()).orderBy(*MONTH_KEY), arguments)
+    store = _bucket(arguments) if arguments.publish_to else _store(arguments)
+    _deliver(plan_windows(store.spark, options, store.find_whole()).orderBy(*MONTH_KEY), arguments)
 
 
 def _validate(arguments: Arguments) -> None:
@@ -83,7 +82,7 @@ def _publish(arguments: Arguments) -> None:
 
 
 def _restore(arguments: Arguments) -> None:
-    """Make an earlier snapshot the latest again."""
+    """Make an earlier snapshot, or a trial, the latest."""
     snapshot = _snapshot(arguments)
     snapshot.store.point_at(snapshot)
 
@@ -102,6 +101,12 @@ def _verify(arguments: Arguments) -> None:
     print(f"Snapshot {snapshot.id} is sound")
 
 
+def _merge(arguments: Arguments) -> None:
+    """Merge the small files of a pitch table that is stored by season and month."""
+    merged = merge_months(create_session(), arguments.table, arguments.compression)
+    print(f"Merged the files of {len(merged)} months")
+
+
 def _report(arguments: Arguments) -> None:
     """Print the standard report of a snapshot."""
     _deliver(standard_report(_snapshot(arguments), arguments.team).orderBy("section", "position"), arguments)
@@ -127,7 +132,7 @@ def _queries(arguments: Arguments) -> None:
 
 def _stream(arguments: Arguments) -> None:
     """Keep a table current from a folder in which pitches land."""
-    landed = read_landing(create_session(), arguments.landing, arguments.max_files)
+    landed = read_landing(create_session(), arguments.landing, arguments.max_bytes)
     JOBS[arguments.job].start(landed, arguments.folder, arguments.every).awaitTermination()
 
 
@@ -162,6 +167,10 @@ def _store(arguments: Arguments) -> SnapshotStore:
     return SnapshotStore(create_session(), arguments.store, arguments.prefix)
 
 
+def _bucket(arguments: Arguments) -> SnapshotStore:
+    return SnapshotStore(create_session(), arguments.publish_to, arguments.prefix)
+
+
 def _snapshot(arguments: Arguments) -> Snapshot:
     store = _store(arguments)
     return store.open(arguments.snapshot) if arguments.snapshot else store.latest()
@@ -185,9 +194,9 @@ def _parser() -> argparse.ArgumentParser:
             add_group(added)
         return added
 
-    build = command(_build, _add_store, _add_sources, _add_months, _add_contents)
-    build.add_argument("--publish-to", metavar="URI", help="a second store to send the finished snapshot to")
-    command(_plan, _add_store, _add_months, _add_contents, _add_output)
+    build = command(_build, _add_store, _add_bucket, _add_sources, _add_months, _add_contents)
+    build.add_argument("--no-upload", dest="upload", action="store_false", help="only read from --publish-to")
+    command(_plan, _add_store, _add_bucket, _add_months, _add_contents, _add_output)
     command(_validate, _add_sources, _add_output).add_argument("--to", required=True, metavar="URI")
     command(_publish, _add_store, _add_snapshot).add_argument("--to", required=True, metavar="URI")
     command(_restore, _add_store).add_argument("snapshot", help="the id of a finished snapshot")
@@ -197,6 +206,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_sql, _add_store, _add_snapshot, _add_output).add_argument("statement")
     command(_queries)
 
+    merge = command(_merge)
+    merge.add_argument("--table", required=True, metavar="URI", help="folder of season=/month= partitions")
+    merge.add_argument("--compression", default=Layout.compression, help=", ".join(CODECS))
+
     query = command(_query, _add_output)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, metavar="URI", help="folder of <table>.parquet sources")
@@ -206,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, metavar="URI", help="folder in which Parquet files land")
     stream.add_argument("--folder", required=True, metavar="URI", help="where the table and its checkpoint are kept")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'; else catch up and stop")
-    stream.add_argument("--max-files", type=int, help="the most files that one batch takes")
+    stream.add_argument("--max-bytes", type=int, default=BATCH_BYTES, help="the most bytes of files in one batch")
     return parser
 
 
@@ -215,6 +228,10 @@ def _add_store(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--prefix", default=SnapshotStore.prefix, help="name of the dataset")
 
 
+def _add_bucket(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--publish-to", metavar="URI", help="a second store to continue from and to publish to")
+
+
 def _add_snapshot(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--snapshot", metavar="ID", help="an earlier snapshot instead of the latest")
 
@@ -254,10 +271,10 @@ def _add_contents(parser: argparse.ArgumentParser) -> None:
     add("--history", action="store_true", help="add the season history to the metric tables")
     add("--history-seasons", nargs=2, type=int, default=Seasons(), metavar=("FIRST", "LAST"))
     add("--overlap", action="store_true", help="let the history reach into the feed's seasons")
-    add("--overlap-policy", choices=OVERLAP_POLICIES, default=History.policy)
+    add("--overlap-policy", default=History.policy, help=", ".join(OVERLAP_POLICIES))
     add("--no-detail", dest="detail", action="store_false", help="leave out the facts and dimensions")
     add("--no-aggregates", dest="aggregates", action="store_false", help="leave out the metric tables")
     add("--entities", nargs="+", choices=ENTITIES, default=ENTITIES)
     add("--grains", nargs="+", choices=GRAINS, default=GRAINS)
     add("--compression", default=Layout.compression, help=", ".join(CODECS))
-    add("--partition-mode", choices=PARTITION_MODES, default=Layout.partition_mode)
+    add("--partition-mode", default=Layout.partition_mode, help=", ".join(PARTITION_MODES))

@@ -34,15 +34,22 @@ def count_by_season(pitches: DataFrame, entity: str) -> DataFrame:
     return pitches.groupBy(entity, "season").agg(count_appearances(entity), *count_outcomes())
 
 
-def feed_player_seasons(pitches: DataFrame, players: DataFrame) -> DataFrame:
-    """Player season counts from pitches. Ids become text to match the history; names are the latest ones."""
-    named = null_safe_join(count_by_season(pitches, "batter"), players, ["batter"], "left")
+def feed_player_seasons(pitches: DataFrame, players: DataFrame, settled: DataFrame | None = None) -> DataFrame:
+    """Player season counts from pitches. Ids become text to match the history; names are the latest ones.
+
+    ``settled`` adds the counts of other seasons, as they were published before.
+    """
+    counts = count_by_season(pitches, "batter")
+    if settled is not None:
+        counts = counts.unionByName(settled.selectExpr("try_cast(batter AS bigint) AS batter", "season", *COUNTS))
+    named = null_safe_join(counts, players, ["batter"], "left")
     return season_counts(named, ["string(batter) AS batter", "player_name"], FEED_SOURCE)
 
 
-def feed_team_seasons(pitches: DataFrame) -> DataFrame:
+def feed_team_seasons(pitches: DataFrame, settled: DataFrame | None = None) -> DataFrame:
     """Team season counts from pitches. The null team has no plate appearances but keeps its other counts."""
-    return season_counts(count_by_season(pitches, "batting_team"), ["batting_team AS team"], FEED_SOURCE)
+    counts = season_counts(count_by_season(pitches, "batting_team"), ["batting_team AS team"], FEED_SOURCE)
+    return counts if settled is None else counts.union(settled.select(counts.columns))
 
 
 def careers(seasons: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.operators.joins import null_safe_join
+from ballpark.operators.normalize import normalize
+from ballpark.sources.scratch import checkpoint_measuring
 
 _LABELS = ("player_name", "stand")
 
@@ -26,6 +28,15 @@ def updated_players(fresh: DataFrame, carried: DataFrame, earlier_players: DataF
     return _last_game(_games(fresh, _LABELS).unionByName(named)).select("batter", *_LABELS)
 
 
+def with_missing_names(few: DataFrame, landed: DataFrame) -> DataFrame:
+    """Fill in the latest feed name on a few rows, such as a leaderboard's. Only their batters' pitches are grouped."""
+    few, found = checkpoint_measuring(few, batters="collect_set(try_cast(batter AS bigint))")
+    pitches = normalize(landed).where(F.col("batter").isin(found["batters"]) | F.col("batter").isNull())
+    names = player_dimension(pitches).selectExpr("string(batter) AS batter", "player_name AS feed_name")
+    named = null_safe_join(few, F.broadcast(names), ["batter"], "left")
+    return named.withColumn("player_name", F.coalesce("player_name", "feed_name")).drop("feed_name")
+
+
 def _games(pitches: DataFrame, labels: Sequence[str]) -> DataFrame:
     """A batter's last place in each game under each label. Hashing down to these spares sorting all pitches."""
     if pitches.isStreaming:

@@ -57,6 +57,7 @@ def row_drift(manifests: DataFrame) -> DataFrame:
         parse_manifests(manifests)
         .where("is_complete AND detail_rows IS NOT NULL")
         .selectExpr(
+            "manifest_path",
             "dataset_prefix",
             "snapshot_id",
             "detail_rows",

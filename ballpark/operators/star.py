@@ -73,6 +73,11 @@ class CodeBook:
         """Core rows with their text added as ``team``, ``event``, ``pitch_type`` and ``bb_type``."""
         return core.withColumns({d.value: F.get(self._array(d), F.expr(f"{d.fact_code} - 1")) for d in CODE_DIMENSIONS})
 
+    def pitches(self, core: DataFrame) -> DataFrame:
+        """Core rows as the pitches that they were encoded from, though without names and measures."""
+        decoded = self.decode(core).drop(*(d.fact_code for d in CODE_DIMENSIONS))
+        return decoded.withColumnsRenamed({d.value: d.source for d in CODE_DIMENSIONS})
+
     def _array(self, dimension: CodeDimension) -> Column:
         return F.lit(self.values[dimension.table]).cast("array<string>")
 

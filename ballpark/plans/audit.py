@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ballpark.functions.batting import sums
 from ballpark.operators.joins import null_safe_join
 from ballpark.plans.load import read_star
-from ballpark.schemas import CODE_DIMENSIONS, COUNTS, KEYS, METRICS, MONTH_KEY
+from ballpark.schemas import CODE_DIMENSIONS, COUNTS, DIMENSIONS, FACTS, FEED_SOURCE, KEYS, METRICS, MONTH_KEY
+from ballpark.sources import files
 from ballpark.sources.snapshots import Snapshot
 
 
@@ -40,49 +41,59 @@ def storage_use(snapshot: Snapshot) -> DataFrame:
 
 
 def verify(snapshot: Snapshot) -> DataFrame:
-    """One row per ``table_name`` and ``rule`` that applies to it, with the number of ``violations``."""
-    recorded = audit_rows(snapshot).selectExpr(
-        "table_name", "'rows_match_manifest' AS rule", "abs(stored_rows - manifest_rows) AS violations"
-    )
-    found = (
-        offenders.selectExpr(f"'{table}'", f"'{rule}'", "count(*)")
-        for table, rule, offenders in (*_key_rules(snapshot), *_star_rules(snapshot), *_career_rules(snapshot))
-    )
-    return reduce(DataFrame.union, found, recorded)
+    """One row per ``table_name`` and ``rule`` that applies to it, with the number of ``violations``.
+
+    A table whose folder is gone breaks ``table_exists``; the rules that need it are skipped, and all others checked.
+    """
+    spark = snapshot.store.spark
+    present = [name for name in snapshot.tables if files.exists(spark, snapshot.path(name))]
+    existence = ", ".join(f"('{name}', 'table_exists', {int(name not in present)}L)" for name in snapshot.tables)
+    results = [spark.sql(f"SELECT * FROM VALUES {existence} AS checks(table_name, rule, violations)")]
+    for name in present:
+        gap = f"abs(count(*) - {snapshot.tables[name].rows}L)"
+        results.append(snapshot.read(name).selectExpr(f"'{name}'", "'rows_match_manifest'", gap))
+    for rules in (_key_rules, _star_rules, _career_rules):
+        for table, rule, offenders in rules(snapshot, present):
+            results.append(offenders.selectExpr(f"'{table}'", f"'{rule}'", "count(*)"))
+    return reduce(DataFrame.union, results)
 
 
 def season_changes(before: DataFrame, after: DataFrame, entity: str) -> DataFrame:
-    """The season lines that differ between two versions of a table: how each count moved, and OPS in both."""
+    """The season lines that differ between two versions of a table: how each count moved, and name and OPS in both.
 
-    def signed(table: DataFrame, sign: str, side: str) -> DataFrame:
-        return table.selectExpr(entity, "season", *(f"{sign}{count} AS {count}" for count in COUNTS), f"ops AS {side}")
+    A line is 'added', 'removed', 'changed' if any count moved, or else 'renamed'.
+    """
 
-    change = "CASE WHEN ops_before IS NULL THEN 'added' WHEN ops_after IS NULL THEN 'removed' ELSE 'changed' END"
+    def signed(table: DataFrame, sign: str, side: str) -> DataFrame:
+        name = "player_name" if "player_name" in table.columns else entity
+        counts = (f"{sign}{count} AS {count}" for count in COUNTS)
+        return table.selectExpr(entity, "season", *counts, f"ops AS ops_{side}", f"{name} AS name_{side}")
+
+    sides = ("ops_before", "ops_after", "name_before", "name_after")
+    change = f"""CASE WHEN ops_before IS NULL THEN 'added'
+                      WHEN ops_after IS NULL THEN 'removed'
+                      WHEN {" OR ".join(f"{count} <> 0" for count in COUNTS)} THEN 'changed'
+                      WHEN NOT name_before <=> name_after THEN 'renamed' END AS change"""
     return (
-        signed(before, "-", "ops_before")
-        .unionByName(signed(after, "+", "ops_after"), allowMissingColumns=True)
+        signed(before, "-", "before")
+        .unionByName(signed(after, "+", "after"), allowMissingColumns=True)
         .groupBy(entity, "season")
-        .agg(*sums(COUNTS), F.expr("max(ops_before) AS ops_before"), F.expr("max(ops_after) AS ops_after"))
-        .where(" OR ".join([f"{change} <> 'changed'", *(f"{count} <> 0" for count in COUNTS)]))
-        .selectExpr(
-            entity,
-            "season",
-            f"{change} AS change",
-            *(f"{count} AS {count}_change" for count in COUNTS),
-            "ops_before",
-            "ops_after",
-        )
+        .agg(*sums(COUNTS), *(F.max(column).alias(column) for column in sides))
+        .selectExpr(entity, "season", change, *(f"{count} AS {count}_change" for count in COUNTS), *sides)
+        .where("change IS NOT NULL")
     )
 
 
-def _key_rules(snapshot: Snapshot) -> Iterator[tuple[str, str, DataFrame]]:
-    for name in snapshot.tables:
-        if name in KEYS:
+def _key_rules(snapshot: Snapshot, present: list[str]) -> Iterator[tuple[str, str, DataFrame]]:
+    # Without pitches nothing is merged, and history ids that share a batter rightly keep a season each.
+    unmerged = [] if FEED_SOURCE in snapshot.run.get("datasets", [FEED_SOURCE]) else ["player_season_metrics"]
+    for name in present:
+        if name in KEYS and name not in unmerged:
             yield name, "key_is_unique", snapshot.read(name).groupBy(*KEYS[name]).count().where("count > 1")
 
 
-def _star_rules(snapshot: Snapshot) -> Iterator[tuple[str, str, DataFrame]]:
-    if "detail" not in snapshot.tables:
+def _star_rules(snapshot: Snapshot, present: list[str]) -> Iterator[tuple[str, str, DataFrame]]:
+    if not {*FACTS, *DIMENSIONS}.issubset(present):
         return
     star = read_star(snapshot)
     undecodable = " OR ".join(f"({d.fact_code} IS NOT NULL AND {d.value} IS NULL)" for d in CODE_DIMENSIONS)
@@ -96,10 +107,10 @@ def _star_rules(snapshot: Snapshot) -> Iterator[tuple[str, str, DataFrame]]:
     yield "detail_tracking", "games_are_in_core", rows.groupBy(*game).agg(*sums(["surplus"])).where("surplus > 0")
 
 
-def _career_rules(snapshot: Snapshot) -> Iterator[tuple[str, str, DataFrame]]:
-    for name in snapshot.tables:
+def _career_rules(snapshot: Snapshot, present: list[str]) -> Iterator[tuple[str, str, DataFrame]]:
+    for name in present:
         source = name.replace("career", "season")
-        if source != name and source in snapshot.tables:
+        if source != name and source in present:
             counts = [column for column, kind in METRICS[source].items() if kind == "bigint"]
             careers = snapshot.read(name).selectExpr(*(f"-career_{count}" for count in counts))
             gaps = snapshot.read(source).select(*counts).union(careers).agg(*sums(counts))

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 
 from ballpark.concurrency import run_together
 from ballpark.operators.history import in_seasons
-from ballpark.operators.star import CodeBook, code_values
-from ballpark.plans.load import Load, plan_load
-from ballpark.plans.metrics import MetricTables, career_table
+from ballpark.operators.months import in_months, list_months
+from ballpark.operators.reconcile import PREFER_HISTORY
+from ballpark.plans.load import Fact, Load, plan_load
+from ballpark.plans.metrics import FeedSeasons, MetricTables, career_table
 from ballpark.plans.options import BuildOptions
-from ballpark.schemas import CODE_DIMENSIONS, FACTS, FEED_SOURCE, HISTORY_SOURCE, PUBLISHED
+from ballpark.schemas import CODE_DIMENSIONS, FEED_SOURCE, HISTORY_SOURCE, PUBLISHED
 from ballpark.sources.landed import Sources
-from ballpark.sources.parquet import read_table, write_table
+from ballpark.sources.parquet import check_codec, copy_partitions, read_table, write_table
+from ballpark.sources.scratch import staging
 from ballpark.sources.snapshots import Snapshot, SnapshotStore, StoredTable
 
 log = logging.getLogger(__name__)
@@ -27,38 +29,43 @@ def log_progress(table: str, rows: int) -> None:
 
 
 def build_snapshot(
-    sources: Sources, store: SnapshotStore, options: BuildOptions, on_table: Progress = log_progress
+    sources: Sources,
+    store: SnapshotStore,
+    options: BuildOptions,
+    on_table: Progress = log_progress,
+    continue_from: SnapshotStore | None = None,
 ) -> Snapshot:
-    """Write the selected tables as a new snapshot and make it the latest.
+    """Write the selected tables as a new snapshot and, unless it is partial beside a whole one, make it the latest.
 
+    A refresh continues the last whole snapshot of ``continue_from``, by default of the ``store`` itself.
     Earlier snapshots are never changed. ``on_table`` hears of each finished table and its row count;
     if it raises, or anything else fails, the pointer stays where it was and the job can simply be run again.
     """
+    check_codec(store.spark, options.layout)
+    previous = (continue_from or store).find_whole() if options.is_refresh else None
     history_inputs = _open_history(sources, options)
-    load = plan_load(sources, options, store.find_latest() if options.incremental else None)
-    metrics = MetricTables(load.pitches, sources, options)
-    draft = _Draft(store, options, on_table)
-    log.info("snapshot=%s windows=%d from=%s to=%s", draft.id, len(load.months), load.days.start, load.days.end)
-
-    entities = options.outputs.metric_entities
-    jobs = {
-        "datasets": partial(_datasets, load.pitches, history_inputs),
-        "players": partial(_write_players, draft, load, metrics),
-    }
-    if options.outputs.detail:
-        jobs["core"] = partial(_write_core, draft, load)
-        jobs["tracking"] = lambda: draft.write("detail_tracking", load.tracking(options.layout))
-    if "player" in entities:
-        jobs["crosswalk"] = metrics.crosswalk_counters
-    if "team" in entities:
-        jobs["teams"] = lambda: _write_metrics(draft, "team", metrics.team_seasons())
-    if "manager" in entities:
-        jobs["managers"] = lambda: _write_metrics(draft, "manager", metrics.manager_seasons())
-    results = run_together(store.spark, jobs)
+    with staging(store.spark, "build") as stage:
+        load = plan_load(sources, options, previous, stage)
+        draft = _Draft(store, store.begin(continue_from), options, on_table)
+        log.info("snapshot=%s windows=%d from=%s to=%s", draft.id, len(load.months), load.days.start, load.days.end)
+
+        past, entities = MetricTables(FeedSeasons(load.fresh), sources, options), options.outputs.metric_entities
+        jobs = {
+            FEED_SOURCE: partial(_write_batting, draft, load, sources),
+            HISTORY_SOURCE: lambda: not all(table.isEmpty() for table in history_inputs),
+        }
+        if options.outputs.detail:
+            jobs["tracking"] = lambda: draft.write_fact("detail_tracking", load.tracking(options.layout))
+        if "player" in entities:
+            jobs["crosswalk"] = past.crosswalk_counters
+        if "manager" in entities:
+            jobs["managers"] = lambda: _write_metrics(draft, "manager", past.manager_seasons())
+        results = run_together(store.spark, jobs)
 
     run = {
         **options.describe(),
-        "datasets": results["datasets"],
+        "dataset": FEED_SOURCE,
+        "datasets": sorted(source for source in (FEED_SOURCE, HISTORY_SOURCE) if results[source]),
         "window_start_date": str(load.days.start),
         "window_end_date": str(load.days.end),
         "lahman_mapping_quality": results.get("crosswalk"),
@@ -71,23 +78,34 @@ def build_snapshot(
 class _Draft:
     """A snapshot folder that is being filled. Readers cannot see it until it is committed."""
 
-    def __init__(self, store: SnapshotStore, options: BuildOptions, on_table: Progress) -> None:
+    def __init__(self, store: SnapshotStore, snapshot_id: str, options: BuildOptions, on_table: Progress) -> None:
         self.store = store
+        self.id = snapshot_id
         self.options = options
-        self.id = store.begin()
         self.tables: dict[str, StoredTable] = {}
         self._on_table = on_table
 
-    def write(self, name: str, table: DataFrame) -> None:
-        path = self.store.table_path(self.id, name)
-        rows = write_table(table, self.store.resolve(path), self.options.layout, partitioned=name in FACTS)
-        self.tables[name] = StoredTable(path, rows)
+    def write(self, name: str, table: DataFrame) -> DataFrame:
+        """Store a table and hand back the stored rows, so that what follows from it reads no source again."""
+        return self._finish(name, write_table(table, self._folder(name), self.options.layout))
+
+    def write_fact(self, name: str, fact: Fact) -> DataFrame:
+        rows = write_table(fact.rows, self._folder(name), self.options.layout, partitioned=True)
+        if fact.earlier_path:
+            copy_partitions(self.store.spark, fact.earlier_path, self._folder(name), self.options.layout, fact.copied)
+            rows = self._read(name).count()
+        return self._finish(name, rows)
+
+    def _finish(self, name: str, rows: int) -> DataFrame:
+        self.tables[name] = StoredTable(self.store.table_path(self.id, name), rows)
         self._on_table(name, rows)
+        return self._read(name)
 
-    def write_and_read(self, name: str, table: DataFrame) -> DataFrame:
-        """Store a table and hand back the stored rows, so that what follows from it reads no source again."""
-        self.write(name, table)
-        return read_table(self.store.spark, self.store.resolve(self.tables[name].path), PUBLISHED[name])
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self.store.spark, self._folder(name), PUBLISHED[name])
+
+    def _folder(self, name: str) -> str:
+        return self.store.resolve(self.store.table_path(self.id, name))
 
 
 def _open_history(sources: Sources, options: BuildOptions) -> list[DataFrame]:
@@ -105,32 +123,52 @@ def _open_history(sources: Sources, options: BuildOptions) -> list[DataFrame]:
     return [in_seasons(table, seasons) for table in opened if "yearid" in table.columns]
 
 
-def _datasets(pitches: DataFrame, history_inputs: list[DataFrame]) -> list[str]:
-    """The sources that gave rows."""
-    inputs = {FEED_SOURCE: [pitches], HISTORY_SOURCE: history_inputs}
-    return sorted(source for source, tables in inputs.items() if not all(table.isEmpty() for table in tables))
-
-
-def _write_core(draft: _Draft, load: Load) -> None:
-    spark = draft.store.spark
-    codes = CodeBook.of(code_values(load.pitches))
-    tables = {
-        "detail": load.core(codes, draft.options.layout),
-        **{dimension.table: codes.table(spark, dimension) for dimension in CODE_DIMENSIONS},
+def _write_batting(draft: _Draft, load: Load, sources: Sources) -> bool:
+    """Write the core fact with its dimensions, and then the player and team tables. Tells if there were any pitches."""
+    spark, outputs = draft.store.spark, draft.options.outputs
+    if outputs.detail:
+        jobs = {"core": partial(_write_core, draft, load), "players": lambda: draft.write("players", load.players())}
+        pitches, players = run_together(spark, jobs).values()
+        has_rows = draft.tables["detail"].rows > 0
+    else:
+        pitches, players = load.pitches(), load.players()
+        has_rows = not pitches.isEmpty()
+
+    if entities := {"player", "team"}.intersection(outputs.metric_entities):
+        metrics = MetricTables(_feed_seasons(load, pitches, has_rows), sources, draft.options)
+        jobs = {
+            "player": lambda: _write_metrics(draft, "player", metrics.player_seasons(players)),
+            "team": lambda: _write_metrics(draft, "team", metrics.team_seasons()),
+        }
+        run_together(spark, {entity: jobs[entity] for entity in entities})
+    return has_rows
+
+
+def _write_core(draft: _Draft, load: Load) -> DataFrame:
+    """Gives the stored pitches, whose one-byte codes are far cheaper to count than the feed's text."""
+    spark, codes = draft.store.spark, load.codes()
+    jobs = {d.table: partial(draft.write, d.table, codes.table(spark, d)) for d in CODE_DIMENSIONS}
+    jobs["detail"] = lambda: draft.write_fact("detail", load.core(codes, draft.options.layout))
+    return codes.pitches(run_together(spark, jobs)["detail"])
+
+
+def _feed_seasons(load: Load, pitches: DataFrame, has_rows: bool) -> FeedSeasons:
+    """A refresh counts only the seasons that gained or lost pitches, if the earlier snapshot has the others' counts."""
+    earlier = load.carried.earlier if load.carried else None
+    # Where the history was preferred, it has displaced some of the feed's counts.
+    if earlier is None or earlier.run.get("source_overlap_policy") == PREFER_HISTORY:
+        return FeedSeasons(pitches, has_rows)
+    settled = {
+        entity: earlier.read(f"{entity}_season_metrics").where(f"source_system = '{FEED_SOURCE}'")
+        for entity in ("player", "team")
+        if f"{entity}_season_metrics" in earlier.tables
     }
-    run_together(spark, {name: partial(draft.write, name, table) for name, table in tables.items()})
-
-
-def _write_players(draft: _Draft, load: Load, metrics: MetricTables) -> None:
-    players = load.players()
-    if draft.options.outputs.detail:
-        players = draft.write_and_read("players", players)
-    if "player" in draft.options.outputs.metric_entities:
-        _write_metrics(draft, "player", metrics.player_seasons(players))
+    touched = [*load.carried.replaced, *list_months(pitches.where(in_months(load.months)))] if settled else []
+    return FeedSeasons(pitches, has_rows, settled, tuple({season for season, _ in touched}))
 
 
 def _write_metrics(draft: _Draft, entity: str, seasons: DataFrame) -> None:
     if "season" in draft.options.outputs.grains:
-        seasons = draft.write_and_read(f"{entity}_season_metrics", seasons)
+        seasons = draft.write(f"{entity}_season_metrics", seasons)
     if "career" in draft.options.outputs.grains:
         draft.write(f"{entity}_career_metrics", career_table(entity, seasons))

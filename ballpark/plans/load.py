@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
+from itertools import compress
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +14,13 @@ from ballpark.operators.months import DateRange, Month, in_months, scan_months,
 from ballpark.operators.normalize import normalize
 from ballpark.operators.players import player_dimension, updated_players
 from ballpark.operators.sampling import sample_per_month
-from ballpark.operators.star import CodeBook, Star, tracking_fact
+from ballpark.operators.star import CodeBook, Star, code_values, tracking_fact
 from ballpark.plans.options import BuildOptions
 from ballpark.plans.refresh import plan_months
 from ballpark.schemas import CODE_DIMENSIONS, PITCHES
 from ballpark.sources.landed import Sources
 from ballpark.sources.parquet import Layout, empty_table, gather
-from ballpark.sources.scratch import stage
+from ballpark.sources.scratch import Stage
 from ballpark.sources.snapshots import Snapshot
 
 
@@ -32,53 +34,90 @@ def read_star(snapshot: Snapshot) -> Star:
     return Star(snapshot.read("detail"), snapshot.read("detail_tracking"), snapshot.read("players"), codes)
 
 
+class Fact(NamedTuple):
+    """A fact as the ``rows`` to write and, if any, the partitions ``copied`` from the table in ``earlier_path``."""
+
+    rows: DataFrame
+    earlier_path: str | None = None
+    copied: str | None = None
+
+
+@dataclass(frozen=True)
+class Carried:
+    """The ``star`` of the ``earlier`` snapshot without the months that held pitches there and are now ``replaced``."""
+
+    earlier: Snapshot
+    replaced: list[Month]
+    star: Star
+
+    @classmethod
+    def of(cls, earlier: Snapshot, replaced: list[Month]) -> Carried:
+        star, kept = read_star(earlier), f"NOT {in_months(replaced)}"
+        return cls(earlier, replaced, replace(star, core=star.core.where(kept), tracking=star.tracking.where(kept)))
+
+    def with_fresh(self, name: str, fresh: DataFrame, rows: DataFrame, layout: Layout, unchanged: bool) -> Fact:
+        """The fact of ``fresh`` and carried ``rows``. If these are ``unchanged``, whole partitions go as files."""
+        if not unchanged or layout != self.earlier.layout:
+            return Fact(fresh.union(rows))
+        if layout.partition_mode == "season_month":
+            return Fact(fresh, self.earlier.path(name), f"NOT {in_months(self.replaced)}")
+        touched = " OR ".join(f"season <=> {season}" for season, _ in self.replaced) or "false"
+        return Fact(fresh.union(rows.where(touched)), self.earlier.path(name), f"NOT ({touched})")
+
+
 @dataclass(frozen=True)
 class Load:
     """``fresh`` pitches of the planned ``months``, which span ``days``, and the other months ``carried``.
 
-    The two facts of a carried month are copied side by side and never joined.
+    Carried rows lie by month already and skip the shuffle. Their two facts are taken side by side and never joined.
     """
 
     months: list[Month]
     days: DateRange
     fresh: DataFrame
-    carried: Star | None
+    carried: Carried | None = None
 
-    @property
     def pitches(self) -> DataFrame:
         """All pitches of the run; carried ones have neither names nor measures."""
         if self.carried is None:
             return self.fresh
-        return self.fresh.unionByName(self._carried_pitches, allowMissingColumns=True)
+        star = self.carried.star
+        return self.fresh.unionByName(star.codes.pitches(star.core), allowMissingColumns=True)
 
-    def core(self, codes: CodeBook, layout: Layout) -> DataFrame:
-        """The core fact, ready to write. Carried rows lie by month already and skip the shuffle."""
+    def codes(self) -> CodeBook:
+        return CodeBook.of(code_values(self.pitches()))
+
+    def core(self, codes: CodeBook, layout: Layout) -> Fact:
         fresh = gather(codes.encode(self.fresh), layout)
-        return fresh if self.carried is None else fresh.union(codes.encode(self._carried_pitches))
+        if self.carried is None:
+            return Fact(fresh)
+        star = self.carried.star
+        recoded = codes.encode(star.codes.pitches(star.core))
+        return self.carried.with_fresh("detail", fresh, recoded, layout, unchanged=codes == star.codes)
 
-    def tracking(self, layout: Layout) -> DataFrame:
+    def tracking(self, layout: Layout) -> Fact:
         fresh = gather(tracking_fact(self.fresh), layout)
-        return fresh if self.carried is None else fresh.union(self.carried.tracking)
+        if self.carried is None:
+            return Fact(fresh)
+        return self.carried.with_fresh("detail_tracking", fresh, self.carried.star.tracking, layout, unchanged=True)
 
     def players(self) -> DataFrame:
         if self.carried is None:
             return player_dimension(self.fresh)
-        return updated_players(self.fresh, self.carried.core, self.carried.players)
-
-    @property
-    def _carried_pitches(self) -> DataFrame:
-        decoded = self.carried.codes.decode(self.carried.core).drop(*(d.fact_code for d in CODE_DIMENSIONS))
-        return decoded.withColumnsRenamed({d.value: d.source for d in CODE_DIMENSIONS})
+        return updated_players(self.fresh, self.carried.star.core, self.carried.star.players)
 
 
 def plan_windows(spark: SparkSession, options: BuildOptions, previous: Snapshot | None) -> DataFrame:
-    """The month windows that a run after the ``previous`` snapshot takes from the feed."""
+    """The month windows that a run after the ``previous`` whole snapshot takes from the feed."""
     mark = previous.high_water_mark if previous else None
-    return plan_months(spark, options, mark, previous.read("detail") if holds_whole_months(previous) else None)
+    return plan_months(spark, options, mark, previous.read("detail") if _has_detail(previous) else None)
 
 
-def plan_load(sources: Sources, options: BuildOptions, previous: Snapshot | None) -> Load:
-    """Decide which months come from the feed and which from the ``previous`` snapshot."""
+def plan_load(sources: Sources, options: BuildOptions, previous: Snapshot | None, stage: Stage) -> Load:
+    """Decide which months come from the feed and which from the ``previous`` whole snapshot.
+
+    Fresh pitches that are costly to compute are kept with ``stage``.
+    """
     windows = sorted(plan_windows(sources.spark, options, previous).collect())
     months = [(window.season, window.month) for window in windows]
     if windows:
@@ -88,30 +127,29 @@ def plan_load(sources: Sources, options: BuildOptions, previous: Snapshot | None
 
     outputs = options.outputs
     if not outputs.detail and outputs.metric_entities == ("manager",):
-        return Load(months, days, empty_table(sources.spark, PITCHES), None)
-    if options.days or not holds_whole_months(previous):
-        return Load(months, days, _read_fresh(sources, options, months, options.whole_feed), None)
-    earlier, kept = read_star(previous), f"NOT {in_months(months)}"
-    carried = replace(earlier, core=earlier.core.where(kept), tracking=earlier.tracking.where(kept))
-    return Load(months, days, _read_fresh(sources, options, months, whole=False), carried)
+        return Load(months, days, empty_table(sources.spark, PITCHES))
+    if not (options.is_refresh and _has_detail(previous)):
+        return Load(months, days, _read_fresh(sources, options, months, options.whole_feed, stage))
+    # Without a mark every month is planned as missing, though it may hold pitches.
+    is_stored = [not window.is_missing or previous.high_water_mark is None for window in windows]
+    carried = Carried.of(previous, list(compress(months, is_stored)))
+    return Load(months, days, _read_fresh(sources, options, months, False, stage), carried)
 
 
-def holds_whole_months(snapshot: Snapshot | None) -> bool:
-    """Whether months can be carried from a snapshot. Samples and date ranges hold only parts of theirs."""
-    if snapshot is None or "detail" not in snapshot.tables:
-        return False
-    return not (snapshot.run.get("sample_mode") or snapshot.run.get("sample_start_date"))
+def _has_detail(snapshot: Snapshot | None) -> bool:
+    return snapshot is not None and "detail" in snapshot.tables
 
 
-def _read_fresh(sources: Sources, options: BuildOptions, months: list[Month], whole: bool) -> DataFrame:
+def _read_fresh(sources: Sources, options: BuildOptions, months: list[Month], whole: bool, stage: Stage) -> DataFrame:
     if not months:
         return empty_table(sources.spark, PITCHES)
     if options.days:
         pitches = scan_range(sources.feed, options.days).selectExpr(*PITCHES)
     else:
         pitches = normalize(sources.feed) if whole and not options.sample else scan_months(sources.feed, months)
-    if options.sample:
-        drawn = sample_per_month(pitches, options.sample.max_rows, options.sample.seed)
-        return stage(drawn.drop("window_rows"), "sample")
     # Each table reads its own few columns of a Parquet feed; text would be parsed again for every one.
-    return stage(pitches, "parsed") if sources.feed_format == "csv" else pitches
+    if sources.feed_format == "csv":
+        pitches = stage(pitches)
+    if options.sample:
+        pitches = stage(sample_per_month(pitches, options.sample.max_rows, options.sample.seed).drop("window_rows"))
+    return pitches

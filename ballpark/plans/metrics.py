@@ -1,12 +1,17 @@
 """The six metric tables, composed from the feed and, if it is on, the history."""
 
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.operators import batting, history
 from ballpark.operators.identity import crosswalk_coverage
+from ballpark.operators.normalize import normalize
 from ballpark.operators.players import player_dimension
 from ballpark.operators.reconcile import merge_seasons
 from ballpark.plans.options import BuildOptions
@@ -15,27 +20,68 @@ from ballpark.sources.landed import Sources
 from ballpark.sources.parquet import empty_table
 
 
+@dataclass(frozen=True)
+class FeedSeasons:
+    """The feed's side of the season tables: its ``pitches``, and whether it ``has_rows`` if that is known.
+
+    An entity's ``settled`` table holds its feed counts already, so that only the ``changed`` seasons are counted anew.
+    """
+
+    pitches: DataFrame
+    has_rows: bool | None = None
+    settled: Mapping[str, DataFrame] = field(default_factory=dict)
+    changed: tuple[int, ...] = ()
+
+    def split(self, entity: str) -> tuple[DataFrame, DataFrame | None]:
+        """The pitches to count, and the counts of all other seasons."""
+        if entity not in self.settled:
+            return self.pitches, None
+        is_changed = F.col("season").isin(*self.changed).eqNullSafe(True)
+        return self.pitches.where(is_changed), self.settled[entity].where(~is_changed)
+
+    def is_empty(self) -> bool:
+        return self.pitches.isEmpty() if self.has_rows is None else not self.has_rows
+
+
 class MetricTables:
-    """Season and career tables over ``pitches``, as lazy DataFrames."""
+    """Season and career tables over the ``feed`` and the history's seasons ``since`` a year, as lazy DataFrames."""
 
-    def __init__(self, pitches: DataFrame, sources: Sources, options: BuildOptions) -> None:
-        self._pitches = pitches
+    def __init__(self, feed: FeedSeasons, sources: Sources, options: BuildOptions, since: int = 0) -> None:
+        self._feed = feed
         self._sources = sources
         self._options = options
-        self._history_seasons = options.history_seasons
+        first, last = options.history_seasons or (1, 0)
+        self._history_seasons = history.Seasons(max(first, since), last) if max(first, since) <= last else None
+
+    @classmethod
+    def latest(cls, sources: Sources, options: BuildOptions, count: int) -> MetricTables:
+        """The tables of the latest seasons only. Finding these reads one column; then older files are skipped."""
+
+        def last_seasons(table: DataFrame) -> list[int]:
+            seasons = table.select("season").dropna().distinct()
+            return [row.season for row in seasons.orderBy(F.desc("season")).take(count)]
+
+        seasons = in_feed = last_seasons(normalize(sources.feed))
+        past = options.history_seasons
+        if past and (len(in_feed) < count or min(in_feed) <= past.last):
+            seasons = sorted({*in_feed, *last_seasons(history.batting_lines(sources.batting, past))})[-count:]
+        since = min(seasons, default=1)
+        recent = normalize(sources.feed.where(f"window_start >= make_date({since}, 1, 1)"))
+        return cls(FeedSeasons(recent, has_rows=bool(in_feed)), sources, options, since)
 
     def player_seasons(self, players: DataFrame | None = None) -> DataFrame:
         """``players`` gives the latest names; by default they are taken from the pitches."""
-        players = player_dimension(self._pitches) if players is None else players
-        seasons = batting.feed_player_seasons(self._pitches, players)
+        pitches, settled = self._feed.split("player")
+        players = player_dimension(self._feed.pitches) if players is None else players
+        seasons = batting.feed_player_seasons(pitches, players, settled)
         if self._history_seasons:
             past = history.player_seasons(self._lines, self._sources.people, self._sources.crosswalk)
             # With nothing to merge them into, history ids that share a batter all keep their rows.
-            seasons = past.drop("playerid") if self._pitches.isEmpty() else self._merged(seasons, past, "batter")
+            seasons = past.drop("playerid") if self._feed.is_empty() else self._merged(seasons, past, "batter")
         return batting.with_rates(seasons)
 
     def team_seasons(self) -> DataFrame:
-        seasons = batting.feed_team_seasons(self._pitches)
+        seasons = batting.feed_team_seasons(*self._feed.split("team"))
         if self._history_seasons:
             seasons = self._merged(seasons, history.team_seasons(self._lines), "team")
         return batting.with_rates(seasons)
@@ -46,13 +92,6 @@ class MetricTables:
             return empty_table(self._sources.spark, METRICS["manager_season_metrics"])
         return history.manager_seasons(self._sources.managers, self._sources.people, self._history_seasons)
 
-    def in_latest_seasons(self, count: int) -> Column:
-        """A filter for the player or team season table. Spark applies it to the sources, before any shuffle."""
-        seasons = self._pitches.select("season")
-        if self._history_seasons:
-            seasons = seasons.union(self._lines.select("season"))
-        return F.col("season").isin([row.season for row in seasons.distinct().orderBy(F.desc("season")).take(count)])
-
     def crosswalk_counters(self) -> dict[str, int] | None:
         """How well the crosswalk covers the history's players; None without history."""
         if self._history_seasons is None:

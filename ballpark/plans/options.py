@@ -53,6 +53,7 @@ class History:
 
     def __post_init__(self) -> None:
         _require(self.seasons.first <= self.seasons.last, "The history's first season lies after its last")
+        object.__setattr__(self, "policy", self.policy.strip().lower())
         check_policy(self.policy)
 
 
@@ -76,7 +77,8 @@ class BuildOptions:
         start_season, end_season: the seasons to cover; the end defaults to the year of ``as_of``.
         as_of: the day on which the run is taken to happen; today by default.
         feed_start_season: the first season for which the pitch feed exists.
-        incremental: reload only missing and trailing months if there is an earlier snapshot.
+        incremental: reload only missing and trailing months if there is an earlier snapshot. A sample or a range
+            of dates never builds on one.
         require_existing_snapshot: fail rather than let an incremental run turn into a full build.
         trailer_months: how many months before the last loaded one are reloaded for late corrections.
         whole_feed: in a full build, load every landed pitch, even from outside the planned months.
@@ -112,6 +114,10 @@ class BuildOptions:
     def days(self) -> DateRange | None:
         return None if self.start_date is None else DateRange(self.start_date, self.end_date)
 
+    @property
+    def is_refresh(self) -> bool:
+        return self.incremental and not (self.sample or self.days)
+
     @property
     def history_seasons(self) -> Seasons | None:
         """The seasons that the history contributes, or None if it is off or none are left."""
@@ -131,7 +137,7 @@ class BuildOptions:
             "end_season": self.end_season,
             "as_of": str(self.as_of),
             "statcast_start_season": self.feed_start_season,
-            "incremental_mode": self.incremental,
+            "incremental_mode": self.is_refresh,
             "trailer_months": self.trailer_months,
             "whole_feed": self.whole_feed,
             "sample_mode": self.sample is not None,

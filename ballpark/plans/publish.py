@@ -8,9 +8,12 @@ from py4j.protocol import Py4JJavaError
 
 from ballpark.concurrency import run_together
 from ballpark.errors import PublishFailed
+from ballpark.plans.build import build_snapshot
+from ballpark.plans.options import BuildOptions
 from ballpark.schemas import FACTS, PUBLISHED
 from ballpark.sources import files
-from ballpark.sources.parquet import read_table, write_table
+from ballpark.sources.landed import Sources
+from ballpark.sources.parquet import check_codec, read_table, write_table
 from ballpark.sources.snapshots import Snapshot, SnapshotStore, StoredTable
 
 
@@ -38,6 +41,24 @@ def publish(snapshot: Snapshot, destination: SnapshotStore) -> Snapshot:
     return destination.commit(snapshot.id, sent, snapshot.run, snapshot.manifest.get("generated_at_utc"))
 
 
+def build_and_publish(
+    sources: Sources, store: SnapshotStore, bucket: SnapshotStore, options: BuildOptions, upload: bool = True
+) -> Snapshot:
+    """The scheduled job: continue from the snapshot in the ``bucket``, build in a working ``store``, and publish.
+
+    The working store may be new and empty. Nothing in the bucket changes if ``upload`` is off, or for a sample or a
+    range of dates. Returns the snapshot in the working store.
+    """
+    upload = upload and not (options.sample or options.days)
+    check_codec(store.spark, options.layout)
+    if upload:
+        check_access(bucket)
+    snapshot = build_snapshot(sources, store, options, continue_from=bucket)
+    if upload:
+        publish(snapshot, bucket)
+    return snapshot
+
+
 def _send(snapshot: Snapshot, name: str, destination: SnapshotStore) -> StoredTable:
     spark, expected = destination.spark, snapshot.tables[name].rows
     path = _usable_path(destination, destination.table_path(snapshot.id, name))

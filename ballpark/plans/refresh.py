@@ -27,10 +27,10 @@ def plan_months(
         return _every_month(spark, seasons)
     if options.days:
         return _every_month(spark, options.days)
-    if options.incremental and mark is not None:
+    if options.is_refresh and mark is not None:
         calendar = month_windows(spark, DateRange(first_day, options.as_of))
         return _missing_or_trailing(calendar, stored, mark, options.trailer_months)
-    if options.incremental and options.require_existing_snapshot:
+    if options.is_refresh and options.require_existing_snapshot:
         raise SnapshotNotFound("This run requires an earlier snapshot and there is none; run a full build first")
     windows = _every_month(spark, seasons)
     return windows.orderBy(*MONTH_KEY).limit(options.sample.max_windows) if options.sample else windows

@@ -1,20 +1,23 @@
 """Late and corrected data: what is loaded, what to reload, and how a later download is taken in."""
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ballpark.operators import run_log
 from ballpark.operators.months import describe_months, summarize_windows
 from ballpark.operators.normalize import normalize
 from ballpark.operators.versions import compare_downloads
+from ballpark.plans.compaction import append_apart, merge_months, month_files
 from ballpark.plans.refresh import plan_months
 from ballpark.plans.upsert import PitchTable
 from ballpark.queries.presets import WEEKLY_REFRESH, current, deliveries
-from ballpark.schemas import PITCHES
+from ballpark.schemas import MONTH_KEY, PITCHES
 from ballpark.sources.landed import Sources
 from ballpark.sources.parquet import read_table, replace_months
-from ballpark.sources.scratch import new_folder
+from ballpark.sources.scratch import checkpoint, new_folder
 
 
 def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +50,23 @@ def replace_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_months(read_table(spark, path, PITCHES))
 
 
+def merge_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feed in a file per week of arrival, merge each month's files, and count them before and after."""
+    path = new_folder(spark, "pitches")
+    landed = deliveries(Sources.in_folder(spark, data_dir))
+    landed = landed.selectExpr(*PITCHES, "trunc(date(fetched_at), 'week') AS week")
+    append_apart(landed, path, "week")
+    before = checkpoint(month_files(spark, path).selectExpr(*MONTH_KEY, "files AS files_before"))
+    merge_months(spark, path)
+    parts = (
+        landed.groupBy(*MONTH_KEY).agg(F.expr("count(DISTINCT week) AS arrival_weeks")),
+        describe_months(read_table(spark, path, PITCHES)).drop("last_game_date"),
+        before,
+        month_files(spark, path).selectExpr(*MONTH_KEY, "files AS files_after", "largest_file_rows"),
+    )
+    return reduce(lambda joined, part: joined.join(part, list(MONTH_KEY)), parts)
+
+
 def current_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per pitch: the version that arrived last."""
     return current(spark, data_dir).drop("fetched_at")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ballpark.operators.normalize import normalize
 from ballpark.operators.versions import current_versions
 from ballpark.plans.build import build_snapshot
-from ballpark.plans.metrics import MetricTables
+from ballpark.plans.metrics import FeedSeasons, MetricTables
 from ballpark.plans.options import BuildOptions, History, Outputs
 from ballpark.schemas import PITCHES
 from ballpark.sources.landed import Sources
@@ -44,7 +44,7 @@ def current(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
 
 def metric_tables(spark: SparkSession, data_dir: str, options: BuildOptions = FULL_BUILD) -> MetricTables:
     sources = Sources.in_folder(spark, data_dir)
-    return MetricTables(normalize(sources.feed), sources, options)
+    return MetricTables(FeedSeasons(normalize(sources.feed)), sources, options)
 
 
 def build(spark: SparkSession, data_dir: str, options: BuildOptions) -> Snapshot:

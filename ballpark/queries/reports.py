@@ -2,20 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballpark.analytics import reports
-from ballpark.queries.presets import FEATURED_TEAM, metric_tables
+from ballpark.analytics import reports, trends
+from ballpark.operators.history import batting_lines, player_season_counts
+from ballpark.operators.normalize import normalize
+from ballpark.operators.players import with_missing_names
+from ballpark.plans.metrics import MetricTables
+from ballpark.queries.presets import FEATURED_TEAM, FULL_BUILD, metric_tables
+from ballpark.schemas import DIMENSIONS
+from ballpark.sources.landed import Sources
+from ballpark.sources.parquet import empty_table
 
 
 def ops_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who leads the latest season in OPS: the top twenty, with no minimum of plate appearances."""
-    tables = metric_tables(spark, data_dir)
-    return reports.player_leaders(tables.player_seasons().where(tables.in_latest_seasons(1)))
+    sources = Sources.in_folder(spark, data_dir)
+    unnamed = MetricTables.latest(sources, FULL_BUILD, 1).player_seasons(empty_table(spark, DIMENSIONS["players"]))
+    return with_missing_names(reports.player_leaders(unnamed), sources.feed)
 
 
 def team_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top fifteen teams of the latest season by OPS."""
-    tables = metric_tables(spark, data_dir)
-    return reports.team_leaders(tables.team_seasons().where(tables.in_latest_seasons(1)))
+    return reports.team_leaders(MetricTables.latest(Sources.in_folder(spark, data_dir), FULL_BUILD, 1).team_seasons())
 
 
 def team_history(spark: SparkSession, data_dir: str, team: str = FEATURED_TEAM) -> DataFrame:
@@ -25,8 +32,7 @@ def team_history(spark: SparkSession, data_dir: str, team: str = FEATURED_TEAM)
 
 def league_ops_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean team OPS in each of the three latest seasons."""
-    tables = metric_tables(spark, data_dir)
-    return reports.league_trend(tables.team_seasons().where(tables.in_latest_seasons(3)))
+    return reports.league_trend(MetricTables.latest(Sources.in_folder(spark, data_dir), FULL_BUILD, 3).team_seasons())
 
 
 def source_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +54,19 @@ def qualified_season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 def career_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each career as it stood after every season, beside that season's OPS and the one before."""
     return reports.career_progression(metric_tables(spark, data_dir).player_seasons())
+
+
+def aging_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How batting rises and falls with age, from each history player's step to their next season."""
+    sources = Sources.in_folder(spark, data_dir)
+    return trends.aging_curve(player_season_counts(batting_lines(sources.batting)), sources.people)
+
+
+def park_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each team's ballpark favors hits, home runs, walks and strikeouts, season by season."""
+    return trends.park_factors(normalize(Sources.in_folder(spark, data_dir).feed, keep=["home_team", "away_team"]))
+
+
+def rate_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each published rate carries over to a batter's next season, which tells skill from luck."""
+    return trends.rate_reliability(metric_tables(spark, data_dir).player_seasons())

@@ -13,7 +13,7 @@ from ballpark.plans.audit import audit_rows, season_changes, storage_use, verify
 from ballpark.plans.build import build_snapshot
 from ballpark.plans.load import read_star
 from ballpark.plans.options import BuildOptions, Outputs, Sample
-from ballpark.plans.publish import publish
+from ballpark.plans.publish import build_and_publish, publish
 from ballpark.plans.report import describe_views, standard_report
 from ballpark.queries.presets import DETAIL_BUILD, FEATURED_TEAM, FEED_BUILD, FULL_BUILD, WEEKLY_REFRESH, build
 from ballpark.schemas import FACTS, MONTH_KEY
@@ -124,6 +124,29 @@ def publish_snapshot(spark: SparkSession, data_dir: str, destination: str | None
     return audit_rows(remote.latest())
 
 
+def refresh_from_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh from the published snapshot with an empty working store, and describe both snapshots in the bucket."""
+    sources, bucket = Sources.in_folder(spark, data_dir), SnapshotStore(spark, new_folder(spark, "bucket"))
+    earlier = publish(build(spark, data_dir, FEED_BUILD), bucket)
+    build_and_publish(sources.refetched(), SnapshotStore(spark, new_folder(spark, "store")), bucket, WEEKLY_REFRESH)
+
+    def described(label: str, snapshot: Snapshot, name: str) -> DataFrame:
+        table = snapshot.read(name)
+        hits = next((f"coalesce(sum({c}), 0)" for c in ("hits", "career_hits") if c in table.columns), "bigint(NULL)")
+        return table.selectExpr(
+            f"'{label}' AS snapshot",
+            f"'{name}' AS table_name",
+            "count(*) AS stored_rows",
+            f"{snapshot.tables[name].rows}L AS manifest_rows",
+            f"{hits} AS hits",
+            f"'{snapshot.run['dataset']}' AS dataset",
+            f"DATE '{snapshot.high_water_mark}' AS window_end_date",
+        )
+
+    held = {"earlier": bucket.open(earlier.id), "latest": bucket.latest()}
+    return reduce(DataFrame.union, (described(label, one, name) for label, one in held.items() for name in one.tables))
+
+
 def adhoc_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a full build's thirteen tables available to ``spark.sql`` by name, and list them."""
     return describe_views(build(spark, data_dir, FULL_BUILD))

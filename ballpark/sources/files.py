@@ -1,6 +1,9 @@
 """Small files and folders, through the Hadoop file systems and credentials of the Spark session."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
@@ -47,6 +50,29 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+@contextmanager
+def adding_to(spark: SparkSession, table: str, pattern: str, replacement: str) -> Iterator[str]:
+    """Give a new folder to write to, and afterwards move its data files into the table under edited paths.
+
+    The folder lies within the table, so that a move is a rename, under a name that readers skip. It is then removed.
+    """
+    root = _hadoop(spark, "Path")(table)
+    system = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    draft = system.makeQualified(_hadoop(spark, "Path")(root, f"_incoming-{uuid.uuid4().hex}"))
+    try:
+        yield draft.toString()
+        listing = system.listFiles(draft, True)
+        while listing.hasNext():
+            file = listing.next().getPath()
+            if not file.getName().startswith(("_", ".")):
+                inside = re.sub(pattern, replacement, file.toString().removeprefix(draft.toString()))
+                target = _hadoop(spark, "Path")(root, inside.lstrip("/"))
+                if not (system.mkdirs(target.getParent()) and system.rename(file, target)):
+                    raise OSError(f"Cannot move {file} to {target}")
+    finally:
+        system.delete(draft, True)
+
+
 def claim(spark: SparkSession, path: str) -> bool:
     """Create an empty marker file; false if it was there already."""
     system, location = locate(spark, path)

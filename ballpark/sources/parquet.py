@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ballpark.errors import InvalidOptions
-from ballpark.schemas import MONTH_KEY, Schema, ddl
+from ballpark.schemas import MONTH_KEY, PITCHES, Schema, ddl, pick
+from ballpark.sources import files
 
 # Parquet codecs that a snapshot may be written with.
 CODECS = ("none", "snappy", "gzip", "brotli", "lz4", "zstd")
@@ -15,10 +16,13 @@ PARTITION_MODES = {"season": ("season",), "season_month": MONTH_KEY}
 MAX_ROWS_PER_FILE = 500_000
 MAX_ROWS_PER_ROW_GROUP = 250_000
 
+_PARQUET_MAGIC = "PAR1"
+_WHOLE_FILES: Schema = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+
 
 @dataclass(frozen=True)
 class Layout:
-    """How tables are laid out on disk. The layout changes no value."""
+    """How tables are laid out on disk. The layout changes no value. Names may be padded or in any case."""
 
     compression: str = "snappy"
     partition_mode: str = "season_month"
@@ -26,6 +30,7 @@ class Layout:
     def __post_init__(self) -> None:
         codec = self.compression.strip().lower()
         object.__setattr__(self, "compression", "none" if codec in ("", "uncompressed") else codec)
+        object.__setattr__(self, "partition_mode", self.partition_mode.strip().lower().replace("-", "_"))
         if self.compression not in CODECS:
             raise InvalidOptions(f"Unknown compression {self.compression!r}; choose from {CODECS}")
         if self.partition_mode not in PARTITION_MODES:
@@ -38,6 +43,13 @@ class Layout:
         return PARTITION_MODES[self.partition_mode]
 
 
+def check_codec(spark: SparkSession, layout: Layout) -> None:
+    """Fail unless Spark has the library for the layout's codec; the one for Brotli has to be added to it."""
+    codecs, name = spark._jvm.org.apache.parquet.hadoop.metadata.CompressionCodecName, layout.compression
+    if name != "none" and codecs.fromConf(name).getHadoopCompressionCodecClass() is None:
+        raise InvalidOptions(f"This Spark has no library for {name} compression; add it with --jars")
+
+
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read with a declared schema, which keeps ``month=03`` as text and lets a table be empty."""
     return spark.read.schema(ddl(schema)).parquet(path).selectExpr(*schema)
@@ -48,14 +60,10 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
 
 
 def gather(fact: DataFrame, layout: Layout) -> DataFrame:
-    """Prepare a scanned fact for a partitioned write, so that its files are neither many nor small.
+    """Bring a fact together by partition for writing, so that its files are neither many nor small.
 
-    A scan has more tasks than there are cores only if its splits are of full size. Each task then
-    fills files by itself, and the fact is written with no shuffle. Smaller inputs are brought
-    together by partition first, with Spark splitting large months and merging small ones.
+    Spark measures the shuffled partitions, and then splits a large month over many tasks and merges small ones.
     """
-    if fact.select().rdd.getNumPartitions() > 2 * fact.sparkSession.sparkContext.defaultParallelism:
-        return fact
     return fact.hint("rebalance", *layout.partition_columns)
 
 
@@ -67,10 +75,29 @@ def write_table(table: DataFrame, path: str, layout: Layout = Layout(), partitio
     return counted.get["rows"]
 
 
+def copy_partitions(spark: SparkSession, source: str, target: str, layout: Layout, wanted: str) -> None:
+    """Add the files of the ``wanted`` partitions of one table to another, byte for byte and without decoding them.
+
+    Spark has no writer for whole files. Its text writer serves, with one line per file that ends like Parquet does.
+    So the executors do the copying, on any file system, and a repeated task leaves no second copy.
+    """
+    partitions = list(layout.partition_columns)
+    stored = spark.read.schema(ddl({**_WHOLE_FILES, **pick(PITCHES, partitions)})).load(source, "binaryFile")
+    body = f"string(substring(content, 1, length(content) - {len(_PARQUET_MAGIC)})) AS body"
+    writer = stored.where(wanted).selectExpr(body, *partitions).write.partitionBy(partitions)
+    with files.adding_to(spark, target, r"\.txt$", ".parquet") as draft:
+        writer.option("maxRecordsPerFile", 1).text(draft, compression="none", lineSep=_PARQUET_MAGIC)
+
+
 def replace_months(pitches: DataFrame, path: str, compression: str = "snappy") -> None:
     """Write pitches by season and month, replacing the months that they fall in and no others."""
     layout = Layout(compression)
-    writer = gather(pitches, layout).write.options(partitionOverwriteMode="dynamic", **file_options(layout))
+    overwrite_months(gather(pitches, layout), path, layout)
+
+
+def overwrite_months(pitches: DataFrame, path: str, layout: Layout) -> None:
+    """``replace_months`` for pitches that are already divided over tasks as their files should be."""
+    writer = pitches.write.options(partitionOverwriteMode="dynamic", **file_options(layout))
     writer.parquet(path, mode="overwrite", partitionBy=list(MONTH_KEY))
 
 

@@ -65,6 +65,11 @@ class Snapshot:
     def layout(self) -> Layout:
         return _layout(self.run)
 
+    @property
+    def is_partial(self) -> bool:
+        """Whether this is a sample or a range of dates rather than the whole dataset."""
+        return bool(self.run.get("sample_mode") or self.run.get("sample_start_date"))
+
     @property
     def high_water_mark(self) -> date | None:
         """The date up to which the feed is loaded: the window's end, else the day of the run."""
@@ -133,6 +138,14 @@ class SnapshotStore:
             raise SnapshotNotFound(f"The latest pointer names a missing manifest: {pointer['manifest_path']}")
         return Snapshot(self, manifest)
 
+    def find_whole(self) -> Snapshot | None:
+        """The snapshot that a refresh continues: the latest, or if that is partial the last whole one before it."""
+        latest = self.find_latest()
+        if latest is None or not latest.is_partial:
+            return latest
+        whole_id = self.pointer().get("whole_snapshot_id")
+        return self.open(whole_id) if whole_id else None
+
     def latest(self) -> Snapshot:
         snapshot = self.find_latest()
         if snapshot is None:
@@ -159,9 +172,10 @@ class SnapshotStore:
             runs=bodies.selectExpr("split_part(_metadata.file_path, '/', -2) AS snapshot_id", "value AS body"),
         )
 
-    def begin(self) -> str:
-        """Claim the folder for a new run. Its id is the UTC time, moved on to follow all earlier runs."""
-        earlier = [name for name in files.list_names(self.spark, self.resolve(self.folder(""))) if _is_id(name)]
+    def begin(self, other: SnapshotStore | None = None) -> str:
+        """Claim the folder for a new run. Its id is the UTC time, moved on to follow all runs here and in ``other``."""
+        folders = (store.resolve(store.folder("")) for store in (self, other) if store)
+        earlier = sorted(name for folder in folders for name in files.list_names(self.spark, folder) if _is_id(name))
         moment = max([_now(), *(_id_time(name) + timedelta(seconds=1) for name in earlier[-1:])])
         while not files.claim(self.spark, self.resolve(f"{self.folder(moment.strftime(_ID_FORMAT))}/_STARTED")):
             moment += timedelta(seconds=1)
@@ -170,7 +184,10 @@ class SnapshotStore:
     def commit(
         self, snapshot_id: str, tables: Mapping[str, StoredTable], run: dict, generated_at: str | None = None
     ) -> Snapshot:
-        """Record finished tables in a manifest, and only then point readers at it."""
+        """Record finished tables in a manifest, and only then point readers at it.
+
+        A partial snapshot never displaces a whole one. It can be opened by its id, or made the latest with ``point_at``.
+        """
         manifest = {
             "snapshot_id": snapshot_id,
             "generated_at_utc": generated_at or _now().strftime(_TIME_FORMAT),
@@ -180,14 +197,18 @@ class SnapshotStore:
         }
         self._write_json(self._manifest_path(snapshot_id), manifest)
         snapshot = Snapshot(self, manifest)
-        self.point_at(snapshot)
+        latest = self.find_latest() if snapshot.is_partial else None
+        if latest is None or latest.is_partial:
+            self.point_at(snapshot)
         return snapshot
 
     def point_at(self, snapshot: Snapshot) -> None:
         """Make a complete snapshot the latest; naming an earlier one rolls the dataset back."""
         detail = snapshot.tables.get("detail")
+        whole = self.find_whole() if snapshot.is_partial else snapshot
         pointer = {
             "snapshot_id": snapshot.id,
+            "whole_snapshot_id": whole.id if whole else None,
             "manifest_path": self._manifest_path(snapshot.id),
             "detail_path": detail.path if detail else None,
             "window_start_date": snapshot.run.get("window_start_date"),

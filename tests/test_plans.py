@@ -7,10 +7,11 @@ import pytest
 from ballpark import Sources
 from ballpark.errors import InvalidOptions
 from ballpark.operators.months import in_months, scan_months
+from ballpark.queries import reports
 from ballpark.queries.catalog import QUERIES
 from ballpark.schemas import PITCHES
 from ballpark.sources import scratch
-from ballpark.sources.parquet import Layout, gather, read_table, replace_months
+from ballpark.sources.parquet import Layout, gather, read_table, replace_months, write_table
 from tests.support import plan_of, settings
 
 LAZY_QUERIES = (
@@ -67,12 +68,24 @@ def test_generated_methods_are_small_enough_to_compile(spark, tiny_dir, capsys,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
 
 
-def test_only_small_inputs_are_shuffled_for_writing(spark):
-    def is_shuffled(splits: int) -> bool:
-        fact = spark.range(100_000, numPartitions=splits).selectExpr("id % 5 AS season", "id % 12 AS month")
-        return "Exchange" in plan_of(gather(fact, Layout()))
+def test_a_month_gets_few_files_however_the_input_is_split(spark, tmp_path):
+    month = "IF(id % 100 < 97, '04', format_string('%02d', id % 100 - 92)) AS month"
+    fact = spark.range(400_000, numPartitions=24).selectExpr("xxhash64(id) AS value", "2019 AS season", month)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m", "spark.sql.shuffle.partitions": "64"}):
+        write_table(gather(fact, Layout()), str(tmp_path / "fact"), partitioned=True)
+    large, *small = (len(list(folder.glob("*.parquet"))) for folder in sorted(tmp_path.glob("fact/*/month=*")))
+    assert 1 < large <= 8 and small == [1, 1, 1]
 
-    assert is_shuffled(2) and not is_shuffled(10 * spark.sparkContext.defaultParallelism)
+
+@pytest.mark.parametrize(("name", "since"), [("ops_leaders", 2019), ("team_leaders", 2019), ("league_ops_trend", 2017)])
+def test_leaderboards_count_only_the_latest_seasons_files(spark, tiny_dir, monkeypatch, name, since):
+    monkeypatch.setattr(reports, "with_missing_names", lambda leaders, _: leaders)
+    (scan,) = re.findall("FileScan .*", plan_of(QUERIES[name](spark, tiny_dir)))
+    assert f"GreaterThanOrEqual(window_start,{since}-01-01)" in scan and "player_name" not in scan
+
+
+def test_names_are_looked_up_for_the_leaders_only(spark, tiny_dir):
+    assert re.search(r"PushedFilters: .*In\(batter", plan_of(QUERIES["ops_leaders"](spark, tiny_dir)))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

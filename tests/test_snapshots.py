@@ -1,6 +1,7 @@
 """Building, refreshing, resuming and publishing snapshots, and what they leave on disk."""
 
 import json
+import shutil
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -13,10 +14,12 @@ from ballpark.errors import InvalidOptions, MissingColumns, PublishFailed, Snaps
 from ballpark.operators import run_log
 from ballpark.operators.normalize import normalize
 from ballpark.plans.audit import audit_rows, storage_use, verify
-from ballpark.plans.publish import publish
+from ballpark.plans.compaction import merge_months, month_files
+from ballpark.plans.publish import build_and_publish, publish
 from ballpark.plans.refresh import plan_months
 from ballpark.plans.report import describe_views, standard_report
 from ballpark.plans.upsert import PitchTable
+from ballpark.queries import corrections, snapshots
 from ballpark.schemas import FACTS, PITCHES, PUBLISHED, RUN_MANIFESTS
 from ballpark.sources.parquet import read_table, replace_months, write_table
 from tests.support import assert_same_rows, frame, landed, pitch, rows_of, write_sources
@@ -96,6 +99,17 @@ def test_invalid_options_are_rejected(make):
         make()
 
 
+def test_names_of_options_may_be_padded_or_in_any_case():
+    assert Layout(" ZSTD", " Season-Month ") == Layout("zstd", "season_month")
+    assert History(policy=" LAHMAN_preferred ").policy == "lahman_preferred"
+
+
+def test_a_codec_without_its_library_fails_before_anything_is_written(sources, store):
+    with pytest.raises(InvalidOptions, match="brotli"):
+        build_snapshot(sources, store, replace(FIRST, layout=Layout("brotli")))
+    assert not Path(store.root).exists()
+
+
 def test_history_stops_before_the_feed_unless_overlap_is_on():
     wide = History(Seasons(1900, 2018))
     assert BuildOptions(1950, 2019, history=wide).history_seasons == (1950, 2014)
@@ -126,7 +140,7 @@ def test_a_full_build_describes_itself(spark, full):
     assert list(full.tables) == list(PUBLISHED)
     assert full.store.latest().manifest == full.manifest
     assert datetime.strptime(full.id, "%Y%m%dT%H%M%SZ")
-    assert full.run["datasets"] == ["lahman", "statcast"]
+    assert (full.run["dataset"], full.run["datasets"]) == ("statcast", ["lahman", "statcast"])
     assert full.run["lahman_mapping_quality"]["unmapped_player_ids_in_output"] == 1
     assert full.store.pointer()["detail_path"] == f"baseball/snapshots/{full.id}/detail/"
     assert all(stored == recorded for _, stored, recorded in rows_of(audit_rows(full)))
@@ -202,6 +216,33 @@ def test_verification_finds_damaged_tables(full, store):
     ]
 
 
+def test_verification_reports_a_lost_table_and_checks_the_others(full, store):
+    for name in full.tables.keys() - {"teams", "team_season_metrics"}:
+        shutil.copytree(full.path(name), store.resolve(full.tables[name].path))
+    found = rows_of(verify(replace(full, store=store)))
+    assert [row for row in found if row[2]] == [("team_season_metrics", "table_exists", 1), ("teams", "table_exists", 1)]
+    assert ("player_career_metrics", "totals_match_seasons", 0) in found
+
+
+def test_history_ids_of_one_batter_are_no_fault_without_a_feed(spark, store, tmp_path):
+    lines = [{"playerid": name, "yearid": 2000, "teamid": "AWY", "h": 3} for name in "ab"]
+    folder = write_sources(tmp_path / "data", hist_batting=lines, id_mapping=[(1, "a", "7"), (2, "b", "7")])
+    options = BuildOptions(1990, 2010, history=History(), outputs=Outputs(False, True, ("player",)))
+    snapshot = build_snapshot(Sources.in_folder(spark, folder), store, options)
+    assert rows_of(snapshot.read("player_season_metrics"), "batter", "season") == [("7", 2000)] * 2
+    assert verify(snapshot).where("violations > 0").isEmpty()
+
+
+def test_queries_over_a_full_build(spark, full, monkeypatch, tmp_path):
+    monkeypatch.setattr(snapshots, "build", lambda *_: full)
+    sizes = dict(zip(PUBLISHED, [5, 4, 2, 1, 4, 1, 0, 3, 3, 2, 1, 1, 1]))
+    assert dict(rows_of(snapshots.publish_snapshot(spark, "", str(tmp_path)), "table_name", "stored_rows")) == sizes
+    assert SnapshotStore(spark, str(tmp_path)).latest().id == full.id
+    assert dict(rows_of(snapshots.adhoc_sql_views(spark, ""), "view_name", "rows")) == sizes
+    assert dict(rows_of(snapshots.snapshot_storage(spark, ""), "table_name", "rows")) == sizes
+    assert set(rows_of(snapshots.verify_snapshot(spark, ""), "table_name", "violations")) == {(name, 0) for name in sizes}
+
+
 def test_only_the_selected_tables_are_written(sources, store):
     snapshot = build_snapshot(sources, store, replace(FIRST, outputs=Outputs(False, True, ("team",), ("career",))))
     written = Path(store.resolve(store.folder(snapshot.id)))
@@ -243,6 +284,62 @@ def test_nothing_is_carried_from_a_snapshot_without_whole_months(sources, store,
     assert build_snapshot(sources, store, replace(SECOND, outputs=DETAIL_ONLY)).tables["detail"].rows == 5
 
 
+@pytest.mark.parametrize("layout", [Layout(), Layout("gzip", "season")])
+def test_a_refresh_copies_unchanged_files_and_reuses_settled_seasons(spark, store, tmp_path, layout):
+    older = [pitch(7, day="2018-05-01", events="double"), pitch(8, day="2018-06-01", events="walk", batter=None)]
+    later = [pitch(2, day="2019-06-05", events="strikeout", player_name="Renamed")]
+    folder = write_sources(tmp_path / "data", pitch_feed=older + APRIL + JUNE, pitch_refetch=later)
+    first = replace(FIRST, start_season=2018, layout=layout, outputs=Outputs(entities=("player", "team"), grains=("season",)))
+    second = replace(first, as_of=SECOND.as_of)
+
+    earlier = build_snapshot(Sources.in_folder(spark, folder), store, first)
+    refreshed = build_snapshot(Sources.in_folder(spark, folder).refetched(), store, second)
+    corrected = Sources.in_folder(spark, write_sources(tmp_path / "corrected", pitch_feed=older + APRIL + later))
+    assert_same_tables(refreshed, build_snapshot(corrected, replace(store, prefix="rebuilt"), second))
+    for name in FACTS:
+        before, after = (sorted(Path(one.path(name), "season=2018").rglob("*.parquet")) for one in (earlier, refreshed))
+        assert [file.read_bytes() for file in after] == [file.read_bytes() for file in before] != []
+        assert not any(layout.compression in file.name for file in after)
+        assert refreshed.tables[name].rows == refreshed.read(name).count()
+
+
+def test_trials_neither_displace_a_whole_snapshot_nor_disturb_its_refresh(sources, store):
+    first, second = (replace(options, outputs=DETAIL_ONLY) for options in (FIRST, SECOND))
+    whole = build_snapshot(sources, store, first)
+    trial = build_snapshot(sources, store, replace(second, sample=Sample(max_rows=1, max_windows=4)))
+    assert (trial.run["window_end_date"], trial.tables["detail"].rows) == ("2019-04-30", 1)
+    build_snapshot(sources, store, replace(second, start_date="2019-06-01", end_date="2019-06-30"))
+    assert store.latest().id == whole.id
+
+    store.point_at(trial)
+    build_snapshot(sources.refetched(), store, replace(second, require_existing_snapshot=True))
+    assert rows_of(store.latest().read("detail"), "game_pk", "month") == [(1, "04"), (1, "04"), (2, "06"), (3, "07"), (9, "03")]
+
+
+def test_a_trial_is_no_earlier_snapshot(sources, store):
+    build_snapshot(sources, store, replace(FIRST, outputs=DETAIL_ONLY, sample=Sample()))
+    with pytest.raises(SnapshotNotFound):
+        build_snapshot(sources, store, replace(SECOND, require_existing_snapshot=True))
+
+
+def test_a_new_working_store_continues_from_the_bucket(spark, sources, store, tmp_path):
+    def run(name, sources, options, **settings):
+        working = SnapshotStore(spark, str(tmp_path / name))
+        return build_and_publish(sources, working, store, replace(options, outputs=DETAIL_ONLY), **settings)
+
+    refresh = replace(SECOND, require_existing_snapshot=True)
+    with pytest.raises(SnapshotNotFound):
+        run("early", sources, refresh)
+    run("first", sources, FIRST)
+    published = contents(store.root)
+    assert run("dry", sources.refetched(), refresh, upload=False).tables["detail"].rows == 5
+    run("trial", sources, replace(FIRST, sample=Sample()))
+    assert contents(store.root) == published
+
+    assert run("second", sources.refetched(), refresh).id == store.latest().id
+    assert rows_of(store.latest().read("detail"), "game_pk") == [(1,), (1,), (2,), (3,), (9,)]
+
+
 def test_all_tables_of_a_sample_come_from_one_draw(sources, store):
     options = replace(
         FIRST,
@@ -355,6 +452,26 @@ def test_replacing_months_leaves_the_files_of_others(spark, tmp_path):
     assert_same_rows(read_table(spark, path, PITCHES), normalize(landed(spark, APRIL + LATER)))
 
 
+def test_files_of_several_arrival_weeks_become_one(spark, tmp_path):
+    rows = [pitch(day="2019-04-07"), pitch(day="2019-04-01"), pitch(2, day="2019-04-08", events="walk"), *JUNE]
+    assert rows_of(corrections.merge_small_files(spark, write_sources(tmp_path, pitch_feed=rows))) == [
+        (2019, "04", 2, 3, 2, 1, 2, 1, 3),
+        (2019, "06", 1, 2, 1, 2, 1, 1, 2),
+    ]
+
+
+def test_merging_keeps_files_within_their_limits_and_leaves_tidy_months_alone(spark, tmp_path):
+    path = str(tmp_path / "pitches")
+    replace_months(normalize(landed(spark, JUNE)), path)
+    copies = spark.range(520_000, numPartitions=5).selectExpr("7L AS game_pk", "2019S AS season", "'04' AS month")
+    copies.write.parquet(path, mode="append", partitionBy=["season", "month"])
+    june = contents(f"{path}/season=2019/month=06")
+    assert [merge_months(spark, path), merge_months(spark, path)] == [[(2019, "04")], []]
+    merged = month_files(spark, path).selectExpr("month", "rows", "files", "largest_file_rows <= 500000")
+    assert rows_of(merged) == [("04", 520_000, 2, True), ("06", 2, 1, True)]
+    assert contents(f"{path}/season=2019/month=06") == june
+
+
 def test_a_merge_moves_a_pitch_between_months_and_rewrites_no_others(spark, tmp_path):
     table = PitchTable(spark, str(tmp_path / "current"))
     table.merge(normalize(landed(spark, [*APRIL, pitch(5, day="2019-05-31"), *JUNE]), keep=["fetched_at"]))
