@@ -20,10 +20,11 @@ from ballpark.llm.buckets import compare_tiles, crossing_tiles, neighborhoods, o
 from ballpark.llm.components import connected_components, unite
 from ballpark.llm.documents import without_ids
 from ballpark.operators.joins import Lookup
-from ballpark.sources.scratch import checkpoint, stage
+from ballpark.sources.scratch import checkpoint, staging
 
 # What comparing a document costs apart from its shingles, in shingles.
 _DOCUMENT_WEIGHT = 256
+_SIGNED = "id long, n_shingles long, digest binary, keys array<long>"
 
 
 @dataclass(frozen=True)
@@ -60,57 +61,58 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     if not 0 < similarity.threshold <= 1 or not similarity.rows_per_band():
         raise InvalidOptions("The threshold must lie in (0, 1], and the signature must be long enough for the recall")
     texts = documents.selectExpr("bigint(doc_id) AS id", "text")
-    signed = stage(
-        texts.mapInArrow(partial(_sign, similarity), "id long, n_shingles long, digest binary, keys array<long>"),
-        "signatures",
-    )
+    with staging(documents.sparkSession, "near-duplicates") as stage:
+        signed = stage(texts.mapInArrow(partial(_sign, similarity), _SIGNED))
+        originals, copies = _collapse_copies(signed.where("id IS NOT NULL AND n_shingles > 0"))
+        groups = _groups(texts, originals, copies, similarity)
+        return checkpoint(
+            signed.select("id", "n_shingles")
+            .join(groups, "id", "left")
+            .selectExpr("id AS doc_id", "n_shingles", "coalesce(component, id) AS component_id")
+            .selectExpr("*", "doc_id <=> component_id AS kept")
+        )
 
-    # Of all documents with the same set only the first is searched for, so exact copies never crowd a bucket.
-    linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
+
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The document with the least id of every group, with all its columns. Of rows that share an id, one stays."""
+    dropped = near_duplicate_groups(documents, similarity).where("NOT kept")
+    return without_ids(documents, dropped, one_row_per_id=True)
+
+
+def _collapse_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first document of each distinct set, and a link to it from every other. So copies never crowd a bucket."""
     copied = Lookup.of(
-        linkable.groupBy("digest")
-        .agg(F.expr("min(id) AS original"), F.expr("count(*) AS copies"))
-        .where("copies > 1")
-        .drop("copies")
-    )
-    copies = checkpoint(
-        copied.join_to(linkable.select("id", "digest"), ["digest"])
-        .where("id <> original")
-        .selectExpr("id", "digest", "original AS other")
-        .distinct()
+        signed.groupBy("digest")
+        .agg(F.expr("min(id) AS other"), F.expr("max(id) AS last"))
+        .where("other < last")
+        .drop("last")
     )
-    originals = Lookup.of(copies.drop("other")).join_to(linkable, ["id", "digest"], "left_anti")
+    copies = Lookup.of(copied.join_to(signed.select("id", "digest"), ["digest"]).where("id <> other").distinct())
+    return copies.join_to_few(signed, ["id", "digest"], "anti"), copies.table.drop("digest")
+
+
+def _groups(texts: DataFrame, originals: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components of the ``copies`` and of all confirmed links between ``originals``."""
     items = originals.selectExpr("id", f"n_shingles + {_DOCUMENT_WEIGHT} AS weight", "keys")
     members, crowded = neighborhoods(items, similarity.block_shingles)
-    candidates = checkpoint(Lookup.of(members.select("id").distinct()).join_to_few(texts, ["id"]).distinct())
 
-    def links_in(tiles: DataFrame) -> DataFrame:
-        rows = tiles.drop("weight", "blocks").join(candidates.hint("merge"), "id")
+    def links_in(tiles: DataFrame, among: DataFrame) -> DataFrame:
+        needed = Lookup.of(among.select("id").distinct()).screen(texts, ["id"], "needed").where("needed")
+        rows = tiles.join(needed.repartition("id").distinct().hint("merge"), "id").drop("weight", "blocks", "needed")
         return compare_tiles(rows, partial(_link, similarity), "id long, other long")
 
-    links = links_in(own_tiles(members.selectExpr("*", "id AS clan")))
-    groups = connected_components(links.unionByName(copies.drop("digest")))
-    if crowded:
-        # By now a crowd is mostly one group. What remains is to compare the others with it and with each other.
-        crowds = checkpoint(
-            members.where("blocks > 1")
-            .join(groups, "id", "left")
-            .selectExpr(*members.columns, "coalesce(component, id) AS clan")
-        )
-        links = links_in(crossing_tiles(crowds, similarity.block_shingles))
-        groups = connected_components(links.unionByName(groups.selectExpr("id", "component AS other")))
+    groups = connected_components(links_in(own_tiles(members.selectExpr("*", "id AS clan")), members).union(copies))
+    if not crowded:
+        return groups
 
-    return (
-        signed.select("id", "n_shingles")
+    # By now a crowd is mostly one group. What remains is to compare the others with it and with each other.
+    crowds = checkpoint(
+        members.where("blocks > 1")
         .join(groups, "id", "left")
-        .selectExpr("id AS doc_id", "n_shingles", "coalesce(component, id) AS component_id", "component IS NULL AS kept")
+        .selectExpr(*members.columns, "coalesce(component, id) AS clan")
     )
-
-
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The document with the least id of every group, with all its columns. Of rows that share an id, one stays."""
-    dropped = near_duplicate_groups(documents, similarity).where("NOT kept")
-    return without_ids(documents, dropped, one_row_per_id=True)
+    links = links_in(crossing_tiles(crowds, similarity.block_shingles), crowds)
+    return connected_components(links.union(groups))
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
