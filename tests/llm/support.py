@@ -4,6 +4,7 @@ import os
 import random
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 from tokenizers import Tokenizer
 
@@ -68,5 +69,9 @@ def smallest_reachable(nodes, links) -> dict:
     return least
 
 
-def plan_of(table) -> str:
-    return table._jdf.queryExecution().executedPlan().toString()
+def by_sql(folder: str, statement: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for table in ("documents", "embeddings", "conversations"):
+            path = Path(folder, f"{table}.parquet")
+            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        return pa.table(connection.sql(statement))

@@ -9,8 +9,8 @@ import pytest
 
 from ballpark.errors import InvalidOptions
 from ballpark.llm.chat import INSTRUCT, ChatTemplate, TurnFormat, audit_formatted, format_conversations
-from tests.llm.support import plan_of, with_clashing_columns
-from tests.support import frame, read_source, rows_of
+from tests.llm.support import with_clashing_columns
+from tests.support import frame, plan_of, read_source, rows_of
 
 DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 

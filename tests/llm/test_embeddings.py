@@ -5,9 +5,10 @@ import pyarrow as pa
 import pytest
 
 from ballpark.llm import queries
+from ballpark.llm.definitions import NEAR_DUPLICATE_EMBEDDINGS
 from ballpark.llm.embeddings import ProjectionHash, embedding_groups
-from tests.llm.support import smallest_reachable, with_clashing_columns
-from tests.support import read_source, rows_of
+from tests.llm.support import by_sql, smallest_reachable, with_clashing_columns
+from tests.support import assert_same_rows, rows_of
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
 
@@ -67,9 +68,8 @@ def test_odd_rows(spark):
     ]
 
 
-def test_source_table_equals_all_pairs(spark, tiny_dir):
-    rows = [tuple(row.values()) for row in read_source(tiny_dir, "embeddings")]
-    assert rows_of(queries.near_duplicate_embeddings(spark, tiny_dir)) == by_all_pairs(rows)
+def test_source_table_equals_all_pairs(spark, data_dir):
+    assert_same_rows(queries.near_duplicate_embeddings(spark, data_dir), by_sql(data_dir, NEAR_DUPLICATE_EMBEDDINGS))
 
 
 def test_empty_table(spark):

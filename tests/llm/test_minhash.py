@@ -8,9 +8,18 @@ import pytest
 from ballpark.errors import InvalidOptions
 from ballpark.llm import queries
 from ballpark.llm.arrays import scramble
+from ballpark.llm.definitions import NEAR_DUPLICATE_DOCUMENTS
 from ballpark.llm.minhash import Similarity, drop_near_duplicates, near_duplicate_groups, shingle_sets, super_minhash
-from tests.llm.support import documents, prose, smallest_reachable, strings, with_clashing_columns, with_words_changed
-from tests.support import read_source, rows_of
+from tests.llm.support import (
+    by_sql,
+    documents,
+    prose,
+    smallest_reachable,
+    strings,
+    with_clashing_columns,
+    with_words_changed,
+)
+from tests.support import assert_same_rows, rows_of
 
 
 def shingles(text) -> frozenset:
@@ -74,9 +83,8 @@ def test_groups_equal_all_pairs_when_crowds_are_cut_into_blocks(spark, as_if_lar
     assert rows_of(found) == by_all_pairs(rows, 80)
 
 
-def test_source_table_equals_all_pairs(spark, tiny_dir):
-    rows = [(row["doc_id"], row["text"]) for row in read_source(tiny_dir, "documents")]
-    assert rows_of(queries.near_duplicate_documents(spark, tiny_dir)) == by_all_pairs(rows, 85)
+def test_source_table_equals_all_pairs(spark, data_dir):
+    assert_same_rows(queries.near_duplicate_documents(spark, data_dir), by_sql(data_dir, NEAR_DUPLICATE_DOCUMENTS))
 
 
 def test_odd_rows_and_the_exact_threshold(spark):

@@ -13,8 +13,8 @@ from ballpark.errors import SnapshotNotFound
 from ballpark.llm import queries
 from ballpark.llm.token_files import OrcLayout, TokenFiles, write_token_files
 from ballpark.llm.tokens import Encoder
-from tests.llm.support import documents, plain_ids, plan_of, prose, strings, vocabulary_file, with_clashing_columns
-from tests.support import read_source, rows_of, settings
+from tests.llm.support import documents, plain_ids, prose, strings, vocabulary_file, with_clashing_columns
+from tests.support import plan_of, read_source, rows_of, settings
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
