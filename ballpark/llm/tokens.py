@@ -6,7 +6,9 @@ import json
 import os
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -17,8 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from ballpark.llm.arrays import bounds_of, flattened, spans, text_bytes, text_slices
+from ballpark.llm.arrays import bounds_of, flattened, list_array, text_bytes, text_slices
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
@@ -27,6 +30,7 @@ ENCODING_BYTES = 4 << 20
 _REMEMBERED_IDS = 12_000_000
 _WORDS_PER_CALL = 1000
 _MARKS = b".,;:!?"
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 @dataclass(frozen=True)
@@ -98,10 +102,9 @@ class Encoder:
         cuts = _word_bounds(data, text_bounds)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
-        places, which = self._remember(words.dictionary), words.indices.to_numpy()
-        starts = self._bounds[places]
-        lengths = (self._bounds[places + 1] - starts)[which]
-        return self._ids[spans(starts[which], lengths)], bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
+        places = self._remember(words.dictionary)
+        ids = list_array(self._ids, self._bounds).take(places).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)].astype(np.int64)
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Each distinct word's place in the memory, after adding those that are new."""
@@ -114,11 +117,14 @@ class Encoder:
         asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-
-        calls = (new[first : first + _WORDS_PER_CALL].to_pylist() for first in range(0, len(new), _WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(self._ask, calls)), np.int32)
+        missing = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(words.take(missing), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        missing = np.concatenate([missing[is_plain], missing[~is_plain]])
+        places[missing] = len(self._words) + np.arange(len(missing))
+
+        new = words.take(missing)
+        plain, mixed = _in_calls(new[: is_plain.sum()]), _in_calls(new[is_plain.sum() :])
+        ids = np.fromiter(chain.from_iterable(chain(map(self._ask_model, plain), map(self._ask, mixed))), np.int32)
         ends = np.searchsorted(bounds_of(self._token_bytes[ids]), text_bytes(new)[1][1:])
         self._words = pa.concat_arrays([self._words, new])
         self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
@@ -128,6 +134,17 @@ class Encoder:
     def _ask(self, pieces: list[str]) -> list[int]:
         return self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)[0].ids
 
+    def _ask_model(self, words: list[str]) -> list[int]:
+        """Words that the tokenizer would not split further go straight to its merges, which takes half the time."""
+        ((spelled, _),) = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(",".join(words))
+        merge = self._tokenizer.model.tokenize
+        return [token.id for word in spelled.split(",") for token in merge(word)]
+
+
+def _in_calls(words: pa.Array) -> Iterator[list[str]]:
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        yield words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+
 
 def _token_bytes(definition: dict) -> np.ndarray | None:
     """How many bytes of text each id stands for; None unless the tokenizer's texts may be cut into words."""
@@ -150,15 +167,25 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cuts between texts, before a space or mark that follows a letter, and before a space that follows a mark."""
-    space = (data == ord(" ")) | (data == ord("\n"))
-    mark = np.logical_or.reduce([data == byte for byte in _MARKS])
+    """Places at which a token surely ends, and at which cutting changes no token on either side.
+
+    These are the ends of texts, the places before a space or mark that follows a letter, before a space that follows
+    a mark, and around the line break that comes right before a word.
+    """
+    newline = data == ord("\n")
+    space = newline | (data == ord(" "))
+    mark = reduce(np.logical_or, (data == byte for byte in _MARKS))
     letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
-    # No two-byte character from U+00C0 on is white space, so a space after one of them begins a token as well.
+    # No two-byte character from U+00C0 on is white space, and up to U+00FF only the signs × and ÷ are no letters.
+    two_bytes = data - np.uint8(0xC3) <= 0xDF - 0xC3
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] & np.uint8(0x1F) != 0x17)
     solid = letter | mark
-    solid[1:] |= data[:-1] - np.uint8(0xC3) <= 0xDF - 0xC3
+    solid[1:] |= two_bytes[:-1]
+
+    before_word = newline[:-1] & (letter | two_bytes)[1:]
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (solid[:-1] & space[1:]) | (letter[:-1] & mark[1:])
+    cut[1:-1] = (solid[:-1] & space[1:]) | (letter[:-1] & mark[1:]) | before_word
+    cut[:-2] |= before_word
     cut[text_bounds] = True
     return np.flatnonzero(cut)
 
