@@ -182,11 +182,11 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     solid = letter | mark
     solid[1:] |= two_bytes[:-1]
 
-    before_word = newline[:-1] & (letter | two_bytes)[1:]
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (solid[:-1] & space[1:]) | (letter[:-1] & mark[1:]) | before_word
-    cut[:-2] |= before_word
     cut[text_bounds] = True
+    before_word = newline[:-1] & (letter | two_bytes)[1:] & ~cut[1:-1]
+    cut[1:-1] |= (solid[:-1] & space[1:]) | (letter[:-1] & mark[1:]) | before_word
+    cut[:-2] |= before_word
     return np.flatnonzero(cut)
 
 

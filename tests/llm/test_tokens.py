@@ -20,9 +20,10 @@ from tests.support import plan_of, read_source, rows_of, settings
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_gives_the_tokenizers_ids_also_while_it_forgets_words(name):
     chance = random.Random(0)
-    bits = [*" \n\t\r.,;:!?'\"-09aZéß×日😀\x00\x1c\x85\xa0\u2003\u3000\u0301", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+    bits = [*" \n\n\t\r.,!%|_'\"-09aZéß×÷œж日😀\x00\x1c\x7f\x85\xa0\u2003\u3000\u0301"]
+    bits += ["  ", "'s", "'ll", "the", "<|endoftext|>"]
     encoder = Encoder(vocabulary_file(name).read_text("utf-8"), remembered_ids=5000)
-    batches = [[None, "", *("".join(chance.choices(bits, k=chance.randint(1, 30))) for _ in range(600))] for _ in range(4)]
+    batches = [[None, *("".join(chance.choices(bits, k=size % 30)) for size in range(3000))] for _ in range(4)]
     found = []
     for texts in [*batches, [None], []]:
         ids, bounds = encoder.encode(strings(texts))
