@@ -92,7 +92,7 @@ def crossing_tiles(members: DataFrame, block_weight: int) -> DataFrame:
 
 
 def compare_tiles(tiles: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``compare`` to the rows of each tile, in order of ``id``. Its pairs are ``is_low`` with ``is_high`` rows."""
+    """Apply ``compare`` to each tile's rows, in order of ``id``. A pair is an ``is_low`` and an ``is_high`` row."""
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = filter(len, map(compare, sorted_groups(batches, _TILE)))

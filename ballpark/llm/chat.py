@@ -58,7 +58,7 @@ class ChatTemplate:
             raise InvalidOptions("No opener may begin with another")
 
     def escape(self, text: Column) -> Column:
-        changes = [(_ESCAPE, 2 * _ESCAPE), *((control, control[0] + _ESCAPE + control[1:]) for control in self.controls)]
+        changes = [(mark, mark[0] + _ESCAPE + mark[1:]) for mark in (_ESCAPE, *self.controls)]
         return reduce(lambda done, change: F.replace(done, *map(F.lit, change)), changes, text)
 
     @staticmethod
@@ -163,9 +163,9 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. No turn is dropped, whether in order or not.
 
     Gives a row for each ``part`` of a conversation, which is a range of ``part_turns`` turn numbers; most have only
-    one. It has the ``segments`` (``text`` and ``loss``) and their joined ``text``. The verdict on the whole conversation
-    is on each of its parts: ``valid`` if no turn is out of order, else ``first_bad_turn`` counted from 0, and
-    ``complete`` if it also ends in a final state.
+    one. It has the ``segments`` (``text`` and ``loss``) and their joined ``text``. The verdict on the whole
+    conversation is on each of its parts: ``valid`` if no turn is out of order, else ``first_bad_turn`` counted from 0,
+    and ``complete`` if it also ends in a final state.
 
     A null text or role is empty. Turns without a number come last. Equal numbers are ordered by role and text, and
     repeated rows are repeated turns. Rows without an id are one conversation. Other columns are ignored.

@@ -1,15 +1,13 @@
 """Groups of linked ids, by union-find inside tasks and pointer jumping between them."""
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ballpark.sources import files
-from ballpark.sources.scratch import checkpoint, temporary_folder
+from ballpark.sources.scratch import checkpoint, staging
 
 _LINKS_AT_ONCE = 1 << 20
 
@@ -34,27 +32,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     et al., "Connected Components in MapReduce and Beyond", 2014). Each task then unites what it holds, which
     usually settles a group at once. Links are stored with their larger end, so no row grows with a group.
     """
-    spark = links.sparkSession
-    links = links.where("id <> other").select("id", "other")
-    with temporary_folder(spark, "components") as folder:
-        changes = None
-        for number in count():
-            path = files.join(folder, f"pass-{number}")
-            forest = links.mapInArrow(_contract, "id long, other long")
-            forest.groupBy("id").agg(F.expr("sort_array(collect_set(other)) AS parents")).write.parquet(path)
-            nodes = spark.read.schema("id long, parents array<long>").parquet(path)
-            if changes is not None and not changes.get["changes"] or changes is None and nodes.isEmpty():
-                return checkpoint(nodes.selectExpr("id", "parents[0] AS component"))
-
+    with staging(links.sparkSession, "components") as stage:
+        nodes = stage(_united(links.where("id <> other").select("id", "other")))
+        settled = nodes.isEmpty()
+        while not settled:
             changes = Observation()
             # Both sides are plain tables, so Spark splits the partition of a parent with very many children.
-            links = (
+            handed_on = (
                 nodes.selectExpr("id", "parents[0] AS least", "explode(parents) AS parent")
                 .selectExpr("IF(parent = least, id, parent) AS id", "least", "parent <> least AS merged")
                 .join(nodes.selectExpr("id AS least", "parents[0] AS above"), "least", "left")
-                .observe(changes, F.expr("count_if(merged OR above IS NOT NULL) AS changes"))
+                .observe(changes, F.expr("count_if(merged OR above IS NOT NULL) AS links"))
                 .selectExpr("id", "coalesce(above, least) AS other")
             )
+            nodes = stage(_united(handed_on))
+            settled = not changes.get["links"]
+        return checkpoint(nodes.selectExpr("id", "parents[0] AS component"))
+
+
+def _united(links: DataFrame) -> DataFrame:
+    """Each node's ``parents``: the smallest member of its group as each task that holds one of its links sees it."""
+    stars = links.mapInArrow(_contract, "id long, other long")
+    return stars.groupBy("id").agg(F.expr("sort_array(collect_set(other)) AS parents"))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

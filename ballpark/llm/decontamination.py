@@ -80,7 +80,7 @@ def find_benchmark_items(
     searched in shards of about ``shard_bytes``, which bounds what is sent to the executors.
     """
     if not (0 <= tolerance.edit_rate <= 0.08 and 0 < tolerance.recall < 1 and 1 <= tolerance.sampled_steps <= 8):
-        raise InvalidOptions("The edit rate must lie in [0, 0.08], the recall in (0, 1) and the sampled steps in 1 to 8")
+        raise InvalidOptions("Give an edit rate of 0 to 0.08, a recall between 0 and 1, and 1 to 8 sampled steps")
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
     items = benchmark.where("text IS NOT NULL").selectExpr("bigint(item_id) AS item_id", "text").distinct()
     shards = (items.selectExpr("sum(octet_length(text))").first()[0] or 0) // shard_bytes + 1

@@ -9,8 +9,7 @@ WITH RECURSIVE worded AS (
 ),
 shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[at_word : at_word + 4], ' ') FOR at_word IN range(1, greatest(len(words) - 3, 2))])
-            AS shingle
+        unnest([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM worded WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
@@ -32,7 +31,8 @@ FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n
 NEAR_DUPLICATE_EMBEDDINGS = """
 WITH RECURSIVE usable AS (
     SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
-    WHERE list_bool_and([x IS NOT NULL AND isfinite(x) FOR x IN embedding]) AND list_bool_or([x <> 0 FOR x IN embedding])
+    WHERE list_bool_and([x IS NOT NULL AND isfinite(x) FOR x IN embedding])
+        AND list_bool_or([x <> 0 FOR x IN embedding])
 ),
 links AS (
     SELECT a.vec_id AS one, b.vec_id AS other

@@ -54,7 +54,7 @@ def train_extractor(labelled: DataFrame, max_chains: int = 2000) -> ChainModel:
         .limit(max_chains)
         .toArrow()
     )
-    return ChainModel.fit([[(item["features"], item["label"]) for item in chain] for chain in sample["chain"].to_pylist()])
+    return ChainModel.fit([[tuple(item.values()) for item in chain] for chain in sample["chain"].to_pylist()])
 
 
 def starter_pages(pages: DataFrame, max_pages: int = 300, made_up: int = 700) -> DataFrame:
@@ -99,8 +99,9 @@ def _labelled_chains(html: str | None, main_text: str | None) -> list[list[tuple
         return []
     blocks, wanted = leaf_blocks(html), Counter(" ".join(part.split()) for part in main_text.split(BLOCK_BREAK))
     labels = [False] * len(blocks)
-    # A menu may repeat the words of a heading, so of equal texts the block with the fewest signs of boilerplate is meant.
-    for number in sorted(range(len(blocks)), key=lambda at: (_is_marked_boilerplate(blocks[at]), blocks[at].link_share)):
+    # A menu may repeat a heading, so of equal texts the block with the fewest signs of boilerplate is meant.
+    signs = [(_is_marked_boilerplate(block), block.link_share) for block in blocks]
+    for number in sorted(range(len(blocks)), key=signs.__getitem__):
         wanted[blocks[number].text] -= 1
         labels[number] = wanted[blocks[number].text] >= 0
     items = list(zip(block_features(blocks), labels))

@@ -12,7 +12,9 @@ _BLOCKS = frozenset(
     tbody td tfoot th thead tr ul""".split()
 )
 _WITHOUT_CONTENT = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NOT_SHOWN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
+_NOT_SHOWN = frozenset(
+    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Elements whose end tag may be left out: what a start tag closes, and the containers at which that stops.
 _CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),

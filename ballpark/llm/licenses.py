@@ -39,13 +39,12 @@ def scan_licenses(
     if not 0 < sum(len(text) for _, text in templates) <= _MOST_TEMPLATE_CHARACTERS:
         raise InvalidOptions(f"The templates are broadcast and must have 1 to {_MOST_TEMPLATE_CHARACTERS} characters")
     is_license_file = F.col("path").rlike(_LICENSE_FILE).eqNullSafe(True)
+    rooted = F.regexp_replace(F.concat(F.lit("/"), "path"), r"/(\.?/)++", "/")
     scanned = stage(
         files.select(
             F.struct(*keep, "path").alias("file"),
             is_license_file.alias("is_license_file"),
-            F.regexp_extract(F.regexp_replace(F.concat(F.lit("/"), "path"), r"/(\.?/)++", "/"), r"(?s).*/", 0).alias(
-                "folder"
-            ),
+            F.regexp_extract(rooted, r"(?s).*/", 0).alias("folder"),
             _passages(F.col("text"), is_license_file).alias("passages"),
         ).selectExpr("*", "IF(size(passages) > 0, unhex(md5(to_json(passages))), NULL) AS notice"),
         "notices",
@@ -60,9 +59,8 @@ def scan_licenses(
         .withColumn("license", F.expr(f"coalesce(license, IF(is_license_file, '{UNRECOGNIZED}', NULL))"))
     )
 
-    own = declared.where("license IS NOT NULL").selectExpr(
-        "file", "license", "IF(is_license_file, 'license_file', 'header') AS origin", "cosine", "file.path AS license_path"
-    )
+    origin = "IF(is_license_file, 'license_file', 'header') AS origin"
+    own = declared.dropna(subset="license").selectExpr("file", "license", origin, "cosine", "file.path AS license_path")
     silent = declared.where("license IS NULL").select("file", "folder")
     inherited = (
         Lookup.of(_nearest_licenses(silent.select("folder").distinct(), declared.where("is_license_file")))

@@ -97,10 +97,7 @@ def _numbered(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
     lanes_of_length = f"from_json('{lanes.tolist()}', 'array<int>')[int(length)]"
     pieces = pieces.selectExpr("*", f"pmod(hash(doc_id, piece), {lanes_of_length}) AS lane")
     shorter = f"from_json('{bounds_of(histogram).tolist()}', 'array<long>')[int(length)]"
-    firsts = (
-        pieces.groupBy("length", "lane")
-        .count()
-        .selectExpr("length", "lane", f"{shorter} + sum(count) OVER (PARTITION BY length ORDER BY lane) - count AS first")
-    )
+    first = f"{shorter} + sum(count) OVER (PARTITION BY length ORDER BY lane) - count AS first"
+    firsts = pieces.groupBy("length", "lane").count().selectExpr("length", "lane", first)
     number = "first - 1 + row_number() OVER (PARTITION BY length, lane ORDER BY doc_id, piece, ids_crc32) AS number"
     return Lookup.of(firsts).join_to(pieces, ["length", "lane"]).selectExpr("*", number)

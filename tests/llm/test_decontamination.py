@@ -87,7 +87,7 @@ def test_odd_rows_over_several_shards(spark):
 def test_source_table_gives_its_verbatim_passages_and_nothing_else(spark, data_dir):
     items = [(row["item_id"], normalized(row["text"])) for row in read_source(data_dir, "benchmark")]
     texts = [(row["doc_id"], normalized(row["text"])) for row in read_source(data_dir, "documents")]
-    expected = sorted((doc_id, item_id, 0, len(item)) for doc_id, text in texts for item_id, item in items if item in text)
+    expected = sorted((doc, number, 0, len(item)) for doc, text in texts for number, item in items if item in text)
     assert rows_of(queries.contaminated_documents(spark, data_dir)) == expected != []
 
 

@@ -29,12 +29,10 @@ def by_all_pairs(rows) -> list[tuple]:
 def test_groups_and_link_counts_equal_all_pairs_when_crowds_are_cut_into_blocks(spark, as_if_large):
     random = np.random.default_rng(0)
     clouds = [(1, 0)] * 100 + [(2, 0.27)] * 30 + [(25, 0.3), (200, 0.3), (60, 0.05)]
-    points = np.concatenate(
-        [
-            random.standard_normal(64) + spread * random.uniform(0.3, 1.2, (size, 1)) * random.standard_normal((size, 64))
-            for size, spread in clouds
-        ]
-    )
+    sizes, spreads = zip(*clouds)
+    reach = np.repeat(spreads, sizes) * random.uniform(0.3, 1.2, sum(sizes))
+    centers = np.repeat(random.standard_normal((len(sizes), 64)), sizes, axis=0)
+    points = centers + reach[:, None] * random.standard_normal(centers.shape)
     points = np.concatenate([points, points[::5], points[::50]])
     labels = (random.random(len(points)) < 0.15).astype(int)
     rows = list(zip(random.permutation(len(points)).tolist(), points.tolist(), labels.tolist()))

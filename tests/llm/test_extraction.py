@@ -56,7 +56,8 @@ def test_viterbi_and_forward_backward_equal_enumeration():
     for length in (1, 2, 3, 7) * 5:
         scores, transitions = 2 * random.standard_normal(length), random.standard_normal((2, 2))
         labellings = np.array(list(product([0, 1], repeat=length)))
-        moves = np.array([np.bincount([2 * a + b for a, b in pairwise([0, *row, 0])], minlength=4) for row in labellings])
+        steps = ([2 * before + after for before, after in pairwise([0, *row, 0])] for row in labellings)
+        moves = np.array([np.bincount(taken, minlength=4) for taken in steps])
         chances = np.exp(labellings @ scores + moves @ transitions.reshape(-1))
         chances /= chances.sum()
 

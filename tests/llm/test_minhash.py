@@ -49,7 +49,8 @@ def families(seed: int, sizes: list[int], most_changes: int) -> list[tuple]:
 
 
 def test_shingle_sets_have_the_right_sizes_and_overlaps():
-    texts = [None, "", " \t\n", "a", "A", "a b", "a\x0bb", "É", "é", "a\xa0b", "a a a a a a a", "a b c d e", "z A b c d e f"]
+    texts = [None, "", " \t\n", "a", "A", "a b", "a\x0bb", "É", "é", "a\xa0b"]
+    texts += ["a a a a a a a", "a b c d e", "z A b c d e f"]
     found = [set(hashes.tolist()) for hashes in shingle_sets(strings(texts), 5)]
     assert [[len(one & other) for one in found] for other in found] == [
         [len(shingles(one) & shingles(other)) for one in texts] for other in texts

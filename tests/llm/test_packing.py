@@ -39,9 +39,10 @@ def count_sequences(places, capacity) -> int:
 
 
 def planned_sequences(lengths, capacity) -> int:
+    slots = plan_slots(np.bincount(lengths, minlength=capacity + 1))
     places = [
         (first + number, offset + turn * length, length)
-        for length, first, sequences, offset, repeat in plan_slots(np.bincount(lengths, minlength=capacity + 1)).tolist()
+        for length, first, sequences, offset, repeat in slots.tolist()
         for number in range(sequences)
         for turn in range(repeat)
     ]
