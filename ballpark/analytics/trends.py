@@ -77,13 +77,12 @@ def park_factors(pitches: DataFrame) -> DataFrame:
     )
     sides = [(side, count) for count in ("outcomes", *_PARK_COUNTS) for side in ("home", "road")]
     factor = "100D * try_divide(try_divide(home_{0}, home_outcomes), try_divide(road_{0}, road_outcomes)) AS {1}_factor"
+    factors = (factor.format(count, count.removesuffix("s")) for count in _PARK_COUNTS)
     return (
         meetings.selectExpr("*", "stack(2, 'home', home_team, 'road', away_team) AS (side, team)")
         .groupBy("team", "season")
         .agg(*(F.expr(f"sum(IF(side = '{side}', {count}, 0)) AS {side}_{count}") for side, count in sides))
-        .selectExpr(
-            "team", "season", "home_outcomes", "road_outcomes", *(factor.format(name, name[:-1]) for name in _PARK_COUNTS)
-        )
+        .selectExpr("team", "season", "home_outcomes", "road_outcomes", *factors)
     )
 
 

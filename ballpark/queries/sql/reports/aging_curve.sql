@@ -1,4 +1,6 @@
-WITH league AS (SELECT season, ${rates} FROM (SELECT season, ${summed_counts} FROM hist_player_seasons GROUP BY season)),
+WITH league AS (
+    SELECT season, ${rates} FROM (SELECT season, ${summed_counts} FROM hist_player_seasons GROUP BY season)
+),
 played AS (
     SELECT playerid, season, plate_appearances AS turns, s.ops - league.ops AS relative
     FROM hist_player_seasons s JOIN league USING (season) WHERE plate_appearances > 0

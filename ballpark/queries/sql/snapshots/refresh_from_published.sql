@@ -2,7 +2,8 @@ WITH held AS (
     SELECT 'earlier' AS snapshot, * FROM normalize_pitches UNION ALL SELECT 'latest', * FROM refreshed_pitches
 ),
 sizes AS (
-    SELECT snapshot, window_end_date, count(*) FILTER (events IN ('single', 'double', 'triple', 'home_run')) AS all_hits,
+    SELECT snapshot, window_end_date,
+        count(*) FILTER (events IN ('single', 'double', 'triple', 'home_run')) AS all_hits,
         count(month) AS detail,
         count(*) FILTER (list_count([${measures}]) > 0) AS detail_tracking,
         count(DISTINCT [batter]) FILTER (month IS NOT NULL) AS players,

@@ -186,7 +186,7 @@ class SnapshotStore:
     ) -> Snapshot:
         """Record finished tables in a manifest, and only then point readers at it.
 
-        A partial snapshot never displaces a whole one. It can be opened by its id, or made the latest with ``point_at``.
+        A partial snapshot never displaces a whole one. Open it by its id, or make it the latest with ``point_at``.
         """
         manifest = {
             "snapshot_id": snapshot_id,

@@ -35,7 +35,10 @@ def run(spark, tmp_path):
 def test_a_turn_passes_each_legal_count_once(run):
     feed = [pitch(number=1), pitch(number=2, strikes=2), pitch(number=3, strikes=2, events="double")]
     feed += [pitch(turn=2), pitch(turn=2, number=2, balls=4), pitch(turn=3, balls=None, events="walk")]
-    assert run("count_outcomes", feed) == [(2019, 0, 0, 2, 1, 1, 0, 0, 1, 1, 2, 3), (2019, 0, 2, 1, 1, 1, 0, 0, 1, 1, 2, 3)]
+    assert run("count_outcomes", feed) == [
+        (2019, 0, 0, 2, 1, 1, 0, 0, 1, 1, 2, 3),
+        (2019, 0, 2, 1, 1, 1, 0, 0, 1, 1, 2, 3),
+    ]
 
 
 def test_null_is_a_split_value_of_its_own(run):
@@ -220,7 +223,8 @@ def test_the_preview_takes_ten_core_rows_with_null_keys_last(run):
 
 def test_a_gap_is_reported_in_the_month_that_lost_it(run):
     feed = [pitch(1, 1, 1), pitch(1, 1, 3), pitch(1, 2, 1, day="2019-05-01"), pitch(1, 5, 2, day="2019-05-01")]
-    feed += [pitch(2, 1, 1), pitch(2, 3, 1, day="2019-05-01"), pitch(3, 1, 1), pitch(3, 1, 1), pitch(3, 2, 1), pitch(4, 2)]
+    feed += [pitch(2, 1, 1), pitch(2, 3, 1, day="2019-05-01")]
+    feed += [pitch(3, 1, 1), pitch(3, 1, 1), pitch(3, 2, 1), pitch(4, 2)]
     assert run("incomplete_games", feed) == [
         (1, "2019-04", "2019-04", 0, 1),
         (1, "2019-05", "2019-05", 2, 1),
@@ -252,7 +256,7 @@ def test_the_impact_of_a_refresh_includes_new_names(run):
 
 
 def test_downloads_are_read_by_their_own_headers(run):
-    bodies = ['﻿game_pk,player_name\r\n7.0,"Up, ""M"""\r\n8', "player_name,game_pk\nOther,9e0\n", None]
+    bodies = ['\ufeffgame_pk,player_name\r\n7.0,"Up, ""M"""\r\n8', "player_name,game_pk\nOther,9e0\n", None]
     downloads = [(number, april(1), body) for number, body in enumerate(bodies)]
     assert run("ingest_csv_downloads", columns="game_pk player_name month", pitch_downloads=downloads) == [
         (7, 'Up, "M"', "04"),
@@ -261,8 +265,8 @@ def test_downloads_are_read_by_their_own_headers(run):
 
 
 def test_aging_is_measured_against_the_league_and_never_across_a_gap(run):
-    lines = [line("a", 2000, ab=10, h=5), line("a", 2001, ab=10, h=2), line("a", 2002, ab=10, h=9), line("a", 2004, ab=9)]
-    lines += [line("b", 2000, ab=10, h=1), line("b", 2001, ab=10, h=4)]
+    lines = [line("a", 2000, ab=10, h=5), line("a", 2001, ab=10, h=2), line("a", 2002, ab=10, h=9)]
+    lines += [line("a", 2004, ab=9), line("b", 2000, ab=10, h=1), line("b", 2001, ab=10, h=4)]
     people = [("a", "Made", "Up", 1980), ("b", "No", "Year", None)]
     assert run("aging_curve", hist_batting=lines, hist_people=people) == [(21, 1, -0.6, -0.6), (22, 1, 0.2, -0.4)]
 

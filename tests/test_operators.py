@@ -168,7 +168,7 @@ def test_few_points_give_as_many_neighbors_as_there_are(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_screened_join_equals_a_plain_one(spark, as_if_large, how):
     facts = frame(spark, [(None, 0), (None, 1), *((n // 2, n) for n in range(4_000))], key="int", value="int")
-    few = frame(spark, [(None, "none"), (-1, "absent"), *((n * 37, "some") for n in range(50))], key="int", note="string")
+    few = frame(spark, [(key, str(key)) for key in (None, -1, *range(0, 1_850, 37))], key="int", note="string")
     lookup = Lookup.of(few)
     assert_same_rows(lookup.join_to_few(facts, ["key"], how), null_safe_join(facts, few, ["key"], how))
     assert lookup.screen(facts, ["key"], "passes").where("passes").count() < 250

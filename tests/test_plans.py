@@ -71,7 +71,8 @@ def test_generated_methods_are_small_enough_to_compile(spark, tiny_dir, capsys,
 def test_a_month_gets_few_files_however_the_input_is_split(spark, tmp_path):
     month = "IF(id % 100 < 97, '04', format_string('%02d', id % 100 - 92)) AS month"
     fact = spark.range(400_000, numPartitions=24).selectExpr("xxhash64(id) AS value", "2019 AS season", month)
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m", "spark.sql.shuffle.partitions": "64"}):
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m", "spark.sql.shuffle.partitions": "64"}
+    with settings(spark, small_tasks):
         write_table(gather(fact, Layout()), str(tmp_path / "fact"), partitioned=True)
     large, *small = (len(list(folder.glob("*.parquet"))) for folder in sorted(tmp_path.glob("fact/*/month=*")))
     assert 1 < large <= 8 and small == [1, 1, 1]

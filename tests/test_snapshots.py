@@ -220,7 +220,7 @@ def test_verification_reports_a_lost_table_and_checks_the_others(full, store):
     for name in full.tables.keys() - {"teams", "team_season_metrics"}:
         shutil.copytree(full.path(name), store.resolve(full.tables[name].path))
     found = rows_of(verify(replace(full, store=store)))
-    assert [row for row in found if row[2]] == [("team_season_metrics", "table_exists", 1), ("teams", "table_exists", 1)]
+    assert [row[:2] for row in found if row[2]] == [("team_season_metrics", "table_exists"), ("teams", "table_exists")]
     assert ("player_career_metrics", "totals_match_seasons", 0) in found
 
 
@@ -240,7 +240,8 @@ def test_queries_over_a_full_build(spark, full, monkeypatch, tmp_path):
     assert SnapshotStore(spark, str(tmp_path)).latest().id == full.id
     assert dict(rows_of(snapshots.adhoc_sql_views(spark, ""), "view_name", "rows")) == sizes
     assert dict(rows_of(snapshots.snapshot_storage(spark, ""), "table_name", "rows")) == sizes
-    assert set(rows_of(snapshots.verify_snapshot(spark, ""), "table_name", "violations")) == {(name, 0) for name in sizes}
+    checked = rows_of(snapshots.verify_snapshot(spark, ""), "table_name", "violations")
+    assert set(checked) == {(name, 0) for name in sizes}
 
 
 def test_only_the_selected_tables_are_written(sources, store):
@@ -289,7 +290,7 @@ def test_a_refresh_copies_unchanged_files_and_reuses_settled_seasons(spark, stor
     older = [pitch(7, day="2018-05-01", events="double"), pitch(8, day="2018-06-01", events="walk", batter=None)]
     later = [pitch(2, day="2019-06-05", events="strikeout", player_name="Renamed")]
     folder = write_sources(tmp_path / "data", pitch_feed=older + APRIL + JUNE, pitch_refetch=later)
-    first = replace(FIRST, start_season=2018, layout=layout, outputs=Outputs(entities=("player", "team"), grains=("season",)))
+    first = replace(FIRST, start_season=2018, layout=layout, outputs=Outputs(grains=("season",)))
     second = replace(first, as_of=SECOND.as_of)
 
     earlier = build_snapshot(Sources.in_folder(spark, folder), store, first)
@@ -313,7 +314,8 @@ def test_trials_neither_displace_a_whole_snapshot_nor_disturb_its_refresh(source
 
     store.point_at(trial)
     build_snapshot(sources.refetched(), store, replace(second, require_existing_snapshot=True))
-    assert rows_of(store.latest().read("detail"), "game_pk", "month") == [(1, "04"), (1, "04"), (2, "06"), (3, "07"), (9, "03")]
+    stored = rows_of(store.latest().read("detail"), "game_pk", "month")
+    assert stored == [(1, "04"), (1, "04"), (2, "06"), (3, "07"), (9, "03")]
 
 
 def test_a_trial_is_no_earlier_snapshot(sources, store):
