@@ -70,6 +70,7 @@ def starter_pages(pages: DataFrame, max_pages: int = 300, made_up: int = 700) ->
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """For each block: its tag, its ancestors' tags and names, its place in the page, and what its text is like."""
+    blocks = _unwrapped(blocks)
     container = _container(blocks)
     return [
         [
@@ -108,6 +109,14 @@ def _labelled_chains(html: str | None, main_text: str | None) -> list[list[tuple
     return [items[first : first + _TRAINING_CHAIN] for first in range(0, len(items), _TRAINING_CHAIN)]
 
 
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """A form or a class such as ``has-sidebar`` around a whole page, headline and all, marks no part of it."""
+    if len(blocks) < 2 or not any(block.marks & {"h1", "article", "main"} for block in blocks):
+        return blocks
+    around_all = _BOILERPLATE_MARKS.intersection(*(block.marks for block in blocks)) - {"header"}
+    return [block._replace(marks=block.marks - around_all) for block in blocks] if around_all else blocks
+
+
 def _container(blocks: list[Block]) -> str | None:
     """The element with which the page says where its content is, if it does."""
     marks = set().union(*(block.marks for block in blocks if not _is_marked_boilerplate(block)))

@@ -1,4 +1,4 @@
-"""The usual wordings of common licences by SPDX id: one-line notices, file headers and short full texts."""
+"""The usual wordings of common licences by SPDX id: one-line notices, titles, file headers and short full texts."""
 
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}
 as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version.
@@ -62,7 +62,18 @@ _NAMES = {
     "MPL-2.0": ["Mozilla Public License Version 2.0"],
 }
 
+# How the long licence texts begin.
+_TITLES = {
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+}
+
 TEMPLATES = (
+    *_TITLES.items(),
     *((spdx, f"Licensed under the {name}") for spdx, names in _NAMES.items() for name in names),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     ("AGPL-3.0", _GNU_HEADER.format("Affero General Public License", "3")),

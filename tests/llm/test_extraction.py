@@ -82,7 +82,8 @@ def test_hand_written_layouts(spark, model):
         f"""<div><a href=/>Home</a> | <a href=/n>All the news</a></div><div><h1>Bridge</h1><p>{STORY}<p>Yes</div>
             <ul><li><a href=/1>Another story</a><li><a href=/2>One more</a></ul><div>&copy; Daily Example</div>""",
     ]
-    assert extracted(spark, model, pages) == [f"Bridge\n\n{STORY}\n\nYes"] * 3
+    pages.append(f'<form><div class="page has-banner">{pages[1]}</div></form>')
+    assert extracted(spark, model, pages) == [f"Bridge\n\n{STORY}\n\nYes"] * 4
 
 
 def test_held_out_layouts(spark, model):
