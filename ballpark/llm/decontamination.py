@@ -112,8 +112,6 @@ def normalized(text: str | None) -> bytes:
 
 def substring_distance(pattern: bytes, text: bytes) -> int:
     """The least edit distance from ``pattern`` to any stretch of ``text``, by bit vectors (Myers, 1999)."""
-    if pattern in text:
-        return 0
     places = [0] * 256
     for place, byte in enumerate(pattern):
         places[byte] |= 1 << place
@@ -130,6 +128,17 @@ def substring_distance(pattern: bytes, text: bytes) -> int:
     return least
 
 
+def _least_distance(pattern: bytes, stretches: set[bytes], allowed: int) -> int:
+    """The least ``substring_distance`` to any of the stretches if it is ``allowed``, else some greater number."""
+    if any(pattern in stretch for stretch in stretches):
+        return 0
+    # So few edits leave at least one of these pieces whole.
+    cuts = pairwise(len(pattern) * piece // (allowed + 1) for piece in range(allowed + 2))
+    pieces = [pattern[low:high] for low, high in cuts]
+    possible = (stretch for stretch in stretches if any(piece in stretch for piece in pieces))
+    return min((substring_distance(pattern, stretch) for stretch in possible), default=allowed + 1)
+
+
 class ItemIndex:
     """The hashes of some benchmark items, and the search for them in batches of documents.
 
@@ -187,10 +196,8 @@ class ItemIndex:
         for (row, item), starts in candidates.items():
             item_id, pattern = self._items[item]
             allowed = self._tolerance.edits(len(pattern))
-            stretches = [texts[row][max(start - allowed, 0) : start + len(pattern) + allowed] for start in starts]
-            verbatim = any(pattern in stretch for stretch in stretches)
-            distance = 0 if verbatim else min(substring_distance(pattern, stretch) for stretch in set(stretches))
-            if distance <= allowed:
+            stretches = {texts[row][max(start - allowed, 0) : start + len(pattern) + allowed] for start in starts}
+            if (distance := _least_distance(pattern, stretches, allowed)) <= allowed:
                 yield row, item_id, distance, len(pattern)
 
     def _grams(self, data: np.ndarray) -> np.ndarray:
