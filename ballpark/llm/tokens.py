@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,7 +28,7 @@ ENCODING_BYTES = 4 << 20
 
 _REMEMBERED_IDS = 12_000_000
 _WORDS_PER_CALL = 1000
-_MARKS = b".,;:!?"
+_SIGNS_OF_SPECIAL_TOKENS = b"|_>]"
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
@@ -78,7 +77,7 @@ class Vocabulary:
 class Encoder:
     """Gives exactly the tokenizer's ids, but asks it only once for each word where that is known to be safe.
 
-    A byte-level tokenizer never lets a token run from a word into the space or punctuation after it. Texts are cut
+    A byte-level tokenizer never lets a token run from a word into the space or sign after it. Texts are cut
     there, and most of the pieces have been seen before. Any other tokenizer gets the texts whole.
     """
 
@@ -91,7 +90,7 @@ class Encoder:
         self._token_bytes = _token_bytes(json.loads(definition))
         self._limit = remembered_ids
         self._words = pa.array([], pa.large_string())
-        self._ids, self._bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
+        self._ids, self._bounds = np.empty(0, np.int32), np.zeros(1, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._token_bytes is None:
@@ -103,6 +102,7 @@ class Encoder:
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
         places = self._remember(words.dictionary)
+        pa.default_memory_pool().release_unused()
         ids = list_array(self._ids, self._bounds).take(places).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)].astype(np.int64)
 
@@ -127,7 +127,7 @@ class Encoder:
         ids = np.fromiter(chain.from_iterable(chain(map(self._ask_model, plain), map(self._ask, mixed))), np.int32)
         ends = np.searchsorted(bounds_of(self._token_bytes[ids]), text_bytes(new)[1][1:])
         self._words = pa.concat_arrays([self._words, new])
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
+        self._bounds = np.concatenate([self._bounds, len(self._ids) + ends], dtype=np.int32)
         self._ids = np.concatenate([self._ids, ids])
         return places
 
@@ -158,7 +158,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         or sum(len(token) == 1 for token in model["vocab"]) < 256
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        or any(re.search(b"[\\s%s]" % _MARKS, token["content"].encode()) for token in added)
+        or any(_may_be_cut(token["content"]) for token in added)
     ):
         return None
     sizes = {number: len(token) for token, number in model["vocab"].items()}
@@ -166,26 +166,30 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
 
 
+def _may_be_cut(token: str) -> bool:
+    return token.split() != [token] or len(_word_bounds(*text_bytes(pa.array([token])))) > 2
+
+
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Places at which a token surely ends, and at which cutting changes no token on either side.
 
-    These are the ends of texts, the places before a space or mark that follows a letter, before a space that follows
-    a mark, and around the line break that comes right before a word.
+    These are the ends of texts, the places before a space that follows anything visible, before a digit or sign that
+    follows a letter, and around the line break that comes right before a word.
     """
     newline = data == ord("\n")
     space = newline | (data == ord(" "))
-    mark = reduce(np.logical_or, (data == byte for byte in _MARKS))
+    visible = data - np.uint8(ord("!")) <= ord("~") - ord("!")
     letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+    sign = reduce(np.logical_and, (data != byte for byte in _SIGNS_OF_SPECIAL_TOKENS), visible & ~letter)
     # No two-byte character from U+00C0 on is white space, and up to U+00FF only the signs × and ÷ are no letters.
     two_bytes = data - np.uint8(0xC3) <= 0xDF - 0xC3
     letter[1:] |= (data[:-1] == 0xC3) & (data[1:] & np.uint8(0x1F) != 0x17)
-    solid = letter | mark
-    solid[1:] |= two_bytes[:-1]
+    visible[1:] |= two_bytes[:-1]
 
     cut = np.zeros(len(data) + 1, bool)
     cut[text_bounds] = True
     before_word = newline[:-1] & (letter | two_bytes)[1:] & ~cut[1:-1]
-    cut[1:-1] |= (solid[:-1] & space[1:]) | (letter[:-1] & mark[1:]) | before_word
+    cut[1:-1] |= (visible[:-1] & space[1:]) | (letter[:-1] & sign[1:]) | before_word
     cut[:-2] |= before_word
     return np.flatnonzero(cut)
 
