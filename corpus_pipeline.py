@@ -1,4 +1,9 @@
-"""From raw documents to packed training sequences. Each stage works on all that the one before it kept."""
+"""From raw documents to packed training sequences. Each stage works on all that the one before it kept.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA RESULT
+"""
+
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +13,7 @@ from ballpark.llm.minhash import drop_near_duplicates
 from ballpark.llm.packing import pack_documents
 from ballpark.llm.queries import HELD_OUT, read_table
 from ballpark.llm.tokens import Vocabulary
+from ballpark.session import create_session
 from ballpark.sources.scratch import stage
 
 
@@ -45,3 +51,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("result", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(create_session(), arguments.data).write.parquet(arguments.result)
