@@ -25,7 +25,7 @@ from ballpark.queries.catalog import QUERIES
 from ballpark.schemas import MONTH_KEY
 from ballpark.session import create_session
 from ballpark.sources import files
-from ballpark.sources.downloads import parse_downloads, read_download_files, rejected_lines
+from ballpark.sources.downloads import parse_download_files, rejected_lines
 from ballpark.sources.landed import FEED_FORMATS, Sources
 from ballpark.sources.parquet import CODECS, PARTITION_MODES, Layout
 from ballpark.sources.snapshots import Snapshot, SnapshotStore
@@ -70,7 +70,7 @@ def _validate(arguments: Arguments) -> None:
     sources = _sources(arguments)
     verdicts = quarantine(sources.feed, files.join(arguments.to, "pitches"))
     if sources.feed_format == "csv":
-        lines = parse_downloads(read_download_files(sources.spark, sources.path("pitch_feed")))
+        lines = parse_download_files(sources.spark, sources.path("pitch_feed"))
         rejected_lines(lines).write.parquet(files.join(arguments.to, "rejected_lines"))
     _deliver(verdicts.quarantined.groupBy("reasons").count().orderBy("reasons"), arguments)
 

@@ -57,7 +57,7 @@ class Carried:
 
     def with_fresh(self, name: str, fresh: DataFrame, rows: DataFrame, layout: Layout, unchanged: bool) -> Fact:
         """The fact of ``fresh`` and carried ``rows``. If these are ``unchanged``, whole partitions go as files."""
-        if not unchanged or layout != self.earlier.layout:
+        if not (unchanged and layout == self.earlier.layout and self.earlier.tables[name].rows):
             return Fact(fresh.union(rows))
         if layout.partition_mode == "season_month":
             return Fact(fresh, self.earlier.path(name), f"NOT {in_months(self.replaced)}")

@@ -1,13 +1,17 @@
 """Downloaded CSV files, each read by its own header.
 
 Spark's CSV reader applies one layout to all files, while downloads differ in the order and choice
-of their columns. Here a file is a row: its header is resolved once and its lines are split where
-they lie, so any number of layouts costs one scan and no shuffle.
+of their columns. Here each file's header is resolved once and its lines are split where they lie,
+so one job reads any number of layouts.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ballpark.functions.batting import batting_side
+from ballpark.operators.joins import Lookup
 from ballpark.schemas import MONTH_KEY, PITCHES
 
 _ORIGIN = ("download_id", "window_start")
@@ -15,29 +19,42 @@ _SIDES = ("inning_topbot", "away_team", "home_team")
 _COLUMNS = (*(column for column in PITCHES if column not in MONTH_KEY), *_SIDES)
 
 
-def read_download_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file under ``folder/window_start=yyyy-MM-dd/``; the id is a hash of its path."""
-    texts = spark.read.schema("value string, window_start date").text(folder, wholetext=True)
-    return texts.selectExpr("xxhash64(_metadata.file_path) AS download_id", "window_start", "value AS body")
-
-
 def parse_downloads(downloads: DataFrame) -> DataFrame:
     """One raw pitch per non-empty line after a header: all text, with empty fields and absent columns null.
 
     A line that does not fit its header has no values, but a ``fault`` and its text in ``line``.
     """
-    cell = "IF(fault IS NULL AND get(fields, at) <> '', get(fields, at), NULL)"
-    arranged = _split_lines(downloads).selectExpr(
-        *_ORIGIN,
-        "fault",
-        "IF(fault IS NULL, NULL, line) AS line",
-        f"positions[{_COLUMNS.index('batting_team')}] >= 0 AS has_batting_team",
-        f"transform(positions, at -> {cell}) AS cells",
+    text = r"replace(IF(startswith(body, '\uFEFF'), substring(body, 2), body) || '\n', '\r\n', '\n')"
+    bodies = downloads.selectExpr(*_ORIGIN, rf"array_remove(split({text}, '\n'), '') AS lines")
+    lines = "explode(slice(lines, 2, size(lines))) AS line"
+    return _parse_lines(_with_layout(bodies, "get(lines, 0)").selectExpr(*_ORIGIN, "width", "positions", lines))
+
+
+def parse_download_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``parse_downloads`` for the files under ``folder/window_start=yyyy-MM-dd/``; the id is a hash of the path.
+
+    Files are read by lines, so a large one is split over many tasks. A line that repeats its file's header is skipped.
+    """
+    lines = (
+        spark.read.schema("value string, window_start date")
+        .text(folder, lineSep="\n")
+        .selectExpr(
+            "xxhash64(_metadata.file_path) AS download_id",
+            "window_start",
+            "_metadata.file_block_start = 0 AS in_first_split",
+            r"regexp_replace(value, r'\A\uFEFF|\r\z', '') AS line",
+        )
+        .where("line <> ''")
     )
-    cells = {column: f"cells[{index}]" for index, column in enumerate(_COLUMNS)}
-    derived = batting_side(*(cells[column] for column in _SIDES))
-    cells["batting_team"] = f"IF(has_batting_team, {cells['batting_team']}, {derived})"
-    return arranged.selectExpr(*_ORIGIN, "fault", "line", *(f"{sql} AS {name}" for name, sql in cells.items()))
+    headers = (
+        lines.where("in_first_split")
+        .withColumn("place", F.monotonically_increasing_id())
+        .groupBy("download_id")
+        .agg(F.expr("min_by(line, place) AS first_line"))
+    )
+    layouts = Lookup.of(headers)
+    layouts = replace(layouts, table=_with_layout(layouts.table, "first_line").drop("header"))
+    return _parse_lines(layouts.join_to(lines, ["download_id"]).where("line <> first_line"))
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -48,29 +65,35 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("fault IS NOT NULL").select(*_ORIGIN, "fault", "line")
 
 
-def _split_lines(downloads: DataFrame) -> DataFrame:
-    """Each line with its ``fields``, its ``fault`` if any, and the ``positions`` of the known columns."""
+def _with_layout(files: DataFrame, header: str) -> DataFrame:
+    """Add the ``width`` of each file's header and the ``positions`` of the known columns in it."""
     names = ", ".join(f"'{column}'" for column in _COLUMNS)
-    text = r"replace(IF(startswith(body, '\uFEFF'), substring(body, 2), body) || '\n', '\r\n', '\n')"
-    return (
-        downloads.selectExpr(*_ORIGIN, rf"array_remove(split({text}, '\n'), '') AS lines")
-        .selectExpr("*", f"{_fields('get(lines, 0)')} AS header")
-        .selectExpr(
-            "*",
-            "size(header) AS width",
-            f"transform(array({names}), name -> int(array_position(header, name)) - 1) AS positions",
-        )
-        .selectExpr(*_ORIGIN, "width", "positions", "explode(slice(lines, 2, size(lines))) AS line")
-        # Coming out of a generator, the fields are split once, however many filters then look at them.
-        .selectExpr("*", f"explode(array({_fields('line')})) AS fields")
-        .selectExpr(
-            "*",
-            """CASE WHEN fields IS NULL THEN 'unclosed_quote'
+    return files.selectExpr("*", f"{_fields(header)} AS header").selectExpr(
+        "*",
+        "size(header) AS width",
+        f"transform(array({names}), name -> int(array_position(header, name)) - 1) AS positions",
+    )
+
+
+def _parse_lines(lines: DataFrame) -> DataFrame:
+    fault = """CASE WHEN fields IS NULL THEN 'unclosed_quote'
                     WHEN width IS NULL THEN 'broken_header'
                     WHEN size(fields) < width THEN 'too_few_fields'
-                    WHEN size(fields) > width THEN 'too_many_fields' END AS fault""",
-        )
+                    WHEN size(fields) > width THEN 'too_many_fields' END AS fault"""
+    cell = "IF(fault IS NULL AND get(fields, at) <> '', get(fields, at), NULL)"
+    # Coming out of a generator, the fields are split once, however many filters then look at them.
+    split = lines.selectExpr("*", f"explode(array({_fields('line')})) AS fields").selectExpr("*", fault)
+    arranged = split.selectExpr(
+        *_ORIGIN,
+        "fault",
+        "IF(fault IS NULL, NULL, line) AS line",
+        f"positions[{_COLUMNS.index('batting_team')}] >= 0 AS has_batting_team",
+        f"transform(positions, at -> {cell}) AS cells",
     )
+    cells = {column: f"cells[{index}]" for index, column in enumerate(_COLUMNS)}
+    derived = batting_side(*(cells[column] for column in _SIDES))
+    cells["batting_team"] = f"IF(has_batting_team, {cells['batting_team']}, {derived})"
+    return arranged.selectExpr(*_ORIGIN, "fault", "line", *(f"{sql} AS {name}" for name, sql in cells.items()))
 
 
 def _fields(line: str) -> str:

@@ -12,7 +12,7 @@ from ballpark import schemas
 from ballpark.errors import InvalidOptions, MissingColumns
 from ballpark.functions.coercion import coerce
 from ballpark.sources import files
-from ballpark.sources.downloads import accepted_lines, parse_downloads, read_download_files
+from ballpark.sources.downloads import accepted_lines, parse_download_files
 from ballpark.sources.parquet import empty_table
 
 TABLES = (
@@ -61,7 +61,7 @@ class Sources:
         """Raw pitches, each with the ``window_start`` of the monthly download that brought it."""
         path = self.path("pitch_feed")
         if self.feed_format == "csv":
-            return accepted_lines(parse_downloads(read_download_files(self.spark, path)))
+            return accepted_lines(parse_download_files(self.spark, path))
         if self.feed_format == "parquet":
             return _with_window(self.spark.read.parquet(path, mergeSchema=True))
         return self._read_declared("pitch_feed", schemas.LANDED_PITCHES)

@@ -16,7 +16,8 @@ from ballpark.operators.sampling import sample_per_month
 from ballpark.plans.quarantine import ingest_downloads, quarantine
 from ballpark.queries import ingest, presets
 from ballpark.schemas import DOWNLOADS, LANDED_PITCHES, PITCHES
-from tests.support import assert_same_rows, frame, landed, pitch, read_source, rows_of
+from ballpark.sources.downloads import parse_download_files, parse_downloads
+from tests.support import assert_same_rows, frame, landed, pitch, read_source, rows_of, settings
 
 APRIL = date(2019, 4, 1)
 
@@ -137,6 +138,18 @@ def test_a_feed_may_be_csv_files_or_parquet_of_another_layout(spark, tmp_path):
         assert found == [(1, "single", "04"), (2, "walk", "04")]
 
 
+def test_large_files_are_split_and_parse_like_downloads_held_as_rows(spark, tiny_dir, tmp_path):
+    downloads = read_source(tiny_dir, "pitch_downloads")
+    for download in downloads:
+        folder = tmp_path / f"window_start={download['window_start']}"
+        folder.mkdir(exist_ok=True)
+        (folder / f"{download['download_id']}.csv").write_bytes((download["body"] or "").encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        from_files = parse_download_files(spark, str(tmp_path)).drop("download_id")
+        assert from_files.selectExpr("spark_partition_id()").distinct().count() > len(downloads)
+        assert_same_rows(from_files, parse_downloads(frame(spark, downloads, **DOWNLOADS)).drop("download_id"))
+
+
 def test_windows_are_clipped_to_the_range(spark):
     assert rows_of(month_windows(spark, DateRange("2023-12-31", "2024-03-03"))) == [
         (2023, "12", date(2023, 12, 31), date(2023, 12, 31)),
