@@ -11,6 +11,7 @@ from ballpark.llm.arrays import text_slices
 from ballpark.llm.crf import ChainModel
 from ballpark.llm.html_blocks import Block, leaf_blocks
 from ballpark.llm.page_layouts import BOILERPLATE_TAGS, BOILERPLATE_WORDS, made_up_pages
+from ballpark.sources.scratch import checkpoint
 
 BLOCK_BREAK = "\n\n"
 
@@ -63,7 +64,8 @@ def starter_pages(pages: DataFrame, max_pages: int = 300, made_up: int = 700) ->
     At most ``max_pages`` are drawn by their hash; those with an ``article`` or ``main`` element teach the corpus's own
     habits. The made-up pages teach the layouts without such markup.
     """
-    drawn = pages.select("html").orderBy(F.xxhash64("html")).limit(max_pages)
+    # Without the checkpoint Spark would move the labelling below the limit, and then have to sort all pages.
+    drawn = checkpoint(pages.select("html").orderBy(F.xxhash64("html")).limit(max_pages))
     own = drawn.select("html", _per_page(_marked_main_text).alias("main_text"))
     return own.unionByName(_made_up_pages(pages.sparkSession, made_up))
 
