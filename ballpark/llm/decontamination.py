@@ -6,7 +6,8 @@ walks soon fall into step again, so a small edit distance becomes a small Hammin
 hashes a few sampled steps of one such walk. A document's window that hashes like an item is checked exactly.
 
 Windows begin at every eighth byte of a document, and items are indexed from each of their first eight bytes, so that
-one of these lines up. Their widths come from a ladder, on which each item takes the widest that it fills.
+one of these lines up. Their widths come from a ladder, on which each item takes the widest that it fills. The few
+items that fill none go to the exact check directly.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,11 @@ from pyspark.sql import functions as F
 from ballpark.errors import InvalidOptions
 from ballpark.llm.arrays import bounds_of, row_numbers, scramble, small_batches, spans
 from ballpark.llm.documents import without_ids
-from ballpark.sources.scratch import stage
+from ballpark.sources.scratch import checkpoint
 
 _STRIDE = 8
 _WIDTHS = (16, 24, 32, 40, 48, 56, 72, 88, 104, 128, 152, 184, 224, 272, 328, 392)
-SHORTEST_ITEM = _WIDTHS[0] + _STRIDE
+_SHORTEST_PASSAGE = _WIDTHS[0] + _STRIDE
 _LONGEST_PASSAGE = _WIDTHS[-1] + _STRIDE
 _GRAM = 8
 _WALKS_AT_ONCE = 1 << 16
@@ -44,12 +45,14 @@ class Tolerance:
     """An item counts as present with up to ``edit_rate`` edits per byte of its normalized text.
 
     ``recall`` is the chance of finding it with that many edits; with fewer it is higher, and with none it is 1.
-    More ``sampled_steps`` per hash mean fewer exact checks but more repetitions.
+    More ``sampled_steps`` per hash mean fewer exact checks but more repetitions. An item of fewer bytes than
+    ``shortest_item`` is no evidence, as any text might hold it by chance.
     """
 
     edit_rate: float = 0.05
     recall: float = 0.95
     sampled_steps: int = 6
+    shortest_item: int = 16
 
     def edits(self, length: int) -> int:
         return int(self.edit_rate * length)
@@ -75,9 +78,9 @@ def find_benchmark_items(
     Texts are compared without case, ASCII punctuation or runs of white space. ``item_length`` counts the bytes that
     remain, and ``edit_distance`` is the exact distance to the closest stretch of the document at the places found.
 
-    Null and empty texts match nothing, nor do items of under 24 bytes, which any text might hold by chance. Repeated
-    rows give one row, a null id is reported as null, and other columns are ignored. The benchmark is indexed and
-    searched in shards of about ``shard_bytes``, which bounds what is sent to the executors.
+    Null and empty texts match nothing. Repeated rows give one row, a null id is reported as null, and other columns
+    are ignored. The benchmark is indexed and searched in shards of about ``shard_bytes``, which bounds what is sent to
+    the executors.
     """
     if not (0 <= tolerance.edit_rate <= 0.08 and 0 < tolerance.recall < 1 and 1 <= tolerance.sampled_steps <= 8):
         raise InvalidOptions("Give an edit rate of 0 to 0.08, a recall between 0 and 1, and 1 to 8 sampled steps")
@@ -88,7 +91,7 @@ def find_benchmark_items(
     def search(shard: int) -> DataFrame:
         own = items.where(f"pmod(hash(item_id, text), {shards}) = {shard}").collect()
         index = ItemIndex([(item_id, normalized(text)) for item_id, text in own], tolerance)
-        return stage(texts.mapInArrow(index.search, _MATCHES), "matches")
+        return checkpoint(texts.mapInArrow(index.search, _MATCHES))
 
     return (
         reduce(DataFrame.unionByName, map(search, range(shards)))
@@ -147,13 +150,16 @@ class ItemIndex:
     """
 
     def __init__(self, items: list[tuple[int | None, bytes]], tolerance: Tolerance):
-        self._items = [(item_id, text) for item_id, text in items if len(text) >= SHORTEST_ITEM]
+        self._items = [(item_id, text) for item_id, text in items if len(text) >= max(tolerance.shortest_item, 1)]
         self._tolerance = tolerance
         data, self._bounds = _aligned([text for _, text in self._items])
 
         # A long item is looked for by its passages. At least one of them has no more than its share of the edits.
-        passages = defaultdict(list)
-        for first, (_, text) in zip(self._bounds.tolist(), self._items):
+        passages, self._too_short_to_walk = defaultdict(list), []
+        for first, (item_id, text) in zip(self._bounds.tolist(), self._items):
+            if len(text) < _SHORTEST_PASSAGE:
+                self._too_short_to_walk.append((item_id, text))
+                continue
             count = math.ceil(len(text) / _LONGEST_PASSAGE)
             edits = tolerance.edits(len(text)) // count
             for low, high in pairwise(first + len(text) * part // count for part in range(count + 1)):
@@ -200,6 +206,11 @@ class ItemIndex:
             if (distance := _least_distance(pattern, stretches, allowed)) <= allowed:
                 yield row, item_id, distance, len(pattern)
 
+        for (item_id, pattern), (row, text) in product(self._too_short_to_walk, enumerate(texts)):
+            allowed = self._tolerance.edits(len(pattern))
+            if (distance := _least_distance(pattern, {text}, allowed)) <= allowed:
+                yield row, item_id, distance, len(pattern)
+
     def _grams(self, data: np.ndarray) -> np.ndarray:
         """A short hash of the eight bytes that begin at each place."""
         hashes = np.ndarray(len(data) - _GRAM, "<u8", data, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)

@@ -46,7 +46,7 @@ def test_bit_vector_distance_equals_the_table():
         assert substring_distance(pattern, text) == distance_by_table(pattern, text)
 
 
-@pytest.mark.parametrize("length", [24, 45, 100, 230, 399, 1000])
+@pytest.mark.parametrize("length", [16, 23, 24, 45, 100, 230, 399, 1000])
 def test_copies_are_always_found_and_the_most_edited_reach_the_recall(length):
     chance, tolerance = random.Random(length), Tolerance()
     items = [prose(chance, length).encode()[:length] for _ in range(200)]
