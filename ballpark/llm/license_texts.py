@@ -24,6 +24,14 @@ TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONIN
 AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT
 OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
+_ISC_TEXT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
+
 _BSD_TEXT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
 that the following conditions are met:
 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
@@ -82,6 +90,7 @@ TEMPLATES = (
     ("BSD-3-Clause", _BSD_TEXT.format(_BSD_THIRD_CLAUSE)),
     ("GPL-2.0", _GNU_HEADER.format("General Public License", "2")),
     ("GPL-3.0", _GNU_HEADER.format("General Public License", "3")),
+    ("ISC", _ISC_TEXT),
     ("LGPL-2.1", _GNU_HEADER.format("Lesser General Public License", "2.1")),
     ("LGPL-3.0", _GNU_HEADER.format("Lesser General Public License", "3")),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),

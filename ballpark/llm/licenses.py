@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from ballpark.errors import InvalidOptions
 from ballpark.llm.license_texts import FILLER_WORDS, TEMPLATES
 from ballpark.operators.joins import Lookup
-from ballpark.sources.scratch import checkpoint, stage
+from ballpark.sources.scratch import checkpoint, staging
 
 UNRECOGNIZED = "NOASSERTION"
+CUE = r"(?i)licen[cs]|rights reserved|hereby granted|redistribution and use|creative commons|\bcc[ -]?(by|0)\b"
 
 _MOST_TEMPLATE_CHARACTERS = 10_000_000
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)?)?(\.(txt|md|rst|lesser))?$"
-_CUE = r"(?i)licen[cs]|rights reserved|redistribution and use|creative commons|\bcc[ -]?(by|0)\b"
 _COMMENT_BLOCK = r"(?m)/\*(?:[^*]++|\*(?!/))*+|(?:^[ \t]*+(?:#|//|--|;|%).*+\R?)++"
+_EMPTY_LINE = r"\n[ \t\r]*\n"
 _TERM = r"\p{L}++|\d++(?:\.\d++)?+"
 
 
@@ -24,10 +25,11 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     min_cosine: float = 0.8,
     keep: Sequence[str] = (),
+    cue: str = CUE,
 ) -> DataFrame:
     """For each row of ``path`` and ``text``: the ``keep`` columns, ``path``, ``license``, ``origin`` and ``cosine``.
 
-    Every line, paragraph and comment block of the whole text that mentions licensing is compared with the
+    Every line, paragraph and comment block of the whole text that matches ``cue`` is compared with the
     ``templates``, pairs of a licence's id and one of its wordings; so is all of a licence file. Of a file's passages
     that reach ``min_cosine`` the one that matches the most template text decides, and a tie goes to the greater id.
 
@@ -38,26 +40,8 @@ def scan_licenses(
     """
     if not 0 < sum(len(text) for _, text in templates) <= _MOST_TEMPLATE_CHARACTERS:
         raise InvalidOptions(f"The templates are broadcast and must have 1 to {_MOST_TEMPLATE_CHARACTERS} characters")
-    is_license_file = F.col("path").rlike(_LICENSE_FILE).eqNullSafe(True)
-    rooted = F.regexp_replace(F.concat(F.lit("/"), "path"), r"/(\.?/)++", "/")
-    scanned = stage(
-        files.select(
-            F.struct(*keep, "path").alias("file"),
-            is_license_file.alias("is_license_file"),
-            F.regexp_extract(rooted, r"(?s).*/", 0).alias("folder"),
-            _passages(F.col("text"), is_license_file).alias("passages"),
-        ).selectExpr("*", "IF(size(passages) > 0, unhex(md5(to_json(passages))), NULL) AS notice"),
-        "notices",
-    )
-
-    # Most notices are shared by many files, so each distinct one is scored once.
-    notices = scanned.where("notice IS NOT NULL").selectExpr("notice", "explode(passages) AS passage").distinct()
-    matched = Lookup.of(_best_matches(notices, templates, min_cosine))
-    declared = checkpoint(
-        matched.join_to(scanned.where("notice IS NOT NULL").drop("passages"), ["notice"], "left")
-        .unionByName(scanned.where("notice IS NULL").drop("passages"), allowMissingColumns=True)
-        .withColumn("license", F.expr(f"coalesce(license, IF(is_license_file, '{UNRECOGNIZED}', NULL))"))
-    )
+    with staging(files.sparkSession, "notices") as stage:
+        declared = checkpoint(_declared_licenses(stage(_notices(files, keep, cue)), templates, min_cosine))
 
     origin = "IF(is_license_file, 'license_file', 'header') AS origin"
     own = declared.dropna(subset="license").selectExpr("file", "license", origin, "cosine", "file.path AS license_path")
@@ -71,15 +55,34 @@ def scan_licenses(
     return own.unionByName(inherited).select(*carried, *own.columns[1:])
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """The distinct stretches of a text that could be a licence notice; null if it has none."""
+def _notices(files: DataFrame, keep: Sequence[str], cue: str) -> DataFrame:
+    """Each file's ``folder`` and its ``passages`` that could state a licence, which ``notice`` names by their hash."""
+    text, is_license_file = F.col("text"), F.col("path").rlike(_LICENSE_FILE).eqNullSafe(True)
     stretches = F.concat(
         F.split(text, r"\R"),
-        F.when(text.rlike(r"\n[ \t\r]*\n"), F.split(text, r"\n[ \t\r]*\n")).otherwise(F.array()),
+        F.when(text.rlike(_EMPTY_LINE), F.split(text, _EMPTY_LINE)).otherwise(F.array()),
         F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0),
-        F.array(F.when(is_license_file, text)),
     )
-    return F.when(text.rlike(_CUE), F.array_distinct(F.filter(stretches, lambda stretch: stretch.rlike(_CUE))))
+    cued = F.when(text.rlike(cue), F.filter(stretches, lambda stretch: stretch.rlike(cue))).otherwise(F.array())
+    rooted = F.regexp_replace(F.concat(F.lit("/"), "path"), r"/(\.?/)++", "/")
+    return files.select(
+        F.struct(*keep, "path").alias("file"),
+        is_license_file.alias("is_license_file"),
+        F.regexp_extract(rooted, r"(?s).*/", 0).alias("folder"),
+        F.array_compact(F.array_union(cued, F.array(F.when(is_license_file, text)))).alias("passages"),
+    ).selectExpr("*", "IF(size(passages) > 0, unhex(md5(to_json(passages))), NULL) AS notice")
+
+
+def _declared_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
+    """Add the licence that each file states itself. Many files share a notice, so each distinct one is scored once."""
+    with_notice, others = files.where("notice IS NOT NULL"), files.where("notice IS NULL")
+    notices = with_notice.selectExpr("notice", "explode(passages) AS passage").distinct()
+    return (
+        Lookup.of(_best_matches(notices, templates, min_cosine))
+        .join_to(with_notice.drop("passages"), ["notice"], "left")
+        .unionByName(others.drop("passages"), allowMissingColumns=True)
+        .withColumn("license", F.expr(f"coalesce(license, IF(is_license_file, '{UNRECOGNIZED}', NULL))"))
+    )
 
 
 def _term_frequencies(rows: DataFrame, text: str) -> DataFrame:
