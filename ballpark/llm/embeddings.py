@@ -17,7 +17,7 @@ from ballpark.llm.buckets import compare_tiles, crossing_tiles, neighborhoods, o
 from ballpark.llm.components import connected_components, unite
 from ballpark.operators.joins import Lookup
 from ballpark.operators.ranking import first_per_key
-from ballpark.sources.scratch import checkpoint, stage
+from ballpark.sources.scratch import checkpoint, staging
 
 # A cell of the grid is this many times as wide as the greatest distance between linked unit vectors.
 _CELL_IN_RADII = 4
@@ -79,38 +79,40 @@ def embedding_groups(
     if not (0.7 <= threshold <= 1 and 0 < recall < 1):
         raise InvalidOptions("The cosine threshold must lie in [0.7, 1] and the recall in (0, 1)")
     rows = embeddings.selectExpr("bigint(vec_id) AS id", "label", "embedding AS vector")
-    vectors = stage(
-        first_per_key(rows.where("id IS NOT NULL"), ["id"], ["label NULLS LAST", "vector NULLS LAST"]).selectExpr(
-            "id",
-            "vector",
-            "xxhash64(label, size(vector)) AS scope",
-            f"IF({_USABLE}, concat_ws(':', xxhash64(label, vector), xxhash64(1, vector, label)), NULL) AS digest",
-        ),
-        "vectors",
+    vectors = first_per_key(rows.where("id IS NOT NULL"), ["id"], ["label NULLS LAST", "vector NULLS LAST"]).selectExpr(
+        "id",
+        "vector",
+        "xxhash64(label, size(vector)) AS scope",
+        f"IF({_USABLE}, concat_ws(':', xxhash64(label, vector), xxhash64(1, vector, label)), NULL) AS digest",
     )
-
+    with staging(embeddings.sparkSession, "vectors") as stage:
+        vectors = stage(vectors)
+        everything = vectors.select("id", "digest").union(rows.where("id IS NULL").selectExpr("id", "NULL"))
+        return checkpoint(
+            Lookup.of(_linked(vectors.where("digest IS NOT NULL"), threshold, recall, block_values))
+            .join_to(everything, ["digest"], "left")
+            .selectExpr("id AS vec_id", "coalesce(links, 0) AS n_links", "coalesce(component, id) AS component_id")
+            .selectExpr("*", "vec_id <=> component_id AS kept")
+        )
+
+
+def _linked(vectors: DataFrame, threshold: float, recall: float, block_values: int) -> DataFrame:
+    """The ``links`` and ``component`` of each ``digest`` whose vector has any link."""
     # Identical vectors are searched for once, and count as many times as they occur.
     distinct = checkpoint(
-        vectors.where("digest IS NOT NULL")
-        .groupBy("digest", "scope")
-        .agg(F.expr("min(id) AS id"), F.expr("count(*) AS copies"), F.expr("first(vector) AS vector"))
+        vectors.groupBy("digest", "scope").agg(
+            F.expr("min(id) AS id"), F.expr("count(*) AS copies"), F.expr("first(vector) AS vector")
+        )
     )
     largest = distinct.groupBy("scope").count().selectExpr("coalesce(max(count), 0)").first()[0]
     found = _links_between(distinct, ProjectionHash.tuned(threshold, recall, largest), threshold, block_values)
-    verdicts = (
+    return (
         distinct.select("id", "digest", "copies")
         .join(found.groupBy("id").agg(F.expr("sum(links) AS links")), "id", "left")
         .where("copies > 1 OR links > 0")
         .join(connected_components(found), "id", "left")
         .selectExpr("digest", "copies - 1 + coalesce(links, 0) AS links", "coalesce(component, id) AS component")
     )
-    everything = vectors.select("id", "digest").union(rows.where("id IS NULL").selectExpr("id", "NULL"))
-    return (
-        Lookup.of(verdicts)
-        .join_to(everything, ["digest"], "left")
-        .selectExpr("id AS vec_id", "coalesce(links, 0) AS n_links", "coalesce(component, id) AS component_id")
-        .selectExpr("*", "vec_id <=> component_id AS kept")
-    )
 
 
 def _links_between(distinct: DataFrame, hashing: ProjectionHash, threshold: float, block_values: int) -> DataFrame:
