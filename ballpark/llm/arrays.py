@@ -1,4 +1,4 @@
-"""Small NumPy and Arrow helpers for the code that runs inside tasks.
+"""Batches of bounded size, and small NumPy and Arrow helpers for the code that works on them inside tasks.
 
 Rows of varying length are held as one flat array and ``bounds``: row i is ``flat[bounds[i]:bounds[i + 1]]``.
 """
@@ -9,9 +9,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a few megabytes at a time, unless the session has a size of its own.
+
+    A batch of texts can reach 64 MB by default, and each task holds several copies of it outside the JVM's heap.
+    Results are computed lazily, so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``size`` bytes, so that working memory does not follow Spark's batch size."""

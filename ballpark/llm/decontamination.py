@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.errors import InvalidOptions
-from ballpark.llm.arrays import bounds_of, row_numbers, scramble, small_batches, spans
+from ballpark.llm.arrays import bounds_of, row_numbers, scramble, small_batches, spans, use_small_batches
 from ballpark.llm.documents import without_ids
 from ballpark.sources.scratch import checkpoint
 
@@ -84,6 +84,7 @@ def find_benchmark_items(
     """
     if not (0 <= tolerance.edit_rate <= 0.08 and 0 < tolerance.recall < 1 and 1 <= tolerance.sampled_steps <= 8):
         raise InvalidOptions("Give an edit rate of 0 to 0.08, a recall between 0 and 1, and 1 to 8 sampled steps")
+    use_small_batches(documents.sparkSession)
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
     items = benchmark.where("text IS NOT NULL").selectExpr("bigint(item_id) AS item_id", "text").distinct()
     shards = (items.selectExpr("sum(octet_length(text))").first()[0] or 0) // shard_bytes + 1

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.errors import InvalidOptions
-from ballpark.llm.arrays import SLICE_BYTES, text_bytes, text_slices
+from ballpark.llm.arrays import SLICE_BYTES, text_bytes, text_slices, use_small_batches
 from ballpark.sources.scratch import checkpoint_measuring
 
 UNDETERMINED = "und"
@@ -47,6 +47,7 @@ def train_language_model(labelled: DataFrame, order: int = 3, max_grams: int = 2
                     distinct, counts = np.unique(grams, return_counts=True)
                     yield pa.record_batch({"lang": pa.repeat(language, len(distinct)), "gram": distinct, "n": counts})
 
+    use_small_batches(labelled.sparkSession)
     suffixes = ", ".join(f"gram & {_lead(size) - 1}L | {_lead(size)}L" for size in range(1, order + 2))
     counts, found = checkpoint_measuring(
         labelled.where("lang IS NOT NULL")

@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.errors import InvalidOptions
-from ballpark.llm.arrays import bounds_of, flattened, list_array, row_numbers, scramble, small_batches, table_keys
+from ballpark.llm.arrays import (
+    bounds_of,
+    flattened,
+    list_array,
+    row_numbers,
+    scramble,
+    small_batches,
+    table_keys,
+    use_small_batches,
+)
 from ballpark.llm.buckets import compare_tiles, crossing_tiles, neighborhoods, own_tiles
 from ballpark.llm.components import connected_components, unite
 from ballpark.llm.documents import without_ids
@@ -60,6 +69,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """
     if not 0 < similarity.threshold <= 1 or not similarity.rows_per_band():
         raise InvalidOptions("The threshold must lie in (0, 1], and the signature must be long enough for the recall")
+    use_small_batches(documents.sparkSession)
     texts = documents.selectExpr("bigint(doc_id) AS id", "text")
     with staging(documents.sparkSession, "near-duplicates") as stage:
         signed = stage(texts.mapInArrow(partial(_sign, similarity), _SIGNED))
@@ -99,7 +109,8 @@ def _groups(texts: DataFrame, originals: DataFrame, copies: DataFrame, similarit
     def links_in(tiles: DataFrame, among: DataFrame) -> DataFrame:
         needed = Lookup.of(among.select("id").distinct()).screen(texts, ["id"], "needed").where("needed")
         rows = tiles.join(needed.repartition("id").distinct().hint("merge"), "id").drop("weight", "blocks", "needed")
-        return compare_tiles(rows, partial(_link, similarity), "id long, other long")
+        # Uniting the links in the same tasks would take a second Python worker for each.
+        return checkpoint(compare_tiles(rows, partial(_link, similarity), "id long, other long"))
 
     groups = connected_components(links_in(own_tiles(members.selectExpr("*", "id AS clan")), members).union(copies))
     if not crowded:

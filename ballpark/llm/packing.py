@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.errors import InvalidOptions
-from ballpark.llm.arrays import bounds_of, list_array, row_numbers, small_batches
+from ballpark.llm.arrays import BATCH_BYTES, bounds_of, list_array, row_numbers, small_batches
 from ballpark.llm.patterns import plan_slots
-from ballpark.llm.tokens import ENCODING_BYTES, END_ID, Vocabulary, checksums
+from ballpark.llm.tokens import END_ID, Vocabulary, checksums
 from ballpark.operators.joins import Lookup
 from ballpark.sources.scratch import stage
 
@@ -39,7 +39,7 @@ def pack_documents(
         raise InvalidOptions("A sequence must have room for at least one token")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, ENCODING_BYTES):
+        for batch in small_batches(batches, BATCH_BYTES):
             ids, bounds = vocabulary.encode(batch["text"], end_id)
             numbers = bounds_of(-(-np.diff(bounds) // capacity))
             row = row_numbers(numbers)

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballpark.errors import SnapshotNotFound
-from ballpark.llm.arrays import list_array, small_batches
-from ballpark.llm.tokens import ENCODING_BYTES, END_ID, Vocabulary
+from ballpark.llm.arrays import BATCH_BYTES, list_array, small_batches
+from ballpark.llm.tokens import END_ID, Vocabulary
 from ballpark.sources import files
 
 _STORED = "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>"
@@ -100,7 +100,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = TaskContext.get().partitionId(), 0
-        for batch in small_batches(batches, ENCODING_BYTES):
+        for batch in small_batches(batches, BATCH_BYTES):
             ids, bounds = vocabulary.encode(batch["text"], end_id)
             yield pa.record_batch(
                 {

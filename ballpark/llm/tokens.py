@@ -20,11 +20,18 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from ballpark.llm.arrays import bounds_of, flattened, list_array, text_bytes, text_slices
+from ballpark.llm.arrays import (
+    BATCH_BYTES,
+    bounds_of,
+    flattened,
+    list_array,
+    text_bytes,
+    text_slices,
+    use_small_batches,
+)
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
-ENCODING_BYTES = 4 << 20
 
 _REMEMBERED_IDS = 12_000_000
 _WORDS_PER_CALL = 1000
@@ -45,6 +52,7 @@ class Vocabulary:
 
         The version is the file's name and checksum, so counts made with an edited file are kept apart.
         """
+        use_small_batches(spark)
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
         content = file.read_bytes()
         shared = spark.sparkContext.broadcast({"definition": content.decode()})
@@ -68,7 +76,7 @@ class Vocabulary:
         """The number of tokens of a text column; 0 for null."""
 
         def counts(texts):
-            parts = [np.diff(self.encode(texts[rows])[1]) for rows in text_slices(texts, ENCODING_BYTES)]
+            parts = [np.diff(self.encode(texts[rows])[1]) for rows in text_slices(texts, BATCH_BYTES)]
             return pa.array(np.concatenate([np.empty(0, np.int64), *parts]))
 
         return F.arrow_udf(counts, "long")(text)
