@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballpark.functions.hashing import uniform
 from ballpark.llm.arrays import text_slices
 from ballpark.llm.crf import ChainModel
 from ballpark.llm.html_blocks import Block, leaf_blocks
@@ -49,7 +50,7 @@ def train_extractor(labelled: DataFrame, max_chains: int = 2000) -> ChainModel:
                 yield pa.record_batch({"chain": pa.array(found, kind)})
 
     sample = (
-        labelled.select("html", "main_text")
+        _drawn(labelled.select("html", "main_text").dropna(), max_chains)
         .mapInArrow(chains, "chain array<struct<features: array<string>, label: boolean>>")
         .orderBy(F.xxhash64("chain"))
         .limit(max_chains)
@@ -64,9 +65,7 @@ def starter_pages(pages: DataFrame, max_pages: int = 300, made_up: int = 700) ->
     At most ``max_pages`` are drawn by their hash; those with an ``article`` or ``main`` element teach the corpus's own
     habits. The made-up pages teach the layouts without such markup.
     """
-    # Without the checkpoint Spark would move the labelling below the limit, and then have to sort all pages.
-    drawn = checkpoint(pages.select("html").orderBy(F.xxhash64("html")).limit(max_pages))
-    own = drawn.select("html", _per_page(_marked_main_text).alias("main_text"))
+    own = _drawn(pages.select("html"), max_pages).select("html", _per_page(_marked_main_text).alias("main_text"))
     return own.unionByName(_made_up_pages(pages.sparkSession, made_up))
 
 
@@ -90,6 +89,13 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     ]
 
 
+def _drawn(pages: DataFrame, most: int) -> DataFrame:
+    """The distinct pages with the lowest hashes. All but about twice as many as wanted fall away in the scan."""
+    ticket = uniform("html")
+    likely = pages.where(f"{ticket} * {pages.count()} < {2 * most}").distinct()
+    return checkpoint(likely.orderBy(F.expr(ticket)).limit(most))
+
+
 def _per_page(function) -> Column:
     def apply(pages):
         return pa.array([function(leaf_blocks(html.as_py())) for html in pages], pa.string())
@@ -97,9 +103,7 @@ def _per_page(function) -> Column:
     return F.arrow_udf(apply, "string")("html")
 
 
-def _labelled_chains(html: str | None, main_text: str | None) -> list[list[tuple]]:
-    if main_text is None:
-        return []
+def _labelled_chains(html: str, main_text: str) -> list[list[tuple]]:
     blocks, wanted = leaf_blocks(html), Counter(" ".join(part.split()) for part in main_text.split(BLOCK_BREAK))
     labels = [False] * len(blocks)
     # A menu may repeat a heading, so of equal texts the block with the fewest signs of boilerplate is meant.
