@@ -20,21 +20,21 @@ from pyspark.sql import functions as F
 
 from ballpark.errors import InvalidOptions
 from ballpark.llm.arrays import SLICE_BYTES, text_bytes, text_slices, use_small_batches
-from ballpark.sources.scratch import checkpoint_measuring
+from ballpark.sources.scratch import checkpoint
 
 UNDETERMINED = "und"
 
 # This byte never occurs in UTF-8, so it can stand for what lies before a text.
 _BEFORE_TEXT = 0xFF
 _LONGEST_ORDER = 6
-_COUNT_BITS = 48
 
 
 def train_language_model(labelled: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> LanguageModel:
     """Count the grams of every whole ``text`` that has a ``lang``. Repeated rows count again.
 
-    ``max_grams`` bounds the model, which is sent to all executors. If there are more, the rarest are pruned and
-    their bytes are coded in shorter contexts. Without any labelled text the model knows no language.
+    ``max_grams`` bounds the model, which is sent to all executors. Each language has an equal share; beyond it,
+    its rarest grams are pruned and their bytes coded in shorter contexts. Without any labelled text the model knows
+    no language.
     """
     if not 0 <= order <= _LONGEST_ORDER:
         raise InvalidOptions(f"The order must lie between 0 and {_LONGEST_ORDER}")
@@ -49,18 +49,23 @@ def train_language_model(labelled: DataFrame, order: int = 3, max_grams: int = 2
 
     use_small_batches(labelled.sparkSession)
     suffixes = ", ".join(f"gram & {_lead(size) - 1}L | {_lead(size)}L" for size in range(1, order + 2))
-    counts, found = checkpoint_measuring(
+    counts = checkpoint(
         labelled.where("lang IS NOT NULL")
         .select("lang", "text")
         .mapInArrow(count, "lang string, gram long, n long")
         .selectExpr("lang", f"explode(array({suffixes})) AS gram", "n")
         .groupBy("lang", "gram")
-        .agg(F.expr("sum(n) AS n")),
-        sizes=f"array({', '.join(f'count_if(n >= {1 << bits}L)' for bits in range(_COUNT_BITS))})",
+        .agg(F.expr("sum(n) AS n"), F.expr("int(4 * log2(sum(n))) AS band"))
     )
-    # A gram is never more frequent than its suffix, so pruning by count leaves whole trees.
-    least = 1 << sum(size > max_grams for size in found["sizes"])
-    table = counts.where(F.col("n") >= least).toArrow().sort_by("gram")
+    # A gram is never more frequent than its suffix, so pruning whole bands of counts leaves whole trees.
+    share = max_grams // max(counts.select("lang").distinct().count(), 1)
+    kept = (
+        counts.groupBy("lang", "band")
+        .count()
+        .selectExpr("lang", "band", "sum(count) OVER (PARTITION BY lang ORDER BY band DESC) AS grams")
+        .where(f"grams <= {share}")
+    )
+    table = counts.join(F.broadcast(kept), ["lang", "band"], "semi").toArrow().sort_by("gram")
     trees = {}
     for language in sorted(pc.unique(table["lang"]).to_pylist()):
         own = table.filter(pc.equal(table["lang"], language))

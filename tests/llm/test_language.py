@@ -64,9 +64,9 @@ def test_a_long_text_is_scored_whole(model):
     assert often == pytest.approx(once + 299_999 * (twice - once))
 
 
-def test_a_pruned_model_keeps_its_bound_and_is_still_a_distribution(spark):
-    trees = train_language_model(labelled(spark, LABELLED), max_grams=600).trees
-    assert 0 < sum(len(tree.grams) for tree in trees.values()) <= 600
+def test_a_pruned_model_keeps_its_bound_and_its_rare_languages_and_is_still_a_distribution(spark):
+    trees = train_language_model(labelled(spark, LABELLED + LABELLED[:10] * 500), max_grams=600).trees
+    assert [100 < len(trees[language].grams) <= 300 for language in ("el", "la")] == [True, True]
     for context in (b"eta", b" se", b"zze", b"\xff\xff\xff", "ε".encode() + b"\xcf"):
         grams = (int.from_bytes(b"\x01" + context, "big") << 8) + np.arange(256)
         assert [np.exp2(-tree.bits(grams)).sum() for tree in trees.values()] == pytest.approx([1, 1])
