@@ -1,6 +1,6 @@
 """K-means over all rows of a table, by way of a bounded summary of them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ _CELLS_PER_CENTER = 10
 _CELLS_PER_SPREAD = 8
 _STARTS = 8
 _ITERATIONS = 100
+_ITERATIONS_ON_ROWS = 2
 
 
 def fit_centers(points: DataFrame, deviations: Mapping[str, str], count: int) -> np.ndarray:
@@ -20,14 +21,29 @@ def fit_centers(points: DataFrame, deviations: Mapping[str, str], count: int) ->
 
     ``deviations`` has, for each coordinate, the SQL for a point's distance from the usual in usual spreads. Every row
     counts in a cell of a grid that is fine among usual values and coarser far out. The iterations then run on the
-    cells' means and weights, so they cost the same for any number of rows.
+    cells' means and weights, so they cost the same for any number of rows. Only the last two read the rows.
     """
     means, weights = _summarize(points, deviations, count)
     if not len(weights):
         return np.zeros((1, len(deviations)))
     random = np.random.default_rng(0)
     fits = (_settle(means, weights, _seed(means, weights, count, random)) for _ in range(_STARTS))
-    return min(fits, key=lambda centers: weights @ _gaps(means, centers).min(axis=1))
+    centers = min(fits, key=lambda centers: weights @ _gaps(means, centers).min(axis=1))
+    for _ in range(_ITERATIONS_ON_ROWS):
+        assigned = with_center(points, list(deviations), centers)
+        for number, *mean in assigned.groupBy("center").avg(*deviations).collect():
+            centers[number] = mean
+    return centers
+
+
+def with_center(points: DataFrame, coordinates: Sequence[str], centers: np.ndarray) -> DataFrame:
+    """Add the number of each point's nearest ``center``; a tie goes to the first."""
+
+    def squared_gap(center: list[float]) -> str:
+        return " + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(coordinates, center))
+
+    gaps = (f"struct({squared_gap(center)}, {number})" for number, center in enumerate(centers.tolist()))
+    return points.selectExpr("*", f"array_min(array({', '.join(gaps)})).col2 AS center")
 
 
 def _summarize(points: DataFrame, deviations: Mapping[str, str], count: int) -> tuple[np.ndarray, np.ndarray]:

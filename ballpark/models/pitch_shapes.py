@@ -1,7 +1,5 @@
 """Telling pitches apart by their flight, with the feed's labels and without them."""
 
-from collections.abc import Sequence
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
@@ -9,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.models.holdout import mark_latest_season
-from ballpark.models.kmeans import fit_centers
+from ballpark.models.kmeans import fit_centers, with_center
 from ballpark.models.scaling import robust_scales, trust
 from ballpark.schemas import PITCH_KEY
 from ballpark.sources.scratch import checkpoint_measuring
@@ -74,19 +72,13 @@ def pitch_families(current: DataFrame, families: int = 7) -> DataFrame:
     standard = {name: scale._replace(spread=deviations[name] or 1.0) for name, scale in usual.items()}
     shapes = measured.selectExpr(*PITCH_KEY, *(f"{standard[name].deviation(name)} AS {name}" for name in SHAPE))
     in_spreads = {name: f"{name} * {standard[name].spread / usual[name].spread!r}D" for name in SHAPE}
-    centers = fit_centers(shapes, in_spreads, families)
+    assigned = with_center(shapes, list(SHAPE), fit_centers(shapes, in_spreads, families))
 
-    gaps = (f"struct({_squared_gap(center)}, {number})" for number, center in enumerate(centers))
-    assigned = shapes.selectExpr("*", f"array_min(array({', '.join(gaps)})).col2 AS center")
     speeds = assigned.groupBy("center").agg(F.expr("avg(speed) AS speed")).collect()
     fastest_first = F.lit([row.center for row in sorted(speeds, key=lambda row: (-row.speed, row.center))])
     cluster = F.array_position(fastest_first.cast("array<int>"), F.col("center")).cast("int")
     return assigned.select(*PITCH_KEY, cluster.alias("cluster"))
 
 
-def _squared_gap(center: Sequence[float]) -> str:
-    return "(" + " + ".join(f"pow({name} - {float(at)!r}D, 2)" for name, at in zip(SHAPE, center)) + ")"
-
-
 def _with_shape(pitches: DataFrame) -> DataFrame:
     return tracked(pitches).selectExpr("*", *(f"double({sql}) AS {name}" for name, sql in SHAPE.items()))
