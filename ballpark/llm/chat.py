@@ -162,8 +162,8 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. No turn is dropped, whether in order or not.
 
-    Gives a row for each ``part`` of a conversation, which is a range of ``part_turns`` turn numbers; most have only
-    one. It has the ``segments`` (``text`` and ``loss``) and their joined ``text``. The verdict on the whole
+    Gives a row for each ``part`` of a conversation, a range of ``part_turns`` turn numbers; for most, ``n_parts`` is
+    1. It has the ``segments`` (``text`` and ``loss``) and their joined ``text``. The verdict on the whole
     conversation is on each of its parts: ``valid`` if no turn is out of order, else ``first_bad_turn`` counted from 0,
     and ``complete`` if it also ends in a final state.
 
@@ -191,6 +191,7 @@ def format_conversations(
         .select(F.col("parts.key").alias("keys"), outcome.alias("outcome"))
         .select(
             F.posexplode("keys").alias("position", "key"),
+            F.size("keys").alias("n_parts"),
             F.lit(order.states())[F.col("outcome.state")].alias("state"),
             "outcome.accepted",
         )
@@ -203,6 +204,7 @@ def format_conversations(
         .join(verdicts, "key")
         .select(
             "key.*",
+            "n_parts",
             segments.otherwise(body).alias("segments"),
             valid.alias("valid"),
             F.when(~valid, F.col("accepted")).alias("first_bad_turn"),
@@ -216,9 +218,11 @@ def audit_formatted(formatted: DataFrame, template: ChatTemplate = INSTRUCT) ->
     """Read each conversation back from its formatted parts, and give digests to compare with its source.
 
     ``turns_sha256`` covers role, newline, text and newline of every turn, and ``loss_sha256`` all text under the loss
-    mask. A SHA-256 cannot be put together from parts, so this alone brings a conversation's text into one row.
+    mask. A SHA-256 cannot be put together from parts, so a conversation of several has its text gathered.
     """
     masked = F.filter("segments", lambda segment: segment["loss"])["text"]
+    texts = ("listed", "learnt")
+    digest = "IF(n_parts = 1, parts[0].{0}, sha2(array_join(parts.{0}, ''), 256))".format
     return (
         formatted.select(
             "*",
@@ -226,19 +230,21 @@ def audit_formatted(formatted: DataFrame, template: ChatTemplate = INSTRUCT) ->
             template.unescape(F.array_join(masked, "")).alias("learnt"),
         )
         .selectExpr("*", r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '') AS listed")
-        .groupBy("conv_id", "valid", "complete", "first_bad_turn")
+        .withColumn("loss_chars", F.length("learnt"))
+        .withColumns({text: F.expr(f"IF(n_parts = 1, sha2({text}, 256), {text})") for text in texts})
+        .groupBy("conv_id", "n_parts", "valid", "complete", "first_bad_turn")
         .agg(
             F.expr("sum(size(turns)) AS n_turns"),
-            F.expr("sum(length(learnt)) AS loss_chars"),
+            F.expr("sum(loss_chars) AS loss_chars"),
             F.expr("sum(length(text)) AS formatted_chars"),
             F.expr("sort_array(collect_list(struct(part, listed, learnt))) AS parts"),
         )
         .selectExpr(
             "conv_id",
             "n_turns",
-            "sha2(array_join(parts.listed, ''), 256) AS turns_sha256",
+            f"{digest('listed')} AS turns_sha256",
             "loss_chars",
-            "sha2(array_join(parts.learnt, ''), 256) AS loss_sha256",
+            f"{digest('learnt')} AS loss_sha256",
             "formatted_chars",
             "valid",
             "complete",
