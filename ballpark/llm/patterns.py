@@ -24,12 +24,26 @@ def plan_slots(histogram: np.ndarray) -> np.ndarray:
 
     ``histogram[n]`` pieces have length n, and its last index is the capacity. There are at most a quarter as many
     slots as the square of the capacity, plus a few for each length.
+
+    Later fits can use up the short pieces that the residue needs to fill its gaps. So the residue is packed after
+    every fit, and the plan with the fewest sequences is kept.
     """
+    least = -(-int(histogram @ np.arange(len(histogram))) // (len(histogram) - 1))
+    best = None
+    for chosen, left in _fits(histogram):
+        slots = np.fromiter(chain(_pattern_slots(chosen), _pack_residue(left, chosen.total())), SLOT)
+        if best is None or _sequences(slots) < _sequences(best):
+            best = slots
+        if _sequences(best) == least:
+            break
+    return best[np.argsort(best["length"], kind="stable")]
+
+
+def _fits(histogram: np.ndarray) -> Iterator[tuple[Counter, list[int]]]:
+    """After each fit to the pieces without a place: the repeats of all patterns so far, and the histogram left."""
     left, chosen = histogram.tolist(), Counter()
     for share in _SHARES:
         patterns = full_patterns(np.array(left))
-        if not patterns.size:
-            break
         # Rounding the running sum keeps the total of many small counts, which would each be rounded to nothing.
         fitted = share * fit_repeats(patterns, np.array(left))
         repeats = np.diff(np.rint(np.cumsum(fitted)), prepend=0).astype(np.int64)
@@ -38,8 +52,13 @@ def plan_slots(histogram: np.ndarray) -> np.ndarray:
                 chosen[pattern] += sequences
                 for length in filter(None, pattern):
                     left[length] -= sequences
-    slots = np.fromiter(chain(_pattern_slots(chosen), _pack_residue(left, chosen.total())), SLOT)
-    return slots[np.argsort(slots["length"], kind="stable")]
+        yield chosen, left
+        if not patterns.size:
+            return
+
+
+def _sequences(slots: np.ndarray) -> int:
+    return int((slots["first_sequence"] + slots["sequences"]).max(initial=0))
 
 
 def full_patterns(histogram: np.ndarray) -> np.ndarray:

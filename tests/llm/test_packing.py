@@ -10,7 +10,7 @@ import pytest
 
 from ballpark.llm import queries
 from ballpark.llm.packing import assemble_sequences, pack_documents
-from ballpark.llm.patterns import fit_repeats, full_patterns, plan_slots
+from ballpark.llm.patterns import _SHARES, fit_repeats, full_patterns, plan_slots
 from tests.llm.support import documents, plain_ids, prose, with_clashing_columns
 from tests.support import read_source, rows_of
 
@@ -74,6 +74,16 @@ def test_plan_is_within_a_hundredth_of_the_lower_bound(typical):
     assert planned_sequences(lengths, 256) <= 1.01 * sum(lengths) / 256 + 1
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_further_fits_never_make_a_plan_worse(monkeypatch, seed):
+    lengths = (np.random.default_rng(seed).lognormal(math.log(60), 1, 20_000).astype(int) % 256 + 1).tolist()
+    counts = []
+    for fits in range(1, len(_SHARES) + 1):
+        monkeypatch.setattr("ballpark.llm.patterns._SHARES", _SHARES[:fits])
+        counts.append(planned_sequences(lengths, 256))
+    assert counts == sorted(counts, reverse=True)
+
+
 @pytest.mark.parametrize(("lengths", "capacity", "sequences"), [([1, 1], 1, 2), ([6] * 7, 10, 7), ([3] * 7, 10, 3)])
 def test_plans_without_a_full_pattern(lengths, capacity, sequences):
     assert planned_sequences(lengths, capacity) == sequences
