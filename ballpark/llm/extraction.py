@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ballpark.functions.hashing import uniform
 from ballpark.llm.arrays import text_slices
 from ballpark.llm.crf import ChainModel
-from ballpark.llm.html_blocks import Block, leaf_blocks
+from ballpark.llm.html_blocks import CONTENT_TAGS, Block, leaf_blocks
 from ballpark.llm.page_layouts import BOILERPLATE_TAGS, BOILERPLATE_WORDS, made_up_pages
 from ballpark.sources.scratch import checkpoint
 
@@ -71,8 +71,9 @@ def starter_pages(pages: DataFrame, max_pages: int = 300, made_up: int = 700) ->
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """For each block: its tag, its ancestors' tags and names, its place in the page, and what its text is like."""
-    blocks = _unwrapped(blocks)
     container = _container(blocks)
+    headlines = (block for block in blocks if block.tag == "h1" and not _is_marked_boilerplate(block))
+    title = next((block for block in headlines if not container or container in block.marks), None)
     return [
         [
             "block",
@@ -81,6 +82,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
             f"words={block.text.count(' ').bit_length()}",
             f"links={round(4 * block.link_share)}",
             f"sentence={block.text[-1] in '.!?。'}",
+            *(["title"] if block is title else []),
             *(["copyright"] if "©" in block.text else []),
             *(["boilerplate"] if _is_marked_boilerplate(block) else []),
             *sorted(block.marks),
@@ -115,23 +117,15 @@ def _labelled_chains(html: str, main_text: str) -> list[list[tuple]]:
     return [items[first : first + _TRAINING_CHAIN] for first in range(0, len(items), _TRAINING_CHAIN)]
 
 
-def _unwrapped(blocks: list[Block]) -> list[Block]:
-    """A form or a class such as ``has-sidebar`` around a whole page, headline and all, marks no part of it."""
-    if len(blocks) < 2 or not any(block.marks & {"h1", "article", "main"} for block in blocks):
-        return blocks
-    around_all = _BOILERPLATE_MARKS.intersection(*(block.marks for block in blocks)) - {"header"}
-    return [block._replace(marks=block.marks - around_all) for block in blocks] if around_all else blocks
-
-
 def _container(blocks: list[Block]) -> str | None:
     """The element with which the page says where its content is, if it does."""
     marks = set().union(*(block.marks for block in blocks if not _is_marked_boilerplate(block)))
-    return next((tag for tag in ("article", "main") if tag in marks), None)
+    return next((tag for tag in CONTENT_TAGS if tag in marks), None)
 
 
 def _is_marked_boilerplate(block: Block) -> bool:
     signs = block.marks & _BOILERPLATE_MARKS
-    is_article_title = block.tag == "h1" and "article" in block.marks and signs == {"header"}
+    is_article_title = block.tag == "h1" and signs == {"header"} and not block.marks.isdisjoint(CONTENT_TAGS)
     return bool(signs) and not is_article_title
 
 

@@ -1,10 +1,16 @@
 """A web page as a sequence of leaf blocks: runs of text between block-level tags, each with its ancestors' marks."""
 
+from __future__ import annotations
+
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+# The elements, or roles, with which a page says where its content is; the more exact one first.
+CONTENT_TAGS = ("article", "main")
+
 # Elements by how HTML renders them.
 _BLOCKS = frozenset(
     """address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption
@@ -25,13 +31,19 @@ _CLOSES = {
     "tr": ({"tr"}, {"table"}),
     "a": ({"a"}, _BLOCKS),
 }
+_PARAGRAPH_SCOPES = _BLOCKS | {"iframe", "noscript", "object", "template", "textarea"}
+_HEADINGS, _NO_HEADING = {"h1": 1, "h2": 2}, 3
 _OPEN_MARKUP = re.compile("<[A-Za-z!/?]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Block(NamedTuple):
-    """``marks`` has the tags of all ancestors and, after a dot, the words of their classes, ids and roles."""
+    """``marks`` has the tags of all ancestors and, after a dot, the words of their classes, ids and roles.
+
+    A form or a class such as ``has-sidebar`` around the page's content says nothing of the blocks in it, so the marks
+    of such wrappers are set apart by a ``^``.
+    """
 
     text: str
     tag: str
@@ -39,11 +51,19 @@ class Block(NamedTuple):
     link_share: float
 
 
-class _Element(NamedTuple):
-    tag: str
-    block_tag: str
-    marks: frozenset[str]
-    shown: bool
+@dataclass(eq=False)
+class _Element:
+    """``kind`` is the tag, or the role that stands for one. ``prose`` and ``top_heading`` describe all within it."""
+
+    tag: str = ""
+    kind: str = ""
+    block_tag: str = "body"
+    names: str = ""
+    shown: bool = True
+    parent: _Element | None = None
+    prose: int = 0
+    top_heading: int = _NO_HEADING
+    marks: frozenset[str] = frozenset()
 
 
 def leaf_blocks(html: str | None) -> list[Block]:
@@ -51,68 +71,108 @@ def leaf_blocks(html: str | None) -> list[Block]:
 
     A tag or comment that the end of the page cuts off is not text.
     """
-    reader = _BlockReader()
+    reader = _TreeReader()
     reader.feed(html or "")
     if not _OPEN_MARKUP.match(reader.rawdata):
         reader.close()
-    reader.end_block()
-    return reader.blocks
-
+    _hand_down_marks(reader.elements)
+    return list(filter(None, map(_block, reader.runs)))
+
+
+def _block(run: list[tuple[str, _Element]]) -> Block | None:
+    sized = [(size, element) for data, element in run if (size := len(data.strip()))]
+    if not sized:
+        return None
+    marks = frozenset.intersection(*(element.marks for _, element in sized))
+    linked = sum(size for size, element in sized if "a" in element.marks) / sum(size for size, _ in sized)
+    return Block(" ".join("".join(data for data, _ in run).split()), sized[0][1].block_tag, marks, linked)
+
+
+def _hand_down_marks(elements: list[_Element]) -> None:
+    wrappers, element = set(), _content(elements)
+    while element:
+        wrappers.add(element)
+        element = element.parent
+    for element in elements[1:]:
+        apart = "^" if element in wrappers else ""
+        own = {f"{apart}.{word.lower()}" for word in _NAME_WORD.findall(element.names)}
+        own.add(f"{apart}form" if element.kind == "form" else element.kind)
+        above = element.parent.marks
+        element.marks = above if own <= above else above | own
+
+
+def _content(elements: list[_Element]) -> _Element | None:
+    """The largest titled article; else the main element; else the innermost with a headline and most of the prose."""
+    for element in reversed(elements[1:]):
+        element.parent.prose += element.prose
+        element.parent.top_heading = min(element.parent.top_heading, element.top_heading)
+    large = [element for element in elements if 2 * element.prose > elements[0].prose]
+    candidates = (
+        [element for element in elements if element.kind == "article" and element.top_heading == 1]
+        or [element for element in large if element.kind == "article" and element.top_heading == 2]
+        or [element for element in elements if element.kind == "main"]
+        or [element for element in large if element.top_heading == 1][-1:]
+    )
+    return max(candidates, key=lambda element: element.prose, default=None)
+
+
+class _TreeReader(HTMLParser):
+    """Gives all ``elements``, each after its parent, and the ``runs`` of text between visible block-level tags."""
 
-class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
-        self._path = [_Element("", "body", frozenset(), True)]
+        self.elements = [_Element()]
+        self.runs: list[list[tuple[str, _Element]]] = [[]]
+        self._path = self.elements.copy()
         self._open = Counter()
-        self._texts: list[tuple[str, _Element]] = []
 
     def handle_starttag(self, tag, attrs):
         if tag in _CLOSES:
             self._close(*_CLOSES[tag])
         if tag in _BLOCKS:
-            self._close({"p"}, _BLOCKS)
-            self.end_block()
+            self._close({"p"}, _PARAGRAPH_SCOPES)
+        parent, attributes = self._path[-1], dict(attrs)
+        hidden = tag in _NOT_SHOWN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+        shown = parent.shown and not hidden
+        if tag in _BLOCKS and shown:
+            self._end_run()
         if tag == "br":
             self.handle_data(" ")
         if tag in _WITHOUT_CONTENT or tag in ("html", "head", "body"):
             return
 
-        parent, attributes = self._path[-1], dict(attrs)
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attrs else ""
-        marks = {tag, *(f".{word.lower()}" for word in _NAME_WORD.findall(names))}
-        hidden = tag in _NOT_SHOWN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        self._open[tag] += 1
-        self._path.append(
-            _Element(
-                tag,
-                tag if tag in _BLOCKS else parent.block_tag,
-                parent.marks if marks <= parent.marks else parent.marks | marks,
-                parent.shown and not hidden,
-            )
+        element = _Element(
+            tag,
+            kind=attributes["role"] if attributes.get("role") in CONTENT_TAGS else tag,
+            block_tag=tag if tag in _BLOCKS else parent.block_tag,
+            names=" ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attrs else "",
+            shown=shown,
+            parent=parent,
+            top_heading=_HEADINGS.get(tag, _NO_HEADING) if shown else _NO_HEADING,
         )
+        self._open[tag] += 1
+        self._path.append(element)
+        self.elements.append(element)
 
     def handle_endtag(self, tag):
-        if tag in _BLOCKS:
-            self.end_block()
+        if tag in _BLOCKS and self._path[-1].shown:
+            self._end_run()
         # As in browsers, a stray end tag of an inline element closes no block.
         self._close({tag}, () if tag in _BLOCKS or tag in _NOT_SHOWN else _BLOCKS)
 
     def handle_data(self, data):
-        if self._path[-1].shown:
-            self._texts.append((data, self._path[-1]))
+        if (element := self._path[-1]).shown:
+            self.runs[-1].append((data, element))
+            if not self._open["a"]:
+                element.prose += len(data.strip())
 
     def parse_marked_section(self, i, report=1):
         """Browsers skip ``<![...>`` like a comment, where the standard parser raises on most of them."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
-        texts, self._texts = self._texts, []
-        if texts and (words := "".join(data for data, _ in texts).split()):
-            sized = [(len(data.strip()), element) for data, element in texts if data.strip()]
-            marks = frozenset.intersection(*(element.marks for _, element in sized))
-            linked = sum(size for size, element in sized if "a" in element.marks) / sum(size for size, _ in sized)
-            self.blocks.append(Block(" ".join(words), sized[0][1].block_tag, marks, linked))
+    def _end_run(self) -> None:
+        if self.runs[-1]:
+            self.runs.append([])
 
     def _close(self, tags, barriers) -> None:
         """Close the innermost open element among ``tags`` with all inside it, unless one of ``barriers`` is nearer."""
@@ -121,7 +181,10 @@ class _BlockReader(HTMLParser):
         for depth in range(len(self._path) - 1, 0, -1):
             if self._path[depth].tag in tags:
                 while len(self._path) > depth:
-                    self._open[self._path.pop().tag] -= 1
+                    closed = self._path.pop()
+                    self._open[closed.tag] -= 1
+                    if closed.shown and closed.tag in _BLOCKS:
+                        self._end_run()
                 return
             if self._path[depth].tag in barriers:
                 return

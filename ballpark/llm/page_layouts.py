@@ -14,9 +14,14 @@ BOILERPLATE_WORDS = tuple(
 
 _ARTICLE_WORDS = ("article", "content", "entry", "main", "post", "story", "text")
 _NEUTRAL_WORDS = ("block", "body", "box", "col", "container", "inner", "item", "list", "page", "row", "site", "wrapper")
+_HEADLINES = tuple(
+    around.format(title)
+    for around in ("<h1>{}</h1>", "<header><h1>{}</h1></header>")
+    for title in ("{}", "{}", '<a href="/">{}</a>')
+)
 _ARTICLE_BLOCKS = (
     *["<p>{}</p>"] * 10,
-    *(f"<{tag}>{{}}</{tag}>" for tag in ("h2", "h3", "h4", "div", "pre", "blockquote")),
+    *(f"<{tag}>{{}}</{tag}>" for tag in ("h1", "h2", "h3", "h4", "div", "pre", "blockquote")),
     *(f"<p><{tag}>{{}}</{tag}></p>" for tag in ("b", "em", "i", "span", "strong")),
     "<ul><li>{}</li></ul>",
     "<ol><li>{}</li></ol>",
@@ -41,14 +46,16 @@ class _Page:
         self.main_blocks: list[str] = []
 
     def html(self) -> str:
-        body = self._extras() + self._within_neutral(self._article()) + self._extras()
+        named = f'<div class="{self._name(_ARTICLE_WORDS)}">{{}}</div>'
+        frame = self._chance.choice(["<article>{}</article>"] * 2 + ["<main>{}</main>", named, named, "<div>{}</div>"])
+        is_marked = not frame.startswith("<div")
+        before, after = (self._extras() + self._stray_text() * is_marked for _ in range(2))
+        body = before + self._within_neutral(self._article(frame, is_marked)) + after
         return f"<html><body>{self._within_neutral(body)}</body></html>"
 
-    def _article(self) -> str:
-        pick, named = self._chance.choice, f'<div class="{self._name(_ARTICLE_WORDS)}">{{}}</div>'
-        frame = pick(["<article>{}</article>"] * 2 + ["<main>{}</main>", named, named, "<div>{}</div>"])
-        heading = f"<h1>{self._main(self._phrase())}</h1>"
-        blocks = [pick(["{}", "<header>{}</header>"]).format(heading) if frame.startswith("<article") else heading]
+    def _article(self, frame: str, is_marked: bool) -> str:
+        pick = self._chance.choice
+        blocks = [pick(_HEADLINES if is_marked else _HEADLINES[:1]).format(self._main(self._phrase()))]
         for _ in range(self._chance.randint(1, 10)):
             block = pick(_ARTICLE_BLOCKS)
             blocks.append(block.format(self._main(self._phrase() if block.startswith("<h") else self._text())))
@@ -81,6 +88,11 @@ class _Page:
             tag = pick([tag, "p"])
         return f'<{tag} {attribute}="{self._name(BOILERPLATE_WORDS, _ARTICLE_WORDS)}">{inner}</{tag}>'
 
+    def _stray_text(self) -> str:
+        """At times, prose that is boilerplate only because the page marks its article as being elsewhere."""
+        block = self._chance.choice(["<p>{1}</p>", "<div>{1}</div>", "<h1>{0}</h1><p>{1}</p>"])
+        return self._within_neutral(block.format(self._phrase(), self._text())) if self._chance.random() < 0.25 else ""
+
     def _within_neutral(self, html: str) -> str:
         return f'<div class="{self._name(_NEUTRAL_WORDS)}">{html}</div>' if self._chance.random() < 0.4 else html
 

@@ -38,8 +38,9 @@ def extracted(spark, model, pages) -> list[str]:
         ("<div>before<p><b>one<p>two</div>after</span>wards", ["before", "one", "two", "afterwards"]),
         ("<ul><li>a<ul><li>b</ul><li>c</ul><table><tr><td>d<td>e</table>", ["a", "b", "c", "d", "e"]),
         ("<div>" * 20_000 + "deep<![oops[ <a href='", ["deep"]),
+        ("<div>one <noscript><p>no</p></noscript><template><div>no</div></template>block</div>", ["one block"]),
     ],
-    ids=["white space", "references", "not shown", "unclosed tags", "lists and tables", "deep and cut off"],
+    ids=["white space", "references", "not shown", "unclosed tags", "lists and tables", "deep and cut off", "unbroken"],
 )
 def test_leaf_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
@@ -86,6 +87,31 @@ def test_hand_written_layouts(spark, model):
     assert extracted(spark, model, pages) == [f"Bridge\n\n{STORY}\n\nYes"] * 4
 
 
+def test_names_of_what_wraps_the_article_do_not_make_it_boilerplate(spark, model):
+    article, menu = f"<h1>Bridge</h1><p>{STORY}</p><p>{STORY}</p>", "<nav><a href=/>Home</a></nav>"
+    sidebar, replies = f'<div class="sidebar"><p>{ASIDE}</p></div>', f"<article><p>{ASIDE}</p></article>" * 9
+    pages = [
+        f'{menu}<div class="content-sidebar-wrap"><main>{article}</main>{sidebar}</div><footer>{ASIDE}</footer>',
+        f'{menu}<div class="layout has-sidebar"><div class="post">{article}</div>{sidebar}</div>',
+        f'{menu}<article class="post category-social tag-search">{article}</article><div id="comments">{replies}</div>',
+        f'{menu}<main class="with-ads"><article class="comments-open">{article}<p class="ad">{ASIDE}</article></main>',
+        f'{menu}<form id="page"><div id="content">{article}</div><form><p>{ASIDE}</p></form></form>',
+        f'<article>{article}</article><div class="related"><article><h1>Other</h1><p>{ASIDE}</p></article></div>',
+        f'<div id="header"><h1>Daily Example</h1><p>{ASIDE * 3}</p></div><article>{article}</article>',
+    ]
+    assert extracted(spark, model, pages) == [f"Bridge\n\n{STORY}\n\n{STORY}"] * len(pages)
+
+
+def test_the_headline_is_kept_in_the_articles_own_header(spark, model):
+    pages = [
+        f'<article><header class="entry-header"><h1 class="entry-title">Bridge</h1></header><p>{STORY}</p></article>',
+        f'<header><h1>Daily Example</h1></header><main><header><h1>Bridge</h1></header><p>{STORY}</p></main>',
+        f'<article><div class="post-header"><h1><a href="/bridge">Bridge</a></h1></div><p>{STORY}</p></article>',
+        f'<div role="banner"><h1>Daily</h1></div><div role="main"><h1>Bridge</h1><p>{STORY}</p></div><p>{ASIDE}</p>',
+    ]
+    assert extracted(spark, model, pages) == [f"Bridge\n\n{STORY}"] * len(pages)
+
+
 def test_held_out_layouts(spark, model):
     pages, texts = zip(*made_up_pages(300, seed=1))
     assert np.mean([found == text for found, text in zip(extracted(spark, model, pages), texts)]) > 0.97
