@@ -1,9 +1,11 @@
 """Builders of small tables, and comparisons of results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -150,6 +152,37 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_executors(spark, pause: float = 0.02):
+    """Again and again, make Spark lose what goes with an executor: its shuffle output and its cached partitions.
+
+    Spark gives up on a stage that fails four times in a row, so each shuffle is lost only once.
+    """
+    context, done = spark.sparkContext._jsc.sc(), Event()
+    outputs, blocks, lost = context.env().mapOutputTracker(), context.env().blockManager().master(), set()
+    first = context.newShuffleId()
+
+    def keep_losing():
+        while not done.wait(pause):
+            for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+                blocks.removeRdd(cached, True)
+            for shuffle in set(map(int, outputs.shuffleStatuses().keys().mkString(" ").split())) - lost:
+                status = outputs.shuffleStatuses().get(shuffle) if shuffle > first else None
+                if status and status.isDefined() and status.get().numAvailableMapOutputs():
+                    status.get().removeOutputsOnExecutor(context.env().executorId())
+                    outputs.incrementEpoch()
+                    lost.add(shuffle)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(keep_losing)
+        try:
+            yield
+        finally:
+            done.set()
+    losses.result()
+    assert lost, "the job ended before anything was lost"
+
+
 def edit_distance(one: str, other: str) -> int:
     costs = list(range(len(other) + 1))
     for row, letter in enumerate(one, start=1):
