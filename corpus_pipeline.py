@@ -14,7 +14,7 @@ from ballpark.llm.packing import pack_documents
 from ballpark.llm.queries import HELD_OUT, read_table
 from ballpark.llm.tokens import Vocabulary
 from ballpark.session import create_session
-from ballpark.sources.scratch import stage
+from ballpark.sources.scratch import stage, staging
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,11 +46,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and read by the next stage."""
+    """Apply the stages to the folder's documents. Each result is stored as Parquet and read by the next stage.
+
+    Only the last result stays in the shared folder, as each of the others is nearly as large as the corpus.
+    """
+    *filters, (last_name, finish) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
-    return docs
+    with staging(spark, "filtered-documents") as store:
+        for _, apply in filters:
+            docs = store(apply(spark, docs, sf_dir))
+        return stage(finish(spark, docs, sf_dir), last_name)
 
 
 if __name__ == "__main__":
