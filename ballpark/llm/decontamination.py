@@ -30,6 +30,8 @@ from ballpark.llm.arrays import bounds_of, row_numbers, scramble, small_batches,
 from ballpark.llm.documents import without_ids
 from ballpark.sources.scratch import checkpoint
 
+SHARD_BYTES = 500_000
+
 _STRIDE = 8
 _WIDTHS = (16, 24, 32, 40, 48, 56, 72, 88, 104, 128, 152, 184, 224, 272, 328, 392)
 _SHORTEST_PASSAGE = _WIDTHS[0] + _STRIDE
@@ -71,7 +73,7 @@ class Tolerance:
 
 
 def find_benchmark_items(
-    documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), shard_bytes: int = 500_000
+    documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """A row for each ``doc_id`` and ``item_id`` such that the item's ``text`` is somewhere in the document's.
 
@@ -102,9 +104,11 @@ def find_benchmark_items(
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """The rows, unchanged, of the ids that hold no item. Rows without an id stay or go together."""
-    matches = find_benchmark_items(documents, benchmark, tolerance)
+    matches = find_benchmark_items(documents, benchmark, tolerance, shard_bytes)
     if not matches.where("doc_id IS NULL").isEmpty():
         documents = documents.where("doc_id IS NOT NULL")
     return without_ids(documents, matches)
