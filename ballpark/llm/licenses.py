@@ -32,6 +32,8 @@ def scan_licenses(
     Every line, paragraph and comment block of the whole text that matches ``cue`` is compared with the
     ``templates``, pairs of a licence's id and one of its wordings; so is all of a licence file. Of a file's passages
     that reach ``min_cosine`` the one that matches the most template text decides, and a tie goes to the greater id.
+    ``other_licenses`` names, joined by commas, those that a file bundles with it, and is null if there are none. As
+    licences mention each other, a passage within or around a stronger one does not count.
 
     ``origin`` is ``header`` or ``license_file`` for a file's own licence, ``inherited`` for that of the nearest folder
     with a licence file, whose path is ``license_path``, and otherwise ``none`` with a null licence. A licence file that
@@ -44,12 +46,15 @@ def scan_licenses(
         declared = checkpoint(_declared_licenses(stage(_notices(files, keep, cue)), templates, min_cosine))
 
     origin = "IF(is_license_file, 'license_file', 'header') AS origin"
-    own = declared.dropna(subset="license").selectExpr("file", "license", origin, "cosine", "file.path AS license_path")
+    own = declared.dropna(subset="license").selectExpr(
+        "file", "license", origin, "cosine", "file.path AS license_path", "other_licenses"
+    )
     silent = declared.where("license IS NULL").select("file", "folder")
     inherited = (
         Lookup.of(_nearest_licenses(silent.select("folder").distinct(), declared.where("is_license_file")))
         .join_to(silent, ["folder"], "left")
-        .selectExpr("file", "license", "IF(license IS NULL, 'none', 'inherited') AS origin", "cosine", "license_path")
+        .withColumn("origin", F.expr("IF(license IS NULL, 'none', 'inherited')"))
+        .select(own.columns)
     )
     carried = (F.col("file")[name].alias(name) for name in (*keep, "path") if name not in own.columns[1:])
     return own.unionByName(inherited).select(*carried, *own.columns[1:])
@@ -77,8 +82,9 @@ def _declared_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], m
     """Add the licence that each file states itself. Many files share a notice, so each distinct one is scored once."""
     with_notice, others = files.where("notice IS NOT NULL"), files.where("notice IS NULL")
     notices = with_notice.selectExpr("notice", "explode(passages) AS passage").distinct()
+    passages = notices.repartition("notice").selectExpr("notice", "xxhash64(passage) AS number", "passage")
     return (
-        Lookup.of(_best_matches(notices, templates, min_cosine))
+        Lookup.of(_verdicts(_matches(passages, templates, min_cosine).join(passages, ["notice", "number"])))
         .join_to(with_notice.drop("passages"), ["notice"], "left")
         .unionByName(others.drop("passages"), allowMissingColumns=True)
         .withColumn("license", F.expr(f"coalesce(license, IF(is_license_file, '{UNRECOGNIZED}', NULL))"))
@@ -97,14 +103,14 @@ def _term_frequencies(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
-def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
-    """The ``license``, ``cosine`` and ``evidence`` of each notice that has a passage close enough to a template.
+def _matches(passages: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
+    """The ``license``, ``cosine`` and ``evidence`` of the closest template, for each passage close enough to one.
 
     Vectors are sparse, a row per term, so only templates that share a term with a passage are met. A term weighs more
     the fewer licences use it, and one that none uses weighs most, which keeps other prose from matching.
     """
     listed = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in templates))
-    wordings = notices.sparkSession.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "wording"))
+    wordings = passages.sparkSession.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "wording"))
     counts = _term_frequencies(wordings.select("template", "wording.*"), "text")
     rarity = f"1 + ln({len(dict(templates)) + 1} / (1 + {{}}))".format
     rarities = counts.groupBy("term").agg(F.expr(f"{rarity('count(DISTINCT license)')} AS idf"))
@@ -115,7 +121,6 @@ def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_
         "tf * idf AS template_weight",
         "sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY template)) AS template_norm",
     )
-    passages = notices.repartition("notice").selectExpr("notice", "xxhash64(passage) AS number", "passage")
     return (
         _term_frequencies(passages, "passage")
         .join(F.broadcast(rarities), "term", "left")
@@ -130,9 +135,21 @@ def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_
         .where(F.col("cosine") >= min_cosine)
         .groupBy("notice", "number")
         .agg(F.expr("max(struct(cosine, evidence, license)) AS closest"))
+        .select("notice", "number", "closest.*")
+    )
+
+
+def _verdicts(matches: DataFrame) -> DataFrame:
+    """Each notice's strongest match and its ``other_licenses``. Only one passage per licence is gathered."""
+    overlaps = "contains(stronger.passage, own.passage) OR contains(own.passage, stronger.passage)"
+    apart = f"filter(found, (own, place) -> place > 0 AND NOT exists(slice(found, 1, place), stronger -> {overlaps}))"
+    return (
+        matches.groupBy("notice", "license")
+        .agg(F.expr("max(struct(evidence, cosine, license, passage)) AS best"))
         .groupBy("notice")
-        .agg(F.expr("max(struct(closest.evidence, closest.cosine, closest.license)) AS best"))
-        .select("notice", "best.*")
+        .agg(F.expr("sort_array(collect_list(best), false) AS found"))
+        .selectExpr("notice", "found[0] AS best", f"array_join(sort_array({apart}.license), ',') AS others")
+        .selectExpr("notice", "best.evidence", "best.cosine", "best.license", "nullif(others, '') AS other_licenses")
     )
 
 
@@ -140,14 +157,14 @@ def _nearest_licenses(folders: DataFrame, license_files: DataFrame) -> DataFrame
     """For each folder, the best-matched licence file of the deepest folder on its path that has one."""
     licensed = (
         license_files.groupBy(F.col("folder").alias("ancestor"))
-        .agg(F.expr("max(struct(evidence, license, cosine, file.path AS license_path)) AS best"))
-        .select("ancestor", "best.license", "best.cosine", "best.license_path")
+        .agg(F.expr("max(struct(evidence, license, cosine, file.path AS license_path, other_licenses)) AS best"))
+        .select("ancestor", "best.*")
     )
     ancestors = "transform(sequence(1, regexp_count(folder, '/')), depth -> substring_index(folder, '/', depth) || '/')"
     return (
         Lookup.of(licensed)
         .join_to(folders.selectExpr("folder", f"explode({ancestors}) AS ancestor"), ["ancestor"])
         .groupBy("folder")
-        .agg(F.expr("max_by(struct(license, cosine, license_path), length(ancestor)) AS nearest"))
+        .agg(F.expr("max_by(struct(license, cosine, license_path, other_licenses), length(ancestor)) AS nearest"))
         .select("folder", "nearest.*")
     )
