@@ -71,7 +71,6 @@ def smallest_reachable(nodes, links) -> dict:
 
 def by_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in ("documents", "embeddings", "conversations"):
-            path = Path(folder, f"{table}.parquet")
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(statement))
