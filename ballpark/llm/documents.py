@@ -1,12 +1,18 @@
-"""Putting an operator's decisions into effect on a table of documents with any further columns."""
+"""Repeatable random draws per document, and putting decisions into effect on a table with any further columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.operators.joins import Lookup
 from ballpark.operators.ranking import first_per_key
 
 
+def seeded_number(seed: int, key: str, place: int = 0) -> Column:
+    """One of the eight unsigned 32-bit numbers in the SHA-256 of ``<seed>:<key>``. A null key is empty."""
+    digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(key).cast("string"), F.lit(""))), 256)
+    return F.conv(F.substring(digest, 8 * place + 1, 8), 16, 10).cast("long")
+
+
 def without_ids(documents: DataFrame, dropped: DataFrame, one_row_per_id: bool = False) -> DataFrame:
     """The rows, unchanged, whose ``doc_id`` is not among those of ``dropped``. Rows without an id stay.
 

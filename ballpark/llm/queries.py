@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from ballpark.llm.decontamination import find_benchmark_items
 from ballpark.llm.embeddings import embedding_groups
 from ballpark.llm.extraction import extract_main_text, starter_pages, train_extractor
+from ballpark.llm.infilling import Infilling, fill_in_middle
 from ballpark.llm.language import train_language_model
 from ballpark.llm.minhash import Similarity, near_duplicate_groups
 from ballpark.llm.packing import pack_documents
+from ballpark.llm.resampling import HashedNgrams, importance_weights, resample
 from ballpark.llm.token_files import write_token_files
 from ballpark.llm.tokens import Vocabulary, ids_checksum
 from ballpark.sources import files
@@ -62,3 +64,24 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     stored = write_token_files(documents, new_folder(spark, "tokens"), Vocabulary.load(spark)).read()
     return stored.select("doc_id", "start", "n_tokens", ids_checksum(F.col("ids")).alias("ids_crc32"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's importance for a model of the benchmark's words, and its rank if it is in the tenth drawn."""
+    documents, target = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    drawn = resample(importance_weights(documents, target, HashedNgrams(max_words=1)))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document as a fill-in-the-middle example: its cuts, and digests of the example and of the text restored."""
+    infilling = Infilling()
+    return fill_in_middle(read_table(spark, folder, "documents"), infilling).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
