@@ -15,7 +15,7 @@ from ballpark.plans.metrics import FeedSeasons, MetricTables, career_table
 from ballpark.plans.options import BuildOptions
 from ballpark.schemas import CODE_DIMENSIONS, FEED_SOURCE, HISTORY_SOURCE, PUBLISHED
 from ballpark.sources.landed import Sources
-from ballpark.sources.parquet import check_codec, copy_partitions, read_table, write_table
+from ballpark.sources.parquet import check_codec, copy_table, read_table, write_table
 from ballpark.sources.scratch import staging
 from ballpark.sources.snapshots import Snapshot, SnapshotStore, StoredTable
 
@@ -90,10 +90,10 @@ class _Draft:
         return self._finish(name, write_table(table, self._folder(name), self.options.layout))
 
     def write_fact(self, name: str, fact: Fact) -> DataFrame:
-        rows = write_table(fact.rows, self._folder(name), self.options.layout, partitioned=True)
+        folder, layout = self._folder(name), self.options.layout
+        rows = write_table(fact.rows, folder, layout, partitioned=True)
         if fact.earlier_path:
-            copy_partitions(self.store.spark, fact.earlier_path, self._folder(name), self.options.layout, fact.copied)
-            rows = self._read(name).count()
+            rows += copy_table(self.store.spark, fact.earlier_path, folder, PUBLISHED[name], layout, fact.copied)
         return self._finish(name, rows)
 
     def _finish(self, name: str, rows: int) -> DataFrame:

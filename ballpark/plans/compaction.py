@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ballpark.errors import InvalidOptions
 from ballpark.operators.months import Month, in_months
-from ballpark.schemas import MONTH_KEY, PITCHES
+from ballpark.schemas import MONTH_KEY, PITCHES, pick
 from ballpark.sources import files
+from ballpark.sources.copying import can_copy, copy_files, list_files
 from ballpark.sources.parquet import MAX_ROWS_PER_FILE, Layout, check_codec, file_options, overwrite_months, read_table
+from ballpark.sources.scratch import temporary_folder
 
 # A month is in order if its files are half full on average. A merge deals it into parts that each fit one file.
 _ENOUGH_ROWS = MAX_ROWS_PER_FILE // 2
@@ -17,11 +19,18 @@ _MERGED_ROWS = MAX_ROWS_PER_FILE * 9 // 10
 
 
 def append_apart(pitches: DataFrame, path: str, delivery: str) -> None:
-    """Append many deliveries to a table by month in one job, yet in files of their own, as if they came one by one."""
-    folders = [*MONTH_KEY, delivery]
-    writer = pitches.hint("rebalance", *folders).write.options(**file_options())
-    with files.adding_to(pitches.sparkSession, path, rf"/{delivery}=([^/]*)/", r"/delivery-\1-") as draft:
-        writer.parquet(draft, partitionBy=folders)
+    """Append many deliveries to a table by month at once, yet in files of their own, as if they came one by one."""
+    spark, folders = pitches.sparkSession, [*MONTH_KEY, delivery]
+    with temporary_folder(spark, "deliveries") as draft:
+        pitches.hint("rebalance", *folders).write.options(**file_options()).parquet(draft, "append", folders)
+        listed = list_files(spark, draft, pick(dict(pitches.dtypes), folders))
+        if can_copy(spark, draft, path):
+            copy_files(listed, draft, path, f"regexp_replace(name, '/{delivery}=([^/]*)/', '/delivery-$1-')")
+            return
+        stored = spark.read.schema(pitches.schema).parquet(draft)
+        for (value,) in listed.select(delivery).distinct().collect():
+            one = stored.where(F.col(delivery).eqNullSafe(value)).drop(delivery)
+            one.write.options(**file_options()).parquet(path, "append", list(MONTH_KEY))
 
 
 def month_files(spark: SparkSession, path: str) -> DataFrame:

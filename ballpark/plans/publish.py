@@ -5,6 +5,7 @@ from functools import partial
 from itertools import count
 
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
 
 from ballpark.concurrency import run_together
 from ballpark.errors import PublishFailed
@@ -12,10 +13,13 @@ from ballpark.plans.build import build_snapshot
 from ballpark.plans.options import BuildOptions
 from ballpark.schemas import FACTS, PUBLISHED
 from ballpark.sources import files
+from ballpark.sources.copying import can_copy, list_files
 from ballpark.sources.landed import Sources
-from ballpark.sources.parquet import check_codec, read_table, write_table
+from ballpark.sources.parquet import check_codec, copy_table, read_table
 from ballpark.sources.snapshots import Snapshot, SnapshotStore, StoredTable
 
+_COMPLETE = "_SUCCESS"
+
 
 def check_access(store: SnapshotStore) -> None:
     """Fail unless a file can be written to the store and read back."""
@@ -32,8 +36,8 @@ def check_access(store: SnapshotStore) -> None:
 def publish(snapshot: Snapshot, destination: SnapshotStore) -> Snapshot:
     """Check access, send the tables, then the manifest, and move the destination's pointer last.
 
-    The cluster copies the tables without a shuffle, in their own layout. Running the job again after
-    a failure keeps the tables that arrived whole and sends only the others.
+    The executors copy the files without decoding them. Running the job again after a failure keeps
+    the files that arrived and sends only the others.
     """
     check_access(destination)
     transfers = {name: partial(_send, snapshot, name, destination) for name in snapshot.tables}
@@ -60,22 +64,30 @@ def build_and_publish(
 
 
 def _send(snapshot: Snapshot, name: str, destination: SnapshotStore) -> StoredTable:
-    spark, expected = destination.spark, snapshot.tables[name].rows
-    path = _usable_path(destination, destination.table_path(snapshot.id, name))
+    spark, source, expected = destination.spark, snapshot.path(name), snapshot.tables[name].rows
+    path = _usable_path(source, destination, destination.table_path(snapshot.id, name))
     target = destination.resolve(path)
-    if files.exists(spark, target):
+    if files.exists(spark, files.join(target, _COMPLETE)):
         rows = read_table(spark, target, PUBLISHED[name]).count()
     else:
-        rows = write_table(snapshot.read(name), target, snapshot.layout, partitioned=name in FACTS)
+        rows = copy_table(spark, source, target, PUBLISHED[name], snapshot.layout, "true" if name in FACTS else None)
     if rows != expected:
         raise PublishFailed(f"{target} holds {rows} rows where the manifest records {expected}")
+    files.claim(spark, files.join(target, _COMPLETE))
     return StoredTable(path, rows)
 
 
-def _usable_path(store: SnapshotStore, usual: str) -> str:
-    """The usual path, or a numbered one beside it if a broken transfer lies there. Nothing is deleted."""
+def _usable_path(source: str, store: SnapshotStore, usual: str) -> str:
+    """The usual path, or a numbered one beside it if what lies there cannot be continued. Nothing is deleted."""
     for attempt in count(1):
         path = usual if attempt == 1 else f"{usual.rstrip('/')}-{attempt}"
-        folder = store.resolve(path)
-        if not files.exists(store.spark, folder) or files.exists(store.spark, files.join(folder, "_SUCCESS")):
+        if _can_receive(store.spark, source, store.resolve(path)):
             return path
+
+
+def _can_receive(spark: SparkSession, source: str, target: str) -> bool:
+    """Whether the target is new, complete, or holds nothing but some of the source's files."""
+    if not files.exists(spark, target) or files.exists(spark, files.join(target, _COMPLETE)):
+        return True
+    strangers = list_files(spark, target).join(list_files(spark, source), "name", "anti")
+    return can_copy(spark, source, target) and strangers.isEmpty()

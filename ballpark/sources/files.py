@@ -1,6 +1,5 @@
 """Small files and folders, through the Hadoop file systems and credentials of the Spark session."""
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,7 +8,7 @@ from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 # On these stores an upload appears all at once, while a rename is a copy and a delete.
-_OBJECT_STORES = frozenset({"s3", "s3a", "gs", "oss", "cosn"})
+OBJECT_STORES = frozenset({"s3", "s3a", "gs", "oss", "cosn"})
 
 
 def join(*parts: str) -> str:
@@ -51,26 +50,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 @contextmanager
-def adding_to(spark: SparkSession, table: str, pattern: str, replacement: str) -> Iterator[str]:
-    """Give a new folder to write to, and afterwards move its data files into the table under edited paths.
-
-    The folder lies within the table, so that a move is a rename, under a name that readers skip. It is then removed.
-    """
-    root = _hadoop(spark, "Path")(table)
-    system = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    draft = system.makeQualified(_hadoop(spark, "Path")(root, f"_incoming-{uuid.uuid4().hex}"))
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a folder with a new name for the length of a ``with`` block, and remove that folder afterwards."""
+    path = join(parent, f"{label}-{uuid.uuid4().hex}")
+    system, made = locate(spark, path)
+    system.mkdirs(made)
     try:
-        yield draft.toString()
-        listing = system.listFiles(draft, True)
-        while listing.hasNext():
-            file = listing.next().getPath()
-            if not file.getName().startswith(("_", ".")):
-                inside = re.sub(pattern, replacement, file.toString().removeprefix(draft.toString()))
-                target = _hadoop(spark, "Path")(root, inside.lstrip("/"))
-                if not (system.mkdirs(target.getParent()) and system.rename(file, target)):
-                    raise OSError(f"Cannot move {file} to {target}")
+        yield path
     finally:
-        system.delete(draft, True)
+        system.delete(made, True)
 
 
 def claim(spark: SparkSession, path: str) -> bool:
@@ -94,7 +82,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file in one step: readers see the old text or the new, never a part."""
     system, location = locate(spark, path)
-    direct = system.getUri().getScheme() in _OBJECT_STORES
+    direct = system.getUri().getScheme() in OBJECT_STORES
     draft = location if direct else location.suffix(f".{uuid.uuid4().hex}.tmp")
     stream = system.create(draft, True)
     try:

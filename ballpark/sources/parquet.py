@@ -1,13 +1,16 @@
 """Writing and reading the library's Parquet tables."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ballpark.errors import InvalidOptions
-from ballpark.schemas import MONTH_KEY, PITCHES, Schema, ddl, pick
-from ballpark.sources import files
+from ballpark.schemas import MONTH_KEY, Schema, ddl, pick
+from ballpark.sources.copying import can_copy, copy_files, list_files
+
+log = logging.getLogger(__name__)
 
 # Parquet codecs that a snapshot may be written with.
 CODECS = ("none", "snappy", "gzip", "brotli", "lz4", "zstd")
@@ -16,8 +19,8 @@ PARTITION_MODES = {"season": ("season",), "season_month": MONTH_KEY}
 MAX_ROWS_PER_FILE = 500_000
 MAX_ROWS_PER_ROW_GROUP = 250_000
 
-_PARQUET_MAGIC = "PAR1"
-_WHOLE_FILES: Schema = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+# Each task moves its own files into place, so that the driver has none to move when the job ends.
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
 
 
 @dataclass(frozen=True)
@@ -69,24 +72,30 @@ def gather(fact: DataFrame, layout: Layout) -> DataFrame:
 
 def write_table(table: DataFrame, path: str, layout: Layout = Layout(), partitioned: bool = False) -> int:
     """Write a new table and return its row count, taken during the write. An existing path is an error."""
-    counted = Observation()
-    writer = table.observe(counted, F.expr("count(*) AS rows")).write.options(**file_options(layout))
-    writer.parquet(path, partitionBy=list(layout.partition_columns) if partitioned else None)
-    return counted.get["rows"]
+    return _write(table, path, "error", layout.partition_columns if partitioned else (), file_options(layout))
 
 
-def copy_partitions(spark: SparkSession, source: str, target: str, layout: Layout, wanted: str) -> None:
-    """Add the files of the ``wanted`` partitions of one table to another, byte for byte and without decoding them.
+def copy_table(
+    spark: SparkSession, source: str, target: str, schema: Schema, layout: Layout, partitions: str | None = None
+) -> int:
+    """Add a stored table to another of the same layout, and return the rows added.
 
-    Spark has no writer for whole files. Its text writer serves, with one line per file that ends like Parquet does.
-    So the executors do the copying, on any file system, and a repeated task leaves no second copy.
+    For a fact, ``partitions`` is the SQL condition for those to take. The executors copy the files as they are. Only
+    if Spark alone can open one of the stores are the rows decoded and written again, which needs no shuffle either.
     """
-    partitions = list(layout.partition_columns)
-    stored = spark.read.schema(ddl({**_WHOLE_FILES, **pick(PITCHES, partitions)})).load(source, "binaryFile")
-    body = f"string(substring(content, 1, length(content) - {len(_PARQUET_MAGIC)})) AS body"
-    writer = stored.where(wanted).selectExpr(body, *partitions).write.partitionBy(partitions)
-    with files.adding_to(spark, target, r"\.txt$", ".parquet") as draft:
-        writer.option("maxRecordsPerFile", 1).text(draft, compression="none", lineSep=_PARQUET_MAGIC)
+    columns, wanted = (layout.partition_columns, partitions) if partitions else ((), "true")
+    if can_copy(spark, source, target):
+        return copy_files(list_files(spark, source, pick(schema, columns)).where(wanted), source, target)
+    log.warning("Tasks cannot copy files from %s to %s with PyArrow, so Spark rewrites them", source, target)
+    rows = read_table(spark, source, schema).where(wanted)
+    return _write(rows, target, "append", columns, file_options(layout) | _COMMIT_IN_TASKS)
+
+
+def _write(table: DataFrame, path: str, mode: str, partitions: tuple[str, ...], options: dict) -> int:
+    counted = Observation()
+    writer = table.observe(counted, F.expr("count(*) AS rows")).write.options(**options)
+    writer.parquet(path, mode=mode, partitionBy=list(partitions) or None)
+    return counted.get["rows"]
 
 
 def replace_months(pitches: DataFrame, path: str, compression: str = "snappy") -> None:

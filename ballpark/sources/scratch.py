@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -39,16 +39,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """Make a new folder for the length of a ``with`` block, and remove that folder afterwards."""
-    path = new_folder(spark, label)
-    system, made = files.locate(spark, path)
-    system.mkdirs(made)
-    try:
-        yield path
-    finally:
-        system.delete(made, True)
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """Make a new folder in the shared one for the length of a ``with`` block, and remove that folder afterwards."""
+    return files.temporary_folder(spark, shared_folder(spark), label)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -300,7 +300,7 @@ def test_a_refresh_copies_unchanged_files_and_reuses_settled_seasons(spark, stor
     for name in FACTS:
         before, after = (sorted(Path(one.path(name), "season=2018").rglob("*.parquet")) for one in (earlier, refreshed))
         assert [file.read_bytes() for file in after] == [file.read_bytes() for file in before] != []
-        assert not any(layout.compression in file.name for file in after)
+        assert [file.name for file in after] == [file.name for file in before]
         assert refreshed.tables[name].rows == refreshed.read(name).count()
 
 
@@ -413,6 +413,25 @@ def test_publishing_resumes_past_a_broken_transfer(full, store):
     assert set(contents(store.root)) == sent
 
 
+def test_publishing_copies_files_as_they_are_and_resumes_with_those_missing(full, store):
+    def data_files(snapshot) -> dict[str, Path]:
+        return {str(file.relative_to(snapshot.store.root)): file for file in Path(snapshot.store.root).rglob("part-*")}
+
+    # Made up for the test: a transfer that stopped after its first file.
+    originals = data_files(full)
+    arrived = Path(store.root, min(name for name in originals if "/detail/" in name))
+    arrived.parent.mkdir(parents=True)
+    shutil.copy(originals[str(arrived.relative_to(store.root))], arrived)
+    before = arrived.stat()
+
+    published = publish(full, store)
+    assert published.tables == full.tables
+    assert (arrived.stat().st_ino, arrived.stat().st_mtime_ns) == (before.st_ino, before.st_mtime_ns)
+    copies = data_files(published)
+    assert copies.keys() == originals.keys()
+    assert all(copies[name].read_bytes() == file.read_bytes() for name, file in originals.items())
+
+
 def test_publishing_checks_access_and_row_counts_before_the_pointer(spark, full, store):
     with pytest.raises(PublishFailed, match="Cannot write"):
         publish(full, SnapshotStore(spark, "nowhere://bucket"))
