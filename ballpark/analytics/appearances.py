@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ballpark.functions.batting import SLASH_LINE, bases, count_outcomes, counts_toward, rates
+from ballpark.functions.batting import OUTCOME_COUNTS, SLASH_LINE, bases, count_outcomes, counts_toward, rates
 from ballpark.schemas import APPEARANCE_KEY
 
 _OUTCOME = "max_by(events, pitch_number) FILTER (WHERE events IS NOT NULL) AS outcome"
@@ -65,6 +65,41 @@ def outcomes_by_count(current: DataFrame) -> DataFrame:
     )
 
 
+def outcomes_by_meeting(current: DataFrame) -> DataFrame:
+    """Per season, the results of a batter's first, second and each later turn against the same pitcher in a game.
+
+    Good batters and pitchers are the ones who meet often, so ``ops`` comes with the mean season OPS of the batters and
+    of the pitchers involved. Turns are first summed per person and meeting, so no one's turns ever gather in one task.
+    """
+    people, counts = ("season", "batter", "pitcher"), ("plate_appearances", *OUTCOME_COUNTS)
+    turns = _by_turn(current).agg(*(F.expr(f"max_by({c}, pitch_number) AS {c}") for c in people), F.expr(_OUTCOME))
+    meeting = "row_number() OVER (PARTITION BY game_pk, pitcher, batter ORDER BY at_bat_number) AS meeting"
+    in_season = (f"sum({count}) OVER (PARTITION BY season, role, person) AS {count}" for count in counts)
+    of_role = "sum({}) FILTER (WHERE role = '{}')".format
+    return (
+        turns.where("batter IS NOT NULL AND pitcher IS NOT NULL")
+        .selectExpr(*people, "outcome", meeting)
+        .unpivot(["season", "meeting", "outcome"], ["batter", "pitcher"], "role", "person")
+        .groupBy("season", "meeting", "role", "person")
+        .agg(F.expr("count(*) AS plate_appearances"), *count_outcomes("outcome"))
+        .selectExpr("season", "meeting", "role", f"struct({', '.join(counts)}) AS own", *in_season)
+        .selectExpr("season", "meeting", "role", "own", *rates(["ops"], "usual_"))
+        .groupBy("season", "meeting")
+        .agg(
+            *(F.expr(f"{of_role(f'own.{count}', 'batter')} AS {count}") for count in counts),
+            *(F.expr(f"{of_role('own.plate_appearances * usual_ops', role)} AS {role}") for role in people[1:]),
+        )
+        .selectExpr(
+            "season",
+            "meeting",
+            "plate_appearances",
+            *_FLAGS.values(),
+            *rates(["ops"]),
+            *(f"{role} / plate_appearances AS {role}_ops" for role in people[1:]),
+        )
+    )
+
+
 def _by_turn(current: DataFrame) -> GroupedData:
     """Choosing versions scatters a turn's pitches over the tasks, leaving nothing to combine before the shuffle."""
     return current.repartition(*APPEARANCE_KEY).groupBy(*APPEARANCE_KEY)

@@ -20,6 +20,9 @@ from ballpark.schemas import PITCH_KEY
 SPLITS = ("stand", "pitch_type", "inning", "outs_when_up")
 HARD_HIT_MPH = 95
 
+# Home plate as ``hc_x`` and ``hc_y``; center field lies toward lower ``hc_y``.
+HOME_PLATE = (125.0, 200.0)
+
 
 def batting_splits(pitches: DataFrame) -> DataFrame:
     """Each batter's season split by stance, pitch type, inning and outs, and once whole as 'all'."""
@@ -146,3 +149,21 @@ def location_heatmap(pitches: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS pitches"), *count_outcomes())
         .selectExpr(*keys, "pitches", "at_bats", "hits", *rates(["avg", "slg"]))
     )
+
+
+def spray_directions(
+    current: DataFrame, home_plate: tuple[float, float] = HOME_PLATE, center_degrees: float = 15
+) -> DataFrame:
+    """How each batter's balls of one season, stance and type divide over left, center and right field.
+
+    Center field reaches ``center_degrees`` to either side. Balls behind the plate count for the side they lie on.
+    """
+    across, ahead = f"hc_x - {home_plate[0]}D", f"{home_plate[1]}D - hc_y"
+    is_center = f"abs(degrees(atan2({across}, {ahead}))) <= {center_degrees}D"
+    keys = ("batter", "season", "stand", "bb_type")
+    return (
+        current.dropna(subset=["batter", "bb_type", "hc_x", "hc_y"])
+        .groupBy(*keys, F.expr(f"IF({is_center}, 'center', IF({across} < 0, 'left', 'right')) AS field"))
+        .agg(F.expr("count(*) AS batted_balls"), F.expr(f"count_if({counts_toward('hits')}) AS hits"))
+        .selectExpr("*", f"batted_balls / sum(batted_balls) OVER (PARTITION BY {', '.join(keys)}) AS share")
+    )

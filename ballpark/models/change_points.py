@@ -3,91 +3,83 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballpark.models.scaling import trust
+from ballpark.operators.joins import Lookup
 from ballpark.operators.ranking import first_per_key
+from ballpark.sources.scratch import checkpoint
 
-# The smallest shift that matters in each measure: mph, rpm and feet.
-SIGNALS = {"release_speed": 1.0, "release_spin_rate": 75.0, "release_pos_x": 0.15, "release_pos_z": 0.15}
+SIGNALS = ("release_speed", "release_spin_rate", "release_pos_x", "release_pos_z")
 
-_SERIES = "PARTITION BY pitcher, measure"
+_SERIES = ("pitcher", "measure")
 
 
-def find_shifts(current: DataFrame, min_outings: int = 4, threshold: float = 5.0) -> DataFrame:
-    """For every pitcher and measure, the date that best divides their ``outings`` into a before and an after.
+def find_shifts(pitches: DataFrame, min_outings: int = 4, threshold: float = 4.0) -> DataFrame:
+    """For each pitcher and measure, the split of their ``outings`` into a before and an after that fits best.
 
-    An outing's level is its median gap to the pitcher's usual value for each pitch type, so a change of
-    mix is no shift; untyped pitches are a type of their own. ``shift`` is the mean level from ``change_date``
-    on less that before it, and ``score`` its two-sample t statistic. ``is_change`` marks shifts that pass the
-    ``threshold``, are large enough to matter, and still show in the latest outings. With fewer than twice
-    ``min_outings`` dated and measured outings, the split is null and ``is_change`` false.
+    An outing's level is its median gap to the pitcher's median for each pitch type, so neither a change of mix nor a
+    wild reading is a shift. A split leaves ``min_outings`` or more on each side; shorter series have no row. Its error
+    sums the squared distances of the levels from their side's mean, and of equally good splits the earliest is taken.
 
-    Pitches are first reduced per day, so the calendar bounds the rows that any window sees.
+    ``shift`` is the mean level from ``change_date`` on less that before it, and ``error_ratio`` the error with the
+    split over that without; 1 for constant levels. ``is_change`` marks a two-sample t statistic above ``threshold``.
     """
+    outings = checkpoint(_outing_levels(pitches))
+    that_day = "OVER (PARTITION BY pitcher, measure, game_date ORDER BY game_pk)"
     splits = (
-        _steadied(_outing_levels(current))
+        outings.join(_running_totals(outings), [*_SERIES, "game_date"])
         .selectExpr(
             "*",
-            f"int(count(level) OVER ({_SERIES} ORDER BY game_date)) - 1 AS earlier",
-            f"sum(level) OVER ({_SERIES} ORDER BY game_date) - level AS sum_before",
-            f"int(count(level) OVER ({_SERIES})) AS outings",
-            f"sum(level) OVER ({_SERIES}) AS sum_all",
-            f"var_pop(level) OVER ({_SERIES}) AS variance",
+            f"earlier + row_number() {that_day} - 1 AS outings_before",
+            f"earlier_sum + (sum(level) {that_day} - level) AS sum_before",
         )
-        .selectExpr("*", f"avg(IF(outings - earlier <= {min_outings}, level, NULL)) OVER ({_SERIES}) AS latest")
+        .where(f"least(outings_before, outings - outings_before) >= {max(min_outings, 1)}")
         .selectExpr(
             "*",
-            f"level IS NOT NULL AND least(earlier, outings - earlier) >= {max(min_outings, 2)} AS can_split",
-            "IF(can_split, earlier, NULL) AS outings_before",
-            "outings - outings_before AS outings_after",
-            "sum_before / outings_before AS before",
-            "(sum_all - sum_before) / outings_after - before AS shift",
-            "shift * shift * outings_before * outings_after / (outings_before + outings_after) AS explained",
-            "greatest(try_divide(outings * variance - explained, outings - 2), pow(notable / 100, 2)) AS noise",
-            "sqrt(explained / noise) AS score",
+            "(whole_sum - sum_before) / (outings - outings_before) - sum_before / outings_before AS shift",
+            "shift * shift * outings_before * (outings - outings_before) / outings AS explained",
         )
     )
-    lasting = "(latest - before) * sign(shift) >= abs(shift) / 2"
-    return first_per_key(splits, ["pitcher", "measure"], ["score DESC", "game_date"]).selectExpr(
-        "pitcher",
-        "measure",
+    return first_per_key(splits, _SERIES, ["explained DESC", "outings_before"]).selectExpr(
+        *_SERIES,
         "outings",
-        "IF(can_split, game_date, NULL) AS change_date",
         "outings_before",
-        "outings_after",
+        "game_date AS change_date",
         "shift",
-        "score",
-        f"can_split AND score >= {threshold} AND abs(shift) >= notable AND {lasting} AS is_change",
+        "IF(is_constant, 1D, greatest(1 - explained / unsplit_error, 0D)) AS error_ratio",
+        f"error_ratio < (outings - 2) / (outings - 2 + {threshold**2}D) AS is_change",
     )
 
 
-def _outing_levels(current: DataFrame) -> DataFrame:
-    """A ``level`` per pitcher, measure and date; null without a date or a reading."""
-    rows = ", ".join(f"'{name}', {notable}D, count_{name}, median_{name}" for name, notable in SIGNALS.items())
-    keys = ("pitcher", "game_date", "pitch_type")
+def _outing_levels(pitches: DataFrame) -> DataFrame:
+    """A ``level`` per pitcher, measure and game. Medians are exact; tasks reduce readings to counts of each value."""
+    outing = ("pitcher", "game_date", "game_pk")
+    readings = pitches.select(*outing, "pitch_type", *SIGNALS).dropna(subset=[*outing, "pitch_type"])
+    usual = readings.groupBy("pitcher", "pitch_type").agg(
+        *(F.expr(f"median(double({name})) AS usual_{name}") for name in SIGNALS)
+    )
     return (
-        current.where("pitcher IS NOT NULL")
-        .groupBy(*keys)
-        .agg(
-            *(F.expr(f"count({name}) AS count_{name}") for name in SIGNALS),
-            *(F.expr(f"percentile_approx(double({name}), 0.5, 1000) AS median_{name}") for name in SIGNALS),
-        )
-        .selectExpr(*keys, f"stack({len(SIGNALS)}, {rows}) AS (measure, notable, readings, middle)")
-        .repartition("pitcher", "measure")
-        .selectExpr("*", f"middle - median(middle) OVER ({_SERIES}, pitch_type) AS gap")
-        .groupBy("pitcher", "measure", "notable", "game_date")
-        .agg(F.expr("IF(game_date IS NULL, NULL, percentile(gap, 0.5, readings)) AS level"))
+        Lookup.of(usual)
+        .join_to(readings, ["pitcher", "pitch_type"])
+        .groupBy(*outing)
+        .agg(*(F.expr(f"median({name} - usual_{name}) AS {name}") for name in SIGNALS))
+        .unpivot(outing, SIGNALS, "measure", "level")
+        .where("level IS NOT NULL")
     )
 
 
-def _steadied(outings: DataFrame) -> DataFrame:
-    """Draw each level toward the median of its neighbors, the more the wilder it is. That leaves a real step sharp."""
-    measured = f"{_SERIES}, level IS NULL ORDER BY game_date"
+def _running_totals(outings: DataFrame) -> DataFrame:
+    """Per series and day: the outings of ``earlier`` days, and the whole series. The calendar bounds these windows."""
+    series = "PARTITION BY pitcher, measure"
+    figures = ("count(*) AS n", "sum(level) AS total", "var_pop(level) AS spread", "min(level) AS low", "max(level) AS high")
     return (
-        outings.selectExpr(
+        outings.groupBy(*_SERIES, "game_date")
+        .agg(*map(F.expr, figures))
+        .selectExpr(
             "*",
-            f"percentile_approx(level, 0.5) OVER ({measured} ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS around",
-            f"abs(level - lag(level) OVER ({measured})) AS step",
+            f"sum(n) OVER ({series} ORDER BY game_date) - n AS earlier",
+            f"sum(total) OVER ({series} ORDER BY game_date) - total AS earlier_sum",
+            f"sum(n) OVER ({series}) AS outings",
+            f"sum(total) OVER ({series}) AS whole_sum",
+            f"min(low) OVER ({series}) = max(high) OVER ({series}) AS is_constant",
         )
-        .selectExpr("*", f"greatest(median(step) OVER ({_SERIES}), notable / 10) AS usual_step")
-        .withColumn("level", F.expr(f"around + (level - around) * {trust('(level - around) / usual_step')}"))
+        .selectExpr("*", f"sum(n * (spread + pow(total / n - whole_sum / outings, 2))) OVER ({series}) AS unsplit_error")
     )

@@ -17,6 +17,11 @@ def count_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return appearances.outcomes_by_count(current(spark, data_dir, "events"))
 
 
+def times_through_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How batters fare each further time they face a pitcher in a game, beside the usual level of those involved."""
+    return appearances.outcomes_by_meeting(current(spark, data_dir, "events"))
+
+
 def batting_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batters' seasons broken down by stance, pitch type, inning and outs."""
     return batters.batting_splits(pitches(spark, data_dir))
@@ -52,6 +57,11 @@ def location_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return batters.location_heatmap(pitches(spark, data_dir))
 
 
+def spray_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parts of the field that each batter hits to, for spray charts and for placing fielders."""
+    return batters.spray_directions(current(spark, data_dir, "hc_x", "hc_y"))
+
+
 def pitcher_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opposing batters' line against each pitcher, per season."""
     return pitchers.pitcher_seasons(pitches(spark, data_dir))

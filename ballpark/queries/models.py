@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ballpark.models import change_points, contact, pitch_shapes, projection, ratings, similarity, uncertainty
 from ballpark.operators.history import batting_lines, player_season_counts
 from ballpark.operators.normalize import normalize
-from ballpark.operators.versions import current_versions
 from ballpark.queries.presets import current, metric_tables, pitches
 from ballpark.sources.landed import Sources
 from ballpark.sources.scratch import new_folder
@@ -54,5 +53,4 @@ def next_season_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def pitcher_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest lasting shift in each pitcher's speed, spin and release point, and whether to believe it."""
     sources = Sources.in_folder(spark, data_dir)
-    delivered = normalize(sources.feed.union(sources.releases), keep=["fetched_at"])
-    return change_points.find_shifts(current_versions(delivered, change_points.SIGNALS))
+    return change_points.find_shifts(normalize(sources.feed.union(sources.releases)))

@@ -13,6 +13,7 @@ from ballpark.analytics import sketches
 from ballpark.functions.batting import HITS, NOT_AT_BATS, WALKS
 from ballpark.models import change_points, contact, pitch_shapes, projection, ratings
 from ballpark.operators.history import batting_lines, player_season_counts
+from ballpark.operators.normalize import normalize
 from ballpark.queries import analysis, models, presets
 from ballpark.schemas import PITCH_KEY, PITCHES
 from ballpark.sources.landed import Sources
@@ -248,7 +249,7 @@ def test_only_lasting_shifts_count_as_changes(spark):
     lost_speed = {
         1: lambda outing: 3.0 * (outing >= 12),
         2: lambda outing: 0.0,
-        3: lambda outing: 3.0 * (8 <= outing < 26),
+        3: lambda outing: 3.0 * (12 <= outing < 16),
         4: lambda outing: 0.0,
     }
     rows = []
@@ -260,6 +261,7 @@ def test_only_lasting_shifts_count_as_changes(spark):
                 wild = pitcher == 2 and outing > 20 and number == 19
                 rows.append({
                     "pitcher": pitcher,
+                    "game_pk": outing,
                     "game_date": opening + timedelta(days=5 * outing),
                     "pitch_type": "CU" if number < curves else "FF",
                     "release_speed": 0.0 if wild else speed,
@@ -271,19 +273,38 @@ def test_only_lasting_shifts_count_as_changes(spark):
     assert found["shift"][1] == pytest.approx(-3, abs=0.2)
 
 
-def test_every_pitcher_is_reported_and_untyped_pitches_and_wild_outings_count(spark, tmp_path):
-    speeds = [90, 90.2, 89.8, 1080, 90.1, 89.9, 90, 90.1, 85, 85.1, 84.9, 85.2, 84.8, 85]
-    rows = [pitch(n, day=f"2019-04-{n:02d}", pitch_type=None, release_speed=str(v)) for n, v in enumerate(speeds, 1)]
-    rows += [pitch(50, pitcher=901), pitch(51, pitcher=902, game_date=None), pitch(52, pitcher=None)]
-    found = models.pitcher_change_points(spark, write_sources(tmp_path, pitch_feed=rows)).toArrow()
-    assert found.num_rows == 3 * len(change_points.SIGNALS)
-    assert rows_of(found, "measure", "pitcher", "outings", "change_date", "shift", "is_change")[6:9] == [
-        ("release_speed", 900, 14, date(2019, 4, 9), pytest.approx(-5, abs=0.1), True),
-        ("release_speed", 901, 1, None, None, False),
-        ("release_speed", 902, 0, None, None, False),
+def test_splits_need_four_typed_outings_a_side_and_may_fall_within_a_day(spark, tmp_path):
+    speeds = [90, 91, 90, 91, 85, 86, 85, 86]
+    rows = [pitch(n, day=f"2019-04-{n // 2 + 1:02d}", release_speed=str(v)) for n, v in enumerate(speeds, 1)]
+    rows += [pitch(9, pitch_type=None), pitch(10, game_date=None), pitch(None), pitch(11, release_speed=None)]
+    rows += [pitch(n, pitcher=901, day=f"2019-05-{n:02d}") for n in range(1, 10)]
+    rows += [pitch(n, pitcher=pitcher) for n in range(7) for pitcher in (902, 902, None)]
+    assert rows_of(models.pitcher_change_points(spark, write_sources(tmp_path, pitch_feed=rows))) == [
+        (900, "release_speed", 8, 4, date(2019, 4, 3), -5, pytest.approx(2 / 52), True),
+        (901, "release_speed", 9, 4, date(2019, 5, 5), 0, 1, False),
     ]
 
 
+def test_splits_equal_trying_every_one(spark, data_dir):
+    sources, outing = Sources.in_folder(spark, data_dir), ["pitcher", "game_date", "game_pk"]
+    thrown = table(normalize(sources.feed.union(sources.releases)))
+    readings = thrown.melt([*outing, "pitch_type"], change_points.SIGNALS, "measure").dropna().astype({"value": float})
+    readings["value"] -= readings.groupby(["pitcher", "measure", "pitch_type"]).value.transform("median")
+    outings = readings.groupby(["measure", *outing]).value.median().reset_index()
+    series = {key: own for key, own in outings.groupby(["pitcher", "measure"]) if len(own) >= 8}
+
+    found = models.pitcher_change_points(spark, data_dir).collect()
+    assert sorted((row.pitcher, row.measure) for row in found) == sorted(series) != []
+    for row in found:
+        own = series[row.pitcher, row.measure]
+        levels, n, cut = own.value.to_numpy(), len(own), row.outings_before
+        errors = {k: k * levels[:k].var() + (n - k) * levels[k:].var() for k in range(4, n - 3)}
+        ratio = min(errors.values()) / (n * levels.var()) if np.ptp(levels) else 1
+        assert errors[cut] == pytest.approx(min(errors.values()))
+        assert (row.outings, row.change_date, row.is_change) == (n, own.game_date.iloc[cut], ratio < (n - 2) / (n + 14))
+        assert (row["shift"], row.error_ratio) == pytest.approx((levels[cut:].mean() - levels[:cut].mean(), ratio))
+
+
 def test_distinct_estimates_are_within_three_percent(spark, data_dir, pitches):
     found = table(analysis.approx_distinct_rollup(spark, data_dir))
     assert found.level.value_counts().to_dict() == {
