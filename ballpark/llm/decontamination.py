@@ -1,13 +1,9 @@
 """Finding benchmark items in documents, also after edits, so that they can be kept out of training data.
 
-The CGK embedding (Chakraborty, Goldenberg and Koucký, 2016) walks along a text. At each step it writes down the byte
-under its pointer, and a coin that depends on the step and the byte says whether the pointer moves on. After an edit two
-walks soon fall into step again, so a small edit distance becomes a small Hamming distance. A repetition of the search
-hashes a few sampled steps of one such walk. A document's window that hashes like an item is checked exactly.
-
-Windows begin at every eighth byte of a document, and items are indexed from each of their first eight bytes, so that
-one of these lines up. Their widths come from a ladder, on which each item takes the widest that it fills. The few
-items that fill none go to the exact check directly.
+1. Each item's windows are hashed by sampled CGK walks (``cgk``). These hashes are the index, a table of any size.
+2. One scan of the corpus keeps the few item-sized windows that a screen (``window_screen``) cannot rule out.
+3. Each distinct stretch of such windows is walked once, and its hashes are joined to the index.
+4. For each item that a distinct text collides with, the edit distance is computed exactly.
 """
 
 from __future__ import annotations
@@ -16,99 +12,80 @@ import math
 import string
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise, product
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballpark.errors import InvalidOptions
-from ballpark.llm.arrays import bounds_of, row_numbers, scramble, small_batches, spans, use_small_batches
+from ballpark.llm.arrays import bounds_of, list_array, small_batches, spans, use_small_batches
+from ballpark.llm.cgk import Shape, Tolerance, Walks
 from ballpark.llm.documents import without_ids
-from ballpark.sources.scratch import checkpoint
+from ballpark.llm.window_screen import LONGEST_RUN, WindowScreen, tiles_of
+from ballpark.operators.joins import Lookup
+from ballpark.sources.scratch import Stage, checkpoint, staging
 
-SHARD_BYTES = 500_000
+SCREEN_TILES = 1 << 23
 
-_STRIDE = 8
-_WIDTHS = (16, 24, 32, 40, 48, 56, 72, 88, 104, 128, 152, 184, 224, 272, 328, 392)
-_SHORTEST_PASSAGE = _WIDTHS[0] + _STRIDE
-_LONGEST_PASSAGE = _WIDTHS[-1] + _STRIDE
-_GRAM = 8
-_WALKS_AT_ONCE = 1 << 16
-_MATCHES = "doc_id long, item_id long, edit_distance long, item_length long"
+_STRETCHES_AT_ONCE = 512
+_WINDOWS = "item long, item_id long, pattern binary, offset long, tiles array<long>, hashes array<long>"
+_SUSPECTS = "doc_id long, digest binary, text binary, stretches array<struct<start: long, shape: long, bytes: binary>>"
+_MATCHES = "digest binary, item_id long, edit_distance long, item_length long"
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
-@dataclass(frozen=True)
-class Tolerance:
-    """An item counts as present with up to ``edit_rate`` edits per byte of its normalized text.
-
-    ``recall`` is the chance of finding it with that many edits; with fewer it is higher, and with none it is 1.
-    More ``sampled_steps`` per hash mean fewer exact checks but more repetitions. An item of fewer bytes than
-    ``shortest_item`` is no evidence, as any text might hold it by chance.
-    """
-
-    edit_rate: float = 0.05
-    recall: float = 0.95
-    sampled_steps: int = 6
-    shortest_item: int = 16
-
-    def edits(self, length: int) -> int:
-        return int(self.edit_rate * length)
-
-    def repetitions(self, width: int, edits: int) -> int:
-        """How many walks it takes to reach the recall for windows of ``width`` bytes.
-
-        After an edit, the distance between the two pointers is a lazy random walk. A hash survives if that walk gets
-        back to zero before the next sampled step, whose chance is the generating function of the first passage.
-        """
-        unsampled = 1 - self.sampled_steps / (2 * width)
-        shift = (2 - unsampled - 2 * math.sqrt(1 - unsampled)) / unsampled
-        substitution = unsampled**2 * (1 + 2 * shift / (2 - shift)) / 3
-        survival = min(shift, substitution) ** edits
-        return math.ceil(math.log1p(-self.recall) / math.log1p(-survival)) if edits else 1
-
-
 def find_benchmark_items(
-    documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), shard_bytes: int = SHARD_BYTES
+    documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), screen_tiles: int = SCREEN_TILES
 ) -> DataFrame:
     """A row for each ``doc_id`` and ``item_id`` such that the item's ``text`` is somewhere in the document's.
 
     Texts are compared without case, ASCII punctuation or runs of white space. ``item_length`` counts the bytes that
     remain, and ``edit_distance`` is the exact distance to the closest stretch of the document at the places found.
 
-    Null and empty texts match nothing. Repeated rows give one row, a null id is reported as null, and other columns
-    are ignored. The benchmark is indexed and searched in shards of about ``shard_bytes``, which bounds what is sent to
-    the executors.
+    Every item with at least one such byte is searched for, in whole texts of any length. Null and empty texts match
+    nothing, and neither does an empty table. Repeated rows give one row, a null id is reported as null, and other
+    columns are ignored.
+
+    Only the screen is broadcast. ``screen_tiles`` bounds it, at eight bytes a tile, and has no effect on the result.
+    The default holds about 100 MB of items; a benchmark beyond it takes one more scan for each further screen.
     """
-    if not (0 <= tolerance.edit_rate <= 0.08 and 0 < tolerance.recall < 1 and 1 <= tolerance.sampled_steps <= 8):
-        raise InvalidOptions("Give an edit rate of 0 to 0.08, a recall between 0 and 1, and 1 to 8 sampled steps")
     use_small_batches(documents.sparkSession)
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
-    items = benchmark.where("text IS NOT NULL").selectExpr("bigint(item_id) AS item_id", "text").distinct()
-    shards = (items.selectExpr("sum(octet_length(text))").first()[0] or 0) // shard_bytes + 1
-
-    def search(shard: int) -> DataFrame:
-        own = items.where(f"pmod(hash(item_id, text), {shards}) = {shard}").collect()
-        index = ItemIndex([(item_id, normalized(text)) for item_id, text in own], tolerance)
-        return checkpoint(texts.mapInArrow(index.search, _MATCHES))
-
-    return (
-        reduce(DataFrame.unionByName, map(search, range(shards)))
-        .groupBy("doc_id", "item_id")
-        .agg(F.expr("min(struct(edit_distance, item_length)) AS closest"))
-        .select("doc_id", "item_id", "closest.*")
-    )
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").distinct()
+    with staging(documents.sparkSession, "decontamination") as stage:
+        windows = stage(items.mapInArrow(partial(_index, tolerance), _WINDOWS))
+        suspects = _suspects(texts, windows, screen_tiles, stage)
+        checked = (
+            _candidates(suspects, windows, tolerance)
+            .join(suspects.select("digest", "text").distinct().hint("merge"), "digest")
+            .mapInArrow(partial(_verify, tolerance), _MATCHES)
+        )
+        return checkpoint(
+            Lookup.of(checked)
+            .join_to(suspects.select("doc_id", "digest"), ["digest"])
+            .groupBy("doc_id", "item_id")
+            .agg(F.expr("min(struct(edit_distance, item_length)) AS closest"))
+            .select("doc_id", "item_id", "closest.*")
+        )
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), shard_bytes: int = SHARD_BYTES
+    documents: DataFrame,
+    benchmark: DataFrame,
+    tolerance: Tolerance = Tolerance(),
+    screen_tiles: int = SCREEN_TILES,
+    min_item_length: int = 1,
 ) -> DataFrame:
-    """The rows, unchanged, of the ids that hold no item. Rows without an id stay or go together."""
-    matches = find_benchmark_items(documents, benchmark, tolerance, shard_bytes)
+    """The rows, unchanged, of the ids that hold no item. Rows without an id stay or go together.
+
+    Any text might hold a very short item by chance; raise ``min_item_length`` if such a match is to be no evidence.
+    """
+    matches = find_benchmark_items(documents, benchmark, tolerance, screen_tiles)
+    matches = matches.where(F.col("item_length") >= min_item_length)
     if not matches.where("doc_id IS NULL").isEmpty():
         documents = documents.where("doc_id IS NOT NULL")
     return without_ids(documents, matches)
@@ -136,6 +113,130 @@ def substring_distance(pattern: bytes, text: bytes) -> int:
     return least
 
 
+def _suspects(texts: DataFrame, windows: DataFrame, screen_tiles: int, stage: Stage) -> DataFrame:
+    """The documents with any window that passes the screen: their normalized ``text`` and those ``stretches``."""
+    screens = math.ceil((windows.selectExpr("sum(size(tiles))").first()[0] or 1) / screen_tiles)
+
+    def scan(number: int) -> DataFrame:
+        tiles = windows.where(f"pmod(hash(item), {screens}) = {number}").selectExpr("explode(tiles)").toArrow()
+        screen = texts.sparkSession.sparkContext.broadcast(tuple(WindowScreen.of(tiles[0].unique().to_numpy())))
+        try:
+            return stage(texts.mapInArrow(partial(_screen, screen), _SUSPECTS))
+        finally:
+            screen.destroy()
+
+    return reduce(DataFrame.union, map(scan, range(screens)))
+
+
+def _candidates(suspects: DataFrame, windows: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """For each distinct text, the ``items`` with which one of its windows shares a hash, and where they would start."""
+    places = suspects.selectExpr("digest", "inline(stretches)").selectExpr("*", "xxhash64(shape, bytes) AS stretch")
+    collisions = Lookup.of(
+        places.select("stretch", "shape", "bytes")
+        .distinct()
+        .sortWithinPartitions("shape")
+        .mapInArrow(partial(_walk, tolerance), "stretch long, hash long")
+        .join(windows.selectExpr("item", "offset", "explode(hashes) AS hash").hint("merge"), "hash")
+        .select("stretch", "item", "offset")
+        .distinct()
+    )
+    starts = (
+        collisions.join_to(places.select("digest", "start", "stretch"), ["stretch"])
+        .groupBy("digest", "item")
+        .agg(F.expr("sort_array(collect_set(start - offset)) AS starts"))
+    )
+    return (
+        Lookup.of(windows.where("offset = 0").select("item", "item_id", "pattern"))
+        .join_to(starts, ["item"])
+        .groupBy("digest")
+        .agg(F.expr("collect_list(struct(item_id, pattern, starts)) AS items"))
+    )
+
+
+def _index(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each window of each item. The first also holds the item's normalized text as ``pattern``."""
+    for batch in small_batches(batches):
+        by_shape = defaultdict(list)
+        for item_id, pattern in zip(batch["item_id"].to_pylist(), map(normalized, batch["text"].to_pylist())):
+            if pattern:
+                (shape, offsets), item = tolerance.windows(len(pattern)), xxhash.xxh3_64_intdigest(pattern) >> 1
+                by_shape[shape] += [
+                    (item, item_id, None if offset else pattern, offset, pattern[offset : offset + shape.width])
+                    for offset in offsets
+                ]
+        for shape, rows in by_shape.items():
+            items, ids, patterns, offsets, windows = zip(*rows)
+            text, starts = b"".join(windows), shape.width * np.arange(len(rows))
+            yield pa.record_batch(
+                {
+                    "item": np.array(items),
+                    "item_id": pa.array(ids, pa.int64()),
+                    "pattern": pa.array(patterns, pa.binary()),
+                    "offset": np.array(offsets),
+                    "tiles": _row_lists(tiles_of(text, starts, np.array(items), shape)),
+                    "hashes": _row_lists(Walks(shape, tolerance).hashes(text, starts)),
+                }
+            )
+
+
+def _screen(screen: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stretch = pa.struct({"start": pa.int64(), "shape": pa.int64(), "bytes": pa.binary()})
+    for batch in small_batches(batches):
+        texts, found = [normalized(text) for text in batch["text"].to_pylist()], defaultdict(list)
+        for row, *place in WindowScreen(*screen.value).stretches(texts):
+            found[row].append(tuple(place))
+        if found:
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(list(found)),
+                    "digest": [xxhash.xxh3_128_digest(texts[row]) for row in found],
+                    "text": [texts[row] for row in found],
+                    "stretches": pa.array(found.values(), pa.list_(stretch)),
+                }
+            )
+
+
+def _walk(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct hashes of all windows of each stretch."""
+    parts = (batch.slice(low, _STRETCHES_AT_ONCE) for batch in batches for low in range(0, len(batch), _STRETCHES_AT_ONCE))
+    for part in parts:
+        for shape in map(Shape.of, part["shape"].unique().to_pylist()):
+            own = part.filter(part["shape"].to_numpy() == shape.code)
+            stretches = own["bytes"].to_pylist()
+            bounds = bounds_of([len(stretch) for stretch in stretches])
+            counts = np.diff(bounds) - shape.width + 1
+            hashes = Walks(shape, tolerance).hashes(b"".join(stretches), spans(bounds[:-1], counts))
+            distinct = [np.unique(hashes[low:high]) for low, high in pairwise(bounds_of(counts))]
+            keys = np.repeat(own["stretch"].to_numpy(), [len(found) for found in distinct])
+            yield pa.record_batch({"stretch": keys, "hash": np.concatenate(distinct)})
+
+
+def _verify(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        found = []
+        for row, (text, items) in enumerate(zip(batch["text"].to_pylist(), batch["items"].to_pylist())):
+            for item_id, pattern, starts in map(dict.values, items):
+                allowed = tolerance.edits(len(pattern))
+                near = _excerpts(text, starts, allowed, LONGEST_RUN + len(pattern) + allowed)
+                if (distance := _least_distance(pattern, near, allowed)) <= allowed:
+                    found.append((row, item_id, distance, len(pattern)))
+        if found:
+            rows, *columns = (pa.array(column, pa.int64()) for column in zip(*found))
+            names = ["digest", "item_id", "edit_distance", "item_length"]
+            yield pa.record_batch([batch["digest"].take(rows), *columns], names)
+
+
+def _excerpts(text: bytes, starts: list[int], before: int, after: int) -> set[bytes]:
+    """The text around the sorted starts, with ranges that overlap joined."""
+    ranges: list[list[int]] = []
+    for start in starts:
+        if ranges and start - before <= ranges[-1][1]:
+            ranges[-1][1] = start + after
+        else:
+            ranges.append([max(start - before, 0), start + after])
+    return {text[low:high] for low, high in ranges}
+
+
 def _least_distance(pattern: bytes, stretches: set[bytes], allowed: int) -> int:
     """The least ``substring_distance`` to any of the stretches if it is ``allowed``, else some greater number."""
     if any(pattern in stretch for stretch in stretches):
@@ -147,127 +248,5 @@ def _least_distance(pattern: bytes, stretches: set[bytes], allowed: int) -> int:
     return min((substring_distance(pattern, stretch) for stretch in possible), default=allowed + 1)
 
 
-class ItemIndex:
-    """The hashes of some benchmark items, and the search for them in batches of documents.
-
-    Few windows need to be walked at all. One within k edits of an item shares all but 8k of its 8-byte grams with it
-    (Ukkonen, 1992), so counting the grams that occur in any item of its width rules out the others without a loss.
-    """
-
-    def __init__(self, items: list[tuple[int | None, bytes]], tolerance: Tolerance):
-        self._items = [(item_id, text) for item_id, text in items if len(text) >= max(tolerance.shortest_item, 1)]
-        self._tolerance = tolerance
-        data, self._bounds = _aligned([text for _, text in self._items])
-
-        # A long item is looked for by its passages. At least one of them has no more than its share of the edits.
-        passages, self._too_short_to_walk = defaultdict(list), []
-        for first, (item_id, text) in zip(self._bounds.tolist(), self._items):
-            if len(text) < _SHORTEST_PASSAGE:
-                self._too_short_to_walk.append((item_id, text))
-                continue
-            count = math.ceil(len(text) / _LONGEST_PASSAGE)
-            edits = tolerance.edits(len(text)) // count
-            for low, high in pairwise(first + len(text) * part // count for part in range(count + 1)):
-                width = max(width for width in _WIDTHS if width + _STRIDE <= high - low)
-                passages[width].append((low, edits))
-
-        self._gram_bits = min(max(len(data).bit_length() + 4, 16), 24)
-        self._gram_widths = np.zeros(1 << self._gram_bits, np.uint16)
-        self._tables = []
-        grams = self._grams(data)
-        for number, (width, own) in enumerate(sorted(passages.items())):
-            starts, edits = np.array(own).T
-            self._gram_widths[grams[spans(starts, np.full_like(starts, width + _STRIDE - _GRAM + 1))]] |= 1 << number
-            shifted = spans(starts, np.full_like(starts, _STRIDE))
-            self._tables.append(_WalkTable(data, shifted, width, int(edits.max()), tolerance))
-
-    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            if found := list(self.find([normalized(text) for text in batch["text"].to_pylist()])):
-                rows, *columns = (pa.array(column, pa.int64()) for column in zip(*found))
-                names = ["doc_id", "item_id", "edit_distance", "item_length"]
-                yield pa.record_batch([batch["doc_id"].take(rows), *columns], names)
-
-    def find(self, texts: list[bytes]) -> Iterator[tuple]:
-        """The text's number and the item's id, edit distance and length for every match."""
-        data, bounds = _aligned(texts)
-        widths = self._gram_widths.take(self._grams(data))
-        candidates = defaultdict(set)
-        for number, table in enumerate(self._tables):
-            known = bounds_of(np.bitwise_count(np.packbits(widths & (1 << number) != 0)))
-            inner = (table.width - _GRAM) // _STRIDE
-            enough = known[inner:] - known[:-inner] >= table.width - _GRAM * (1 + table.edits)
-            windows, sources = table.collisions(data, _STRIDE * np.flatnonzero(enough[: bounds[-1] // _STRIDE]))
-            rows = np.searchsorted(bounds, windows, side="right") - 1
-            items = np.searchsorted(self._bounds, sources, side="right") - 1
-            starts = windows - bounds[rows] - (sources - self._bounds[items])
-            for row, item, start in zip(rows.tolist(), items.tolist(), starts.tolist()):
-                candidates[row, item].add(start)
-
-        for (row, item), starts in candidates.items():
-            item_id, pattern = self._items[item]
-            allowed = self._tolerance.edits(len(pattern))
-            stretches = {texts[row][max(start - allowed, 0) : start + len(pattern) + allowed] for start in starts}
-            if (distance := _least_distance(pattern, stretches, allowed)) <= allowed:
-                yield row, item_id, distance, len(pattern)
-
-        for (item_id, pattern), (row, text) in product(self._too_short_to_walk, enumerate(texts)):
-            allowed = self._tolerance.edits(len(pattern))
-            if (distance := _least_distance(pattern, {text}, allowed)) <= allowed:
-                yield row, item_id, distance, len(pattern)
-
-    def _grams(self, data: np.ndarray) -> np.ndarray:
-        """A short hash of the eight bytes that begin at each place."""
-        hashes = np.ndarray(len(data) - _GRAM, "<u8", data, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)
-        hashes >>= np.uint64(64 - self._gram_bits)
-        return hashes.view(np.int64)
-
-
-class _WalkTable:
-    """The walks for windows of one width, and the sorted hashes that they give the items' windows."""
-
-    def __init__(self, data: np.ndarray, starts: np.ndarray, width: int, edits: int, tolerance: Tolerance):
-        self.width, self.edits = width, edits
-        self._walks = tolerance.repetitions(width, edits)
-        random = np.random.default_rng(width)
-        # A step's coin is the top bit of a * byte + b, which is independent for any two different bytes.
-        self._coins = random.integers(0, 256, (2 * width, 2, self._walks, 1), np.uint8)
-        sampled = random.random((2 * width, self._walks)).argsort(axis=0) < tolerance.sampled_steps
-        self._sampling = [np.flatnonzero(walks) for walks in sampled]
-        hashes = self._hashes(data, starts).reshape(-1)
-        order = np.argsort(hashes)
-        self._keys, self._sources = hashes[order], starts[order % len(starts)].astype(np.int32)
-
-    def collisions(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a window's start in ``data`` and an item window's start that share a hash."""
-        pairs = [np.empty(0, np.int64)]
-        size = _WALKS_AT_ONCE // self._walks + 1
-        for part in (starts[low : low + size] for low in range(0, len(starts), size)):
-            hashes = self._hashes(data, part).reshape(-1)
-            first = np.searchsorted(self._keys, hashes)
-            hits = np.flatnonzero(self._keys.take(first, mode="clip") == hashes)
-            counts = np.searchsorted(self._keys, hashes[hits], side="right") - first[hits]
-            windows = part[hits[row_numbers(bounds_of(counts))] % len(part)]
-            pairs.append(np.unique(windows << 32 | self._sources[spans(first[hits], counts)]))
-        return np.divmod(np.concatenate(pairs), 1 << 32)
-
-    def _hashes(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Take all walks (rows) over all windows (columns) at once. Past its window a walk writes zeros."""
-        pointers = np.tile(starts, (self._walks, 1))
-        samples = np.zeros(pointers.shape, np.uint64)
-        ends = starts + self.width
-        for (factor, addend), sampling in zip(self._coins, self._sampling):
-            seen = data.take(pointers)
-            if len(sampling):
-                samples[sampling] = samples[sampling] << 8 | seen[sampling] * (pointers[sampling] < ends)
-            seen *= factor
-            seen += addend
-            pointers += seen >> 7
-        return samples ^ scramble(np.arange(self._walks, dtype=np.uint64))[:, None]
-
-
-def _aligned(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The texts in one array, each from a multiple of the stride, with room for a walk past the last."""
-    padded = [text + bytes(_STRIDE - len(text) % _STRIDE) for text in texts]
-    data = np.frombuffer(b"".join([*padded, bytes(2 * _LONGEST_PASSAGE)]), np.uint8)
-    return data, bounds_of([len(text) for text in padded])
+def _row_lists(values: np.ndarray) -> pa.ListArray:
+    return list_array(values.reshape(-1), values.shape[1] * np.arange(len(values) + 1))

@@ -2,19 +2,17 @@
 
 import random
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from ballpark.errors import InvalidOptions
 from ballpark.llm import queries
-from ballpark.llm.decontamination import (
-    ItemIndex,
-    Tolerance,
-    drop_contaminated,
-    find_benchmark_items,
-    normalized,
-    substring_distance,
-)
+from ballpark.llm.cgk import Shape, Tolerance
+from ballpark.llm.decontamination import drop_contaminated, find_benchmark_items, normalized, substring_distance
+from ballpark.llm.window_screen import WindowScreen, tiles_of
 from tests.llm.support import documents, prose, with_clashing_columns
-from tests.support import frame, read_source, rows_of
+from tests.support import arrow_table, frame, read_source, rows_of
 
 
 def benchmark(spark, rows):
@@ -46,44 +44,136 @@ def test_bit_vector_distance_equals_the_table():
         assert substring_distance(pattern, text) == distance_by_table(pattern, text)
 
 
-@pytest.mark.parametrize("length", [16, 23, 24, 45, 100, 230, 399, 1000])
-def test_copies_are_always_found_and_the_most_edited_reach_the_recall(length):
-    chance, tolerance = random.Random(length), Tolerance()
-    items = [prose(chance, length).encode()[:length] for _ in range(200)]
-    index = ItemIndex(list(enumerate(items)), tolerance)
-    for edits, least_found in ((0, 200), (tolerance.edits(length), 185)):
-        before = [prose(chance, chance.randint(0, 9)).encode() for _ in items]
-        texts = [start + edited(chance, item, edits) + start for start, item in zip(before, items)]
-        found = list(index.find(texts))
-        assert len(found) >= least_found
-        assert all(row == item_id and distance <= edits for row, item_id, distance, _ in found)
-        assert all(distance == distance_by_table(items[row], texts[row]) for row, _, distance, _ in found[:2])
+def distances_by_brute_force(patterns: list[bytes], texts: list[bytes]) -> np.ndarray:
+    """The whole table of every pattern (row) against every text (column), one byte of the pattern at a time."""
+    width = max(map(len, texts))
+    grid = np.frombuffer(b"".join(text.ljust(width, b"\xff") for text in texts), np.uint8).reshape(-1, width)
+    ramp, least = np.arange(width + 1, dtype=np.int16), []
+    for pattern in patterns:
+        above = np.zeros((len(texts), width + 1), np.int16)
+        for wanted in pattern:
+            row = above + 1
+            row[:, 1:] = np.minimum(row[:, 1:], above[:, :-1] + (grid != wanted))
+            above = np.minimum.accumulate(row - ramp, axis=1) + ramp
+        least.append(above.min(axis=1))
+    return np.array(least)
 
 
-def test_halves_and_heavier_edits_are_not_reported():
-    chance = random.Random(1)
-    item = prose(chance, 60).encode()[:200]
-    texts = [item[:100], item[100:], item[:189], item[:95] + b"#" * 11 + item[106:], item[:190]]
-    assert list(ItemIndex([(7, item)], Tolerance()).find(texts)) == [(4, 7, 10, 200)]
+def item_of(chance: random.Random, length: int) -> bytes:
+    return prose(chance, length).encode()[: length - 1] + b"e"
 
 
-def test_odd_rows_over_several_shards(spark):
+def screen_of(items: list[bytes], tolerance: Tolerance) -> WindowScreen:
+    windows = (tolerance.windows(len(item)) for item in items)
+    tiles = [
+        tiles_of(item, np.array(offsets), np.full(len(offsets), number), shape).reshape(-1)
+        for number, (item, (shape, offsets)) in enumerate(zip(items, windows))
+    ]
+    return WindowScreen.of(np.unique(np.concatenate(tiles)))
+
+
+def test_copies_are_always_found_and_the_most_edited_reach_the_recall(spark):
+    chance, lengths = random.Random(0), np.repeat([16, 23, 24, 45, 100, 230, 399, 1000], 200)
+    items = [item_of(chance, length).replace(b" ", b"z") for length in lengths]
+    edits = [0] * len(items) + [Tolerance().edits(length) for length in lengths]
+    around = [prose(chance, chance.randint(0, 9)).encode() for _ in edits]
+    texts = [start + edited(chance, item, count) + start for start, item, count in zip(around, items * 2, edits)]
+    table = documents(spark, [text.decode() for text in texts])
+    found = rows_of(find_benchmark_items(table, benchmark(spark, enumerate(item.decode() for item in items))))
+    assert all(row % len(items) == item_id and distance <= edits[row] for row, item_id, distance, _ in found)
+    copies, most_edited = np.bincount([row // 200 for row, *_ in found]).reshape(2, -1)
+    assert copies.min() == 200 and most_edited.min() >= 185
+    assert all(distance == distance_by_table(items[item], texts[row]) for row, item, distance, _ in found[1650::100])
+
+
+@pytest.mark.parametrize("edit_rate", [0, 0.05, 0.08])
+def test_the_screen_keeps_the_window_of_every_edited_copy(edit_rate):
+    chance, tolerance = random.Random(4), Tolerance(edit_rate)
+    items = [bytes(chance.choices(range(128, 250), k=length)) for length in range(1, 401) for _ in range(3)]
+    starts = [chance.randrange(30) for _ in items]
+    texts = [b"." * start + edited(chance, item, tolerance.edits(len(item))) for start, item in zip(starts, items)]
+    kept = {
+        (row, start + shift, shape)
+        for row, start, shape, stretch in screen_of(items, tolerance).stretches(texts)
+        for shift in range(len(stretch) - Shape.of(shape).width + 1)
+    }
+    for row, (item, text) in enumerate(zip(items, texts)):
+        first_of_item = len(text) - len(text.lstrip(b".xy"))
+        shape = tolerance.windows(len(item))[0].code
+        assert any((row, start, shape) in kept for start in range(starts[row], first_of_item + 1))
+
+
+def test_the_screen_of_a_large_benchmark_lets_next_to_no_clean_window_pass():
+    chance = random.Random(5)
+    items = [item_of(chance, length) for length in (20, 60, 200) for _ in range(3000)]
+    clean = [prose(chance, 2000).encode() for _ in range(100)]
+    assert len(list(screen_of(items, Tolerance()).stretches(clean))) < 10
+
+
+def test_the_corpus_is_scanned_once_for_a_large_benchmark(spark, as_if_large):
+    words = "transform(sequence(1, 3 + int(id % 70)), n -> left(md5(id || '-' || n), 6))"
+    items = spark.range(40_000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    assert items.selectExpr("sum(length(text))").first()[0] > 10_000_000
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    leaks = items.where("item_id % 99 = 0").selectExpr("item_id AS doc_id", "'before ' || text || ' after' AS text")
+    found = find_benchmark_items(leaks.mapInArrow(counting, leaks.schema), items)
+    assert rows_of(found, "doc_id", "item_id") == [(number, number) for number in range(0, 40_000, 99)]
+    assert scanned.value == 405
+
+
+def test_halves_and_heavier_edits_are_not_reported(spark):
+    item = item_of(random.Random(1), 200).replace(b" ", b"z").decode()
+    texts = [item[:100], item[100:], item[:189], item[:95] + "q" * 11 + item[106:], item[:190]]
+    assert rows_of(find_benchmark_items(documents(spark, texts), benchmark(spark, [(7, item)]))) == [(4, 7, 10, 200)]
+
+
+def test_odd_rows_over_several_screens(spark):
     chance = random.Random(2)
     first, second, third = prose(chance, 30), prose(chance, 30), "数据" * 3 + "集里的一个问题和它的答案"
-    items = [(1, first), (1, first), (2, second), (None, third), (4, None), (5, ""), (6, "the")]
+    items = [(1, first), (1, first), (2, second), (None, third), (4, None), (5, ""), (5, "?!"), (6, "Q"), (7, "z" * 300)]
     rows = [
         *[(1, first.upper().replace(" ", ",\n  ")), (2, f"{second} {first} {second}"), (2, second)],
         *[(3, prose(chance, 300_000) + second), (4, f"这是{third}吗"), (None, first)],
-        *[(5, None), (6, ""), (7, "the"), (8, prose(chance, 100)), (8, None)],
+        *[(5, None), (6, ""), (7, "quiz"), (8, prose(chance, 100)), (8, None), (9, "z" * 200_000)],
     ]
     table, items = with_clashing_columns(documents(spark, rows)), with_clashing_columns(benchmark(spark, items))
-    found = find_benchmark_items(table, items, shard_bytes=200)
-    assert rows_of(found, "doc_id", "item_id") == [(1, 1), (2, 1), (2, 2), (3, 2), (4, None), (None, 1)]
-    kept = drop_contaminated(table, items)
+    found = rows_of(find_benchmark_items(table, items, screen_tiles=20), "doc_id", "item_id")
+    assert found == [(1, 1), (2, 1), (2, 2), (3, 2), (4, None), (7, 6), (9, 7), (None, 1)]
+    kept = drop_contaminated(table, items, min_item_length=16)
     assert kept.columns == table.columns
     assert rows_of(kept, "doc_id") == [(5,), (6,), (7,), (8,), (8,)]
 
 
+def test_the_query_agrees_with_a_brute_force_scan_on_planted_edits(spark, tiny_dir, tmp_path):
+    chance = random.Random(6)
+    items = [row["text"] for row in read_source(tiny_dir, "benchmark")][:24]
+    items += [item[5 : 5 + length] for item, length in zip(items, [1, 2, 3, 5, 7, 9, 12, 15, 19, 22, 30, 50])]
+    texts = [row["text"][:300] for row in read_source(tiny_dir, "documents")][:150]
+    for row in range(130):
+        copy = list(chance.choice(items))
+        for _ in range(round(chance.uniform(0, 0.06) * len(copy))):
+            copy[chance.randrange(len(copy))] = chance.choice(["", "x", "xy"])
+        texts[row] = texts[row][:row] + "".join(copy) + texts[row][row:]
+    for name, key, rows in (("documents", "doc_id", texts), ("benchmark", "item_id", items)):
+        pq.write_table(arrow_table({key: "bigint", "text": "string"}, enumerate(rows)), tmp_path / f"{name}.parquet")
+
+    patterns = list(map(normalized, items))
+    expected = {
+        (row, item, int(distance), len(patterns[item]))
+        for (item, row), distance in np.ndenumerate(distances_by_brute_force(patterns, list(map(normalized, texts))))
+        if patterns[item] and distance <= Tolerance().edits(len(patterns[item]))
+    }
+    found, with_edits = set(rows_of(queries.contaminated_documents(spark, str(tmp_path)))), {m for m in expected if m[2]}
+    assert expected - with_edits <= found <= expected
+    assert len(found & with_edits) >= 0.95 * len(with_edits) > 30
+
+
 def test_source_table_gives_its_verbatim_passages_and_nothing_else(spark, data_dir):
     items = [(row["item_id"], normalized(row["text"])) for row in read_source(data_dir, "benchmark")]
     texts = [(row["doc_id"], normalized(row["text"])) for row in read_source(data_dir, "documents")]
