@@ -4,37 +4,41 @@ Each language has a tree of byte contexts up to a fixed order, used as in predic
 Witten, 1984; method C with exclusions, Moffat, 1990). A byte is coded in the longest context that has seen it, after
 an escape from every longer one. The counts are frozen after training, so a text's code length is a plain sum.
 
-A gram, a context with its next byte, is one integer: a leading 1 and then its bytes, oldest first.
+A gram, a context with its next byte, is one integer: a leading 1 and then its bytes, oldest first. The contexts that end
+in the same byte are one *branch* of a tree. Coding a byte needs only its branch and the root, so trees of any size and
+number can be taken a *shard* of branches at a time, and nothing is ever pruned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.errors import InvalidOptions
-from ballpark.llm.arrays import SLICE_BYTES, text_bytes, text_slices, use_small_batches
-from ballpark.sources.scratch import checkpoint
+from ballpark.llm.arrays import SLICE_BYTES, list_array, text_bytes, text_slices, use_small_batches
+from ballpark.sources.scratch import Stage, stage, staging
 
 UNDETERMINED = "und"
 
 # This byte never occurs in UTF-8, so it can stand for what lies before a text.
 _BEFORE_TEXT = 0xFF
 _LONGEST_ORDER = 6
+_ROOT = -1
 
 
-def train_language_model(labelled: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> LanguageModel:
-    """Count the grams of every whole ``text`` that has a ``lang``. Repeated rows count again.
+def train_language_model(labelled: DataFrame, order: int = 3, shard_grams: int = 2_000_000) -> LanguageModel:
+    """Count all grams of every whole ``text`` that has a ``lang``. Repeated rows count again.
 
-    ``max_grams`` bounds the model, which is sent to all executors. Each language has an equal share; beyond it,
-    its rarest grams are pruned and their bytes coded in shorter contexts. Without any labelled text the model knows
-    no language.
+    The counts stay in the shared folder. The driver and the tasks hold one shard of them at a time: whole branches
+    with up to ``shard_grams`` grams, which has no effect on any code length. Without any labelled text, as for an
+    empty table, the model knows no language.
     """
     if not 0 <= order <= _LONGEST_ORDER:
         raise InvalidOptions(f"The order must lie between 0 and {_LONGEST_ORDER}")
@@ -49,70 +53,133 @@ def train_language_model(labelled: DataFrame, order: int = 3, max_grams: int = 2
 
     use_small_batches(labelled.sparkSession)
     suffixes = ", ".join(f"gram & {_lead(size) - 1}L | {_lead(size)}L" for size in range(1, order + 2))
-    counts = checkpoint(
+    counts = stage(
         labelled.where("lang IS NOT NULL")
         .select("lang", "text")
         .mapInArrow(count, "lang string, gram long, n long")
         .selectExpr("lang", f"explode(array({suffixes})) AS gram", "n")
         .groupBy("lang", "gram")
-        .agg(F.expr("sum(n) AS n"), F.expr("int(4 * log2(sum(n))) AS band"))
+        .agg(F.expr("sum(n) AS n"))
+        .selectExpr("*", f"IF(gram < {_lead(2)}, {_ROOT}, int(shiftright(gram, 8) & 255)) AS branch"),
+        "gram-counts",
     )
-    # A gram is never more frequent than its suffix, so pruning whole bands of counts leaves whole trees.
-    share = max_grams // max(counts.select("lang").distinct().count(), 1)
-    kept = (
-        counts.groupBy("lang", "band")
-        .count()
-        .selectExpr("lang", "band", "sum(count) OVER (PARTITION BY lang ORDER BY band DESC) AS grams")
-        .where(f"grams <= {share}")
-    )
-    table = counts.join(F.broadcast(kept), ["lang", "band"], "semi").toArrow().sort_by("gram")
-    trees = {}
-    for language in sorted(pc.unique(table["lang"]).to_pylist()):
-        own = table.filter(pc.equal(table["lang"], language))
-        trees[language] = ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy(), order)
-    return LanguageModel(order, trees)
+    shards, held = [{}], 0
+    for language, branch, grams in sorted(counts.groupBy("lang", "branch").count().collect()):
+        if held and held + grams > shard_grams:
+            if language in shards[-1]:
+                shards[-1][language] = range(shards[-1][language].start, branch)
+            shards.append({})
+            held = 0
+        shards[-1].setdefault(language, range(max(branch, 0), 256))
+        held += grams
+    return LanguageModel(order, counts, shards)
+
+
+def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Every row with ``lang_pred``, ``score`` and the ``code_lengths`` of its ``text`` in the model's ``languages``.
+
+    The score is the language's share of the probability that all models give the whole text, however long, counting
+    also a model that stores bytes as they are. So it is near 0 for a text that no language compresses. A tie goes to
+    the first language by name. A text that is null or has no letter is ``und`` with score 0, and so is every text if
+    the model knows no language. Repeated rows stay, columns of those three names are replaced, and an empty table
+    stays empty. Nothing is shuffled; each shard after the first takes one more pass over a stored copy of the rows.
+    """
+    row = F.col("row")
+    for name in ("lang_pred", "score", "code_lengths"):
+        row = row.withField(name, F.col("found")[name])
+    return _coded(documents, model).select(row.alias("row")).select("row.*")
+
+
+def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.8) -> DataFrame:
+    """The rows, unchanged, whose ``text`` is in one of the model's languages with at least ``min_score``."""
+    is_identified = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)
+    return _coded(documents, model).where(is_identified).select("row.*")
+
+
+def _coded(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each whole ``row`` with what is ``found`` once all shards have added their bits."""
+    spark = documents.sparkSession
+
+    def after(shards: int, store: Stage) -> DataFrame:
+        """A stored result is removed as soon as the next is written."""
+        if not shards:
+            nothing = F.array_repeat(F.lit(0.0), len(model.languages)).alias("code_lengths")
+            return documents.select(F.struct("*").alias("row"), F.struct(nothing).alias("found"))
+        with staging(spark, "code-lengths") as store_earlier:
+            earlier = after(shards - 1, store_earlier)
+            return store(model.shard(shards - 1).added_to(earlier))
+
+    use_small_batches(spark)
+    earlier = after(len(model.shards) - 1, partial(stage, label="code-lengths"))
+    return model.shard(-1).added_to(earlier)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """The ``counts`` of all grams, and for each of the ``shards`` the branches that it holds of each language."""
+
     order: int
-    trees: dict[str, ContextTree]
+    counts: DataFrame
+    shards: list[dict[str, range]]
+
+    @property
+    def languages(self) -> list[str]:
+        return sorted(set().union(*self.shards))
+
+    def shard(self, number: int) -> ModelShard:
+        branches, language, branch = self.shards[number], F.col("lang"), F.col("branch")
+        wanted = self.counts.where(language.isin(*branches))
+        for name, own in branches.items():
+            if own != range(256):
+                wanted = wanted.where((language != name) | (branch == _ROOT) | branch.between(own.start, own.stop - 1))
+        table, trees = wanted.select("lang", "gram", "n").toArrow(), {}
+        for name in branches:
+            own = table.filter(pc.equal(table["lang"], name)).sort_by("gram")
+            trees[name] = ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy(), self.order)
+        return ModelShard(self.order, self.languages, trees, branches)
 
-    def predict(self, text: Column | str) -> Column:
-        """A struct of ``lang`` and ``score`` for each whole text.
 
-        The score is the language's share of the probability that all models give the text, counting also a model
-        that stores bytes as they are. So it is near 0 for a text that no language compresses. A tie goes to the
-        first language by name. A text that is null or has no letter is ``und`` with score 0, and so is every text
-        if the model knows no language.
-        """
+@dataclass(frozen=True)
+class ModelShard:
+    """Of all ``languages``, the ``trees`` of some, each with its root and the given ``branches``."""
+
+    order: int
+    languages: list[str]
+    trees: dict[str, ContextTree]
+    branches: dict[str, range]
 
-        def predictions(texts):
-            parts = [self._predict(texts[rows]) for rows in text_slices(texts)]
-            return pa.concat_arrays(parts or [self._predict(texts)])
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        def add(texts, so_far):
+            bits = so_far.flatten().to_numpy().reshape(len(texts), len(self.languages))
+            parts = [self._judged(texts[part], bits[part]) for part in text_slices(texts)]
+            return pa.concat_arrays(parts or [self._judged(texts, bits)])
 
-        return F.arrow_udf(predictions, "lang string, score double")(text)
+        found = F.arrow_udf(add, "lang_pred string, score double, code_lengths array<double>")
+        return rows.select("row", found("row.text", "found.code_lengths").alias("found"))
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each text (row) takes in each language (column)."""
-        bits = np.zeros((len(texts), len(self.trees)))
+        """The bits that each text (row) takes in each language (column), for the bytes coded in these branches."""
+        bits = np.zeros((len(texts), len(self.languages)))
         for grams, bounds in _gram_blocks(texts, self.order):
             grams = pa.array(grams).dictionary_encode()
             distinct, which = grams.dictionary.to_numpy(), grams.indices.to_numpy().astype(np.intp)
-            filled = np.flatnonzero(np.diff(bounds))
-            for column, tree in enumerate(self.trees.values()):
-                bits[filled, column] += np.add.reduceat(tree.bits(distinct)[which], bounds[filled])
+            filled, branch = np.flatnonzero(np.diff(bounds)), distinct >> 8 & 255
+            for language, own in self.branches.items():
+                each, is_own = np.zeros(len(distinct)), (own.start <= branch) & (branch < own.stop)
+                each[is_own] = self.trees[language].bits(distinct[is_own])
+                bits[filled, self.languages.index(language)] += np.add.reduceat(each[which], bounds[filled])
         return bits
 
-    def _predict(self, texts: pa.Array) -> pa.StructArray:
-        names, best, score = [UNDETERMINED, *self.trees], np.zeros(len(texts), int), np.zeros(len(texts))
-        if self.trees:
-            bits = self.code_lengths(texts)
+    def _judged(self, texts: pa.Array, so_far: np.ndarray) -> pa.StructArray:
+        bits, best, score = so_far + self.code_lengths(texts), np.zeros(len(texts), int), np.zeros(len(texts))
+        if self.languages:
             rivals = np.column_stack([bits, 8.0 * np.diff(text_bytes(texts)[1])])
             has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
             best = has_letter * (bits.argmin(axis=1) + 1)
             score = has_letter * np.exp2(-np.logaddexp2.reduce(bits.min(axis=1, keepdims=True) - rivals, axis=1))
-        return pa.StructArray.from_arrays([pa.array(names).take(best), pa.array(score)], ["lang", "score"])
+        names = pa.array([UNDETERMINED, *self.languages]).take(best)
+        lengths = list_array(bits.reshape(-1), bits.shape[1] * np.arange(len(texts) + 1))
+        return pa.StructArray.from_arrays([names, pa.array(score), lengths], ["lang_pred", "score", "code_lengths"])
 
 
 @dataclass(frozen=True)
@@ -156,12 +223,6 @@ class ContextTree:
         return bits
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.8) -> DataFrame:
-    """The rows, unchanged, whose ``text`` is in one of the model's languages with at least ``min_score``."""
-    prediction = model.predict("text")
-    return documents.where((prediction["lang"] != UNDETERMINED) & (prediction["score"] >= min_score))
-
-
 def _lead(size: int) -> int:
     return 1 << 8 * size
 

@@ -7,7 +7,7 @@ from ballpark.llm.decontamination import find_benchmark_items
 from ballpark.llm.embeddings import embedding_groups
 from ballpark.llm.extraction import extract_main_text, starter_pages, train_extractor
 from ballpark.llm.infilling import Infilling, fill_in_middle
-from ballpark.llm.language import train_language_model
+from ballpark.llm.language import identify_languages, train_language_model
 from ballpark.llm.minhash import Similarity, near_duplicate_groups
 from ballpark.llm.packing import pack_documents
 from ballpark.llm.resampling import HashedNgrams, importance_weights, resample
@@ -34,9 +34,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language and score, from a model that has not seen those marked ``held_out``."""
     documents = read_table(spark, folder, "documents")
     model = train_language_model(documents.where(f"NOT {HELD_OUT}"))
-    return documents.select("doc_id", model.predict("text").alias("found")).selectExpr(
-        "doc_id", f"({HELD_OUT}) IS TRUE AS held_out", "found.lang AS lang_pred", "found.score AS score"
-    )
+    found = identify_languages(documents.select("doc_id", "text"), model)
+    return found.selectExpr("doc_id", f"({HELD_OUT}) IS TRUE AS held_out", "lang_pred", "score")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

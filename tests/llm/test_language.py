@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ballpark.llm import queries
-from ballpark.llm.language import keep_identified, train_language_model
+from ballpark.llm.language import identify_languages, keep_identified, train_language_model
 from tests.llm.support import documents, prose, strings, with_clashing_columns
 from tests.support import frame, read_source, rows_of
 
@@ -26,20 +26,24 @@ def model(spark):
     return train_language_model(with_clashing_columns(labelled(spark, LABELLED)))
 
 
-def textbook_bits(training: list[str], text: str, order: int = 3) -> float:
-    """Method C with exclusions, one byte at a time."""
+def positions(text: str, order: int):
+    padded = b"\xff" * order + text.encode()
+    for at in range(order, len(padded)):
+        yield padded[at], [padded[at - size : at] for size in range(order, -1, -1)]
 
-    def positions(text):
-        padded = b"\xff" * order + text.encode()
-        for at in range(order, len(padded)):
-            yield padded[at], [padded[at - size : at] for size in range(order, -1, -1)]
 
+def textbook_tree(training: list[str], order: int = 3) -> dict[bytes, Counter]:
     tree = defaultdict(Counter)
-    for byte, contexts in (position for known in training for position in positions(known)):
+    for byte, contexts in (position for known in training for position in positions(known, order)):
         for context in contexts:
             tree[context][byte] += 1
+    return tree
+
+
+def textbook_bits(tree: dict[bytes, Counter], text: str, order: int = 3) -> float:
+    """Method C with exclusions, one byte at a time."""
     bits = 0.0
-    for byte, contexts in positions(text):
+    for byte, contexts in positions(text, order):
         excluded = set()
         for counts in (tree[context] for context in contexts if context in tree):
             mass = len(counts) + sum(count for symbol, count in counts.items() if symbol not in excluded)
@@ -52,21 +56,42 @@ def textbook_bits(training: list[str], text: str, order: int = 3) -> float:
     return bits
 
 
-def test_code_lengths_equal_the_textbook_method(model):
+def assert_textbook_lengths(spark, model, training: dict[str, list[str]], texts: list[str]) -> None:
+    trees = [textbook_tree(training[language], model.order) for language in sorted(training)]
+    expected = [[textbook_bits(tree, text, model.order) for tree in trees] for text in texts]
+    found = rows_of(identify_languages(documents(spark, texts), model), "doc_id", "code_lengths")
+    assert model.languages == sorted(training)
+    assert np.array([bits for _, bits in found]) == pytest.approx(np.array(expected), rel=1e-11)
+
+
+@pytest.mark.parametrize(("order", "shard_grams", "least_shards"), [(3, 10**6, 1), (3, 2000, 4), (0, 1, 2)])
+def test_code_lengths_equal_the_textbook_method_however_the_trees_are_divided(spark, order, shard_grams, least_shards):
+    model = train_language_model(labelled(spark, LABELLED), order, shard_grams)
     texts = ["", "e", LATIN[0], prose(random.Random(99), 40), GREEK[1][:30] + " quiz 日本", "", "\x00!"]
-    expected = [[textbook_bits(training, text) for training in (GREEK, LATIN)] for text in texts]
-    assert list(model.trees) == ["el", "la"]
-    assert model.code_lengths(strings(texts)) == pytest.approx(np.array(expected))
+    assert len(model.shards) >= least_shards
+    assert_textbook_lengths(spark, model, {"el": GREEK, "la": LATIN}, texts)
+
+
+def test_two_hundred_languages_are_scored_exactly_in_shards_of_bounded_size(spark):
+    def in_language(number: int, text: str) -> str:
+        letters = random.Random(number).sample("abcdefghijklmnopqrstuvwxyzäöüéñαβγ", 12)
+        return text.translate(str.maketrans("etaoinshrdlu", "".join(letters)))
+
+    training = {f"l{n:03d}": [in_language(n, text) for text in LATIN[: 1 + n % 2]] for n in range(200)}
+    rows = [(language, text) for language, texts in training.items() for text in texts]
+    model = train_language_model(labelled(spark, rows), shard_grams=90_000)
+    held = [sum(len(tree.grams) for tree in model.shard(n).trees.values()) for n in range(len(model.shards))]
+    assert max(held) <= 90_000 + 256 and sum(held) >= model.counts.count() > 2 * 90_000
+    assert_textbook_lengths(spark, model, training, [in_language(n, LATIN[9][:60]) for n in (0, 77, 199)])
 
 
 def test_a_long_text_is_scored_whole(model):
-    once, twice, often = model.code_lengths(strings(["the rain ", "the rain " * 2, "the rain " * 300_000]))
+    once, twice, often = model.shard(0).code_lengths(strings(["the rain ", "the rain " * 2, "the rain " * 300_000]))
     assert often == pytest.approx(once + 299_999 * (twice - once))
 
 
-def test_a_pruned_model_keeps_its_bound_and_its_rare_languages_and_is_still_a_distribution(spark):
-    trees = train_language_model(labelled(spark, LABELLED + LABELLED[:10] * 500), max_grams=600).trees
-    assert [100 < len(trees[language].grams) <= 300 for language in ("el", "la")] == [True, True]
+def test_every_context_gives_a_distribution(model):
+    trees = model.shard(0).trees
     for context in (b"eta", b" se", b"zze", b"\xff\xff\xff", "ε".encode() + b"\xcf"):
         grams = (int.from_bytes(b"\x01" + context, "big") << 8) + np.arange(256)
         assert [np.exp2(-tree.bits(grams)).sum() for tree in trees.values()] == pytest.approx([1, 1])
@@ -75,7 +100,7 @@ def test_a_pruned_model_keeps_its_bound_and_its_rare_languages_and_is_still_a_di
 def test_odd_texts_and_unknown_scripts_are_rejected(spark, model):
     texts = [LATIN[0], LATIN[0], GREEK[0], None, "", "12 + 3!", "これは知らない言語の文章です"]
     table = with_clashing_columns(documents(spark, texts))
-    found = rows_of(table.select("doc_id", model.predict("text").alias("found")).select("doc_id", "found.*"))
+    found = rows_of(identify_languages(table, model), "doc_id", "lang_pred", "score")
     assert [row[1:] for row in found[:6]] == [("la", 1.0), ("la", 1.0), ("el", 1.0), *[("und", 0.0)] * 3]
     assert found[6][2] < 0.01
     kept = keep_identified(table, model)
@@ -84,13 +109,29 @@ def test_odd_texts_and_unknown_scripts_are_rejected(spark, model):
 
 def test_a_tie_goes_to_the_first_name(spark):
     twins = train_language_model(labelled(spark, [("b", LATIN[0]), ("a", LATIN[0])]))
-    assert tuple(documents(spark, LATIN[:1]).select(twins.predict("text")).first()[0]) == ("a", pytest.approx(0.5))
+    found = identify_languages(documents(spark, LATIN[:1]), twins)
+    assert rows_of(found, "lang_pred", "score") == [("a", pytest.approx(0.5))]
 
 
 def test_empty_tables(spark, model):
     assert keep_identified(documents(spark, []), model).collect() == []
     untrained = train_language_model(labelled(spark, []))
-    assert tuple(documents(spark, ["text"]).select(untrained.predict("text")).first()[0]) == ("und", 0.0)
+    assert rows_of(identify_languages(documents(spark, ["text"]), untrained), "lang_pred", "score") == [("und", 0.0)]
+
+
+def test_the_query_equals_the_textbook_method(spark, tiny_dir):
+    rows, training = read_source(tiny_dir, "documents"), defaultdict(list)
+    for row in rows:
+        if zlib.crc32(b"%d" % row["doc_id"]) % 4 != 2:
+            training[row["lang"]].append(row["text"])
+    trees = {language: textbook_tree(texts) for language, texts in sorted(training.items())}
+    found = {row.doc_id: (row.lang_pred, row.score) for row in queries.document_languages(spark, tiny_dir).collect()}
+    for row in sorted(rows, key=lambda row: len(row["text"]))[:80]:
+        bits = {language: textbook_bits(tree, row["text"]) for language, tree in trees.items()}
+        best, rivals = min(bits, key=bits.get), [*bits.values(), 8 * len(row["text"].encode())]
+        score = 1 / sum(2.0 ** min(bits[best] - rival, 999) for rival in rivals)
+        has_letter = any(map(str.isalpha, row["text"]))
+        assert found[row["doc_id"]] == ((best, pytest.approx(score)) if has_letter else ("und", 0))
 
 
 def test_held_out_accuracy(spark, data_dir):
