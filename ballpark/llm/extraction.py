@@ -4,49 +4,56 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballpark.functions.hashing import uniform
 from ballpark.llm.arrays import text_slices
 from ballpark.llm.crf import ChainModel
-from ballpark.llm.html_blocks import CONTENT_TAGS, Block, leaf_blocks
-from ballpark.llm.page_layouts import BOILERPLATE_TAGS, BOILERPLATE_WORDS, made_up_pages
+from ballpark.llm.html_blocks import parse_page
+from ballpark.llm.page_features import block_features
+from ballpark.llm.page_layouts import made_up_pages
 from ballpark.sources.scratch import checkpoint
 
 BLOCK_BREAK = "\n\n"
 
-_BOILERPLATE_MARKS = frozenset([*BOILERPLATE_TAGS, *(f".{word}" for word in BOILERPLATE_WORDS)])
 _TRAINING_CHAIN = 48
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     """Every row without its ``html``, and with the main ``text`` and its length ``n_chars`` in code points.
 
-    The whole page is read. Blocks have their character references decoded and their white space reduced, and are joined
-    in page order by an empty line. A page that is null or has no main text gives the empty text. Rows are handled
-    one by one, so repeated rows stay; existing columns named ``text`` or ``n_chars`` are replaced.
+    The whole page is read, in time linear in its length. Blocks have their character references decoded and their white
+    space reduced, and are joined in page order by an empty line. A page that is null or has no main text gives the
+    empty text. Rows are handled one by one, so repeated rows stay and an empty table stays empty; existing columns
+    named ``text`` or ``n_chars`` are replaced.
     """
 
-    def extract(blocks: list[Block]) -> str:
-        labels = model.decode(block_features(blocks))
-        return BLOCK_BREAK.join(block.text for block, is_main in zip(blocks, labels) if is_main)
+    def main_texts(htmls):
+        return pa.array([main_text(html.as_py(), model) for html in htmls], pa.string())
 
-    extracted = pages.withColumn("text", _per_page(extract)).drop("html")
+    extracted = pages.withColumn("text", F.arrow_udf(main_texts, "string")("html")).drop("html")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def main_text(html: str | None, model: ChainModel) -> str:
+    page = parse_page(html)
+    labels = model.decode(block_features(page))
+    return BLOCK_BREAK.join(block.text for block, is_main in zip(page.blocks, labels) if is_main)
+
+
 def train_extractor(labelled: DataFrame, max_chains: int = 2000) -> ChainModel:
     """Fit a model to pages given as ``html`` and the ``main_text`` that should come out; null means unlabelled.
 
     Long pages are cut into chains of 48 blocks. The fit sees at most ``max_chains`` chains, drawn by their hash.
+    Without any labelled page the model keeps nothing.
     """
 
     def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct({"features": pa.list_(pa.string()), "label": pa.bool_()}))
         for batch in batches:
             for rows in text_slices(batch["html"]):
-                found = [chain for page in batch[rows].to_pylist() for chain in _labelled_chains(**page)]
+                found = [chain for page in batch[rows].to_pylist() for chain in _labelled_chains(*page.values())]
                 yield pa.record_batch({"chain": pa.array(found, kind)})
 
     sample = (
@@ -59,36 +66,10 @@ def train_extractor(labelled: DataFrame, max_chains: int = 2000) -> ChainModel:
     return ChainModel.fit([[tuple(item.values()) for item in chain] for chain in sample["chain"].to_pylist()])
 
 
-def starter_pages(pages: DataFrame, max_pages: int = 300, made_up: int = 700) -> DataFrame:
-    """Labelled pages for a corpus that has none: some of its own, labelled by their markup, and made-up ones.
-
-    At most ``max_pages`` are drawn by their hash; those with an ``article`` or ``main`` element teach the corpus's own
-    habits. The made-up pages teach the layouts without such markup.
-    """
-    own = _drawn(pages.select("html"), max_pages).select("html", _per_page(_marked_main_text).alias("main_text"))
-    return own.unionByName(_made_up_pages(pages.sparkSession, made_up))
-
-
-def block_features(blocks: list[Block]) -> list[list[str]]:
-    """For each block: its tag, its ancestors' tags and names, its place in the page, and what its text is like."""
-    container = _container(blocks)
-    headlines = (block for block in blocks if block.tag == "h1" and not _is_marked_boilerplate(block))
-    title = next((block for block in headlines if not container or container in block.marks), None)
-    return [
-        [
-            "block",
-            f"tag={block.tag}",
-            f"place={'unmarked' if not container else 'inside' if container in block.marks else 'outside'}",
-            f"words={block.text.count(' ').bit_length()}",
-            f"links={round(4 * block.link_share)}",
-            f"sentence={block.text[-1] in '.!?。'}",
-            *(["title"] if block is title else []),
-            *(["copyright"] if "©" in block.text else []),
-            *(["boilerplate"] if _is_marked_boilerplate(block) else []),
-            *sorted(block.marks),
-        ]
-        for block in blocks
-    ]
+def starter_pages(spark: SparkSession, count: int = 660) -> DataFrame:
+    """Labelled pages in common layouts. Add your own to them, and the model also learns your sites' habits."""
+    rows = [{"html": html, "main_text": text} for html, text in made_up_pages(count)]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema({"html": pa.string(), "main_text": pa.string()})))
 
 
 def _drawn(pages: DataFrame, most: int) -> DataFrame:
@@ -98,43 +79,13 @@ def _drawn(pages: DataFrame, most: int) -> DataFrame:
     return checkpoint(likely.orderBy(F.expr(ticket)).limit(most))
 
 
-def _per_page(function) -> Column:
-    def apply(pages):
-        return pa.array([function(leaf_blocks(html.as_py())) for html in pages], pa.string())
-
-    return F.arrow_udf(apply, "string")("html")
-
-
-def _labelled_chains(html: str, main_text: str) -> list[list[tuple]]:
-    blocks, wanted = leaf_blocks(html), Counter(" ".join(part.split()) for part in main_text.split(BLOCK_BREAK))
-    labels = [False] * len(blocks)
-    # A menu may repeat a heading, so of equal texts the block with the fewest signs of boilerplate is meant.
-    signs = [(_is_marked_boilerplate(block), block.link_share) for block in blocks]
-    for number in sorted(range(len(blocks)), key=signs.__getitem__):
-        wanted[blocks[number].text] -= 1
-        labels[number] = wanted[blocks[number].text] >= 0
-    items = list(zip(block_features(blocks), labels))
+def _labelled_chains(html: str, text: str) -> list[list[tuple]]:
+    page, wanted = parse_page(html), Counter(" ".join(part.split()) for part in text.split(BLOCK_BREAK))
+    labels = [False] * len(page.blocks)
+    # A menu may repeat a heading, so of equal texts the one with the least of it in links is meant.
+    for number, block in sorted(enumerate(page.blocks), key=lambda item: item[1].link_share):
+        wanted[block.text] -= 1
+        labels[number] = wanted[block.text] >= 0
+    # Half of the pages go without the words of their names, so that the model copes with sites whose words are new.
+    items = list(zip(block_features(page, with_words=len(html) % 2 == 0), labels))
     return [items[first : first + _TRAINING_CHAIN] for first in range(0, len(items), _TRAINING_CHAIN)]
-
-
-def _container(blocks: list[Block]) -> str | None:
-    """The element with which the page says where its content is, if it does."""
-    marks = set().union(*(block.marks for block in blocks if not _is_marked_boilerplate(block)))
-    return next((tag for tag in CONTENT_TAGS if tag in marks), None)
-
-
-def _is_marked_boilerplate(block: Block) -> bool:
-    signs = block.marks & _BOILERPLATE_MARKS
-    is_article_title = block.tag == "h1" and signs == {"header"} and not block.marks.isdisjoint(CONTENT_TAGS)
-    return bool(signs) and not is_article_title
-
-
-def _marked_main_text(blocks: list[Block]) -> str | None:
-    container = _container(blocks)
-    main = (block.text for block in blocks if container in block.marks and not _is_marked_boilerplate(block))
-    return BLOCK_BREAK.join(main) if container else None
-
-
-def _made_up_pages(spark: SparkSession, count: int) -> DataFrame:
-    rows = [{"html": html, "main_text": text} for html, text in made_up_pages(count)]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema({"html": pa.string(), "main_text": pa.string()})))

@@ -1,18 +1,19 @@
-"""A web page as a sequence of leaf blocks: runs of text between block-level tags, each with its ancestors' marks."""
+"""A web page as a tree of elements and a sequence of leaf blocks: runs of text between block-level tags."""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# The elements, or roles, with which a page says where its content is; the more exact one first.
+# The elements, or roles, with which a page says where its content is.
 CONTENT_TAGS = ("article", "main")
 
 # Elements by how HTML renders them.
-_BLOCKS = frozenset(
+BLOCK_TAGS = frozenset(
     """address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table
     tbody td tfoot th thead tr ul""".split()
@@ -21,99 +22,97 @@ _WITHOUT_CONTENT = frozenset("area base br col embed hr img input link meta para
 _NOT_SHOWN = frozenset(
     "audio canvas iframe noscript object script select style svg template textarea title video".split()
 )
+_CONTROLS = frozenset("button input select textarea".split())
+
+# Stands for any of the block tags where open elements are looked up.
+_BLOCK = "any block"
 # Elements whose end tag may be left out: what a start tag closes, and the containers at which that stops.
 _CLOSES = {
-    "li": ({"li"}, {"ul", "ol", "menu"}),
-    "dd": ({"dd", "dt"}, {"dl"}),
-    "dt": ({"dd", "dt"}, {"dl"}),
-    "td": ({"td", "th"}, {"tr", "table"}),
-    "th": ({"td", "th"}, {"tr", "table"}),
-    "tr": ({"tr"}, {"table"}),
-    "a": ({"a"}, _BLOCKS),
+    "li": (["li"], ["ul", "ol", "menu"]),
+    "dd": (["dd", "dt"], ["dl"]),
+    "dt": (["dd", "dt"], ["dl"]),
+    "td": (["td", "th"], ["tr", "table"]),
+    "th": (["td", "th"], ["tr", "table"]),
+    "tr": (["tr"], ["table"]),
+    "a": (["a"], [_BLOCK]),
 }
-_PARAGRAPH_SCOPES = _BLOCKS | {"iframe", "noscript", "object", "template", "textarea"}
-_HEADINGS, _NO_HEADING = {"h1": 1, "h2": 2}, 3
+_PARAGRAPH_SCOPES = [_BLOCK, "iframe", "noscript", "object", "template", "textarea"]
 _OPEN_MARKUP = re.compile("<[A-Za-z!/?]")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Block(NamedTuple):
-    """``marks`` has the tags of all ancestors and, after a dot, the words of their classes, ids and roles.
+@dataclass(eq=False, slots=True)
+class Element:
+    """``kind`` is the tag, or the role that stands for one, and ``names`` has the classes, id and role.
 
-    A form or a class such as ``has-sidebar`` around the page's content says nothing of the blocks in it, so the marks
-    of such wrappers are set apart by a ``^``.
+    The counts describe all that lies within: characters of ``prose`` and of ``links``, leaf blocks and form controls.
+    ``opening`` is the number of the first block.
     """
 
-    text: str
-    tag: str
-    marks: frozenset[str]
-    link_share: float
-
-
-@dataclass(eq=False)
-class _Element:
-    """``kind`` is the tag, or the role that stands for one. ``prose`` and ``top_heading`` describe all within it."""
-
     tag: str = ""
     kind: str = ""
     block_tag: str = "body"
     names: str = ""
     shown: bool = True
-    parent: _Element | None = None
+    in_link: bool = False
+    parent: Element | None = None
     prose: int = 0
-    top_heading: int = _NO_HEADING
-    marks: frozenset[str] = frozenset()
+    links: int = 0
+    blocks: int = 0
+    controls: int = 0
+    opening: float = float("inf")
+
+
+class Block(NamedTuple):
+    """A block's text, the tag that makes it one, and the ``elements`` that directly hold parts of it."""
+
+    text: str
+    tag: str
+    elements: list[Element]
+    link_share: float
+
+
+class Page(NamedTuple):
+    """All ``elements``, each after its parent and the page itself first, and the ``blocks`` in order."""
+
+    elements: list[Element]
+    blocks: list[Block]
 
 
-def leaf_blocks(html: str | None) -> list[Block]:
+def parse_page(html: str | None) -> Page:
     """All visible text of a page, however broken, with references decoded and white space reduced to single spaces.
 
-    A tag or comment that the end of the page cuts off is not text.
+    A tag or comment that the end of the page cuts off is not text. The time is linear, at any depth of nesting.
     """
     reader = _TreeReader()
     reader.feed(html or "")
     if not _OPEN_MARKUP.match(reader.rawdata):
         reader.close()
-    _hand_down_marks(reader.elements)
-    return list(filter(None, map(_block, reader.runs)))
-
-
-def _block(run: list[tuple[str, _Element]]) -> Block | None:
-    sized = [(size, element) for data, element in run if (size := len(data.strip()))]
-    if not sized:
-        return None
-    marks = frozenset.intersection(*(element.marks for _, element in sized))
-    linked = sum(size for size, element in sized if "a" in element.marks) / sum(size for size, _ in sized)
-    return Block(" ".join("".join(data for data, _ in run).split()), sized[0][1].block_tag, marks, linked)
-
-
-def _hand_down_marks(elements: list[_Element]) -> None:
-    wrappers, element = set(), _content(elements)
-    while element:
-        wrappers.add(element)
-        element = element.parent
-    for element in elements[1:]:
-        apart = "^" if element in wrappers else ""
-        own = {f"{apart}.{word.lower()}" for word in _NAME_WORD.findall(element.names)}
-        own.add(f"{apart}form" if element.kind == "form" else element.kind)
-        above = element.parent.marks
-        element.marks = above if own <= above else above | own
-
-
-def _content(elements: list[_Element]) -> _Element | None:
-    """The largest titled article; else the main element; else the innermost with a headline and most of the prose."""
-    for element in reversed(elements[1:]):
-        element.parent.prose += element.prose
-        element.parent.top_heading = min(element.parent.top_heading, element.top_heading)
-    large = [element for element in elements if 2 * element.prose > elements[0].prose]
-    candidates = (
-        [element for element in elements if element.kind == "article" and element.top_heading == 1]
-        or [element for element in large if element.kind == "article" and element.top_heading == 2]
-        or [element for element in elements if element.kind == "main"]
-        or [element for element in large if element.top_heading == 1][-1:]
-    )
-    return max(candidates, key=lambda element: element.prose, default=None)
+    blocks = []
+    for run in reader.runs:
+        if sized := [(size, element) for data, element in run if (size := len(data.strip()))]:
+            blocks.append(_counted_block(" ".join("".join(data for data, _ in run).split()), sized, len(blocks)))
+    for element in reversed(reader.elements[1:]):
+        parent = element.parent
+        parent.prose += element.prose
+        parent.links += element.links
+        parent.blocks += element.blocks
+        parent.controls += element.controls
+        parent.opening = min(parent.opening, element.opening)
+    return Page(reader.elements, blocks)
+
+
+def _counted_block(text: str, parts: list[tuple[int, Element]], number: int) -> Block:
+    total = linked = 0
+    for size, element in parts:
+        total += size
+        linked += size * element.in_link
+        element.links += size * element.in_link
+        element.prose += size * (not element.in_link)
+        element.opening = min(element.opening, number)
+    elements = [element for _, element in parts]
+    elements[0].blocks += 1
+    return Block(text, elements[0].block_tag, elements, linked / total)
 
 
 class _TreeReader(HTMLParser):
@@ -121,50 +120,52 @@ class _TreeReader(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.elements = [_Element()]
-        self.runs: list[list[tuple[str, _Element]]] = [[]]
+        self.elements = [Element()]
+        self.runs: list[list[tuple[str, Element]]] = [[]]
         self._path = self.elements.copy()
-        self._open = Counter()
+        # For each tag the depths at which it is open, above a 0, so that no end tag has to search the path.
+        self._depths = defaultdict(lambda: [0])
 
     def handle_starttag(self, tag, attrs):
         if tag in _CLOSES:
             self._close(*_CLOSES[tag])
-        if tag in _BLOCKS:
-            self._close({"p"}, _PARAGRAPH_SCOPES)
+        if tag in BLOCK_TAGS:
+            self._close(["p"], _PARAGRAPH_SCOPES)
         parent, attributes = self._path[-1], dict(attrs)
         hidden = tag in _NOT_SHOWN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         shown = parent.shown and not hidden
-        if tag in _BLOCKS and shown:
+        parent.controls += tag in _CONTROLS
+        if tag in BLOCK_TAGS and shown:
             self._end_run()
         if tag == "br":
             self.handle_data(" ")
         if tag in _WITHOUT_CONTENT or tag in ("html", "head", "body"):
             return
 
-        element = _Element(
+        element = Element(
             tag,
             kind=attributes["role"] if attributes.get("role") in CONTENT_TAGS else tag,
-            block_tag=tag if tag in _BLOCKS else parent.block_tag,
-            names=" ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attrs else "",
+            block_tag=tag if tag in BLOCK_TAGS else parent.block_tag,
+            names=" ".join(filter(None, map(attributes.get, ("class", "id", "role")))) if attrs else "",
             shown=shown,
+            in_link=parent.in_link or (tag == "a" and "name" not in attributes),
             parent=parent,
-            top_heading=_HEADINGS.get(tag, _NO_HEADING) if shown else _NO_HEADING,
         )
-        self._open[tag] += 1
+        self._depths[tag].append(len(self._path))
+        if tag in BLOCK_TAGS:
+            self._depths[_BLOCK].append(len(self._path))
         self._path.append(element)
         self.elements.append(element)
 
     def handle_endtag(self, tag):
-        if tag in _BLOCKS and self._path[-1].shown:
+        if tag in BLOCK_TAGS and self._path[-1].shown:
             self._end_run()
         # As in browsers, a stray end tag of an inline element closes no block.
-        self._close({tag}, () if tag in _BLOCKS or tag in _NOT_SHOWN else _BLOCKS)
+        self._close([tag], [] if tag in BLOCK_TAGS or tag in _NOT_SHOWN else [_BLOCK])
 
     def handle_data(self, data):
         if (element := self._path[-1]).shown:
             self.runs[-1].append((data, element))
-            if not self._open["a"]:
-                element.prose += len(data.strip())
 
     def parse_marked_section(self, i, report=1):
         """Browsers skip ``<![...>`` like a comment, where the standard parser raises on most of them."""
@@ -174,17 +175,15 @@ class _TreeReader(HTMLParser):
         if self.runs[-1]:
             self.runs.append([])
 
-    def _close(self, tags, barriers) -> None:
+    def _close(self, tags: Iterable[str], barriers: Iterable[str]) -> None:
         """Close the innermost open element among ``tags`` with all inside it, unless one of ``barriers`` is nearer."""
-        if not any(self._open[tag] for tag in tags):
+        depth = max(self._depths[tag][-1] for tag in tags)
+        if not depth or any(self._depths[tag][-1] > depth for tag in barriers):
             return
-        for depth in range(len(self._path) - 1, 0, -1):
-            if self._path[depth].tag in tags:
-                while len(self._path) > depth:
-                    closed = self._path.pop()
-                    self._open[closed.tag] -= 1
-                    if closed.shown and closed.tag in _BLOCKS:
-                        self._end_run()
-                return
-            if self._path[depth].tag in barriers:
-                return
+        while len(self._path) > depth:
+            closed = self._path.pop()
+            self._depths[closed.tag].pop()
+            if closed.tag in BLOCK_TAGS:
+                self._depths[_BLOCK].pop()
+                if closed.shown:
+                    self._end_run()

@@ -1,43 +1,124 @@
-"""Made-up pages in common layouts whose main text is known, to train on where no page is labelled by hand."""
+"""Page layouts labelled by hand, to train on where a corpus has no labelled pages. Their text is made up.
+
+The labels are written into the markup and owe nothing to the extractor's features. Names often mislead here on purpose,
+as they do on real sites: articles have sections called ``search-engines``, and clutter is called ``css-x7``.
+
+``$T`` is a title, ``$S`` a short text and ``$P`` a paragraph of the main text; in lower case they are no part of it.
+``$l`` is a link and ``$list`` a list of them. ``$body``, ``$inset`` and ``$around`` draw from the pieces below.
+"""
 
 import random
+import re
 from collections.abc import Iterator
 
-# How sites mark what is not their article: by an element, or by a word in a class, id or role.
-BOILERPLATE_TAGS = ("aside", "button", "dialog", "footer", "form", "header", "menu", "nav")
-BOILERPLATE_WORDS = tuple(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright disclaimer footer login masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply search share sidebar social sponsor sponsored subscribe
-    widget""".split()
+_LAYOUTS = (
+    "$around<article><h1>$T</h1>$body</article>$around",
+    "<nav>$list</nav>$around<article><h1>$T</h1><p>$S</p></article><footer>© $t · $p</footer>",
+    '<div class="advert">$p</div><article><h1></h1></article><footer>© $t $p</footer>',
+    "$around<main><h1>$T</h1>$body</main>$around",
+    "$around<main><h1>$T</h1><p>$P</p><p>$P</p>$body</main><article><h2>$t</h2><p>$s</p></article>",
+    '<article><h3>$l</h3><p>$s</p></article><div id="content"><h1>$T</h1><p>$P</p>$body</div>$around',
+    "<main><h1>$T</h1><p>$P</p><p>$P</p>$body<article><h2>$t</h2><p>$s</p></article></main>$around",
+    "$around<main><article><header><h1>$T</h1><p>$P</p></header>$body</article>$around</main>",
+    '$around<article><header><h2>$T</h2></header>$body<footer class="entry-footer">$s $l</footer></article>$around',
+    '<article><header class="entry-header"><h1><a href="/">$T</a></h1><p class="byline">$S</p></header>$body</article>',
+    """<header id="masthead"><h1>$l</h1><p>$s</p></header><div id="page" class="site has-sidebar"><main>
+    <article class="post category-social tag-ads"><header><h1 class="entry-title">$T</h1></header>
+    <div class="entry-content">$body</div></article>$inset</main><aside id="secondary">$around</aside></div>""",
+    """<div id="header"><h1>$t</h1></div><div class="main-outer"><div class="post hentry"><h3 class="post-title">$T</h3>
+    <div class="post-body"><p>$P</p>$body</div><div class="post-footer">$s</div></div></div>$inset""",
+    """<div id="mw-head">$list</div><div id="content" role="main"><h1 id="firstHeading">$T</h1><div id="bodyContent">
+    <p>$P</p><div id="toc"><h2>$t</h2>$list</div>$body<div id="catlinks">$l: $list</div></div></div>$around""",
+    """<div class="wy-side">$list</div><div class="document"><section id="menu-bar-api"><h1>$T</h1><p>$P</p>
+    <section id="install"><h2>$T</h2><p>$P</p><pre>$S</pre></section><section id="search"><h2>$T</h2><p>$P</p></section>
+    <section id="cookies"><h2>$T</h2><p>$P</p><p>$P</p></section></section></div><footer>$p</footer>""",
+    """$around<article><h1>$T</h1><div class="abstract"><p>$P</p></div><div id="methods"><h2>$T</h2><p>$P</p></div>
+    <div id="results"><h2>$T</h2><p>$P</p></div><div id="discussion"><h2>$T</h2><p>$P</p><p>$P</p></div></article>""",
+    """<table><tr><td>$l<br>$l<br>$l</td><td><h2>$T</h2><p>$P</p><p>$P</p><p>$P</p></td><td>$s</td></tr></table>
+    <center>© $t</center>""",
+    "<div>$l | $l | $l</div><h1>$T</h1>$body<p>$l</p><div>© $t</div>",
+    "<p>$P</p><p>$P</p>",
+    '$around<div class="css-k2"><div class="css-p9"><h1>$T</h1><p>$P</p>$body</div></div>$around',
+    '<form id="aspnetForm">$around<div class="content-sidebar-wrap"><main><h1>$T</h1>$body</main>$around</div></form>',
+    '<div role="banner">$s</div><div class="story"><header><h1>$T</h1><p class="lead">$P</p></header><p>$P</p>$body</div>',
+    """<article><div class="hero"><h1>$T</h1><div class="standfirst">$S</div></div><div class="text"><p>$P</p></div>
+    $inset<div class="text"><p>$P</p><p>$P</p></div></article>$around""",
 )
 
-_ARTICLE_WORDS = ("article", "content", "entry", "main", "post", "story", "text")
-_NEUTRAL_WORDS = ("block", "body", "box", "col", "container", "inner", "item", "list", "page", "row", "site", "wrapper")
-_HEADLINES = tuple(
-    around.format(title)
-    for around in ("<h1>{}</h1>", "<header><h1>{}</h1></header>")
-    for title in ("{}", "{}", '<a href="/">{}</a>')
+_BODY = (
+    *["<p>$P</p>"] * 8,
+    *["<p>$S</p>", "<p>$T</p>"] * 2,
+    *(f"<{tag}>$T</{tag}>" for tag in ("h1", "h2", "h2", "h3", "h4")),
+    *(f"<{tag}>$P</{tag}>" for tag in ("div", "pre", "blockquote")),
+    "<p><b>$P<br><p>$S</p>",
+    "<ul><li>$T<li>$S</ul>",
+    "<ol><li>$P</li><li><p>$S</p></li></ol>",
+    "<dl><dt>$T</dt><dd>$S</dd></dl>",
+    "<table><tr><th>$T<th>$T<tr><td>$T<td>$S</table>",
+    "<figure><img><figcaption>$S</figcaption></figure>",
+    "<details><summary>$T</summary><p>$P</p></details>",
+    '<div class="note"><p>$T</p><p>$P</p></div>',
+    '<div class="highlight"><button>$t</button><pre>$P</pre></div>',
+    '<div class="part"><h3>$T</h3><ol><li>$T<li>$S</ol></div>',
+    "<div><h2>$T</h2><div><p>$P</p><p>$S</p></div></div>",
+    "<section><h2>$T</h2><p>$P</p></section>",
+    "<section><header><h2>$T</h2></header><p>$P</p></section>",
+    '<section id="related-species"><h2>$T</h2><p>$P</p></section>',
+    '<section id="social-life"><p>$P</p></section>',
+    '<section id="cookie-dough"><h3>$T</h3><ul><li>$S<li>$T</ul></section>',
+    '<div id="search-engines"><h2>$T</h2><p>$P</p><p>$S</p></div>',
+    '<div id="market-share"><p>$P</p></div>',
+    '<p id="tasting-menu">$S</p>',
+    '<h2 id="celestial-navigation">$T</h2>',
+    '<h2><span class="headline" id="Advertising">$T</span></h2><p>$P</p>',
+    '<h3 id="cookies">$T</h3><p>$P</p>',
 )
-_ARTICLE_BLOCKS = (
-    *["<p>{}</p>"] * 10,
-    *(f"<{tag}>{{}}</{tag}>" for tag in ("h1", "h2", "h3", "h4", "div", "pre", "blockquote")),
-    *(f"<p><{tag}>{{}}</{tag}></p>" for tag in ("b", "em", "i", "span", "strong")),
-    "<ul><li>{}</li></ul>",
-    "<ol><li>{}</li></ol>",
-    "<dl><dd>{}</dd></dl>",
-    "<table><tr><td>{}</td></tr></table>",
-    "<section><p>{}</p></section>",
-    "<figure><figcaption>{}</figcaption></figure>",
+
+# Clutter that sites put into the article itself.
+_INSETS = (
+    *(f'<div class="{name}">$p</div>' for name in ("ad", "sponsored-content", "cookie-notice", "promo-box")),
+    *(f'<div id="{name}"><h2>$t</h2><p>$p</p><p>$s</p></div>' for name in ("comments", "responses", "sidebar")),
+    *(f'<div class="{name}"><h3>$t</h3>$list</div>' for name in ("related-posts", "more", "css-x7", "jp-related")),
+    *(f'<div class="{name}"><p>$s</p><input><button>$t</button></div>' for name in ("cta", "mc-newsletter")),
+    '<p class="advertisement">$t</p>',
+    '<p class="disclaimer">$p</p>',
+    '<div class="share-bar">$t $l $l</div>',
+    '<div><ins class="adsense">$s</ins></div>',
+    '<div class="comment"><p>$p</p></div>',
+    '<section class="comments-area"><h2>$t</h2><article><p>$p</p></article></section>',
+    "<section id='replies'><p>$p</p><p>$p</p></section>",
+    '<div class="talk">' + '<div class="c7"><div>$l $t</div><p>$p</p></div>' * 3 + "</div>",
+    '<ol class="commentlist">' + "<li><div>$l</div><p>$s</p></li>" * 3 + "</ol>",
+    '<div class="grid">' + '<div class="card"><h3>$l</h3><p>$s</p></div>' * 3 + "</div>",
+    "<aside><p>$p</p></aside>",
+    "<aside><h3>$t</h3><p>$p</p></aside>",
+    "<nav>$list</nav>",
+    "<div>$l $l $l</div>",
+    "<form><label>$t</label><input></form>",
+    "<form><p>$p</p></form>",
+    "<form>$t</form>",
+    "<dialog><p>$s</p></dialog>",
+    "<button>$t</button>",
+    "<footer><p>$p</p></footer>",
+)
+
+# Clutter that only its place outside the article gives away.
+_SURROUNDINGS = (
+    "<p>$s</p>",
+    '<div class="box"><p>$s</p></div>',
+    '<div class="css-b4"><h3>$t</h3><p>$s</p></div>',
+    "<header><h1>$t</h1><p>$s</p>$list</header>",
+    "<div>© $t</div>",
+    "$list",
 )
 
 
 def made_up_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
-    """Pairs of a page's HTML and its main text."""
+    """Pairs of a page's HTML and its main text. The layouts take turns."""
     chance = random.Random(seed)
-    for _ in range(count):
+    for number in range(count):
         page = _Page(chance)
-        yield page.html(), "\n\n".join(page.main_blocks)
+        yield page.filled(_LAYOUTS[number % len(_LAYOUTS)]), "\n\n".join(page.main_blocks)
 
 
 class _Page:
@@ -45,65 +126,29 @@ class _Page:
         self._chance = chance
         self.main_blocks: list[str] = []
 
-    def html(self) -> str:
-        named = f'<div class="{self._name(_ARTICLE_WORDS)}">{{}}</div>'
-        frame = self._chance.choice(["<article>{}</article>"] * 2 + ["<main>{}</main>", named, named, "<div>{}</div>"])
-        is_marked = not frame.startswith("<div")
-        before, after = (self._extras() + self._stray_text() * is_marked for _ in range(2))
-        body = before + self._within_neutral(self._article(frame, is_marked)) + after
-        return f"<html><body>{self._within_neutral(body)}</body></html>"
-
-    def _article(self, frame: str, is_marked: bool) -> str:
-        pick = self._chance.choice
-        blocks = [pick(_HEADLINES if is_marked else _HEADLINES[:1]).format(self._main(self._phrase()))]
-        for _ in range(self._chance.randint(1, 10)):
-            block = pick(_ARTICLE_BLOCKS)
-            blocks.append(block.format(self._main(self._phrase() if block.startswith("<h") else self._text())))
-            if self._chance.random() < 0.15:
-                blocks.append(self._extra())
-        article = frame.format("".join(blocks))
-        return f"<main>{article}{self._extras()}</main>" if self._chance.random() < 0.25 else article
-
-    def _main(self, text: str) -> str:
-        self.main_blocks.append(text)
-        first, _, rest = text.partition(" ")
-        return f'<a href="/">{first}</a> {rest}' if len(rest) > 30 and self._chance.random() < 0.2 else text
-
-    def _extras(self) -> str:
-        return "".join(self._extra() for _ in range(self._chance.randint(0, 3)))
-
-    def _extra(self) -> str:
-        """Boilerplate. Marked parts may read like an article; unmarked ones are given away by their links or signs."""
-        pick, some = self._chance.choice, range(self._chance.randint(1, 4))
-        links = [f'<a href="/">{self._phrase()}</a>' for _ in some]
-        menu = pick([f"<ul><li>{'<li>'.join(links)}</ul>", f"<div>{' | '.join(links)}</div>"])
-        inner = pick([menu, self._text(), "".join(pick(_ARTICLE_BLOCKS).format(self._text()) for _ in some)])
-        kind = self._chance.random()
-        if kind < 0.12:
-            return pick([menu, menu, f"<div>© {self._phrase()}</div>", f"<header><h1>{self._phrase()}</h1></header>"])
-        if kind < 0.35:
-            return "<{0}>{1}</{0}>".format(pick(BOILERPLATE_TAGS), inner)
-        tag, attribute = pick(["div", "div", "section"]), pick(["class", "id"])
-        if "<" not in inner:
-            tag = pick([tag, "p"])
-        return f'<{tag} {attribute}="{self._name(BOILERPLATE_WORDS, _ARTICLE_WORDS)}">{inner}</{tag}>'
-
-    def _stray_text(self) -> str:
-        """At times, prose that is boilerplate only because the page marks its article as being elsewhere."""
-        block = self._chance.choice(["<p>{1}</p>", "<div>{1}</div>", "<h1>{0}</h1><p>{1}</p>"])
-        return self._within_neutral(block.format(self._phrase(), self._text())) if self._chance.random() < 0.25 else ""
-
-    def _within_neutral(self, html: str) -> str:
-        return f'<div class="{self._name(_NEUTRAL_WORDS)}">{html}</div>' if self._chance.random() < 0.4 else html
-
-    def _name(self, words: tuple[str, ...], further: tuple[str, ...] = ()) -> str:
-        extra = self._chance.sample(_NEUTRAL_WORDS + further, self._chance.randint(0, 1))
-        return "-".join([self._chance.choice(words), *extra])
-
-    def _text(self) -> str:
-        sentences = self._chance.choice([0, 1, 1, 3, 6, 12, 30])
-        return " ".join(f"{self._phrase()}." for _ in range(sentences)) or self._phrase()
+    def filled(self, markup: str) -> str:
+        return re.sub(r"\$(\w+)", lambda slot: self._content(slot[1]), markup)
+
+    def _content(self, slot: str) -> str:
+        if slot in ("T", "S", "P"):
+            self.main_blocks.append(text := self._content(slot.lower()))
+            first, _, rest = text.partition(" ")
+            return f'<a href="/">{first}</a> {rest}' if len(rest) > 30 and self._chance.random() < 0.2 else text
+        if slot in ("s", "p"):
+            sentences = 1 if slot == "s" else self._chance.choice([3, 4, 6, 12, 30])
+            return " ".join(f"{self._phrase()}." for _ in range(sentences))
+        if slot == "t":
+            return self._phrase()
+        pieces, least, most = {
+            "l": (['<a href="/">$t</a>'], 1, 1),
+            "list": (["<ul><li>$l<li>$l<li>$l</ul>"], 1, 1),
+            "body": (_BODY * 3 + _INSETS, 2, 9),
+            "inset": (_INSETS, 1, 1),
+            "around": (_SURROUNDINGS * 3 + _INSETS, 0, 3),
+        }[slot]
+        opening = "<p>$P</p>" if slot == "body" else ""
+        return self.filled(opening + "".join(self._chance.choices(pieces, k=self._chance.randint(least, most))))
 
     def _phrase(self) -> str:
-        lengths = self._chance.choices(range(2, 9), k=self._chance.randint(1, 7))
+        lengths = self._chance.choices(range(2, 9), k=self._chance.randint(1, 9))
         return " ".join("".join(self._chance.choices("aeioubdklmnrst", k=length)) for length in lengths).capitalize()

@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page, without its menus, adverts and other boilerplate."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
-    return extract_main_text(pages, train_extractor(starter_pages(pages)))
+    return extract_main_text(pages, train_extractor(starter_pages(spark)))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

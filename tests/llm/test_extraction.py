@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 from itertools import pairwise, product
 
 import numpy as np
@@ -9,9 +10,11 @@ import pytest
 
 from ballpark.llm import queries
 from ballpark.llm.crf import ChainModel, marginals
-from ballpark.llm.extraction import extract_main_text, starter_pages, train_extractor
-from ballpark.llm.html_blocks import leaf_blocks
+from ballpark.llm.extraction import extract_main_text, main_text, starter_pages, train_extractor
+from ballpark.llm.html_blocks import parse_page
+from ballpark.llm.page_features import block_features
 from ballpark.llm.page_layouts import made_up_pages
+from tests.llm.sample_pages import MISLEADING, WHOLE_SITES, html_and_main_text
 from tests.llm.support import with_clashing_columns
 from tests.support import frame, read_source, rows_of
 
@@ -20,8 +23,8 @@ ASIDE = "We think that you will agree that this is a long and rather well-formed
 
 
 @pytest.fixture(scope="module")
-def model(spark, tiny_dir):
-    return train_extractor(starter_pages(spark.read.parquet(f"{tiny_dir}/pages.parquet")))
+def model(spark):
+    return train_extractor(starter_pages(spark))
 
 
 def extracted(spark, model, pages) -> list[str]:
@@ -43,13 +46,34 @@ def extracted(spark, model, pages) -> list[str]:
     ids=["white space", "references", "not shown", "unclosed tags", "lists and tables", "deep and cut off", "unbroken"],
 )
 def test_leaf_blocks(page, texts):
-    assert [block.text for block in leaf_blocks(page)] == texts
+    assert [block.text for block in parse_page(page).blocks] == texts
 
 
 def test_blocks_know_their_ancestors():
-    first, second = leaf_blocks('<div id="mainNav"><li><a>go</a> on<li><b class="x-y">z</div>')
-    assert (first.tag, first.marks, first.link_share) == ("li", {"div", "li", ".main", ".nav"}, 0.5)
-    assert second.marks == {"div", "li", "b", ".main", ".nav", ".x", ".y"}
+    page = parse_page('<div id="mainNav"><li><a>go</a> on<li><b class="x-y">z</div>')
+    first, second = map(set, block_features(page))
+    assert (page.blocks[0].tag, page.blocks[0].link_share) == ("li", 0.5)
+    assert first & second >= {"outside in div", "outside in li", "outside marked short", ".main", ".nav"}
+    assert second - first >= {".x", ".y"}
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<b><div>" + "<i>x" * 20_000 + "</b>" * 20_000,
+        "<li><ul>" + "<i>x" * 20_000 + "<li></li>" * 20_000,
+        "".join(f"<x-{n}><div class='{'abcdefghij'[n % 10] * (n % 97)}{chr(97 + n % 26)}'>x" for n in range(10_000)),
+        "<header>x</header>" * 20_000,
+    ],
+    ids=["stray end tags", "implied end tags", "deep with many names", "many headers"],
+)
+def test_broken_markup_takes_no_longer_than_tidy_markup(model, page):
+    def seconds(markup: str) -> float:
+        start = time.process_time()
+        main_text(markup, model)
+        return time.process_time() - start
+
+    assert seconds(page) < 5 * seconds("<p>x</p>" * 20_000)
 
 
 def test_viterbi_and_forward_backward_equal_enumeration():
@@ -112,6 +136,19 @@ def test_the_headline_is_kept_in_the_articles_own_header(spark, model):
     assert extracted(spark, model, pages) == [f"Bridge\n\n{STORY}"] * len(pages)
 
 
+@pytest.mark.parametrize("name", MISLEADING)
+def test_density_outweighs_misleading_tags_and_names(model, name):
+    page, expected = html_and_main_text(MISLEADING[name])
+    assert main_text(page, model) == expected
+
+
+def test_sites_whose_layouts_were_not_trained_on(spark, model):
+    pages, texts = zip(*map(html_and_main_text, WHOLE_SITES.values()))
+    found, wanted = ([set(filter(None, text.split("\n\n"))) for text in side] for side in (extracted(spark, model, pages), texts))
+    right = sum(len(one & other) for one, other in zip(found, wanted))
+    assert right >= 0.95 * sum(map(len, wanted)) and right >= 0.95 * sum(map(len, found))
+
+
 def test_held_out_layouts(spark, model):
     pages, texts = zip(*made_up_pages(300, seed=1))
     assert np.mean([found == text for found, text in zip(extracted(spark, model, pages), texts)]) > 0.97
@@ -146,5 +183,5 @@ def test_odd_rows(spark, model):
 
 def test_empty_tables(spark):
     nothing = frame(spark, [], html="string", main_text="string")
-    assert extract_main_text(nothing, train_extractor(starter_pages(nothing, made_up=20))).collect() == []
+    assert extract_main_text(nothing, train_extractor(starter_pages(spark, 20))).collect() == []
     assert extracted(spark, train_extractor(nothing), [f"<p>{STORY}"]) == [""]
