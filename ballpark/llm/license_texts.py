@@ -1,4 +1,11 @@
-"""The usual wordings of common licences by SPDX id: one-line notices, titles, file headers and short full texts."""
+"""How licences are worded: notices, titles, file headers and whole texts by SPDX id, and the words that set terms.
+
+The long texts lie in ``license_data`` as their stewards publish them.
+"""
+
+from importlib import resources
+
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}
 as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version.
@@ -34,9 +41,9 @@ THIS SOFTWARE."""
 
 _BSD_TEXT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
 that the following conditions are met:
-1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+Redistributions of source code must retain the above copyright notice, this list of conditions and the following
 disclaimer.
-2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution.{}
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
 INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
@@ -47,28 +54,18 @@ WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWIS
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
 _BSD_THIRD_CLAUSE = """
-3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
 derived from this software without specific prior written permission."""
 
-# What each licence is called in a notice.
-_NAMES = {
-    "AGPL-3.0": ["GNU Affero General Public License version 3"],
-    "Apache-2.0": ["Apache License Version 2.0"],
-    "BSD-2-Clause": ["BSD 2-Clause License"],
-    "BSD-3-Clause": ["BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC0-1.0": ["CC0 1.0 Universal"],
-    "GPL-2.0": ["GNU General Public License version 2"],
-    "GPL-3.0": ["GNU General Public License version 3"],
-    "ISC": ["ISC License"],
-    "LGPL-2.1": ["GNU Lesser General Public License version 2.1"],
-    "LGPL-3.0": ["GNU Lesser General Public License version 3"],
-    "MIT": ["MIT License"],
-    "MPL-2.0": ["Mozilla Public License Version 2.0"],
-}
+# The licences that a notice may name.
+_NAMED = """AGPL-3.0 Apache-1.1 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 BUSL-1.1 CC0-1.0 EPL-1.0
+EPL-2.0 GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 MIT MIT-0 MPL-1.1 MPL-2.0 SSPL-1.0
+Unlicense Zlib""".split() + [
+    f"CC-BY{use}{changes}-{version}"
+    for use in ("", "-NC")
+    for changes in ("", "-ND", "-SA")
+    for version in ("2.0", "2.5", "3.0", "4.0")
+]
 
 # How the long licence texts begin.
 _TITLES = {
@@ -80,26 +77,78 @@ _TITLES = {
     "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
 }
 
-TEMPLATES = (
+WORDINGS = (
     *_TITLES.items(),
-    *((spdx, f"Licensed under the {name}") for spdx, names in _NAMES.items() for name in names),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
+    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMED),
     ("AGPL-3.0", _GNU_HEADER.format("Affero General Public License", "3")),
     ("Apache-2.0", _APACHE_HEADER),
     ("BSD-2-Clause", _BSD_TEXT.format("")),
     ("BSD-3-Clause", _BSD_TEXT.format(_BSD_THIRD_CLAUSE)),
+    ("GPL-1.0", _GNU_HEADER.format("General Public License", "1")),
     ("GPL-2.0", _GNU_HEADER.format("General Public License", "2")),
     ("GPL-3.0", _GNU_HEADER.format("General Public License", "3")),
     ("ISC", _ISC_TEXT),
+    ("LGPL-2.0", _GNU_HEADER.format("Library General Public License", "2")),
     ("LGPL-2.1", _GNU_HEADER.format("Lesser General Public License", "2.1")),
     ("LGPL-3.0", _GNU_HEADER.format("Lesser General Public License", "3")),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    (RIGHTS_RESERVED, "All rights reserved."),
     ("MIT", _MIT_TEXT),
     ("MPL-2.0", _MOZILLA_HEADER),
 )
 
-# Words with which any notice may begin, and which say nothing about its licence.
-FILLER_WORDS = (
-    "a an and are available code distributed file is licensed of project published released software terms the this "
-    "to under work"
-).split()
+WHOLE_TEXTS = sorted(
+    (file.name.removesuffix(".txt"), file.read_text("utf-8"))
+    for file in resources.files(__package__).joinpath("license_data").iterdir()
+)
+
+TEMPLATES = (*WORDINGS, *WHOLE_TEXTS)
+
+# Patterns in lower-cased text and what replaces them, in this order. The first is a copyright's year and holder.
+SPELLINGS = {
+    r"(?m)(copyright *+(\(c\)|©)|(copyright|\(c\)|©) *+\d{4}).*?"
+    r"(?=all rights|licen[cs]ed|released|distributed|\b\w++ licen[cs]e\b|\.\s|$)": " ",
+    "licence": "license",
+    r"(lesser|library)\W++general\W++public\W++license": "lgpl license",
+    r"affero\W++general\W++public\W++license": "agpl license",
+    r"general\W++public\W++license": "gpl license",
+    r"free\W++documentation\W++license": "gfdl license",
+    r"mozilla\W++public\W++license": "mpl license",
+    r"eclipse\W++public\W++license": "epl license",
+    r"server\W++side\W++public\W++license": "sspl license",
+    r"business\W++source\W++license": "busl license",
+    r"creative\W++commons": "cc",
+    r"\bcc\W++attribution|\battribution(?=-(non|no|share))": "cc by",
+    r"\bnon\W*+commercial\b": "nc",
+    r"\bno\W*+deriv(s|atives|ative\W++works)\b": "nd",
+    r"\bshare\W*+alike\b": "sa",
+    r"(?<=pl|\W)v\.? ?(?=\d)": " ",
+    r"(?<=\d)\.0\b": "",
+}
+
+# Words with which any notice may be put, and which say nothing about its licence.
+FILLER_WORDS = """a an and are available code distributed file found gnu identifier in international is later licensed
+of only or program project published released software source spdx terms the this to under universal unported version
+work""".split()
+
+# Terms that narrow a licence, or tell of another. A passage with one never matches a template without it.
+RESTRICTING_TERMS = """advertising agpl busl commercial commons confidential endorse epl evil gfdl gpl lgpl mpl nc nd
+not prohibited proprietary remotely sa sspl""".split()
+
+# A sentence that forbids some use; one that sets terms of any kind; one that refers to a licence file.
+RESTRICTION = (
+    r"(?i)(?<! and | or )non-?commercial (use|purpose)|\bnot?\b.{0,40} commercial (use|purpose)"
+    r"|commercial use.{0,20}(not|prohibited)|proprietary and confidential|confidential and proprietary|commons clause"
+)
+STATEMENT = (
+    rf"{RESTRICTION}|spdx-license-identifier|\blicen[cs]ed\W*+(under|to|for|as|only|$)|\A\W*+licen[cs]e\W?+:"
+    r"|\b(under|subject to|governed by)\b.{0,80}\blicen[cs]e|under the terms of|hereby granted|redistribution and use"
+    r"|\b(public|source|mit|bsd|apache|commercial|proprietary)\b.{0,12}\blicen[cs]e|\b[al]?gpl(\b|v\d)"
+    r"|creative commons|\bcc[ -]?(by|0)\b|attribution-(non|no|share)"
+)
+POINTER = r"\b(LICEN[CS]E|COPYING)\b|(?i:\blicen[cs]e(\.\w+| file))"
+
+# Words of which every statement has one. Text without any is not looked at further.
+CUE = (
+    r"(?i)(?=[acghlprt])(licen[cs]|rights reserved|hereby granted|redistribution and use|com(mons|mercial)|proprietary"
+    r"|terms of|gpl|attribution-|\bcc[ -]?(by|0)\b)"
+)

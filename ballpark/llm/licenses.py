@@ -1,44 +1,61 @@
 """The licence of every file: from its own notice, or else from the nearest licence file above it. All in Spark SQL."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.errors import InvalidOptions
-from ballpark.llm.license_texts import FILLER_WORDS, TEMPLATES
+from ballpark.llm import license_texts as wording
 from ballpark.operators.joins import Lookup
 from ballpark.sources.scratch import checkpoint, staging
 
 UNRECOGNIZED = "NOASSERTION"
-CUE = r"(?i)licen[cs]|rights reserved|hereby granted|redistribution and use|creative commons|\bcc[ -]?(by|0)\b"
 
+# Stands for the licence of a notice that only refers to a licence file.
+_ELSEWHERE = ""
 _MOST_TEMPLATE_CHARACTERS = 10_000_000
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)?)?(\.(txt|md|rst|lesser))?$"
-_COMMENT_BLOCK = r"(?m)/\*(?:[^*]++|\*(?!/))*+|(?:^[ \t]*+(?:#|//|--|;|%).*+\R?)++"
-_EMPTY_LINE = r"\n[ \t\r]*\n"
+_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)?)?(\.(txt|md|rst|lesser|lib))?$"
+_CHARACTERS_PER_CUE = 1000
 _TERM = r"\p{L}++|\d++(?:\.\d++)?+"
 
+# Each line or sentence gets this mark and its number at its end, so that every passage knows where it lies.
+_MARK = "\x00"
+_SENTENCE_END = r"(?<=\S)(?=[ \t]*+\R)|(?<=\S\S\.)(?= ++\p{Lu})"
+_COMMENT_BLOCK = r"(?m)/\*(?:[^*]++|\*(?!/))*+.*+|(?:^[ \t]*+(?:#|//|--|;|%).*+\R?)++"
+_EMPTY_LINE = r"\n[ \t\r]*+\n"
+_RULE = rf"\n[ \t]*+[-=]{{4,}}+{_MARK}\d++"
+
+_TAG = "SPDX-License-Identifier:"
+_NEXT_IN_TAG = rf"({_TAG}|\G(?!^))[ (]*+([\w.+-]++)(?: WITH [\w.-]++)?+\)*+ (?:OR|AND|or|and) "
+_EXCEPTION_IN_TAG = rf"({_TAG}[ (]*+[\w.+-]++) WITH [\w.-]++"
+
 
 def scan_licenses(
     files: DataFrame,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    templates: Sequence[tuple[str, str]] = wording.TEMPLATES,
     min_cosine: float = 0.8,
     keep: Sequence[str] = (),
-    cue: str = CUE,
+    cue: str = wording.CUE,
 ) -> DataFrame:
     """For each row of ``path`` and ``text``: the ``keep`` columns, ``path``, ``license``, ``origin`` and ``cosine``.
 
-    Every line, paragraph and comment block of the whole text that matches ``cue`` is compared with the
-    ``templates``, pairs of a licence's id and one of its wordings; so is all of a licence file. Of a file's passages
-    that reach ``min_cosine`` the one that matches the most template text decides, and a tie goes to the greater id.
-    ``other_licenses`` names, joined by commas, those that a file bundles with it, and is null if there are none. As
-    licences mention each other, a passage within or around a stronger one does not count.
+    Every sentence, paragraph and comment block that matches ``cue``, in a text of any length, is compared with the
+    ``templates``, pairs of a licence's id and one of its wordings. So is the whole of a licence file, or of a text that
+    reads like one. A passage matches the closest template that reaches ``min_cosine``, provided that it has that
+    licence's name and version where the template does, and no restriction that the template lacks. A sentence that
+    states terms but lies in no match is ``NOASSERTION``; so an explicit notice is never overridden by inheritance.
+
+    An unknown restriction decides, else an SPDX tag, else what the file states first; "all rights reserved" counts only
+    if it stands alone. ``other_licenses`` names all else that the file states, joined by commas. So a file is under one
+    licence alone only where that is null. As licences mention each other, a passage within a closer match is ignored.
 
     ``origin`` is ``header`` or ``license_file`` for a file's own licence, ``inherited`` for that of the nearest folder
-    with a licence file, whose path is ``license_path``, and otherwise ``none`` with a null licence. A licence file that
-    matches nothing gives ``NOASSERTION``, which is inherited too. A null text holds no notice, a null path has no
-    folder, repeated rows stay repeated, and other columns are ignored.
+    with a licence file, whose path is ``license_path``, and otherwise ``none`` with a null licence. Of several licence
+    files the shortest name leads, then the first; the rest go to ``other_licenses``. One that matches nothing gives
+    ``NOASSERTION``, which is inherited too. A null text holds no notice, a null path has no folder, repeated rows stay
+    repeated and an empty table stays empty. Other columns are ignored, as is a ``keep`` column named like an output.
     """
     if not 0 < sum(len(text) for _, text in templates) <= _MOST_TEMPLATE_CHARACTERS:
         raise InvalidOptions(f"The templates are broadcast and must have 1 to {_MOST_TEMPLATE_CHARACTERS} characters")
@@ -62,103 +79,157 @@ def scan_licenses(
 
 def _notices(files: DataFrame, keep: Sequence[str], cue: str) -> DataFrame:
     """Each file's ``folder`` and its ``passages`` that could state a licence, which ``notice`` names by their hash."""
+
+    def cued(stretches: Column | str) -> Column:
+        return F.filter(stretches, lambda stretch: stretch.rlike(cue))
+
     text, is_license_file = F.col("text"), F.col("path").rlike(_LICENSE_FILE).eqNullSafe(True)
-    stretches = F.concat(
-        F.split(text, r"\R"),
-        F.when(text.rlike(_EMPTY_LINE), F.split(text, _EMPTY_LINE)).otherwise(F.array()),
-        F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0),
-    )
-    cued = F.when(text.rlike(cue), F.filter(stretches, lambda stretch: stretch.rlike(cue))).otherwise(F.array())
+    one_per_tag = F.regexp_replace(F.regexp_replace(text, _NEXT_IN_TAG, f"$1 $2\n{_TAG}"), _EXCEPTION_IN_TAG, "$1")
+    sentences = F.transform(F.split(one_per_tag, _SENTENCE_END), lambda piece, n: F.concat(piece, F.lit(_MARK), n))
     rooted = F.regexp_replace(F.concat(F.lit("/"), "path"), r"/(\.?/)++", "/")
-    return files.select(
-        F.struct(*keep, "path").alias("file"),
-        is_license_file.alias("is_license_file"),
-        F.regexp_extract(rooted, r"(?s).*/", 0).alias("folder"),
-        F.array_compact(F.array_union(cued, F.array(F.when(is_license_file, text)))).alias("passages"),
-    ).selectExpr("*", "IF(size(passages) > 0, unhex(md5(to_json(passages))), NULL) AS notice")
+
+    is_legal = F.col("is_license_file") | (F.size("cued") >= F.greatest(F.lit(2), F.length(text) / _CHARACTERS_PER_CUE))
+    larger = cued(F.concat(F.split(text, _EMPTY_LINE), F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)))
+    largest = F.when(is_legal, F.array_append(cued(F.split(text, _RULE)), text)).otherwise(F.array())
+    return (
+        files.select(
+            F.struct(*keep, "path").alias("file"),
+            is_license_file.alias("is_license_file"),
+            F.regexp_extract(rooted, r"(?s).*/", 0).alias("folder"),
+            F.when(is_license_file | text.rlike(cue), sentences).alias("sentences"),
+        )
+        .select("*", F.array_join("sentences", "").alias("text"), cued("sentences").alias("cued"))
+        .select("file", "is_license_file", "folder", F.array_distinct(F.concat("cued", larger, largest)).alias("passages"))
+        .selectExpr("*", "IF(size(passages) > 0, unhex(md5(is_license_file || to_json(passages))), NULL) AS notice")
+    )
 
 
 def _declared_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
     """Add the licence that each file states itself. Many files share a notice, so each distinct one is scored once."""
     with_notice, others = files.where("notice IS NOT NULL"), files.where("notice IS NULL")
-    notices = with_notice.selectExpr("notice", "explode(passages) AS passage").distinct()
-    passages = notices.repartition("notice").selectExpr("notice", "xxhash64(passage) AS number", "passage")
+    places = F.regexp_extract_all("passage", F.lit(rf"{_MARK}(\d++)")).try_cast("array<int>")
+    passages = (
+        with_notice.selectExpr("notice", "is_license_file", "posexplode(passages) AS (number, passage)")
+        .distinct()
+        .repartition("notice")
+        .withColumns({"first": F.array_min(places), "last": F.array_max(places)})
+        .withColumn("passage", F.regexp_replace("passage", rf"{_MARK}\d++", ""))
+    )
+    claims = passages.join(_matches(passages, templates, min_cosine).hint("merge"), ["notice", "number"], "left")
+    stated = f"coalesce(nullif(license, '{_ELSEWHERE}'), IF(is_license_file, '{UNRECOGNIZED}', NULL))"
     return (
-        Lookup.of(_verdicts(_matches(passages, templates, min_cosine).join(passages, ["notice", "number"])))
+        Lookup.of(_verdicts(claims))
         .join_to(with_notice.drop("passages"), ["notice"], "left")
         .unionByName(others.drop("passages"), allowMissingColumns=True)
-        .withColumn("license", F.expr(f"coalesce(license, IF(is_license_file, '{UNRECOGNIZED}', NULL))"))
+        .withColumn("license", F.expr(stated))
     )
 
 
-def _term_frequencies(rows: DataFrame, text: str) -> DataFrame:
-    """The other columns with each ``term`` of the text and its damped count ``tf``. Version 2.0 is the same as 2."""
-    plain = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"(?<=\d)\.0\b", "")
-    keys = [name for name in rows.columns if name != text]
+def _terms(text: str) -> Column:
+    """The words and numbers of a text, without holders and years, and with each licence's names spelt one way."""
+    plain = reduce(lambda done, rule: F.regexp_replace(done, *rule), wording.SPELLINGS.items(), F.lower(text))
+    return F.regexp_extract_all(plain, F.lit(_TERM), 0)
+
+
+def _term_frequencies(rows: DataFrame, text: str, *keys: str) -> DataFrame:
+    """The keys with each ``term`` of the text and its damped count ``tf``."""
     return (
-        rows.select(*keys, F.explode(F.regexp_extract_all(plain, F.lit(_TERM), 0)).alias("term"))
-        .where(~F.col("term").isin(FILLER_WORDS))
+        rows.select(*keys, F.explode(_terms(text)).alias("term"))
+        .where(~F.col("term").isin(wording.FILLER_WORDS))
         .groupBy(*keys, "term")
         .agg(F.expr("1 + ln(count(*)) AS tf"))
     )
 
 
 def _matches(passages: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
-    """The ``license``, ``cosine`` and ``evidence`` of the closest template, for each passage close enough to one.
+    """The ``license`` and ``cosine`` of the closest template that fits, for each passage that has one.
 
     Vectors are sparse, a row per term, so only templates that share a term with a passage are met. A term weighs more
-    the fewer licences use it, and one that none uses weighs most, which keeps other prose from matching.
+    the fewer licences use it, and one that none uses weighs most, which keeps other prose from matching. A tie goes to
+    the greater id.
     """
     listed = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in templates))
     wordings = passages.sparkSession.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "wording"))
-    counts = _term_frequencies(wordings.select("template", "wording.*"), "text")
+    counts = checkpoint(
+        _term_frequencies(wordings.select("template", "wording.*"), "text", "template", "license")
+        .withColumn("is_name", F.array_contains(_terms("license"), F.col("term")))
+    )
     rarity = f"1 + ln({len(dict(templates)) + 1} / (1 + {{}}))".format
     rarities = counts.groupBy("term").agg(F.expr(f"{rarity('count(DISTINCT license)')} AS idf"))
     vectors = counts.join(F.broadcast(rarities), "term").selectExpr(
-        "template",
-        "license",
-        "term",
-        "tf * idf AS template_weight",
-        "sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY template)) AS template_norm",
+        "* EXCEPT (tf, idf)",
+        "tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY template)) AS template_weight",
+        "count_if(is_name) OVER (PARTITION BY template) AS names",
     )
     return (
-        _term_frequencies(passages, "passage")
+        _term_frequencies(passages, "passage", "notice", "number")
         .join(F.broadcast(rarities), "term", "left")
         .selectExpr("notice", "number", "term", f"tf * coalesce(idf, {rarity(0)}) AS weight")
-        .selectExpr("*", "sqrt(sum(weight * weight) OVER (PARTITION BY notice, number)) AS norm")
+        .withColumn("restricts", F.col("term").isin(wording.RESTRICTING_TERMS))
+        .selectExpr(
+            "*",
+            "sqrt(sum(weight * weight) OVER (PARTITION BY notice, number)) AS norm",
+            "count_if(restricts) OVER (PARTITION BY notice, number) AS restrictions",
+        )
         .join(F.broadcast(vectors), "term")
         .groupBy("notice", "number", "template", "license")
         .agg(
-            F.expr("round(sum(weight * template_weight / norm / template_norm), 9) AS cosine"),
-            F.expr("round(sum(weight * template_weight / norm), 6) AS evidence"),
+            F.expr("round(sum(weight / norm * template_weight), 9) AS cosine"),
+            F.expr("count_if(is_name) = max(names) AND count_if(restricts) = max(restrictions) AS fits"),
         )
-        .where(F.col("cosine") >= min_cosine)
+        .where(F.col("fits") & (F.col("cosine") >= min_cosine))
         .groupBy("notice", "number")
-        .agg(F.expr("max(struct(cosine, evidence, license)) AS closest"))
+        .agg(F.expr("max(struct(cosine, license)) AS closest"))
         .select("notice", "number", "closest.*")
     )
 
 
-def _verdicts(matches: DataFrame) -> DataFrame:
-    """Each notice's strongest match and its ``other_licenses``. Only one passage per licence is gathered."""
-    overlaps = "contains(stronger.passage, own.passage) OR contains(own.passage, stronger.passage)"
-    apart = f"filter(found, (own, place) -> place > 0 AND NOT exists(slice(found, 1, place), stronger -> {overlaps}))"
+def _verdicts(claims: DataFrame) -> DataFrame:
+    """Each notice's leading licence and its ``other_licenses``. Only one claim per licence is gathered."""
+    passage, name = F.col("passage"), F.col("license")
+    unmatched = (
+        F.when(F.col("first") != F.col("last"), None)
+        .when(passage.rlike(wording.STATEMENT), UNRECOGNIZED)
+        .when(passage.rlike("(?i)all rights reserved"), wording.RIGHTS_RESERVED)
+        .when(passage.rlike(wording.POINTER), _ELSEWHERE)
+        .when(F.col("is_license_file"), UNRECOGNIZED)
+    )
+    is_tag, is_weak = passage.contains(_TAG), name.isin(_ELSEWHERE, wording.RIGHTS_RESERVED)
+    urgency = (
+        F.when((name == UNRECOGNIZED) & passage.rlike(wording.RESTRICTION), 0)
+        .when(is_tag, 1)
+        .when(name == wording.RIGHTS_RESERVED, 3)
+        .otherwise(2)
+    )
+    around = """max(IF(cosine IS NULL OR claim.is_weak, NULL, struct(last, cosine))) OVER (
+        PARTITION BY notice ORDER BY first, last DESC, cosine DESC, number
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS around"""
+    claim = F.struct(is_weak.alias("is_weak"), urgency, "first", -F.coalesce("cosine", F.lit(0)), name, "cosine")
+    others = "sort_array(filter(found, (claim, place) -> place > 0 AND NOT claim.is_weak).license)"
     return (
-        matches.groupBy("notice", "license")
-        .agg(F.expr("max(struct(evidence, cosine, license, passage)) AS best"))
+        claims.withColumn("license", F.coalesce(name, unmatched))
+        .where(name.isNotNull())
+        .select("notice", "number", "first", "last", "cosine", is_tag.alias("is_tag"), claim.alias("claim"))
+        .selectExpr("*", around)
+        .where("is_tag OR (around.last >= last AND around.cosine >= coalesce(cosine, 0)) IS NOT TRUE")
+        .groupBy("notice", "claim.license")
+        .agg(F.expr("min(claim) AS claim"))
         .groupBy("notice")
-        .agg(F.expr("sort_array(collect_list(best), false) AS found"))
-        .selectExpr("notice", "found[0] AS best", f"array_join(sort_array({apart}.license), ',') AS others")
-        .selectExpr("notice", "best.evidence", "best.cosine", "best.license", "nullif(others, '') AS other_licenses")
+        .agg(F.expr("sort_array(collect_list(claim)) AS found"))
+        .selectExpr("notice", "found[0] AS best", f"nullif(array_join({others}, ','), '') AS other_licenses")
+        .select("notice", "best.cosine", "best.license", "other_licenses")
     )
 
 
 def _nearest_licenses(folders: DataFrame, license_files: DataFrame) -> DataFrame:
-    """For each folder, the best-matched licence file of the deepest folder on its path that has one."""
+    """For each folder, what the licence files say in the deepest folder on its path that has any."""
+    leading = "min(struct(length(file.path), file.path AS license_path, license, cosine)) AS best"
+    others = "nullif(array_join(sort_array(array_remove(stated, best.license)), ','), '') AS other_licenses"
     licensed = (
-        license_files.groupBy(F.col("folder").alias("ancestor"))
-        .agg(F.expr("max(struct(evidence, license, cosine, file.path AS license_path, other_licenses)) AS best"))
-        .select("ancestor", "best.*")
+        license_files.selectExpr("*", "explode(split(concat_ws(',', license, other_licenses), ',')) AS stated")
+        .groupBy(F.col("folder").alias("ancestor"))
+        .agg(F.expr(leading), F.expr("collect_set(stated) AS stated"))
+        .selectExpr("ancestor", "best.license", "best.cosine", "best.license_path", others)
     )
     ancestors = "transform(sequence(1, regexp_count(folder, '/')), depth -> substring_index(folder, '/', depth) || '/')"
     return (
