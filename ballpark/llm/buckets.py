@@ -20,13 +20,17 @@ _TILE = ("leader", "low", "high")
 _TILES_PER_BATCH = 64
 
 
-def neighborhoods(items: DataFrame, block_weight: int) -> tuple[DataFrame, bool]:
-    """Group items, given as ``id``, ``weight`` and ``keys`` (one per hash table), by the leaders of their buckets.
+def table_entries(items: DataFrame) -> DataFrame:
+    """From items given as ``id``, ``weight`` and ``keys``, one per hash table: a row for each ``table`` and ``key``."""
+    return items.selectExpr("id", "weight", "posexplode(keys) AS (table, key)")
+
+
+def neighborhoods(entries: DataFrame, block_weight: int) -> tuple[DataFrame, bool]:
+    """Group items, given by their ``table_entries``, by the leaders of their buckets.
 
     Gives a row for each member: ``leader``, ``id``, ``weight``, the ``tables`` in which it follows that leader, and
     the neighborhood's number of ``blocks``. Also tells whether any neighborhood is crowded, that is, has several.
     """
-    entries = items.selectExpr("id", "weight", "posexplode(keys) AS (table, key)")
     leaders = (
         entries.groupBy("key")
         .agg(F.expr("min(id) AS leader"), F.expr("max(id) AS last"))
@@ -37,7 +41,7 @@ def neighborhoods(items: DataFrame, block_weight: int) -> tuple[DataFrame, bool]
         Lookup.of(leaders)
         .join_to_few(entries, ["key"])
         .groupBy("leader", "id")
-        .agg(F.expr("max(weight) AS weight"), F.expr("collect_set(smallint(table)) AS tables"))
+        .agg(F.expr("max(weight) AS weight"), F.expr("collect_set(table) AS tables"))
     )
     crowded = Lookup.of(
         members.groupBy("leader").agg(F.expr(f"int(ceil(sum(weight) / {block_weight})) AS blocks")).where("blocks > 1")
@@ -53,14 +57,13 @@ def own_tiles(members: DataFrame) -> DataFrame:
     return members.selectExpr("*", block).selectExpr("*", "low AS high", "true AS is_low", "true AS is_high")
 
 
-def crossing_tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles that hold each pair of a neighborhood once, except the pairs within its heaviest ``clan``.
+def clan_shares(members: DataFrame, block_weight: int) -> DataFrame:
+    """Each neighborhood with outsiders: its heaviest ``clan``, and the blocks that this and all the others fill.
 
-    A clan is a set of members that need not be compared with each other; members without one have null. So a crowd
-    of near copies costs work in proportion to its size, times the number of blocks that its outsiders fill.
+    A clan is a set of members that need not be compared with each other; members without one have null.
     """
     heaviest = "max(IF(clan IS NULL, NULL, struct(weight, clan)))"
-    shares = (
+    return (
         members.groupBy("leader", "clan")
         .agg(F.expr("sum(weight) AS weight"))
         .groupBy("leader")
@@ -73,11 +76,18 @@ def crossing_tiles(members: DataFrame, block_weight: int) -> DataFrame:
         )
         .where("outer_blocks > 0")
     )
+
+
+def crossing_tiles(members: DataFrame, block_weight: int) -> DataFrame:
+    """Tiles that hold each pair of a neighborhood once, except the pairs within its heaviest ``clan``.
+
+    So a crowd of near copies costs work in proportion to its size, times the number of blocks that its outsiders fill.
+    """
     # The outsiders' blocks are numbered first, so the lower block of every tile is one of theirs.
     block = "IF(clan = main_clan, outer_blocks + pmod(hash(id), inner_blocks), pmod(hash(id), outer_blocks)) AS block"
     partner = "explode(sequence(0, outer_blocks + IF(block < outer_blocks, inner_blocks, 0) - 1)) AS partner"
     return (
-        Lookup.of(shares)
+        Lookup.of(clan_shares(members, block_weight))
         .join_to(members, ["leader"])
         .selectExpr("*", block)
         .selectExpr("*", partner)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -12,20 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.errors import InvalidOptions
+from ballpark.functions.hashing import uniform
 from ballpark.llm.arrays import flattened, list_array, table_keys
-from ballpark.llm.buckets import compare_tiles, crossing_tiles, neighborhoods, own_tiles
+from ballpark.llm.buckets import compare_tiles, crossing_tiles, neighborhoods, own_tiles, table_entries
 from ballpark.llm.components import connected_components, unite
 from ballpark.operators.joins import Lookup
 from ballpark.operators.ranking import first_per_key
 from ballpark.sources.scratch import checkpoint, staging
 
-# A cell of the grid is this many times as wide as the greatest distance between linked unit vectors.
-_CELL_IN_RADII = 4
-# On average a vector meets an unrelated one in one of this many tables.
-_TABLES_PER_STRANGER = 64
+# The widths of a cell that are tried, as multiples of the greatest distance between linked unit vectors.
+_CELLS_IN_RADII = (2, 2.5, 3, 4, 5, 6)
+_MOST_PROJECTIONS = 96
+# Costs, compared with an entry in a table: of a projection, and of meeting a stranger, which ships a whole vector.
+_PROJECTION_COST, _STRANGER_COST = 0.02, 16
+_MEASURED_PAIRS, _PAIRS_PER_LANE = 50_000, 500
 _VALUES_AT_ONCE = 1 << 21
 _USABLE = """label IS NOT NULL AND exists(vector, x -> x <> 0)
              AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"""
+_LARGEST_COMPONENT = "double(greatest(array_max(vector), -array_min(vector))) AS top"
 
 
 @dataclass(frozen=True)
@@ -38,14 +44,25 @@ class ProjectionHash:
     _lines: dict = field(default_factory=dict, repr=False)
 
     @classmethod
-    def tuned(cls, threshold: float, recall: float, group_size: int) -> ProjectionHash:
-        """Enough projections to keep a group's unrelated vectors apart, and then enough tables for the recall."""
-        radius = max(math.sqrt(2 - 2 * threshold), 0.01)
-        cell = _CELL_IN_RADII * radius
-        unrelated = _same_cell(math.sqrt(2), cell)
-        projections = math.ceil(math.log(_TABLES_PER_STRANGER * max(group_size, 1), 1 / unrelated))
-        tables = math.ceil(math.log1p(-recall) / math.log1p(-(_same_cell(radius, cell) ** projections)))
-        return cls(cell, projections, tables)
+    def tuned(cls, threshold: float, recall: float, strangers: Mapping[float, float]) -> ProjectionHash:
+        """The cheapest hash that reaches the recall. ``strangers`` says how many others a vector has at each cosine."""
+
+        def with_enough_tables(cell: float, projections: int) -> ProjectionHash:
+            tables = math.log1p(-recall) / math.log1p(-(_same_cell(radius, cell) ** projections))
+            return cls(cell, projections, math.ceil(tables))
+
+        def cost(hashing: ProjectionHash) -> float:
+            entries = hashing.tables * (1 + _PROJECTION_COST * hashing.projections)
+            return entries + _STRANGER_COST * hashing.meetings(strangers)
+
+        radius = _distance(threshold)
+        grids = product((radius * width for width in _CELLS_IN_RADII), range(1, _MOST_PROJECTIONS + 1))
+        return min(starmap(with_enough_tables, grids), key=cost)
+
+    def meetings(self, strangers: Mapping[float, float]) -> float:
+        """How often a vector is expected to share a bucket with one of its strangers, over all tables."""
+        chances = (_same_cell(_distance(cosine), self.cell) ** self.projections for cosine in strangers)
+        return self.tables * sum(count * chance for count, chance in zip(strangers.values(), chances))
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         """Each vector's bucket in each table.
@@ -74,7 +91,7 @@ def embedding_groups(
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or has a null or non-finite
     component. Vectors of different sizes never link. Of rows that share an id, the first by label and embedding
-    counts. A row without an id links with nothing and is kept. Other columns are ignored.
+    counts. A row without an id links with nothing and is kept. Other columns are ignored; an empty table stays empty.
     """
     if not (0.7 <= threshold <= 1 and 0 < recall < 1):
         raise InvalidOptions("The cosine threshold must lie in [0.7, 1] and the recall in (0, 1)")
@@ -96,6 +113,28 @@ def embedding_groups(
         )
 
 
+def measure_strangers(vectors: DataFrame, threshold: float) -> dict[float, float]:
+    """For each cosine below the threshold, to two places: how many of its own ``scope`` the average ``vector`` has there.
+
+    Real embeddings often share a direction, so unrelated ones cannot be taken to be orthogonal. About 50,000 random
+    pairs are measured. They only steer the cost of the search; its recall does not depend on them.
+    """
+    sizes = Lookup.of(vectors.groupBy("scope").count(), total="coalesce(sum(count), 1)")
+    rate = min(_MEASURED_PAIRS / sizes.measures["total"], 1.0)
+    lane = f"pmod(hash(id), ceil(count * {rate}D / {_PAIRS_PER_LANE}))"
+    counted = (
+        sizes.join_to(vectors.where(f"{uniform('id')} < {rate}D"), ["scope"])
+        .selectExpr("*", _LARGEST_COMPONENT)
+        .selectExpr("id", "scope", "count", "transform(vector, x -> x / top) AS vector")
+        .selectExpr("*", f"lead(vector) OVER (PARTITION BY scope, {lane} ORDER BY xxhash64(1, id)) AS other")
+        .selectExpr("count", f"{_cosine('vector', 'other')} AS cosine")
+        .groupBy(F.expr(f"IF(cosine < {threshold}D, round(cosine, 2), NULL) AS cosine"))
+        .agg(F.expr("sum(count - 1)"))
+        .collect()
+    )
+    return {cosine: others / (rate * sizes.measures["total"]) for cosine, others in counted if cosine is not None}
+
+
 def _linked(vectors: DataFrame, threshold: float, recall: float, block_values: int) -> DataFrame:
     """The ``links`` and ``component`` of each ``digest`` whose vector has any link."""
     # Identical vectors are searched for once, and count as many times as they occur.
@@ -104,8 +143,8 @@ def _linked(vectors: DataFrame, threshold: float, recall: float, block_values: i
             F.expr("min(id) AS id"), F.expr("count(*) AS copies"), F.expr("first(vector) AS vector")
         )
     )
-    largest = distinct.groupBy("scope").count().selectExpr("coalesce(max(count), 0)").first()[0]
-    found = _links_between(distinct, ProjectionHash.tuned(threshold, recall, largest), threshold, block_values)
+    hashing = ProjectionHash.tuned(threshold, recall, measure_strangers(distinct, threshold))
+    found = _links_between(distinct, hashing, threshold, block_values)
     return (
         distinct.select("id", "digest", "copies")
         .join(found.groupBy("id").agg(F.expr("sum(links) AS links")), "id", "left")
@@ -129,7 +168,7 @@ def _links_between(distinct: DataFrame, hashing: ProjectionHash, threshold: floa
 
     keys = F.arrow_udf(bucket_keys, "array<long>")("vector", "scope").alias("keys")
     weight = F.expr("least(greatest(size(vector), 64), 256) AS weight")
-    members, crowded = neighborhoods(distinct.select("id", weight, keys), block_values)
+    members, crowded = neighborhoods(table_entries(distinct.select("id", weight, keys)), block_values)
     payload = distinct.select("id", "copies", "vector")
     tiles = own_tiles(members.where("blocks = 1"))
     cores = distinct.sparkSession.createDataFrame([], "id long, links long, clan long").limit(0)
@@ -153,7 +192,7 @@ def _cores(crowds: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame
     homes = crowds.groupBy("id").agg(F.expr("min_by(leader, struct(-blocks, leader)) AS home"))
     placed = checkpoint(
         homes.join(vectors, "id")
-        .selectExpr("*", "double(greatest(array_max(vector), -array_min(vector))) AS top")
+        .selectExpr("*", _LARGEST_COMPONENT)
         .selectExpr("id", "home", "copies", "transform(vector, x -> x / top) AS vector")
     )
     means = (
@@ -163,11 +202,10 @@ def _cores(crowds: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame
         .groupBy("home")
         .agg(F.expr("sort_array(collect_list(struct(axis, x))).x AS mean"))
     )
-    dot = "aggregate(zip_with({}, {}, (a, b) -> a * b), 0D, (total, x) -> total + x)".format
     least = math.sqrt((1 + threshold) / 2) + 1e-9
     core = checkpoint(
         placed.join(checkpoint(means).hint("merge"), "home")
-        .where(f"{dot('vector', 'mean')} > {least}D * sqrt({dot('vector', 'vector')} * {dot('mean', 'mean')})")
+        .where(f"{_cosine('vector', 'mean')} > {least}D")
         .select("id", "home", "copies")
     )
     sizes = core.groupBy("home").agg(F.expr("sum(copies) AS total"), F.expr("min(id) AS clan"))
@@ -206,6 +244,15 @@ def _first_common_table(keys: np.ndarray, left: np.ndarray, right: np.ndarray) -
     return np.concatenate(firsts)
 
 
+def _cosine(one: str, other: str) -> str:
+    dot = "aggregate(zip_with({}, {}, (a, b) -> a * b), 0D, (total, x) -> total + x)".format
+    return f"try_divide({dot(one, other)}, sqrt({dot(one, one)} * {dot(other, other)}))"
+
+
+def _distance(cosine: float) -> float:
+    return max(math.sqrt(2 - 2 * cosine), 0.01)
+
+
 def _units(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

@@ -25,15 +25,19 @@ from ballpark.llm.arrays import (
     table_keys,
     use_small_batches,
 )
-from ballpark.llm.buckets import compare_tiles, crossing_tiles, neighborhoods, own_tiles
+from ballpark.llm.buckets import clan_shares, compare_tiles, crossing_tiles, neighborhoods, own_tiles, table_entries
 from ballpark.llm.components import connected_components, unite
 from ballpark.llm.documents import without_ids
+from ballpark.llm.prefixes import PrefixIndex, telling_shingles
 from ballpark.operators.joins import Lookup
-from ballpark.sources.scratch import checkpoint, staging
+from ballpark.sources.scratch import Stage, checkpoint, staging
 
 # What comparing a document costs apart from its shingles, in shingles.
 _DOCUMENT_WEIGHT = 256
+# A task builds a prefix index once it has checked this many pairs for each of its sets, which costs about as much.
+_CHECKS_BEFORE_INDEX = 8
 _SIGNED = "id long, n_shingles long, digest binary, keys array<long>"
+_SETS = "id long, clan long, digest long, shingles array<long>"
 
 
 @dataclass(frozen=True)
@@ -41,7 +45,7 @@ class Similarity:
     """When two texts are near duplicates, and how hard to look for them.
 
     ``recall`` is the least chance that a pair right at the ``threshold`` is compared; for closer pairs it is higher.
-    ``block_shingles`` bounds the memory of a task and has no effect on the result.
+    ``block_shingles`` bounds the memory of a task, and no value of it loses a link.
     """
 
     threshold: float = 0.8
@@ -50,6 +54,10 @@ class Similarity:
     recall: float = 0.9995
     block_shingles: int = 1 << 19
 
+    @property
+    def fraction(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10_000)
+
     def rows_per_band(self) -> int:
         """The longest bands, which give the fewest false candidates, that still reach the recall; 0 if none does."""
         size = self.signature_size
@@ -65,7 +73,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     similarity of their full sets, in which a 64-bit hash stands for a shingle, is at least the threshold.
 
     A text that is null or has no word links with nothing. Rows that share a ``doc_id`` count as one document with
-    the links of them all. A row without an id links with nothing and is kept. Other columns are ignored.
+    the links of them all. A row without an id links with nothing and is kept. Texts of any length are compared whole,
+    other columns are ignored, and an empty table gives an empty one.
     """
     if not 0 < similarity.threshold <= 1 or not similarity.rows_per_band():
         raise InvalidOptions("The threshold must lie in (0, 1], and the signature must be long enough for the recall")
@@ -74,7 +83,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     with staging(documents.sparkSession, "near-duplicates") as stage:
         signed = stage(texts.mapInArrow(partial(_sign, similarity), _SIGNED))
         originals, copies = _collapse_copies(signed.where("id IS NOT NULL AND n_shingles > 0"))
-        groups = _groups(texts, originals, copies, similarity)
+        groups = _groups(texts, originals, copies, similarity, stage)
         return checkpoint(
             signed.select("id", "n_shingles")
             .join(groups, "id", "left")
@@ -101,29 +110,54 @@ def _collapse_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return copies.join_to_few(signed, ["id", "digest"], "anti"), copies.table.drop("digest")
 
 
-def _groups(texts: DataFrame, originals: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
-    """The components of the ``copies`` and of all confirmed links between ``originals``."""
-    items = originals.selectExpr("id", f"n_shingles + {_DOCUMENT_WEIGHT} AS weight", "keys")
-    members, crowded = neighborhoods(items, similarity.block_shingles)
+def _groups(texts: DataFrame, originals: DataFrame, copies: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
+    """The components of the ``copies`` and of all confirmed links between ``originals``.
+
+    A crowd of near copies becomes one group by its members' links to its leader. A crowd that stays *loose*, with more
+    outsiders than fill one block, would cost its square, so it is dealt into new buckets by its telling shingles.
+    """
+    block = similarity.block_shingles
 
-    def links_in(tiles: DataFrame, among: DataFrame) -> DataFrame:
+    def with_texts(rows: DataFrame, among: DataFrame) -> DataFrame:
         needed = Lookup.of(among.select("id").distinct()).screen(texts, ["id"], "needed").where("needed")
-        rows = tiles.join(needed.repartition("id").distinct().hint("merge"), "id").drop("weight", "blocks", "needed")
+        return rows.join(needed.repartition("id").distinct().hint("merge"), "id").drop("weight", "blocks", "needed")
+
+    def united(tiles: DataFrame, among: DataFrame, known: DataFrame) -> DataFrame:
         # Uniting the links in the same tasks would take a second Python worker for each.
-        return checkpoint(compare_tiles(rows, partial(_link, similarity), "id long, other long"))
+        links = checkpoint(compare_tiles(with_texts(tiles, among), partial(_link, similarity), "id long, other long"))
+        return connected_components(links.union(known))
+
+    def by_blocks(entries: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The groups once each block is compared within itself, and the crowds, if any, with their groups as clans."""
+        members, crowded = neighborhoods(entries, block)
+        if not crowded:
+            return united(own_tiles(members.selectExpr("*", "id AS clan")), members, known), None
+        first_crowd = "min(IF(blocks > 1, leader, NULL)) OVER (PARTITION BY id) AS home"
+        at_home = members.selectExpr("*", "id AS clan", first_crowd).where("blocks = 1 OR leader IN (id, home)")
+        groups = united(own_tiles(at_home.drop("home")), members, known)
+        crowds = members.where("blocks > 1").join(groups, "id", "left")
+        return groups, checkpoint(crowds.selectExpr(*members.columns, "coalesce(component, id) AS clan"))
 
-    groups = connected_components(links_in(own_tiles(members.selectExpr("*", "id AS clan")), members).union(copies))
-    if not crowded:
+    items = originals.selectExpr("id", f"n_shingles + {_DOCUMENT_WEIGHT} AS weight", "keys")
+    groups, crowds = by_blocks(table_entries(items), copies)
+    if crowds is None:
+        return groups
+    shares = Lookup.of(clan_shares(crowds, block).select("leader", "outer_blocks"), loose="count_if(outer_blocks > 1)")
+    crowds = shares.join_to(crowds, ["leader"])
+    if shares.measures["loose"] < shares.measures["rows"]:
+        tight = crowds.where("outer_blocks = 1").drop("outer_blocks")
+        groups = united(crossing_tiles(tight, block), tight, groups)
+    if not shares.measures["loose"]:
         return groups
 
-    # By now a crowd is mostly one group. What remains is to compare the others with it and with each other.
-    crowds = checkpoint(
-        members.where("blocks > 1")
-        .join(groups, "id", "left")
-        .selectExpr(*members.columns, "coalesce(component, id) AS clan")
-    )
-    links = links_in(crossing_tiles(crowds, similarity.block_shingles), crowds)
-    return connected_components(links.union(groups))
+    loose = crowds.where("outer_blocks > 1").select("id", "clan").distinct()
+    sets = stage(with_texts(loose, loose).mapInArrow(partial(_as_sets, similarity), _SETS))
+    telling = telling_shingles(sets, similarity.fraction, stage)
+    if telling.isEmpty():
+        return groups
+    entries = telling.selectExpr("id", f"size + {_DOCUMENT_WEIGHT} AS weight", "0 AS table", "shingle AS key")
+    groups, crowds = by_blocks(entries, groups)
+    return groups if crowds is None else united(crossing_tiles(crowds, block), crowds, groups)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -210,6 +244,14 @@ def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
         )
 
 
+def _as_sets(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        sets = shingle_sets(batch["text"], similarity.shingle_words)
+        digests = [xxhash.xxh3_64_intdigest((text or "").encode()) >> 1 for text in batch["text"].to_pylist()]
+        shingles = list_array(np.concatenate(sets).view(np.int64), bounds_of([len(found) for found in sets]))
+        yield pa.record_batch({"id": batch["id"], "clan": batch["clan"], "digest": digests, "shingles": shingles})
+
+
 def _link(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch:
     """Check a tile's pairs that share a band, unless they are in one group already; give one link per member."""
     sets = [found for part in small_batches([tile]) for found in shingle_sets(part["text"], similarity.shingle_words)]
@@ -225,12 +267,16 @@ def _link(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch:
     _, first, clan = np.unique(tile["clan"].to_numpy(), return_index=True, return_inverse=True)
     roots = before = first[clan]
 
-    share, whole = Fraction(similarity.threshold).limit_denominator(10_000).as_integer_ratio()
-    waiting = is_high & (sizes > 0)
+    share, whole = similarity.fraction.as_integer_ratio()
+    waiting, checks, index = is_high & (sizes > 0), 0, None
     for row in np.flatnonzero(is_low):
         waiting[row] = False
         others = np.flatnonzero(waiting & (roots != roots[row]) & in_band[in_band[:, row]].any(axis=0))
         others = others[whole * np.minimum(sizes[others], sizes[row]) >= share * np.maximum(sizes[others], sizes[row])]
+        checks += len(others)
+        if len(others) and checks > _CHECKS_BEFORE_INDEX * len(tile):
+            index = index or PrefixIndex(numbered.indices.to_numpy(), sizes, similarity.fraction)
+            others = others[index.partners(row)[others]]
         if len(others):
             own = shingles[row].values.to_numpy()
             marked[own] = True

@@ -2,7 +2,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
-from ballpark.llm.buckets import crossing_tiles, neighborhoods
+from ballpark.llm.buckets import crossing_tiles, neighborhoods, table_entries
 from ballpark.llm.components import connected_components
 from tests.llm.support import smallest_reachable
 from tests.support import frame, rows_of
@@ -14,7 +14,7 @@ def test_buckets_with_one_leader_form_one_neighborhood(spark):
            (1L, array(10L, 20L)), (2L, array(10L, 20L)), (3L, array(11L, 20L)), (4L, array(11L, 21L)),
            (5L, array(12L, 22L)) AS items(id, keys)"""
     )
-    members, crowded = neighborhoods(items, block_weight=2)
+    members, crowded = neighborhoods(table_entries(items), block_weight=2)
     assert crowded
     assert rows_of(members.selectExpr("leader", "id", "sort_array(tables)", "blocks")) == [
         (1, 1, [0, 1], 2),

@@ -6,7 +6,7 @@ import pytest
 
 from ballpark.llm import queries
 from ballpark.llm.definitions import NEAR_DUPLICATE_EMBEDDINGS
-from ballpark.llm.embeddings import ProjectionHash, embedding_groups
+from ballpark.llm.embeddings import ProjectionHash, embedding_groups, measure_strangers
 from tests.llm.support import by_sql, smallest_reachable, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -45,13 +45,41 @@ def test_recall_at_the_threshold_holds_at_any_size_and_strangers_rarely_meet(gro
     random = np.random.default_rng(1)
     frames = np.linalg.qr(random.standard_normal((2000, 64, 2))).Q
     points, across = frames[:, :, 0], frames[:, :, 1]
-    hashing = ProjectionHash.tuned(0.93, 0.99, group_size)
+    hashing = ProjectionHash.tuned(0.93, 0.99, {0.0: group_size})
     keys = hashing.keys(points)
     assert (keys == hashing.keys(0.93 * points + math.sqrt(1 - 0.93**2) * across)).any(axis=1).mean() >= 0.98
     assert (keys == hashing.keys(across)).mean() < 0.05 / group_size
     assert np.array_equal(keys[7:8], hashing.keys(points[7:8]))
 
 
+def leaning(count: int, cosine: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors that share a direction, so that any two have about this cosine, and a near copy of each."""
+    frames = np.linalg.qr(np.random.default_rng(seed).standard_normal((count, 127, 2))).Q
+    points = np.column_stack([np.full(count, math.sqrt(cosine)), math.sqrt(1 - cosine) * frames[:, :, 0]])
+    return points, 0.9301 * points + math.sqrt(1 - 0.9301**2) * np.pad(frames[:, :, 1], [(0, 0), (1, 0)])
+
+
+@pytest.mark.parametrize(("cosine", "most_met"), [(0.7, 0.001), (0.8, 0.01)])
+def test_tuning_for_a_million_vectors_that_share_a_direction_keeps_strangers_apart(cosine, most_met):
+    points, copies = leaning(150, cosine, seed=2)
+    hashing = ProjectionHash.tuned(0.93, 0.97, {cosine: 1_000_000})
+    keys = hashing.keys(points)
+    assert (keys == hashing.keys(copies)).any(axis=1).mean() >= 0.9
+    assert np.mean([(keys == np.roll(keys, shift, axis=0)).any(axis=1) for shift in range(1, 75)]) < most_met
+
+
+def test_vectors_that_share_a_direction_are_measured_and_linked(spark):
+    points, copies = leaning(1500, 0.7, seed=3)
+    rows = [(number, point, 0) for number, point in enumerate([*points.tolist(), *copies[:300].tolist()])]
+    table = vectors(spark, rows)
+    strangers = measure_strangers(table.selectExpr("vec_id AS id", "embedding AS vector", "label AS scope"), 0.93)
+    assert sum(strangers.values()) == pytest.approx(len(rows), rel=0.01)
+    assert np.average(list(strangers), weights=list(strangers.values())) == pytest.approx(0.68, abs=0.01)
+
+    found, expected = np.array(rows_of(embedding_groups(table)))[:, 1], np.array(by_all_pairs(rows))[:, 1]
+    assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum() > 500
+
+
 def test_odd_rows(spark):
     point = [1.0, 2.0, 3.0]
     unusable = [None, [], [0.0, 0.0, 0.0], [1.0, None, 3.0], [1.0, math.nan, 3.0], [1.0, -math.inf, 3.0]]

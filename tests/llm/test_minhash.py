@@ -1,5 +1,6 @@
 import random
 import re
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -8,8 +9,11 @@ import pytest
 from ballpark.errors import InvalidOptions
 from ballpark.llm import queries
 from ballpark.llm.arrays import scramble
+from ballpark.llm.buckets import compare_tiles
 from ballpark.llm.definitions import NEAR_DUPLICATE_DOCUMENTS
 from ballpark.llm.minhash import Similarity, drop_near_duplicates, near_duplicate_groups, shingle_sets, super_minhash
+from ballpark.llm.prefixes import PrefixIndex, telling_shingles
+from ballpark.sources.scratch import checkpoint
 from tests.llm.support import (
     by_sql,
     documents,
@@ -84,6 +88,50 @@ def test_groups_equal_all_pairs_when_crowds_are_cut_into_blocks(spark, as_if_lar
     assert rows_of(found) == by_all_pairs(rows, 80)
 
 
+def templated(seed: int, own_words: list[int]) -> list[tuple]:
+    """Pages of one made-up site: the same 200 words, and then some of their own."""
+    chance = random.Random(seed)
+    template = prose(chance, 200)
+    return list(zip(chance.sample(range(9999), len(own_words)), (f"{template} {prose(chance, n)}" for n in own_words)))
+
+
+def test_templated_pages_are_grouped_as_by_all_pairs(spark, as_if_large):
+    chance = random.Random(4)
+    rows = templated(4, [chance.randint(15, 60) for _ in range(260)])
+    rows += [(10_000 + number, with_words_changed(chance, text, number % 7)) for number, (_, text) in enumerate(rows[:60])]
+    rows += [(rows[0][0], rows[0][1].upper()), (rows[1][0], rows[2][1] + " more")]
+    found, expected = near_duplicate_groups(documents(spark, rows), Similarity(block_shingles=9000)), by_all_pairs(rows, 80)
+    assert rows_of(found) == expected
+    assert 100 < sum(kept for *_, kept in expected) < 220
+
+
+def test_templated_pages_are_each_sent_to_a_few_tiles_however_many_they_are(spark, monkeypatch):
+    def counting(tiles, *arguments):
+        sent.append(tiles.count())
+        return compare_tiles(tiles, *arguments)
+
+    sent, rows = [], templated(5, [28] * 4000)
+    monkeypatch.setattr("ballpark.llm.minhash.compare_tiles", counting)
+    assert near_duplicate_groups(documents(spark, rows), Similarity(block_shingles=20_000)).where("NOT kept").isEmpty()
+    assert sum(sent) < 1.5 * len(rows)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
+def test_both_prefix_filters_keep_every_pair_that_reaches_the_threshold(spark, threshold):
+    chance = random.Random(6)
+    sets = [{*range(chance.randint(4, 12)), *chance.sample(range(40), chance.randint(0, 5))} for _ in range(150)]
+    pairs = list(combinations(range(len(sets)), 2))
+    linked = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
+
+    index = PrefixIndex(np.array([one for own in sets for one in own]), np.array(list(map(len, sets))), threshold)
+    table = spark.createDataFrame([(n, n, n, list(own)) for n, own in enumerate(sets)], ["id", "digest", "clan", "shingles"])
+    telling = [set() for _ in sets]
+    for number, _, shingle in telling_shingles(table, threshold, checkpoint).collect():
+        telling[number].add(shingle)
+    for kept in ({(a, b) for a, b in pairs if index.partners(a)[b]}, {(a, b) for a, b in pairs if telling[a] & telling[b]}):
+        assert set() < linked <= kept < set(pairs)
+
+
 def test_source_table_equals_all_pairs(spark, data_dir):
     assert_same_rows(queries.near_duplicate_documents(spark, data_dir), by_sql(data_dir, NEAR_DUPLICATE_DOCUMENTS))
 
