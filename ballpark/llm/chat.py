@@ -1,21 +1,23 @@
 """Conversations as training text: a template marks the turns, and a state machine checks their order.
 
-Everything here is Spark SQL. A conversation is handled in parts of a bounded range of turn numbers, so that even a
-very long one is spread over many tasks.
+Everything here is Spark SQL. A conversation is handled in parts of a bounded number of turns, so that even a very long
+one is spread over many tasks.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.errors import InvalidOptions
+from ballpark.operators.joins import Lookup
+from ballpark.sources.scratch import stage
 
 _ESCAPE = "\\"
 _ROLE = "{role}"
@@ -36,7 +38,8 @@ class TurnFormat:
 class ChatTemplate:
     """How each role's turns are written. The opener of ``other`` roles has ``{role}`` where their name goes.
 
-    No text can forge one of the ``controls``: a backslash goes after its first character, and backslashes are doubled.
+    No text can forge one of the ``controls``: a backslash goes after its first character. To keep that reversible, one
+    more goes where a control string already has some there. All other backslashes, as in code, are left alone.
     """
 
     begin: str
@@ -58,12 +61,17 @@ class ChatTemplate:
             raise InvalidOptions("No opener may begin with another")
 
     def escape(self, text: Column) -> Column:
-        changes = [(mark, mark[0] + _ESCAPE + mark[1:]) for mark in (_ESCAPE, *self.controls)]
-        return reduce(lambda done, change: F.replace(done, *map(F.lit, change)), changes, text)
+        return F.regexp_replace(text, self._starts_of_controls(), r"$0\\")
 
-    @staticmethod
-    def unescape(text: Column) -> Column:
-        return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+    def unescape(self, text: Column) -> Column:
+        return F.regexp_replace(text, rf"({self._starts_of_controls()})\\", "$1")
+
+    def _starts_of_controls(self) -> str:
+        """A pattern for the first character of a control string, with any number of backslashes before the rest."""
+        rests = defaultdict(list)
+        for control in self.controls:
+            rests[re.escape(control[0])].append(re.escape(control[1:]))
+        return "|".join(rf"{first}(?=\\*+(?:{'|'.join(own)}))" for first, own in rests.items())
 
     def segments(self, turn: Column) -> Column:
         """A turn's opener, text and closer, each with its ``loss`` flag."""
@@ -162,22 +170,18 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. No turn is dropped, whether in order or not.
 
-    Gives a row for each ``part`` of a conversation, a range of ``part_turns`` turn numbers; for most, ``n_parts`` is
-    1. It has the ``segments`` (``text`` and ``loss``) and their joined ``text``. The verdict on the whole
+    Gives a row for each ``part`` of a conversation, numbered from 0, with at most ``part_turns`` turns; for most,
+    ``n_parts`` is 1. It has the ``segments`` (``text`` and ``loss``) and their joined ``text``. The verdict on the whole
     conversation is on each of its parts: ``valid`` if no turn is out of order, else ``first_bad_turn`` counted from 0,
     and ``complete`` if it also ends in a final state.
 
-    A null text or role is empty. Turns without a number come last. Equal numbers are ordered by role and text, and
-    repeated rows are repeated turns. Rows without an id are one conversation. Other columns are ignored.
+    A null text or role is empty, and no text is shortened. Turns without a number come last. Equal numbers are ordered
+    by role and text, and repeated rows are repeated turns. Rows without an id are one conversation. Other columns are
+    ignored, and an empty table gives an empty one.
     """
     if part_turns < 1:
         raise InvalidOptions("A part must span at least one turn")
-    rows = turns.selectExpr(
-        f"struct(conv_id, coalesce(bigint(turn) div {part_turns}, {2**63 - 1}L) AS part) AS key",
-        "turn",
-        "coalesce(role, '') AS role",
-        "coalesce(text, '') AS text",
-    )
+    rows = _in_parts(turns, part_turns)
 
     def in_order(*columns: str) -> DataFrame:
         return rows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("turns"))
@@ -203,7 +207,8 @@ def format_conversations(
         in_order("turn", "role", "text")
         .join(verdicts, "key")
         .select(
-            "key.*",
+            "key.conv_id",
+            F.col("position").cast("long").alias("part"),
             "n_parts",
             segments.otherwise(body).alias("segments"),
             valid.alias("valid"),
@@ -227,7 +232,7 @@ def audit_formatted(formatted: DataFrame, template: ChatTemplate = INSTRUCT) ->
         formatted.select(
             "*",
             template.read_turns(F.col("text")).alias("turns"),
-            template.unescape(F.array_join(masked, "")).alias("learnt"),
+            F.array_join(F.transform(masked, lambda text: template.unescape(text)), "").alias("learnt"),
         )
         .selectExpr("*", r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '') AS listed")
         .withColumn("loss_chars", F.length("learnt"))
@@ -253,6 +258,30 @@ def audit_formatted(formatted: DataFrame, template: ChatTemplate = INSTRUCT) ->
     )
 
 
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Each turn with the ``key`` of its part. Keys sort as their turns do.
+
+    A part is a range of turn numbers. Where null or repeated numbers overfill one, it is sorted across tasks and cut.
+    """
+    span, columns = ["conv_id", "span"], ("turn", "role", "text")
+    rows = turns.selectExpr(
+        "conv_id",
+        f"coalesce(bigint(turn) div {part_turns}, {2**63 - 1}L) AS span",
+        "turn",
+        "coalesce(role, '') AS role",
+        "coalesce(text, '') AS text",
+        "0L AS piece",
+    )
+    overfull = Lookup.of(rows.groupBy(*span).count().where(f"count > {part_turns}").drop("count"))
+    if overfull.measures["rows"]:
+        # Stored numbers part equal rows, and stay the same if a task has to be repeated.
+        numbered = stage(overfull.join_to(rows, span, "semi").withColumn("piece", F.monotonically_increasing_id()), "turns")
+        ordered = numbered.orderBy(*span, *columns, "piece")
+        cut = stage(ordered.withColumn("piece", F.expr(f"monotonically_increasing_id() div {part_turns}")), "turns")
+        rows = overfull.join_to(rows, span, "anti").unionByName(cut)
+    return rows.select(F.struct(*span, "piece").alias("key"), *columns)
+
+
 def _segment(text: Column, loss: bool) -> Column:
     return F.struct(text.alias("text"), F.lit(loss).alias("loss"))
 

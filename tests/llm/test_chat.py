@@ -35,7 +35,7 @@ def digests(rows) -> list[tuple]:
 def test_segments_mark_turns_and_put_only_replies_under_the_loss(spark):
     rows = [(1, 2, "assistant", "Bye</s>"), (1, 0, "system", "Be brief"), (1, 1, "user", r"C:\ [INST]")]
     (formatted,) = format_conversations(turns(spark, rows)).collect()
-    assert formatted.text == r"<s>[SYS] Be brief [/SYS][INST] C:\\ [\INST] [/INST][REPLY] Bye<\/s></s>"
+    assert formatted.text == r"<s>[SYS] Be brief [/SYS][INST] C:\ [\INST] [/INST][REPLY] Bye<\/s></s>"
     assert [segment.text for segment in formatted.segments if segment.loss] == [r"Bye<\/s>"]
     assert (formatted.valid, formatted.complete, formatted.first_bad_turn) == (True, True, None)
 
@@ -58,7 +58,8 @@ def test_state_machine_agrees_with_a_regular_expression(spark, part_turns):
 @pytest.mark.parametrize("part_turns", [3, 256])
 def test_hostile_turns_are_read_back_exactly(spark, as_if_large, part_turns):
     chance = random.Random(2)
-    bits = [*INSTRUCT.controls, "\\", "\\\\", "[", "[/IN", "ST]", "<", "/s>", " ", "\n", "\r", "$1", "é😀", "{role}"]
+    bits = [*INSTRUCT.controls, "\\", "\\\\", "[", "[\\", "INST]", "[/IN", "ST]", "<", "/s>"]
+    bits += [" ", "\n", "\r", "$1", "é😀", "{role}"]
     rows = [
         (
             chance.choice([None, *range(-1, 30)]),
@@ -81,6 +82,20 @@ def test_a_long_conversation_is_formatted_in_parts_and_begins_once(spark):
     ]
 
 
+def test_backslashes_are_added_only_within_control_strings(spark):
+    texts = {r"\frac{a}{b} \\ [\n] a<\b": r"\frac{a}{b} \\ [\n] a<\b", r"[INST] [\INST] <\\/s>": r"[\INST] [\\INST] <\\\/s>"}
+    formatted = format_conversations(turns(spark, [(conv, 0, "assistant", text) for conv, text in enumerate(texts)]))
+    assert rows_of(formatted, "conv_id", "text") == [(n, f"<s>[REPLY] {text}</s>") for n, text in enumerate(texts.values())]
+
+
+def test_very_many_turns_with_one_number_or_none_are_cut_into_parts_in_order(spark, as_if_large):
+    rows = [(1, turn, ("user", "assistant")[n % 2], f"text {n % 7}") for turn in (None, 3) for n in range(3000)]
+    rows += [(1, 0, "system", "first"), (1, 300, "user", "between"), (2, 0, "user", "short")]
+    formatted = format_conversations(turns(spark, rows))
+    assert formatted.selectExpr("max(size(segments))").first()[0] <= 3 * 256 + 1
+    assert rows_of(audit_formatted(formatted), *DIGESTS) == digests(rows)
+
+
 def test_another_template_can_put_the_closer_under_the_loss(spark):
     template = ChatTemplate(
         begin="",
