@@ -1,6 +1,7 @@
 """Packing documents into training sequences of a fixed capacity, with few cuts and little padding."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from ballpark.llm.arrays import BATCH_BYTES, bounds_of, list_array, row_numbers,
 from ballpark.llm.patterns import plan_slots
 from ballpark.llm.tokens import END_ID, Vocabulary, checksums
 from ballpark.operators.joins import Lookup
-from ballpark.sources.scratch import stage
+from ballpark.sources.scratch import Stage, stage
 
 CAPACITY = 2048
 
@@ -26,6 +27,7 @@ def pack_documents(
     capacity: int = CAPACITY,
     end_id: int = END_ID,
     with_ids: bool = False,
+    store: Stage = partial(stage, label="pieces"),
 ) -> DataFrame:
     """Give every piece of every document a ``sequence_id`` and an ``offset`` there; sequences have no gaps.
 
@@ -33,7 +35,8 @@ def pack_documents(
     is cut, into full pieces after a first that may be shorter. A piece has its ``doc_id``, its number ``piece``, its
     ``start`` in the document, ``length``, ``ids_crc32`` and, if asked for, the ``ids`` themselves.
 
-    Every row is packed, also a repeated one or one without an id. Other columns are ignored.
+    Every row is packed, also a repeated one or one without an id. Other columns are ignored, and an empty table gives
+    no piece. ``store`` keeps the pieces, so that the texts are tokenized only once.
     """
     if capacity < 1:
         raise InvalidOptions("A sequence must have room for at least one token")
@@ -55,7 +58,7 @@ def pack_documents(
 
     schema = f"{_PIECES}, ids array<int>" if with_ids else _PIECES
     pieces = documents.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(cut, schema)
-    return _place(stage(pieces, "pieces"), capacity)
+    return _place(store(pieces), capacity)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

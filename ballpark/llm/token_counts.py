@@ -27,7 +27,10 @@ _TOTALS = "source string, lang string, tokenizer_version string, n_docs long, n_
 
 
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each row's ``doc_id``, key and ``n_tokens``. A null text has none, and other columns are ignored."""
+    """Each row's ``doc_id``, key and ``n_tokens``. A null text has none, and a long one is counted whole.
+
+    Repeated rows stay repeated, other columns are ignored, and an empty table gives a batch that changes nothing.
+    """
     version = F.lit(vocabulary.version).alias("tokenizer_version")
     return documents.select("doc_id", "source", "lang", version, vocabulary.count("text").alias("n_tokens"))
 

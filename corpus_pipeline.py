@@ -1,6 +1,9 @@
 """From raw documents to packed training sequences. Each stage works on all that the one before it kept.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA RESULT
+
+RESULT gets a Parquet row per sequence, with its token ids. Every stage reads whole texts of any length and turns an
+empty table into an empty one. All but the last hand on their rows unchanged, with any further columns.
 """
 
 import argparse
@@ -10,30 +13,39 @@ from pyspark.sql import DataFrame, SparkSession
 from ballpark.llm.decontamination import drop_contaminated
 from ballpark.llm.language import keep_identified, train_language_model
 from ballpark.llm.minhash import drop_near_duplicates
-from ballpark.llm.packing import pack_documents
+from ballpark.llm.packing import assemble_sequences, pack_documents
 from ballpark.llm.queries import HELD_OUT, read_table
 from ballpark.llm.tokens import Vocabulary
 from ballpark.session import create_session
-from ballpark.sources.scratch import stage, staging
+from ballpark.sources.scratch import Stage, stage, staging
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages that the corpus is labelled with."""
+    """Keep the documents that are clearly in one of the languages that the corpus is labelled with.
+
+    Texts that are null or have no letter go. So do all texts if none has a label to learn from.
+    """
     return keep_identified(docs, train_language_model(docs.where(f"NOT {HELD_OUT}")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares at least 80% of its five-word shingles."""
+    """Keep one document of each group that shares at least 80% of its five-word shingles.
+
+    The least id stays, and one of the rows that share an id. Rows without an id or without a word all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no item of the folder's benchmark."""
+    """Keep the documents that hold no item of the folder's benchmark.
+
+    Null and empty texts and items match nothing. Rows that share an id, or have none, stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 2,048 tokens."""
+    """Place every piece of every document in a sequence of 2,048 tokens. A null text is only its end id."""
     return pack_documents(docs, Vocabulary.load(spark))
 
 
@@ -50,17 +62,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Only the last result stays in the shared folder, as each of the others is nearly as large as the corpus.
     """
-    *filters, (last_name, finish) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
+    last_name, finish = STAGES[-1]
     with staging(spark, "filtered-documents") as store:
-        for _, apply in filters:
-            docs = store(apply(spark, docs, sf_dir))
-        return stage(finish(spark, docs, sf_dir), last_name)
+        return stage(finish(spark, _filtered(spark, sf_dir, store), sf_dir), last_name)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, result: str) -> None:
+    """Like ``run``, but store what a trainer reads: each sequence's ``ids``, ``doc_ids`` and their ``offsets``.
+
+    The texts are tokenized once. ``result`` must not exist yet.
+    """
+    with staging(spark, "filtered-documents") as store:
+        pieces = pack_documents(_filtered(spark, sf_dir, store), Vocabulary.load(spark), with_ids=True, store=store)
+        assemble_sequences(pieces).write.parquet(result)
+
+
+def _filtered(spark: SparkSession, sf_dir: str, store: Stage) -> DataFrame:
+    docs = read_table(spark, sf_dir, "documents")
+    for _, apply in STAGES[:-1]:
+        docs = store(apply(spark, docs, sf_dir))
+    return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
     parser.add_argument("data", help="folder of documents.parquet and benchmark.parquet")
-    parser.add_argument("result", help="a new folder for the packed pieces")
+    parser.add_argument("result", help="a new folder for the sequences")
     arguments = parser.parse_args()
-    run(create_session(), arguments.data).write.parquet(arguments.result)
+    write_sequences(create_session(), arguments.data, arguments.result)
