@@ -25,6 +25,8 @@ from ballpark.errors import InvalidOptions
 from ballpark.operators.joins import Lookup
 from ballpark.sources.scratch import stage
 
+BROADCAST_BYTES = 32 << 20
+
 _BETWEEN_TERMS = r"[^\p{L}\p{N}\p{M}]++"
 _TERMS_PER_SLOT = 4
 
@@ -66,10 +68,15 @@ class IMatch:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The ``terms`` in the band, of measured size. Only fingerprints made with the same lexicon can be compared."""
+    """The ``terms`` in the band. Only fingerprints made with the same lexicon can be compared.
+
+    If their measured size is within ``broadcast_bytes``, about a million terms by default, they go to every task. The
+    limit is well above Spark's for joins, because the other way shuffles a row for each term of each text.
+    """
 
     terms: Lookup
     method: IMatch
+    broadcast_bytes: int = BROADCAST_BYTES
 
     @classmethod
     def of(cls, documents: DataFrame, method: IMatch = IMatch()) -> Lexicon:
@@ -79,10 +86,7 @@ class Lexicon:
         return cls(Lookup.of(counted.where(idf.between(method.min_idf, method.max_idf)).select("term")), method)
 
     def among(self, terms: Column) -> Column:
-        """Those of an array of terms that are in the lexicon, which must fit a broadcast as it goes to every task.
-
-        A join would need a row per term of every text, and a shuffle to put the texts together again.
-        """
+        """Those of an array of terms that are in the lexicon, looked up in a constant hash table."""
 
         def is_listed(slots: Column, term: Column) -> Column:
             return F.array_contains(F.get(slots, F.pmod(F.hash(term), F.size(slots))), term)
@@ -106,11 +110,11 @@ def with_fingerprint(
     equal fingerprints. All texts that are null or have no term share one. Repeated rows stay repeated, all other
     columns are kept, and an empty table stays empty.
 
-    Nothing is shuffled if the lexicon is within the session's broadcast threshold. A larger one is joined, with its
-    frequent terms salted, and gives the same fingerprints.
+    Nothing is shuffled if the lexicon is small enough to broadcast. A larger one is joined, with its frequent terms
+    salted, and gives the same fingerprints.
     """
     terms, method = _terms(F.col(text)), lexicon.method
-    if lexicon.terms.fits_broadcast():
+    if lexicon.terms.measures["bytes"] <= lexicon.broadcast_bytes:
         signed = _let(terms, lambda own: _signatures(own, lexicon.among(own), method))
         return documents.withColumn(fingerprint, signed)
 

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -86,7 +87,7 @@ def test_odd_rows_get_the_same_fingerprints_with_a_lexicon_too_large_to_broadcas
     near = with_fingerprint(table, lexicon)
     found = rows_of(near, "doc_id", "fingerprint")
     with settings(spark, AS_IF_LARGE):
-        joined = with_fingerprint(table, lexicon)
+        joined = with_fingerprint(table, replace(lexicon, broadcast_bytes=1000))
         assert "SortMergeJoin" in plan_of(joined)
         assert rows_of(joined, "doc_id", "fingerprint") == found
     assert near.columns == joined.columns == table.columns
