@@ -1,5 +1,6 @@
 """The winning version of every pitch that a stream has seen, so that a correction can take its place."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,18 +14,19 @@ from ballpark.sources.scratch import checkpoint
 
 ADDED, KEPT, WITHDRAWN = 1, 0, -1
 
-# Games are numbered as they are scheduled, so those of a batch lie in few runs of ids, and thus in few buckets.
-_GAMES_PER_RUN = 256
-_BUCKETS = 1024
-_BUCKET = f"int(pmod(game_pk div {_GAMES_PER_RUN}, {_BUCKETS}))"
+# Games are numbered as they are scheduled, so those of a batch lie in few ranges of ids. No range grows with history.
+_BUCKET = "game_pk div 256"
+# Files are sorted by game and have pages about as long as one, so that a reader can skip the other games of a range.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 500}
 
 
 @dataclass(frozen=True)
 class VersionLog:
     """Every version that was the newest of its pitch when it came, in folders by game, with the ``needed`` columns.
 
-    A batch reads only the folders of its own games, and only what earlier batches wrote. So one that is repeated
-    after a failure gives the same changes, and the versions that it stores again do no harm.
+    A batch reads only the folders and pages of its own games, so its cost follows its size and not that of the log.
+    It sees only what earlier batches wrote. So one that is repeated after a failure gives the same changes, and the
+    versions that it stores again do no harm.
     """
 
     path: str
@@ -36,11 +38,17 @@ class VersionLog:
         For every plate appearance that it touches, each current pitch comes as ``ADDED`` or ``KEPT``, and each version
         that lost its place as ``WITHDRAWN``. Older versions and repeats add nothing.
         """
-        arrived = Lookup.of(current_versions(landed, self.needed), buckets=f"collect_set({_BUCKET})")
+        games = f"collect_set(struct({_BUCKET}, game_pk))"
+        arrived = Lookup.of(current_versions(landed, self.needed), games=games)
         rivals = arrived.table.selectExpr("*", "true AS is_new")
-        if folders := self._folders_of(arrived):
-            stored = landed.sparkSession.read.schema(rivals.selectExpr("*", "0L AS batch_id").schema).parquet(*folders)
-            stored = stored.where(f"batch_id < {batch_id}").selectExpr(*arrived.table.columns, "false AS is_new")
+        if known := self._games_by_folder(arrived):
+            wanted = ", ".join(f"{game}L" for own in known.values() for game in own)
+            stored = (
+                landed.sparkSession.read.schema(rivals.selectExpr("*", "0L AS batch_id").schema)
+                .parquet(*known)
+                .where(f"batch_id < {batch_id} AND game_pk IN ({wanted})")
+                .selectExpr(*arrived.table.columns, "false AS is_new")
+            )
             rivals = rivals.union(arrived.narrowed(*APPEARANCE_KEY).join_to_few(stored, APPEARANCE_KEY, "semi"))
 
         newest_first = ", ".join(f"{column} DESC NULLS LAST" for column in version_order(self.needed))
@@ -51,10 +59,13 @@ class VersionLog:
 
         winners = revised.where(f"effect = {ADDED}").drop("effect")
         winners = winners.selectExpr("*", f"{batch_id}L AS batch_id", f"{_BUCKET} AS bucket")
-        winners.hint("rebalance", "bucket").write.parquet(self.path, mode="append", partitionBy="bucket")
+        gathered = winners.hint("rebalance", "bucket").sortWithinPartitions("bucket", "game_pk")
+        gathered.write.options(**_SMALL_PAGES).parquet(self.path, mode="append", partitionBy="bucket")
         return revised
 
-    def _folders_of(self, arrived: Lookup) -> list[str]:
-        stored = files.list_names(arrived.table.sparkSession, self.path)
-        touched = {f"bucket={bucket}" for bucket in arrived.measures["buckets"]}
-        return [files.join(self.path, name) for name in stored if name in touched]
+    def _games_by_folder(self, arrived: Lookup) -> dict[str, list[int]]:
+        """The batch's games whose range has been stored before."""
+        games = defaultdict(list)
+        for bucket, game in arrived.measures["games"]:
+            games[files.join(self.path, f"bucket={bucket}")].append(game)
+        return {folder: own for folder, own in games.items() if files.exists(arrived.table.sparkSession, folder)}

@@ -14,7 +14,7 @@ from ballpark.streaming import jobs, runner, versions
 from ballpark.streaming.replay import replay
 from ballpark.streaming.tables import UpsertTable
 from ballpark.streaming.versions import ADDED, WITHDRAWN, VersionLog
-from tests.support import arrow_table, frame, landed, pitch, plan_of, rows_of
+from tests.support import arrow_table, frame, landed, pitch, plan_of, rows_of, settings
 
 LATER = datetime(2021, 1, 1)
 
@@ -96,6 +96,27 @@ def test_a_correction_reads_only_the_versions_of_its_own_games_and_runs_no_pytho
     assert "FileScan" in plans[0] and not re.search("Python|Pandas|Arrow", plans[0])
 
 
+def test_scattered_corrections_read_no_more_of_a_long_history_than_of_a_short_one(spark, tmp_path, monkeypatch):
+    def delivered(numbers, **values):
+        one = normalize(landed(spark, [pitch(**values)]), keep=["fetched_at"]).drop("game_pk", "at_bat_number")
+        return numbers.selectExpr("id div 300 AS game_pk", "smallint(id % 300) AS at_bat_number").join(one)
+
+    def rows_read(name: str, ranges: int, games_per_range: int) -> int:
+        log, scans = VersionLog(str(tmp_path / name), ["events"]), []
+        place = f"id div {300 * games_per_range} * {300 * 2**18} + id % {300 * games_per_range} AS id"
+        log.revise(delivered(spark.range(300 * games_per_range * ranges).selectExpr(place)), 0)
+        late = delivered(spark.range(4).selectExpr(f"id * {300 * 2**18 + 301} AS id"), events="walk", fetched_at=LATER)
+        with monkeypatch.context() as patched, settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            patched.setattr(versions, "checkpoint", lambda rows: scans.append(rows) or checkpoint(rows))
+            assert rows_of(log.revise(late, 1), "effect") == [(WITHDRAWN,)] * 4 + [(ADDED,)] * 4
+            scans[0].collect()
+        leaves = scans[0]._jdf.queryExecution().executedPlan().collectLeaves()
+        (scan,) = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert 4 * 300 <= rows_read("short", 4, 6) == rows_read("long", 12, 100) <= 4 * 1000
+
+
 def test_a_batch_writes_one_file_per_small_month(deliver):
     rows = [pitch(game, day=day) for game in range(40) for day in ("2019-04-02", "2019-05-02")]
     assert len(deliver(jobs.DISTINCT_PITCHES, *rows).inputFiles()) == 2
