@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ballpark.concurrency import run_together
 from ballpark.operators.history import in_seasons
-from ballpark.operators.months import in_months, list_months
+from ballpark.operators.months import Month, list_months
 from ballpark.operators.reconcile import PREFER_HISTORY
 from ballpark.plans.load import Fact, Load, plan_load
 from ballpark.plans.metrics import FeedSeasons, MetricTables, career_table
@@ -62,12 +62,20 @@ def build_snapshot(
             jobs["managers"] = lambda: _write_metrics(draft, "manager", past.manager_seasons())
         results = run_together(store.spark, jobs)
 
+    held = [f"{season}-{month}" for season, month in results[FEED_SOURCE]]
+    held_before = previous.run.get("months_with_pitches", []) if previous else []
+    if not options.outputs.need_pitches:
+        held = held_before
+    elif emptied := sorted(set(held_before) - set(held)):
+        log.warning("snapshot=%s has no pitches for %s, unlike %s", draft.id, ", ".join(emptied), previous.id)
+
     run = {
         **options.describe(),
         "dataset": FEED_SOURCE,
         "datasets": sorted(source for source in (FEED_SOURCE, HISTORY_SOURCE) if results[source]),
         "window_start_date": str(load.days.start),
         "window_end_date": str(load.days.end),
+        "months_with_pitches": held,
         "lahman_mapping_quality": results.get("crosswalk"),
     }
     snapshot = store.commit(draft.id, draft.tables, run)
@@ -123,25 +131,24 @@ def _open_history(sources: Sources, options: BuildOptions) -> list[DataFrame]:
     return [in_seasons(table, seasons) for table in opened if "yearid" in table.columns]
 
 
-def _write_batting(draft: _Draft, load: Load, sources: Sources) -> bool:
-    """Write the core fact with its dimensions, and then the player and team tables. Tells if there were any pitches."""
+def _write_batting(draft: _Draft, load: Load, sources: Sources) -> list[Month]:
+    """Write the core fact with its dimensions, and then the player and team tables. Gives the months with pitches."""
     spark, outputs = draft.store.spark, draft.options.outputs
     if outputs.detail:
         jobs = {"core": partial(_write_core, draft, load), "players": lambda: draft.write("players", load.players())}
         pitches, players = run_together(spark, jobs).values()
-        has_rows = draft.tables["detail"].rows > 0
     else:
         pitches, players = load.pitches(), load.players()
-        has_rows = not pitches.isEmpty()
 
+    months = list_months(pitches)
     if entities := {"player", "team"}.intersection(outputs.metric_entities):
-        metrics = MetricTables(_feed_seasons(load, pitches, has_rows), sources, draft.options)
+        metrics = MetricTables(_feed_seasons(load, pitches, months), sources, draft.options)
         jobs = {
             "player": lambda: _write_metrics(draft, "player", metrics.player_seasons(players)),
             "team": lambda: _write_metrics(draft, "team", metrics.team_seasons()),
         }
         run_together(spark, {entity: jobs[entity] for entity in entities})
-    return has_rows
+    return months
 
 
 def _write_core(draft: _Draft, load: Load) -> DataFrame:
@@ -152,19 +159,19 @@ def _write_core(draft: _Draft, load: Load) -> DataFrame:
     return codes.pitches(run_together(spark, jobs)["detail"])
 
 
-def _feed_seasons(load: Load, pitches: DataFrame, has_rows: bool) -> FeedSeasons:
+def _feed_seasons(load: Load, pitches: DataFrame, months: list[Month]) -> FeedSeasons:
     """A refresh counts only the seasons that gained or lost pitches, if the earlier snapshot has the others' counts."""
     earlier = load.carried.earlier if load.carried else None
     # Where the history was preferred, it has displaced some of the feed's counts.
     if earlier is None or earlier.run.get("source_overlap_policy") == PREFER_HISTORY:
-        return FeedSeasons(pitches, has_rows)
+        return FeedSeasons(pitches, bool(months))
     settled = {
         entity: earlier.read(f"{entity}_season_metrics").where(f"source_system = '{FEED_SOURCE}'")
         for entity in ("player", "team")
         if f"{entity}_season_metrics" in earlier.tables
     }
-    touched = [*load.carried.replaced, *list_months(pitches.where(in_months(load.months)))] if settled else []
-    return FeedSeasons(pitches, has_rows, settled, tuple({season for season, _ in touched}))
+    touched = [*load.carried.replaced, *set(months).intersection(load.months)] if settled else []
+    return FeedSeasons(pitches, bool(months), settled, tuple({season for season, _ in touched}))
 
 
 def _write_metrics(draft: _Draft, entity: str, seasons: DataFrame) -> None:

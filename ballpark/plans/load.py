@@ -125,8 +125,7 @@ def plan_load(sources: Sources, options: BuildOptions, previous: Snapshot | None
     else:
         days = DateRange(date(options.start_season, 1, 1), date(options.end_season, 12, 31))
 
-    outputs = options.outputs
-    if not outputs.detail and outputs.metric_entities == ("manager",):
+    if not options.outputs.need_pitches:
         return Load(months, days, empty_table(sources.spark, PITCHES))
     if not (options.is_refresh and _has_detail(previous)):
         return Load(months, days, _read_fresh(sources, options, months, options.whole_feed, stage))

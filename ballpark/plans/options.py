@@ -38,6 +38,10 @@ class Outputs:
             _require(set(chosen) <= set(known), f"Unknown {kind} in {chosen}; choose from {known}")
             _require(bool(chosen) or not self.aggregates, f"Metric tables need at least one {kind} of {known}")
 
+    @property
+    def need_pitches(self) -> bool:
+        return self.detail or self.metric_entities != ("manager",)
+
     @property
     def metric_entities(self) -> tuple[str, ...]:
         return tuple(entity for entity in ENTITIES if self.aggregates and entity in self.entities)

@@ -304,6 +304,31 @@ def test_a_refresh_copies_unchanged_files_and_reuses_settled_seasons(spark, stor
         assert refreshed.tables[name].rows == refreshed.read(name).count()
 
 
+def test_a_refresh_warns_of_months_that_came_back_empty(sources, store, caplog):
+    for entity in ("team", "manager"):
+        build_snapshot(sources, store, replace(FIRST, outputs=Outputs(False, True, (entity,), ("season",))))
+        assert store.latest().run["months_with_pitches"] == ["2019-04", "2019-05", "2019-06"]
+    assert "no pitches" not in caplog.text
+    build_snapshot(sources.refetched(), store, replace(SECOND, outputs=DETAIL_ONLY))
+    assert "has no pitches for 2019-05, unlike" in caplog.text
+
+
+def test_what_the_bucket_holds_after_a_refresh_from_it(spark, tmp_path):
+    july = [pitch(3, day="2019-07-02", events="triple")]
+    again = [pitch(3, day="2019-07-02", events="strikeout"), pitch(4, day="2019-09-03", batter=300), pitch(events="x")]
+    folder = write_sources(tmp_path, pitch_feed=APRIL + july, pitch_refetch=again)
+    found = snapshots.refresh_from_published(spark, folder)
+    sizes = {"earlier": [3, 2, 2, 1, 3, 1, 0, 2, 1, 2, 1, 0, 0], "latest": [4, 3, 3, 1, 3, 1, 0, 3, 1, 3, 1, 0, 0]}
+    names = "detail detail_tracking players teams event_types pitch_types batted_ball_types".split()
+    names += [f"{entity}_{grain}_metrics" for grain in ("season", "career") for entity in ("player", "team")]
+    names += ["manager_season_metrics", "manager_career_metrics"]
+    assert rows_of(found) == sorted(
+        (snapshot, name, rows, rows, hits if name in names[7:11] else None, "statcast", end)
+        for snapshot, hits, end in [("earlier", 2, date(2019, 8, 18)), ("latest", 1, date(2019, 9, 30))]
+        for name, rows in zip(names, sizes[snapshot])
+    )
+
+
 def test_trials_neither_displace_a_whole_snapshot_nor_disturb_its_refresh(sources, store):
     first, second = (replace(options, outputs=DETAIL_ONLY) for options in (FIRST, SECOND))
     whole = build_snapshot(sources, store, first)
