@@ -69,10 +69,11 @@ def _outing_levels(pitches: DataFrame) -> DataFrame:
 def _running_totals(outings: DataFrame) -> DataFrame:
     """Per series and day: the outings of ``earlier`` days, and the whole series. The calendar bounds these windows."""
     series = "PARTITION BY pitcher, measure"
-    figures = ("count(*) AS n", "sum(level) AS total", "var_pop(level) AS spread", "min(level) AS low", "max(level) AS high")
+    figures = {"n": F.count, "total": F.sum, "spread": F.var_pop, "low": F.min, "high": F.max}
+    squares = "n * (spread + pow(total / n - whole_sum / outings, 2))"
     return (
         outings.groupBy(*_SERIES, "game_date")
-        .agg(*map(F.expr, figures))
+        .agg(*(figure("level").alias(name) for name, figure in figures.items()))
         .selectExpr(
             "*",
             f"sum(n) OVER ({series} ORDER BY game_date) - n AS earlier",
@@ -81,5 +82,5 @@ def _running_totals(outings: DataFrame) -> DataFrame:
             f"sum(total) OVER ({series}) AS whole_sum",
             f"min(low) OVER ({series}) = max(high) OVER ({series}) AS is_constant",
         )
-        .selectExpr("*", f"sum(n * (spread + pow(total / n - whole_sum / outings, 2))) OVER ({series}) AS unsplit_error")
+        .selectExpr("*", f"sum({squares}) OVER ({series}) AS unsplit_error")
     )

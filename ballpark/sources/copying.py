@@ -100,7 +100,7 @@ def copy_files(listed: DataFrame, source: str, target: str, new_name: str = "nam
     """Copy Parquet files from ``list_files(source)``, and give their rows as the footers of the copies state them.
 
     ``new_name`` is SQL for a file's name below the target. A file appears there whole or not at all, and one that has
-    arrived is not sent again. So a repeated task, or a repeated job, leaves exactly one copy and does only what is left.
+    arrived is not sent again. So a repeated task or job leaves exactly one copy and does only what is left.
     """
     spark = listed.sparkSession
     sender, receiver = address_of(spark, source), address_of(spark, target)

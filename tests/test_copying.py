@@ -68,7 +68,7 @@ def test_tasks_that_copy_the_same_files_at_once_leave_one_copy(spark, tmp_path):
 @pytest.mark.parametrize("is_object_store", [False, True])
 def test_a_copy_that_failed_halfway_is_completed(spark, tmp_path, monkeypatch, is_object_store):
     address_of = copying.address_of
-    monkeypatch.setattr(copying, "address_of", lambda *place: replace(address_of(*place), is_object_store=is_object_store))
+    monkeypatch.setattr(copying, "address_of", lambda *at: replace(address_of(*at), is_object_store=is_object_store))
     source, target = stored_table(tmp_path / "source", 6), str(tmp_path / "target")
     copy_files(list_files(spark, source).where("name NOT LIKE '%=06/%'"), source, target)
     # Made up for the test: an upload that was cut off.

@@ -292,7 +292,7 @@ def test_a_rate_that_never_varies_has_no_reliability(run):
 
 def test_meetings_are_numbered_without_gaps_and_compared_with_the_usual_levels(spark, tmp_path):
     rows = [pitch(1, 1, events="strikeout"), pitch(1, 30, events="double"), pitch(1, 30, events="double")]
-    rows += [pitch(1, 2, batter=900, events="walk"), pitch(1, 40, pitcher=901), pitch(1, 3, batter=None, events="single")]
+    rows += [pitch(1, 2, batter=900, events="walk"), pitch(1, 40, pitcher=901), pitch(1, 3, batter=None, events="walk")]
     batter, pitcher = 1 / 2 + 1, 2 / 3 + 1
     assert rows_of(QUERIES["times_through_order"](spark, write_sources(tmp_path, pitch_feed=rows))) == [
         (2019, 1, 3, 1, 0, 1, 1, 0.5, pytest.approx((2 * batter + 1) / 3), pytest.approx(2 * pitcher / 3)),
@@ -302,7 +302,7 @@ def test_meetings_are_numbered_without_gaps_and_compared_with_the_usual_levels(s
 
 def test_fields_are_told_apart_by_the_angle_from_home_plate(spark, tmp_path):
     spots = [(125, 200), (151, 100), (99, 100), (98, 100), (152, 100), (125, 210), (120, 210), (152, 100), (None, 100)]
-    rows = [pitch(1, n, bb_type="fly_ball", hc_x=x, hc_y=y, events="single" * (n < 4)) for n, (x, y) in enumerate(spots)]
+    rows = [pitch(1, n, bb_type="popup", hc_x=x, hc_y=y, events="single" * (n < 4)) for n, (x, y) in enumerate(spots)]
     found = QUERIES["spray_directions"](spark, write_sources(tmp_path, pitch_feed=rows + rows[:2]))
     assert rows_of(found, "field", "batted_balls", "hits", "share") == [
         ("center", 3, 3, 3 / 8),
