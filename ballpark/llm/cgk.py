@@ -19,7 +19,7 @@ from ballpark.llm.arrays import scramble
 
 EDIT_BITS = 6
 
-_WIDTHS = (1, 2, 4, 8, 12, 16, 20, 24, 32, 40, 48, 56, 72, 88, 104, 128, 152, 184, 224, 272, 328, 392)
+_WIDTHS = (1, 2, 4, 8, 12, 16, 20, 24, 32, 40, *range(48, 400, 12))
 _LONGEST_PASSAGE = 400
 _WALKS_AT_ONCE = 1 << 16
 
