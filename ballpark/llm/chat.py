@@ -171,9 +171,9 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. No turn is dropped, whether in order or not.
 
     Gives a row for each ``part`` of a conversation, numbered from 0, with at most ``part_turns`` turns; for most,
-    ``n_parts`` is 1. It has the ``segments`` (``text`` and ``loss``) and their joined ``text``. The verdict on the whole
-    conversation is on each of its parts: ``valid`` if no turn is out of order, else ``first_bad_turn`` counted from 0,
-    and ``complete`` if it also ends in a final state.
+    ``n_parts`` is 1. It has the ``segments`` (``text`` and ``loss``) and their joined ``text``. The verdict on the
+    whole conversation is on each of its parts: ``valid`` if no turn is out of order, else ``first_bad_turn`` counted
+    from 0, and ``complete`` if it also ends in a final state.
 
     A null text or role is empty, and no text is shortened. Turns without a number come last. Equal numbers are ordered
     by role and text, and repeated rows are repeated turns. Rows without an id are one conversation. Other columns are
@@ -275,8 +275,8 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     overfull = Lookup.of(rows.groupBy(*span).count().where(f"count > {part_turns}").drop("count"))
     if overfull.measures["rows"]:
         # Stored numbers part equal rows, and stay the same if a task has to be repeated.
-        numbered = stage(overfull.join_to(rows, span, "semi").withColumn("piece", F.monotonically_increasing_id()), "turns")
-        ordered = numbered.orderBy(*span, *columns, "piece")
+        numbered = overfull.join_to(rows, span, "semi").withColumn("piece", F.monotonically_increasing_id())
+        ordered = stage(numbered, "turns").orderBy(*span, *columns, "piece")
         cut = stage(ordered.withColumn("piece", F.expr(f"monotonically_increasing_id() div {part_turns}")), "turns")
         rows = overfull.join_to(rows, span, "anti").unionByName(cut)
     return rows.select(F.struct(*span, "piece").alias("key"), *columns)

@@ -198,8 +198,7 @@ def _screen(screen: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _walk(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct hashes of all windows of each stretch."""
-    parts = (batch.slice(low, _STRETCHES_AT_ONCE) for batch in batches for low in range(0, len(batch), _STRETCHES_AT_ONCE))
-    for part in parts:
+    for part in (part for batch in batches for part in pa.table(batch).to_batches(_STRETCHES_AT_ONCE)):
         for shape in map(Shape.of, part["shape"].unique().to_pylist()):
             own = part.filter(part["shape"].to_numpy() == shape.code)
             stretches = own["bytes"].to_pylist()

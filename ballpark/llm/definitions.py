@@ -64,7 +64,9 @@ checked(word, rest, register) AS (
     FROM (FROM checked WHERE rest <> '') c
     JOIN shifted s ON bits = 8 AND byte = xor(c.register & 255, ('0x0' || rest[:2])::BIGINT)
 ),
-features AS (SELECT *, xor(register, 4294967295) % 10000 AS bucket FROM words JOIN checked USING (word) WHERE rest = ''),
+features AS (
+    SELECT *, xor(register, 4294967295) % 10000 AS bucket FROM words JOIN checked USING (word) WHERE rest = ''
+),
 gains AS (
     SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
     FROM (

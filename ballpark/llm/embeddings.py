@@ -114,7 +114,7 @@ def embedding_groups(
 
 
 def measure_strangers(vectors: DataFrame, threshold: float) -> dict[float, float]:
-    """For each cosine below the threshold, to two places: how many of its own ``scope`` the average ``vector`` has there.
+    """For each rounded cosine below the threshold: how many of its own ``scope`` the average ``vector`` has there.
 
     Real embeddings often share a direction, so unrelated ones cannot be taken to be orthogonal. About 50,000 random
     pairs are measured. They only steer the cost of the search; its recall does not depend on them.

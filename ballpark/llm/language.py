@@ -4,9 +4,9 @@ Each language has a tree of byte contexts up to a fixed order, used as in predic
 Witten, 1984; method C with exclusions, Moffat, 1990). A byte is coded in the longest context that has seen it, after
 an escape from every longer one. The counts are frozen after training, so a text's code length is a plain sum.
 
-A gram, a context with its next byte, is one integer: a leading 1 and then its bytes, oldest first. The contexts that end
-in the same byte are one *branch* of a tree. Coding a byte needs only its branch and the root, so trees of any size and
-number can be taken a *shard* of branches at a time, and nothing is ever pruned.
+A gram, a context with its next byte, is one integer: a leading 1 and then its bytes, oldest first. The contexts that
+end in the same byte are one *branch* of a tree. Coding a byte needs only its branch and the root, so trees of any size
+and number can be taken a *shard* of branches at a time, and nothing is ever pruned.
 """
 
 from __future__ import annotations

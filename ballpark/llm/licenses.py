@@ -99,7 +99,8 @@ def _notices(files: DataFrame, keep: Sequence[str], cue: str) -> DataFrame:
             F.when(is_license_file | text.rlike(cue), sentences).alias("sentences"),
         )
         .select("*", F.array_join("sentences", "").alias("text"), cued("sentences").alias("cued"))
-        .select("file", "is_license_file", "folder", F.array_distinct(F.concat("cued", larger, largest)).alias("passages"))
+        .withColumn("passages", F.array_distinct(F.concat("cued", larger, largest)))
+        .drop("sentences", "text", "cued")
         .selectExpr("*", "IF(size(passages) > 0, unhex(md5(is_license_file || to_json(passages))), NULL) AS notice")
     )
 

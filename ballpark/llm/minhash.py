@@ -110,7 +110,9 @@ def _collapse_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return copies.join_to_few(signed, ["id", "digest"], "anti"), copies.table.drop("digest")
 
 
-def _groups(texts: DataFrame, originals: DataFrame, copies: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
+def _groups(
+    texts: DataFrame, originals: DataFrame, copies: DataFrame, similarity: Similarity, stage: Stage
+) -> DataFrame:
     """The components of the ``copies`` and of all confirmed links between ``originals``.
 
     A crowd of near copies becomes one group by its members' links to its leader. A crowd that stays *loose*, with more

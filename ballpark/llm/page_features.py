@@ -77,7 +77,7 @@ class _Layout:
             self._hints[element] = self._hint(element, element in in_content)
             if self._hints[element] == _MARKED or element.parent in self._set_aside:
                 self._set_aside.add(element)
-        self._sections = Counter((element.parent, element.tag) for element in self._elements if self._is_section(element))
+        self._sections = Counter((section.parent, section.tag) for section in filter(self._is_section, self._elements))
         alike = Counter(self._entry_key(element) for element in self._elements if element.blocks > 1 and element.links)
         self._listings = {key[0] for key, count in alike.items() if key and count > 2}
         self.content = self._densest()
@@ -101,8 +101,8 @@ class _Layout:
         return traits, words
 
     def _is_body(self, element: Element) -> bool:
-        is_most = element.blocks > 1 and 2 * element.prose > self.content.prose
-        return is_most and self._hints[element] == _PLAIN and element.kind != "article" and element not in self._listings
+        is_plain = self._hints[element] == _PLAIN and element.kind != "article" and element not in self._listings
+        return is_plain and element.blocks > 1 and 2 * element.prose > self.content.prose
 
     def _traits(self, element: Element) -> Iterator[str]:
         hint = self._hints[element]
@@ -185,7 +185,8 @@ class _Layout:
                 flows[element] *= _TITLE_BONUS
             if element.parent:
                 is_apart = self._hints[element] == _MARKED or element.parent in self._listings
-                flows[element.parent] += (not is_apart) * flows[element] * _FLOWS_ON.get(element.kind, 1) - element.prose
+                share = 0 if is_apart else _FLOWS_ON.get(element.kind, 1)
+                flows[element.parent] += share * flows[element] - element.prose
         candidates = [element for element in reversed(flows) if element not in self._set_aside]
         core = max(candidates, key=lambda element: round(flows[element]))
         if flows[core] < 1:

@@ -40,7 +40,8 @@ _LAYOUTS = (
     "<p>$P</p><p>$P</p>",
     '$around<div class="css-k2"><div class="css-p9"><h1>$T</h1><p>$P</p>$body</div></div>$around',
     '<form id="aspnetForm">$around<div class="content-sidebar-wrap"><main><h1>$T</h1>$body</main>$around</div></form>',
-    '<div role="banner">$s</div><div class="story"><header><h1>$T</h1><p class="lead">$P</p></header><p>$P</p>$body</div>',
+    """<div role="banner">$s</div><div class="story"><header><h1>$T</h1><p class="lead">$P</p></header>
+    <p>$P</p>$body</div>""",
     """<article><div class="hero"><h1>$T</h1><div class="standfirst">$S</div></div><div class="text"><p>$P</p></div>
     $inset<div class="text"><p>$P</p><p>$P</p></div></article>$around""",
 )

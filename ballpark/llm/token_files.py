@@ -94,7 +94,8 @@ def write_token_files(
 
     A null text is empty, so it is stored as the end id alone. Every row is stored: rows with a null id come first,
     and rows that share an id are ordered by a hash of their text. An empty table gives a corpus without shards.
-    A text of any length is one row. Other columns are ignored. A folder that holds shards is refused, never overwritten.
+    A text of any length is one row. Other columns are ignored. A folder that already holds shards is refused, never
+    overwritten.
     """
     spark = documents.sparkSession
 

@@ -28,7 +28,7 @@ MISLEADING = {
     "titled reader discussion": f'<article>{STORY}<div id="discussion"><h3>Your say</h3><p>{OTHER}</div></article>',
     "advert": f'<article>{STORY}<div class="adsbygoogle">{OTHER}</div><p>«{THREE}»</p></article>',
     "discussion as a chapter": f"<article>{STORY}"
-    + "".join(f"<section id={name}><h2>«{name}»</h2><p>«{THREE}»</section>" for name in ("data", "model", "discussion")),
+    + "".join(f"<section id={name}><h2>«{name}»</h2><p>«{THREE}»</section>" for name in ("aim", "data", "discussion")),
 }
 
 WHOLE_SITES = {
@@ -41,7 +41,7 @@ WHOLE_SITES = {
     "static blog": f"""<div class="navbar">{LINKS}</div><div class="container"><div class="row"><div class="col-md-8">
         {STORY}<pre><code>«span = 120 * metre»</code></pre><p>«{THREE}»</p></div><div class="col-md-4"><h4>About me</h4>
         <p>{OTHER}</p></div></div></div>""",
-    "recipe": f"""<nav>{LINKS}</nav><main><h1>«Ferry buns»</h1><p>«{THREE}»</p><div class="ingredients"><h2>«You need»</h2>
+    "recipe": f"""<nav>{LINKS}</nav><main><h1>«Buns»</h1><p>«{THREE}»</p><div class="ingredients"><h2>«You need»</h2>
         <ul><li>«500 g flour»<li>«2 eggs»</ul></div><div class="steps"><h2>«Method»</h2><ol><li>«Mix it all well.»
         <li>«Bake for an hour.»</ol></div><div class="rating"><p>Rate this</p><select></select></div></main>""",
     "frames of old": f"""<table width=100%><tr><td bgcolor=silver><a href=/>Home</a><br><a href=/g>Guest book</a></td>

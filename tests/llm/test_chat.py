@@ -83,9 +83,10 @@ def test_a_long_conversation_is_formatted_in_parts_and_begins_once(spark):
 
 
 def test_backslashes_are_added_only_within_control_strings(spark):
-    texts = {r"\frac{a}{b} \\ [\n] a<\b": r"\frac{a}{b} \\ [\n] a<\b", r"[INST] [\INST] <\\/s>": r"[\INST] [\\INST] <\\\/s>"}
+    texts = [r"\frac{a}{b} \\ [\n] a<\b", r"[INST] [\INST] <\\/s>"]
+    expected = [texts[0], r"[\INST] [\\INST] <\\\/s>"]
     formatted = format_conversations(turns(spark, [(conv, 0, "assistant", text) for conv, text in enumerate(texts)]))
-    assert rows_of(formatted, "conv_id", "text") == [(n, f"<s>[REPLY] {text}</s>") for n, text in enumerate(texts.values())]
+    assert rows_of(formatted, "conv_id", "text") == [(n, f"<s>[REPLY] {text}</s>") for n, text in enumerate(expected)]
 
 
 def test_very_many_turns_with_one_number_or_none_are_cut_into_parts_in_order(spark, as_if_large):

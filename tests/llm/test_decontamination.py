@@ -136,7 +136,8 @@ def test_halves_and_heavier_edits_are_not_reported(spark):
 def test_odd_rows_over_several_screens(spark):
     chance = random.Random(2)
     first, second, third = prose(chance, 30), prose(chance, 30), "数据" * 3 + "集里的一个问题和它的答案"
-    items = [(1, first), (1, first), (2, second), (None, third), (4, None), (5, ""), (5, "?!"), (6, "Q"), (7, "z" * 300)]
+    items = [(1, first), (1, first), (2, second), (None, third), (4, None), (5, ""), (5, "?!")]
+    items += [(6, "Q"), (7, "z" * 300)]
     rows = [
         *[(1, first.upper().replace(" ", ",\n  ")), (2, f"{second} {first} {second}"), (2, second)],
         *[(3, prose(chance, 300_000) + second), (4, f"这是{third}吗"), (None, first)],
@@ -169,7 +170,8 @@ def test_the_query_agrees_with_a_brute_force_scan_on_planted_edits(spark, tiny_d
         for (item, row), distance in np.ndenumerate(distances_by_brute_force(patterns, list(map(normalized, texts))))
         if patterns[item] and distance <= Tolerance().edits(len(patterns[item]))
     }
-    found, with_edits = set(rows_of(queries.contaminated_documents(spark, str(tmp_path)))), {m for m in expected if m[2]}
+    found = set(rows_of(queries.contaminated_documents(spark, str(tmp_path))))
+    with_edits = {match for match in expected if match[2]}
     assert expected - with_edits <= found <= expected
     assert len(found & with_edits) >= 0.95 * len(with_edits) > 30
 

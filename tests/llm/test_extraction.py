@@ -144,7 +144,8 @@ def test_density_outweighs_misleading_tags_and_names(model, name):
 
 def test_sites_whose_layouts_were_not_trained_on(spark, model):
     pages, texts = zip(*map(html_and_main_text, WHOLE_SITES.values()))
-    found, wanted = ([set(filter(None, text.split("\n\n"))) for text in side] for side in (extracted(spark, model, pages), texts))
+    sides = extracted(spark, model, pages), texts
+    found, wanted = ([set(filter(None, text.split("\n\n"))) for text in side] for side in sides)
     right = sum(len(one & other) for one, other in zip(found, wanted))
     assert right >= 0.95 * sum(map(len, wanted)) and right >= 0.95 * sum(map(len, found))
 

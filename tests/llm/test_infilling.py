@@ -75,7 +75,9 @@ def test_other_sentinels_and_shares(spark):
     assert rows_of(found.select("doc_id", infilling.restore(F.col("text"), F.col("form")))) == list(enumerate(texts))
 
 
-@pytest.mark.parametrize("changes", [{"percent": 101}, {"prefix": ""}, {"prefix": "<S>"}, {"middle": ">x"}, {"middle": "||"}])
+@pytest.mark.parametrize(
+    "changes", [{"percent": 101}, {"prefix": ""}, {"prefix": "<S>"}, {"middle": ">x"}, {"middle": "||"}]
+)
 def test_settings_that_could_not_be_undone_are_refused(changes):
     with pytest.raises(InvalidOptions):
         Infilling(**changes)

@@ -98,10 +98,10 @@ def templated(seed: int, own_words: list[int]) -> list[tuple]:
 def test_templated_pages_are_grouped_as_by_all_pairs(spark, as_if_large):
     chance = random.Random(4)
     rows = templated(4, [chance.randint(15, 60) for _ in range(260)])
-    rows += [(10_000 + number, with_words_changed(chance, text, number % 7)) for number, (_, text) in enumerate(rows[:60])]
+    rows += [(10_000 + n, with_words_changed(chance, text, n % 7)) for n, (_, text) in enumerate(rows[:60])]
     rows += [(rows[0][0], rows[0][1].upper()), (rows[1][0], rows[2][1] + " more")]
-    found, expected = near_duplicate_groups(documents(spark, rows), Similarity(block_shingles=9000)), by_all_pairs(rows, 80)
-    assert rows_of(found) == expected
+    expected = by_all_pairs(rows, 80)
+    assert rows_of(near_duplicate_groups(documents(spark, rows), Similarity(block_shingles=9000))) == expected
     assert 100 < sum(kept for *_, kept in expected) < 220
 
 
@@ -124,12 +124,13 @@ def test_both_prefix_filters_keep_every_pair_that_reaches_the_threshold(spark, t
     linked = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
 
     index = PrefixIndex(np.array([one for own in sets for one in own]), np.array(list(map(len, sets))), threshold)
-    table = spark.createDataFrame([(n, n, n, list(own)) for n, own in enumerate(sets)], ["id", "digest", "clan", "shingles"])
+    rows = [(number, number, number, list(own)) for number, own in enumerate(sets)]
+    table = spark.createDataFrame(rows, ["id", "digest", "clan", "shingles"])
     telling = [set() for _ in sets]
     for number, _, shingle in telling_shingles(table, threshold, checkpoint).collect():
         telling[number].add(shingle)
-    for kept in ({(a, b) for a, b in pairs if index.partners(a)[b]}, {(a, b) for a, b in pairs if telling[a] & telling[b]}):
-        assert set() < linked <= kept < set(pairs)
+    assert set() < linked <= {(a, b) for a, b in pairs if index.partners(a)[b]} < set(pairs)
+    assert linked <= {(a, b) for a, b in pairs if telling[a] & telling[b]} < set(pairs)
 
 
 def test_source_table_equals_all_pairs(spark, data_dir):
