@@ -142,11 +142,13 @@ class _TreeReader(HTMLParser):
         if tag in _WITHOUT_CONTENT or tag in ("html", "head", "body"):
             return
 
+        # Within a listing, a class such as "comment" only colours the code.
+        is_named = attrs and parent.block_tag != "pre"
         element = Element(
             tag,
             kind=attributes["role"] if attributes.get("role") in CONTENT_TAGS else tag,
             block_tag=tag if tag in BLOCK_TAGS else parent.block_tag,
-            names=" ".join(filter(None, map(attributes.get, ("class", "id", "role")))) if attrs else "",
+            names=" ".join(filter(None, map(attributes.get, ("class", "id", "role")))) if is_named else "",
             shown=shown,
             in_link=parent.in_link or (tag == "a" and "name" not in attributes),
             parent=parent,

@@ -7,7 +7,7 @@ element holds: ``related-posts`` over links is boilerplate, and ``related-work``
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 from ballpark.llm.html_blocks import BLOCK_TAGS, CONTENT_TAGS, Element, Page
@@ -29,12 +29,14 @@ _LAYOUT_WORDS = frozenset(
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ENTRY_TAGS = frozenset("article div li".split())
 _MARKED, _DOUBTFUL, _PLAIN = "marked", "doubtful", "plain"
 
 # The share of an element's prose that counts as part of its parent's running text; for other elements all of it.
 _FLOWS_ON = {"article": 0.0, "main": 0.0, "td": 0.5, "div": 0.6, "li": 0.8}
 # Running text counts this many times where it begins with a headline.
 _TITLE_BONUS = 3
+_MOST, _NEARLY_ALL = 0.75, 0.9
 _SHORT_BLOCK = 50
 _NEAREST_WORDS = 8
 
@@ -48,17 +50,20 @@ def block_features(page: Page, with_words: bool = True) -> list[list[str]]:
     for number, block in enumerate(page.blocks):
         shared = frozenset.intersection(*(traits[element] for element in block.elements))
         place = "inside" if "inside" in shared else "before" if number < start else "after"
+        opens = block.tag in _HEADINGS and number == start
         text = {
             "tag": block.tag,
             "length": len(block.text).bit_length(),
-            "links": round(4 * block.link_share),
+            # A headline often links to its own page.
+            "links": 0 if opens else round(4 * block.link_share),
             "sentence": block.text[-1] in ".!?。",
             "copyright": "©" in block.text,
-            "opens": block.tag in _HEADINGS and number == start,
+            "opens": opens,
         }
         own = (f"{place} {name}={value}" for name, value in text.items())
         above = (f"{'inside' if place == 'inside' else 'outside'} {trait}" for trait in sorted(shared))
-        features.append([*own, *above, *(words[block.elements[0]] if with_words else ())])
+        named = min((words[element] for element in block.elements), key=len) if with_words else ()
+        features.append([*own, *above, *named])
     return features
 
 
@@ -69,6 +74,7 @@ class _Layout:
         self._page, self._top = page, page.elements[0]
         self._elements = [element for element in page.elements[1:] if element.prose or element.links]
         self._titled = self._holders_of("h1")
+        self._demote_entries()
         self._wrappers = set(_ancestry(self._evident_content()))
         self._hints, self._set_aside, in_content = {}, set(), set()
         for element in self._elements:
@@ -78,8 +84,7 @@ class _Layout:
             if self._hints[element] == _MARKED or element.parent in self._set_aside:
                 self._set_aside.add(element)
         self._sections = Counter((section.parent, section.tag) for section in filter(self._is_section, self._elements))
-        alike = Counter(self._entry_key(element) for element in self._elements if element.blocks > 1 and element.links)
-        self._listings = {key[0] for key, count in alike.items() if key and count > 2}
+        self._listings = self._find_listings()
         self.content = self._densest()
 
     def handed_down(self) -> tuple[dict[Element, frozenset[str]], dict[Element, list[str]]]:
@@ -132,10 +137,13 @@ class _Layout:
         opening = self._page.blocks[element.opening]
         return element.blocks > 1 and opening.tag in _HEADINGS and opening.link_share < 0.5
 
-    def _entry_key(self, element: Element) -> tuple | None:
-        """What the entries of a list of replies or teasers have in common."""
-        is_entry = not self._is_section(element) and (element.names or element.tag in ("article", "li"))
-        return (element.parent, element.tag, element.names.partition(" ")[0]) if is_entry else None
+    def _find_listings(self) -> set[Element]:
+        """The elements that consist mostly of three or more like entries with a link, as replies and teasers do."""
+        entries = defaultdict(list)
+        for element in self._elements:
+            if element.tag in _ENTRY_TAGS and element.blocks > 1 and element.links and not self._is_section(element):
+                entries[element.parent, element.tag, element.names.partition(" ")[0]].append(element.prose)
+        return {parent for (parent, *_), own in entries.items() if len(own) > 2 and sum(own) > _MOST * parent.prose}
 
     def _hint(self, element: Element, in_content: bool) -> str:
         if element.tag in _BOILERPLATE_TAGS:
@@ -164,6 +172,17 @@ class _Layout:
                 holders.add(element.parent)
         return holders
 
+    def _demote_entries(self) -> None:
+        """Articles without a headline that together fill the content, as in live coverage, are its sections."""
+        entries = defaultdict(list)
+        for element in self._elements:
+            if element.kind == "article" and element.parent.kind in CONTENT_TAGS and element not in self._titled:
+                entries[element.parent].append(element)
+        for parent, own in entries.items():
+            if len(own) > 1 and sum(entry.prose for entry in own) > _NEARLY_ALL * parent.prose:
+                for entry in own:
+                    entry.kind = "section"
+
     def _evident_content(self) -> Element | None:
         """The largest titled article; else the main element; else the innermost with a headline and most prose."""
         large = [element for element in self._elements if 2 * element.prose > self._top.prose]

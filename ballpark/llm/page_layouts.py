@@ -13,11 +13,12 @@ from collections.abc import Iterator
 
 _LAYOUTS = (
     "$around<article><h1>$T</h1>$body</article>$around",
-    "<nav>$list</nav>$around<article><h1>$T</h1><p>$S</p></article><footer>© $t · $p</footer>",
+    "<nav>$list</nav>$inset<article><h1>$T</h1><p>$S</p></article><footer>© $t · $p</footer>",
     '<div class="advert">$p</div><article><h1></h1></article><footer>© $t $p</footer>',
     "$around<main><h1>$T</h1>$body</main>$around",
     "$around<main><h1>$T</h1><p>$P</p><p>$P</p>$body</main><article><h2>$t</h2><p>$s</p></article>",
     '<article><h3>$l</h3><p>$s</p></article><div id="content"><h1>$T</h1><p>$P</p>$body</div>$around',
+    '<div class="page"><h1>$T</h1><p>$P</p>$body</div><article><h1>$t</h1><p>$s</p></article>$around',
     "<main><h1>$T</h1><p>$P</p><p>$P</p>$body<article><h2>$t</h2><p>$s</p></article></main>$around",
     "$around<main><article><header><h1>$T</h1><p>$P</p></header>$body</article>$around</main>",
     '$around<article><header><h2>$T</h2></header>$body<footer class="entry-footer">$s $l</footer></article>$around',
@@ -52,6 +53,7 @@ _BODY = (
     *(f"<{tag}>$T</{tag}>" for tag in ("h1", "h2", "h2", "h3", "h4")),
     *(f"<{tag}>$P</{tag}>" for tag in ("div", "pre", "blockquote")),
     "<p><b>$P<br><p>$S</p>",
+    '<p><a href="/">$T</a></p><p>$P</p>',
     "<ul><li>$T<li>$S</ul>",
     "<ol><li>$P</li><li><p>$S</p></li></ol>",
     "<dl><dt>$T</dt><dd>$S</dd></dl>",
@@ -109,6 +111,7 @@ _SURROUNDINGS = (
     '<div class="box"><p>$s</p></div>',
     '<div class="css-b4"><h3>$t</h3><p>$s</p></div>',
     "<header><h1>$t</h1><p>$s</p>$list</header>",
+    "<article><h2>$t</h2><p>$s</p></article>",
     "<div>© $t</div>",
     "$list",
 )

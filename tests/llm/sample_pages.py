@@ -63,9 +63,20 @@ WHOLE_SITES = {
         <div data-part=2><p>«{TWO}»</p></div><div data-part=3><h2>More on this story</h2>{LINKS}</div></main>""",
     "chinese": f"""<div class="top">{LINKS}</div><div class="wenzhang"><h1>«旧桥将重建»</h1>
         <p>«市议会周二开会，经过长时间的辩论，决定重建旧桥。»</p><p>«工程将于春季开始。»</p></div><div>© 示例网</div>""",
+    "encyclopedia": f"""<nav>{LINKS}</nav><main><h1>«Bridge»</h1><p>«A <a href=s>structure</a> on a <a href=r>river</a>»
+        </p><p>«{ONE}»</p><h2>«History»</h2><p>«{TWO}»</p></main>""",
+    "bare body": f"<header><a href=/>Home</a></header>{STORY}<footer>{OTHER}</footer>",
+    "text without paragraphs": f"<div>{LINKS}</div><div><h1>«Bridge»</h1>«{ONE} <br>{TWO}»</div><div>Contact us</div>",
+    "sidebar longer than the story": f'<div class="sidebar">{f"<p>{OTHER}</p>" * 9}</div><div class="c">{STORY}</div>',
+    "untitled note": f"<nav>{LINKS}</nav><article><p>«{ONE}»</p></article><div><p>Thanks for visiting.</p></div>",
+    "coloured code": f'''<article>{STORY}<pre>«<span class="comment"># in metres</span>»</pre><p>«{THREE}»</article>''',
+    "live coverage": f"<main><h1>«Bridge vote»</h1>{f'<article><h2>«10:15»</h2><p>«{ONE}»</p></article>' * 4}</main>",
+    "source in the text": f"<article>{STORY}<p>«<a href=/r>The full report</a>»</p><p>«{THREE}»</p></article>",
+    "questions": f"<main><h1>«Help»</h1>{f'<details><summary>«When?»</summary><p>«{TWO}»</p></details>' * 3}</main>",
+    "poem": f"<nav>{LINKS}</nav><article><h1>«River»</h1>{'<div>«over the water»</div>' * 6}</article><p>{OTHER}</p>",
     "no article at all": f'<nav>{LINKS}</nav><div class="login"><p>Please sign in.</p></div><footer>{OTHER}</footer>',
 }
 
 
 def html_and_main_text(marked: str) -> tuple[str, str]:
-    return re.sub("[«»]", "", marked), "\n\n".join(re.findall("«(.*?)»", marked))
+    return re.sub("[«»]", "", marked), re.sub("<.*?>", "", "\n\n".join(re.findall("«(.*?)»", marked)))
