@@ -7,16 +7,16 @@ lexicon is also dealt at random into *subsets*, and the text gets one more signa
 Each subset is smaller than the one before by a fixed factor. Whatever a text's length, some subsets therefore hold
 only a few of its terms, and the number of signatures on which two texts agree tells how alike they are.
 
+Terms are sorted and signed by a 63-bit *code*, a seeded hash whose size also decides the subset.
 A fingerprint is 16 hex digits for the whole lexicon, and then for each subset a dash, 2 for its number and 8 more.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from ballpark.sources.scratch import stage
 
 BROADCAST_BYTES = 32 << 20
 
-_BETWEEN_TERMS = r"[^\p{L}\p{N}\p{M}]++"
+_BETWEEN_TERMS = r"[^a-z\p{L}\p{N}\p{M}]++"
 _TERMS_PER_SLOT = 4
 
 
@@ -51,9 +51,11 @@ class IMatch:
         if not (self.min_idf <= self.max_idf and 1 <= self.subsets <= 256 and 0 < self.shrinkage < 1):
             raise InvalidOptions("Give a band that is not empty, 1 to 256 subsets and a shrinkage between 0 and 1")
 
-    def subset_of(self, term: Column) -> Column:
-        draw = (F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), term), 12) + 0.5) / 2**52
-        return F.least(F.floor(F.ln(draw) / math.log(self.shrinkage)), F.lit(self.subsets - 1))
+    def code_of(self, term: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), term), 1)
+
+    def subset_of(self, code: Column) -> Column:
+        return F.least(F.floor(F.ln(code / 2.0**63) / math.log(self.shrinkage)), F.lit(self.subsets - 1))
 
     def likeness(self, one: Column | str, other: Column | str) -> Column:
         """From two fingerprints, an estimate of the Jaccard similarity of the signed terms: 1 if they are equal.
@@ -82,23 +84,23 @@ class Lexicon:
     def of(cls, documents: DataFrame, method: IMatch = IMatch()) -> Lexicon:
         """Count the terms of every whole ``text``. Null texts and repeated rows count as documents."""
         idf = F.ln(F.lit(documents.count()) / F.col("count"))
-        counted = documents.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
-        return cls(Lookup.of(counted.where(idf.between(method.min_idf, method.max_idf)).select("term")), method)
+        terms = documents.select(F.explode(_terms(F.col("text"))).alias("term"))
+        in_band = terms.groupBy("term").count().where(idf.between(method.min_idf, method.max_idf))
+        return cls(Lookup.of(in_band.select("term")), method)
 
     def among(self, terms: Column) -> Column:
         """Those of an array of terms that are in the lexicon, looked up in a constant hash table."""
 
         def is_listed(slots: Column, term: Column) -> Column:
-            return F.array_contains(F.get(slots, F.pmod(F.hash(term), F.size(slots))), term)
+            return F.find_in_set(term, slots[F.pmod(F.hash(term), F.size(slots))]) > 0
 
         return _let(self._hash_table, lambda slots: F.filter(terms, lambda term: is_listed(slots, term)))
 
     @cached_property
     def _hash_table(self) -> Column:
         size = self.terms.measures["rows"] // _TERMS_PER_SLOT + 1
-        filled = dict(self.terms.table.groupBy(F.pmod(F.hash("term"), size)).agg(F.collect_list("term")).collect())
-        listed = json.dumps([filled.get(slot, []) for slot in range(size)], ensure_ascii=False, separators=(",", ":"))
-        return F.from_json(F.lit(listed), "array<array<string>>")
+        filled = dict(self.terms.table.groupBy(F.pmod(F.hash("term"), size)).agg(F.listagg("term", ",")).collect())
+        return F.split(F.lit(" ".join(filled.get(slot, "") for slot in range(size))), " ")
 
 
 def with_fingerprint(
@@ -113,9 +115,9 @@ def with_fingerprint(
     Nothing is shuffled if the lexicon is small enough to broadcast. A larger one is joined, with its frequent terms
     salted, and gives the same fingerprints.
     """
-    terms, method = _terms(F.col(text)), lexicon.method
+    method = lexicon.method
     if lexicon.terms.measures["bytes"] <= lexicon.broadcast_bytes:
-        signed = _let(terms, lambda own: _signatures(own, lexicon.among(own), method))
+        signed = _let(_terms(F.col(text)), lambda terms: _signatures(terms, lexicon.among(terms), method))
         return documents.withColumn(fingerprint, signed)
 
     numbered = documents.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"))
@@ -135,24 +137,23 @@ def _terms(text: Column) -> Column:
 
 
 def _signatures(terms: Column, in_band: Column, method: IMatch) -> Column:
-    """Sorted by subset and then by spelling, the terms of each subset are one slice."""
-
-    def hashed(ordered: Column) -> Column:
-        def end_of_subset(entry: Column, place: Column) -> Column:
-            return F.when(~F.get(ordered, place + 1)["subset"].eqNullSafe(entry["subset"]), place + 1)
+    """Once the codes are sorted, those of each subset are one slice."""
 
+    def hashed(ordered: Column, subsets: Column) -> Column:
         def signature(ends: Column, end: Column, number: Column) -> Column:
             start = F.coalesce(F.get(ends, number - 1), F.lit(0))
             digest = F.shiftrightunsigned(F.xxhash64(F.slice(ordered, start + 1, end - start)), 32)
-            return F.concat(_hex(F.get(ordered, start)["subset"], 2), _hex(digest, 8))
+            return F.concat(_hex(subsets[start], 2), _hex(digest, 8))
+
+        last = F.transform(subsets, lambda subset, at: F.when(~F.get(subsets, at + 1).eqNullSafe(subset), at + 1))
+        parts = _let(F.array_compact(last), lambda ends: F.transform(ends, lambda end, n: signature(ends, end, n)))
+        return F.lower(F.concat_ws("-", _hex(F.xxhash64(ordered), 16), parts))
 
-        ends = F.array_compact(F.transform(ordered, end_of_subset))
-        of_subsets = _let(ends, lambda ends: F.transform(ends, lambda end, number: signature(ends, end, number)))
-        return F.lower(F.concat_ws("-", _hex(F.xxhash64(ordered), 16), of_subsets))
+    def dealt(ordered: Column) -> Column:
+        return _let(F.transform(ordered, lambda code: method.subset_of(code)), partial(hashed, ordered))
 
     chosen = _let(in_band, lambda found: F.when(F.size(found) >= method.min_terms, found).otherwise(terms))
-    dealt = F.transform(chosen, lambda term: F.struct(method.subset_of(term).alias("subset"), term.alias("term")))
-    return _let(F.sort_array(dealt), hashed)
+    return _let(F.sort_array(F.transform(chosen, lambda term: method.code_of(term)), asc=False), dealt)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

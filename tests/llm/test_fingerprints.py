@@ -37,7 +37,7 @@ def lexicon(spark, corpus) -> Lexicon:
 def test_the_lexicon_holds_exactly_the_terms_of_the_band(corpus, lexicon):
     counts = Counter(term for text in corpus for term in terms_of(text))
     expected = sorted((term,) for term, count in counts.items() if 2 <= math.log(len(corpus) / count) <= 5)
-    assert rows_of(lexicon.terms.table) == expected
+    assert rows_of(lexicon.terms.table, "term") == expected
     assert 0 < len(expected) < len(counts)
 
 
@@ -45,8 +45,9 @@ def test_signatures_are_equal_exactly_where_the_terms_of_a_subset_are(spark, cor
     chance = random.Random(0)
     texts = corpus + [with_words_changed(chance, text, 1) for text in corpus if text.strip()]
     vocabulary = frame(spark, [(term,) for term in set().union(*map(terms_of, texts))], term="string")
-    subset_of = dict(rows_of(vocabulary.select("term", lexicon.method.subset_of(F.col("term")))))
-    in_band, signed = {term for (term,) in rows_of(lexicon.terms.table)}, set()
+    method = lexicon.method
+    subset_of = dict(rows_of(vocabulary.select("term", method.subset_of(method.code_of(F.col("term"))))))
+    in_band, signed = {term for (term,) in rows_of(lexicon.terms.table, "term")}, set()
     for text, fingerprint in zip(texts, fingerprints(spark, texts, lexicon)):
         kept, subsets = terms_of(text) & in_band, defaultdict(set)
         kept = kept if len(kept) >= 5 else terms_of(text)
@@ -92,7 +93,8 @@ def test_odd_rows_get_the_same_fingerprints_with_a_lexicon_too_large_to_broadcas
         assert rows_of(joined, "doc_id", "fingerprint") == found
     assert near.columns == joined.columns == table.columns
     signed = [fingerprint for _, fingerprint in found]
-    assert (len(signed), len(set(signed[:3])), len(set(signed[:7])), set(signed[-31:])) == (len(rows), 1, 5, {signed[7]})
+    assert (len(signed), len(set(signed[:3])), len(set(signed[:7]))) == (len(rows), 1, 5)
+    assert set(signed[-31:]) == {signed[7]}
 
 
 def test_a_stored_corpus_is_signed_in_its_scan_against_a_constant(spark, tiny_dir, lexicon):
