@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ballpark.errors import InvalidOptions
 from ballpark.operators.months import Month, in_months
-from ballpark.schemas import MONTH_KEY, PITCHES, pick
+from ballpark.schemas import MONTH_KEY, PITCHES
 from ballpark.sources import files
 from ballpark.sources.copying import can_copy, copy_files, list_files
 from ballpark.sources.parquet import MAX_ROWS_PER_FILE, Layout, check_codec, file_options, overwrite_months, read_table
@@ -23,12 +23,12 @@ def append_apart(pitches: DataFrame, path: str, delivery: str) -> None:
     spark, folders = pitches.sparkSession, [*MONTH_KEY, delivery]
     with temporary_folder(spark, "deliveries") as draft:
         pitches.hint("rebalance", *folders).write.options(**file_options()).parquet(draft, "append", folders)
-        listed = list_files(spark, draft, pick(dict(pitches.dtypes), folders))
         if can_copy(spark, draft, path):
-            copy_files(listed, draft, path, f"regexp_replace(name, '/{delivery}=([^/]*)/', '/delivery-$1-')")
+            new_name = f"regexp_replace(name, '/{delivery}=([^/]*)/', '/delivery-$1-')"
+            copy_files(list_files(spark, draft), draft, path, new_name)
             return
         stored = spark.read.schema(pitches.schema).parquet(draft)
-        for (value,) in listed.select(delivery).distinct().collect():
+        for (value,) in stored.select(delivery).distinct().collect():
             one = stored.where(F.col(delivery).eqNullSafe(value)).drop(delivery)
             one.write.options(**file_options()).parquet(path, "append", list(MONTH_KEY))
 

@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from ballpark.schemas import Schema, ddl
+from ballpark.schemas import Schema
 from ballpark.sources import files
 
 # Task code travels with its job, so executors need PyArrow but not this library.
@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Readers of a table skip folders whose names begin like this.
 _HIDDEN = "_incoming"
-_WHOLE_FILES: Schema = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # PyArrow's names for the settings of Hadoop's S3 connector.
 _S3_SETTINGS = {
@@ -71,9 +71,13 @@ def list_files(spark: SparkSession, table: str, partitions: Schema | None = None
     """Each data file's ``name`` below the table, its ``length`` and its values of the ``partitions``."""
     system, location = files.locate(spark, table)
     name = f"substring(path, {len(system.makeQualified(location).toString()) + 2}) AS name"
-    reader = spark.read.schema(ddl(_WHOLE_FILES | (partitions or {})))
-    listed = reader.load(table, "binaryFile", recursiveFileLookup=not partitions)
-    return listed.selectExpr(name, "length", *(partitions or ()))
+    # Spark cannot discover the partitions of a table without files, so the values are read from the names.
+    values = (
+        f"try_cast(nullif(regexp_extract(name, '(?:^|/){column}=([^/]*)/'), '{_NULL_FOLDER}') AS {kind}) AS {column}"
+        for column, kind in (partitions or {}).items()
+    )
+    listed = spark.read.load(table, "binaryFile", recursiveFileLookup=True)
+    return listed.selectExpr(name, "length").selectExpr("*", *values)
 
 
 def can_copy(spark: SparkSession, source: str, target: str) -> bool:

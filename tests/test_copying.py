@@ -44,6 +44,12 @@ def test_wanted_partitions_arrive_under_their_own_names_and_nothing_else_stays(s
     assert [path.name for path in target.iterdir()] == ["season=2019"]
 
 
+def test_a_fact_without_files_is_copied_as_an_empty_one(spark, tmp_path):
+    (tmp_path / "source").mkdir()
+    assert copy_table(spark, str(tmp_path / "source"), str(tmp_path / "target"), SCHEMA, Layout(), "season = 2019") == 0
+    assert read_table(spark, str(tmp_path / "target"), SCHEMA).isEmpty()
+
+
 def test_the_driver_makes_no_call_per_file(spark, tmp_path, monkeypatch):
     client, sent = spark.sparkContext._gateway._gateway_client, []
     send = client.send_command
