@@ -1,12 +1,14 @@
 """The winning version of every pitch that a stream has seen, so that a correction can take its place."""
 
-from collections import defaultdict
-from collections.abc import Sequence
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ballpark.operators.joins import Lookup
+from ballpark.operators.ranking import first_per_key
 from ballpark.operators.versions import current_versions, version_order
 from ballpark.schemas import APPEARANCE_KEY, PITCH_KEY
 from ballpark.sources import files
@@ -16,21 +18,29 @@ ADDED, KEPT, WITHDRAWN = 1, 0, -1
 
 # Games are numbered as they are scheduled, so those of a batch lie in few ranges of ids. No range grows with history.
 _BUCKET = "game_pk div 256"
+_BUCKET_OF_FILE = re.compile(r"bucket=(-?\d+)/since=\d+/[^/]+$")
 # Files are sorted by game and have pages about as long as one, so that a reader can skip the other games of a range.
 _SMALL_PAGES = {"parquet.page.row.count.limit": 500}
 
 
 @dataclass(frozen=True)
 class VersionLog:
-    """Every version that was the newest of its pitch when it came, in folders by game, with the ``needed`` columns.
+    """The versions that were the newest of their pitch when they came, with the ``needed`` columns.
+
+    A range of games is appended to ``bucket=<range>/since=<batch>``. Once that folder has ``files_per_folder`` files,
+    the next batch to touch the range starts a new one with only its current versions. When that batch has been
+    committed, the range's older folders are never read again and are free to expire.
 
     A batch reads only the folders and pages of its own games, so its cost follows its size and not that of the log.
-    It sees only what earlier batches wrote. So one that is repeated after a failure gives the same changes, and the
-    versions that it stores again do no harm.
+    With more than ``games_per_filter`` games in stored ranges it reads these ranges whole. It sees only what earlier
+    batches wrote. So one that is repeated after a failure gives the same changes, and the versions that it stores
+    again do no harm.
     """
 
     path: str
     needed: Sequence[str]
+    files_per_folder: int = 16
+    games_per_filter: int = 10_000
 
     def revise(self, landed: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's winners, and tell by ``effect`` how it changes the current pitches.
@@ -38,34 +48,65 @@ class VersionLog:
         For every plate appearance that it touches, each current pitch comes as ``ADDED`` or ``KEPT``, and each version
         that lost its place as ``WITHDRAWN``. Older versions and repeats add nothing.
         """
-        games = f"collect_set(struct({_BUCKET}, game_pk))"
-        arrived = Lookup.of(current_versions(landed, self.needed), games=games)
-        rivals = arrived.table.selectExpr("*", "true AS is_new")
-        if known := self._games_by_folder(arrived):
-            wanted = ", ".join(f"{game}L" for own in known.values() for game in own)
-            stored = (
-                landed.sparkSession.read.schema(rivals.selectExpr("*", "0L AS batch_id").schema)
-                .parquet(*known)
-                .where(f"batch_id < {batch_id} AND game_pk IN ({wanted})")
-                .selectExpr(*arrived.table.columns, "false AS is_new")
-            )
-            rivals = rivals.union(arrived.narrowed(*APPEARANCE_KEY).join_to_few(stored, APPEARANCE_KEY, "semi"))
-
-        newest_first = ", ".join(f"{column} DESC NULLS LAST" for column in version_order(self.needed))
-        per_pitch = f"OVER (PARTITION BY {', '.join(PITCH_KEY)} ORDER BY {newest_first}, is_new)"
+        arrived = Lookup.of(current_versions(landed, self.needed), buckets=f"collect_set({_BUCKET})")
+        folders = self._current_folders(landed.sparkSession, arrived.measures["buckets"], batch_id)
+        rivals, full = arrived.table.selectExpr("*", "true AS is_new"), {}
+        if folders:
+            stored = self._read(folders, arrived.table, batch_id)
+            file_counts = Counter(int(_BUCKET_OF_FILE.search(name)[1]) for name in stored.inputFiles())
+            full = {bucket: folders[bucket] for bucket, count in file_counts.items() if count >= self.files_per_folder}
+            nearby = stored.where(self._same_games(arrived.table, folders)).selectExpr("*", "false AS is_new")
+            rivals = rivals.union(arrived.narrowed(*APPEARANCE_KEY).join_to_few(nearby, APPEARANCE_KEY, "semi"))
+
+        newest_first = [f"{column} DESC NULLS LAST" for column in version_order(self.needed)]
+        per_pitch = f"OVER (PARTITION BY {', '.join(PITCH_KEY)} ORDER BY {', '.join(newest_first)}, is_new)"
         effect = f"""CASE WHEN row_number() {per_pitch} = 1 THEN IF(is_new, {ADDED}, {KEPT})
                           WHEN row_number() {per_pitch} = 2 AND lag(is_new) {per_pitch} THEN {WITHDRAWN} END"""
         revised = checkpoint(rivals.selectExpr("* EXCEPT (is_new)", f"{effect} AS effect").where("effect IS NOT NULL"))
 
         winners = revised.where(f"effect = {ADDED}").drop("effect")
-        winners = winners.selectExpr("*", f"{batch_id}L AS batch_id", f"{_BUCKET} AS bucket")
-        gathered = winners.hint("rebalance", "bucket").sortWithinPartitions("bucket", "game_pk")
-        gathered.write.options(**_SMALL_PAGES).parquet(self.path, mode="append", partitionBy="bucket")
+        if full:
+            winners = first_per_key(winners.union(self._read(full, winners, batch_id)), PITCH_KEY, newest_first)
+        self._append(winners, {bucket: since for bucket, since in folders.items() if bucket not in full}, batch_id)
         return revised
 
-    def _games_by_folder(self, arrived: Lookup) -> dict[str, list[int]]:
-        """The batch's games whose range has been stored before."""
-        games = defaultdict(list)
-        for bucket, game in arrived.measures["games"]:
-            games[files.join(self.path, f"bucket={bucket}")].append(game)
-        return {folder: own for folder, own in games.items() if files.exists(arrived.table.sparkSession, folder)}
+    def _current_folders(self, spark: SparkSession, buckets: Iterable[int], batch_id: int) -> dict[int, int]:
+        """For each of the ranges that earlier batches stored: the batch that started its newest folder.
+
+        A stream begins a batch only after the one before has succeeded, so such a folder is complete without a marker.
+        """
+        folders = {}
+        for bucket in buckets:
+            names = files.list_names(spark, files.join(self.path, f"bucket={bucket}"))
+            if any(name.endswith(".parquet") for name in names):
+                raise RuntimeError(f"{self.path} has versions outside since= folders; start the job in a new folder")
+            starts = (int(name.removeprefix("since=")) for name in names if name.startswith("since="))
+            if earlier := [since for since in starts if since < batch_id]:
+                folders[bucket] = max(earlier)
+        return folders
+
+    def _read(self, folders: dict[int, int], like: DataFrame, batch_id: int) -> DataFrame:
+        """What the batches before this one left in the folders, with the columns of ``like``."""
+        paths = (files.join(self.path, f"bucket={bucket}", f"since={since}") for bucket, since in folders.items())
+        stored = like.sparkSession.read.schema(like.selectExpr("*", "0L AS batch_id").schema).parquet(*paths)
+        return stored.where(f"batch_id < {batch_id}").drop("batch_id")
+
+    def _same_games(self, arrived: DataFrame, buckets: Iterable[int]) -> str:
+        """A condition of bounded length that Parquet can evaluate, and that the batch's games in these ranges meet."""
+        games = arrived.where(_one_of(_BUCKET, buckets)).select("game_pk").distinct().head(self.games_per_filter + 1)
+        return "true" if len(games) > self.games_per_filter else _one_of("game_pk", (game for (game,) in games))
+
+    def _append(self, versions: DataFrame, continued: dict[int, int], batch_id: int) -> None:
+        """Add one sorted file to each range: in its ``continued`` folder, or else in a new one."""
+        started = defaultdict(list)
+        for bucket, since in continued.items():
+            started[since].append(bucket)
+        choices = [f"IF({_one_of(_BUCKET, buckets)}, {since}L, NULL)" for since, buckets in started.items()]
+        since = f"coalesce({', '.join([*choices, f'{batch_id}L'])})"
+        placed = versions.selectExpr("*", f"{batch_id}L AS batch_id", f"{_BUCKET} AS bucket", f"{since} AS since")
+        gathered = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "since", "game_pk")
+        gathered.write.options(**_SMALL_PAGES).parquet(self.path, mode="append", partitionBy=["bucket", "since"])
+
+
+def _one_of(value: str, numbers: Iterable[int]) -> str:
+    return f"{value} IN ({', '.join(f'{number}L' for number in numbers)})"

@@ -1,7 +1,7 @@
 """Stream jobs under late rows, corrections and failures."""
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -87,7 +87,7 @@ def test_a_correction_reads_only_the_versions_of_its_own_games_and_runs_no_pytho
     log, plans = VersionLog(str(tmp_path), ["events"]), []
     log.revise(normalize(landed(spark, [pitch(1, events="walk"), pitch(9_000)]), keep=["fetched_at"]), 0)
     # Made up for the test: the other game's versions are damaged, so reading them would fail.
-    (other_game,) = tmp_path.glob("bucket=35/*.parquet")
+    (other_game,) = tmp_path.glob("bucket=35/*/*.parquet")
     other_game.write_text("damaged")
     monkeypatch.setattr(versions, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
     correction = normalize(landed(spark, [pitch(1, events="single", fetched_at=LATER)]), keep=["fetched_at"])
@@ -117,6 +117,71 @@ def test_scattered_corrections_read_no_more_of_a_long_history_than_of_a_short_on
     assert 4 * 300 <= rows_read("short", 4, 6) == rows_read("long", 12, 100) <= 4 * 1000
 
 
+@pytest.fixture
+def correct(spark):
+    """Give a log a batch of newer outcomes by game, and return the effects."""
+
+    def run(log: VersionLog, batch_id: int, outcomes: dict[int, str]) -> set[tuple]:
+        arrival = LATER + timedelta(days=batch_id)
+        rows = [pitch(game, events=outcome, fetched_at=arrival) for game, outcome in outcomes.items()]
+        revised = log.revise(normalize(landed(spark, rows), keep=["fetched_at"]), batch_id)
+        effects = rows_of(revised, "game_pk", "events", "effect")
+        assert len(effects) == len(set(effects))
+        return set(effects)
+
+    return run
+
+
+def stored_outcomes(folder) -> list[list[tuple]]:
+    tables = (pq.ParquetFile(file).read(["game_pk", "events"]) for file in folder.glob("*.parquet"))
+    return [list(zip(*table.to_pydict().values())) for table in tables]
+
+
+def test_a_range_that_is_corrected_often_is_compacted_and_its_old_folder_is_not_read_again(correct, tmp_path):
+    log, quiet = VersionLog(str(tmp_path), ["events"], files_per_folder=2), dict.fromkeys(range(2, 40), "walk")
+    correct(log, 0, {1: "walk", **quiet, -900: "walk"})
+    assert stored_outcomes(tmp_path / "bucket=0/since=0") == [[(1, "walk"), *quiet.items()]]
+    correct(log, 1, {1: "single"})
+    correct(log, 2, {1: "double", -900: "single", 900: "walk"})
+    assert stored_outcomes(tmp_path / "bucket=0/since=2") == [[(1, "double"), *quiet.items()]]
+    assert sorted(str(folder.relative_to(tmp_path)) for folder in tmp_path.glob("*/since=*")) == [
+        "bucket=-3/since=0", "bucket=0/since=0", "bucket=0/since=2", "bucket=3/since=2"
+    ]
+    # Made up for the test: the old folder is damaged, so reading it would fail.
+    for file in tmp_path.glob("bucket=0/since=0/*.parquet"):
+        file.write_text("damaged")
+    assert correct(log, 3, {1: "triple", 2: "single"}) == {
+        (1, "double", WITHDRAWN), (1, "triple", ADDED), (2, "walk", WITHDRAWN), (2, "single", ADDED)
+    }
+
+
+def test_a_compaction_that_stopped_midway_is_made_whole_by_the_repeated_batch(correct, tmp_path):
+    log = VersionLog(str(tmp_path), ["events"], files_per_folder=1)
+    correct(log, 0, {1: "walk", 2: "walk"})
+    (tmp_path / "bucket=0/since=1").mkdir()
+    for _ in range(2):
+        assert correct(log, 1, {1: "single"}) == {(1, "walk", WITHDRAWN), (1, "single", ADDED)}
+    assert correct(log, 2, {1: "double", 2: "single"}) == {
+        (1, "single", WITHDRAWN), (1, "double", ADDED), (2, "walk", WITHDRAWN), (2, "single", ADDED)
+    }
+    assert stored_outcomes(tmp_path / "bucket=0/since=2") == [[(1, "double"), (2, "single")]]
+
+
+def test_a_batch_of_too_many_games_for_a_filter_gives_the_same_effects(correct, tmp_path):
+    log = VersionLog(str(tmp_path), ["events"], games_per_filter=1)
+    correct(log, 0, {1: "walk", 2: "walk", 3: "walk"})
+    assert correct(log, 1, {1: "single", 3: "double"}) == {
+        (1, "walk", WITHDRAWN), (1, "single", ADDED), (3, "walk", WITHDRAWN), (3, "double", ADDED)
+    }
+
+
+def test_versions_in_another_layout_are_refused_and_not_overlooked(correct, tmp_path):
+    (tmp_path / "bucket=0").mkdir()
+    (tmp_path / "bucket=0/part-0.parquet").touch()
+    with pytest.raises(RuntimeError, match="new folder"):
+        correct(VersionLog(str(tmp_path), ["events"]), 1, {1: "walk"})
+
+
 def test_a_batch_writes_one_file_per_small_month(deliver):
     rows = [pitch(game, day=day) for game in range(40) for day in ("2019-04-02", "2019-05-02")]
     assert len(deliver(jobs.DISTINCT_PITCHES, *rows).inputFiles()) == 2
