@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from ballpark.errors import InvalidOptions
 from ballpark.functions.hashing import uniform
-from ballpark.llm.arrays import flattened, list_array, table_keys
+from ballpark.llm.arrays import flattened, list_array
 from ballpark.llm.buckets import compare_tiles, crossing_tiles, neighborhoods, own_tiles, table_entries
 from ballpark.llm.components import connected_components, unite
 from ballpark.operators.joins import Lookup
 from ballpark.operators.ranking import first_per_key
-from ballpark.sources.scratch import checkpoint, staging
+from ballpark.sources.scratch import Stage, checkpoint, staging
 
 # The widths of a cell that are tried, as multiples of the greatest distance between linked unit vectors.
 _CELLS_IN_RADII = (2, 2.5, 3, 4, 5, 6)
@@ -68,16 +68,25 @@ class ProjectionHash:
         """Each vector's bucket in each table.
 
         All numbers are rounded to 16 binary places, so that their products add up exactly. A vector thus gets the
-        same buckets in every batch and on every machine.
+        same buckets in every batch and on every machine. A key is a random linear function of its cells, modulo 2^64.
         """
         size, count = units.shape[1], self.tables * self.projections
         if size not in self._lines:
             random = np.random.default_rng(size)
-            self._lines[size] = _rounded(random.standard_normal((size, count))), random.random(count)
-        lines, shifts = self._lines[size]
+            lines, shifts = _rounded(random.standard_normal((size, count))), random.random(count)
+            factors = random.integers(-(2**63), 2**63, (self.tables, self.projections + 1)) | 1
+            self._lines[size] = lines, shifts, factors
+        lines, shifts, factors = self._lines[size]
+
+        def keys_of(part: np.ndarray) -> np.ndarray:
+            places = part @ lines
+            places /= self.cell
+            places += shifts
+            cells = np.floor(places, out=places).astype(np.int64).reshape(len(part), self.tables, self.projections)
+            return np.einsum("vtp,tp->vt", cells, factors[:, 1:]) + factors[:, 0]
+
         parts = np.array_split(_rounded(units), len(units) * count // _VALUES_AT_ONCE + 1)
-        cells = (np.floor(part @ lines / self.cell + shifts).astype(np.int64) for part in parts)
-        return np.concatenate([table_keys(part.reshape(len(part), self.tables, self.projections)) for part in cells])
+        return np.concatenate([keys_of(part) for part in parts])
 
 
 def embedding_groups(
@@ -106,7 +115,7 @@ def embedding_groups(
         vectors = stage(vectors)
         everything = vectors.select("id", "digest").union(rows.where("id IS NULL").selectExpr("id", "NULL"))
         return checkpoint(
-            Lookup.of(_linked(vectors.where("digest IS NOT NULL"), threshold, recall, block_values))
+            Lookup.of(_linked(vectors.where("digest IS NOT NULL"), threshold, recall, block_values, stage))
             .join_to(everything, ["digest"], "left")
             .selectExpr("id AS vec_id", "coalesce(links, 0) AS n_links", "coalesce(component, id) AS component_id")
             .selectExpr("*", "vec_id <=> component_id AS kept")
@@ -135,16 +144,16 @@ def measure_strangers(vectors: DataFrame, threshold: float) -> dict[float, float
     return {cosine: others / (rate * sizes.measures["total"]) for cosine, others in counted if cosine is not None}
 
 
-def _linked(vectors: DataFrame, threshold: float, recall: float, block_values: int) -> DataFrame:
+def _linked(vectors: DataFrame, threshold: float, recall: float, block_values: int, stage: Stage) -> DataFrame:
     """The ``links`` and ``component`` of each ``digest`` whose vector has any link."""
     # Identical vectors are searched for once, and count as many times as they occur.
-    distinct = checkpoint(
+    distinct = stage(
         vectors.groupBy("digest", "scope").agg(
             F.expr("min(id) AS id"), F.expr("count(*) AS copies"), F.expr("first(vector) AS vector")
         )
     )
     hashing = ProjectionHash.tuned(threshold, recall, measure_strangers(distinct, threshold))
-    found = _links_between(distinct, hashing, threshold, block_values)
+    found = stage(_links_between(distinct, hashing, threshold, block_values))
     return (
         distinct.select("id", "digest", "copies")
         .join(found.groupBy("id").agg(F.expr("sum(links) AS links")), "id", "left")
@@ -181,7 +190,7 @@ def _links_between(distinct: DataFrame, hashing: ProjectionHash, threshold: floa
     payload = payload.join(cores, "id", "left").selectExpr(*payload.columns, "coalesce(clan, id) AS clan")
     rows = tiles.drop("weight", "blocks").join(payload.hint("merge"), "id")
     found = compare_tiles(rows, partial(_link, hashing, threshold), "id long, links long, other long")
-    return checkpoint(found.unionByName(cores.withColumnRenamed("clan", "other")))
+    return found.unionByName(cores.withColumnRenamed("clan", "other"))
 
 
 def _cores(crowds: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:

@@ -52,6 +52,12 @@ def test_recall_at_the_threshold_holds_at_any_size_and_strangers_rarely_meet(gro
     assert np.array_equal(keys[7:8], hashing.keys(points[7:8]))
 
 
+def test_no_key_occurs_in_two_tables_even_if_all_cells_are_equal():
+    points = np.linalg.qr(np.random.default_rng(4).standard_normal((16, 16))).Q
+    keys = ProjectionHash(cell=1e9, projections=3, tables=200).keys(points)
+    assert (keys == keys[0]).all() and len(set(keys[0])) == 200
+
+
 def leaning(count: int, cosine: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Unit vectors that share a direction, so that any two have about this cosine, and a near copy of each."""
     frames = np.linalg.qr(np.random.default_rng(seed).standard_normal((count, 127, 2))).Q
