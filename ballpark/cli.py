@@ -62,7 +62,7 @@ def _plan(arguments: Arguments) -> None:
     """Show the months that the same build would load."""
     options = _options(arguments)
     store = _bucket(arguments) if arguments.publish_to else _store(arguments)
-    _deliver(plan_windows(store.spark, options, store.find_whole()).orderBy(*MONTH_KEY), arguments)
+    _deliver(plan_windows(_sources(arguments), options, store.find_whole()).orderBy(*MONTH_KEY), arguments)
 
 
 def _validate(arguments: Arguments) -> None:
@@ -147,6 +147,8 @@ def _options(arguments: Arguments) -> BuildOptions:
         incremental=not arguments.full,
         require_existing_snapshot=arguments.require_snapshot,
         trailer_months=arguments.trailer_months,
+        reload_months=tuple(arguments.reload_months),
+        reload_changed=arguments.reload_changed,
         whole_feed=arguments.whole_feed,
         start_date=arguments.start_date,
         end_date=arguments.end_date,
@@ -196,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
 
     build = command(_build, _add_store, _add_bucket, _add_sources, _add_months, _add_contents)
     build.add_argument("--no-upload", dest="upload", action="store_false", help="only read from --publish-to")
-    command(_plan, _add_store, _add_bucket, _add_months, _add_contents, _add_output)
+    command(_plan, _add_store, _add_bucket, _add_sources, _add_months, _add_contents, _add_output)
     command(_validate, _add_sources, _add_output).add_argument("--to", required=True, metavar="URI")
     command(_publish, _add_store, _add_snapshot).add_argument("--to", required=True, metavar="URI")
     command(_restore, _add_store).add_argument("snapshot", help="the id of a finished snapshot")
@@ -257,6 +259,8 @@ def _add_months(parser: argparse.ArgumentParser) -> None:
     add("--full", action="store_true", help="load every month, even if there is an earlier snapshot")
     add("--require-snapshot", action="store_true", help="fail if there is no earlier snapshot to refresh")
     add("--trailer-months", type=int, default=defaults.trailer_months, help="months reloaded for late corrections")
+    add("--reload-months", nargs="+", default=(), metavar="YYYY-MM", help="further months to backfill or repair")
+    add("--reload-changed", action="store_true", help="also reload months in which the feed differs from the snapshot")
     add("--whole-feed", action="store_true", help="in a full build, load landed pitches of any month")
     add("--start-date", metavar="DATE", help="with --end-date: load exactly these days")
     add("--end-date", metavar="DATE")

@@ -30,6 +30,17 @@ def parse_date(value: date | str) -> date:
         raise InvalidOptions(f"{value!r} is not a yyyy-MM-dd date: {error}") from None
 
 
+def parse_month(label: str) -> Month:
+    """A month given as strict ``yyyy-MM`` text."""
+    if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", str(label)):
+        raise InvalidOptions(f"{label!r} is not a yyyy-MM month")
+    return int(label[:4]), label[5:]
+
+
+def month_label(month: Month) -> str:
+    return f"{month[0]:04d}-{month[1]}"
+
+
 @dataclass(frozen=True)
 class DateRange:
     """The days from ``start`` to ``end``, both included; empty if the end comes first."""
@@ -102,6 +113,12 @@ def list_months(table: DataFrame) -> list[Month]:
     return sorted(map(tuple, captured_months(table).collect()))
 
 
+def rows_by_month(table: DataFrame) -> dict[Month, int]:
+    """``list_months`` with each month's rows. Of a fact stored by month, only the files' footers are read."""
+    counted = table.groupBy(*MONTH_KEY).count().dropna().collect()
+    return {(season, month): rows for season, month, rows in sorted(counted)}
+
+
 def count_loaded(pitches: DataFrame, windows: DataFrame) -> DataFrame:
     """Each window with its pitches, its undated pitches and the total over all windows."""
     counts = pitches.groupBy(*MONTH_KEY).agg(

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from ballpark.concurrency import run_together
 from ballpark.operators.history import in_seasons
-from ballpark.operators.months import Month, list_months
+from ballpark.operators.months import Month, list_months, month_label, rows_by_month
 from ballpark.operators.reconcile import PREFER_HISTORY
-from ballpark.plans.load import Fact, Load, plan_load
+from ballpark.plans.load import Carried, Fact, Load, plan_load
 from ballpark.plans.metrics import FeedSeasons, MetricTables, career_table
 from ballpark.plans.options import BuildOptions
 from ballpark.schemas import CODE_DIMENSIONS, FEED_SOURCE, HISTORY_SOURCE, PUBLISHED
@@ -38,15 +38,16 @@ def build_snapshot(
     """Write the selected tables as a new snapshot and, unless it is partial beside a whole one, make it the latest.
 
     A refresh continues the last whole snapshot of ``continue_from``, by default of the ``store`` itself.
-    Earlier snapshots are never changed. ``on_table`` hears of each finished table and its row count;
-    if it raises, or anything else fails, the pointer stays where it was and the job can simply be run again.
+    Earlier snapshots are never changed, and a carried month that has lost or gained rows raises ``SnapshotDamaged``.
+    ``on_table`` hears of each finished table and its row count; if it raises, or anything else fails, the pointer
+    stays where it was and the job can simply be run again.
     """
     check_codec(store.spark, options.layout)
     previous = (continue_from or store).find_whole() if options.is_refresh else None
     history_inputs = _open_history(sources, options)
     with staging(store.spark, "build") as stage:
         load = plan_load(sources, options, previous, stage)
-        draft = _Draft(store, store.begin(continue_from), options, on_table)
+        draft = _Draft(store, store.begin(continue_from), options, load.carried, on_table)
         log.info("snapshot=%s windows=%d from=%s to=%s", draft.id, len(load.months), load.days.start, load.days.end)
 
         past, entities = MetricTables(FeedSeasons(load.fresh), sources, options), options.outputs.metric_entities
@@ -62,7 +63,7 @@ def build_snapshot(
             jobs["managers"] = lambda: _write_metrics(draft, "manager", past.manager_seasons())
         results = run_together(store.spark, jobs)
 
-    held = [f"{season}-{month}" for season, month in results[FEED_SOURCE]]
+    held = [month_label(month) for month in results[FEED_SOURCE]]
     held_before = previous.run.get("months_with_pitches", []) if previous else []
     if not options.outputs.need_pitches:
         held = held_before
@@ -75,7 +76,12 @@ def build_snapshot(
         "datasets": sorted(source for source in (FEED_SOURCE, HISTORY_SOURCE) if results[source]),
         "window_start_date": str(load.days.start),
         "window_end_date": str(load.days.end),
+        "months_loaded": [month_label(month) for month in load.months],
         "months_with_pitches": held,
+        "rows_by_month": {
+            fact: {month_label(month): rows for month, rows in counts.items()}
+            for fact, counts in sorted(draft.rows_by_month.items())
+        },
         "lahman_mapping_quality": results.get("crosswalk"),
     }
     snapshot = store.commit(draft.id, draft.tables, run)
@@ -86,11 +92,15 @@ def build_snapshot(
 class _Draft:
     """A snapshot folder that is being filled. Readers cannot see it until it is committed."""
 
-    def __init__(self, store: SnapshotStore, snapshot_id: str, options: BuildOptions, on_table: Progress) -> None:
+    def __init__(
+        self, store: SnapshotStore, snapshot_id: str, options: BuildOptions, carried: Carried | None, on_table: Progress
+    ) -> None:
         self.store = store
         self.id = snapshot_id
         self.options = options
         self.tables: dict[str, StoredTable] = {}
+        self.rows_by_month: dict[str, dict[Month, int]] = {}
+        self._carried = carried
         self._on_table = on_table
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
@@ -102,6 +112,9 @@ class _Draft:
         rows = write_table(fact.rows, folder, layout, partitioned=True)
         if fact.earlier_path:
             rows += copy_table(self.store.spark, fact.earlier_path, folder, PUBLISHED[name], layout, fact.copied)
+        self.rows_by_month[name] = rows_by_month(self._read(name))
+        if self._carried:
+            self._carried.check(name, self.rows_by_month[name])
         return self._finish(name, rows)
 
     def _finish(self, name: str, rows: int) -> DataFrame:
@@ -137,10 +150,11 @@ def _write_batting(draft: _Draft, load: Load, sources: Sources) -> list[Month]:
     if outputs.detail:
         jobs = {"core": partial(_write_core, draft, load), "players": lambda: draft.write("players", load.players())}
         pitches, players = run_together(spark, jobs).values()
+        months = list(draft.rows_by_month["detail"])
     else:
         pitches, players = load.pitches(), load.players()
+        months = list_months(pitches)
 
-    months = list_months(pitches)
     if entities := {"player", "team"}.intersection(outputs.metric_entities):
         metrics = MetricTables(_feed_seasons(load, pitches, months), sources, draft.options)
         jobs = {

@@ -5,12 +5,22 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
-from itertools import compress
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-
-from ballpark.operators.months import DateRange, Month, in_months, scan_months, scan_range
+from pyspark.sql import DataFrame
+
+from ballpark.errors import SnapshotDamaged
+from ballpark.operators.changes import compare_months
+from ballpark.operators.months import (
+    DateRange,
+    Month,
+    in_months,
+    list_months,
+    month_label,
+    month_windows,
+    scan_months,
+    scan_range,
+)
 from ballpark.operators.normalize import normalize
 from ballpark.operators.players import player_dimension, updated_players
 from ballpark.operators.sampling import sample_per_month
@@ -64,6 +74,19 @@ class Carried:
         touched = " OR ".join(f"season <=> {season}" for season, _ in self.replaced) or "false"
         return Fact(fresh.union(rows.where(touched)), self.earlier.path(name), f"NOT ({touched})")
 
+    def check(self, name: str, written: dict[Month, int]) -> None:
+        """Fail unless every carried month of a fact was ``written`` with the rows that the earlier manifest records."""
+        faults = [
+            f"{month_label(month)} has {written.get(month, 0)} rows instead of {rows}"
+            for month, rows in self.earlier.rows_by_month(name).items()
+            if month not in self.replaced and written.get(month, 0) != rows
+        ]
+        if faults:
+            raise SnapshotDamaged(
+                f"Cannot carry {name} over from snapshot {self.earlier.id}: {', '.join(faults)}. "
+                "Reload these months, or restore an earlier snapshot"
+            )
+
 
 @dataclass(frozen=True)
 class Load:
@@ -107,10 +130,20 @@ class Load:
         return updated_players(self.fresh, self.carried.star.core, self.carried.star.players)
 
 
-def plan_windows(spark: SparkSession, options: BuildOptions, previous: Snapshot | None) -> DataFrame:
-    """The month windows that a run after the ``previous`` whole snapshot takes from the feed."""
-    mark = previous.high_water_mark if previous else None
-    return plan_months(spark, options, mark, previous.read("detail") if _has_detail(previous) else None)
+def plan_windows(sources: Sources, options: BuildOptions, previous: Snapshot | None) -> DataFrame:
+    """The month windows that a run after the ``previous`` whole snapshot takes from the feed.
+
+    The feed itself is read only to look for changes, and only in the months that would otherwise be carried.
+    """
+    spark, mark = sources.spark, previous.high_water_mark if previous else None
+    stored = previous.read("detail") if _has_detail(previous) else None
+    windows = plan_months(spark, options, mark, stored)
+    if stored is None or not (options.is_refresh and options.reload_changed):
+        return windows
+    settled = set(list_months(month_windows(spark, options.feed_days))).difference(list_months(windows))
+    compared = compare_months(read_star(previous), scan_months(sources.feed, settled))
+    changed = map(month_label, list_months(compared.where("core_changed OR tracking_changed")))
+    return plan_months(spark, replace(options, reload_months=(*options.reload_months, *changed)), mark, stored)
 
 
 def plan_load(sources: Sources, options: BuildOptions, previous: Snapshot | None, stage: Stage) -> Load:
@@ -118,7 +151,7 @@ def plan_load(sources: Sources, options: BuildOptions, previous: Snapshot | None
 
     Fresh pitches that are costly to compute are kept with ``stage``.
     """
-    windows = sorted(plan_windows(sources.spark, options, previous).collect())
+    windows = sorted(plan_windows(sources, options, previous).collect())
     months = [(window.season, window.month) for window in windows]
     if windows:
         days = DateRange(windows[0].start_date, windows[-1].end_date)
@@ -129,9 +162,11 @@ def plan_load(sources: Sources, options: BuildOptions, previous: Snapshot | None
         return Load(months, days, empty_table(sources.spark, PITCHES))
     if not (options.is_refresh and _has_detail(previous)):
         return Load(months, days, _read_fresh(sources, options, months, options.whole_feed, stage))
-    # Without a mark every month is planned as missing, though it may hold pitches.
-    is_stored = [not window.is_missing or previous.high_water_mark is None for window in windows]
-    carried = Carried.of(previous, list(compress(months, is_stored)))
+    # Without a mark every month is planned as missing, though it may hold pitches. And a month that is missing because
+    # its core files were lost still has tracking rows and counts, which must go.
+    missing = {(window.season, window.month) for window in windows if window.is_missing and previous.high_water_mark}
+    never_held = missing.difference(previous.rows_by_month("detail"))
+    carried = Carried.of(previous, [month for month in months if month not in never_held])
     return Load(months, days, _read_fresh(sources, options, months, False, stage), carried)
 
 

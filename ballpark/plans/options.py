@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 
 from ballpark.errors import InvalidOptions
 from ballpark.operators.history import Seasons
-from ballpark.operators.months import DateRange, parse_date
+from ballpark.operators.months import DateRange, Month, parse_date, parse_month
 from ballpark.operators.reconcile import PREFER_FEED, check_policy
 from ballpark.sources.parquet import Layout
 
@@ -85,6 +85,8 @@ class BuildOptions:
             of dates never builds on one.
         require_existing_snapshot: fail rather than let an incremental run turn into a full build.
         trailer_months: how many months before the last loaded one are reloaded for late corrections.
+        reload_months: further months, as ``yyyy-MM``, that a refresh reloads, to backfill or to repair them.
+        reload_changed: also reload every month in which the feed differs from the snapshot. Both are read to find them.
         whole_feed: in a full build, load every landed pitch, even from outside the planned months.
         start_date, end_date: load exactly these days instead of planning months; both or neither.
     """
@@ -96,6 +98,8 @@ class BuildOptions:
     incremental: bool = True
     require_existing_snapshot: bool = False
     trailer_months: int = 1
+    reload_months: tuple[str, ...] = ()
+    reload_changed: bool = False
     whole_feed: bool = False
     start_date: date | str | None = None
     end_date: date | str | None = None
@@ -113,6 +117,17 @@ class BuildOptions:
         _require(self.trailer_months >= 0, "The number of trailer months cannot be negative")
         _require((self.start_date is None) == (self.end_date is None), "Give a start and an end date, or neither")
         _require(not self.days or self.days.start <= self.days.end, "The start date lies after the end date")
+        first, last = (self.feed_days.start.year, "01"), (self.as_of.year, f"{self.as_of.month:02d}")
+        _require(all(first <= month <= last for month in self.requested), "A month to reload lies outside the feed")
+
+    @property
+    def requested(self) -> list[Month]:
+        return [parse_month(label) for label in self.reload_months]
+
+    @property
+    def feed_days(self) -> DateRange:
+        """The days that a refresh keeps up to date."""
+        return DateRange(date(max(self.start_season, self.feed_start_season), 1, 1), self.as_of)
 
     @property
     def days(self) -> DateRange | None:
@@ -143,6 +158,8 @@ class BuildOptions:
             "statcast_start_season": self.feed_start_season,
             "incremental_mode": self.is_refresh,
             "trailer_months": self.trailer_months,
+            "reload_months": list(self.reload_months),
+            "reload_changed": self.reload_changed,
             "whole_feed": self.whole_feed,
             "sample_mode": self.sample is not None,
             "sample_start_date": str(self.days.start) if self.days else None,

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ballpark.errors import InvalidOptions, SnapshotNotFound
-from ballpark.operators.months import DateRange, captured_months, month_windows
+from ballpark.operators.months import DateRange, captured_months, in_months, month_windows
 from ballpark.plans.options import BuildOptions
 from ballpark.schemas import MONTH_KEY
 
@@ -16,11 +16,10 @@ def plan_months(
     """The month windows to load, each flagged ``is_missing`` and ``is_trailer``.
 
     ``mark`` is the date up to which the dataset is loaded and ``stored`` its pitches, if there are any.
-    An incremental run takes the months that hold no pitches, and the trailing ones for their late
-    corrections. Any other run takes every month of its dates or seasons.
+    An incremental run takes the months that hold no pitches, the trailing ones for their late corrections, and those
+    that the options ask for, which never count as missing. Any other run takes every month of its dates or seasons.
     """
-    first_day = date(max(options.start_season, options.feed_start_season), 1, 1)
-    seasons = DateRange(first_day, min(options.as_of, date(options.end_season, 12, 31)))
+    seasons = DateRange(options.feed_days.start, min(options.as_of, date(options.end_season, 12, 31)))
     if seasons.start > seasons.end:
         if options.history is None:
             raise InvalidOptions("The feed has no month in these seasons; turn on the history for earlier ones")
@@ -28,8 +27,7 @@ def plan_months(
     if options.days:
         return _every_month(spark, options.days)
     if options.is_refresh and mark is not None:
-        calendar = month_windows(spark, DateRange(first_day, options.as_of))
-        return _missing_or_trailing(calendar, stored, mark, options.trailer_months)
+        return _due_months(month_windows(spark, options.feed_days), stored, mark, options)
     if options.is_refresh and options.require_existing_snapshot:
         raise SnapshotNotFound("This run requires an earlier snapshot and there is none; run a full build first")
     windows = _every_month(spark, seasons)
@@ -40,14 +38,17 @@ def _every_month(spark: SparkSession, days: DateRange) -> DataFrame:
     return month_windows(spark, days).selectExpr("*", "true AS is_missing", "false AS is_trailer")
 
 
-def _missing_or_trailing(calendar: DataFrame, stored: DataFrame | None, mark: date, trailer: int) -> DataFrame:
-    captured = captured_months(calendar.limit(0) if stored is None else stored).selectExpr("*", "true AS is_stored")
+def _due_months(calendar: DataFrame, stored: DataFrame | None, mark: date, options: BuildOptions) -> DataFrame:
+    # A month may be asked for because its files are unreadable, so they are not opened.
+    requested = in_months(options.requested)
+    others = calendar.limit(0) if stored is None else stored.where(f"NOT {requested}")
+    captured = captured_months(others).selectExpr("*", "true AS is_stored")
     return (
         calendar.join(captured, list(MONTH_KEY), "left")
         .selectExpr(
             *calendar.columns,
-            "is_stored IS NULL AS is_missing",
-            f"start_date >= add_months(trunc(DATE '{mark}', 'month'), -{trailer}) AS is_trailer",
+            f"is_stored IS NULL AND NOT {requested} AS is_missing",
+            f"start_date >= add_months(trunc(DATE '{mark}', 'month'), -{options.trailer_months}) AS is_trailer",
         )
-        .where("is_missing OR is_trailer")
+        .where(f"is_missing OR is_trailer OR {requested}")
     )

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballpark.functions.batting import counts_toward
-from ballpark.operators.months import month_windows, scan_range
+from ballpark.operators.changes import compare_months
+from ballpark.operators.months import in_months, list_months, month_windows, scan_range
+from ballpark.operators.normalize import normalize
 from ballpark.plans.audit import audit_rows, season_changes, storage_use, verify
 from ballpark.plans.build import build_snapshot
-from ballpark.plans.load import read_star
+from ballpark.plans.load import plan_windows, read_star
 from ballpark.plans.options import BuildOptions, Outputs, Sample
 from ballpark.plans.publish import build_and_publish, publish
 from ballpark.plans.report import describe_views, standard_report
@@ -38,8 +40,20 @@ def bootstrap_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload missing and recent months from a later download, carry the rest over, and show the new core fact."""
-    star = read_star(_refresh(build(spark, data_dir, DETAIL_BUILD), data_dir))
-    return star.codes.decode(star.core).select(*FACTS["detail"], "team", "event")
+    return _decoded_core(_refresh(build(spark, data_dir, DETAIL_BUILD), data_dir))
+
+
+def changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each month of a later download differs from the snapshot, and whether the weekly refresh reloads it."""
+    snapshot, sources = build(spark, data_dir, DETAIL_BUILD), Sources.in_folder(spark, data_dir).refetched()
+    planned = in_months(list_months(plan_windows(sources, WEEKLY_REFRESH, snapshot)))
+    return compare_months(read_star(snapshot), normalize(sources.feed)).selectExpr("*", f"{planned} AS is_planned")
+
+
+def catch_up_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A refresh that also finds and reloads months corrected after they left the trailer; shows the new core fact."""
+    options = replace(WEEKLY_REFRESH, reload_changed=True)
+    return _decoded_core(_refresh(build(spark, data_dir, DETAIL_BUILD), data_dir, options))
 
 
 def refresh_player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,6 +190,11 @@ def _refresh(earlier: Snapshot, data_dir: str, options: BuildOptions = WEEKLY_RE
     return store.latest()
 
 
+def _decoded_core(snapshot: Snapshot) -> DataFrame:
+    star = read_star(snapshot)
+    return star.codes.decode(star.core).select(*FACTS["detail"], "team", "event")
+
+
 def _readers_view(snapshot: Snapshot, phase: str) -> DataFrame:
     star = read_star(snapshot)
     months = star.codes.decode(star.core).groupBy(*MONTH_KEY).agg(

@@ -20,6 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ballpark.errors import InvalidOptions, SnapshotDamaged, SnapshotNotFound
+from ballpark.operators.months import Month, parse_month
 from ballpark.schemas import DIMENSIONS, FACTS, METRICS, PUBLISHED, RUN_MANIFESTS
 from ballpark.sources import files
 from ballpark.sources.parquet import Layout, empty_table, read_table
@@ -88,6 +89,10 @@ class Snapshot:
                 found[name] = StoredTable(section[name], section[_ROW_KEYS[name]])
         return found
 
+    def rows_by_month(self, fact: str) -> dict[Month, int]:
+        """The rows that each month of a fact had when it was written; empty if the manifest does not say."""
+        return {parse_month(label): rows for label, rows in self.run.get("rows_by_month", {}).get(fact, {}).items()}
+
     def path(self, name: str) -> str:
         if name not in self.tables:
             raise SnapshotNotFound(f"Snapshot {self.id} holds no table {name}; it has {list(self.tables)}")
