@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 # The elements, or roles, with which a page says where its content is.
 CONTENT_TAGS = ("article", "main")
+_TAG_OF_ROLE = {"article": "article", "main": "main", "dialog": "dialog", "alertdialog": "dialog"}
 
 # Elements by how HTML renders them.
 BLOCK_TAGS = frozenset(
@@ -23,6 +24,8 @@ _NOT_SHOWN = frozenset(
     "audio canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _CONTROLS = frozenset("button input select textarea".split())
+# Where classes are generated and mean nothing, these attributes often still say what an element is.
+_LABELS = frozenset("aria-label data-component data-module data-qa data-test data-test-id data-testid itemprop".split())
 
 # Stands for any of the block tags where open elements are looked up.
 _BLOCK = "any block"
@@ -45,6 +48,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """``kind`` is the tag, or the role that stands for one, and ``names`` has the classes, id and role.
 
+    ``labels`` has what else tells its purpose: descriptive attributes, and the tag of a custom element.
     The counts describe all that lies within: characters of ``prose`` and of ``links``, leaf blocks and form controls.
     ``opening`` is the number of the first block.
     """
@@ -53,6 +57,7 @@ class Element:
     kind: str = ""
     block_tag: str = "body"
     names: str = ""
+    labels: str = ""
     shown: bool = True
     in_link: bool = False
     parent: Element | None = None
@@ -115,6 +120,17 @@ def _counted_block(text: str, parts: list[tuple[int, Element]], number: int) ->
     return Block(text, elements[0].block_tag, elements, linked / total)
 
 
+def _labels(tag: str, attributes: dict[str, str | None]) -> str:
+    """Each label reads like one class, however many words it has. An advert's data attribute gives its own name."""
+    labels = [tag] if "-" in tag else []
+    for key, value in attributes.items():
+        if key in _LABELS and value:
+            labels.append("-".join(value.split()))
+        elif key == "data-ad" or key.startswith("data-ad-"):
+            labels.append(key.removeprefix("data-"))
+    return " ".join(labels)
+
+
 class _TreeReader(HTMLParser):
     """Gives all ``elements``, each after its parent, and the ``runs`` of text between visible block-level tags."""
 
@@ -143,12 +159,15 @@ class _TreeReader(HTMLParser):
             return
 
         # Within a listing, a class such as "comment" only colours the code.
-        is_named = attrs and parent.block_tag != "pre"
+        is_named = (attrs or "-" in tag) and parent.block_tag != "pre"
+        # The footer of a quotation or figure names its source.
+        kind = "figcaption" if tag == "footer" and parent.tag in ("blockquote", "figure") else tag
         element = Element(
             tag,
-            kind=attributes["role"] if attributes.get("role") in CONTENT_TAGS else tag,
-            block_tag=tag if tag in BLOCK_TAGS else parent.block_tag,
+            kind=_TAG_OF_ROLE.get(attributes.get("role"), kind),
+            block_tag=kind if tag in BLOCK_TAGS else parent.block_tag,
             names=" ".join(filter(None, map(attributes.get, ("class", "id", "role")))) if is_named else "",
+            labels=_labels(tag, attributes) if is_named else "",
             shown=shown,
             in_link=parent.in_link or (tag == "a" and "name" not in attributes),
             parent=parent,

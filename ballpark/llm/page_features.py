@@ -12,20 +12,23 @@ from collections.abc import Iterator
 
 from ballpark.llm.html_blocks import BLOCK_TAGS, CONTENT_TAGS, Element, Page
 
-# How sites mark what is not their article: by an element, or by a word in a class, id or role.
+# How sites mark what is not their article: by an element, or by a word in one of its names.
 _BOILERPLATE_TAGS = frozenset("aside button dialog footer menu nav".split())
 _BOILERPLATE_WORD = re.compile(
     r"""ad|ads\w*|advert\w*|alert|banner|breadcrumbs?|comment(s|list)?|complementary|consent|contentinfo|cookies?
-    |copyright|disclaimer|discussion|disqus|footer|login|masthead|menu|modal|nav(bar|igation)?|newsletter|notice
-    |pagination|popup|promo|related|repl(y|ies)|respond|responses|search|shar(e|ing)|sidebar|social|sponsor\w*
-    |subscribe|teasers?|toc|widgets?""",
+    |copyright|dfp|disclaimer|discussion|disqus|donate|footer|gdpr|login|masthead|menu|modal|nav(bar|igation)?
+    |newsletter|notice|pagination|popup|promo|related|repl(y|ies)|respond|responses|search|shar(e|ing)|sidebar|social
+    |sponsor\w*|subscri(be|ption)|teasers?|toc|widgets?""",
     re.VERBOSE,
 )
+# Site builders put the article itself into a widget, so these mark only what holds a minor part of the page's prose.
+_WRAPPING_WORDS = ("widget", "widgets")
 # Words that speak of a page's layout and not of any subject.
 _LAYOUT_WORDS = frozenset(
-    """area article articles bar block body bottom box button buttons col column container content entry form icons
-    inline inner item items left link links list main media module outer page panel post posts primary reader right row
-    secondary section signup site slot stories story text thread top unit user wrap wrapper""".split()
+    """amp app area article articles bar block body bottom box button buttons col column container content div entry
+    form gpt icons inline inner item items left link links list main media module outer overlay page panel post posts
+    primary prompt reader right row secondary section signup site slot stories story text thread top unit user wrap
+    wrapper""".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -146,13 +149,14 @@ class _Layout:
         return {parent for (parent, *_), own in entries.items() if len(own) > 2 and sum(own) > _MOST * parent.prose}
 
     def _hint(self, element: Element, in_content: bool) -> str:
-        if element.tag in _BOILERPLATE_TAGS:
+        if element.kind in _BOILERPLATE_TAGS:
             return _MARKED
         if element in self._wrappers:
             return _PLAIN
         hint = _MARKED if element.tag == "form" else _PLAIN
-        for name in element.names.split():
-            words = [word.lower() for word in _NAME_WORD.findall(name)]
+        harmless = _WRAPPING_WORDS if 2 * element.prose > self._top.prose else ()
+        for name in f"{element.names} {element.labels}".split():
+            words = [word for word in map(str.lower, _NAME_WORD.findall(name)) if word not in harmless]
             others = [word for word in words if not _BOILERPLATE_WORD.fullmatch(word)]
             if len(others) < len(words) and hint != _MARKED:
                 hint = _MARKED if _LAYOUT_WORDS.issuperset(others) else _DOUBTFUL

@@ -39,6 +39,8 @@ _LAYOUTS = (
     <center>© $t</center>""",
     "<div>$l | $l | $l</div><h1>$T</h1>$body<p>$l</p><div>© $t</div>",
     "<p>$P</p><p>$P</p>",
+    "$around<main><div><h1>$T</h1></div><article><p>$P</p>$body</article></main>$around",
+    "<nav>$list</nav><main><header><h1>$T</h1></header><article><p>$P</p>$body</article></main>$around",
     '$around<div class="css-k2"><div class="css-p9"><h1>$T</h1><p>$P</p>$body</div></div>$around',
     '<form id="aspnetForm">$around<div class="content-sidebar-wrap"><main><h1>$T</h1>$body</main>$around</div></form>',
     """<div role="banner">$s</div><div class="story"><header><h1>$T</h1><p class="lead">$P</p></header>
@@ -53,6 +55,7 @@ _BODY = (
     *(f"<{tag}>$T</{tag}>" for tag in ("h1", "h2", "h2", "h3", "h4")),
     *(f"<{tag}>$P</{tag}>" for tag in ("div", "pre", "blockquote")),
     "<p><b>$P<br><p>$S</p>",
+    "<div>$T</div><div>$T</div>",
     '<p><a href="/">$T</a></p><p>$P</p>',
     "<ul><li>$T<li>$S</ul>",
     "<ol><li>$P</li><li><p>$S</p></li></ol>",
@@ -88,6 +91,7 @@ _INSETS = (
     '<div class="share-bar">$t $l $l</div>',
     '<div><ins class="adsense">$s</ins></div>',
     '<div class="comment"><p>$p</p></div>',
+    '<section class="reader-discussion"><h4>$t</h4><p>$p</p></section>',
     '<section class="comments-area"><h2>$t</h2><article><p>$p</p></article></section>',
     "<section id='replies'><p>$p</p><p>$p</p></section>",
     '<div class="talk">' + '<div class="c7"><div>$l $t</div><p>$p</p></div>' * 3 + "</div>",
@@ -97,6 +101,7 @@ _INSETS = (
     "<aside><h3>$t</h3><p>$p</p></aside>",
     "<nav>$list</nav>",
     "<div>$l $l $l</div>",
+    "<div>Topics: $l, $l</div>",
     "<form><label>$t</label><input></form>",
     "<form><p>$p</p></form>",
     "<form>$t</form>",
@@ -113,6 +118,7 @@ _SURROUNDINGS = (
     "<header><h1>$t</h1><p>$s</p>$list</header>",
     "<article><h2>$t</h2><p>$s</p></article>",
     "<div>© $t</div>",
+    '<div class="text-center">© $t</div>',
     "$list",
 )
 

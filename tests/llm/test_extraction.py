@@ -14,6 +14,7 @@ from ballpark.llm.extraction import extract_main_text, main_text, starter_pages,
 from ballpark.llm.html_blocks import parse_page
 from ballpark.llm.page_features import block_features
 from ballpark.llm.page_layouts import made_up_pages
+from tests.llm.builder_pages import BUILDER_PAGES
 from tests.llm.sample_pages import MISLEADING, WHOLE_SITES, html_and_main_text
 from tests.llm.support import with_clashing_columns
 from tests.support import frame, read_source, rows_of
@@ -150,6 +151,14 @@ def test_sites_whose_layouts_were_not_trained_on(spark, model):
     assert right >= 0.95 * sum(map(len, wanted)) and right >= 0.95 * sum(map(len, found))
 
 
+@pytest.mark.parametrize("name", BUILDER_PAGES)
+def test_markup_of_common_site_builders(request, model, name):
+    if name == "paywall":
+        request.applymarker(pytest.mark.xfail(strict=True, reason="Sites give that name to the article's text as well"))
+    page, expected = html_and_main_text(BUILDER_PAGES[name])
+    assert main_text(page, model) == expected
+
+
 def test_held_out_layouts(spark, model):
     pages, texts = zip(*made_up_pages(300, seed=1))
     assert np.mean([found == text for found, text in zip(extracted(spark, model, pages), texts)]) > 0.97
