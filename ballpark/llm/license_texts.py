@@ -136,8 +136,11 @@ not prohibited proprietary remotely sa sspl""".split()
 
 # A sentence that forbids some use; one that sets terms of any kind; one that refers to a licence file.
 RESTRICTION = (
-    r"(?i)(?<! and | or )non-?commercial (use|purpose)|\bnot?\b.{0,40} commercial (use|purpose)"
+    r"(?i)(?<! and | or )non-?commercial( research)? (use|purpose)|\bnot?\b.{0,40} commercial (use|purpose)"
     r"|commercial use.{0,20}(not|prohibited)|proprietary and confidential|confidential and proprietary|commons clause"
+    r"|\b(academic|educational|evaluation|personal|research) (use|purposes) only|unauthori[sz]ed copying"
+    r"|\b(may|must|shall) not\b.{0,40}\bredistribute|\bdo not (re)?distribute\W*+(this|without|\d*+$)"
+    r"|redistribution.{0,40} is (strictly )?(prohibited|forbidden|not (allowed|permitted))"
 )
 STATEMENT = (
     rf"{RESTRICTION}|spdx-license-identifier|\blicen[cs]ed\W*+(under|to|for|as|only|$)|\A\W*+licen[cs]e\W?+:"
@@ -149,6 +152,6 @@ POINTER = r"\b(LICEN[CS]E|COPYING)\b|(?i:\blicen[cs]e(\.\w+| file))"
 
 # Words of which every statement has one. Text without any is not looked at further.
 CUE = (
-    r"(?i)(?=[acghlprt])(licen[cs]|rights reserved|hereby granted|redistribution and use|com(mons|mercial)|proprietary"
-    r"|terms of|gpl|attribution-|\bcc[ -]?(by|0)\b)"
+    r"(?i)(?=[acghlnprtu])(licen[cs]|rights reserved|hereby granted|redistribut|com(mons|mercial)|proprietary"
+    r"|terms of|gpl|attribution-|\bcc[ -]?(by|0)\b|(use|purposes) only|unauthori[sz]ed copying|not distribute)"
 )
