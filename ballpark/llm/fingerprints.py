@@ -13,16 +13,18 @@ A fingerprint is 16 hex digits for the whole lexicon, and then for each subset a
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballpark.errors import InvalidOptions
 from ballpark.operators.joins import Lookup
+from ballpark.sources import files
 from ballpark.sources.scratch import stage
 
 BROADCAST_BYTES = 32 << 20
@@ -88,6 +90,21 @@ class Lexicon:
         in_band = terms.groupBy("term").count().where(idf.between(method.min_idf, method.max_idf))
         return cls(Lookup.of(in_band.select("term")), method)
 
+    def save(self, folder: str) -> None:
+        """Store the lexicon in a new folder, so that later crawls get fingerprints that compare with this one's."""
+        terms = self.terms.table
+        terms.write.parquet(files.join(folder, "terms"))
+        files.write_text(terms.sparkSession, files.join(folder, "method.json"), json.dumps(asdict(self.method)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Lexicon:
+        """A saved lexicon. Its method is written last, so one that was stored only in part is refused."""
+        method = files.read_text(spark, files.join(folder, "method.json"))
+        if method is None:
+            raise InvalidOptions(f"There is no complete lexicon in {folder}")
+        terms = spark.read.schema("term string").parquet(files.join(folder, "terms"))
+        return cls(Lookup.of(terms), IMatch(**json.loads(method)))
+
     def among(self, terms: Column) -> Column:
         """Those of an array of terms that are in the lexicon, looked up in a constant hash table."""
 

@@ -102,6 +102,17 @@ def test_a_stored_corpus_is_signed_in_its_scan_against_a_constant(spark, tiny_di
     assert not re.search("Exchange|Python|Arrow|Pandas|from_json", plan_of(signed))
 
 
+def test_a_saved_lexicon_signs_a_later_crawl_alike(spark, corpus, tmp_path):
+    saved = Lexicon.of(documents(spark, corpus[:100]), IMatch(max_idf=4, subsets=20, seed=7))
+    saved.save(str(tmp_path))
+    loaded, later = Lexicon.load(spark, str(tmp_path)), [None, *corpus[90:]]
+    assert loaded.method == saved.method
+    assert fingerprints(spark, later, loaded) == fingerprints(spark, later, saved)
+    (tmp_path / "method.json").unlink()
+    with pytest.raises(InvalidOptions, match="no complete lexicon"):
+        Lexicon.load(spark, str(tmp_path))
+
+
 def test_likeness_of_missing_and_empty_texts(spark, corpus, lexicon):
     empty, full = fingerprints(spark, ["", corpus[0]], lexicon)
     pairs = frame(spark, [(0, empty, empty), (1, empty, full), (2, None, full)], n="int", one="string", other="string")
