@@ -22,6 +22,7 @@ from ballpark.errors import InvalidOptions
 from ballpark.llm.arrays import bounds_of, small_batches, spans, text_bytes, use_small_batches
 from ballpark.llm.crc import span_crc32
 from ballpark.llm.documents import seeded_number
+from ballpark.operators.joins import Lookup
 from ballpark.sources.scratch import stage
 
 _SCALE = 1000
@@ -121,6 +122,17 @@ def resample(weights: DataFrame, percent: int = 10, min_words: int = 20, seed: i
     return ranked.unionByName(scored.where(~contends.eqNullSafe(True)), allowMissingColumns=True)
 
 
+def keep_drawn(documents: DataFrame, draw: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose ``doc_id`` has a rank in the result of ``resample``.
+
+    Rows that share an id stay or go together, rows without one go, and an empty table stays empty. Texts are not looked
+    at, and few of those that were not drawn are shuffled.
+    """
+    drawn = Lookup.of(draw.where("rank IS NOT NULL").select("doc_id").distinct())
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
+    return drawn.join_to_few(rows, ["doc_id"]).select("row.*")
+
+
 def _spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All words, each followed by one space; where each begins, and the end; and the texts' bounds among the words."""
     data, bounds = text_bytes(pc.ascii_lower(texts))
