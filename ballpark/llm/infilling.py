@@ -7,6 +7,7 @@ through the tree finds the block of a cut. Only that block is then looked at byt
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import permutations, product
@@ -25,6 +26,7 @@ PLAIN = "plain"
 
 # The order of the parts in each form.
 _FORMS = {"psm": ("prefix", "suffix", "middle"), "spm": ("suffix", "prefix", "middle")}
+_RESULT = ("doc_id", "n_units", "form", "prefix_chars", "middle_chars", "text")
 _BLOCK = 64
 _UNITS, _CHARS = 0, 1
 
@@ -70,17 +72,19 @@ class Infilling:
         return restored
 
 
-def fill_in_middle(documents: DataFrame, infilling: Infilling = Infilling()) -> DataFrame:
+def fill_in_middle(documents: DataFrame, infilling: Infilling = Infilling(), keep: Sequence[str] = ()) -> DataFrame:
     """For every row: ``doc_id``, ``n_units``, ``form``, ``prefix_chars``, ``middle_chars`` and the new ``text``.
 
     The form is ``psm``, ``spm`` or, with null lengths and the text unchanged, ``plain``. The form and both cuts are
     drawn from the seed and the id, so they are the same in every run; if both cuts are equal, the middle is empty.
-    Nothing is shuffled.
+    The columns in ``keep`` follow unchanged; one that is named like a result is refused. Nothing is shuffled.
 
     A null text is empty. An empty text and one that holds a sentinel stay plain. A text of any length is cut as a
     whole. Repeated rows give repeated results, rows without an id draw as if it were the empty string, other columns
     are ignored, and an empty table gives an empty one.
     """
+    if clashing := [name for name in keep if name.lower() in _RESULT]:
+        raise InvalidOptions(f"The result has its own {', '.join(clashing)}; rename what is to be kept")
 
     def cuts(texts, one, other):
         draws = np.column_stack([one.to_numpy(), other.to_numpy()])
@@ -105,9 +109,9 @@ def fill_in_middle(documents: DataFrame, infilling: Infilling = Infilling()) ->
     for name, order in _FORMS.items():
         pieces = (piece for part in order for piece in (F.lit(sentinels[part]), parts[part]))
         arranged = arranged.when(F.col("form") == name, F.concat(*pieces))
-    is_cut = F.col("form") != PLAIN
+    is_cut, kept = F.col("form") != PLAIN, F.struct(*(f"`{name}`" for name in keep))
     return (
-        documents.selectExpr("doc_id", "coalesce(text, '') AS text")
+        documents.select("doc_id", F.expr("coalesce(text, '') AS text"), kept.alias("kept"))
         .select("*", form.alias("form"), lengths.alias("cut"))
         .select(
             "doc_id",
@@ -116,6 +120,7 @@ def fill_in_middle(documents: DataFrame, infilling: Infilling = Infilling()) ->
             F.when(is_cut, prefix).alias("prefix_chars"),
             F.when(is_cut, middle).alias("middle_chars"),
             arranged.alias("text"),
+            "kept.*",
         )
     )
 

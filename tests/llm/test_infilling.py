@@ -90,3 +90,13 @@ def test_source_table_equals_its_sql(spark, data_dir):
 def test_tables_without_rows_or_without_text(spark):
     assert fill_in_middle(documents(spark, [])).collect() == []
     assert rows_of(fill_in_middle(documents(spark, [None]))) == [(0, 0, "plain", None, None, "")]
+
+
+def test_chosen_columns_travel_with_their_examples(spark):
+    rows = [(number, f"made up text number {number}") for number in range(30)] + [(30, None)]
+    table = with_clashing_columns(documents(spark, rows)).withColumn("cut", -F.col("doc_id"))
+    examples = fill_in_middle(table, keep=["cut", "a.b"])
+    assert examples.columns == [*fill_in_middle(table).columns, "cut", "a.b"]
+    assert rows_of(examples.drop("a.b")) == [(*by_listing_units(*row), -row[0]) for row in rows]
+    with pytest.raises(InvalidOptions, match="Text"):
+        fill_in_middle(table, keep=["Text"])
