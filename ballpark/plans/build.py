@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from ballpark.concurrency import run_together
 from ballpark.operators.history import in_seasons
-from ballpark.operators.months import Month, list_months, month_label, rows_by_month
+from ballpark.operators.months import Month, month_label
 from ballpark.operators.reconcile import PREFER_HISTORY
-from ballpark.plans.load import Carried, Fact, Load, plan_load
+from ballpark.plans.load import Fact, Load, plan_load
 from ballpark.plans.metrics import FeedSeasons, MetricTables, career_table
 from ballpark.plans.options import BuildOptions
 from ballpark.schemas import CODE_DIMENSIONS, FEED_SOURCE, HISTORY_SOURCE, PUBLISHED
@@ -47,7 +47,7 @@ def build_snapshot(
     history_inputs = _open_history(sources, options)
     with staging(store.spark, "build") as stage:
         load = plan_load(sources, options, previous, stage)
-        draft = _Draft(store, store.begin(continue_from), options, load.carried, on_table)
+        draft = _Draft(store, store.begin(continue_from), options, load, on_table)
         log.info("snapshot=%s windows=%d from=%s to=%s", draft.id, len(load.months), load.days.start, load.days.end)
 
         past, entities = MetricTables(FeedSeasons(load.fresh), sources, options), options.outputs.metric_entities
@@ -93,14 +93,14 @@ class _Draft:
     """A snapshot folder that is being filled. Readers cannot see it until it is committed."""
 
     def __init__(
-        self, store: SnapshotStore, snapshot_id: str, options: BuildOptions, carried: Carried | None, on_table: Progress
+        self, store: SnapshotStore, snapshot_id: str, options: BuildOptions, load: Load, on_table: Progress
     ) -> None:
         self.store = store
         self.id = snapshot_id
         self.options = options
         self.tables: dict[str, StoredTable] = {}
         self.rows_by_month: dict[str, dict[Month, int]] = {}
-        self._carried = carried
+        self._load = load
         self._on_table = on_table
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
@@ -112,9 +112,7 @@ class _Draft:
         rows = write_table(fact.rows, folder, layout, partitioned=True)
         if fact.earlier_path:
             rows += copy_table(self.store.spark, fact.earlier_path, folder, PUBLISHED[name], layout, fact.copied)
-        self.rows_by_month[name] = rows_by_month(self._read(name))
-        if self._carried:
-            self._carried.check(name, self.rows_by_month[name])
+        self.rows_by_month[name] = self._load.checked_rows(name, self._read(name))
         return self._finish(name, rows)
 
     def _finish(self, name: str, rows: int) -> DataFrame:
@@ -153,7 +151,7 @@ def _write_batting(draft: _Draft, load: Load, sources: Sources) -> list[Month]:
         months = list(draft.rows_by_month["detail"])
     else:
         pitches, players = load.pitches(), load.players()
-        months = list_months(pitches)
+        months = list(load.checked_rows("detail", pitches))
 
     if entities := {"player", "team"}.intersection(outputs.metric_entities):
         metrics = MetricTables(_feed_seasons(load, pitches, months), sources, draft.options)

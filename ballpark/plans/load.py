@@ -18,6 +18,7 @@ from ballpark.operators.months import (
     list_months,
     month_label,
     month_windows,
+    rows_by_month,
     scan_months,
     scan_range,
 )
@@ -74,12 +75,12 @@ class Carried:
         touched = " OR ".join(f"season <=> {season}" for season, _ in self.replaced) or "false"
         return Fact(fresh.union(rows.where(touched)), self.earlier.path(name), f"NOT ({touched})")
 
-    def check(self, name: str, written: dict[Month, int]) -> None:
-        """Fail unless every carried month of a fact was ``written`` with the rows that the earlier manifest records."""
+    def check(self, name: str, found: dict[Month, int]) -> None:
+        """Fail unless every carried month of a fact was ``found`` with the rows that the earlier manifest records."""
         faults = [
-            f"{month_label(month)} has {written.get(month, 0)} rows instead of {rows}"
+            f"{month_label(month)} has {found.get(month, 0)} rows instead of {rows}"
             for month, rows in self.earlier.rows_by_month(name).items()
-            if month not in self.replaced and written.get(month, 0) != rows
+            if month not in self.replaced and found.get(month, 0) != rows
         ]
         if faults:
             raise SnapshotDamaged(
@@ -107,6 +108,13 @@ class Load:
         star = self.carried.star
         return self.fresh.unionByName(star.codes.pitches(star.core), allowMissingColumns=True)
 
+    def checked_rows(self, name: str, fact: DataFrame) -> dict[Month, int]:
+        """The rows by month of one of the run's facts, provided that its carried months are whole."""
+        found = rows_by_month(fact)
+        if self.carried is not None:
+            self.carried.check(name, found)
+        return found
+
     def codes(self) -> CodeBook:
         return CodeBook.of(code_values(self.pitches()))
 

@@ -105,6 +105,13 @@ def test_lost_rows_are_never_carried_and_a_reload_repairs_them(sources, store, s
     assert_same_tables(build_snapshot(sources, store, replace(OPTIONS, reload_months=("2019-04",))), sound)
 
 
+def test_metrics_alone_are_not_counted_from_a_month_that_gained_rows(sources, store):
+    file = april_file(build_snapshot(sources, store, OPTIONS), "detail")
+    file.with_name("second-copy.parquet").write_bytes(file.read_bytes())
+    with pytest.raises(SnapshotDamaged, match="2019-04 has 4 rows instead of 2"):
+        build_snapshot(sources, store, replace(OPTIONS, outputs=replace(OPTIONS.outputs, detail=False)))
+
+
 def test_a_month_whose_core_is_gone_comes_back_without_doubling_its_tracking(sources, store, sound):
     april_file(build_snapshot(sources, store, OPTIONS), "detail").unlink()
     assert_same_tables(build_snapshot(sources, store, OPTIONS), sound)
