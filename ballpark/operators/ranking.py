@@ -1,13 +1,22 @@
 """Best rows per key and ranks over whole tables, without sorting a large table in one task."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ballpark.operators.joins import Lookup
+from ballpark.errors import InvalidOptions
+from ballpark.operators.joins import Lookup, null_safe_join
 from ballpark.sources.scratch import checkpoint
 
+ROWS_PER_SORT_SETTING = "spark.ballpark.rowsPerSort"
+
+_DEFAULT_ROWS_PER_SORT = "400000"
+_SAMPLED_PER_SLICE = 1_000
+_HOT_SHARE_OF_SLICE = 0.1
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, position: str = "position"
@@ -26,6 +35,34 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return top_per_key(rows, keys, order, 1, "_position").drop("_position")
 
 
+def first_per_key_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``first_per_key`` for many wide rows, with sorts that do not grow with the table.
+
+    Reducing rows before the shuffle sorts each input split whole, at many times its size on disk. So the rows are
+    first dealt by key into slices of about ``spark.ballpark.rowsPerSort``, and sorted only there. Hot keys, which
+    would overfill a slice, are still reduced before the shuffle, as is a table that fits into one slice.
+
+    This call reads the keys once, for a sample that steers the layout alone: every row is ranked in any case.
+    """
+    spark = rows.sparkSession
+    per_slice = int(spark.conf.get(ROWS_PER_SORT_SETTING, _DEFAULT_ROWS_PER_SORT))
+    if per_slice < 1:
+        raise InvalidOptions(f"{ROWS_PER_SORT_SETTING} must be at least 1")
+    sampled = min(_SAMPLED_PER_SLICE, per_slice)
+    sample = rows.select(*keys).sample(sampled / per_slice, seed=0)
+    shares = sample.groupBy(*keys).agg(F.expr(f"count(*) / {sampled} AS _slices"))
+    slices, most = shares.selectExpr("coalesce(sum(_slices), 0)", "max(_slices)").first()
+    if slices <= 1:
+        return first_per_key(rows, keys, order)
+
+    tasks = max(math.ceil(slices), spark.sparkContext.defaultParallelism)
+    if most <= _HOT_SHARE_OF_SLICE:
+        return first_per_key(rows.repartition(tasks, *keys), keys, order)
+    hot = checkpoint(shares.where(f"_slices > {_HOT_SHARE_OF_SLICE}").select(*keys))
+    usual, crowded = (null_safe_join(rows, F.broadcast(hot), keys, how) for how in ("anti", "semi"))
+    return first_per_key(usual.repartition(tasks, *keys), keys, order).union(first_per_key(crowded, keys, order))
+
+
 def with_dense_rank(rows: DataFrame, total: str, rank: str) -> DataFrame:
     """Add a rank by the count ``total``, highest first; ties share a rank and leave no gap.
 

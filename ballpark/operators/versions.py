@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from ballpark.operators.months import Month, in_months, list_months
-from ballpark.operators.ranking import first_per_key
+from ballpark.operators.ranking import first_per_key_in_slices
 from ballpark.schemas import MONTH_KEY, PITCH_KEY, PITCHES
 
 COMPLETE_KEY = " AND ".join(f"{column} IS NOT NULL" for column in PITCH_KEY)
@@ -30,7 +30,7 @@ def current_versions(pitches: DataFrame, needed: Iterable[str] = PITCHES) -> Dat
     order = version_order(needed)
     kept = [column for column in (*PITCHES, "fetched_at") if column in order or column in PITCH_KEY]
     newest_first = [f"{column} DESC NULLS LAST" for column in order]
-    return first_per_key(pitches.where(COMPLETE_KEY).selectExpr(*kept), PITCH_KEY, newest_first)
+    return first_per_key_in_slices(pitches.where(COMPLETE_KEY).selectExpr(*kept), PITCH_KEY, newest_first)
 
 
 def months_of_games(pitches: DataFrame, others: DataFrame) -> list[Month]:
