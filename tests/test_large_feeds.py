@@ -110,3 +110,9 @@ def test_distances_are_imputed_in_small_sorts(spark, in_small_sorts, feed_dir):
     found = in_small_sorts("hit_distance_imputation")
     assert found.num_rows == 45 * 30 + 45 * 3
     assert_same_rows(found, QUERIES["hit_distance_imputation"](spark, feed_dir))
+
+
+def test_expected_hits_are_learned_in_small_sorts(spark, in_small_sorts, feed_dir):
+    found = in_small_sorts("expected_hits_model")
+    assert found.num_rows == 45 * 30
+    assert_same_rows(found, QUERIES["expected_hits_model"](spark, feed_dir))
