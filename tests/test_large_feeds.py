@@ -116,3 +116,9 @@ def test_expected_hits_are_learned_in_small_sorts(spark, in_small_sorts, feed_di
     found = in_small_sorts("expected_hits_model")
     assert found.num_rows == 45 * 30
     assert_same_rows(found, QUERIES["expected_hits_model"](spark, feed_dir))
+
+
+def test_downloads_are_merged_in_small_sorts(in_small_sorts, feed_dir):
+    found = in_small_sorts("upsert_pitches")
+    assert found.num_rows == 120 * 30
+    assert_same_rows(found, defined(feed_dir, "upsert_pitches"))
