@@ -122,3 +122,9 @@ def test_downloads_are_merged_in_small_sorts(in_small_sorts, feed_dir):
     found = in_small_sorts("upsert_pitches")
     assert found.num_rows == 120 * 30
     assert_same_rows(found, defined(feed_dir, "upsert_pitches"))
+
+
+def test_spray_directions_are_counted_in_small_sorts(in_small_sorts, feed_dir):
+    found = in_small_sorts("spray_directions")
+    assert sum(found["batted_balls"].to_pylist()) == 90 * 30
+    assert_same_rows(found, defined(feed_dir, "spray_directions"))
