@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ballpark.errors import InvalidOptions
 from ballpark.operators.joins import Lookup, null_safe_join
-from ballpark.sources.scratch import checkpoint
+from ballpark.sources.scratch import checkpoint, stage
 
 ROWS_PER_SORT_SETTING = "spark.ballpark.rowsPerSort"
 
@@ -39,10 +39,12 @@ def first_per_key_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequenc
     """``first_per_key`` for many wide rows, with sorts that do not grow with the table.
 
     Reducing rows before the shuffle sorts each input split whole, at many times its size on disk. So the rows are
-    first dealt by key into slices of about ``spark.ballpark.rowsPerSort``, and sorted only there. Hot keys, which
-    would overfill a slice, are still reduced before the shuffle, as is a table that fits into one slice.
+    first dealt by key into slices of about ``spark.ballpark.rowsPerSort``, and sorted only there. A hot key, which
+    would overfill a slice, is spread over many, and only its first row in each goes on to the shuffle by key. A table
+    that fits into one slice is reduced where it is read.
 
     This call reads the keys once, for a sample that steers the layout alone: every row is ranked in any case.
+    The rows of hot keys, if there are any, are staged in the shared folder.
     """
     spark = rows.sparkSession
     per_slice = int(spark.conf.get(ROWS_PER_SORT_SETTING, _DEFAULT_ROWS_PER_SORT))
@@ -58,9 +60,12 @@ def first_per_key_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequenc
     tasks = max(math.ceil(slices), spark.sparkContext.defaultParallelism)
     if most <= _HOT_SHARE_OF_SLICE:
         return first_per_key(rows.repartition(tasks, *keys), keys, order)
-    hot = checkpoint(shares.where(f"_slices > {_HOT_SHARE_OF_SLICE}").select(*keys))
-    usual, crowded = (null_safe_join(rows, F.broadcast(hot), keys, how) for how in ("anti", "semi"))
-    return first_per_key(usual.repartition(tasks, *keys), keys, order).union(first_per_key(crowded, keys, order))
+    hot = checkpoint(shares.where(f"_slices > {_HOT_SHARE_OF_SLICE}"))
+    usual, crowded = (null_safe_join(rows, F.broadcast(hot), keys, how) for how in ("anti", "inner"))
+    # A random salt parts even exact copies. Storing it makes a retried task deal its rows as it did before.
+    salted = crowded.selectExpr("*", f"bigint(rand(0) * _slices * {sampled}) AS _salt").drop("_slices")
+    spread = stage(salted, "hot-keys").repartition(tasks, *keys, "_salt").drop("_salt")
+    return first_per_key(usual.repartition(tasks, *keys), keys, order).union(first_per_key(spread, keys, order))
 
 
 def with_dense_rank(rows: DataFrame, total: str, rank: str) -> DataFrame:

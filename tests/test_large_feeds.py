@@ -49,11 +49,20 @@ def feed_dir(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("feed"), pitch_feed=feed, pitch_refetch=refetch)
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory) -> str:
+    """Twenty games, and two pitches delivered 1,000 times each: one in exact copies, one in differing versions."""
+    first, second, *others = batted_balls(range(1, 21))
+    feed = [*others, *[first] * 1000, *(second | {"hc_x": step / 4} for step in range(1000))]
+    refetch = [first | {"events": "double", "fetched_at": datetime(2019, 10, 1)}] * 1000
+    return write_sources(tmp_path_factory.mktemp("crowded"), pitch_feed=feed, pitch_refetch=refetch)
+
+
 @pytest.fixture
 def in_small_sorts(spark, feed_dir, monkeypatch):
     """Run a query with small slices, and fail if any task has to rank many more rows than one holds."""
 
-    def run(name: str):
+    def run(name: str, data_dir: str = feed_dir):
         top_per_key, sizes = ranking.top_per_key, []
 
         def counting(rows, *arguments):
@@ -62,7 +71,7 @@ def in_small_sorts(spark, feed_dir, monkeypatch):
 
         with monkeypatch.context() as patched, settings(spark, {ROWS_PER_SORT: str(SLICE)}):
             patched.setattr(ranking, "top_per_key", counting)
-            result = QUERIES[name](spark, feed_dir).toArrow()
+            result = QUERIES[name](spark, data_dir).toArrow()
         assert max(sizes) < 1.5 * SLICE
         return result
 
@@ -101,6 +110,19 @@ def test_slices_do_not_grow_with_the_table(spark, size):
     assert keys == greater == size // 2 and 2 * most < 11_000
 
 
+@pytest.mark.parametrize("size", [100_000, 400_000])
+@pytest.mark.parametrize("keys", [1, 20])
+def test_sorts_of_hot_keys_do_not_grow_with_their_copies(spark, monkeypatch, size, keys):
+    rows = spark.range(size, numPartitions=2).selectExpr(f"id % {keys} AS key", f"id div {keys} = 777 AS best")
+    first_per_key, ranked = ranking.first_per_key, []
+    monkeypatch.setattr(ranking, "first_per_key", lambda part, *by: ranked.append(part) or first_per_key(part, *by))
+    with settings(spark, {ROWS_PER_SORT: "10000"}):
+        found = ranking.first_per_key_in_slices(rows, ["key"], ["best DESC"])
+    sizes = [count for part in ranked for _, count in part.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == size and max(sizes) < 12_000
+    assert set(rows_of(found)) == {(key, True) for key in range(keys)} and found.count() == keys
+
+
 def test_a_slice_must_hold_a_row(spark):
     with settings(spark, {ROWS_PER_SORT: "0"}), pytest.raises(InvalidOptions):
         ranking.first_per_key_in_slices(spark.range(1), ["id"], ["id"])
@@ -118,6 +140,12 @@ def test_expected_hits_are_learned_in_small_sorts(spark, in_small_sorts, feed_di
     assert_same_rows(found, QUERIES["expected_hits_model"](spark, feed_dir))
 
 
+def test_expected_hits_of_often_delivered_pitches_are_learned_in_small_sorts(spark, in_small_sorts, crowded_dir):
+    found = in_small_sorts("expected_hits_model", crowded_dir)
+    assert found.num_rows == 10 * 30
+    assert_same_rows(found, QUERIES["expected_hits_model"](spark, crowded_dir))
+
+
 def test_downloads_are_merged_in_small_sorts(in_small_sorts, feed_dir):
     found = in_small_sorts("upsert_pitches")
     assert found.num_rows == 120 * 30
