@@ -152,6 +152,12 @@ def test_downloads_are_merged_in_small_sorts(in_small_sorts, feed_dir):
     assert_same_rows(found, defined(feed_dir, "upsert_pitches"))
 
 
+def test_often_delivered_pitches_are_merged_in_small_sorts(in_small_sorts, crowded_dir):
+    found = in_small_sorts("upsert_pitches", crowded_dir)
+    assert found.num_rows == 20 * 30 and found["events"].to_pylist().count("double") == 1
+    assert_same_rows(found, defined(crowded_dir, "upsert_pitches"))
+
+
 def test_spray_directions_are_counted_in_small_sorts(in_small_sorts, feed_dir):
     found = in_small_sorts("spray_directions")
     assert sum(found["batted_balls"].to_pylist()) == 90 * 30
