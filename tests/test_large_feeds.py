@@ -162,3 +162,9 @@ def test_spray_directions_are_counted_in_small_sorts(in_small_sorts, feed_dir):
     found = in_small_sorts("spray_directions")
     assert sum(found["batted_balls"].to_pylist()) == 90 * 30
     assert_same_rows(found, defined(feed_dir, "spray_directions"))
+
+
+def test_spray_directions_of_often_delivered_pitches_are_counted_in_small_sorts(in_small_sorts, crowded_dir):
+    found = in_small_sorts("spray_directions", crowded_dir)
+    assert sum(found["batted_balls"].to_pylist()) == 20 * 30
+    assert_same_rows(found, defined(crowded_dir, "spray_directions"))
