@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballpark.errors import InvalidOptions
@@ -36,12 +36,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def first_per_key_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """``first_per_key`` for many wide rows, with sorts that do not grow with the table.
+    """``first_per_key`` for many wide rows, with sorts of bounded size.
 
     Reducing rows before the shuffle sorts each input split whole, at many times its size on disk. So the rows are
     first dealt by key into slices of about ``spark.ballpark.rowsPerSort``, and sorted only there. A hot key, which
     would overfill a slice, is spread over many, and only its first row in each goes on to the shuffle by key. A table
-    that fits into one slice is reduced where it is read.
+    that fits into one slice is reduced where it is read. Slices are made larger, up to half an input split, where
+    that saves the shuffle from buffering whole splits.
 
     This call reads the keys once, for a sample that steers the layout alone: every row is ranked in any case.
     The rows of hot keys, if there are any, are staged in the shared folder.
@@ -51,16 +52,16 @@ def first_per_key_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequenc
     if per_slice < 1:
         raise InvalidOptions(f"{ROWS_PER_SORT_SETTING} must be at least 1")
     sampled = min(_SAMPLED_PER_SLICE, per_slice)
-    sample = rows.select(*keys).sample(sampled / per_slice, seed=0)
-    shares = sample.groupBy(*keys).agg(F.expr(f"count(*) / {sampled} AS _slices"))
-    slices, most = shares.selectExpr("coalesce(sum(_slices), 0)", "max(_slices)").first()
+    sample = rows.select(*keys).sample(sampled / per_slice, seed=0).withColumn("_split", F.spark_partition_id())
+    shares = sample.groupBy(*keys).agg(F.expr(f"count(*) / {sampled} AS _slices"), F.expr("max(_split) AS _split"))
+    slices, most, splits = shares.selectExpr("coalesce(sum(_slices), 0)", "max(_slices)", "max(_split) + 1").first()
     if slices <= 1:
         return first_per_key(rows, keys, order)
 
-    tasks = max(math.ceil(slices), spark.sparkContext.defaultParallelism)
+    tasks = _sorting_tasks(spark, math.ceil(slices), splits)
     if most <= _HOT_SHARE_OF_SLICE:
         return first_per_key(rows.repartition(tasks, *keys), keys, order)
-    hot = checkpoint(shares.where(f"_slices > {_HOT_SHARE_OF_SLICE}"))
+    hot = checkpoint(shares.where(f"_slices > {_HOT_SHARE_OF_SLICE}").drop("_split"))
     usual, crowded = (null_safe_join(rows, F.broadcast(hot), keys, how) for how in ("anti", "inner"))
     # A random salt parts even exact copies. Storing it makes a retried task deal its rows as it did before.
     salted = crowded.selectExpr("*", f"bigint(rand(0) * _slices * {sampled}) AS _salt").drop("_slices")
@@ -68,6 +69,17 @@ def first_per_key_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequenc
     return first_per_key(usual.repartition(tasks, *keys), keys, order).union(first_per_key(spread, keys, order))
 
 
+def _sorting_tasks(spark: SparkSession, slices: int, splits: int) -> int:
+    """How many tasks share a table that fills so many ``slices`` and is read in so many ``splits``.
+
+    Spark streams rows into a shuffle only up to a set number of partitions. Beyond it, each reading task buffers its
+    whole split. Staying at that number takes less memory as long as a task gets at most half a split, for it may hold
+    its rows twice: in its sort and for the next shuffle.
+    """
+    streamed = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return max(min(slices, streamed) if 2 * splits <= streamed else slices, spark.sparkContext.defaultParallelism)
+
+
 def with_dense_rank(rows: DataFrame, total: str, rank: str) -> DataFrame:
     """Add a rank by the count ``total``, highest first; ties share a rank and leave no gap.
 

@@ -1,5 +1,6 @@
 """Choosing versions in a feed that is too large for one sort: small tasks, and the same rows."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -35,6 +36,11 @@ def batted_balls(games: range, **values) -> list[dict]:
     ]
 
 
+def shuffle_widths(result) -> list[int]:
+    """The number of partitions of each shuffle by key in a plan that has not run yet."""
+    return [int(width) for width in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan_of(result))]
+
+
 @pytest.fixture(scope="module")
 def feed_dir(tmp_path_factory) -> str:
     """One file of 100 games, with repeats, ties, and later versions by which ten games have no batted ball."""
@@ -123,6 +129,15 @@ def test_sorts_of_hot_keys_do_not_grow_with_their_copies(spark, monkeypatch, siz
     assert set(rows_of(found)) == {(key, True) for key in range(keys)} and found.count() == keys
 
 
+@pytest.mark.parametrize(("splits", "tasks"), [(2, 200), (100, 200), (101, 250)])
+def test_slices_grow_to_half_a_split_before_the_shuffle_buffers_whole_splits(spark, splits, tasks):
+    rows = spark.range(64 * 250, numPartitions=splits).selectExpr("id div 2 AS key", "id")
+    with settings(spark, {ROWS_PER_SORT: "64"}):
+        found = ranking.first_per_key_in_slices(rows, ["key"], ["id DESC"])
+    assert shuffle_widths(found) == [tasks]
+    assert rows_of(found) == [(key, 2 * key + 1) for key in range(32 * 250)]
+
+
 def test_a_slice_must_hold_a_row(spark):
     with settings(spark, {ROWS_PER_SORT: "0"}), pytest.raises(InvalidOptions):
         ranking.first_per_key_in_slices(spark.range(1), ["id"], ["id"])
@@ -152,6 +167,18 @@ def test_downloads_are_merged_in_small_sorts(in_small_sorts, feed_dir):
     assert_same_rows(found, defined(feed_dir, "upsert_pitches"))
 
 
+def test_downloads_of_many_slices_are_merged_without_buffering_whole_splits(spark, feed_dir, monkeypatch):
+    first_per_key, widths = ranking.first_per_key, []
+    monkeypatch.setattr(
+        ranking, "first_per_key", lambda part, *by: widths.extend(shuffle_widths(part)) or first_per_key(part, *by)
+    )
+    monkeypatch.setattr(ranking, "_HOT_SHARE_OF_SLICE", 1)
+    with settings(spark, {ROWS_PER_SORT: "16"}):
+        found = QUERIES["upsert_pitches"](spark, feed_dir)
+    assert widths == [200, 200]
+    assert_same_rows(found, defined(feed_dir, "upsert_pitches"))
+
+
 def test_often_delivered_pitches_are_merged_in_small_sorts(in_small_sorts, crowded_dir):
     found = in_small_sorts("upsert_pitches", crowded_dir)
     assert found.num_rows == 20 * 30 and found["events"].to_pylist().count("double") == 1
