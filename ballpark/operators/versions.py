@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ballpark.operators.months import Month, in_months, list_months
 from ballpark.operators.ranking import first_per_key_in_slices
-from ballpark.schemas import MONTH_KEY, PITCH_KEY, PITCHES
+from ballpark.schemas import MEASURES, MONTH_KEY, PITCH_KEY, PITCHES
 
 COMPLETE_KEY = " AND ".join(f"{column} IS NOT NULL" for column in PITCH_KEY)
 
@@ -22,15 +22,28 @@ def version_order(needed: Iterable[str] = PITCHES) -> list[str]:
     return ["fetched_at", *(column for column in deciding if column not in PITCH_KEY)]
 
 
-def current_versions(pitches: DataFrame, needed: Iterable[str] = PITCHES) -> DataFrame:
+def current_versions(pitches: DataFrame, needed: Iterable[str] = PITCHES, having: str | None = None) -> DataFrame:
     """The newest whole version of each complete pitch key, with its ``fetched_at``.
 
     Naming the ``needed`` columns keeps most of the others out of the scan and the shuffle.
+
+    With ``having``, the result holds only the pitches whose newest version has a value in that column. Versions without
+    one are ranked too, since they may replace one that has. But they cannot tie with it beyond that column, so their
+    later measures stay out of the shuffle and the sort. This takes a scan for each of the two kinds.
     """
-    order = version_order(needed)
+    order = version_order([*needed, having] if having else needed)
     kept = [column for column in (*PITCHES, "fetched_at") if column in order or column in PITCH_KEY]
-    newest_first = [f"{column} DESC NULLS LAST" for column in order]
-    return first_per_key_in_slices(pitches.where(COMPLETE_KEY).selectExpr(*kept), PITCH_KEY, newest_first)
+    versions = pitches.where(COMPLETE_KEY).selectExpr(*kept)
+    later = [column for column in order[order.index(having) + 1 :] if column in MEASURES] if having in order else []
+    if later:
+        # The measures come last in the order, and arrays compare as their columns would: in turn, with null lowest.
+        filled = versions.where(f"{having} IS NOT NULL").selectExpr("*", f"array({', '.join(later)}) AS _later")
+        lacking = versions.where(f"{having} IS NULL").selectExpr("*", "NULL AS _later")
+        versions, order = filled.drop(*later).union(lacking.drop(*later)), [*order[: -len(later)], "_later"]
+    newest = first_per_key_in_slices(versions, PITCH_KEY, [f"{column} DESC NULLS LAST" for column in order])
+    unpacked = {column: f"_later[{place}] AS {column}" for place, column in enumerate(later)}
+    newest = newest.selectExpr(*(unpacked.get(column, column) for column in kept))
+    return newest.where(f"{having} IS NOT NULL") if having else newest
 
 
 def months_of_games(pitches: DataFrame, others: DataFrame) -> list[Month]:

@@ -59,7 +59,7 @@ def location_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spray_directions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parts of the field that each batter hits to, for spray charts and for placing fielders."""
-    return batters.spray_directions(current(spark, data_dir, "hc_x", "hc_y"))
+    return batters.spray_directions(current(spark, data_dir, "hc_x", "hc_y", having="bb_type"))
 
 
 def pitcher_seasons(spark: SparkSession, data_dir: str) -> DataFrame:

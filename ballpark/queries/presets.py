@@ -37,9 +37,12 @@ def deliveries(sources: Sources) -> DataFrame:
     return normalize(sources.feed, keep=["fetched_at"])
 
 
-def current(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
-    """The newest version of each pitch, with at least the ``needed`` columns; all of them by default."""
-    return current_versions(deliveries(Sources.in_folder(spark, data_dir)), needed or PITCHES)
+def current(spark: SparkSession, data_dir: str, *needed: str, having: str | None = None) -> DataFrame:
+    """The newest version of each pitch, with at least the ``needed`` columns; all of them by default.
+
+    If ``having`` names a column, only those of them that have a value in it.
+    """
+    return current_versions(deliveries(Sources.in_folder(spark, data_dir)), needed or PITCHES, having)
 
 
 def metric_tables(spark: SparkSession, data_dir: str, options: BuildOptions = FULL_BUILD) -> MetricTables:

@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from ballpark.errors import InvalidOptions
 from ballpark.operators import ranking
 from ballpark.queries.catalog import QUERIES
+from ballpark.queries.presets import current
+from ballpark.schemas import MEASURES
 from tests.support import assert_same_rows, defined, pitch, plan_of, rows_of, settings, write_sources
 
 ROWS_PER_SORT = "spark.ballpark.rowsPerSort"
@@ -195,3 +198,30 @@ def test_spray_directions_of_often_delivered_pitches_are_counted_in_small_sorts(
     found = in_small_sorts("spray_directions", crowded_dir)
     assert sum(found["batted_balls"].to_pylist()) == 20 * 30
     assert_same_rows(found, defined(crowded_dir, "spray_directions"))
+
+
+def test_spray_directions_sort_the_measures_of_batted_balls_only(spark, tmp_path, monkeypatch):
+    taken = [pitch(game, turn, 2, release_spin_rate=2200) for game in range(2) for turn in range(30)]
+    folder = write_sources(tmp_path, pitch_feed=[*batted_balls(range(2)), *taken])
+    first_per_key, ranked = ranking.first_per_key, []
+    monkeypatch.setattr(ranking, "first_per_key", lambda part, *by: ranked.append(part) or first_per_key(part, *by))
+    assert_same_rows(QUERIES["spray_directions"](spark, folder), defined(folder, "spray_directions"))
+    (versions,) = ranked
+    assert not set(MEASURES) & set(versions.columns)
+    carried = versions.groupBy("bb_type").agg(F.count("*"), F.count("_later"))
+    assert rows_of(carried) == [("line_drive", 60, 60), (None, 60, 0)]
+
+
+@pytest.mark.parametrize("having", ["game_pk", "bb_type", "release_speed", "hc_y"])
+def test_asking_for_a_value_changes_no_choice_between_tied_versions(spark, tmp_path, having):
+    choices = {
+        "inning": (1, 2),
+        "bb_type": (None, "popup"),
+        "release_speed": (None, "-5", "0"),
+        "hc_x": (None, 50),
+        "hc_y": (None, 100),
+    }
+    versions = [dict(zip(choices, values)) for values in product(*choices.values())]
+    feed = [pitch(game, **version) for game, pair in enumerate(product(versions, repeat=2)) for version in pair]
+    folder = write_sources(tmp_path, pitch_feed=feed)
+    assert_same_rows(current(spark, folder, having=having), current(spark, folder).where(f"{having} IS NOT NULL"))

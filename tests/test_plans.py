@@ -61,7 +61,9 @@ def test_month_filters_reach_the_files(spark, tiny_dir, tmp_path):
     assert "DataFilters: []" in plan_of(carried) and "PartitionFilters: []" not in plan_of(carried)
 
 
-@pytest.mark.parametrize("name", ["normalize_pitches", "detail_tracking", "current_pitches", "tracking_completeness"])
+@pytest.mark.parametrize(
+    "name", ["normalize_pitches", "detail_tracking", "current_pitches", "tracking_completeness", "spray_directions"]
+)
 def test_generated_methods_are_small_enough_to_compile(spark, tiny_dir, capsys, name):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         QUERIES[name](spark, tiny_dir).explain("codegen")
